@@ -1,7 +1,5 @@
 """Which file names are log names, and which month they belong to."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,26 +21,19 @@ def file_month(file_name: str = "file_name") -> Column:
     return F.expr(f"CASE WHEN {file_name} RLIKE r'{_LOG_NAME}' THEN make_date({year}, {month}, 1) END")
 
 
-def is_selected(months: MonthRange, file_name: str = "file_name") -> Column:
-    """Whether a run over `months` reads the file: its own months and one either side."""
-    stamps = months.with_margin().stamps()
+def is_selected(*ranges: MonthRange, file_name: str = "file_name") -> Column:
+    """Whether a run over any of the ranges reads the file: its own months and one either side."""
+    stamps = [months.with_margin().stamps() for months in ranges]
     conditions = [
-        f"substr({file_name}, {_STAMP_POSITION}, 6) BETWEEN '{stamps[0]}' AND '{stamps[-1]}'",
+        " OR ".join(f"substr({file_name}, {_STAMP_POSITION}, 6) BETWEEN '{own[0]}' AND '{own[-1]}'" for own in stamps),
         f"{file_name} RLIKE r'{_LOG_NAME}'",
     ]
-    if len(stamps) <= _MAX_PUSHED_MONTHS:
+    if sum(map(len, stamps)) <= _MAX_PUSHED_MONTHS:
         # Implied by the conditions above, but in a form that lets Parquet skip whole row groups.
-        conditions.append(" OR ".join(f"contains({file_name}, '{stamp}')" for stamp in stamps))
+        conditions.append(" OR ".join(f"contains({file_name}, '{stamp}')" for own in stamps for stamp in own))
     return F.expr(" AND ".join(f"({condition})" for condition in conditions))
 
 
 def selection_glob(months: MonthRange) -> str:
     """The Hadoop glob that matches the same names as `is_selected`."""
     return f"{_LOG_NAME_GLOB}{{{','.join(months.with_margin().stamps())}}}*"
-
-
-def is_selected_by_any(ranges: Iterable[MonthRange], file_name: str = "file_name") -> Column:
-    """Whether any of several runs reads the file."""
-    stamps = sorted({stamp for months in ranges for stamp in months.with_margin().stamps()})
-    listed = ", ".join(f"'{stamp}'" for stamp in stamps)
-    return F.expr(f"substr({file_name}, {_STAMP_POSITION}, 6) IN ({listed}) AND {file_name} RLIKE r'{_LOG_NAME}'")

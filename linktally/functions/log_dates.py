@@ -30,8 +30,9 @@ _WORDED_FORM = (
 _NUMERIC_FORM = rf"^(?!0000)\d{{4}}-\d\d?-\d\d? {_CLOCK}\.\d+(Z|{_ZONE})"
 
 
-def _is_numeric_sql(date_text: str) -> str:
-    return f"left({date_text}, 1) BETWEEN '0' AND '9'"
+def _is_numeric_sql(text: str) -> str:
+    # Digits and signs sort before letters.
+    return f"{text} < 'A'"
 
 
 def numeric_text(date_text: str) -> Column:
@@ -54,10 +55,9 @@ def instant(numeric: str, zone: str) -> Column:
     named_offsets = ", ".join(f"'{name}', {hours * 3600}" for name, hours in ZONE_HOURS.items())
     clock = f"unix_timestamp(try_cast(substring_index({numeric}, '.', 1) AS TIMESTAMP_NTZ))"
     offset = f"""CASE WHEN {zone} = 'Z' THEN 0
-                      WHEN left({zone}, 1) IN ('+', '-')
-                          THEN int(left({zone}, 3)) * 3600 + int(left({zone}, 1) || substr({zone}, 4)) * 60
+                      WHEN {_is_numeric_sql(zone)} THEN int({zone}) DIV 100 * 3600 + int({zone}) % 100 * 60
                       ELSE map({named_offsets})[upper({zone})] END"""
-    return F.expr(f"timestamp_seconds({clock} - {offset})")
+    return F.expr(f"IF({zone} = '', NULL, timestamp_seconds({clock} - {offset}))")
 
 
 def date_form(date_text: str, zone: str) -> Column:

@@ -1,4 +1,8 @@
-"""Cutting a log line into its fields."""
+"""Cutting a log line into its fields.
+
+Nearly every line has the usual shape, in which plain searches for quotes and spaces find just the
+fields that a query needs, at less than half the cost of the full pattern. That pattern cuts the rest.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,26 +11,55 @@ from pyspark.sql import functions as F
 _FIELD_COUNT = 9
 _BARE_FIELD = r'[^"]{1,2}|[^"][^ ]*[^"]'
 _QUOTED_TEXT = r'[^"]*'
-KEPT_FIELDS = {1: "client", 3: "date_text", 7: "doi", 8: "status", 9: "referrer"}
+_KEPT_FIELDS = {1: "client", 3: "date_text", 7: "doi", 8: "status", 9: "referrer"}
 
 _SKIPPED = f'(?:{_BARE_FIELD}|"{_QUOTED_TEXT}")'
 _CAPTURED = f'(?:({_BARE_FIELD})|"({_QUOTED_TEXT})")'
-_LINE = " ".join(_CAPTURED if place in KEPT_FIELDS else _SKIPPED for place in range(1, _FIELD_COUNT + 1))
+_ANY_SHAPE = " ".join(_CAPTURED if place in _KEPT_FIELDS else _SKIPPED for place in range(1, _FIELD_COUNT + 1))
+
+_WORD, _QUOTED = r'[^" ]+', f'"{_QUOTED_TEXT}"'
+_USUAL_SHAPE = " ".join([_WORD, _WORD, _QUOTED, _WORD, _WORD, _WORD, _WORD, f"(?:{_QUOTED}|{_WORD})", _QUOTED])
+
+
+def _matches_sql(raw_line: str, shape: str) -> str:
+    return rf"{raw_line} RLIKE r'^{shape}\z'"
+
+
+def _piece_sql(text: str, separator: str, number: int) -> str:
+    """The piece with that number, counted from 1 at the start or from -1 at the end."""
+    return f"substring_index(substring_index({text}, '{separator}', {number}), '{separator}', {-1 if number > 0 else 1})"
 
 
 def has_nine_fields(raw_line: str = "raw_line") -> Column:
     """Whether the line has the shape of a log line."""
-    return F.rlike(raw_line, F.lit(rf"^{_LINE}\z"))
+    return F.expr(f"{_matches_sql(raw_line, _USUAL_SHAPE)} OR {_matches_sql(raw_line, _ANY_SHAPE)}")
 
 
-def cut_line(raw_line: str) -> Column:
-    """An array with the kept fields, unquoted, at indexes 1 and up.
+def unusual_cut(raw_line: str) -> Column:
+    """Null for a line of the usual shape; else an array with its kept fields, if it has any, from index 1.
 
-    A line of another shape gives an array without those indexes. The line is matched once for all
-    fields: they are rewritten with line feeds between them, which no line can hold.
+    The line is matched once for all fields: they are rewritten with line feeds, which no line can hold.
     """
-    bare_or_quoted = "".join(f"\n${2 * index + 1}${2 * index + 2}" for index in range(len(KEPT_FIELDS)))
-    return F.split(F.regexp_replace(raw_line, rf"^{_LINE}\z", bare_or_quoted), "\n")
+    bare_or_quoted = "".join(rf"\n${2 * index + 1}${2 * index + 2}" for index in range(len(_KEPT_FIELDS)))
+    cut = rf"split(regexp_replace({raw_line}, r'^{_ANY_SHAPE}\z', '{bare_or_quoted}'), '\n')"
+    return F.expr(f"IF({_matches_sql(raw_line, _USUAL_SHAPE)}, NULL, {cut})")
+
+
+def kept_fields(raw_line: str, cut: str) -> dict[str, Column]:
+    """The kept fields without their quotes, given the line's `unusual_cut`; null unless it has nine fields."""
+    after_date = _piece_sql(raw_line, '"', 3)
+    quoted_status = _piece_sql(raw_line, '"', 4)
+    usual = {
+        "client": f"substring_index({raw_line}, ' ', 1)",
+        "date_text": _piece_sql(raw_line, '"', 2),
+        "doi": _piece_sql(after_date, " ", 5),
+        "status": f"coalesce(nullif({_piece_sql(after_date, ' ', 6)}, ''), {quoted_status})",
+        "referrer": _piece_sql(raw_line, '"', -2),
+    }
+    return {
+        name: F.expr(f"IF({cut} IS NULL, {usual[name]}, get({cut}, {index}))")
+        for index, name in enumerate(_KEPT_FIELDS.values(), start=1)
+    }
 
 
 def line_digest(raw_line: str = "raw_line") -> Column:

@@ -41,23 +41,25 @@ _BRACKETED_HOST = rf"\[(?i:{_ipv6_pattern()})(?:%[^\]/?#@]+)?\]"
 _PLAIN_HOST = r"(?!\[)(?:[^/?#@:\x00-\x20]++|[\x00-\x20]++(?!\z))*+"
 _PORT = r"(?::(?:-1|\d{0,9}))?"
 
+_USUAL_URL = "^https?://([-.0-9a-z]+)/"
 _WITH_HOST = rf"{_START}{_SCHEME}//(?!//){_USER}({_PLAIN_HOST}|{_BRACKETED_HOST}){_PORT}(?:[/?#]|{_BLANKS}\z)"
 _WITHOUT_HOST = (
     rf"{_START}(?:(?i:mailto:){_BLANKS}[^#]|(?i:jar:)[^#]*!/|{_SCHEME}(?:(?!//)|////|//[^/?#@]*+@[^/?#@]*+@))"
 )
 
 
-def written_host(referrer: str) -> Column:
-    """The host as the referrer spells it; empty if there is none."""
-    return F.regexp_extract(referrer, _WITH_HOST, 1)
+def usual_host(referrer: str) -> Column:
+    """The host of a URL written the way nearly all are, which a short pattern finds; else empty."""
+    return F.regexp_extract(referrer, _USUAL_URL, 1)
 
 
-def host(referrer: str, written: str) -> Column:
-    """The lower-cased host, given the `written_host`: empty for a URL without one, null for no URL."""
+def host(referrer: str, usual: str) -> Column:
+    """The lower-cased host, given the `usual_host`: empty for a URL without one, null for no URL."""
     return F.expr(
-        f"""CASE WHEN {referrer} = '' OR startswith({referrer}, 'file:') THEN NULL
-                 WHEN {written} != '' THEN lower({written})
-                 WHEN {referrer} RLIKE r'{_WITHOUT_HOST}' OR {referrer} RLIKE r'{_WITH_HOST}' THEN '' END"""
+        f"""CASE WHEN {usual} != '' THEN {usual}
+                 WHEN {referrer} = '' OR startswith({referrer}, 'file:') THEN NULL
+                 WHEN {referrer} RLIKE r'{_WITH_HOST}' THEN lower(regexp_extract({referrer}, r'{_WITH_HOST}', 1))
+                 WHEN {referrer} RLIKE r'{_WITHOUT_HOST}' THEN '' END"""
     )
 
 

@@ -1,12 +1,24 @@
 """The edges of the referral graph."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linktally.functions.referrers import is_web
-from linktally.operators.counts import count_by
+from linktally.operators.counts import count_by, sum_by
 from linktally.sinks.scratch import checkpointed
 
 
-def referral_links(referrals: DataFrame) -> DataFrame:
-    """One row per web domain and DOI it referred, with their count n; computed once for repeated reading."""
-    return checkpointed(count_by(referrals.where(is_web()), "domain", "doi"))
+@dataclass(frozen=True)
+class ReferralGraph:
+    """The distinct `links` from a web domain to a doi, and every domain's `totals` of referrals."""
+
+    links: DataFrame
+    totals: DataFrame
+
+    @classmethod
+    def of(cls, referrals: DataFrame) -> "ReferralGraph":
+        """Build the graph in one pass, for repeated reading."""
+        counts = checkpointed(count_by(referrals, "domain", F.when(is_web(), F.col("doi")).alias("doi")))
+        return cls(counts.where("doi IS NOT NULL").drop("n"), sum_by(counts, "domain"))

@@ -68,32 +68,31 @@ def similar_pairs(links: DataFrame, likeness: Likeness = Likeness()) -> DataFram
     )
 
 
-def mirror_groups(links: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The groups that chains of similar sites form, named after their first site, with their referrals.
+def mirror_groups(links: DataFrame, totals: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """The groups that chains of similar sites form, named after their first site, with their `totals`.
 
     Identical sites are tied to one of them rather than to each other, so a large farm stays linear.
     """
     sites = _with_twins(links, likeness)
     ties = _similar_twins(links, sites, likeness).select("small", "large").union(sites.select("domain", "twin"))
-    members = connected_components(ties).toDF("domain", "group_domain").join(sites.select("domain", "n"), "domain")
+    members = connected_components(ties).toDF("domain", "group_domain").join(totals, "domain")
     groups = members.groupBy("group_domain").agg(F.expr("count(*) AS group_size"), F.expr("sum(n) AS group_n"))
     return members.join(groups, "group_domain").select("domain", "group_domain", "group_size", "n", "group_n")
 
 
 def _with_twins(links: DataFrame, likeness: Likeness) -> DataFrame:
-    """The sites that are large enough to match: domain, size, referrals n, and the first site with the same set.
+    """The sites that are large enough to match: domain, size and twin, the first site with the same set.
 
     A set is recognised by its size and a 128-bit digest that is built up without gathering its DOIs.
     """
     digest = {"low_bits": "xxhash64(0, doi)", "high_bits": "xxhash64(1, doi)"}
     sets = links.groupBy("domain").agg(
         F.expr("count(*) AS size"),
-        F.expr("sum(n) AS n"),
         *(F.expr(f"bit_xor({bits}) AS {name}") for name, bits in digest.items()),
     )
     sets = sets.where(f"size >= {likeness.min_shared}")
     twins = sets.groupBy("size", *digest).agg(F.expr("min(domain) AS twin"))
-    return checkpointed(sets.join(twins, ["size", *digest]).select("domain", "size", "n", "twin"))
+    return checkpointed(sets.join(twins, ["size", *digest]).select("domain", "size", "twin"))
 
 
 def _ordered_dois(links: DataFrame, sites: DataFrame) -> DataFrame:
@@ -105,7 +104,7 @@ def _ordered_dois(links: DataFrame, sites: DataFrame) -> DataFrame:
     tier = f"n * {_TIERS_PER_POPULARITY} + pmod(xxhash64(doi), {_TIERS_PER_POPULARITY}) AS tier"
     tiers = count_by(links, "doi").where("n > 1").selectExpr("doi", tier)
     distinct_sets = sites.where("domain = twin").select("domain", "size")
-    dois = checkpointed(links.select("domain", "doi").join(distinct_sets, "domain").join(tiers, "doi"))
+    dois = checkpointed(links.join(distinct_sets, "domain").join(tiers, "doi"))
     from_here = "sum(n) OVER (PARTITION BY domain ORDER BY tier DESC)"
     positions = count_by(dois, "domain", "tier").withColumn("from_here", F.expr(from_here))
     return dois.join(positions.selectExpr("domain", "tier", "from_here", "from_here - n AS after"), ["domain", "tier"], "left")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linktally.functions.file_names import file_month, is_selected_by_any
+from linktally.functions.file_names import file_month, is_selected
 from linktally.functions.periods import period_start
 from linktally.months import MonthRange
 from linktally.operators.counts import count_by
@@ -48,7 +48,7 @@ def run_requests(requests: DataFrame, lines: DataFrame, suffixes: SuffixList, ou
     checked.where("problem IS NOT NULL").select("run_id", "problem").write.parquet(f"{output_dir}/{REFUSED_FOLDER}")
     orders = _orders(checked, output_dir)
     if orders:
-        wanted = lines.where(is_selected_by_any({order.months for order in orders}))
+        wanted = lines.where(is_selected(*{order.months for order in orders}))
         referrals = suffixes.with_sites(parse_lines(wanted).where("event_date IS NOT NULL"))
         finest = "day" if any(order.period == "day" for order in orders) else "month"
         keys = summary_keys(order.report for order in orders)

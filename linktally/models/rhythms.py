@@ -32,8 +32,11 @@ def hourly_profiles(referrals: DataFrame, min_referrals: int = MIN_REFERRALS) ->
 def with_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Add each profile's cluster, from the best of several k-means runs with different seeds."""
     points = checkpointed(profiles.withColumn("features", array_to_vector("profile")))
-    if points.isEmpty():
-        return points.drop("features").withColumn("cluster", F.lit(0))
+    distinct = sorted(profile for (profile,) in points.select("profile").distinct().take(clusters + 1))
+    if len(distinct) <= clusters:
+        # There is nothing to learn, and Spark's k-means fails with fewer distinct points than clusters.
+        place = F.array_position(F.lit(distinct).cast("array<array<double>>"), F.col("profile"))
+        return points.drop("features").withColumn("cluster", place.cast("int") - 1)
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, predictionCol="cluster").fit(points)

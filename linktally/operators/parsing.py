@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linktally.functions import log_dates, referrers
 from linktally.functions.file_names import is_selected
 from linktally.functions.log_dates import UTC
-from linktally.functions.log_fields import KEPT_FIELDS, cut_line
+from linktally.functions.log_fields import kept_fields, unusual_cut
 from linktally.functions.statuses import status_class
 from linktally.months import MonthRange
 
@@ -28,8 +28,8 @@ def _with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add client, date_text, doi, status and referrer; all are null unless raw_line has nine fields."""
-    fields = [f"get(fields, {index}) AS {name}" for index, name in enumerate(KEPT_FIELDS.values(), start=1)]
-    return _with_column_once(lines, "fields", cut_line("raw_line")).selectExpr(*lines.columns, *fields)
+    cut = _with_column_once(lines, "cut", unusual_cut("raw_line"))
+    return cut.withColumns(kept_fields("raw_line", "cut")).drop("cut")
 
 
 def sound_lines(lines: DataFrame) -> DataFrame:
@@ -58,8 +58,8 @@ def with_event_time(fields: DataFrame, zone: str = UTC) -> DataFrame:
 
 def with_hosts(fields: DataFrame) -> DataFrame:
     """Add the referrer's host and its ref_class; host is null unless the referrer is a URL."""
-    written = fields.withColumn("host", referrers.written_host("referrer"))
-    hosts = _with_column_once(written, "host", referrers.host("referrer", "host"))
+    usual = fields.withColumn("host", referrers.usual_host("referrer"))
+    hosts = _with_column_once(usual, "host", referrers.host("referrer", "host"))
     return hosts.withColumn("ref_class", referrers.referrer_class("referrer", "host"))
 
 

@@ -64,7 +64,10 @@ def heavy_pairs(referrals: DataFrame, share: float = 0.001) -> DataFrame:
     partial = pairs.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(pair, {slots}) AS sketch"), F.expr("count(*) AS n")
     )
-    whole = partial.agg(F.expr(f"approx_top_k_combine(sketch, {slots}) AS sketch"), F.expr("sum(n) AS n_total"))
+    # Grouping by a constant gives no row for no input; Spark fails when asked to merge zero sketches.
+    whole = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {slots}) AS sketch"), F.expr("sum(n) AS n_total")
+    )
     leaders = whole.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS (pair, est_n)", "n_total")
     return leaders.where(f"est_n >= {0.75 * share}D * n_total").selectExpr(
         r"substring_index(pair, '\n', 1) AS doi", r"substring_index(pair, '\n', -1) AS domain", "est_n", "n_total"

@@ -75,14 +75,14 @@ class SuffixList:
         even where the suffix after it is empty.
         """
         cut = f"IF(etld = '', {int(self.clip_unknown)}, length(etld) + 1)"
-        kind = f"""CASE WHEN host IS NULL THEN ref_class
-                        WHEN host = '' OR substring_index(labels, '.', -1) RLIKE r'^[0-9]+\\z' THEN '{IP_ADDRESS}'
+        kind = rf"""CASE WHEN host IS NULL THEN ref_class
+                        WHEN host = '' OR (ending < 'a' AND ending RLIKE r'^[0-9]+\z') THEN '{IP_ADDRESS}'
                         WHEN host = etld OR labels = '' OR (rest != '' AND rest_labels = '') THEN '{MALFORMED}'
                         ELSE '{WEB}' END"""
         kept = hosts.columns
         return (
             self._with_longest_suffix(hosts.withColumn("labels", _without_final_dots("host")))
-            .withColumn("rest", F.expr(f"left(host, length(host) - {cut})"))
+            .selectExpr("*", f"left(host, length(host) - {cut}) AS rest", "substring_index(labels, '.', -1) AS ending")
             .withColumn("rest_labels", _without_final_dots("rest"))
             .selectExpr("*", f"{kind} AS kind", "substring_index(rest_labels, '.', -1) AS last_label")
             .selectExpr(
@@ -129,14 +129,13 @@ class SuffixList:
         The set holds every tail of its members, so the length can be found by bisection: rules of up
         to seven labels take three joins, and no row is multiplied.
         """
-        suffixes = self._lookup(suffix_set(self.rules).select("suffix", "n_labels"))
-        kept = rows.columns
+        suffixes = self._lookup(suffix_set(self.rules).select("suffix"))
         rows = rows.selectExpr("*", "'' AS etld", "0 AS etld_labels")
         for power in reversed(range(self.depth.bit_length())):
-            longer_tail = F.expr(f"suffix = substring_index(labels, '.', -etld_labels - {2**power})")
-            rows = rows.join(suffixes, longer_tail, "left").selectExpr(
-                *kept, "coalesce(suffix, etld) AS etld", "coalesce(n_labels, etld_labels) AS etld_labels"
-            )
+            tried = f"(etld_labels + {2**power})"
+            found = {"etld": F.expr("coalesce(suffix, etld)"), "etld_labels": F.expr(f"nvl2(suffix, {tried}, etld_labels)")}
+            joined = rows.join(suffixes, F.expr(f"suffix = substring_index(labels, '.', -{tried})"), "left")
+            rows = joined.withColumns(found).drop("suffix")
         return rows
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linktally.graph.influence import influence
-from linktally.graph.links import referral_links
+from linktally.graph.links import ReferralGraph
 from linktally.graph.similarity import mirror_groups, similar_pairs
 from linktally.months import MonthRange
 from linktally.plans import REPORTING_RANGE
@@ -12,14 +12,15 @@ from linktally.sources.archive import Archive
 
 def similar_domains(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
     """The pairs of sites that link to largely the same DOIs, such as mirrors and scrapers."""
-    return similar_pairs(referral_links(Archive(spark, archive_dir).referrals(months)))
+    return similar_pairs(ReferralGraph.of(Archive(spark, archive_dir).referrals(months)).links)
 
 
 def mirror_domain_groups(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
     """Sites that mirror each other's links, joined into groups that can be counted as one source."""
-    return mirror_groups(referral_links(Archive(spark, archive_dir).referrals(months)))
+    graph = ReferralGraph.of(Archive(spark, archive_dir).referrals(months))
+    return mirror_groups(graph.links, graph.totals)
 
 
 def doi_domain_influence(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
     """The standing of every DOI and site in the referral graph, which repeated clicks cannot inflate."""
-    return influence(referral_links(Archive(spark, archive_dir).referrals(months)))
+    return influence(ReferralGraph.of(Archive(spark, archive_dir).referrals(months)).links)

@@ -15,6 +15,11 @@ def _text(name: str) -> str | None:
     return file.read_text(encoding="utf-8") if file.is_file() else None
 
 
+def has_statement(name: str) -> bool:
+    """Whether there is a statement of that name; estimates and models have none."""
+    return _text(name) is not None
+
+
 def standalone(select: str, **replacements: str) -> str:
     """The SELECT, preceded by the statements that it reads; `replacements` stand in for those of their names."""
     inputs: dict[str, str] = {}

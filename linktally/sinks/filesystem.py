@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.errors import UnsupportedOperationException
@@ -36,6 +37,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def modified_at(self, name: str) -> datetime:
+        """When the entry was last written, in UTC."""
+        return datetime.fromtimestamp(self._fs.getFileStatus(self._at(name)).getModificationTime() / 1000, UTC)
+
     def rename(self, source: str, target: str) -> None:
         """Give an entry a name that is not in use yet."""
         destination = self._at(target)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linktally.months import MonthRange
 from linktally.operators import parsing
 from linktally.operators.suffixes import SuffixList
+from linktally.session import run_concurrently
+from linktally.sinks.filesystem import Folder
 
 LINE_SCHEMA = "line_id BIGINT, file_name STRING, raw_line STRING"
 _RULE_SCHEMA = "line_no BIGINT, raw_line STRING"
@@ -36,6 +38,10 @@ class Archive:
         """Where the named table lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def has_table(self, name: str) -> bool:
+        """Whether the named table exists. A query needs only the tables it reads."""
+        return Folder(self.spark, self.path(name)).exists()
+
     def table(self, name: str) -> DataFrame:
         """The named table."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
@@ -54,4 +60,5 @@ class Archive:
 
     def referrals(self, months: MonthRange) -> DataFrame:
         """The resolutions of a range with their referring sites."""
-        return self.suffixes().with_sites(self.resolutions(months))
+        suffixes, resolutions = run_concurrently(self.spark, self.suffixes, lambda: self.resolutions(months))
+        return suffixes.with_sites(resolutions)

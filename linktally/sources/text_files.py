@@ -1,11 +1,17 @@
 """Plain-text inputs, on any file system that Hadoop can read."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from linktally.functions.file_names import selection_glob
 from linktally.months import MonthRange
 
-LINE_COLUMNS = ("_metadata.file_name AS file_name", "value AS raw_line")
+# Spark reports file names percent-encoded.
+_NAME = "_metadata.file_name"
+FILE_NAME = f"IF(contains({_NAME}, '%'), url_decode(replace({_NAME}, '+', '%2B')), {_NAME}) AS file_name"
+LINE_COLUMNS = (FILE_NAME, "value AS raw_line")
 
 
 def read_log_folder(spark: SparkSession, folder: str, months: MonthRange | None = None) -> DataFrame:
@@ -17,6 +23,33 @@ def read_log_folder(spark: SparkSession, folder: str, months: MonthRange | None
     return spark.read.text(folder, pathGlobFilter=selection_glob(months) if months else None).selectExpr(*LINE_COLUMNS)
 
 
+def read_log_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of exactly these files as file_name and raw_line."""
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    return spark.read.text(literal_paths).selectExpr(*LINE_COLUMNS)
+
+
 def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a UTF-8 suffix list as raw_line."""
     return spark.read.text(path).toDF("raw_line")
+
+
+def read_numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of text files as file_name, line_no (from 1, in file order) and line.
+
+    Lines are numbered within each input split and shifted by the sizes of the splits before it, so
+    no task needs a whole file.
+    """
+    lines = spark.read.text(paths).selectExpr(FILE_NAME, "_metadata.file_block_start AS split", "value")
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        lines.groupBy("file_name", "split")
+        .count()
+        .withColumn("lines_before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    )
+    return (
+        lines.withColumn("read_order", F.monotonically_increasing_id())
+        .withColumn("place", F.row_number().over(Window.partitionBy("file_name", "split").orderBy("read_order")))
+        .join(offsets, ["file_name", "split"])
+        .selectExpr("file_name", "lines_before + place AS line_no", "value AS line")
+    )
