@@ -1,39 +1,48 @@
-"""Which file names are log names, and which month they belong to."""
+"""Which file names are log names, and which month they belong to.
+
+A log name is "access", any character, "log", any character, the month as YYYYMM and then anything:
+servers have joined the words with "_", "." and "-", as in access_log_201403_n1.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linktally.months import MonthRange
 
-# Servers have joined the words of a log name with "_", "." and "-": access_log_201403_n1.
-_LOG_NAME = r"(?s)^access.log.[0-9]{4}(?:0[1-9]|1[0-2])"
-_LOG_NAME_GLOB = "access?log?"
-_STAMP_POSITION = len(_LOG_NAME_GLOB) + 1
+_GLOB_START = "access?log?"
+_STAMP_POSITION = len(_GLOB_START) + 1
 
 # Longer ranges select most of an archive, so there is little for the scan to skip.
 _MAX_PUSHED_MONTHS = 14
 
 
+def _starts_like_a_log_sql(file_name: str) -> str:
+    return f"startswith({file_name}, 'access') AND substr({file_name}, 8, 3) = 'log'"
+
+
+def _stamp_sql(file_name: str) -> str:
+    return f"substr({file_name}, {_STAMP_POSITION}, 6)"
+
+
 def file_month(file_name: str = "file_name") -> Column:
     """The first day of the month in a log name; null for any other name."""
-    year = f"int(substr({file_name}, {_STAMP_POSITION}, 4))"
-    month = f"int(substr({file_name}, {_STAMP_POSITION + 4}, 2))"
-    return F.expr(f"CASE WHEN {file_name} RLIKE r'{_LOG_NAME}' THEN make_date({year}, {month}, 1) END")
+    stamp = _stamp_sql(file_name)
+    return F.expr(
+        f"""CASE WHEN {_starts_like_a_log_sql(file_name)} AND {stamp} RLIKE '[0-9]{{4}}(0[1-9]|1[0-2])'
+                 THEN make_date(int({stamp}) DIV 100, int({stamp}) % 100, 1) END"""
+    )
 
 
 def is_selected(*ranges: MonthRange, file_name: str = "file_name") -> Column:
     """Whether a run over any of the ranges reads the file: its own months and one either side."""
-    stamps = [months.with_margin().stamps() for months in ranges]
-    conditions = [
-        " OR ".join(f"substr({file_name}, {_STAMP_POSITION}, 6) BETWEEN '{own[0]}' AND '{own[-1]}'" for own in stamps),
-        f"{file_name} RLIKE r'{_LOG_NAME}'",
-    ]
-    if sum(map(len, stamps)) <= _MAX_PUSHED_MONTHS:
+    stamps = sorted({stamp for months in ranges for stamp in months.with_margin().stamps()})
+    conditions = [_starts_like_a_log_sql(file_name), f"{_stamp_sql(file_name)} IN ({', '.join(map(repr, stamps))})"]
+    if len(stamps) <= _MAX_PUSHED_MONTHS:
         # Implied by the conditions above, but in a form that lets Parquet skip whole row groups.
-        conditions.append(" OR ".join(f"contains({file_name}, '{stamp}')" for own in stamps for stamp in own))
+        conditions.append(" OR ".join(f"contains({file_name}, '{stamp}')" for stamp in stamps))
     return F.expr(" AND ".join(f"({condition})" for condition in conditions))
 
 
 def selection_glob(months: MonthRange) -> str:
     """The Hadoop glob that matches the same names as `is_selected`."""
-    return f"{_LOG_NAME_GLOB}{{{','.join(months.with_margin().stamps())}}}*"
+    return f"{_GLOB_START}{{{','.join(months.with_margin().stamps())}}}*"

@@ -11,6 +11,8 @@ form   example
 Text after a form is ignored. An impossible date or time is unreadable; nothing rolls over.
 """
 
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,10 +26,9 @@ _WEEKDAY_NAMES = ("MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN")
 
 _ZONE = rf"[+-](?:[01]\d|2[0-3])[0-5]\d|(?i:{'|'.join(ZONE_HOURS)})"
 _CLOCK = r"\d\d?:\d\d?:\d\d?"
-_WORDED_FORM = (
-    rf"(?s)^(?i:{'|'.join(_WEEKDAY_NAMES)}) ((?i:{'|'.join(_MONTH_NAMES)})) (\d\d? {_CLOCK}) ({_ZONE}) (\d{{4}}).*"
-)
-_NUMERIC_FORM = rf"^(?!0000)\d{{4}}-\d\d?-\d\d? {_CLOCK}\.\d+(Z|{_ZONE})"
+_YEAR = r"(?!0000)\d{4}"
+_WORDED_FORM = rf"^\w\w\w \w\w\w \d\d? {_CLOCK} ({_ZONE}) {_YEAR}"
+_NUMERIC_FORM = rf"^{_YEAR}-\d\d?-\d\d? {_CLOCK}\.\d+(Z|{_ZONE})"
 
 
 def _is_numeric_sql(text: str) -> str:
@@ -35,34 +36,58 @@ def _is_numeric_sql(text: str) -> str:
     return f"{text} < 'A'"
 
 
-def numeric_text(date_text: str) -> Column:
-    """The date respelled in form 2 if it is in form 1, so that one reader serves all forms."""
-    month_number = f"array_position(array{_MONTH_NAMES}, upper(substr({date_text}, 5, 3)))"
-    reordered = f"regexp_replace({date_text}, r'{_WORDED_FORM}', '$4-$1-$2.0$3')"
+def zone_text(date_text: str) -> Column:
+    """The zone of a text that has the shape of one of the forms; else empty."""
     return F.expr(
-        f"""CASE WHEN {_is_numeric_sql(date_text)} THEN {date_text}
-                 ELSE overlay({reordered} PLACING string({month_number}) FROM 6 FOR 3) END"""
+        f"""CASE WHEN {_is_numeric_sql(date_text)} THEN regexp_extract({date_text}, r'{_NUMERIC_FORM}', 1)
+                 ELSE regexp_extract({date_text}, r'{_WORDED_FORM}', 1) END"""
     )
 
 
-def zone_text(numeric: str) -> Column:
-    """The zone of a date in form 2 or 3; empty if the text has neither form."""
-    return F.regexp_extract(numeric, _NUMERIC_FORM, 1)
+def date_words(date_text: str) -> Column:
+    """The weekday, month, day, clock, zone and year of a date in form 1; null for the other forms."""
+    return F.expr(f"IF({_is_numeric_sql(date_text)}, NULL, split(upper({date_text}), ' '))")
 
 
-def instant(numeric: str, zone: str) -> Column:
-    """The moment meant by a `numeric_text` and its `zone_text`, to the second; null if unreadable."""
+def instant(date_text: str, words: str, zone: str) -> Column:
+    """The moment meant by a date with these `date_words` and `zone_text`, to the second; null if unreadable."""
+    month_number = f"array_position(array{_MONTH_NAMES}, {words}[1])"
+    wall_clock = f"""CASE WHEN {words} IS NULL THEN substring_index({date_text}, '.', 1)
+                          WHEN {words}[0] IN {_WEEKDAY_NAMES}
+                          THEN concat(left({words}[5], 4), '-', {month_number}, '-', {words}[2], ' ', {words}[3]) END"""
     named_offsets = ", ".join(f"'{name}', {hours * 3600}" for name, hours in ZONE_HOURS.items())
-    clock = f"unix_timestamp(try_cast(substring_index({numeric}, '.', 1) AS TIMESTAMP_NTZ))"
     offset = f"""CASE WHEN {zone} = 'Z' THEN 0
                       WHEN {_is_numeric_sql(zone)} THEN int({zone}) DIV 100 * 3600 + int({zone}) % 100 * 60
                       ELSE map({named_offsets})[upper({zone})] END"""
-    return F.expr(f"IF({zone} = '', NULL, timestamp_seconds({clock} - {offset}))")
+    seconds = f"unix_timestamp(try_cast({wall_clock} AS TIMESTAMP_NTZ)) - {offset}"
+    return F.expr(f"IF({zone} = '', NULL, timestamp_seconds({seconds}))")
+
+
+def date_form(its_instant: str, date_text: str, zone: str) -> Column:
+    """The form, 1 to 3, of a date with that `instant` and `zone_text`; null if unreadable."""
+    return F.expr(
+        f"""CASE WHEN {its_instant} IS NULL THEN NULL
+                 WHEN {zone} = 'Z' THEN 3 WHEN {_is_numeric_sql(date_text)} THEN 2 ELSE 1 END"""
+    )
+
 
+def calendar_date(its_instant: str, zone: str, local_zone: str) -> Column:
+    """The date in `local_zone` of a logged date with that `instant` and `zone_text`.
 
-def date_form(date_text: str, zone: str) -> Column:
-    """The form, 1 to 3, of a readable date."""
-    return F.expr(f"CASE WHEN {zone} = 'Z' THEN 3 WHEN {_is_numeric_sql(date_text)} THEN 2 ELSE 1 END")
+    Servers wrote form 3 with a fixed "Z" after their own clock, so that form counts as local already.
+    """
+    if local_zone == UTC:
+        return utc_date(its_instant)
+    check_zone(local_zone)
+    return utc_date(f"IF({zone} = 'Z', {its_instant}, from_utc_timestamp({its_instant}, '{local_zone}'))")
+
+
+def check_zone(name: str) -> None:
+    """Refuse anything but the name of a time zone, such as America/New_York."""
+    try:
+        ZoneInfo(name)
+    except ZoneInfoNotFoundError:
+        raise ValueError(f"unknown time zone {name!r}") from None
 
 
 def time_slot(timestamp: str, seconds: int) -> Column:
@@ -78,11 +103,3 @@ def utc_hour(timestamp: str) -> Column:
 def utc_date(timestamp: str) -> Column:
     """The UTC calendar date."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY})))")
-
-
-def local_clock(timestamp: str, form: str, zone: str) -> Column:
-    """The timestamp moved so that its UTC reading is the wall clock of `zone`.
-
-    Servers wrote form 3 with a fixed "Z" after their own clock, so that form counts as local already.
-    """
-    return F.when(F.col(form) == 3, F.col(timestamp)).otherwise(F.from_utc_timestamp(timestamp, zone))

@@ -1,7 +1,8 @@
 """Cutting a log line into its fields.
 
-Nearly every line has the usual shape, in which plain searches for quotes and spaces find just the
-fields that a query needs, at less than half the cost of the full pattern. That pattern cuts the rest.
+Nearly every line has the usual shape: date and referrer in quotes, perhaps the status too, and plain
+words between them. Two splits, at quotes and at spaces, cut such a line several times faster than
+the format's full pattern does. That pattern cuts the rest.
 """
 
 from pyspark.sql import Column
@@ -12,54 +13,38 @@ _FIELD_COUNT = 9
 _BARE_FIELD = r'[^"]{1,2}|[^"][^ ]*[^"]'
 _QUOTED_TEXT = r'[^"]*'
 _KEPT_FIELDS = {1: "client", 3: "date_text", 7: "doi", 8: "status", 9: "referrer"}
+FIELD_NAMES = tuple(_KEPT_FIELDS.values())
 
 _SKIPPED = f'(?:{_BARE_FIELD}|"{_QUOTED_TEXT}")'
 _CAPTURED = f'(?:({_BARE_FIELD})|"({_QUOTED_TEXT})")'
 _ANY_SHAPE = " ".join(_CAPTURED if place in _KEPT_FIELDS else _SKIPPED for place in range(1, _FIELD_COUNT + 1))
 
-_WORD, _QUOTED = r'[^" ]+', f'"{_QUOTED_TEXT}"'
-_USUAL_SHAPE = " ".join([_WORD, _WORD, _QUOTED, _WORD, _WORD, _WORD, _WORD, f"(?:{_QUOTED}|{_WORD})", _QUOTED])
 
+def quote_pieces(raw_line: str) -> Column:
+    """The line split at its quotes, so that every second piece is a quoted text."""
+    return F.expr(f"""split({raw_line}, '"')""")
 
-def _matches_sql(raw_line: str, shape: str) -> str:
-    return rf"{raw_line} RLIKE r'^{shape}\z'"
 
+def outline(pieces: str) -> Column:
+    """The words of a line, given its `quote_pieces`, with a lone quote in place of each quoted text."""
+    unquoted = ", ".join(f"get({pieces}, {index})" for index in (0, 2, 4, 6))
+    return F.expr(f"""split(concat_ws('"', {unquoted}), ' ')""")
 
-def _piece_sql(text: str, separator: str, number: int) -> str:
-    """The piece with that number, counted from 1 at the start or from -1 at the end."""
-    return f"substring_index(substring_index({text}, '{separator}', {number}), '{separator}', {-1 if number > 0 else 1})"
 
+def kept_fields(raw_line: str, pieces: str, words: str) -> Column:
+    """An array of the fields in `FIELD_NAMES` without their quotes; it holds none unless the line has nine."""
+    is_usual = f"""size({words}) = {_FIELD_COUNT} AND NOT array_contains({words}, '')
+                   AND {words}[2] = '"' AND {words}[8] = '"' AND size({pieces}) = IF({words}[7] = '"', 7, 5)"""
+    status = f"""IF({words}[7] = '"', {pieces}[3], {words}[7])"""
+    usual = f"array({words}[0], {pieces}[1], {words}[6], {status}, element_at({pieces}, -2))"
+    return F.expr(f"IF({is_usual}, {usual}, {_cut_by_pattern_sql(raw_line)})")
 
-def has_nine_fields(raw_line: str = "raw_line") -> Column:
-    """Whether the line has the shape of a log line."""
-    return F.expr(f"{_matches_sql(raw_line, _USUAL_SHAPE)} OR {_matches_sql(raw_line, _ANY_SHAPE)}")
 
-
-def unusual_cut(raw_line: str) -> Column:
-    """Null for a line of the usual shape; else an array with its kept fields, if it has any, from index 1.
-
-    The line is matched once for all fields: they are rewritten with line feeds, which no line can hold.
-    """
-    bare_or_quoted = "".join(rf"\n${2 * index + 1}${2 * index + 2}" for index in range(len(_KEPT_FIELDS)))
-    cut = rf"split(regexp_replace({raw_line}, r'^{_ANY_SHAPE}\z', '{bare_or_quoted}'), '\n')"
-    return F.expr(f"IF({_matches_sql(raw_line, _USUAL_SHAPE)}, NULL, {cut})")
-
-
-def kept_fields(raw_line: str, cut: str) -> dict[str, Column]:
-    """The kept fields without their quotes, given the line's `unusual_cut`; null unless it has nine fields."""
-    after_date = _piece_sql(raw_line, '"', 3)
-    quoted_status = _piece_sql(raw_line, '"', 4)
-    usual = {
-        "client": f"substring_index({raw_line}, ' ', 1)",
-        "date_text": _piece_sql(raw_line, '"', 2),
-        "doi": _piece_sql(after_date, " ", 5),
-        "status": f"coalesce(nullif({_piece_sql(after_date, ' ', 6)}, ''), {quoted_status})",
-        "referrer": _piece_sql(raw_line, '"', -2),
-    }
-    return {
-        name: F.expr(f"IF({cut} IS NULL, {usual[name]}, get({cut}, {index}))")
-        for index, name in enumerate(_KEPT_FIELDS.values(), start=1)
-    }
+def _cut_by_pattern_sql(raw_line: str) -> str:
+    """The line is matched once for all fields: they are rewritten with line feeds, which no line can hold."""
+    bare_or_quoted = "".join(rf"\n${2 * index + 1}${2 * index + 2}" for index in range(len(FIELD_NAMES)))
+    rewritten = rf"regexp_replace({raw_line}, r'^{_ANY_SHAPE}\z', '{bare_or_quoted}')"
+    return rf"slice(split({rewritten}, '\n'), 2, {len(FIELD_NAMES)})"
 
 
 def line_digest(raw_line: str = "raw_line") -> Column:

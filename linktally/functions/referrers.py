@@ -41,7 +41,7 @@ _BRACKETED_HOST = rf"\[(?i:{_ipv6_pattern()})(?:%[^\]/?#@]+)?\]"
 _PLAIN_HOST = r"(?!\[)(?:[^/?#@:\x00-\x20]++|[\x00-\x20]++(?!\z))*+"
 _PORT = r"(?::(?:-1|\d{0,9}))?"
 
-_USUAL_URL = "^https?://([-.0-9a-z]+)/"
+_USUAL_URL = r"^https?://([^/?#@:\[]+)/"
 _WITH_HOST = rf"{_START}{_SCHEME}//(?!//){_USER}({_PLAIN_HOST}|{_BRACKETED_HOST}){_PORT}(?:[/?#]|{_BLANKS}\z)"
 _WITHOUT_HOST = (
     rf"{_START}(?:(?i:mailto:){_BLANKS}[^#]|(?i:jar:)[^#]*!/|{_SCHEME}(?:(?!//)|////|//[^/?#@]*+@[^/?#@]*+@))"
@@ -50,13 +50,13 @@ _WITHOUT_HOST = (
 
 def usual_host(referrer: str) -> Column:
     """The host of a URL written the way nearly all are, which a short pattern finds; else empty."""
-    return F.regexp_extract(referrer, _USUAL_URL, 1)
+    return F.expr(f"regexp_extract({referrer}, r'{_USUAL_URL}', 1)")
 
 
 def host(referrer: str, usual: str) -> Column:
     """The lower-cased host, given the `usual_host`: empty for a URL without one, null for no URL."""
     return F.expr(
-        f"""CASE WHEN {usual} != '' THEN {usual}
+        f"""CASE WHEN {usual} != '' THEN lower({usual})
                  WHEN {referrer} = '' OR startswith({referrer}, 'file:') THEN NULL
                  WHEN {referrer} RLIKE r'{_WITH_HOST}' THEN lower(regexp_extract({referrer}, r'{_WITH_HOST}', 1))
                  WHEN {referrer} RLIKE r'{_WITHOUT_HOST}' THEN '' END"""

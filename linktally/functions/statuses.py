@@ -9,7 +9,7 @@ NOT_FOUND = "400"
 
 def status_class(status: str = "status") -> Column:
     """The status up to its first slash, in lower case: 200/OK gives 200."""
-    return F.lower(F.substring_index(status, "/", 1))
+    return F.expr(f"lower(substring_index({status}, '/', 1))")
 
 
 def is_found(its_class: str = "status_class") -> Column:

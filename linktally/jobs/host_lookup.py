@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linktally.operators.counts import merged_sightings
+from linktally.operators.suffixes import HOST_KEY
 from linktally.sinks.snapshot_table import SnapshotTable
 
-HOST_KEY = ("full_domain", "domain", "domain_name")
 _SCHEMA = (
     "full_domain STRING, domain STRING, domain_name STRING, first_seen DATE, last_seen DATE, n BIGINT, action STRING"
 )
@@ -19,13 +19,13 @@ class HostLookup:
         self.table = SnapshotTable(spark, path, _SCHEMA)
 
     def merge(self, seen: DataFrame, run_name: str) -> None:
-        """Add a run's `sightings` per `HOST_KEY`, unless a run of that name is merged already. Nothing is deleted."""
+        """Add a run's host sightings, unless a run of that name is merged already. Nothing is deleted."""
         merged_runs = self.table.notes.get("merged_runs", [])
         if run_name in merged_runs:
             return
         columns = (*HOST_KEY, "first_seen", "last_seen", "n")
         stored = self.table.read().selectExpr(*columns, "false AS is_new")
         new = seen.selectExpr(*columns, "true AS is_new")
-        action = "CASE WHEN bool_and(is_new) THEN 'insert' WHEN bool_or(is_new) THEN 'update' ELSE 'keep' END AS action"
-        merged = stored.unionByName(new).groupBy(*HOST_KEY).agg(*merged_sightings(), F.expr(action))
+        action = F.expr("CASE WHEN bool_and(is_new) THEN 'insert' WHEN bool_or(is_new) THEN 'update' ELSE 'keep' END")
+        merged = stored.unionByName(new).groupBy(*HOST_KEY).agg(*merged_sightings(), action.alias("action"))
         self.table.overwrite(merged, merged_runs=[*merged_runs, run_name])

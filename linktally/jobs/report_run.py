@@ -1,23 +1,33 @@
 """The main job: from a folder of log files to a folder of reports."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
-from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linktally.functions.log_dates import UTC
+from linktally.functions.log_dates import UTC, check_zone
 from linktally.jobs.run_progress import RunProgress
 from linktally.months import MonthRange
 from linktally.operators.parsing import resolutions
 from linktally.operators.ranking import TOP_LIMIT, TOP_THRESHOLD
 from linktally.operators.suffixes import SuffixList
-from linktally.reports import COUNT_KEYS, TASKS, RangeTotals, Report, needs_sites, reports_for, summarize
+from linktally.reports import (
+    COUNT_KEYS,
+    TASKS,
+    RangeTotals,
+    Report,
+    needs_sites,
+    reports_for,
+    summarize,
+    summary_keys,
+    summary_period,
+)
 from linktally.session import CONCURRENT_ACTIONS, map_concurrently
 from linktally.sinks.filesystem import Folder
 from linktally.sinks.merged_files import merge_folders
 from linktally.sinks.report_folders import ReportFolders
-from linktally.sinks.scratch import materialized
+from linktally.sinks.scratch import materialized_for_a_while
 from linktally.sources.text_files import read_log_folder, read_rule_file
 
 
@@ -63,10 +73,7 @@ class ReportOptions:
             raise ValueError("tasks that count referrers need a suffix file")
         if self.limit < 1:
             raise ValueError("the limit of a top list must be at least 1")
-        try:
-            ZoneInfo(self.zone)
-        except ZoneInfoNotFoundError:
-            raise ValueError(f"unknown time zone {self.zone!r}") from None
+        check_zone(self.zone)
 
     @property
     def months(self) -> MonthRange:
@@ -101,8 +108,9 @@ class ReportRun:
         reports = self.options.reports
         if not overwrite:
             self._refuse_existing_folders()
-        if reports:
-            summary = self._summarize(reports)
+        if not reports:
+            return
+        with self._summary(reports) as summary:
             map_concurrently(self.spark, lambda report: self.publish(report, summary, overwrite), reports, self.workers)
 
     def resume(self) -> None:
@@ -119,15 +127,16 @@ class ReportRun:
         if not pending:
             return
         attempt = progress.begin_attempt(self.options.identity())
-        summary = self._summarize(pending)
 
-        def complete(task: str) -> None:
+        def complete(task: str, summary: DataFrame) -> None:
             for report in pending:
                 if report.task == task:
                     self.publish(report, summary, overwrite=True)
             progress.finish_task(task, attempt)
 
-        map_concurrently(self.spark, complete, dict.fromkeys(report.task for report in pending), self.workers)
+        tasks = dict.fromkeys(report.task for report in pending)
+        with self._summary(pending) as summary:
+            map_concurrently(self.spark, lambda task: complete(task, summary), tasks, self.workers)
 
     def publish(self, report: Report, summary: DataFrame, overwrite: bool) -> None:
         """Compute one report from the summary and write its folder."""
@@ -150,10 +159,11 @@ class ReportRun:
         if taken:
             raise FileExistsError(f"{self.options.output_dir} already holds {', '.join(taken)}")
 
-    def _summarize(self, reports: list[Report]) -> DataFrame:
+    def _summary(self, reports: list[Report]) -> AbstractContextManager[DataFrame]:
         options = self.options
         lines = read_log_folder(self.spark, options.input_dir, options.months)
         rows = resolutions(lines, options.months, options.zone, options.strict)
+        suffixes = None
         if needs_sites(reports):
-            rows = SuffixList.of(read_rule_file(self.spark, options.suffix_file), options.clip_unknown).with_sites(rows)
-        return materialized(summarize(rows, reports))
+            suffixes = SuffixList.of(read_rule_file(self.spark, options.suffix_file), options.clip_unknown)
+        return materialized_for_a_while(summarize(rows, summary_keys(reports), suffixes, *summary_period(reports)))

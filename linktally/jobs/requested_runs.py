@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from linktally.functions.file_names import file_month, is_selected
 from linktally.functions.periods import period_start
 from linktally.months import MonthRange
-from linktally.operators.counts import count_by
 from linktally.operators.parsing import parse_lines
 from linktally.operators.run_requests import check_requests
 from linktally.operators.suffixes import SuffixList
-from linktally.reports import Report, reports_for, summary_keys
+from linktally.reports import Report, reports_for, summarize, summary_keys
 from linktally.session import map_concurrently
 from linktally.sinks.report_folders import ReportFolders, read_lines
-from linktally.sinks.scratch import materialized
+from linktally.sinks.scratch import materialized_for_a_while
 
 REFUSED_FOLDER = "refused"
 _RUN_PREFIX = "run-"
@@ -31,7 +30,7 @@ class _Order:
     folders: ReportFolders
 
     def fill(self, summary: DataFrame) -> None:
-        own = summary.where(self.months.with_margin().contains("file_month")).where(self.months.contains("period_start"))
+        own = summary.where(self.months.with_margin().contains("file_month") & self.months.contains("period_start"))
         own = own.withColumn("period_start", period_start(self.period, "period_start"))
         self.folders.write(self.report, self.report.compute(own))
 
@@ -49,11 +48,12 @@ def run_requests(requests: DataFrame, lines: DataFrame, suffixes: SuffixList, ou
     orders = _orders(checked, output_dir)
     if orders:
         wanted = lines.where(is_selected(*{order.months for order in orders}))
-        referrals = suffixes.with_sites(parse_lines(wanted).where("event_date IS NOT NULL"))
+        dated = parse_lines(wanted).where("event_date IS NOT NULL")
         finest = "day" if any(order.period == "day" for order in orders) else "month"
         keys = summary_keys(order.report for order in orders)
-        summary = materialized(count_by(referrals, file_month().alias("file_month"), period_start(finest), *keys))
-        map_concurrently(spark, lambda order: order.fill(summary), orders)
+        counts = summarize(dated, keys, suffixes, file_month().alias("file_month"), period_start(finest))
+        with materialized_for_a_while(counts) as summary:
+            map_concurrently(spark, lambda order: order.fill(summary), orders)
     written = read_lines(spark, [order.folders.path(order.report) for order in orders])
     return written.selectExpr(f"bigint(substr(parent, {len(_RUN_PREFIX) + 1})) AS run_id", "folder", "line")
 
@@ -65,5 +65,6 @@ def _orders(checked: DataFrame, output_dir: str) -> list[_Order]:
     orders = []
     for run_id, start, end, period, tasks in valid.toLocalIterator():
         folders = ReportFolders(checked.sparkSession, f"{output_dir}/{_RUN_PREFIX}{run_id}")
-        orders += [_Order(report, MonthRange.parse(start, end), period, folders) for report in reports_for(tasks, period)]
+        months = MonthRange.parse(start, end)
+        orders += [_Order(report, months, period, folders) for report in reports_for(tasks, period)]
     return orders

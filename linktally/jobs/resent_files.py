@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linktally.functions.periods import period_start
 from linktally.months import MonthRange
-from linktally.operators.counts import count_by, sum_by
+from linktally.operators.counts import sum_by
 from linktally.operators.parsing import resolutions
 from linktally.operators.suffixes import SuffixList
 from linktally.sinks.scratch import checkpointed
@@ -35,8 +35,8 @@ class CorrectableCounts:
 
         Only months in which some contribution differs are rewritten, so a repeated delivery writes nothing.
         """
-        referrals = self._suffixes.with_sites(resolutions(lines, self._months))
-        delivered = count_by(referrals, "file_name", "domain", period_start())
+        hosts = self._suffixes.host_sightings(resolutions(lines, self._months), "file_name", period_start())
+        delivered = sum_by(hosts, "file_name", "domain", "period_start")
         if self.table.is_empty():
             self.table.append(delivered)
             return

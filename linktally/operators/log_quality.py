@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from linktally.functions.file_names import file_month, is_selected
 from linktally.functions.log_dates import utc_date
-from linktally.functions.log_fields import has_nine_fields, line_digest
+from linktally.functions.log_fields import line_digest
 from linktally.functions.periods import period_start
 from linktally.months import MonthRange
 from linktally.operators.counts import count_by, sum_by
-from linktally.operators.parsing import BAD_DATE, NO_MATCH, parse_lines, parse_selected, resolutions
+from linktally.operators.parsing import BAD_DATE, NO_MATCH, parse_lines, parse_selected, resolutions, sound_lines
 from linktally.sinks.scratch import checkpointed
 
 
@@ -90,7 +90,7 @@ def overlapping_files(lines: DataFrame) -> DataFrame:
     Lines are never paired. They are first counted by the exact set of files that hold them, and only
     those few distinct sets, each no larger than the folder listing, are expanded into result rows.
     """
-    holders = lines.where(has_nine_fields()).groupBy(line_digest())
+    holders = sound_lines(lines).groupBy(line_digest())
     holders = holders.agg(F.expr("sort_array(collect_set(file_name)) AS files"))
     members = checkpointed(count_by(holders, "files")).selectExpr("posexplode(files) AS (index, file_a)", "*")
     sizes = sum_by(members, "file_a")

@@ -6,10 +6,9 @@ Every step is a projection or a filter, so parsing needs no shuffle and works on
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linktally.functions import log_dates, referrers
+from linktally.functions import log_dates, log_fields, referrers
 from linktally.functions.file_names import is_selected
 from linktally.functions.log_dates import UTC
-from linktally.functions.log_fields import kept_fields, unusual_cut
 from linktally.functions.statuses import status_class
 from linktally.months import MonthRange
 
@@ -28,8 +27,11 @@ def _with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add client, date_text, doi, status and referrer; all are null unless raw_line has nine fields."""
-    cut = _with_column_once(lines, "cut", unusual_cut("raw_line"))
-    return cut.withColumns(kept_fields("raw_line", "cut")).drop("cut")
+    split = lines.withColumn("pieces", log_fields.quote_pieces("raw_line"))
+    split = split.withColumn("words", log_fields.outline("pieces"))
+    cut = _with_column_once(split, "fields", log_fields.kept_fields("raw_line", "pieces", "words"))
+    named = (f"get(fields, {index}) AS {name}" for index, name in enumerate(log_fields.FIELD_NAMES))
+    return cut.selectExpr("* EXCEPT (pieces, words, fields)", *named)
 
 
 def sound_lines(lines: DataFrame) -> DataFrame:
@@ -39,21 +41,14 @@ def sound_lines(lines: DataFrame) -> DataFrame:
 
 def with_event_time(fields: DataFrame, zone: str = UTC) -> DataFrame:
     """Add date_form, event_time and the event_date in `zone`; all are null if date_text is unreadable."""
-    spelled = fields.withColumn("numeric_text", log_dates.numeric_text("date_text"))
-    spelled = spelled.withColumn("zone_text", log_dates.zone_text("numeric_text"))
-    reading = F.struct(
-        log_dates.instant("numeric_text", "zone_text").alias("instant"),
-        log_dates.date_form("date_text", "zone_text").alias("form"),
-    )
-    timed = _with_column_once(spelled, "reading", reading).selectExpr(
-        *fields.columns,
-        "CASE WHEN reading.instant IS NOT NULL THEN reading.form END AS date_form",
-        "reading.instant AS event_time",
-    )
-    if zone == UTC:
-        return timed.withColumn("event_date", log_dates.utc_date("event_time"))
-    local = timed.withColumn("local_clock", log_dates.local_clock("event_time", "date_form", zone))
-    return local.withColumn("event_date", log_dates.utc_date("local_clock")).drop("local_clock")
+    parts = {"date_words": log_dates.date_words("date_text"), "zone_text": log_dates.zone_text("date_text")}
+    instant = log_dates.instant("date_text", "date_words", "zone_text")
+    timed = _with_column_once(fields.withColumns(parts), "event_time", instant)
+    derived = {
+        "date_form": log_dates.date_form("event_time", "date_text", "zone_text"),
+        "event_date": log_dates.calendar_date("event_time", "zone_text", zone),
+    }
+    return timed.withColumns(derived).drop(*parts)
 
 
 def with_hosts(fields: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Breakdowns of referrals by referring site."""
+"""Breakdowns by referring site. `monthly_hosts` are host sightings per month, see `SuffixList.host_sightings`."""
 
 from functools import reduce
 
@@ -9,35 +9,36 @@ from linktally.functions.dois import publisher_prefix
 from linktally.functions.periods import PERIODS, enclosing_periods, mixed_period_label, period_start
 from linktally.functions.referrers import KINDS, is_web
 from linktally.functions.statuses import is_not_found
-from linktally.operators.counts import count_by, merged_sightings, sightings, sum_by
+from linktally.operators.counts import count_by, merged_sightings, sum_by
 from linktally.operators.ranking import most_frequent
 from linktally.sinks.scratch import checkpointed
 
 
-def kind_shares(referrals: DataFrame) -> DataFrame:
+def kind_shares(monthly_hosts: DataFrame) -> DataFrame:
     """For each month and every kind of referrer, even an absent one: its count and share."""
-    per_kind = ", ".join(f"'{kind}', count_if(kind = '{kind}')" for kind in KINDS)
-    months = referrals.groupBy(period_start()).agg(F.expr(f"map({per_kind}) AS counts"), F.expr("count(*) AS total"))
+    per_kind = ", ".join(f"'{kind}', sum(IF(kind = '{kind}', n, 0))" for kind in KINDS)
+    months = monthly_hosts.groupBy("period_start").agg(F.expr(f"map({per_kind}) AS counts"), F.expr("sum(n) AS total"))
     kinds = months.selectExpr("period_start", "explode(counts) AS (kind, n)", "total")
     return kinds.selectExpr("period_start", "kind", "n", "n / total AS share")
 
 
-def unknown_endings(referrals: DataFrame) -> DataFrame:
+def unknown_endings(host_sightings: DataFrame) -> DataFrame:
     """The last labels of web hosts that match no suffix, with their use and their leading host."""
-    hosts = sightings(referrals.where(is_web()).where("etld = ''"), F.expr("domain_name AS ending"), "full_domain")
+    unknown = host_sightings.where(is_web()).where("etld = ''")
+    hosts = unknown.groupBy(F.expr("domain_name AS ending"), "full_domain").agg(*merged_sightings())
     endings = hosts.groupBy("ending").agg(
         *merged_sightings(), F.expr("count(*) AS n_hosts"), most_frequent("full_domain").alias("top_host")
     )
     return endings.select("ending", "n", "n_hosts", "first_seen", "last_seen", "top_host")
 
 
-def drilldown(referrals: DataFrame) -> DataFrame:
+def drilldown(monthly_hosts: DataFrame) -> DataFrame:
     """Per year, web referrals by name, domain and host, each with its share of the level above.
 
     Parents are joined rather than summed over a window, because one name may hold most of the hosts.
     """
     path = ["event_year", "domain_name", "domain", "full_domain"]
-    nodes = checkpointed(count_by(referrals.where(is_web()), F.expr("year(event_date) AS event_year"), *path[1:]))
+    nodes = checkpointed(sum_by(monthly_hosts.where(is_web()), F.expr("year(period_start) AS event_year"), *path[1:]))
     levels = []
     for depth in (3, 2, 1):
         parents = sum_by(nodes, *path[:depth])

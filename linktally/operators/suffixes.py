@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linktally.functions.referrers import IP_ADDRESS, MALFORMED, WEB, is_web
+from linktally.operators.counts import sightings
 from linktally.operators.parsing import with_hosts
 
 SITE_COLUMNS = ("kind", "subdomain", "domain_name", "etld", "domain", "full_domain")
+HOST_KEY = ("full_domain", "domain", "domain_name")
 
 # Rule file syntax: the marks that open a comment and an exception, and the label that matches any label.
 _COMMENT, _EXCEPTION, _WILDCARD = "//", "!", "*"
@@ -68,32 +70,42 @@ class SuffixList:
         """Turn resolutions into referrals by adding host, ref_class and the `SITE_COLUMNS`."""
         return self.split(with_hosts(resolutions))
 
+    def host_sightings(self, resolutions: DataFrame, *keys: Column | str) -> DataFrame:
+        """The `sightings` per host and `keys`, with the `SITE_COLUMNS`.
+
+        Counting comes first, so a host is looked up once per key instead of once per line. Prefer this
+        to `with_sites` wherever the keys are coarse, such as months.
+        """
+        return self.split(sightings(with_hosts(resolutions), "host", "ref_class", *keys))
+
     def split(self, hosts: DataFrame) -> DataFrame:
         """Add the `SITE_COLUMNS` to rows with a host and a ref_class.
 
         Rows without a usable host carry their kind as the domain name. A domain always holds a dot,
         even where the suffix after it is empty.
         """
-        cut = f"IF(etld = '', {int(self.clip_unknown)}, length(etld) + 1)"
+        rest = f"left(host, length(host) - IF(etld = '', {int(self.clip_unknown)}, length(etld) + 1))"
         kind = rf"""CASE WHEN host IS NULL THEN ref_class
                         WHEN host = '' OR (ending < 'a' AND ending RLIKE r'^[0-9]+\z') THEN '{IP_ADDRESS}'
                         WHEN host = etld OR labels = '' OR (rest != '' AND rest_labels = '') THEN '{MALFORMED}'
                         ELSE '{WEB}' END"""
-        kept = hosts.columns
         return (
-            self._with_longest_suffix(hosts.withColumn("labels", _without_final_dots("host")))
-            .selectExpr("*", f"left(host, length(host) - {cut}) AS rest", "substring_index(labels, '.', -1) AS ending")
-            .withColumn("rest_labels", _without_final_dots("rest"))
-            .selectExpr("*", f"{kind} AS kind", "substring_index(rest_labels, '.', -1) AS last_label")
+            self._with_longest_suffix(hosts)
+            .selectExpr("*", f"{rest} AS rest", "substring_index(labels, '.', -1) AS ending")
+            .selectExpr("*", f"{_without_final_dots_sql('rest')} AS rest_labels")
+            .selectExpr("*", f"{kind} AS kind", "substring_index(rest_labels, '.', -1) AS name")
             .selectExpr(
-                *kept,
+                *hosts.columns,
                 "kind",
-                f"IF(kind = '{WEB}', left(rest_labels, length(rest_labels) - length(last_label) - 1), '') AS subdomain",
-                f"IF(kind = '{WEB}', last_label, kind) AS domain_name",
+                f"IF(kind = '{WEB}', left(rest_labels, length(rest_labels) - length(name) - 1), '') AS subdomain",
+                f"IF(kind = '{WEB}', name, kind) AS domain_name",
                 f"IF(kind = '{WEB}', etld, '') AS etld",
             )
-            .withColumn("domain", F.expr("domain_name || '.' || etld"))
-            .withColumn("full_domain", F.expr("IF(subdomain = '', domain, subdomain || '.' || domain)"))
+            .selectExpr(
+                "*",
+                "concat_ws('.', domain_name, etld) AS domain",
+                "concat_ws('.', nullif(subdomain, ''), domain_name, etld) AS full_domain",
+            )
         )
 
     def strict_domains(self, sites: DataFrame) -> DataFrame:
@@ -123,22 +135,24 @@ class SuffixList:
     def _lookup(self, derived_from_rules: DataFrame) -> DataFrame:
         return F.broadcast(derived_from_rules) if self.is_small else derived_from_rules
 
-    def _with_longest_suffix(self, rows: DataFrame) -> DataFrame:
-        """Add etld, the longest tail of `labels` in the suffix set.
+    def _with_longest_suffix(self, hosts: DataFrame) -> DataFrame:
+        """Add labels, the host without final dots, and etld, their longest tail in the suffix set.
 
         The set holds every tail of its members, so the length can be found by bisection: rules of up
         to seven labels take three joins, and no row is multiplied.
         """
         suffixes = self._lookup(suffix_set(self.rules).select("suffix"))
-        rows = rows.selectExpr("*", "'' AS etld", "0 AS etld_labels")
+        rows = hosts.selectExpr("*", f"{_without_final_dots_sql('host')} AS labels", "'' AS etld", "0 AS etld_labels")
         for power in reversed(range(self.depth.bit_length())):
             tried = f"(etld_labels + {2**power})"
-            found = {"etld": F.expr("coalesce(suffix, etld)"), "etld_labels": F.expr(f"nvl2(suffix, {tried}, etld_labels)")}
-            joined = rows.join(suffixes, F.expr(f"suffix = substring_index(labels, '.', -{tried})"), "left")
-            rows = joined.withColumns(found).drop("suffix")
+            rows = rows.join(suffixes, F.expr(f"suffix = substring_index(labels, '.', -{tried})"), "left").selectExpr(
+                "* EXCEPT (suffix, etld, etld_labels)",
+                "coalesce(suffix, etld) AS etld",
+                f"IF(suffix IS NULL, etld_labels, {tried}) AS etld_labels",
+            )
         return rows
 
 
-def _without_final_dots(name: str) -> Column:
+def _without_final_dots_sql(name: str) -> str:
     # Trimming by a set of characters is slow, and few hosts need it.
-    return F.expr(f"IF(endswith({name}, '.'), trim(TRAILING '.' FROM {name}), {name})")
+    return f"IF(endswith({name}, '.'), trim(TRAILING '.' FROM {name}), {name})"

@@ -1,22 +1,25 @@
-"""How traffic changes over time. Windows run over counts, so a partition is never longer than the calendar."""
+"""How traffic changes over time.
+
+`monthly_hosts` are host sightings per month, see `SuffixList.host_sightings`. Windows run over counts,
+so a partition is never longer than the calendar.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linktally.functions.periods import period_start
 from linktally.functions.referrers import is_web
 from linktally.functions.statuses import is_not_found
 from linktally.months import MonthRange
-from linktally.operators.counts import count_by
+from linktally.operators.counts import sum_by
 from linktally.operators.ranking import TOP_LIMIT, places_of, top_per_group
 from linktally.sinks.scratch import checkpointed
 
 _ALONG_DOMAIN = "(PARTITION BY domain ORDER BY period_start)"
 
 
-def rank_moves(referrals: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
+def rank_moves(monthly_hosts: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
     """Each month's leading sites, with the place each had the month before, however low."""
-    counts = checkpointed(count_by(referrals.where(is_web()), period_start(), "domain"))
+    counts = checkpointed(sum_by(monthly_hosts.where(is_web()), "period_start", "domain"))
     leaders = top_per_group(counts, "period_start", "domain", limit)
     month_before = leaders.selectExpr("add_months(period_start, -1) AS period_start", "domain")
     previous = places_of(month_before, counts, "period_start", "domain").selectExpr(
@@ -33,16 +36,16 @@ def rank_moves(referrals: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
     )
 
 
-def monthly_series(referrals: DataFrame, months: MonthRange) -> DataFrame:
+def monthly_series(monthly_hosts: DataFrame, months: MonthRange) -> DataFrame:
     """Each domain's counts from its first month to the end of the range, without gaps."""
-    active = count_by(referrals, "domain", period_start()).withColumn("last_month", months.last_month())
+    active = sum_by(monthly_hosts, "domain", "period_start").withColumn("last_month", months.last_month())
     stretches = active.selectExpr(
         "domain",
         "period_start AS active_month",
         "n",
         f"coalesce(add_months(lead(period_start) OVER {_ALONG_DOMAIN}, -1), last_month) AS quiet_until",
     )
-    filled = stretches.withColumn("period_start", F.expr("explode(sequence(active_month, quiet_until, INTERVAL 1 MONTH))"))
+    filled = stretches.selectExpr("*", "explode(sequence(active_month, quiet_until, INTERVAL 1 MONTH)) AS period_start")
     return filled.selectExpr("domain", "period_start", "IF(period_start = active_month, n, 0) AS n").selectExpr(
         "*",
         f"n - lag(n) OVER {_ALONG_DOMAIN} AS n_change",
@@ -51,23 +54,24 @@ def monthly_series(referrals: DataFrame, months: MonthRange) -> DataFrame:
     )
 
 
-def turnover(referrals: DataFrame, months: MonthRange) -> DataFrame:
+def turnover(monthly_hosts: DataFrame, months: MonthRange) -> DataFrame:
     """Per month, the number of sites that are active, new, kept, back again and lost."""
-    active = referrals.where(is_web()).select("domain", period_start()).distinct()
-    gaps = active.selectExpr("period_start", f"months_between(period_start, lag(period_start) OVER {_ALONG_DOMAIN}) AS gap")
+    active = monthly_hosts.where(is_web()).select("domain", "period_start").distinct()
+    gaps = active.withColumn("gap", F.expr(f"months_between(period_start, lag(period_start) OVER {_ALONG_DOMAIN})"))
     figures = gaps.groupBy("period_start").agg(
         F.expr("count(*) AS n_active"),
         F.expr("count_if(gap IS NULL) AS n_new"),
         F.expr("count_if(gap = 1) AS n_kept"),
         F.expr("count_if(gap > 1) AS n_back"),
     )
-    calendar = months.every_month(referrals.sparkSession, "period_start").join(figures, "period_start", "left")
+    calendar = months.every_month(monthly_hosts.sparkSession, "period_start").join(figures, "period_start", "left")
     return calendar.fillna(0).withColumn("n_lost", F.expr("lag(n_active, 1, 0) OVER (ORDER BY period_start) - n_kept"))
 
 
 def not_found_rates(resolutions: DataFrame, months: MonthRange) -> DataFrame:
     """For every day, the share of requests for DOIs that do not exist, alone and over the last seven days."""
-    days = resolutions.groupBy("event_date").agg(F.expr("count(*) AS n"), F.count_if(is_not_found()).alias("n_not_found"))
+    n_not_found = F.count_if(is_not_found()).alias("n_not_found")
+    days = resolutions.groupBy("event_date").agg(F.expr("count(*) AS n"), n_not_found)
     calendar = months.every_day(resolutions.sparkSession, "event_date").join(days, "event_date", "left")
     week = "(ORDER BY event_date ROWS 6 PRECEDING)"
     return calendar.fillna(0).selectExpr(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linktally.months import MonthRange
 from linktally.operators.counts import count_by
 from linktally.operators.ranking import TOP_LIMIT, TOP_THRESHOLD
+from linktally.operators.suffixes import HOST_KEY, SITE_COLUMNS
 from linktally.plans import REPORTING_RANGE
 from linktally.reports import (
     LIST_TASK,
@@ -16,7 +17,7 @@ from linktally.reports import (
     TopDomains,
     needs_sites,
     reports_for,
-    summarize,
+    summary_period,
 )
 from linktally.session import map_concurrently
 from linktally.sinks.report_folders import ReportFolders
@@ -24,10 +25,15 @@ from linktally.sinks.scratch import checkpointed, new_folder
 from linktally.sources.archive import Archive
 
 
+def _compute(archive: Archive, report: Report, months: MonthRange) -> DataFrame:
+    if all(key in SITE_COLUMNS for key in report.keys):
+        return report.compute(archive.host_sightings(months, *summary_period([report])))
+    return report.compute_directly(archive.referrals(months) if needs_sites([report]) else archive.resolutions(months))
+
+
 def _publish(archive: Archive, report: Report, months: MonthRange, output_dir: str | None) -> DataFrame:
-    rows = archive.referrals(months) if needs_sites([report]) else archive.resolutions(months)
     folders = ReportFolders(archive.spark, output_dir or new_folder(archive.spark, "reports"))
-    folders.write(report, report.compute_directly(rows))
+    folders.write(report, _compute(archive, report, months))
     return folders.read(report)
 
 
@@ -149,15 +155,15 @@ def domain_lists(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, output_dir: str | None = None
 ) -> DataFrame:
     """The three look-up lists: names, domains with their name, and hosts with their name."""
-    lists = reports_for([LIST_TASK])
-    summary = checkpointed(summarize(Archive(spark, archive_dir).referrals(months), lists))
+    hosts = checkpointed(Archive(spark, archive_dir).host_sightings(months).select(*HOST_KEY))
     folders = ReportFolders(spark, output_dir or new_folder(spark, "reports"))
 
     def publish(report: Report) -> DataFrame:
-        folders.write(report, report.compute(summary))
-        return folders.read(report).selectExpr(f"'{report.folder}' AS list_name", f"{report.keys[0]} AS entry", "domain_name")
+        folders.write(report, report.compute(hosts))
+        entries = folders.read(report)
+        return entries.selectExpr(f"'{report.folder}' AS list_name", f"{report.keys[0]} AS entry", "domain_name")
 
-    return reduce(DataFrame.unionByName, map_concurrently(spark, publish, lists))
+    return reduce(DataFrame.unionByName, map_concurrently(spark, publish, reports_for([LIST_TASK])))
 
 
 def identical_record_counts(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:

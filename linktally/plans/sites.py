@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linktally.functions.periods import period_start
 from linktally.months import MonthRange
 from linktally.operators import sites, trends
 from linktally.plans import REPORTING_RANGE
@@ -10,17 +11,17 @@ from linktally.sources.archive import Archive
 
 def referrer_class_share(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
     """Per month, the share of traffic with a web referrer, none, a local file, an address or a malformed one."""
-    return sites.kind_shares(Archive(spark, archive_dir).referrals(months))
+    return sites.kind_shares(Archive(spark, archive_dir).host_sightings(months, period_start()))
 
 
 def referrer_drilldown(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
     """Per year, from each site's name down to its domains and hosts, with each one's share of its parent."""
-    return sites.drilldown(Archive(spark, archive_dir).referrals(months))
+    return sites.drilldown(Archive(spark, archive_dir).host_sightings(months, period_start()))
 
 
 def unknown_suffix_report(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
     """The host endings that the suffix list does not know, which show when it needs updating."""
-    return sites.unknown_endings(Archive(spark, archive_dir).referrals(months))
+    return sites.unknown_endings(Archive(spark, archive_dir).host_sightings(months))
 
 
 def domain_counts_all_periods(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
@@ -42,14 +43,14 @@ def broken_link_sources(spark: SparkSession, archive_dir: str, months: MonthRang
 
 def top_domain_rank_moves(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
     """How each month's hundred leading sites moved since the month before."""
-    return trends.rank_moves(Archive(spark, archive_dir).referrals(months))
+    return trends.rank_moves(Archive(spark, archive_dir).host_sightings(months, period_start()))
 
 
 def domain_monthly_series(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
     """A gap-free monthly series per domain for charts, with change, last year's value and running total."""
-    return trends.monthly_series(Archive(spark, archive_dir).referrals(months), months)
+    return trends.monthly_series(Archive(spark, archive_dir).host_sightings(months, period_start()), months)
 
 
 def domain_turnover(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
     """Per month, how many referring sites are new, kept, back again or lost."""
-    return trends.turnover(Archive(spark, archive_dir).referrals(months), months)
+    return trends.turnover(Archive(spark, archive_dir).host_sightings(months, period_start()), months)

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linktally.jobs.host_lookup import HOST_KEY, HostLookup
+from linktally.jobs.host_lookup import HostLookup
 from linktally.jobs.incremental_load import IncrementalCounts
 from linktally.jobs.resent_files import CorrectableCounts, compare_counts
 from linktally.jobs.suffix_restatement import restate
 from linktally.months import MonthRange
-from linktally.operators.counts import sightings
 from linktally.plans import REPORTING_RANGE
 from linktally.sinks.scratch import checkpointed, new_folder
 from linktally.sources.archive import Archive
@@ -47,7 +46,7 @@ def upsert_domain_lookup(
     """Build the host look-up from the referrals before the date `new_from`, then merge the later ones into it."""
     lookup = HostLookup(spark, output_dir or new_folder(spark, "hosts"))
     is_later = (F.col("event_date") >= F.lit(new_from).cast("date")).alias("is_later")
-    seen = checkpointed(sightings(Archive(spark, archive_dir).referrals(months), *HOST_KEY, is_later))
+    seen = checkpointed(Archive(spark, archive_dir).host_sightings(months, is_later))
     lookup.merge(seen.where("NOT is_later"), f"before {new_from}")
     lookup.merge(seen.where("is_later"), f"from {new_from}")
     return lookup.table.read()

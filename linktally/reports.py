@@ -22,7 +22,7 @@ from linktally.functions.json_lines import (
 from linktally.functions.periods import check_period, period_label, period_start, start_of_label
 from linktally.operators.counts import count_by, sum_by
 from linktally.operators.ranking import TOP_LIMIT, TOP_THRESHOLD, top_domain_lists
-from linktally.operators.suffixes import SITE_COLUMNS
+from linktally.operators.suffixes import SITE_COLUMNS, SuffixList
 
 # Task and folder names are the public interface: readers of the reports depend on them.
 LIST_TASK = "domainList"
@@ -72,7 +72,7 @@ class Report(ABC):
 
     def compute_directly(self, resolutions: DataFrame) -> DataFrame:
         """The report's rows without the extra shuffle of a summary, for when it is the only one wanted."""
-        return self.compute(resolutions.select(*_summary_columns([self]), F.expr("1L AS n")))
+        return self.compute(resolutions.select(*self.keys, *summary_period([self]), F.expr("1L AS n")))
 
     @abstractmethod
     def to_lines(self, rows: DataFrame) -> DataFrame:
@@ -177,7 +177,8 @@ class TopDomains(Report):
     def from_lines(self, lines: DataFrame, *kept: str) -> DataFrame:
         entry = "named_struct('domain', get(pair, 0), 'n', try_cast(get(pair, 1) AS BIGINT))"
         entries = f"transform(from_json(pairs, 'ARRAY<ARRAY<STRING>>'), pair -> {entry}) AS top_domains"
-        rows = _decode_members(lines, ["period", "pairs"], kept).withColumn("period_start", start_of_label(self.period))
+        rows = _decode_members(lines, ["period", "pairs"], kept)
+        rows = rows.withColumn("period_start", start_of_label(self.period))
         return rows.selectExpr("period", "period_start", entries, *kept)
 
 
@@ -242,13 +243,18 @@ def needs_sites(reports: Iterable[Report]) -> bool:
     return any(key in SITE_COLUMNS for key in summary_keys(reports))
 
 
-def _summary_columns(reports: Sequence[Report]) -> list[Column | str]:
+def summary_period(reports: Iterable[Report]) -> list[Column]:
+    """The period_start column of that summary, or nothing if all the reports cover the whole range."""
     periods = {report.period for report in reports if report.period}
     if len(periods) > 1:
         raise ValueError("reports that share a summary must have the same period")
-    return [*summary_keys(reports), *(period_start(period) for period in periods)]
+    return [period_start(period) for period in periods]
 
 
-def summarize(resolutions: DataFrame, reports: Sequence[Report]) -> DataFrame:
-    """The summary for the reports."""
-    return count_by(resolutions, *_summary_columns(reports))
+def summarize(resolutions: DataFrame, keys: Sequence[str], suffixes: SuffixList | None, *extra: Column) -> DataFrame:
+    """A summary by the `extra` columns and the keys; `suffixes` is needed only if one of them names a site."""
+    plain_keys = [key for key in keys if key not in SITE_COLUMNS]
+    if len(plain_keys) == len(keys):
+        return count_by(resolutions, *keys, *extra)
+    unused = [name for name in (*SITE_COLUMNS, "host", "ref_class", "first_seen", "last_seen") if name not in keys]
+    return suffixes.host_sightings(resolutions, *plain_keys, *extra).drop(*unused)

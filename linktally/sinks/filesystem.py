@@ -50,6 +50,11 @@ class Folder:
         if not self._fs.rename(self._at(source), destination):
             raise OSError(f"could not rename {self.path(source)} to {self.path(target)}")
 
+    def set_aside(self, name: str) -> None:
+        """Free a name by moving its entry, if there is one, into the subfolder `_replaced`."""
+        if self.exists(name):
+            self.rename(name, f"_replaced/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+
     def read_json(self, name: str) -> Any:
         """The value in a small JSON file."""
         with closing(self._fs.open(self._at(name))) as stream:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from linktally.reports import Report
+from linktally.sinks.filesystem import Folder
 
 FORMATS = ("json", "parquet")
 
@@ -27,12 +28,16 @@ class ReportFolders:
         return f"{self.output_dir}/{report.folder}"
 
     def write(self, report: Report, rows: DataFrame, overwrite: bool = False) -> None:
-        """Write the report's rows. An existing folder is an error unless `overwrite` is set."""
-        mode = "overwrite" if overwrite else "errorifexists"
+        """Write the report's rows. An existing folder is an error unless `overwrite` is set.
+
+        An overwritten folder is moved aside, so a run that then fails has destroyed nothing.
+        """
+        if overwrite:
+            Folder(self.spark, self.output_dir).set_aside(report.folder)
         if self.file_format == "parquet":
-            rows.write.mode(mode).parquet(self.path(report))
+            rows.write.parquet(self.path(report))
         else:
-            report.to_lines(rows).write.mode(mode).text(self.path(report))
+            report.to_lines(rows).write.text(self.path(report))
 
     def read(self, report: Report) -> DataFrame:
         """The report's rows as they stand in its folder."""

@@ -7,15 +7,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linktally.sinks.filesystem import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every machine can reach. Only a local session may leave it unset."""
+    """The folder that every machine can reach. Only a session on a single machine may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] not in ("local", "local-cluster"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="linktally-")
     if not context.getCheckpointDir():
@@ -39,6 +41,14 @@ def materialized(rows: DataFrame) -> DataFrame:
     return stored(rows, new_folder(rows.sparkSession, "intermediate"))
 
 
+@contextmanager
+def materialized_for_a_while(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialized`, but the table is removed again at the end of the block."""
+    scratch = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    with scratch.draft() as draft:
+        yield stored(rows, scratch.path(f"{draft}/rows"))
+
+
 def stored(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a new Parquet table and read them back."""
     rows.write.parquet(path)

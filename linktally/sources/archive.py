@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from linktally.months import MonthRange
 from linktally.operators import parsing
@@ -60,5 +60,14 @@ class Archive:
 
     def referrals(self, months: MonthRange) -> DataFrame:
         """The resolutions of a range with their referring sites."""
-        suffixes, resolutions = run_concurrently(self.spark, self.suffixes, lambda: self.resolutions(months))
+        suffixes, resolutions = self._suffixes_and_resolutions(months)
         return suffixes.with_sites(resolutions)
+
+    def host_sightings(self, months: MonthRange, *keys: Column | str) -> DataFrame:
+        """The referrals of a range counted per host and `keys`, for work that looks at sites only."""
+        suffixes, resolutions = self._suffixes_and_resolutions(months)
+        return suffixes.host_sightings(resolutions, *keys)
+
+    def _suffixes_and_resolutions(self, months: MonthRange) -> tuple[SuffixList, DataFrame]:
+        suffixes, resolutions = run_concurrently(self.spark, self.suffixes, lambda: self.resolutions(months))
+        return suffixes, resolutions

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from linktally.functions.log_fields import line_digest
 from linktally.functions.referrers import is_web
-from linktally.jobs.host_lookup import HOST_KEY
 from linktally.jobs.line_tables import REJECT_SCHEMA, open_resolution_table
 from linktally.months import MonthRange
 from linktally.operators.parsing import accepted, parse_selected, rejected, resolutions
-from linktally.operators.suffixes import SuffixList
+from linktally.operators.suffixes import HOST_KEY, SuffixList
 from linktally.sinks.scratch import cached
 from linktally.streaming.base import LogStream, append_once, lacks_batch
 

@@ -49,6 +49,10 @@ def test_unreadable_dates_are_null_and_never_roll_over(spark):
         "Sun May 24 04:03:22 2015",
         "Sun May 24 04:03:22 Z 2015",
         "Sun Mai 24 04:03:22 UTC 2015",
+        "Son May 24 04:03:22 UTC 2015",
+        "ſun May 24 04:03:22 UTC 2015",
+        "Sun May 24 04:03:22 UTC 0000",
+        "Sun May",
         "Sun Apr 31 04:03:22 UTC 2015",
         "14/Mar/2014:01:26:36 +0000",
     ]

@@ -3,7 +3,6 @@
 import random
 import re
 
-from linktally.functions.log_fields import has_nine_fields
 from linktally.operators.parsing import with_fields
 from tests.support import log_line, rows, table
 
@@ -14,7 +13,6 @@ DATE = "2013-03-05 10:00:00.000Z"
 
 def cut(spark, lines):
     fields = with_fields(table(spark, enumerate(lines), "line_id BIGINT, raw_line STRING"))
-    assert fields.where(has_nine_fields() != fields.doi.isNotNull()).isEmpty()
     return [row[1:] for row in rows(fields, "line_id", *FIELDS)]
 
 

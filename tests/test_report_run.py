@@ -98,6 +98,8 @@ def test_an_existing_folder_stops_the_whole_run_unless_it_may_be_overwritten(spa
     job = ReportRun(spark, options)
     job.run(overwrite=True)
     assert rows(job.lines()) == MARCH_LINES
+    (replaced,) = Path(options.output_dir, "_replaced").iterdir()
+    assert sorted(file_states(replaced).values()) == sorted(before.values())
 
 
 def test_a_strict_run_names_the_bad_date_and_publishes_nothing(spark, options):

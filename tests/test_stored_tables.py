@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from linktally import MonthRange
-from linktally.jobs.host_lookup import HOST_KEY, HostLookup
+from linktally.jobs.host_lookup import HostLookup
 from linktally.jobs.incremental_load import IncrementalCounts
 from linktally.jobs.line_tables import quarantine, store_resolutions
 from linktally.jobs.resent_files import CorrectableCounts, compare_counts
 from linktally.jobs.suffix_restatement import TotalsChanged, check_equal_totals, restate
 from linktally.operators.counts import sightings
 from linktally.operators.parsing import parse_lines, rejected, resolutions
-from linktally.operators.suffixes import SuffixList
+from linktally.operators.suffixes import HOST_KEY, SuffixList
 from linktally.sinks.snapshot_table import SnapshotTable
 from tests.support import (
     YEAR_2013,
