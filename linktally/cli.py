@@ -2,14 +2,17 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from linktally.functions.log_dates import UTC
 from linktally.functions.periods import PERIODS
-from linktally.jobs.ingest import ingest_logs, ingest_rules
+from linktally.jobs.ingest import ingest_logs, ingest_resent_logs, ingest_rules
+from linktally.jobs.line_tables import open_resolution_table
 from linktally.jobs.report_loading import load_reports
 from linktally.jobs.report_run import ReportOptions, ReportRun
+from linktally.jobs.table_reports import publish_from_table
 from linktally.months import MonthRange
 from linktally.operators.ranking import TOP_LIMIT, TOP_THRESHOLD
 from linktally.operators.suffixes import SuffixList
@@ -42,9 +45,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Unusable options end it with a message before any data is read."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("linktally").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (ValueError, FileExistsError) as problem:
+    except (ValueError, FileExistsError, FileNotFoundError) as problem:
         parser.error(str(problem))
 
 
@@ -60,6 +65,16 @@ def _report(options: argparse.Namespace) -> None:
         print(*job.merge(), sep="\n")
 
 
+def _republish(options: argparse.Namespace) -> None:
+    """Write report folders from a stored table of resolutions, without parsing logs."""
+    months, reports = MonthRange.parse(options.start, options.end), reports_for(options.tasks, options.period)
+    spark = build_session()
+    table = open_resolution_table(spark, options.table)
+    if table.is_empty():
+        raise FileNotFoundError(f"{options.table} holds no resolutions")
+    publish_from_table(table, months, reports, ReportFolders(spark, options.output_dir, options.file_format))
+
+
 def _load_reports(options: argparse.Namespace) -> None:
     """Load published JSON-line reports into one checked Parquet table."""
     reports = [report for report in reports_for(options.tasks, options.period) if report.period]
@@ -67,17 +82,24 @@ def _load_reports(options: argparse.Namespace) -> None:
 
 
 def _ingest(options: argparse.Namespace) -> None:
-    """Add a folder's new log files to an archive."""
+    """Add log files and suffix lists to an archive."""
+    if not any((options.input_dir, options.resent_dir, options.suffix_file, options.next_suffix_file)):
+        raise ValueError("name at least one folder or suffix list to ingest")
     archive = Archive(build_session(), options.archive)
-    print(f"{len(ingest_logs(archive, options.input_dir))} new files")
+    if options.input_dir:
+        print(f"{len(ingest_logs(archive, options.input_dir))} new files")
+    if options.resent_dir:
+        print(f"{len(ingest_resent_logs(archive, options.resent_dir))} files sent again")
     if options.suffix_file:
         ingest_rules(archive, options.suffix_file)
+    if options.next_suffix_file:
+        ingest_rules(archive, options.next_suffix_file, "suffix_rules_next")
 
 
 def _list_queries(options: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
-        print(f"{name:29}{inspect.getdoc(query).splitlines()[0]}")
+        print(f"{name:31}{inspect.getdoc(query).splitlines()[0]}")
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -101,6 +123,8 @@ def _follow(options: argparse.Namespace) -> None:
     needs_suffixes = "suffixes" in inspect.signature(stream).parameters
     if needs_suffixes and not options.suffix_file:
         raise ValueError(f"{options.job} needs a suffix file")
+    if options.close_all and stream is not DailyClose:
+        raise ValueError(f"{options.job} has no days to close")
     spark = build_session()
     suffixes = [SuffixList.of(read_rule_file(spark, options.suffix_file))] if needs_suffixes else []
     job = stream(spark, options.output_dir, months, *suffixes)
@@ -109,6 +133,10 @@ def _follow(options: argparse.Namespace) -> None:
         job.start(lines, processingTime=options.every).awaitTermination()
     else:
         job.drain(lines)
+    if options.close_all:
+        job.close_all()
+    if options.compact:
+        job.compact()
     if options.export:
         job.result().write.parquet(options.export)
 
@@ -124,44 +152,61 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(folder, required=True, metavar="FOLDER")
         return subparser
 
-    report = command("report", _report, "--input-dir", "--output-dir")
-    _add_range(report, required=True)
-    _add_tasks(report, TASKS)
-    report.add_argument("--suffix-file", help="public suffix list; not needed for status and doi")
-    report.add_argument("--zone", default=UTC, help="time zone whose days are counted (default: UTC)")
-    report.add_argument("--strict", action="store_true", help="stop at an unreadable date")
-    report.add_argument("--totals", action="store_true", help="also write totals over the whole range")
-    report.add_argument("--threshold", type=int, default=TOP_THRESHOLD, help="a top domain needs more referrals")
-    report.add_argument("--limit", type=int, default=TOP_LIMIT, help="length of a top list")
-    report.add_argument("--clip-unknown", action="store_true", help="spell unknown endings as older reports did")
-    report.add_argument("--format", dest="file_format", choices=FORMATS, default="json")
-    report.add_argument("--merge", action="store_true", help="also publish one sorted file per report")
-    existing = report.add_mutually_exclusive_group()
-    existing.add_argument("--overwrite", action="store_true", help="replace existing result folders")
+    _add_report_options(command("report", _report, "--input-dir", "--output-dir"))
+    _add_output_options(command("republish", _republish, "--table", "--output-dir"))
+    _add_tasks(command("load-reports", _load_reports, "--input-dir", "--output-dir"), PERIOD_TASKS)
+    _add_ingest_options(command("ingest", _ingest, "--archive"))
+    command("queries", _list_queries)
+    _add_query_options(command("query", _query, "--archive", "--output-dir"))
+    _add_follow_options(command("follow", _follow, "--input-dir", "--output-dir"))
+    return parser
+
+
+def _add_report_options(parser: argparse.ArgumentParser) -> None:
+    _add_output_options(parser)
+    parser.add_argument("--suffix-file", help="public suffix list; not needed for status and doi")
+    parser.add_argument("--zone", default=UTC, help="time zone whose days are counted (default: UTC)")
+    parser.add_argument("--strict", action="store_true", help="stop at an unreadable date")
+    parser.add_argument("--totals", action="store_true", help="also write totals over the whole range")
+    parser.add_argument("--threshold", type=int, default=TOP_THRESHOLD, help="a top domain needs more referrals")
+    parser.add_argument("--limit", type=int, default=TOP_LIMIT, help="length of a top list")
+    parser.add_argument("--clip-unknown", action="store_true", help="spell unknown endings as older reports did")
+    parser.add_argument("--merge", action="store_true", help="also publish one sorted file per report")
+    existing = parser.add_mutually_exclusive_group()
+    existing.add_argument("--overwrite", action="store_true", help="move existing result folders aside")
     existing.add_argument("--resume", action="store_true", help="record progress, and continue a stopped run")
 
-    _add_tasks(command("load-reports", _load_reports, "--input-dir", "--output-dir"), PERIOD_TASKS)
 
-    ingest = command("ingest", _ingest, "--input-dir", "--archive")
-    ingest.add_argument("--suffix-file", help="suffix list to store in a new archive")
+def _add_output_options(parser: argparse.ArgumentParser) -> None:
+    _add_range(parser, required=True)
+    _add_tasks(parser, TASKS)
+    parser.add_argument("--format", dest="file_format", choices=FORMATS, default="json")
 
-    command("queries", _list_queries)
 
-    query = command("query", _query, "--archive", "--output-dir")
-    query.add_argument("name", choices=named_queries(), metavar="NAME")
-    _add_range(query, required=False)
-    query.add_argument("--period", choices=PERIODS)
-    query.add_argument("--kept-dir", metavar="FOLDER", help="another place for `kept`, such as a standing table")
-
-    follow = command("follow", _follow, "--input-dir", "--output-dir")
-    follow.add_argument("job", choices=_STREAMS)
-    _add_range(follow, required=True)
-    follow.add_argument("--suffix-file", help="public suffix list, for jobs that look at referrers")
-    follow.add_argument("--input-format", choices=_ARRIVALS, default="text")
-    follow.add_argument("--files-per-batch", type=int)
-    follow.add_argument("--every", metavar="INTERVAL", help='keep running, as in "5 minutes"; default: catch up and stop')
-    follow.add_argument("--export", metavar="FOLDER", help="write the job's answer there as Parquet on stopping")
-    return parser
+def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--input-dir", metavar="FOLDER", help="log folder, of which only new files are read")
+    parser.add_argument("--resent-dir", metavar="FOLDER", help="whole log files that were sent again")
+    parser.add_argument("--suffix-file", help="suffix list to store in a new archive")
+    parser.add_argument("--next-suffix-file", help="a newer suffix list to compare it with")
+
+
+def _add_query_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=named_queries(), metavar="NAME")
+    _add_range(parser, required=False)
+    parser.add_argument("--period", choices=PERIODS)
+    parser.add_argument("--kept-dir", metavar="FOLDER", help="another place for `kept`, such as a standing table")
+
+
+def _add_follow_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("job", choices=_STREAMS)
+    _add_range(parser, required=True)
+    parser.add_argument("--suffix-file", help="public suffix list, for jobs that look at referrers")
+    parser.add_argument("--input-format", choices=_ARRIVALS, default="text")
+    parser.add_argument("--files-per-batch", type=int)
+    parser.add_argument("--every", metavar="INTERVAL", help='keep running, as in "5 minutes"; default: catch up, stop')
+    parser.add_argument("--close-all", action="store_true", help="daily-close: publish the open days on stopping")
+    parser.add_argument("--compact", action="store_true", help="join the tables' small files on stopping")
+    parser.add_argument("--export", metavar="FOLDER", help="write the job's answer there as Parquet on stopping")
 
 
 def _add_range(parser: argparse.ArgumentParser, required: bool) -> None:

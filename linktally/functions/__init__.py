@@ -1 +1 @@
-"""Column expressions. Each takes column names and is built from Spark's own functions only."""
+"""Column expressions, built from Spark's own functions only. Most take the names of the columns they read."""

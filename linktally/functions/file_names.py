@@ -4,45 +4,51 @@ A log name is "access", any character, "log", any character, the month as YYYYMM
 servers have joined the words with "_", "." and "-", as in access_log_201403_n1.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linktally.functions.reuse import built_once
 from linktally.months import MonthRange
 
 _GLOB_START = "access?log?"
-_STAMP_POSITION = len(_GLOB_START) + 1
 
 # Longer ranges select most of an archive, so there is little for the scan to skip.
 _MAX_PUSHED_MONTHS = 14
 
 
-def _starts_like_a_log_sql(file_name: str) -> str:
-    return f"startswith({file_name}, 'access') AND substr({file_name}, 8, 3) = 'log'"
+def _starts_like_a_log(name: Column) -> Column:
+    return name.startswith("access") & (name.substr(_GLOB_START.index("log") + 1, 3) == "log")
 
 
-def _stamp_sql(file_name: str) -> str:
-    return f"substr({file_name}, {_STAMP_POSITION}, 6)"
+def _stamp(name: Column) -> Column:
+    return name.substr(len(_GLOB_START) + 1, len("YYYYMM"))
 
 
+@built_once
 def file_month(file_name: str = "file_name") -> Column:
-    """The first day of the month in a log name; null for any other name."""
-    stamp = _stamp_sql(file_name)
-    return F.expr(
-        f"""CASE WHEN {_starts_like_a_log_sql(file_name)} AND {stamp} RLIKE '[0-9]{{4}}(0[1-9]|1[0-2])'
-                 THEN make_date(int({stamp}) DIV 100, int({stamp}) % 100, 1) END"""
-    )
+    """The first day of the month in a log name, named file_month; null for any other name."""
+    name = F.col(file_name)
+    stamp = _stamp(name)
+    is_log_name = _starts_like_a_log(name) & stamp.rlike("[0-9]{4}(0[1-9]|1[0-2])")
+    year, month = stamp.substr(1, 4).try_cast("int"), stamp.substr(5, 2).try_cast("int")
+    return F.when(is_log_name, F.make_date(year, month, F.lit(1))).alias("file_month")
 
 
+@built_once
 def is_selected(*ranges: MonthRange, file_name: str = "file_name") -> Column:
     """Whether a run over any of the ranges reads the file: its own months and one either side."""
+    name = F.col(file_name)
     stamps = sorted({stamp for months in ranges for stamp in months.with_margin().stamps()})
-    conditions = [_starts_like_a_log_sql(file_name), f"{_stamp_sql(file_name)} IN ({', '.join(map(repr, stamps))})"]
-    if len(stamps) <= _MAX_PUSHED_MONTHS:
-        # Implied by the conditions above, but in a form that lets Parquet skip whole row groups.
-        conditions.append(" OR ".join(f"contains({file_name}, '{stamp}')" for stamp in stamps))
-    return F.expr(" AND ".join(f"({condition})" for condition in conditions))
+    selected = _starts_like_a_log(name) & _stamp(name).isin(stamps)
+    if len(stamps) > _MAX_PUSHED_MONTHS:
+        return selected
+    # Implied by the condition above, but in a form that lets Parquet skip whole row groups.
+    return selected & reduce(or_, map(name.contains, stamps))
 
 
 def selection_glob(months: MonthRange) -> str:
     """The Hadoop glob that matches the same names as `is_selected`."""
-    return f"{_GLOB_START}{{{','.join(months.with_margin().stamps())}}}*"
+    return _GLOB_START + "{" + ",".join(months.with_margin().stamps()) + "}*"

@@ -16,13 +16,15 @@ from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linktally.functions.reuse import built_once
+
 UTC = "UTC"
-SECONDS_PER_DAY = 86_400
+MINUTE, HOUR, DAY = 60, 3_600, 86_400
 
 # Zone names that servers write, with their fixed offsets from UTC in hours.
 ZONE_HOURS = {"UTC": 0, "GMT": 0, "BST": 1, "CET": 1, "CEST": 2, "EST": -5, "EDT": -4, "PST": -8, "PDT": -7}
-_MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
-_WEEKDAY_NAMES = ("MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN")
+_MONTH_NAMES = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
+_WEEKDAY_NAMES = ["MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN"]
 
 _ZONE = rf"[+-](?:[01]\d|2[0-3])[0-5]\d|(?i:{'|'.join(ZONE_HOURS)})"
 _CLOCK = r"\d\d?:\d\d?:\d\d?"
@@ -31,46 +33,57 @@ _WORDED_FORM = rf"^\w\w\w \w\w\w \d\d? {_CLOCK} ({_ZONE}) {_YEAR}"
 _NUMERIC_FORM = rf"^{_YEAR}-\d\d?-\d\d? {_CLOCK}\.\d+(Z|{_ZONE})"
 
 
-def _is_numeric_sql(text: str) -> str:
+def _is_numeric(text: Column) -> Column:
     # Digits and signs sort before letters.
-    return f"{text} < 'A'"
+    return text < "A"
 
 
+@built_once
 def zone_text(date_text: str) -> Column:
     """The zone of a text that has the shape of one of the forms; else empty."""
-    return F.expr(
-        f"""CASE WHEN {_is_numeric_sql(date_text)} THEN regexp_extract({date_text}, r'{_NUMERIC_FORM}', 1)
-                 ELSE regexp_extract({date_text}, r'{_WORDED_FORM}', 1) END"""
-    )
+    text = F.col(date_text)
+    numeric, worded = F.regexp_extract(text, _NUMERIC_FORM, 1), F.regexp_extract(text, _WORDED_FORM, 1)
+    return F.when(_is_numeric(text), numeric).otherwise(worded)
 
 
+@built_once
 def date_words(date_text: str) -> Column:
     """The weekday, month, day, clock, zone and year of a date in form 1; null for the other forms."""
-    return F.expr(f"IF({_is_numeric_sql(date_text)}, NULL, split(upper({date_text}), ' '))")
+    return F.when(~_is_numeric(F.col(date_text)), F.split(F.upper(date_text), " "))
 
 
+@built_once
 def instant(date_text: str, words: str, zone: str) -> Column:
     """The moment meant by a date with these `date_words` and `zone_text`, to the second; null if unreadable."""
-    month_number = f"array_position(array{_MONTH_NAMES}, {words}[1])"
-    wall_clock = f"""CASE WHEN {words} IS NULL THEN substring_index({date_text}, '.', 1)
-                          WHEN {words}[0] IN {_WEEKDAY_NAMES}
-                          THEN concat(left({words}[5], 4), '-', {month_number}, '-', {words}[2], ' ', {words}[3]) END"""
-    named_offsets = ", ".join(f"'{name}', {hours * 3600}" for name, hours in ZONE_HOURS.items())
-    offset = f"""CASE WHEN {zone} = 'Z' THEN 0
-                      WHEN {_is_numeric_sql(zone)} THEN int({zone}) DIV 100 * 3600 + int({zone}) % 100 * 60
-                      ELSE map({named_offsets})[upper({zone})] END"""
-    seconds = f"unix_timestamp(try_cast({wall_clock} AS TIMESTAMP_NTZ)) - {offset}"
-    return F.expr(f"IF({zone} = '', NULL, timestamp_seconds({seconds}))")
+    clock_seconds = F.unix_timestamp(_wall_clock(F.col(date_text), F.col(words)))
+    return F.when(F.col(zone) != "", F.timestamp_seconds(clock_seconds - _offset_seconds(F.col(zone))))
+
+
+def _wall_clock(text: Column, words: Column) -> Column:
+    """The time as written. A cast is several times faster than a date pattern, and as strict about the calendar."""
+    weekday, month_name, day, clock, _, year = (F.get(words, index) for index in range(6))
+    month = F.array_position(F.lit(_MONTH_NAMES), month_name).cast("string")
+    reordered = F.concat_ws(" ", F.concat_ws("-", year.substr(1, 4), month, day), clock)
+    numeric = F.when(words.isNull(), F.substring_index(text, ".", 1)).when(weekday.isin(_WEEKDAY_NAMES), reordered)
+    return numeric.try_cast("timestamp_ntz")
+
+
+def _offset_seconds(zone: Column) -> Column:
+    signed_hhmm = zone.try_cast("int")
+    minutes = signed_hhmm % 100
+    numeric = (signed_hhmm - minutes) * (HOUR // 100) + minutes * MINUTE
+    named = F.map_from_arrays(F.lit(list(ZONE_HOURS)), F.lit(list(ZONE_HOURS.values())))[F.upper(zone)] * HOUR
+    return F.when(zone == "Z", 0).when(_is_numeric(zone), numeric).otherwise(named)
 
 
+@built_once
 def date_form(its_instant: str, date_text: str, zone: str) -> Column:
     """The form, 1 to 3, of a date with that `instant` and `zone_text`; null if unreadable."""
-    return F.expr(
-        f"""CASE WHEN {its_instant} IS NULL THEN NULL
-                 WHEN {zone} = 'Z' THEN 3 WHEN {_is_numeric_sql(date_text)} THEN 2 ELSE 1 END"""
-    )
+    form = F.when(F.col(zone) == "Z", 3).when(_is_numeric(F.col(date_text)), 2).otherwise(1)
+    return F.when(F.isnotnull(its_instant), form)
 
 
+@built_once
 def calendar_date(its_instant: str, zone: str, local_zone: str) -> Column:
     """The date in `local_zone` of a logged date with that `instant` and `zone_text`.
 
@@ -79,7 +92,8 @@ def calendar_date(its_instant: str, zone: str, local_zone: str) -> Column:
     if local_zone == UTC:
         return utc_date(its_instant)
     check_zone(local_zone)
-    return utc_date(f"IF({zone} = 'Z', {its_instant}, from_utc_timestamp({its_instant}, '{local_zone}'))")
+    shifted = F.from_utc_timestamp(its_instant, local_zone)
+    return utc_date(F.when(F.col(zone) == "Z", F.col(its_instant)).otherwise(shifted))
 
 
 def check_zone(name: str) -> None:
@@ -90,16 +104,16 @@ def check_zone(name: str) -> None:
         raise ValueError(f"unknown time zone {name!r}") from None
 
 
-def time_slot(timestamp: str, seconds: int) -> Column:
+def time_slot(timestamp: Column | str, seconds: int) -> Column:
     """The number of whole slots of that length between 1970 and the timestamp."""
-    return F.expr(f"floor(unix_seconds({timestamp}) / {seconds})")
+    return F.floor(F.unix_seconds(timestamp) / seconds)
 
 
-def utc_hour(timestamp: str) -> Column:
+def utc_hour(timestamp: Column | str) -> Column:
     """The UTC hour of the day, 0 to 23."""
-    return F.expr(f"int(pmod(unix_seconds({timestamp}), {SECONDS_PER_DAY}) DIV 3600)")
+    return F.pmod(time_slot(timestamp, HOUR), F.lit(24)).cast("int")
 
 
-def utc_date(timestamp: str) -> Column:
+def utc_date(timestamp: Column | str) -> Column:
     """The UTC calendar date."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY})))")
+    return F.date_from_unix_date(time_slot(timestamp, DAY).cast("int"))

@@ -1,6 +1,8 @@
 """Cutting a log line into its fields.
 
-Nearly every line has the usual shape: date and referrer in quotes, perhaps the status too, and plain
+    240.1.2.3 HTTP:HDL "2014-03-04 04:45:49.375Z" 1 1 19ms 10.5555/abc "200/OK" "http://www.example.org/a"
+
+Nearly every line has this usual shape: date and referrer in quotes, perhaps the status too, and plain
 words between them. Two splits, at quotes and at spaces, cut such a line several times faster than
 the format's full pattern does. That pattern cuts the rest.
 """
@@ -8,8 +10,11 @@ the format's full pattern does. That pattern cuts the rest.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linktally.functions.reuse import built_once
+
 # The log format: nine fields joined by single spaces, each bare or in double quotes.
 _FIELD_COUNT = 9
+_QUOTE = '"'
 _BARE_FIELD = r'[^"]{1,2}|[^"][^ ]*[^"]'
 _QUOTED_TEXT = r'[^"]*'
 _KEPT_FIELDS = {1: "client", 3: "date_text", 7: "doi", 8: "status", 9: "referrer"}
@@ -22,31 +27,41 @@ _ANY_SHAPE = " ".join(_CAPTURED if place in _KEPT_FIELDS else _SKIPPED for place
 
 def quote_pieces(raw_line: str) -> Column:
     """The line split at its quotes, so that every second piece is a quoted text."""
-    return F.expr(f"""split({raw_line}, '"')""")
+    return F.split(raw_line, _QUOTE)
 
 
+@built_once
 def outline(pieces: str) -> Column:
     """The words of a line, given its `quote_pieces`, with a lone quote in place of each quoted text."""
-    unquoted = ", ".join(f"get({pieces}, {index})" for index in (0, 2, 4, 6))
-    return F.expr(f"""split(concat_ws('"', {unquoted}), ' ')""")
+    unquoted = (F.get(pieces, index) for index in (0, 2, 4, 6))
+    return F.split(F.concat_ws(_QUOTE, *unquoted), " ")
 
 
-def kept_fields(raw_line: str, pieces: str, words: str) -> Column:
+@built_once
+def kept_fields(raw_line: str, its_pieces: str, its_outline: str) -> Column:
     """An array of the fields in `FIELD_NAMES` without their quotes; it holds none unless the line has nine."""
-    is_usual = f"""size({words}) = {_FIELD_COUNT} AND NOT array_contains({words}, '')
-                   AND {words}[2] = '"' AND {words}[8] = '"' AND size({pieces}) = IF({words}[7] = '"', 7, 5)"""
-    status = f"""IF({words}[7] = '"', {pieces}[3], {words}[7])"""
-    usual = f"array({words}[0], {pieces}[1], {words}[6], {status}, element_at({pieces}, -2))"
-    return F.expr(f"IF({is_usual}, {usual}, {_cut_by_pattern_sql(raw_line)})")
+    pieces, words = F.col(its_pieces), F.col(its_outline)
+    client, date, doi, status, referrer = (F.get(words, place - 1) for place in _KEPT_FIELDS)
+    n_quoted = F.when(status == _QUOTE, 3).otherwise(2)
+    is_usual = (
+        (F.size(words) == _FIELD_COUNT)
+        & ~F.array_contains(words, "")
+        & (date == _QUOTE)
+        & (referrer == _QUOTE)
+        & (F.size(pieces) == 2 * n_quoted + 1)
+    )
+    status_text = F.when(status == _QUOTE, pieces[3]).otherwise(status)
+    usual = F.array(client, pieces[1], doi, status_text, F.element_at(pieces, -2))
+    return F.when(is_usual, usual).otherwise(_cut_by_pattern(raw_line))
 
 
-def _cut_by_pattern_sql(raw_line: str) -> str:
+def _cut_by_pattern(raw_line: str) -> Column:
     """The line is matched once for all fields: they are rewritten with line feeds, which no line can hold."""
-    bare_or_quoted = "".join(rf"\n${2 * index + 1}${2 * index + 2}" for index in range(len(FIELD_NAMES)))
-    rewritten = rf"regexp_replace({raw_line}, r'^{_ANY_SHAPE}\z', '{bare_or_quoted}')"
-    return rf"slice(split({rewritten}, '\n'), 2, {len(FIELD_NAMES)})"
+    bare_or_quoted = "".join(f"\n${2 * index + 1}${2 * index + 2}" for index in range(len(FIELD_NAMES)))
+    rewritten = F.regexp_replace(raw_line, rf"^{_ANY_SHAPE}\z", bare_or_quoted)
+    return F.slice(F.split(rewritten, "\n"), 2, len(FIELD_NAMES))
 
 
 def line_digest(raw_line: str = "raw_line") -> Column:
-    """A fixed-width identity for a line, so that comparing lines never shuffles their text."""
-    return F.unhex(F.sha2(raw_line, 256))
+    """A line's SHA-256, named digest, so that comparing lines never shuffles their text."""
+    return F.unhex(F.sha2(raw_line, 256)).alias("digest")

@@ -5,8 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linktally.functions.reuse import built_once
+
 # The date parts in each period's label. Labels are not zero-padded: 2013, 2013-1, 2013-1-5.
-_LABEL_PARTS = {"year": ("year",), "month": ("year", "month"), "day": ("year", "month", "day")}
+_LABEL_PARTS = {"year": (F.year,), "month": (F.year, F.month), "day": (F.year, F.month, F.day)}
 PERIODS = tuple(_LABEL_PARTS)
 
 # Unit and label of the period that spans a run's whole range.
@@ -19,40 +21,40 @@ def check_period(period: str) -> None:
         raise ValueError(f"unknown period {period!r}; choose from {', '.join(PERIODS)}")
 
 
-def _start_sql(period: str, date: str) -> str:
-    return date if period == "day" else f"trunc({date}, '{period}')"
-
-
-def _label_sql(period: str, date: str) -> str:
-    parts = ", ".join(f"string({part}({date}))" for part in _LABEL_PARTS[period])
-    return f"concat_ws('-', {parts})"
-
-
 def period_start(period: str = "month", date: str = "event_date") -> Column:
     """The first day of the date's period, named period_start."""
     check_period(period)
-    return F.expr(f"{_start_sql(period, date)} AS period_start")
+    return (F.col(date) if period == "day" else F.trunc(date, period)).alias("period_start")
 
 
+@built_once
 def period_label(period: str, date: str = "period_start") -> Column:
-    """The label of the date's period."""
-    return F.expr(_label_sql(period, date))
+    """The label of the date's period, named period."""
+    return F.concat_ws("-", *(part(date).cast("string") for part in _LABEL_PARTS[period])).alias("period")
 
 
+@built_once
 def start_of_label(period: str, label: str = "period") -> Column:
-    """The first day of a labelled period; null if the text is no label of such a period."""
+    """The first day of a labelled period, named period_start; null if the text is no label of such a period."""
+    text = F.col(label)
     shape = r"^\d{1,4}" + r"-\d\d?" * (len(_LABEL_PARTS[period]) - 1) + r"\z"
-    padded = f"repeat('0', 4 - length(substring_index({label}, '-', 1))) || {label}"
-    return F.expr(f"CASE WHEN {label} RLIKE r'{shape}' THEN try_cast({padded} AS DATE) END")
+    missing_zeros = F.repeat(F.lit("0"), 4 - F.length(F.substring_index(text, "-", 1)))
+    return F.when(text.rlike(shape), F.concat(missing_zeros, text).try_cast("date")).alias("period_start")
+
+
+def months_from_to(first: Column | str, last: Column | str) -> Column:
+    """A generator of the first day of every month from one first day to another, both included."""
+    return F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
 
 
 def enclosing_periods(periods: Iterable[str], date: str) -> Column:
     """A generator of period_unit and unit_start: one row for each of the periods and one for the whole range."""
-    starts = [f"'{period}', {_start_sql(period, date)}" for period in periods] + [f"'{WHOLE_RANGE}', NULL"]
-    return F.expr(f"stack({len(starts)}, {', '.join(starts)}) AS (period_unit, unit_start)")
+    starts = {period: period_start(period, date) for period in periods} | {WHOLE_RANGE: F.lit(None).cast("date")}
+    units = [F.struct(F.lit(unit).alias("period_unit"), start.alias("unit_start")) for unit, start in starts.items()]
+    return F.inline(F.array(*units))
 
 
 def mixed_period_label() -> Column:
     """The label, named period, of a row of `enclosing_periods`."""
-    cases = " ".join(f"WHEN '{period}' THEN {_label_sql(period, 'unit_start')}" for period in PERIODS)
-    return F.expr(f"CASE period_unit {cases} ELSE '{WHOLE_RANGE}' END AS period")
+    labels = (F.when(F.col("period_unit") == period, period_label(period, "unit_start")) for period in PERIODS)
+    return F.coalesce(*labels, F.lit(WHOLE_RANGE)).alias("period")

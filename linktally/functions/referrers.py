@@ -8,6 +8,8 @@ Spark's `parse_url` would lose real traffic. These patterns follow the lenient r
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linktally.functions.reuse import built_once
+
 # Kinds of referrer. All but the first also stand in for the site's name in reports, in this spelling.
 WEB = "web"
 NO_REFERRER = "no-reffer"
@@ -21,6 +23,7 @@ URL = "url"
 
 
 def _ipv6_pattern() -> str:
+    """An IPv6 address as RFC 3986 defines it: eight groups, or fewer around one "::"."""
     group = "[0-9a-f]{1,4}"
     octet = r"(?:25[0-5]|2[0-4]\d|[01]?\d\d?)"
     last_two = rf"(?:{group}:{group}|{octet}(?:\.{octet}){{3}})"
@@ -50,29 +53,33 @@ _WITHOUT_HOST = (
 
 def usual_host(referrer: str) -> Column:
     """The host of a URL written the way nearly all are, which a short pattern finds; else empty."""
-    return F.expr(f"regexp_extract({referrer}, r'{_USUAL_URL}', 1)")
+    return F.regexp_extract(referrer, _USUAL_URL, 1)
 
 
+@built_once
 def host(referrer: str, usual: str) -> Column:
     """The lower-cased host, given the `usual_host`: empty for a URL without one, null for no URL."""
-    return F.expr(
-        f"""CASE WHEN {usual} != '' THEN lower({usual})
-                 WHEN {referrer} = '' OR startswith({referrer}, 'file:') THEN NULL
-                 WHEN {referrer} RLIKE r'{_WITH_HOST}' THEN lower(regexp_extract({referrer}, r'{_WITH_HOST}', 1))
-                 WHEN {referrer} RLIKE r'{_WITHOUT_HOST}' THEN '' END"""
+    text = F.col(referrer)
+    return (
+        F.when(F.col(usual) != "", F.lower(usual))
+        .when((text == "") | text.startswith("file:"), None)
+        .when(text.rlike(_WITH_HOST), F.lower(F.regexp_extract(text, _WITH_HOST, 1)))
+        .when(text.rlike(_WITHOUT_HOST), "")
     )
 
 
+@built_once
 def referrer_class(referrer: str, its_host: str) -> Column:
     """Whether the referrer is a URL, blank, a local file or malformed, given its `host`."""
-    return F.expr(
-        rf"""CASE WHEN {its_host} IS NOT NULL THEN '{URL}'
-                  WHEN {referrer} RLIKE r'^{_BLANKS}\z' THEN '{NO_REFERRER}'
-                  WHEN startswith({referrer}, 'file:') THEN '{LOCAL_FILE}'
-                  ELSE '{MALFORMED}' END"""
+    text = F.col(referrer)
+    return (
+        F.when(F.isnotnull(its_host), URL)
+        .when((text == "") | text.rlike(rf"^{_BLANKS}\z"), NO_REFERRER)
+        .when(text.startswith("file:"), LOCAL_FILE)
+        .otherwise(MALFORMED)
     )
 
 
 def is_web(kind: str = "kind") -> Column:
     """Whether a referral comes from a named site."""
-    return F.expr(f"{kind} = '{WEB}'")
+    return F.col(kind) == WEB

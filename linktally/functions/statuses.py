@@ -8,15 +8,15 @@ NOT_FOUND = "400"
 
 
 def status_class(status: str = "status") -> Column:
-    """The status up to its first slash, in lower case: 200/OK gives 200."""
-    return F.expr(f"lower(substring_index({status}, '/', 1))")
+    """The status up to its first slash, in lower case, named status_class: 200/OK gives 200."""
+    return F.lower(F.substring_index(status, "/", 1)).alias("status_class")
 
 
-def is_found(its_class: str = "status_class") -> Column:
+def is_found(status: str = "status") -> Column:
     """Whether the DOI was resolved."""
-    return F.expr(f"{its_class} = '{FOUND}'")
+    return status_class(status) == FOUND
 
 
-def is_not_found(its_class: str = "status_class") -> Column:
+def is_not_found(status: str = "status") -> Column:
     """Whether the request named a DOI that does not exist."""
-    return F.expr(f"{its_class} = '{NOT_FOUND}'")
+    return status_class(status) == NOT_FOUND

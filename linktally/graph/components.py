@@ -12,31 +12,31 @@ from linktally.sinks.scratch import checkpointed
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """For every node tied to another by the two columns of `pairs`: node and root, its component's least node."""
-    edges = pairs.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
-    edges = checkpointed(edges)
+    downward = pairs.select(F.greatest(*pairs.columns).alias("child"), F.least(*pairs.columns).alias("parent"))
+    edges = checkpointed(downward.where(F.col("child") != F.col("parent")))
     while not _is_settled(edges):
         edges = checkpointed(_small_star(_large_star(edges)))
-    return edges.selectExpr("explode(array(child, parent)) AS node", "parent AS root").distinct()
+    return edges.select(F.explode(F.array("child", "parent")).alias("node"), F.col("parent").alias("root")).distinct()
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("child").agg(F.expr("min(parent) AS lowest"))
+    return edges.groupBy("child").agg(F.min("parent").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's children on its lowest parent."""
     lifted = edges.join(_lowest_parents(edges).toDF("parent", "lowest"), "parent", "left")
-    return lifted.selectExpr("child", "coalesce(lowest, parent) AS parent")
+    return lifted.select("child", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its other parents on its lowest parent."""
-    merged = edges.join(_lowest_parents(edges), "child")
-    return merged.selectExpr("IF(parent = lowest, child, parent) AS child", "lowest AS parent").distinct()
+    rehung = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent"))
+    return edges.join(_lowest_parents(edges), "child").select(rehung, "lowest").toDF("child", "parent").distinct()
 
 
 def _is_settled(edges: DataFrame) -> bool:
     """Whether every node that has a parent has no other edge."""
-    ends = edges.selectExpr("stack(2, child, true, parent, false) AS (node, is_child)")
-    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_child) AND count(*) > 1 AS unsettled"))
-    return nodes.where("unsettled").isEmpty()
+    ends = edges.unpivot([], ["child", "parent"], "role", "node")
+    is_unsettled = F.bool_or(F.col("role") == "child") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_unsettled.alias("is_unsettled")).where("is_unsettled").isEmpty()

@@ -6,13 +6,17 @@ x = base + M x over the domains alone, where M is a walk to a DOI and back. Its
 between 0 and damping squared, so Chebyshev step sizes need under a third of the usual passes.
 """
 
+import logging
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linktally.operators.counts import sum_if
+from linktally.operators.lookups import BYTES_PER_ROW, MAX_BROADCAST_BYTES
 from linktally.session import map_concurrently
-from linktally.sinks.scratch import checkpointed
+from linktally.sinks.scratch import cached, checkpointed
 
 DAMPING = 0.85
 TOLERANCE = 1e-8
@@ -20,80 +24,104 @@ TOLERANCE = 1e-8
 _STEPS_PER_CYCLE = 7
 _MAX_CYCLES = 200
 
+logger = logging.getLogger(__name__)
 
-def influence(links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
-    """Every node's side, degree and score, with a relative error of about `tolerance` at most."""
+
+def influence(
+    links: DataFrame,
+    damping: float = DAMPING,
+    tolerance: float = TOLERANCE,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Every node's side, degree and score, with a relative error of about `tolerance` at most.
+
+    If the domains' scores are small enough to broadcast, the edges are shuffled once for all passes.
+    """
     (domains, n_domains), (dois, n_dois) = map_concurrently(
         links.sparkSession, lambda side: _numbered_nodes(links, side), ["domain", "doi"]
     )
     domain_floor, doi_floor = (1 - damping) / max(n_domains, 1), (1 - damping) / max(n_dois, 1)
     walks = _walks(links.join(domains, "domain").join(dois, "doi"), damping, domain_floor, doi_floor)
-    scores = domains.join(_solve(walks, damping, tolerance), "domain_id")
+    if n_domains * BYTES_PER_ROW <= max_broadcast_bytes:
+        with cached(walks.repartition("hub").sortWithinPartitions("hub")) as by_hub:
+            # Spark relies on the layout of a cached table only once the table is filled.
+            by_hub.count()
+            solution = _solve(by_hub, _hub_totals_in_place, damping, tolerance)
+    else:
+        solution = _solve(walks, _hub_totals_by_shuffle, damping, tolerance)
 
-    doi_scores = (
-        links.join(scores, "domain")
-        .groupBy("doi")
-        .agg(F.expr("count(*) AS degree"), F.expr(f"{doi_floor}D + {damping}D * sum(score / domain_degree) AS score"))
-    )
-    return scores.selectExpr("'domain' AS side", "domain AS node", "domain_degree AS degree", "score").unionByName(
-        doi_scores.selectExpr("'doi' AS side", "doi AS node", "degree", "score")
-    )
+    scores = domains.join(solution, "domain_id")
+    doi_score = doi_floor + damping * F.sum(F.col("score") / F.col("domain_degree"))
+    of_dois = links.join(scores, "domain").groupBy(F.lit("doi"), "doi").agg(F.count("*"), doi_score)
+    of_domains = scores.select(F.lit("domain"), "domain", "domain_degree", "score")
+    return of_domains.union(of_dois).toDF("side", "node", "degree", "score")
 
 
 def _numbered_nodes(links: DataFrame, side: str) -> tuple[DataFrame, int]:
     """One side's nodes with their degree and a number that is cheaper to shuffle than text, and how many."""
-    degrees = links.groupBy(side).agg(F.expr(f"count(*) AS {side}_degree"))
+    degrees = links.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
     nodes = checkpointed(degrees.withColumn(f"{side}_id", F.monotonically_increasing_id()))
     return nodes, nodes.count()
 
 
 def _walks(edges: DataFrame, damping: float, domain_floor: float, doi_floor: float) -> DataFrame:
-    """The equations as edges: a domain sends `outward` times its score to a hub and gets `back` times the hub's sum.
+    """The equations as edges: a domain sends `outward` times its score to a hub and gets `back` times the hub's total.
 
     Every DOI with several domains is a hub. All DOIs that only one domain refers, which are most, are
-    pooled into that domain's own hub. Its sum is the domain's score, and its edge carries the base.
+    pooled into that domain's own hub, which has a negative number. Its total is the domain's score,
+    and its edge carries the base.
     """
-    shared = edges.where("doi_degree > 1").selectExpr(
+    doi_degree = F.col("doi_degree")
+    shared = edges.where(doi_degree > 1).select(
         "domain_id",
-        "doi_id AS hub",
-        "1 / domain_degree AS outward",
-        f"{damping**2}D / doi_degree AS back",
-        "0D AS base",
+        F.col("doi_id").alias("hub"),
+        (1 / F.col("domain_degree")).alias("outward"),
+        (damping**2 / doi_degree).alias("back"),
+        F.lit(0.0).alias("base"),
     )
     own = edges.groupBy("domain_id").agg(
-        F.expr("-1 - domain_id AS hub"),
-        F.expr("1D AS outward"),
-        F.expr(f"{damping**2}D * count_if(doi_degree = 1) / count(*) AS back"),
-        F.expr(f"{domain_floor}D + {damping * doi_floor}D * sum(1 / doi_degree) AS base"),
+        (-1 - F.col("domain_id")).alias("hub"),
+        F.lit(1.0).alias("outward"),
+        (damping**2 * F.count_if(doi_degree == 1) / F.count("*")).alias("back"),
+        (domain_floor + damping * doi_floor * F.sum(1 / doi_degree)).alias("base"),
     )
     return checkpointed(shared.unionByName(own))
 
 
-def _solve(walks: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _hub_totals_in_place(walks: DataFrame, scores: DataFrame) -> DataFrame:
+    """For few domains and walks sorted by hub. No hub has more edges than there are domains."""
+    total = F.sum(F.col("score") * F.col("outward")).over(Window.partitionBy("hub"))
+    return walks.join(F.broadcast(scores), "domain_id").withColumn("total", total)
+
+
+def _hub_totals_by_shuffle(walks: DataFrame, scores: DataFrame) -> DataFrame:
+    """For any number of domains. Adaptive execution splits the joins at a large domain or hub."""
+    total = F.sum(F.col("score") * F.col("outward")).alias("total")
+    hubs = checkpointed(walks.join(checkpointed(scores), "domain_id").groupBy("hub").agg(total))
+    return walks.join(hubs, "hub")
+
+
+def _solve(
+    walks: DataFrame, with_hub_totals: Callable[[DataFrame, DataFrame], DataFrame], damping: float, tolerance: float
+) -> DataFrame:
     """The domains' scores. If no residual exceeds a share of its base, no score is off by more than that share."""
     angles = (math.pi * (step + 0.5) / _STEPS_PER_CYCLE for step in range(_STEPS_PER_CYCLE))
     step_sizes = [1 / (1 - damping**2 * (1 + math.cos(angle)) / 2) for angle in angles]
-    scores = walks.where("hub < 0").selectExpr("domain_id", f"base / {1 - damping**2}D AS score")
-    for _ in range(_MAX_CYCLES):
+    scores = walks.where(F.col("hub") < 0).withColumn("score", F.col("base") / (1 - damping**2))
+    for cycle in range(1, _MAX_CYCLES + 1):
         for step_size in step_sizes:
-            scores = _step(walks, scores, step_size)
+            scores = _step(with_hub_totals(walks, scores.select("domain_id", "score")), step_size)
         scores = checkpointed(scores)
-        if scores.where(f"relative_residual > {tolerance}D").isEmpty():
+        (residual,) = scores.agg(F.zeroifnull(F.max("relative_residual"))).first()
+        logger.info("the largest relative residual after %d passes is %.1e", cycle * _STEPS_PER_CYCLE, residual)
+        if residual <= tolerance:
             return scores
     raise ArithmeticError(f"the scores did not settle within a relative error of {tolerance}")
 
 
-def _step(walks: DataFrame, scores: DataFrame, step_size: float) -> DataFrame:
-    hubs = walks.join(scores, "domain_id").groupBy("hub").agg(F.expr("sum(score * outward) AS total"))
-    sums = (
-        walks.join(hubs, "hub")
-        .groupBy("domain_id")
-        .agg(
-            F.expr("sum(IF(hub < 0, total, 0)) AS old"),
-            F.expr("sum(base + back * total) AS new"),
-            F.expr("sum(base) AS own_base"),
-        )
-    )
-    return sums.selectExpr(
-        "domain_id", f"old + {step_size}D * (new - old) AS score", "abs(new - old) / own_base AS relative_residual"
+def _step(walks_with_totals: DataFrame, step_size: float) -> DataFrame:
+    old = sum_if(F.col("hub") < 0, "total")
+    residual = F.sum(F.col("base") + F.col("back") * F.col("total")) - old
+    return walks_with_totals.groupBy("domain_id").agg(
+        (old + step_size * residual).alias("score"), (F.abs(residual) / F.sum("base")).alias("relative_residual")
     )

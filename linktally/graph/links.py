@@ -21,4 +21,4 @@ class ReferralGraph:
     def of(cls, referrals: DataFrame) -> "ReferralGraph":
         """Build the graph in one pass, for repeated reading."""
         counts = checkpointed(count_by(referrals, "domain", F.when(is_web(), F.col("doi")).alias("doi")))
-        return cls(counts.where("doi IS NOT NULL").drop("n"), sum_by(counts, "domain"))
+        return cls(counts.where(F.isnotnull("doi")).drop("n"), sum_by(counts, "domain"))

@@ -11,7 +11,7 @@ Three reductions keep it from pairing the many sites that share a popular DOI; n
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linktally.graph.components import connected_components
@@ -23,6 +23,9 @@ _TIERS_PER_POPULARITY = 16
 # Bounds are loosened by this factor, so that floating-point error cannot exclude a pair.
 _SLACK = 1 - 1e-9
 
+# Two sets, each named after a site that has it, the smaller one first.
+_PAIR = ["small", "large", "small_size", "large_size"]
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -35,108 +38,127 @@ class Likeness:
         if not 0 < self.min_similarity <= 1:
             raise ValueError("min_similarity must be above 0 and at most 1")
 
-    def smallest_partner_sql(self, size: str) -> str:
-        """The least size of, and so the least overlap with, a similar set."""
-        return f"greatest({self.min_shared}, {self.min_similarity * _SLACK}D * {size})"
+    def smallest_partner(self, size: str) -> Column:
+        """The least size of, and so the least overlap with, a set that is similar to one of this size."""
+        return F.greatest(F.lit(self.min_shared), self.min_similarity * _SLACK * F.col(size))
 
-    def overlap_sql(self, size: str, other_size: str) -> str:
+    def needed_overlap(self, size: str, other_size: str) -> Column:
         """The overlap that sets of these sizes need."""
         share = self.min_similarity / (1 + self.min_similarity) * _SLACK
-        return f"greatest({self.min_shared}, {share}D * ({size} + {other_size}))"
+        return F.greatest(F.lit(self.min_shared), share * (F.col(size) + F.col(other_size)))
+
+
+MIRROR_LIKENESS = Likeness()
 
 
-def similar_pairs(links: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+def similar_pairs(links: DataFrame, likeness: Likeness = MIRROR_LIKENESS) -> DataFrame:
     """Every pair of similar sites with the sizes of their sets, their overlap and their similarity."""
     sites = _with_twins(links, likeness)
-    identical = sites.where("domain != twin").selectExpr(
-        "twin AS small", "twin AS large", "size AS small_size", "size AS large_size", "size AS n_shared"
-    )
-    pairs = (
-        _similar_twins(links, sites, likeness)
-        .unionByName(identical.distinct())
-        .join(sites.selectExpr("twin AS small", "domain AS one"), "small")
-        .join(sites.selectExpr("twin AS large", "domain AS other"), "large")
-        .where("small != large OR one < other")
-    )
-    return pairs.selectExpr(
-        "least(one, other) AS domain_a",
-        "greatest(one, other) AS domain_b",
-        "IF(one < other, small_size, large_size) AS n_a",
-        "IF(one < other, large_size, small_size) AS n_b",
-        "n_shared",
-        "n_shared / (small_size + large_size - n_shared) AS similarity",
+    copied_sets = sites.where(F.col("domain") != F.col("twin")).select("twin", "size").distinct()
+    identical = copied_sets.select("twin", "twin", "size", "size", "size").toDF(*_PAIR, "n_shared")
+    small_comes_first = F.col("small_site") < F.col("large_site")
+    return (
+        _similar_sets(links, sites, likeness)
+        .unionByName(identical)
+        .join(sites.select("twin", "domain").toDF("small", "small_site"), "small")
+        .join(sites.select("twin", "domain").toDF("large", "large_site"), "large")
+        .where((F.col("small") != F.col("large")) | small_comes_first)
+        .select(
+            F.least("small_site", "large_site").alias("domain_a"),
+            F.greatest("small_site", "large_site").alias("domain_b"),
+            F.when(small_comes_first, F.col("small_size")).otherwise(F.col("large_size")).alias("n_a"),
+            F.when(small_comes_first, F.col("large_size")).otherwise(F.col("small_size")).alias("n_b"),
+            "n_shared",
+            _similarity().alias("similarity"),
+        )
     )
 
 
-def mirror_groups(links: DataFrame, totals: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+def mirror_groups(links: DataFrame, totals: DataFrame, likeness: Likeness = MIRROR_LIKENESS) -> DataFrame:
     """The groups that chains of similar sites form, named after their first site, with their `totals`.
 
     Identical sites are tied to one of them rather than to each other, so a large farm stays linear.
     """
     sites = _with_twins(links, likeness)
-    ties = _similar_twins(links, sites, likeness).select("small", "large").union(sites.select("domain", "twin"))
+    ties = _similar_sets(links, sites, likeness).select("small", "large").union(sites.select("domain", "twin"))
     members = connected_components(ties).toDF("domain", "group_domain").join(totals, "domain")
-    groups = members.groupBy("group_domain").agg(F.expr("count(*) AS group_size"), F.expr("sum(n) AS group_n"))
+    groups = members.groupBy("group_domain").agg(F.count("*").alias("group_size"), F.sum("n").alias("group_n"))
     return members.join(groups, "group_domain").select("domain", "group_domain", "group_size", "n", "group_n")
 
 
+def _similarity() -> Column:
+    return F.col("n_shared") / (F.col("small_size") + F.col("large_size") - F.col("n_shared"))
+
+
 def _with_twins(links: DataFrame, likeness: Likeness) -> DataFrame:
     """The sites that are large enough to match: domain, size and twin, the first site with the same set.
 
     A set is recognised by its size and a 128-bit digest that is built up without gathering its DOIs.
     """
-    digest = {"low_bits": "xxhash64(0, doi)", "high_bits": "xxhash64(1, doi)"}
-    sets = links.groupBy("domain").agg(
-        F.expr("count(*) AS size"),
-        *(F.expr(f"bit_xor({bits}) AS {name}") for name, bits in digest.items()),
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "doi")) for seed in (0, 1)))
+    sets = (
+        links.groupBy("domain")
+        .agg(F.count("*").alias("size"), digest.alias("digest"))
+        .where(F.col("size") >= likeness.min_shared)
+    )
+    twins = sets.groupBy("size", "digest").agg(F.min("domain").alias("twin"))
+    return checkpointed(sets.join(twins, ["size", "digest"]).select("domain", "size", "twin"))
+
+
+def _similar_sets(links: DataFrame, sites: DataFrame, likeness: Likeness) -> DataFrame:
+    """The similar pairs among the distinct sets, with n_shared, their exact overlap."""
+    dois = _shared_dois(links, sites)
+    members = dois.select("domain", "doi")
+    return (
+        _candidates(_with_positions(dois), likeness)
+        .join(members.toDF("small", "doi"), "small")
+        .join(members.toDF("large", "doi"), ["large", "doi"], "left_semi")
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("n_shared"))
+        .where((F.col("n_shared") >= likeness.min_shared) & (_similarity() >= likeness.min_similarity))
     )
-    sets = sets.where(f"size >= {likeness.min_shared}")
-    twins = sets.groupBy("size", *digest).agg(F.expr("min(domain) AS twin"))
-    return checkpointed(sets.join(twins, ["size", *digest]).select("domain", "size", "twin"))
 
 
-def _ordered_dois(links: DataFrame, sites: DataFrame) -> DataFrame:
-    """The DOIs of each distinct set that some other site has too, placed in the order from rare to popular.
+def _shared_dois(links: DataFrame, sites: DataFrame) -> DataFrame:
+    """The DOIs of each distinct set that some other site has too, with their tier in the order from rare to popular."""
+    tier = F.col("n") * _TIERS_PER_POPULARITY + F.pmod(F.xxhash64("doi"), F.lit(_TIERS_PER_POPULARITY))
+    tiers = count_by(links, "doi").where(F.col("n") > 1).select("doi", tier.alias("tier"))
+    distinct_sets = sites.where(F.col("domain") == F.col("twin")).select("domain", "size")
+    return checkpointed(links.join(distinct_sets, "domain").join(tiers, "doi"))
 
-    Sets are ordered by tiers of DOIs rather than DOI by DOI, so no task sorts a large site's whole set.
-    `from_here` counts the set's DOIs in this tier and later ones, `after` those in later ones.
-    """
-    tier = f"n * {_TIERS_PER_POPULARITY} + pmod(xxhash64(doi), {_TIERS_PER_POPULARITY}) AS tier"
-    tiers = count_by(links, "doi").where("n > 1").selectExpr("doi", tier)
-    distinct_sets = sites.where("domain = twin").select("domain", "size")
-    dois = checkpointed(links.join(distinct_sets, "domain").join(tiers, "doi"))
-    from_here = "sum(n) OVER (PARTITION BY domain ORDER BY tier DESC)"
-    positions = count_by(dois, "domain", "tier").withColumn("from_here", F.expr(from_here))
-    return dois.join(positions.selectExpr("domain", "tier", "from_here", "from_here - n AS after"), ["domain", "tier"], "left")
-
-
-def _similar_twins(links: DataFrame, sites: DataFrame, likeness: Likeness) -> DataFrame:
-    """The similar pairs among the distinct sets: small, large, their sizes and n_shared."""
-    dois = _ordered_dois(links, sites)
-
-    def side(name: str, rows: DataFrame, size_band: str) -> DataFrame:
-        renamed = (f"{column} AS {name}_{column}" for column in ("size", "from_here", "after"))
-        return rows.selectExpr("doi", f"{size_band} AS size_band", f"domain AS {name}", *renamed)
-
-    smallest_partner = likeness.smallest_partner_sql("size")
-    partner_bands = f"explode(sequence(floor(log2({smallest_partner})), floor(log2(size))))"
-    as_small = side("small", dois.where(f"from_here >= {likeness.overlap_sql('size', 'size')}"), "floor(log2(size))")
-    as_large = side("large", dois.where(f"from_here >= {smallest_partner}"), partner_bands)
-
-    pair = ["small", "large", "small_size", "large_size"]
-    needed = likeness.overlap_sql("small_size", "large_size")
-    meetings = as_small.join(as_large, ["doi", "size_band"]).where(
-        "(small_size < large_size OR (small_size = large_size AND small < large))"
-        f" AND least(small_from_here, large_from_here) >= {needed}"
-    )
-    reachable = F.expr("count(*) + min(least(small_after, large_after)) AS reachable")
-    candidates = meetings.groupBy(*pair).agg(reachable).where(f"reachable >= {needed}")
 
-    shared = candidates.join(dois.selectExpr("domain AS small", "doi"), "small").join(
-        dois.selectExpr("domain AS large", "doi"), ["large", "doi"], "left_semi"
+def _with_positions(dois: DataFrame) -> DataFrame:
+    """Add from_here, the number of the set's DOIs in this tier and later ones, and after, that in later ones.
+
+    Sets are ordered by tiers rather than DOI by DOI, so no task sorts a large site's whole set.
+    """
+    from_here = F.sum("n").over(Window.partitionBy("domain").orderBy(F.desc("tier")))
+    positions = count_by(dois, "domain", "tier").select(
+        "domain", "tier", from_here.alias("from_here"), (from_here - F.col("n")).alias("after")
     )
-    overlaps = count_by(shared, *pair).withColumnRenamed("n", "n_shared")
-    return overlaps.where(
-        f"n_shared >= {likeness.min_shared}"
-        f" AND n_shared / (small_size + large_size - n_shared) >= {likeness.min_similarity}D"
+    return dois.join(positions, ["domain", "tier"])
+
+
+def _candidates(dois: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs of sets of comparable size that share a DOI at their rare ends and could still overlap enough."""
+
+    def rare_end(role: str, least_overlap: Column, size_band: Column) -> DataFrame:
+        figures = (F.col(name).alias(f"{role}_{name}") for name in ("size", "from_here", "after"))
+        early = dois.where(F.col("from_here") >= least_overlap)
+        return early.select("doi", size_band.alias("size_band"), F.col("domain").alias(role), *figures)
+
+    smallest_partner, own_band = likeness.smallest_partner("size"), F.floor(F.log2("size"))
+    as_small = rare_end("small", likeness.needed_overlap("size", "size"), own_band)
+    as_large = rare_end("large", smallest_partner, F.explode(F.sequence(F.floor(F.log2(smallest_partner)), own_band)))
+
+    growth = F.col("large_size") - F.col("small_size")
+    is_in_order = (growth > 0) | ((growth == 0) & (F.col("small") < F.col("large")))
+    needed = likeness.needed_overlap("small_size", "large_size")
+    reachable = F.count("*") + F.min(F.least("small_after", "large_after"))
+    return (
+        as_small.join(as_large, ["doi", "size_band"])
+        .where(is_in_order & (F.least("small_from_here", "large_from_here") >= needed))
+        .groupBy(*_PAIR)
+        .agg(reachable.alias("reachable"))
+        .where(F.col("reachable") >= needed)
     )

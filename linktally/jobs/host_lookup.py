@@ -24,8 +24,8 @@ class HostLookup:
         if run_name in merged_runs:
             return
         columns = (*HOST_KEY, "first_seen", "last_seen", "n")
-        stored = self.table.read().selectExpr(*columns, "false AS is_new")
-        new = seen.selectExpr(*columns, "true AS is_new")
-        action = F.expr("CASE WHEN bool_and(is_new) THEN 'insert' WHEN bool_or(is_new) THEN 'update' ELSE 'keep' END")
+        stored = self.table.read().select(*columns, F.lit(False).alias("is_new"))
+        new = seen.select(*columns, F.lit(True).alias("is_new"))
+        action = F.when(F.bool_and("is_new"), "insert").when(F.bool_or("is_new"), "update").otherwise("keep")
         merged = stored.unionByName(new).groupBy(*HOST_KEY).agg(*merged_sightings(), action.alias("action"))
         self.table.overwrite(merged, merged_runs=[*merged_runs, run_name])

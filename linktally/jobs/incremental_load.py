@@ -1,5 +1,7 @@
 """Keeping the DOI-by-domain monthly counts current by loading only the files that are new."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,15 @@ from linktally.sinks.snapshot_table import SnapshotTable
 _SCHEMA = "doi STRING, domain STRING, period_start DATE, n BIGINT, first_round INT, last_round INT"
 _COMBINE = {"n": F.sum, "first_round": F.min, "last_round": F.max}
 
+logger = logging.getLogger(__name__)
+
 
 class IncrementalCounts:
     """The count table at `path`.
 
     The names of the loaded files are committed together with the counts, so a file is counted exactly
-    once however often a load is repeated or interrupted.
+    once however often a load is repeated or interrupted. Each row also tells the numbers of the first
+    and the last load that added to it.
     """
 
     def __init__(self, spark: SparkSession, path: str, months: MonthRange, suffixes: SuffixList) -> None:
@@ -41,9 +46,11 @@ class IncrementalCounts:
         counts = count_by(referrals, "doi", "domain", period_start())
         counts = counts.withColumns({"first_round": F.lit(load_number), "last_round": F.lit(load_number)})
         self.table.upsert(counts, _COMBINE, loaded_files=sorted(self.loaded_files().union(new_files)))
+        logger.info("load %d added %d files", load_number, len(new_files))
 
     def catch_up(self, lines: DataFrame, listing: DataFrame) -> None:
         """Load a folder listing's files, one load per calendar year of arrival, oldest first."""
-        by_year = listing.groupBy(F.year("arrived_at").alias("year")).agg(F.collect_list("file_name"))
-        for year, file_names in sorted(by_year.collect()):
-            self.load(lines, file_names, year)
+        # The listing has one row per file, not per line: as much as Spark itself holds to plan a scan.
+        arrival_years = dict(listing.select("file_name", F.year("arrived_at")).collect())
+        for year in sorted(set(arrival_years.values())):
+            self.load(lines, [name for name, its_year in arrival_years.items() if its_year == year], year)

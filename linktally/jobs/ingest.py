@@ -12,31 +12,52 @@ def ingest_logs(archive: Archive, log_dir: str) -> list[str]:
 
     A file's lines are written before it is listed. If a stop comes in between, the next call only lists it.
     """
-    logs = Folder(archive.spark, log_dir)
+    logs = _existing_folder(archive, log_dir)
     new_files = sorted(set(logs.names()) - _file_names(archive, "log_files"))
     if not new_files:
         return []
     unread = sorted(set(new_files) - _file_names(archive, "access_log"))
-    append_lines(archive, "access_log", [logs.path(name) for name in unread])
-    listing = [(name, logs.modified_at(name).replace(tzinfo=None)) for name in new_files]
-    archive.spark.createDataFrame(listing, TABLE_SCHEMAS["log_files"]).write.parquet(archive.path("log_files"), "append")
+    _append_lines(archive, "access_log", [logs.path(name) for name in unread])
+    arrivals = [(name, logs.modified_at(name).replace(tzinfo=None)) for name in new_files]
+    listing = archive.spark.createDataFrame(arrivals, TABLE_SCHEMAS["log_files"])
+    listing.write.parquet(archive.path("log_files"), "append")
     return new_files
 
 
-def append_lines(archive: Archive, table: str, paths: list[str]) -> None:
-    """Append the files' lines to access_log or resent_log, under ids that the table has not used."""
-    last_id = archive.table(table).agg(F.max("line_id")).first()[0] if archive.has_table(table) else None
-    line_id = (F.monotonically_increasing_id() + (last_id or 0) + 1).alias("line_id")
-    read_log_files(archive.spark, paths).select(line_id, "*").write.parquet(archive.path(table), "append")
+def ingest_resent_logs(archive: Archive, log_dir: str) -> list[str]:
+    """Store a folder of files that were sent again as resent_log, and return their names.
+
+    An earlier delivery is moved aside, so merge it into the stored counts first.
+    """
+    logs = _existing_folder(archive, log_dir)
+    names = logs.names()
+    Folder(archive.spark, archive.folder).set_aside("resent_log.parquet")
+    _append_lines(archive, "resent_log", [logs.path(name) for name in names])
+    return names
 
 
 def ingest_rules(archive: Archive, rule_file: str, edition: str = "suffix_rules") -> None:
     """Store a suffix list as an edition that the archive does not have yet."""
     lines = read_numbered_lines(archive.spark, [rule_file])
-    lines.selectExpr("line_no", "line AS raw_line").write.parquet(archive.path(edition))
+    lines.select("line_no", F.col("line").alias("raw_line")).write.parquet(archive.path(edition))
+
+
+def _existing_folder(archive: Archive, path: str) -> Folder:
+    folder = Folder(archive.spark, path)
+    if not folder.exists():
+        raise FileNotFoundError(f"there is no folder {path}")
+    return folder
+
+
+def _append_lines(archive: Archive, table: str, paths: list[str]) -> None:
+    """Append the files' lines under ids that the table has not used."""
+    last_id = archive.table(table).agg(F.max("line_id")).first()[0] if archive.has_table(table) else None
+    line_id = (F.monotonically_increasing_id() + (last_id or 0) + 1).alias("line_id")
+    read_log_files(archive.spark, paths).select(line_id, "*").write.parquet(archive.path(table), "append")
 
 
 def _file_names(archive: Archive, table: str) -> set[str]:
+    """No more names than the log folder's listing, which Spark holds in memory anyway to plan a scan."""
     if not archive.has_table(table):
         return set()
     return {name for (name,) in archive.table(table).select("file_name").distinct().collect()}

@@ -3,16 +3,17 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linktally.functions.json_lines import has_shape
 from linktally.jobs.run_progress import RunProgress
-from linktally.operators.counts import sum_by
+from linktally.operators.counts import count_by, sum_if
+from linktally.operators.parsing import with_column_once
 from linktally.reports import LookupList, PeriodCounts, Report, TopDomains
-from linktally.session import run_concurrently
+from linktally.sinks.filesystem import Folder
 from linktally.sinks.report_folders import ReportFolders
-from linktally.sinks.scratch import materialized, stored
+from linktally.sinks.scratch import stored
 
 COUNTS_FOLDER = "counts"
 MISSHAPEN_FOLDER = "misshapen"
@@ -27,57 +28,70 @@ def load_reports(folders: ReportFolders, reports: Sequence[PeriodCounts | TopDom
     """Write every count in the reports to the table `counts` under `table_dir`, and return it.
 
     Lines of the wrong shape go to the table `misshapen`. Every counting report covers all resolutions,
-    so their totals must be equal in each period; if they are not, no counts are written.
+    so their totals must be equal in each period; if they are not, the counts are not published.
     """
-    spark = folders.spark
-    entries = materialized(reduce(DataFrame.unionByName, (_entries(folders, report) for report in reports)))
-    counts = entries.where("misshapen_line IS NULL").select(*_COUNT_COLUMNS)
-    misshapen = entries.where("misshapen_line IS NOT NULL").selectExpr("task", "misshapen_line AS line")
-    run_concurrently(
-        spark,
-        lambda: misshapen.write.parquet(f"{table_dir}/{MISSHAPEN_FOLDER}"),
-        lambda: _check_totals(counts, [report.task for report in reports if isinstance(report, PeriodCounts)]),
-    )
-    return stored(counts, f"{table_dir}/{COUNTS_FOLDER}")
+    tables = Folder(folders.spark, table_dir)
+    entries = reduce(DataFrame.unionByName, (_entries(folders, report) for report in reports))
+    with tables.draft() as draft:
+        unchecked = f"{draft}/{COUNTS_FOLDER}"
+        counts = stored(entries.where("is_sound").select(*_COUNT_COLUMNS), tables.path(unchecked))
+        is_misshapen = F.col("task").isin(_tasks_with_other_lines(folders, reports, counts)) & ~F.col("is_sound")
+        entries.where(is_misshapen).select("task", "line").write.parquet(tables.path(MISSHAPEN_FOLDER))
+        _check_totals(counts, [report.task for report in reports if isinstance(report, PeriodCounts)])
+        tables.rename(unchecked, COUNTS_FOLDER)
+    return folders.spark.read.schema(counts.schema).parquet(tables.path(COUNTS_FOLDER))
 
 
 def _entries(folders: ReportFolders, report: PeriodCounts | TopDomains) -> DataFrame:
     """One row per count in the report's sound lines, and one per line that is not sound."""
-    rows = report.from_lines(folders.lines([report]), "line")
     is_sound = has_shape("line", report.shape) & F.isnotnull("period_start")
-    rows = rows.withColumns({"task": F.lit(report.task), "misshapen_line": F.when(~is_sound, F.col("line"))})
+    rows = report.from_lines(folders.text(report), "line").transform(with_column_once, "is_sound", is_sound)
     if isinstance(report, TopDomains):
-        listed = "posexplode(IF(misshapen_line IS NULL, top_domains, array(NULL))) AS (position, entry)"
-        values = ["entry.domain AS item", "'' AS second_item", "entry.n", "position + 1 AS place"]
-        rows = rows.selectExpr("*", listed)
+        listed = F.when(F.col("is_sound"), F.col("top_domains")).otherwise(F.array(F.lit(None)))
+        rows = rows.select("*", F.posexplode(listed).alias("position", "entry"))
+        rows = rows.select("*", "entry.*", (F.col("position") + 1).alias("place"))
     else:
-        item, second_item = (*report.keys, "''")[:2]
-        values = [f"{item} AS item", f"{second_item} AS second_item", "n", "int(NULL) AS place"]
-    return rows.selectExpr("task", "period_start", "misshapen_line", *values)
+        rows = rows.withColumn("place", F.lit(None).cast("int"))
+    item, second_item = (*report.keys, F.lit(""))[:2]
+    entries = rows.select(F.lit(report.task), item, second_item, "period_start", "n", "place", "is_sound", "line")
+    return entries.toDF(*_COUNT_COLUMNS, "is_sound", "line")
+
+
+def _tasks_with_other_lines(folders: ReportFolders, reports: Sequence[Report], counts: DataFrame) -> list[str]:
+    """The tasks of which not every line gave one count. Only theirs are worth decoding a second time."""
+    n_lines = dict(count_by(folders.lines(reports), "folder").collect())
+    n_counts = dict(count_by(counts.where(F.isnull("place")), "task").collect())
+    return [report.task for report in reports if n_lines.get(report.folder) != n_counts.get(report.task)]
 
 
 def _check_totals(counts: DataFrame, tasks: list[str]) -> None:
-    totals = sum_by(counts.where("place IS NULL"), "period_start", "task")
-    periods = totals.groupBy("period_start").agg(F.expr("map_from_entries(collect_list(struct(task, n))) AS totals"))
-    unequal = periods.where(f"size(totals) < {len(tasks)} OR size(array_distinct(map_values(totals))) > 1")
-    first = unequal.orderBy("period_start").first()
+    totals = F.array(*(sum_if(F.col("task") == task) for task in tasks))
+    periods = counts.groupBy("period_start").agg(totals.alias("totals"))
+    first = periods.where(F.size(F.array_distinct("totals")) > 1).orderBy("period_start").first()
     if first is not None:
-        found = {task: first.totals.get(task, 0) for task in tasks}
+        found = dict(zip(tasks, first.totals))
         raise ReportsDisagree(f"totals differ in the period from {first.period_start}: {found}")
 
 
 def folder_inventory(folders: ReportFolders, reports: Sequence[Report]) -> DataFrame:
     """Per finished folder of a restartable run: the attempt that wrote it, its lines and their counts' total."""
     finished = RunProgress(folders.spark, folders.output_dir).finished_tasks()
-
-    def line_totals(report: Report) -> DataFrame:
-        total = "0L" if isinstance(report, LookupList) else "n"
-        if isinstance(report, TopDomains):
-            total = "aggregate(top_domains.n, 0L, (total, n) -> total + n)"
-        return report.from_lines(folders.lines([report]), "folder").selectExpr("folder", f"{total} AS n")
-
-    done = [report for report in reports if report.task in finished]
-    attempts = F.create_map(*(F.lit(value) for report in done for value in (report.folder, finished[report.task])))
-    figures = reduce(DataFrame.unionByName, map(line_totals, done)).groupBy("folder")
-    figures = figures.agg(F.expr("count(*) AS n_lines"), F.expr("sum(n) AS total"))
-    return folders.spark.tvf.explode(attempts).toDF("folder", "attempt").join(figures, "folder", "left").fillna(0)
+    figures = [
+        folders.read(report).agg(
+            F.lit(report.folder).alias("folder"),
+            F.lit(finished[report.task]).alias("attempt"),
+            F.count("*").alias("n_lines"),
+            F.zeroifnull(F.sum(_line_total(report))).alias("total"),
+        )
+        for report in reports
+        if report.task in finished
+    ]
+    if not figures:
+        raise FileNotFoundError(f"{folders.output_dir} holds no finished task of a restartable run")
+    return reduce(DataFrame.unionByName, figures)
+
+
+def _line_total(report: Report) -> Column:
+    if isinstance(report, TopDomains):
+        return F.aggregate("top_domains.n", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return F.lit(0) if isinstance(report, LookupList) else F.col("n")

@@ -1,7 +1,7 @@
 """The main job: from a folder of log files to a folder of reports."""
 
+import logging
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from linktally.functions.log_dates import UTC, check_zone
 from linktally.jobs.run_progress import RunProgress
 from linktally.months import MonthRange
-from linktally.operators.parsing import resolutions
+from linktally.operators.parsing import accepted, parse_lines
 from linktally.operators.ranking import TOP_LIMIT, TOP_THRESHOLD
 from linktally.operators.suffixes import SuffixList
-from linktally.reports import (
-    COUNT_KEYS,
-    TASKS,
-    RangeTotals,
-    Report,
-    needs_sites,
-    reports_for,
-    summarize,
-    summary_keys,
-    summary_period,
-)
+from linktally.reports import COUNT_KEYS, TASKS, RangeTotals, Report, needs_sites, reports_for, summarize
 from linktally.session import CONCURRENT_ACTIONS, map_concurrently
-from linktally.sinks.filesystem import Folder
 from linktally.sinks.merged_files import merge_folders
 from linktally.sinks.report_folders import ReportFolders
 from linktally.sinks.scratch import materialized_for_a_while
 from linktally.sources.text_files import read_log_folder, read_rule_file
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ReportOptions:
@@ -107,36 +98,39 @@ class ReportRun:
         """Write all reports. Existing result folders stop the run at its start unless `overwrite` is set."""
         reports = self.options.reports
         if not overwrite:
-            self._refuse_existing_folders()
+            self.folders.refuse_existing(reports)
         if not reports:
             return
-        with self._summary(reports) as summary:
+        with materialized_for_a_while(self._summary()) as summary:
             map_concurrently(self.spark, lambda report: self.publish(report, summary, overwrite), reports, self.workers)
 
     def resume(self) -> None:
         """Start a restartable run, or continue it, writing only the tasks that are not recorded as finished.
 
         Whatever a stopped attempt left of an unfinished task is replaced. Other options are refused.
+        The parsed logs are kept with the progress, so a later attempt neither parses them again nor
+        counts files that have arrived since.
         """
         progress = RunProgress(self.spark, self.options.output_dir)
         if not progress.attempts():
-            self._refuse_existing_folders()
+            self.folders.refuse_existing(self.options.reports)
         progress.check_options(self.options.identity())
         finished = progress.finished_tasks()
         pending = [report for report in self.options.reports if report.task not in finished]
         if not pending:
             return
+        tasks = list(dict.fromkeys(report.task for report in pending))
         attempt = progress.begin_attempt(self.options.identity())
+        logger.info("attempt %d has these tasks left: %s", attempt, ", ".join(tasks))
+        summary = progress.summary(self._summary)
 
-        def complete(task: str, summary: DataFrame) -> None:
+        def complete(task: str) -> None:
             for report in pending:
                 if report.task == task:
                     self.publish(report, summary, overwrite=True)
             progress.finish_task(task, attempt)
 
-        tasks = dict.fromkeys(report.task for report in pending)
-        with self._summary(pending) as summary:
-            map_concurrently(self.spark, lambda task: complete(task, summary), tasks, self.workers)
+        map_concurrently(self.spark, complete, tasks, self.workers)
 
     def publish(self, report: Report, summary: DataFrame, overwrite: bool) -> None:
         """Compute one report from the summary and write its folder."""
@@ -153,17 +147,10 @@ class ReportRun:
         """Everything the run wrote, read back as folder and line."""
         return self.folders.lines(self.options.reports)
 
-    def _refuse_existing_folders(self) -> None:
-        present = set(Folder(self.spark, self.options.output_dir).names())
-        taken = [report.folder for report in self.options.reports if report.folder in present]
-        if taken:
-            raise FileExistsError(f"{self.options.output_dir} already holds {', '.join(taken)}")
-
-    def _summary(self, reports: list[Report]) -> AbstractContextManager[DataFrame]:
+    def _summary(self) -> DataFrame:
         options = self.options
-        lines = read_log_folder(self.spark, options.input_dir, options.months)
-        rows = resolutions(lines, options.months, options.zone, options.strict)
+        parsed = parse_lines(read_log_folder(self.spark, options.input_dir, options.months), options.zone)
         suffixes = None
-        if needs_sites(reports):
+        if needs_sites(options.reports):
             suffixes = SuffixList.of(read_rule_file(self.spark, options.suffix_file), options.clip_unknown)
-        return materialized_for_a_while(summarize(rows, summary_keys(reports), suffixes, *summary_period(reports)))
+        return summarize(accepted(parsed, options.months, options.strict), options.reports, suffixes)

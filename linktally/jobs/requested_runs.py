@@ -11,7 +11,7 @@ from linktally.months import MonthRange
 from linktally.operators.parsing import parse_lines
 from linktally.operators.run_requests import check_requests
 from linktally.operators.suffixes import SuffixList
-from linktally.reports import Report, reports_for, summarize, summary_keys
+from linktally.reports import Report, reports_for, summarize
 from linktally.session import map_concurrently
 from linktally.sinks.report_folders import ReportFolders, read_lines
 from linktally.sinks.scratch import materialized_for_a_while
@@ -26,12 +26,12 @@ class _Order:
 
     report: Report
     months: MonthRange
-    period: str
     folders: ReportFolders
 
     def fill(self, summary: DataFrame) -> None:
-        own = summary.where(self.months.with_margin().contains("file_month") & self.months.contains("period_start"))
-        own = own.withColumn("period_start", period_start(self.period, "period_start"))
+        own = summary.where(self.months.with_margin().contains("file_month") & self.months.contains("event_month"))
+        if self.report.period:
+            own = own.withColumn("period_start", period_start(self.report.period, "period_start"))
         self.folders.write(self.report, self.report.compute(own))
 
 
@@ -39,32 +39,32 @@ def run_requests(requests: DataFrame, lines: DataFrame, suffixes: SuffixList, ou
     """Write each valid request's reports to `run-<run_id>` and return them as run_id, folder and line.
 
     Refused requests are recorded with their problem in the table `refused`. The logs are parsed once
-    for all requests, into counts that keep each line's file month and date, so that every run can
-    still apply its own choice of files and its own range.
+    for all requests, into a summary that keeps each line's file month and event month, so that every
+    run can still apply its own choice of files and its own range.
     """
     spark = lines.sparkSession
     checked = check_requests(requests)
-    checked.where("problem IS NOT NULL").select("run_id", "problem").write.parquet(f"{output_dir}/{REFUSED_FOLDER}")
+    checked.where(F.isnotnull("problem")).select("run_id", "problem").write.parquet(f"{output_dir}/{REFUSED_FOLDER}")
     orders = _orders(checked, output_dir)
     if orders:
-        wanted = lines.where(is_selected(*{order.months for order in orders}))
-        dated = parse_lines(wanted).where("event_date IS NOT NULL")
-        finest = "day" if any(order.period == "day" for order in orders) else "month"
-        keys = summary_keys(order.report for order in orders)
-        counts = summarize(dated, keys, suffixes, file_month().alias("file_month"), period_start(finest))
-        with materialized_for_a_while(counts) as summary:
+        dated = (
+            parse_lines(lines.where(is_selected(*{order.months for order in orders})))
+            .where(F.isnotnull("event_date"))
+            .withColumns({"file_month": file_month(), "event_month": period_start()})
+        )
+        shared = summarize(dated, [order.report for order in orders], suffixes, "file_month", "event_month")
+        with materialized_for_a_while(shared) as summary:
             map_concurrently(spark, lambda order: order.fill(summary), orders)
-    written = read_lines(spark, [order.folders.path(order.report) for order in orders])
-    return written.selectExpr(f"bigint(substr(parent, {len(_RUN_PREFIX) + 1})) AS run_id", "folder", "line")
+    run_id = F.substring_index("parent", _RUN_PREFIX, -1).cast("bigint").alias("run_id")
+    return read_lines(spark, [order.folders.path(order.report) for order in orders]).select(run_id, "folder", "line")
 
 
 def _orders(checked: DataFrame, output_dir: str) -> list[_Order]:
-    valid = checked.where("problem IS NULL").select(
-        "run_id", F.expr("string(first_month)"), F.expr("string(last_month)"), "period_unit", "run_tasks"
-    )
+    """Requests are typed by people and each starts Spark jobs, so they are few enough to collect."""
+    bounds = (F.col(month).cast("string") for month in ("first_month", "last_month"))
+    valid = checked.where(F.isnull("problem")).select("run_id", *bounds, "period_unit", "run_tasks")
     orders = []
-    for run_id, start, end, period, tasks in valid.toLocalIterator():
+    for run_id, start, end, period, tasks in valid.collect():
         folders = ReportFolders(checked.sparkSession, f"{output_dir}/{_RUN_PREFIX}{run_id}")
-        months = MonthRange.parse(start, end)
-        orders += [_Order(report, months, period, folders) for report in reports_for(tasks, period)]
+        orders += [_Order(report, MonthRange.parse(start, end), folders) for report in reports_for(tasks, period)]
     return orders

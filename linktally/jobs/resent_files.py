@@ -42,9 +42,9 @@ class CorrectableCounts:
             return
         delivered = checkpointed(delivered)
         files = lines.select("file_name").distinct()
-        withdrawn = self.table.read().join(files, "file_name", "left_semi").withColumn("n", F.expr("-n"))
-        changes = sum_by(delivered.unionByName(withdrawn), "file_name", "domain", "period_start").where("n != 0")
-        months = self.table.months_of(changes)
+        withdrawn = self.table.read().join(files, "file_name", "left_semi").withColumn("n", -F.col("n"))
+        changes = sum_by(delivered.unionByName(withdrawn), "file_name", "domain", "period_start")
+        months = self.table.months_of(changes.where(F.col("n") != 0))
         if months:
             others = self.table.read(months).join(files, "file_name", "left_anti")
             self.table.replace(months, others.unionByName(delivered.where(self.table.month().isin(months))))
@@ -52,9 +52,11 @@ class CorrectableCounts:
 
 def compare_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     """Both counts of every domain and month on either side, and the action that led from one to the other."""
-    action = """CASE WHEN n_before = 0 THEN 'insert' WHEN n_after = 0 THEN 'delete'
-                     WHEN n_before = n_after THEN 'keep' ELSE 'update' END"""
-    both = before.withColumnRenamed("n", "n_before").join(
-        after.withColumnRenamed("n", "n_after"), ["domain", "period_start"], "full"
+    old, new = F.col("n_before"), F.col("n_after")
+    action = F.when(old == 0, "insert").when(new == 0, "delete").when(old == new, "keep").otherwise("update")
+    return (
+        before.withColumnRenamed("n", "n_before")
+        .join(after.withColumnRenamed("n", "n_after"), ["domain", "period_start"], "full")
+        .fillna(0)
+        .withColumn("action", action)
     )
-    return both.fillna(0).withColumn("action", F.expr(action))

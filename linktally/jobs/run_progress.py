@@ -1,6 +1,8 @@
-"""The stored record of a restartable run: its attempts, their options and the tasks they finished."""
+"""The stored record of a restartable run: its attempts, their options, the parsed logs and the finished tasks."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from linktally.sinks.filesystem import Folder
 
@@ -9,6 +11,7 @@ class RunProgress:
     """The record in `_progress` under a run's output folder. Entries are added, never changed."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        self._spark = spark
         self._folder = Folder(spark, f"{output_dir}/_progress")
 
     def attempts(self) -> int:
@@ -28,6 +31,14 @@ class RunProgress:
         self._folder.create_json(f"attempts/{attempt}", options)
         return attempt
 
+    def summary(self, parse_logs: Callable[[], DataFrame]) -> DataFrame:
+        """The run's stored summary; `parse_logs` is called only if no attempt has stored a whole one yet."""
+        if not self._folder.exists("parsed"):
+            name = self._folder.new_name("summary")
+            parse_logs().write.parquet(self._folder.path(name))
+            self._folder.create_json("parsed", name)
+        return self._spark.read.parquet(self._folder.path(self._folder.read_json("parsed")))
+
     def finish_task(self, task: str, attempt: int) -> None:
         """Record that all the task's folders are complete."""
         self._folder.create_json(f"finished/{task}", attempt)

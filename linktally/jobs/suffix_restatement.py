@@ -1,11 +1,12 @@
 """Restating the monthly domain counts under a newer suffix list."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linktally.functions.periods import period_start
 from linktally.operators.counts import count_by, sum_by
 from linktally.operators.parsing import with_hosts
-from linktally.operators.suffixes import SuffixList
+from linktally.operators.suffixes import SuffixList, domain_moves
 from linktally.sinks.scratch import checkpointed, stored
 
 
@@ -19,16 +20,14 @@ def restate(resolutions: DataFrame, old: SuffixList, new: SuffixList, table_path
     The logs are parsed once, into counts per host; both lists are applied to those.
     """
     hosts = checkpointed(count_by(with_hosts(resolutions), period_start(), "host", "ref_class"))
-    check_equal_totals(hosts, stored(sum_by(new.split(hosts), "domain", "period_start"), table_path))
-
-    under_old = old.split(hosts).selectExpr(*hosts.columns, "domain AS old_domain")
-    moved = new.split(under_old).withColumnRenamed("domain", "new_domain").where("old_domain != new_domain")
-    return sum_by(moved, "period_start", "old_domain", "new_domain")
+    restated = stored(sum_by(new.split(hosts), "domain", "period_start"), table_path)
+    check_equal_totals(hosts, restated)
+    return domain_moves(hosts, old, new, "period_start")
 
 
 def check_equal_totals(before: DataFrame, after: DataFrame) -> None:
     """Raise `TotalsChanged` unless both counts add up to the same total for every period_start."""
-    signed = after.select("period_start", "n").unionByName(before.selectExpr("period_start", "-n AS n"))
-    first = sum_by(signed, "period_start").where("n != 0").orderBy("period_start").first()
+    signed = after.select("period_start", "n").union(before.select("period_start", -F.col("n")))
+    first = sum_by(signed, "period_start").where(F.col("n") != 0).orderBy("period_start").first()
     if first is not None:
         raise TotalsChanged(f"the total of the month from {first.period_start} changed by {first.n}")

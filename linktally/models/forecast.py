@@ -29,22 +29,24 @@ def forecast_last_month(
     """
     first_day, cutoff = months.start_dates()
     daily = checkpointed(count_by(referrals.where(is_web()), "domain", "event_date"))
-    history = daily.withColumn("age", F.date_diff(F.lit(cutoff), "event_date")).where("age > 0")
+    age = F.date_diff(months.last_month(), "event_date")
+    history = daily.where(age > 0)
 
-    past_days = {age: cutoff - timedelta(age) for age in range(1, (cutoff - first_day).days + 1)}
-    factors = _weekday_means(history, list(past_days.values()))
-    exposure = sum(0.5 ** (age / half_life) * factors[day.weekday()] for age, day in past_days.items())
+    past_days = [first_day + timedelta(offset) for offset in range((cutoff - first_day).days)]
+    factors = _weekday_means(history, past_days)
+    decay = 0.5 ** (1 / half_life)
+    exposure = sum(decay ** (cutoff - day).days * factors[day.weekday()] for day in past_days)
+    level = F.sum(F.col("n") * F.pow(decay, age)) / (exposure or 1)
 
-    sites = history.groupBy("domain").agg(
-        F.expr("sum(n) AS n"), F.expr(f"sum(n * pow(0.5, age / {half_life})) / {exposure or 1}D AS level")
-    )
-    days = sites.where(f"n > {min_history}").selectExpr(
-        "domain", "level", f"explode(sequence(DATE '{cutoff}', last_day(DATE '{cutoff}'))) AS event_date"
-    )
-    actual = daily.where(f"event_date >= DATE '{cutoff}'").withColumnRenamed("n", "actual")
-    last_week = history.where("age <= 7").selectExpr("domain", "weekday(event_date) AS weekday", "n AS last_week")
+    weekday = F.weekday("event_date").alias("weekday")
+    actual = daily.where(age <= 0).withColumnRenamed("n", "actual")
+    last_week = history.where(age <= 7).select("domain", weekday, F.col("n").alias("last_week"))
     return (
-        days.withColumn("weekday", F.weekday("event_date"))
+        history.groupBy("domain")
+        .agg(F.sum("n").alias("n"), level.alias("level"))
+        .where(F.col("n") > min_history)
+        .withColumn("event_date", F.explode(F.sequence(months.last_month(), F.last_day(months.last_month()))))
+        .withColumn("weekday", weekday)
         .withColumn("forecast", F.col("level") * F.get(F.lit(factors), "weekday"))
         .join(actual, ["domain", "event_date"], "left")
         .join(last_week, ["domain", "weekday"], "left")
@@ -62,6 +64,6 @@ def _weekday_means(history: DataFrame, days: list[date]) -> list[float]:
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """The summed squared error of the model, of forecasting 0, and of repeating the last week."""
-    guesses = {"model": "forecast", "zero": "0", "last_week": "last_week"}
-    errors = ", ".join(f"'{method}', sum(pow(actual - {guess}, 2))" for method, guess in guesses.items())
-    return forecasts.selectExpr(f"map({errors}) AS errors").selectExpr("explode(errors) AS (method, squared_error)")
+    guesses = {"model": F.col("forecast"), "zero": F.lit(0), "last_week": F.col("last_week")}
+    errors = (F.sum((F.col("actual") - guess) ** 2).alias(method) for method, guess in guesses.items())
+    return forecasts.agg(*errors).unpivot([], list(guesses), "method", "squared_error")

@@ -14,19 +14,23 @@ from linktally.sinks.scratch import checkpointed
 MIN_REFERRALS = 20
 CLUSTERS = 4
 
-_HOURS = range(24)
+_HOURS = 24
 _RESTARTS = 4
 
 
 def hourly_profiles(referrals: DataFrame, min_referrals: int = MIN_REFERRALS) -> DataFrame:
     """Per site with enough referrals: n, its profile (the share of each UTC hour) and its peak_hour."""
-    hours = count_by(referrals.where(is_web()), "domain", utc_hour("event_time").alias("hour"))
-    sites = hours.groupBy("domain").agg(
-        F.expr("sum(n) AS n"), F.expr("map_from_entries(collect_list(struct(hour, n))) AS per_hour")
+    every_hour = F.sequence(F.lit(0), F.lit(_HOURS - 1))
+    profile = F.transform(every_hour, lambda hour: F.zeroifnull(F.col("per_hour")[hour]) / F.col("n"))
+    peak_hour = F.array_position("profile", F.array_max("profile")).cast("int") - 1
+    return (
+        count_by(referrals.where(is_web()), "domain", utc_hour("event_time").alias("hour"))
+        .groupBy("domain")
+        .agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("hour", "n"))).alias("per_hour"))
+        .where(F.col("n") >= min_referrals)
+        .select("domain", "n", profile.alias("profile"))
+        .withColumn("peak_hour", peak_hour)
     )
-    shares = ", ".join(f"coalesce(per_hour[{hour}], 0) / n" for hour in _HOURS)
-    profiles = sites.where(f"n >= {min_referrals}").selectExpr("domain", "n", f"array({shares}) AS profile")
-    return profiles.withColumn("peak_hour", F.expr("int(array_position(profile, array_max(profile)) - 1)"))
 
 
 def with_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
@@ -51,13 +55,13 @@ def with_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 
 def cluster_means(clustered: DataFrame) -> DataFrame:
     """Per cluster: its size and the unweighted mean of its profiles."""
-    means = ", ".join(f"avg(profile[{hour}])" for hour in _HOURS)
-    return clustered.groupBy("cluster").agg(F.expr("count(*) AS size"), F.expr(f"array({means}) AS mean_profile"))
+    mean_profile = F.array(*(F.avg(F.get("profile", hour)) for hour in range(_HOURS)))
+    return clustered.groupBy("cluster").agg(F.count("*").alias("size"), mean_profile.alias("mean_profile"))
 
 
 def with_distances(clustered: DataFrame, means: DataFrame) -> DataFrame:
     """Each site with the Euclidean distance from its profile to its cluster's mean."""
-    squares = "zip_with(profile, mean_profile, (share, mean) -> pow(share - mean, 2))"
-    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
+    squares = F.zip_with("profile", "mean_profile", lambda share, mean: (share - mean) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
     one_row_per_cluster = F.broadcast(means)
-    return clustered.join(one_row_per_cluster, "cluster").selectExpr("domain", "n", "peak_hour", "cluster", distance)
+    return clustered.join(one_row_per_cluster, "cluster").select("domain", "n", "peak_hour", "cluster", distance)

@@ -4,26 +4,19 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linktally.functions.log_dates import time_slot
+from linktally.functions.log_dates import MINUTE, time_slot
 from linktally.functions.statuses import is_not_found
+from linktally.operators.counts import sum_if, sums
+from linktally.sinks.scratch import checkpointed
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 FLAG_SCORE = 0.5
 
-# Aggregates over a client's active days.
-_FEATURES = {
-    "volume": "ln(sum(n))",
-    "per_day": "ln(avg(n))",
-    "per_minute": "ln(sum(n) / sum(minutes))",
-    "peak_minute": "ln(max(peak))",
-    "pace": "ln(1 + sum(span) / greatest(sum(n - 1), 1))",
-    "clockwork_share": "sum(IF(n > 2 AND lopsidedness < 0.02, n, 0)) / sum(n)",
-    "no_referrer_share": "sum(no_referrer) / sum(n)",
-    "not_found_share": "sum(not_found) / sum(n)",
-}
+# A day's requests count as evenly spaced if their mean time is this close to midway, as a share of their span.
+_CLOCKWORK_TOLERANCE = 0.02
 _SCORE_STEPS = 10_000
 
 
@@ -32,56 +25,83 @@ def latest_labels(verdicts: DataFrame, test_from: str) -> DataFrame:
 
     Clients last judged on or after the date `test_from` are held out for testing.
     """
-    latest = verdicts.dropna().groupBy("client").agg(F.expr("max(struct(reviewed_at, is_robot)) AS verdict"))
-    is_early = F.col("verdict.reviewed_at") < F.lit(test_from).cast("timestamp_ntz")
-    return latest.select("client", F.expr("verdict.is_robot AS label"), F.when(is_early, TRAIN).otherwise(TEST).alias("usage"))
+    latest = verdicts.dropna().groupBy("client").agg(F.max(F.struct("reviewed_at", "is_robot")).alias("verdict"))
+    usage = F.when(F.col("verdict.reviewed_at") < F.lit(test_from).cast("timestamp_ntz"), TRAIN).otherwise(TEST)
+    return latest.select("client", F.col("verdict.is_robot").alias("label"), usage.alias("usage"))
 
 
 def client_behaviour(resolutions: DataFrame) -> DataFrame:
-    """Per client: its count n and the model's features, summed up by minute, then day, then client."""
-    requests = resolutions.withColumns({"second": F.unix_seconds("event_time"), "missing": is_not_found()})
-    minutes = requests.groupBy("client", "event_date", time_slot("event_time", 60)).agg(
-        F.expr("count(*) AS n"),
-        F.expr("count_if(trim(referrer) = '') AS no_referrer"),
-        F.expr("count_if(missing) AS not_found"),
-        F.expr("min(second) AS earliest"),
-        F.expr("max(second) AS latest"),
-        F.expr("sum(double(second)) AS seconds"),
+    """Per client: its count n and the model's features.
+
+    Requests are summed up by minute, then by day, then by client, so no client's requests are ever sorted.
+    """
+    features = (value.alias(name) for name, value in _features_of_days().items())
+    return _client_days(resolutions).groupBy("client").agg(*sums("n"), *features)
+
+
+def _client_days(resolutions: DataFrame) -> DataFrame:
+    second = F.unix_seconds("event_time")
+    minutes = resolutions.groupBy("client", "event_date", time_slot("event_time", MINUTE)).agg(
+        F.count("*").alias("n"),
+        F.count_if(F.trim("referrer") == "").alias("no_referrer"),
+        F.count_if(is_not_found()).alias("not_found"),
+        F.min(second).alias("earliest"),
+        F.max(second).alias("latest"),
+        F.sum(second.cast("double")).alias("seconds"),
     )
+    span = F.max("latest") - F.min("earliest")
     # Requests at fixed intervals have their mean time exactly midway between the first and the last.
-    lopsidedness = "abs(sum(seconds) / sum(n) - (min(earliest) + max(latest)) / 2) / (max(latest) - min(earliest) + 1)"
-    days = minutes.groupBy("client", "event_date").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in ("n", "no_referrer", "not_found")),
-        F.expr("count(*) AS minutes"),
-        F.expr("max(n) AS peak"),
-        F.expr("max(latest) - min(earliest) AS span"),
-        F.expr(f"{lopsidedness} AS lopsidedness"),
+    off_centre = F.abs(F.sum("seconds") / F.sum("n") - F.min("earliest") - span / 2)
+    is_clockwork = (F.sum("n") > 2) & (off_centre < _CLOCKWORK_TOLERANCE * (span + 1))
+    return minutes.groupBy("client", "event_date").agg(
+        *sums("n", "no_referrer", "not_found"),
+        F.count("*").alias("minutes"),
+        F.max("n").alias("peak"),
+        span.alias("span"),
+        is_clockwork.alias("is_clockwork"),
     )
-    features = (F.expr(f"{value} AS {name}") for name, value in _FEATURES.items())
-    return days.groupBy("client").agg(F.expr("sum(n) AS n"), *features)
 
 
-def train(behaviour: DataFrame, labels: DataFrame) -> PipelineModel:
-    """Fit a logistic regression on the training clients; `PipelineModel.load` reads a saved one back.
+def _features_of_days() -> dict[str, Column]:
+    n = F.sum("n")
+    n_pauses = F.greatest(n - F.count("*"), F.lit(1))
+    return {
+        "volume": F.ln(n),
+        "per_day": F.ln(F.avg("n")),
+        "per_minute": F.ln(n / F.sum("minutes")),
+        "peak_minute": F.ln(F.max("peak")),
+        "pace": F.log1p(F.sum("span") / n_pauses),
+        "clockwork_share": sum_if(F.col("is_clockwork")) / n,
+        "no_referrer_share": F.sum("no_referrer") / n,
+        "not_found_share": F.sum("not_found") / n,
+    }
+
+
+def train(behaviour: DataFrame, labels: DataFrame, model_path: str) -> PipelineModel:
+    """Fit a logistic regression on the training clients and save it, for `PipelineModel.load` to read later.
 
     Three featureless examples, one of them a robot, act as a weak prior. They keep the model defined
     when the labels are few, all alike or missing.
     """
-    examples = behaviour.join(labels.where(f"usage = '{TRAIN}'"), "client").selectExpr(*_FEATURES, "double(label) AS target")
-    prior = behaviour.sparkSession.range(3, numPartitions=1).selectExpr(
-        *(f"0D AS {name}" for name in _FEATURES), "double(id = 0) AS target"
+    features = behaviour.drop("client", "n").columns
+    judged = behaviour.join(labels.where(F.col("usage") == TRAIN), "client").select(*features, "label")
+    prior = behaviour.sparkSession.range(3, numPartitions=1).select(
+        *(F.lit(0.0).alias(name) for name in features), (F.col("id") == 0).alias("label")
     )
+    examples = checkpointed(judged.unionByName(prior).withColumn("target", F.col("label").cast("double")))
     stages = [
-        VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
+        VectorAssembler(inputCols=features, outputCol="features"),
         LogisticRegression(labelCol="target", family="binomial", regParam=0.01, tol=1e-5),
     ]
-    return Pipeline(stages=stages).fit(examples.unionByName(prior))
+    Pipeline(stages=stages).fit(examples).save(model_path)
+    # A model fresh from fitting refers to its session, which Spark cannot always send to the executors.
+    return PipelineModel.load(model_path)
 
 
 def score(model: PipelineModel, behaviour: DataFrame) -> DataFrame:
     """Per client: n, its chance of being a robot, and whether that is enough to flag it."""
     scored = model.transform(behaviour).select("client", "n", vector_to_array("probability")[1].alias("score"))
-    return scored.withColumn("flagged", F.expr(f"score >= {FLAG_SCORE}"))
+    return scored.withColumn("flagged", F.col("score") >= FLAG_SCORE)
 
 
 def with_labels(scores: DataFrame, labels: DataFrame) -> DataFrame:
@@ -91,18 +111,22 @@ def with_labels(scores: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def quality(labelled_scores: DataFrame) -> DataFrame:
-    """One row about the held-out clients: their numbers, area under the ROC curve, precision and recall."""
-    steps = (
-        labelled_scores.where(f"usage = '{TEST}'")
-        .groupBy(F.expr(f"floor(score * {_SCORE_STEPS}) AS step"), "flagged")
-        .agg(F.expr("count_if(label) AS robots"), F.expr("count_if(NOT label) AS people"))
-        .withColumn("people_below", F.expr("sum(people) OVER (ORDER BY step) - people / 2"))
+    """One row about the held-out clients: their numbers, area under the ROC curve, precision and recall.
+
+    The curve is drawn over a histogram of the scores, whose length is fixed.
+    """
+    robots, people, flagged = F.col("robots"), F.col("people"), F.col("flagged")
+    histogram = (
+        labelled_scores.where(F.col("usage") == TEST)
+        .groupBy(F.floor(F.col("score") * _SCORE_STEPS).alias("step"), flagged)
+        .agg(F.count_if("label").alias("robots"), F.count_if(~F.col("label")).alias("people"))
+        .withColumn("people_below", F.sum(people).over(Window.orderBy("step")) - people / 2)
     )
-    caught = "sum(IF(flagged, robots, 0))"
-    return steps.selectExpr(
-        "coalesce(sum(robots), 0) AS n_robots",
-        "coalesce(sum(people), 0) AS n_people",
-        "try_divide(sum(robots * people_below), double(sum(robots)) * sum(people)) AS auc",
-        f"try_divide({caught}, sum(IF(flagged, robots + people, 0))) AS precision",
-        f"try_divide({caught}, sum(robots)) AS recall",
+    caught = sum_if(flagged, "robots")
+    return histogram.agg(
+        F.zeroifnull(F.sum(robots)).alias("n_robots"),
+        F.zeroifnull(F.sum(people)).alias("n_people"),
+        F.try_divide(F.sum(robots * F.col("people_below")), F.sum(robots).cast("double") * F.sum(people)).alias("auc"),
+        F.try_divide(caught, caught + sum_if(flagged, "people")).alias("precision"),
+        F.try_divide(caught, F.sum(robots)).alias("recall"),
     )

@@ -13,13 +13,16 @@ No labels exist for this, so the score combines the signals as independent hints
 and is held down for sites with too few referrals to tell.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linktally.functions.log_dates import time_slot
+from linktally.functions.log_dates import MINUTE, time_slot
 from linktally.functions.referrers import is_web
 from linktally.functions.statuses import is_not_found
-from linktally.sinks.scratch import checkpointed
+from linktally.operators.counts import sum_if, sums
+from linktally.sinks.scratch import materialized
 
 BURST_PER_MINUTE = 10
 ROTATED_SITES_PER_MINUTE = 5
@@ -32,16 +35,27 @@ _WEIGHTS = {"burst_share": 0.9, "rotation_share": 0.9, "bulk_share": 0.7, "conce
 _HALF_EVIDENCE = 10
 
 
-def spam_scores(referrals: DataFrame) -> DataFrame:
-    """Per site: n, n_clients, the signals, a score from 0 to 1, whether it is flagged and, if so, the main reason."""
-    hints = {name: f"{weight}D * {name}" for name, weight in _WEIGHTS.items()}
-    doubt = " * ".join(f"(1 - {hint})" for hint in hints.values())
-    strongest = ", ".join(f"named_struct('hint', {hint}, 'name', '{name}')" for name, hint in hints.items())
-    return _signals(referrals).selectExpr(
-        "*",
-        f"(1 - {doubt}) * n / (n + {_HALF_EVIDENCE}) AS score",
-        f"score >= {FLAG_SCORE} AS flagged",
-        f"IF(flagged, greatest({strongest}).name, NULL) AS reason",
+def client_minutes(referrals: DataFrame) -> DataFrame:
+    """The stored counts n and not_found per client, event_date, minute and domain.
+
+    Requests without a site still show how fast their client is, so they stay, under a null domain.
+    """
+    site = F.when(is_web(), F.col("domain")).alias("domain")
+    cells = referrals.groupBy("client", "event_date", time_slot("event_time", MINUTE).alias("minute"), site)
+    return materialized(cells.agg(F.count("*").alias("n"), F.count_if(is_not_found()).alias("not_found")))
+
+
+def spam_scores(minutes: DataFrame) -> DataFrame:
+    """Per site in `client_minutes`: n, n_clients, the signals, a score from 0 to 1, a flag and its main reason."""
+    hints = {name: weight * F.col(name) for name, weight in _WEIGHTS.items()}
+    doubt = math.prod(1 - hint for hint in hints.values())
+    evidence = F.col("n") / (F.col("n") + _HALF_EVIDENCE)
+    strongest = F.greatest(*(F.struct(hint.alias("hint"), F.lit(name).alias("signal")) for name, hint in hints.items()))
+    return (
+        _signals(minutes)
+        .withColumn("score", (1 - doubt) * evidence)
+        .withColumn("flagged", F.col("score") >= FLAG_SCORE)
+        .withColumn("reason", F.when(F.col("flagged"), strongest["signal"]))
     )
 
 
@@ -50,32 +64,33 @@ def without_spam(rows: DataFrame, scores: DataFrame) -> DataFrame:
     return rows.join(scores.where("flagged"), "domain", "left_anti")
 
 
-def _signals(referrals: DataFrame) -> DataFrame:
-    # Requests without a site still show how fast their client is.
-    site = F.when(is_web(), F.col("domain")).alias("domain")
-    cells = referrals.groupBy("client", "event_date", time_slot("event_time", 60).alias("minute"), site)
-    cells = checkpointed(cells.agg(F.expr("count(*) AS n"), F.count_if(is_not_found()).alias("not_found")))
-    minutes = cells.groupBy("client", "minute").agg(
-        F.expr(f"sum(n) > {BURST_PER_MINUTE} AS is_burst"),
-        F.expr(f"count(domain) >= {ROTATED_SITES_PER_MINUTE} AS is_rotation"),
+def _signals(minutes: DataFrame) -> DataFrame:
+    n = F.sum("n")
+    odd_minutes = (
+        minutes.groupBy("client", "minute")
+        .agg(
+            (n > BURST_PER_MINUTE).alias("is_burst"),
+            (F.count("domain") >= ROTATED_SITES_PER_MINUTE).alias("is_rotation"),
+        )
+        .where(F.col("is_burst") | F.col("is_rotation"))
     )
     days = (
-        cells.where("domain IS NOT NULL")
-        .join(minutes.where("is_burst OR is_rotation"), ["client", "minute"], "left")
+        minutes.where(F.isnotnull("domain"))
+        .join(odd_minutes, ["client", "minute"], "left")
         .groupBy("domain", "client", "event_date")
         .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("sum(IF(is_burst, n, 0)) AS burst"),
-            F.expr("sum(IF(is_rotation, n, 0)) AS rotation"),
-            F.expr(f"IF(sum(n) > {BULK_PER_DAY}, sum(n), 0) AS bulk"),
-            F.expr("sum(not_found) AS not_found"),
+            *sums("n", "not_found"),
+            sum_if(F.col("is_burst")).alias("burst"),
+            sum_if(F.col("is_rotation")).alias("rotation"),
+            F.when(n > BULK_PER_DAY, n).otherwise(0).alias("bulk"),
         )
     )
     parts = ("burst", "rotation", "bulk", "not_found")
-    clients = days.groupBy("domain", "client").agg(*(F.expr(f"sum({name}) AS {name}") for name in ("n", *parts)))
+    clients = days.groupBy("domain", "client").agg(*sums("n", *parts))
+    pairs_of_one_client = F.sum(F.col("n") * (F.col("n") - 1.0))
     return clients.groupBy("domain").agg(
-        F.expr("sum(n) AS n"),
-        F.expr("count(*) AS n_clients"),
-        *(F.expr(f"sum({name}) / sum(n) AS {name}_share") for name in parts),
-        F.expr("sum(n * (n - 1D)) / greatest(sum(n) * (sum(n) - 1D), 1) AS concentration"),
+        n.alias("n"),
+        F.count("*").alias("n_clients"),
+        *((F.sum(name) / n).alias(f"{name}_share") for name in parts),
+        (pairs_of_one_client / F.greatest(n * (n - 1.0), F.lit(1))).alias("concentration"),
     )

@@ -7,6 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linktally.functions.periods import months_from_to
+from linktally.functions.reuse import built_once
+
 # A month as typed in run options: 2013-01 or 2013-1. Anything after a second hyphen is ignored.
 MONTH_PATTERN = r"([0-9]{4})-(0?[1-9]|1[0-2])(?s:-.*)?"
 
@@ -20,9 +23,10 @@ def _month_number(text: str) -> int:
     return int(match[1]) * 12 + int(match[2]) - 1
 
 
-def _first_day_sql(month_number: int) -> str:
+@built_once
+def _first_day(month_number: int) -> Column:
     year, month = divmod(month_number, 12)
-    return f"make_date({year}, {month + 1}, 1)"
+    return F.make_date(F.lit(year), F.lit(month + 1), F.lit(1))
 
 
 @dataclass(frozen=True)
@@ -59,21 +63,19 @@ class MonthRange:
 
     def first_day(self) -> Column:
         """The date on which the range begins."""
-        return F.expr(_first_day_sql(self.first))
+        return _first_day(self.first)
 
     def last_month(self) -> Column:
         """The date on which the range's last month begins."""
-        return F.expr(_first_day_sql(self.last))
+        return _first_day(self.last)
 
     def contains(self, date_column: str) -> Column:
         """Whether the named date lies in the range."""
-        start, end = _first_day_sql(self.first), _first_day_sql(self.last + 1)
-        return F.expr(f"{date_column} >= {start} AND {date_column} < {end}")
+        return F.col(date_column).between(self.first_day(), F.last_day(self.last_month()))
 
     def every_month(self, spark: SparkSession, name: str) -> DataFrame:
         """One row per month, holding its first day."""
-        months = F.sequence(self.first_day(), self.last_month(), F.expr("INTERVAL 1 MONTH"))
-        return spark.tvf.explode(months).toDF(name)
+        return spark.range(1, numPartitions=1).select(months_from_to(self.first_day(), self.last_month()).alias(name))
 
     def every_day(self, spark: SparkSession, name: str) -> DataFrame:
         """One row per calendar day."""

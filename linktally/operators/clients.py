@@ -1,52 +1,98 @@
 """What single clients do: their visits, and the days on which they behave like robots."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linktally.functions.log_dates import time_slot
+from linktally.functions.log_dates import MINUTE, time_slot
 from linktally.functions.periods import period_start
 from linktally.operators.counts import count_by
-from linktally.sinks.scratch import materialized
+from linktally.operators.lookups import MAX_BROADCAST_BYTES, join_lookup, size_in_bytes
+from linktally.sinks.scratch import checkpointed, materialized
 
 VISIT_GAP_SECONDS = 1800
 ROBOT_REQUESTS_PER_MINUTE = 20
 
+# The most requests of one client that a task is asked to sort.
+MAX_SORTED_REQUESTS = 50_000
+_SALTS = 256
 
-def visits(referrals: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+
+def visits(
+    referrals: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, max_sorted_requests: int = MAX_SORTED_REQUESTS
+) -> DataFrame:
     """Each client's runs of requests without a pause longer than the gap, with the domain that began each.
 
-    A client's requests are never sorted together. They are reduced to time slots as long as the gap,
-    within which no visit can end; only the slots, whose number the calendar bounds, are put in order.
+    Ordinary clients take one shuffle, in which each one's requests are sorted. Clients with more than
+    `max_sorted_requests`, such as proxies and crawlers, take a longer way that splits them by time.
+    """
+    requests = materialized(referrals.select("client", "event_time", "line_id", "doi", "domain"))
+    busy = checkpointed(count_by(requests, "client").where(F.col("n") > max_sorted_requests).select("client"))
+    busy_bytes = size_in_bytes(busy)
+    if not busy_bytes:
+        return _visits_by_sorting(requests, gap_seconds)
+    is_small = busy_bytes <= MAX_BROADCAST_BYTES
+    of_ordinary = join_lookup(requests, busy, ["client"], "left_anti", is_small)
+    of_busy = join_lookup(requests, busy, ["client"], "left_semi", is_small)
+    return _visits_by_sorting(of_ordinary, gap_seconds).unionByName(_visits_by_slots(of_busy, gap_seconds))
+
+
+def _visits_by_sorting(requests: DataFrame, gap_seconds: int) -> DataFrame:
+    return _per_visit(_with_visit(requests.withColumn("last_time", F.col("event_time")), gap_seconds))
+
+
+def _visits_by_slots(requests: DataFrame, gap_seconds: int) -> DataFrame:
+    """No visit can end inside a time slot as long as the gap, so only slots, which the calendar bounds, are sorted.
+
+    The visits are joined back under a salt, in case one burst holds most of a client's requests.
     """
-    slot = time_slot("event_time", gap_seconds).alias("slot")
-    requests = materialized(referrals.select("client", slot, "event_time", "line_id", "doi", "domain"))
-    slots = requests.groupBy("client", "slot").agg(
-        F.expr("min(event_time) AS first_time"),
-        F.expr("max(event_time) AS last_time"),
-        F.expr("min_by(domain, struct(event_time, line_id)) AS first_domain"),
+    salt = F.pmod(F.xxhash64("line_id", "doi"), F.lit(_SALTS))
+    slotted = requests.withColumns({"slot": time_slot("event_time", gap_seconds), "salt": salt})
+    slots = slotted.groupBy("client", "slot").agg(
+        F.min(F.struct("event_time", "line_id", "domain")).alias("first"),
+        F.max("event_time").alias("last_time"),
+        F.collect_set("salt").alias("salts"),
+    )
+    assigned = _with_visit(slots.select("*", "first.*"), gap_seconds).select(
+        "client", "slot", F.explode("salts").alias("salt"), "visit", "last_time"
     )
-    in_order = "(PARTITION BY client ORDER BY slot)"
-    pause = f"unix_seconds(first_time) - unix_seconds(lag(last_time) OVER {in_order})"
-    openings = slots.withColumn("opening", F.expr(f"IF({pause} <= {gap_seconds}, NULL, struct(first_time, first_domain))"))
-    assigned = openings.selectExpr("client", "slot", "last_time", f"last(opening, true) OVER {in_order} AS visit")
+    return _per_visit(slotted.join(assigned, ["client", "slot", "salt"]))
+
+
+def _with_visit(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Add the visit of spans that last from event_time to last_time: when it began, and from which domain."""
+    in_order = Window.partitionBy("client").orderBy("event_time", "line_id")
+    pause = F.unix_seconds("event_time") - F.unix_seconds(F.lag("last_time").over(in_order))
+    opening = F.struct(F.col("event_time").alias("started_at"), F.col("domain").alias("entry_domain"))
+    openings = spans.withColumn("opening", F.when(pause.isNull() | (pause > gap_seconds), opening))
+    return openings.withColumn("visit", F.last("opening", ignorenulls=True).over(in_order))
+
+
+def _per_visit(requests: DataFrame) -> DataFrame:
     return (
-        requests.join(assigned, ["client", "slot"])
-        .groupBy("client", F.expr("visit.first_time AS started_at"), F.expr("visit.first_domain AS entry_domain"))
-        .agg(F.expr("max(last_time) AS ended_at"), F.expr("count(*) AS n"), F.expr("count(DISTINCT doi) AS n_dois"))
+        requests.groupBy("client", "visit.started_at", "visit.entry_domain")
+        .agg(F.max("last_time").alias("ended_at"), F.count("*").alias("n"), F.count_distinct("doi").alias("n_dois"))
         .select("client", "started_at", "ended_at", "n", "n_dois", "entry_domain")
     )
 
 
 def robot_days(resolutions: DataFrame, per_minute: int = ROBOT_REQUESTS_PER_MINUTE) -> DataFrame:
     """The days on which a client made more than `per_minute` requests in one clock minute, with its peak."""
-    minutes = count_by(resolutions, "client", "event_date", time_slot("event_time", 60)).where(f"n > {per_minute}")
-    return minutes.groupBy("client", "event_date").agg(F.expr("max(n) AS peak_per_minute"))
+    return (
+        count_by(resolutions, "client", "event_date", time_slot("event_time", MINUTE))
+        .where(F.col("n") > per_minute)
+        .groupBy("client", "event_date")
+        .agg(F.max("n").alias("peak_per_minute"))
+    )
 
 
-def split_off_robots(resolutions: DataFrame, excluded_days: DataFrame) -> DataFrame:
+def split_off_robots(
+    resolutions: DataFrame, excluded_days: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Resolutions per DOI and month, with those of the excluded client days counted apart."""
-    marks = excluded_days.selectExpr("client", "event_date", "true AS is_robot")
-    marked = resolutions.join(marks, ["client", "event_date"], "left")
-    return marked.groupBy("doi", period_start()).agg(
-        F.expr("count_if(is_robot IS NULL) AS n_human"), F.expr("count(is_robot) AS n_robot")
+    marks = excluded_days.select("client", "event_date", F.lit(True).alias("is_robot"))
+    is_small = size_in_bytes(marks) <= max_broadcast_bytes
+    return (
+        join_lookup(resolutions, marks, ["client", "event_date"], "left", is_small)
+        .groupBy("doi", period_start())
+        .agg(F.count_if(F.isnull("is_robot")).alias("n_human"), F.count("is_robot").alias("n_robot"))
     )

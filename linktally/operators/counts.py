@@ -6,21 +6,31 @@ from pyspark.sql import functions as F
 
 def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """The number of rows, n, per distinct key."""
-    return rows.groupBy(*keys).agg(F.expr("count(*) AS n"))
+    return rows.groupBy(*keys).agg(F.count("*").alias("n"))
 
 
 def sum_by(counts: DataFrame, *keys: Column | str) -> DataFrame:
     """Counts added up to a coarser key."""
-    return counts.groupBy(*keys).agg(F.expr("sum(n) AS n"))
+    return counts.groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
+def sums(*names: str) -> list[Column]:
+    """The aggregates that add each column up under its own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
+def sum_if(condition: Column, count: str = "n") -> Column:
+    """The aggregate that adds up the counts of the rows that meet the condition; 0 if none does."""
+    return F.sum(F.when(condition, F.col(count)).otherwise(0))
 
 
 def sightings(resolutions: DataFrame, *keys: Column | str) -> DataFrame:
     """Per key: its count n and the dates it was first_seen and last_seen."""
     return resolutions.groupBy(*keys).agg(
-        F.expr("count(*) AS n"), F.expr("min(event_date) AS first_seen"), F.expr("max(event_date) AS last_seen")
+        F.count("*").alias("n"), F.min("event_date").alias("first_seen"), F.max("event_date").alias("last_seen")
     )
 
 
 def merged_sightings() -> list[Column]:
     """The aggregates that add `sightings` up to a coarser key."""
-    return [F.expr("sum(n) AS n"), F.expr("min(first_seen) AS first_seen"), F.expr("max(last_seen) AS last_seen")]
+    return [F.sum("n").alias("n"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]

@@ -1,6 +1,6 @@
 """How single DOIs are used. DOIs are compared exactly as logged unless a function says otherwise."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linktally.functions.dois import normal_spelling, without_trailing_punctuation
@@ -8,59 +8,70 @@ from linktally.functions.periods import period_start
 from linktally.functions.referrers import is_web
 from linktally.functions.statuses import is_found, is_not_found
 from linktally.months import MonthRange
-from linktally.operators.counts import count_by, merged_sightings, sightings, sum_by
+from linktally.operators.counts import count_by, merged_sightings, sightings, sum_by, sum_if
 from linktally.operators.ranking import TOP_LIMIT, most_frequent, ranked_domains, top_per_group
 from linktally.sinks.scratch import checkpointed
 
 
 def spelling_variants(resolutions: DataFrame) -> DataFrame:
     """The DOIs logged under several spellings, with their joined count and their commonest spelling."""
-    spellings = count_by(resolutions, "doi").groupBy(normal_spelling().alias("normal_doi"))
-    return spellings.agg(
-        F.expr("count(*) AS n_spellings"),
-        F.expr("sum(n) AS n"),
-        most_frequent("doi").alias("top_spelling"),
-        F.expr("max(n) AS n_top"),
-    ).where("n_spellings > 1")
+    return (
+        count_by(resolutions, "doi")
+        .groupBy(normal_spelling().alias("normal_doi"))
+        .agg(
+            F.count("*").alias("n_spellings"),
+            F.sum("n").alias("n"),
+            most_frequent("doi").alias("top_spelling"),
+            F.max("n").alias("n_top"),
+        )
+        .where(F.col("n_spellings") > 1)
+    )
 
 
 def never_resolved(resolutions: DataFrame) -> DataFrame:
     """The DOIs that were never found, each with the working DOI it is once trailing punctuation is dropped."""
-    outcomes = resolutions.withColumns({"found": is_found(), "missing": is_not_found()})
-    dois = outcomes.groupBy("doi").agg(
-        F.expr("count(*) AS n"),
-        F.expr("count(DISTINCT IF(missing, client, NULL)) AS n_clients"),
-        F.expr("min(event_date) AS first_seen"),
-        F.expr("max(event_date) AS last_seen"),
-        F.expr("bool_and(missing) AS always_missing"),
-        F.expr("bool_or(found) AS ever_found"),
+    # Only the clients of failed requests are kept apart, so a popular working DOI stays one row per task.
+    failing_client = F.when(is_not_found(), F.col("client"))
+    dois = checkpointed(
+        resolutions.groupBy("doi").agg(
+            F.count("*").alias("n"),
+            F.count_distinct(failing_client).alias("n_clients"),
+            F.min("event_date").alias("first_seen"),
+            F.max("event_date").alias("last_seen"),
+            F.bool_and(is_not_found()).alias("always_missing"),
+            F.bool_or(is_found()).alias("ever_found"),
+        )
     )
-    dois = checkpointed(dois)
-    working = dois.where("ever_found").selectExpr("doi AS likely_doi")
-    missing = dois.where("always_missing").withColumn("stripped", without_trailing_punctuation())
-    return missing.join(working, F.expr("stripped = likely_doi"), "left").select(
-        "doi", "n", "n_clients", "first_seen", "last_seen", "likely_doi"
+    working = dois.where("ever_found").select(F.col("doi").alias("likely_doi"))
+    return (
+        dois.where("always_missing")
+        .join(working, without_trailing_punctuation() == F.col("likely_doi"), "left")
+        .select("doi", "n", "n_clients", "first_seen", "last_seen", "likely_doi")
     )
 
 
 def top_dois(resolutions: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
     """Each month's most resolved DOIs, with their distinct clients and their share of the month."""
-    counts = resolutions.groupBy(period_start(), "doi")
-    counts = checkpointed(counts.agg(F.expr("count(*) AS n"), F.expr("count(DISTINCT client) AS n_clients")))
+    figures = F.count("*").alias("n"), F.count_distinct("client").alias("n_clients")
+    counts = checkpointed(resolutions.groupBy(period_start(), "doi").agg(*figures))
     one_row_per_month = F.broadcast(sum_by(counts, "period_start").withColumnRenamed("n", "total"))
-    leaders = top_per_group(counts, "period_start", "doi", limit).join(one_row_per_month, "period_start")
-    return leaders.selectExpr("period_start", "place", "doi", "n", "n_clients", "n / total AS share")
+    return (
+        top_per_group(counts, "period_start", "doi", limit)
+        .join(one_row_per_month, "period_start")
+        .select("period_start", "place", "doi", "n", "n_clients", (F.col("n") / F.col("total")).alias("share"))
+    )
 
 
 def referral_profiles(referrals: DataFrame, limit: int = 3) -> DataFrame:
     """One record per DOI: its use, first and last date, reach on the web and leading sites."""
     pairs = checkpointed(sightings(referrals, "doi", F.when(is_web(), F.col("domain")).alias("domain")))
+    from_web = F.isnotnull("domain")
     totals = pairs.groupBy("doi").agg(
-        *merged_sightings(), F.expr("sum(IF(domain IS NULL, 0, n)) AS n_web"), F.expr("count(domain) AS n_domains")
+        *merged_sightings(), sum_if(from_web).alias("n_web"), F.count("domain").alias("n_domains")
     )
-    leaders = top_per_group(pairs.where("domain IS NOT NULL"), "doi", "domain", limit)
+    leaders = top_per_group(pairs.where(from_web), "doi", "domain", limit)
     profiles = totals.join(leaders.groupBy("doi").agg(ranked_domains().alias("top_domains")), "doi", "left")
-    return profiles.withColumn("top_domains", F.expr("coalesce(top_domains, array())"))
+    return profiles.withColumn("top_domains", F.coalesce("top_domains", F.array()))
 
 
 def traffic_spikes(
@@ -68,17 +79,17 @@ def traffic_spikes(
 ) -> DataFrame:
     """The days on which a DOI drew at least `minimum` requests and `factor` times its recent daily mean.
 
-    Days at the start of the range that lack a full history give no row.
+    Days at the start of the range that lack a full history give no row. The window runs over daily
+    counts, so even the busiest DOI has no more rows than the range has days.
     """
-    days = (
+    history = Window.partitionBy("doi").orderBy(F.unix_date("event_date")).rangeBetween(-history_days, -1)
+    is_spike = (F.col("n") >= minimum) & (F.col("n") * history_days >= F.col("n_before") * factor)
+    has_full_history = F.date_diff("event_date", months.first_day()) >= history_days
+    return (
         count_by(referrals, "doi", "event_date", "domain")
         .groupBy("doi", "event_date")
-        .agg(F.expr("sum(n) AS n"), most_frequent("domain").alias("top_domain"), F.expr("max(n) AS n_top"))
-    )
-    history = f"(PARTITION BY doi ORDER BY unix_date(event_date) RANGE BETWEEN {history_days} PRECEDING AND 1 PRECEDING)"
-    return (
-        days.withColumn("n_before", F.expr(f"coalesce(sum(n) OVER {history}, 0)"))
-        .where(f"n >= {minimum} AND n * {history_days} >= n_before * {factor}")
-        .where(F.date_diff("event_date", months.first_day()) >= history_days)
+        .agg(F.sum("n").alias("n"), most_frequent("domain").alias("top_domain"), F.max("n").alias("n_top"))
+        .withColumn("n_before", F.zeroifnull(F.sum("n").over(history)))
+        .where(is_spike & has_full_history)
         .select("doi", "event_date", "n", "n_before", "top_domain", "n_top")
     )

@@ -1,12 +1,13 @@
 """What is in the log files: which are read, what becomes of their lines, and what they repeat."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linktally.functions.file_names import file_month, is_selected
 from linktally.functions.log_dates import utc_date
 from linktally.functions.log_fields import line_digest
-from linktally.functions.periods import period_start
+from linktally.functions.periods import months_from_to, period_start
+from linktally.functions.statuses import status_class
 from linktally.months import MonthRange
 from linktally.operators.counts import count_by, sum_by
 from linktally.operators.parsing import BAD_DATE, NO_MATCH, parse_lines, parse_selected, resolutions, sound_lines
@@ -15,89 +16,117 @@ from linktally.sinks.scratch import checkpointed
 
 def file_selection(listing: DataFrame, months: MonthRange) -> DataFrame:
     """Per listed file: its month, whether a run reads it, and whether only as a neighbour of the range."""
-    files = listing.select("file_name", file_month().alias("file_month"), is_selected(months).alias("selected"))
+    files = listing.select("file_name", file_month(), is_selected(months).alias("selected"))
     return files.withColumn("margin", F.col("selected") & ~months.contains("file_month"))
 
 
 def account_for_lines(lines: DataFrame, months: MonthRange) -> DataFrame:
-    """Per file, how many lines are skipped, rejected, out of range and counted."""
-    marked = lines.withColumn("selected", is_selected(months))
-    parsed = parse_lines(marked.withColumn("raw_line", F.expr("IF(selected, raw_line, NULL)")))
-    fates = {
-        "n_unselected": "NOT selected",
-        "n_no_match": f"selected AND reason = '{NO_MATCH}'",
-        "n_bad_date": f"reason = '{BAD_DATE}'",
-        "n_out_of_range": "NOT in_range",
-        "n_resolutions": "in_range",
-    }
+    """Per file, how many lines are skipped, rejected, out of range and counted. Skipped ones are not parsed."""
+    selected, reason, in_range = F.col("selected"), F.col("reason"), months.contains("event_date")
     return (
-        parsed.withColumn("in_range", months.contains("event_date"))
+        lines.withColumn("selected", is_selected(months))
+        .withColumn("raw_line", F.when(selected, F.col("raw_line")))
+        .transform(parse_lines)
         .groupBy("file_name")
-        .agg(F.expr("count(*) AS n_lines"), *(F.expr(f"count_if({fate}) AS {name}") for name, fate in fates.items()))
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(~selected).alias("n_unselected"),
+            F.count_if(selected & (reason == NO_MATCH)).alias("n_no_match"),
+            F.count_if(reason == BAD_DATE).alias("n_bad_date"),
+            F.count_if(~in_range).alias("n_out_of_range"),
+            F.count_if(in_range).alias("n_resolutions"),
+        )
     )
 
 
 def strict_run_outcomes(lines: DataFrame, months: MonthRange) -> DataFrame:
     """For each month, whether a strict run of that month alone would pass, and the first line that stops it."""
-    bad_dates = parse_selected(lines, months).where(f"reason = '{BAD_DATE}'").withColumn("file_month", file_month())
-    reading_runs = "explode(array(add_months(file_month, -1), file_month, add_months(file_month, 1))) AS run_month"
+    runs_reading_the_file = months_from_to(F.add_months(file_month(), -1), F.add_months(file_month(), 1))
     failures = (
-        bad_dates.selectExpr(reading_runs, "line_id", "date_text")
+        parse_selected(lines, months)
+        .where(F.col("reason") == BAD_DATE)
+        .withColumn("run_month", runs_reading_the_file)
         .groupBy("run_month")
         .agg(
-            F.expr("count(*) AS n_bad_dates"),
-            F.expr("min(line_id) AS first_bad_line_id"),
-            F.expr("min_by(date_text, line_id) AS first_bad_date_text"),
+            F.count("*").alias("n_bad_dates"),
+            F.min("line_id").alias("first_bad_line_id"),
+            F.min_by("date_text", "line_id").alias("first_bad_date_text"),
         )
     )
-    runs = months.every_month(lines.sparkSession, "run_month").join(failures, "run_month", "left")
-    return runs.fillna(0, "n_bad_dates").withColumn("passes", F.expr("n_bad_dates = 0"))
+    return (
+        months.every_month(lines.sparkSession, "run_month")
+        .join(failures, "run_month", "left")
+        .fillna(0, "n_bad_dates")
+        .withColumn("passes", F.col("n_bad_dates") == 0)
+    )
 
 
 def spillover(lines: DataFrame) -> DataFrame:
     """Lines per file month and event month; `missed` marks those beyond the one-month margin."""
-    dated = parse_lines(lines.withColumn("file_month", file_month()).where("file_month IS NOT NULL"))
-    counts = count_by(dated.where("event_date IS NOT NULL"), "file_month", period_start())
-    return counts.selectExpr(
-        "file_month",
-        "period_start AS event_month",
-        "int(months_between(file_month, period_start)) AS months_late",
-        "n",
-        "abs(months_late) > 1 AS missed",
+    of_log_files = lines.withColumn("file_month", file_month()).where(F.isnotnull("file_month"))
+    dated = parse_lines(of_log_files).where(F.isnotnull("event_date"))
+    months_late = F.months_between("file_month", "event_month").cast("int")
+    return count_by(dated, "file_month", period_start().alias("event_month")).select(
+        "file_month", "event_month", months_late.alias("months_late"), "n", (F.abs(months_late) > 1).alias("missed")
     )
 
 
 def local_day_counts(lines: DataFrame, months: MonthRange, zone: str) -> DataFrame:
     """Resolutions per day in `zone` and status class, and how many of them have another date in UTC."""
-    local = resolutions(lines, months, zone).withColumnRenamed("event_date", "local_date")
+    is_shifted = F.col("event_date") != utc_date("event_time")
     return (
-        local.withColumn("utc_date", utc_date("event_time"))
-        .groupBy("local_date", "status_class")
-        .agg(F.expr("count(*) AS n"), F.expr("count_if(local_date != utc_date) AS n_shifted"))
+        resolutions(lines, months, zone)
+        .groupBy(F.col("event_date").alias("local_date"), status_class())
+        .agg(F.count("*").alias("n"), F.count_if(is_shifted).alias("n_shifted"))
     )
 
 
 def repeat_counts(referrals: DataFrame) -> DataFrame:
     """Per domain and month: all referrals, the distinct requests among them, and the repeats."""
-    requests = count_by(referrals, "domain", period_start(), line_digest())
-    counts = requests.groupBy("domain", "period_start").agg(F.expr("sum(n) AS n"), F.expr("count(*) AS n_requests"))
-    return counts.withColumn("n_repeats", F.expr("n - n_requests"))
+    return (
+        count_by(referrals, "domain", period_start(), line_digest())
+        .groupBy("domain", "period_start")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("n_requests"))
+        .withColumn("n_repeats", F.col("n") - F.col("n_requests"))
+    )
 
 
 def overlapping_files(lines: DataFrame) -> DataFrame:
     """The pairs of files that share sound lines, with the share of the smaller file that is in both.
 
-    Lines are never paired. They are first counted by the exact set of files that hold them, and only
-    those few distinct sets, each no larger than the folder listing, are expanded into result rows.
+    Lines are never paired. They are first counted by the exact set of files that hold them. Only those
+    few distinct sets, each no larger than the folder listing, are expanded, file by file, into the
+    pairs that the result consists of.
     """
-    holders = sound_lines(lines).groupBy(line_digest())
-    holders = holders.agg(F.expr("sort_array(collect_set(file_name)) AS files"))
-    members = checkpointed(count_by(holders, "files")).selectExpr("posexplode(files) AS (index, file_a)", "*")
+    holders = sound_lines(lines).groupBy(line_digest()).agg(F.sort_array(F.collect_set("file_name")).alias("files"))
+    members = checkpointed(count_by(holders, "files")).select(F.posexplode("files").alias("index", "file_a"), "*")
     sizes = sum_by(members, "file_a")
-    partners = members.withColumn("file_b", F.expr("explode(slice(files, index + 2, size(files)))"))
+    later_files = F.slice("files", F.col("index") + 2, F.size("files"))
     return (
-        sum_by(partners, "file_a", "file_b")
+        members.select("file_a", later_files.alias("later_files"), "n")
+        .repartition("file_a")
+        .withColumn("file_b", F.explode("later_files"))
+        .groupBy("file_a", "file_b")
+        .agg(F.sum("n").alias("n_shared"))
         .join(sizes.toDF("file_a", "n_a"), "file_a")
         .join(sizes.toDF("file_b", "n_b"), "file_b")
-        .selectExpr("file_a", "file_b", "n_a", "n_b", "n AS n_shared", "n / least(n_a, n_b) AS containment")
+        .select("file_a", "file_b", "n_a", "n_b", "n_shared")
+        .withColumn("containment", F.col("n_shared") / F.least("n_a", "n_b"))
+    )
+
+
+def completeness(lines: DataFrame, listing: DataFrame, months: MonthRange) -> DataFrame:
+    """Per month and day of arrival: the resolutions that came in, and the share of the month that was in by then.
+
+    days_after counts from the month's last day. Lines of files that the listing lacks are left out.
+    """
+    arrivals = listing.select("file_name", F.to_date("arrived_at").alias("arrived_on"))
+    per_file = count_by(resolutions(lines, months), "file_name", period_start())
+    month = Window.partitionBy("period_start")
+    return sum_by(per_file.join(arrivals, "file_name"), "period_start", "arrived_on").select(
+        "period_start",
+        "arrived_on",
+        F.date_diff("arrived_on", F.last_day("period_start")).alias("days_after"),
+        "n",
+        (F.sum("n").over(month.orderBy("arrived_on")) / F.sum("n").over(month)).alias("share_arrived"),
     )

@@ -1,0 +1,31 @@
+"""Joining many rows, of which one key may hold most, to a far smaller table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# What a row of a few numbers takes in a join's hash table, besides its texts.
+BYTES_PER_ROW = 48
+
+_SALTS = 64
+
+
+def size_in_bytes(lookup: DataFrame) -> int:
+    """The room that the table takes in a join. This runs a job, so the table should be a stored one."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string")
+    (size,) = lookup.agg(F.sum(sum(texts, F.lit(BYTES_PER_ROW)))).first()
+    return size or 0
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, is_small: bool) -> DataFrame:
+    """An inner, left, semi or anti join that no hot key can pile up in one task.
+
+    A look-up that the caller has measured as small is broadcast. A larger one is copied once per salt,
+    and the rows of each input task take a salt of their own.
+    """
+    if is_small:
+        return rows.join(F.broadcast(lookup), keys, how)
+    salted = rows.withColumn("salt", F.spark_partition_id() % _SALTS)
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from linktally.functions import log_dates, log_fields, referrers
 from linktally.functions.file_names import is_selected
 from linktally.functions.log_dates import UTC
-from linktally.functions.statuses import status_class
 from linktally.months import MonthRange
 
+# The reasons for which a line is rejected.
 NO_MATCH = "no_match"
 BAD_DATE = "bad_date"
 
 
-def _with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, which
@@ -27,47 +27,53 @@ def _with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add client, date_text, doi, status and referrer; all are null unless raw_line has nine fields."""
-    split = lines.withColumn("pieces", log_fields.quote_pieces("raw_line"))
-    split = split.withColumn("words", log_fields.outline("pieces"))
-    cut = _with_column_once(split, "fields", log_fields.kept_fields("raw_line", "pieces", "words"))
-    named = (f"get(fields, {index}) AS {name}" for index, name in enumerate(log_fields.FIELD_NAMES))
-    return cut.selectExpr("* EXCEPT (pieces, words, fields)", *named)
+    return (
+        lines.withColumn("pieces", log_fields.quote_pieces("raw_line"))
+        .withColumn("outline", log_fields.outline("pieces"))
+        .transform(with_column_once, "fields", log_fields.kept_fields("raw_line", "pieces", "outline"))
+        .withColumns({name: F.get("fields", index) for index, name in enumerate(log_fields.FIELD_NAMES)})
+        .drop("pieces", "outline", "fields")
+    )
 
 
 def sound_lines(lines: DataFrame) -> DataFrame:
     """The lines that have nine fields, with the columns of `with_fields`."""
-    return with_fields(lines).where("date_text IS NOT NULL")
+    return with_fields(lines).where(F.isnotnull("date_text"))
 
 
 def with_event_time(fields: DataFrame, zone: str = UTC) -> DataFrame:
     """Add date_form, event_time and the event_date in `zone`; all are null if date_text is unreadable."""
     parts = {"date_words": log_dates.date_words("date_text"), "zone_text": log_dates.zone_text("date_text")}
-    instant = log_dates.instant("date_text", "date_words", "zone_text")
-    timed = _with_column_once(fields.withColumns(parts), "event_time", instant)
     derived = {
         "date_form": log_dates.date_form("event_time", "date_text", "zone_text"),
         "event_date": log_dates.calendar_date("event_time", "zone_text", zone),
     }
-    return timed.withColumns(derived).drop(*parts)
+    return (
+        fields.withColumns(parts)
+        .transform(with_column_once, "event_time", log_dates.instant("date_text", "date_words", "zone_text"))
+        .withColumns(derived)
+        .drop(*parts)
+    )
 
 
 def with_hosts(fields: DataFrame) -> DataFrame:
     """Add the referrer's host and its ref_class; host is null unless the referrer is a URL."""
-    usual = fields.withColumn("host", referrers.usual_host("referrer"))
-    hosts = _with_column_once(usual, "host", referrers.host("referrer", "host"))
-    return hosts.withColumn("ref_class", referrers.referrer_class("referrer", "host"))
+    return (
+        fields.withColumn("host", referrers.usual_host("referrer"))
+        .transform(with_column_once, "host", referrers.host("referrer", "host"))
+        .withColumn("ref_class", referrers.referrer_class("referrer", "host"))
+    )
 
 
 def distinct_hosts(lines: DataFrame) -> DataFrame:
     """The host and ref_class of the URL referrers in any sound line, once each."""
-    return with_hosts(sound_lines(lines)).select("host", "ref_class").distinct().where("host IS NOT NULL")
+    return with_hosts(sound_lines(lines)).where(F.isnotnull("host")).select("host", "ref_class").distinct()
 
 
 def parse_lines(lines: DataFrame, zone: str = UTC) -> DataFrame:
-    """Every line with its fields, time and status_class, and the reason if it must be rejected."""
-    reason = f"CASE WHEN date_text IS NULL THEN '{NO_MATCH}' WHEN event_time IS NULL THEN '{BAD_DATE}' END"
-    parsed = with_event_time(with_fields(lines), zone)
-    return parsed.withColumns({"status_class": status_class(), "reason": F.expr(reason)})
+    """Every line with its fields and time, and the reason if it must be rejected."""
+    reason = F.when(F.isnull("date_text"), NO_MATCH).when(F.isnull("event_time"), BAD_DATE)
+    return with_event_time(with_fields(lines), zone).withColumn("reason", reason)
 
 
 def parse_selected(lines: DataFrame, months: MonthRange, zone: str = UTC) -> DataFrame:
@@ -86,9 +92,9 @@ def accepted(parsed: DataFrame, months: MonthRange, strict: bool = False) -> Dat
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The parsed lines that cannot be used, unchanged, with the reason."""
-    return parsed.where("reason IS NOT NULL").select("line_id", "file_name", "reason", "raw_line")
+    return parsed.where(F.isnotnull("reason")).select("line_id", "file_name", "reason", "raw_line")
 
 
-def resolutions(lines: DataFrame, months: MonthRange, zone: str = UTC, strict: bool = False) -> DataFrame:
+def resolutions(lines: DataFrame, months: MonthRange, zone: str = UTC) -> DataFrame:
     """The lines of selected files that parse and are dated within `months`; repeated lines all stay."""
-    return accepted(parse_selected(lines, months, zone), months, strict)
+    return accepted(parse_selected(lines, months, zone), months)

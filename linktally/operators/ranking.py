@@ -1,42 +1,61 @@
-"""Ranking counts: the larger count first, then the name in code-point order."""
+"""Ranking counts: the larger count first, then the name in code-point order. No task ever holds a whole group."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linktally.sinks.scratch import checkpointed
+
 TOP_LIMIT = 100
 TOP_THRESHOLD = 100
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
-_HEATS = 256
+_SALTS = 256
 
 
 def most_frequent(name: str, count: str = "n") -> Column:
     """The aggregate that picks the name ranking first."""
-    return F.expr(f"min_by({name}, struct(-{count}, {name}))")
+    return F.min_by(name, F.struct(-F.col(count), name))
 
 
-def _first_places(counts: DataFrame, group: Sequence[str], name: str, limit: int) -> DataFrame:
-    place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY n DESC, {name})")
-    return counts.withColumn("place", place).where(f"place <= {limit}")
+def _first_places(counts: DataFrame, group: list[Column | str], name: str, limit: int) -> DataFrame:
+    in_order = Window.partitionBy(*group).orderBy(F.desc("n"), name)
+    return counts.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= limit)
 
 
 def top_per_group(counts: DataFrame, group: str, name: str, limit: int) -> DataFrame:
     """The first `limit` rows of each group, with their place.
 
-    Spark cuts each task's rows to the limit before the shuffle, so no task sees a whole group. It
-    does so only for small limits; for larger ones, the winners of separate heats meet in a final.
+    Spark cuts each task's rows to the limit before the shuffle. It does so only for small limits; for
+    larger ones the group is salted, and the leaders of all salts are ranked again.
     """
     if limit > int(counts.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        counts = _first_places(counts, [group, f"pmod(xxhash64({name}), {_HEATS})"], name, limit)
+        counts = _first_places(counts, [group, F.pmod(F.xxhash64(name), F.lit(_SALTS))], name, limit)
     return _first_places(counts, [group], name, limit)
 
 
-def ranked_domains(condition: str = "true") -> Column:
-    """The aggregate that lists the rows of `top_per_group` as (domain, n), by place."""
-    entries = f"collect_list(struct(place, domain, n)) FILTER (WHERE {condition})"
-    return F.expr(f"transform(sort_array({entries}), entry -> named_struct('domain', entry.domain, 'n', entry.n))")
+def with_places(counts: DataFrame, group: str, name: str) -> DataFrame:
+    """Every row with its place in its group, however low.
+
+    The rows are sorted in ranges across the cluster. A row's place is its position in its range plus
+    the group's rows in earlier ranges, of which there is one figure per range and group.
+    """
+    order = [F.col(group), F.desc("n"), F.col(name)]
+    positions = {"range": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    ranked = checkpointed(counts.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(positions))
+    up_to_here = Window.partitionBy(group).orderBy("range")
+    shifts = (
+        ranked.groupBy(group, "range")
+        .agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
+        .select(group, "range", (F.sum("size").over(up_to_here) - F.col("last_position")).alias("shift"))
+    )
+    place = F.col("position") + F.col("shift")
+    return ranked.join(shifts, [group, "range"]).select(*counts.columns, place.alias("place"))
+
+
+def ranked_domains() -> Column:
+    """The aggregate that lists the few rows of a group from `top_per_group` as (domain, n), by place."""
+    entries = F.sort_array(F.collect_list(F.struct("place", "domain", "n")))
+    return F.transform(entries, lambda entry: entry.dropFields("place"))
 
 
 def top_domain_lists(counts: DataFrame, threshold: int = TOP_THRESHOLD, limit: int = TOP_LIMIT) -> DataFrame:
@@ -44,26 +63,6 @@ def top_domain_lists(counts: DataFrame, threshold: int = TOP_THRESHOLD, limit: i
 
     The threshold is applied after the cut, so that a period in which no domain passes keeps its row.
     """
+    passing = F.filter(ranked_domains(), lambda entry: entry.n > threshold)
     leaders = top_per_group(counts, "period_start", "domain", limit)
-    return leaders.groupBy("period_start").agg(ranked_domains(f"n > {threshold}").alias("top_domains"))
-
-
-def places_of(chosen: DataFrame, counts: DataFrame, group: str, name: str) -> DataFrame:
-    """The place in its whole group of each of a few chosen (group, name) rows, without sorting the group.
-
-    A row's place is the number of rows with a larger count, read from the group's histogram, plus its
-    place among those with the same count. A histogram is short: counts that add up to N take fewer
-    than sqrt(2 N) different values.
-    """
-    larger = f"sum(tied) OVER (PARTITION BY {group} ORDER BY n DESC) - tied AS larger"
-    histogram = counts.groupBy(group, "n").agg(F.expr("count(*) AS tied")).selectExpr(group, "n", larger)
-    rivals = counts.selectExpr(group, "n", f"{name} AS rival")
-    return (
-        counts.join(chosen, [group, name], "left_semi")
-        .join(rivals, [group, "n"])
-        .where(f"rival <= {name}")
-        .groupBy(group, name, "n")
-        .agg(F.expr("count(*) AS place_in_tie"))
-        .join(histogram, [group, "n"])
-        .selectExpr(group, name, "larger + place_in_tie AS place")
-    )
+    return leaders.groupBy("period_start").agg(passing.alias("top_domains"))

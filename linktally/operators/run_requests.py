@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linktally.functions.file_names import file_month
-from linktally.functions.periods import PERIODS
+from linktally.functions.periods import PERIODS, months_from_to
 from linktally.months import MONTH_PATTERN
 from linktally.operators.counts import count_by
 from linktally.reports import TASKS
@@ -16,53 +16,54 @@ def _typed_month(text: str) -> Column:
     return F.make_date(year, month, F.lit(1))
 
 
+def _or_empty(text: str) -> Column:
+    return F.coalesce(text, F.lit(""))
+
+
 def check_requests(requests: DataFrame) -> DataFrame:
     """Per request, the first problem with its options, or else the options with their defaults filled in.
 
     Unknown task names are no problem; they are listed as ignored_tasks.
     """
-    problem = f"""CASE WHEN coalesce(input_dir, '') = '' THEN 'input_dir'
-                       WHEN coalesce(output_dir, '') = '' THEN 'output_dir'
-                       WHEN first_month IS NULL THEN 'start_month'
-                       WHEN last_month IS NULL THEN 'end_month'
-                       WHEN first_month > last_month THEN 'range'
-                       WHEN period_unit NOT IN {PERIODS} THEN 'period_unit' END"""
+    first_month, last_month = _typed_month("start_month"), _typed_month("end_month")
+    problem = (
+        F.when(_or_empty("input_dir") == "", "input_dir")
+        .when(_or_empty("output_dir") == "", "output_dir")
+        .when(first_month.isNull(), "start_month")
+        .when(last_month.isNull(), "end_month")
+        .when(first_month > last_month, "range")
+        .when(~F.col("period_unit").isin(*PERIODS), "period_unit")
+    )
+    named_tasks, known_tasks = F.array_remove(F.split(_or_empty("tasks"), ","), ""), F.lit(list(TASKS))
     settled = {
-        "first_month": "first_month",
-        "last_month": "last_month",
-        "period_unit": "coalesce(period_unit, 'month')",
-        "run_tasks": f"filter(array{TASKS}, task -> array_contains(named_tasks, task))",
-        "ignored_tasks": f"sort_array(array_except(named_tasks, array{('', *TASKS)}))",
+        "first_month": first_month,
+        "last_month": last_month,
+        "period_unit": F.coalesce("period_unit", F.lit("month")),
+        "run_tasks": F.filter(known_tasks, lambda task: F.array_contains(named_tasks, task)),
+        "ignored_tasks": F.sort_array(F.array_except(named_tasks, known_tasks)),
     }
-    typed = requests.withColumns(
-        {
-            "first_month": _typed_month("start_month"),
-            "last_month": _typed_month("end_month"),
-            "named_tasks": F.expr("split(coalesce(tasks, ''), ',')"),
-        }
-    )
-    return typed.withColumn("problem", F.expr(problem)).selectExpr(
-        "run_id", "problem", *(f"IF(problem IS NULL, {value}, NULL) AS {name}" for name, value in settled.items())
+    return requests.withColumn("problem", problem).select(
+        "run_id", "problem", *(F.when(F.isnull("problem"), value).alias(name) for name, value in settled.items())
     )
 
 
 def month_coverage(checked: DataFrame, listing: DataFrame, lines: DataFrame) -> DataFrame:
     """For each month that a valid request reads: whether its log files are missing, all blank or ok."""
-    files = listing.join(count_by(lines, "file_name"), "file_name", "left")
-    stock = files.groupBy(file_month().alias("file_month")).agg(
-        F.expr("count(*) AS n_files"), F.expr("count_if(n IS NULL) AS n_blank_files"), F.expr("sum(n) AS n_lines")
+    stock = (
+        listing.join(count_by(lines, "file_name"), "file_name", "left")
+        .groupBy(file_month())
+        .agg(
+            F.count("*").alias("n_files"),
+            F.count_if(F.isnull("n")).alias("n_blank_files"),
+            F.sum("n").alias("n_lines"),
+        )
     )
-    months_read = "sequence(add_months(first_month, -1), add_months(last_month, 1), INTERVAL 1 MONTH)"
-    needed = checked.where("problem IS NULL").selectExpr("run_id", f"explode({months_read}) AS file_month")
+    months_read = months_from_to(F.add_months("first_month", -1), F.add_months("last_month", 1))
+    coverage = F.when(F.col("n_files") == 0, "missing").when(F.col("n_lines") == 0, "blank").otherwise("ok")
     return (
-        needed.join(stock, "file_month", "left")
+        checked.where(F.isnull("problem"))
+        .select("run_id", months_read.alias("file_month"))
+        .join(stock, "file_month", "left")
         .fillna(0)
-        .selectExpr(
-            "run_id",
-            "file_month",
-            "n_files",
-            "n_blank_files",
-            "n_lines",
-            "CASE WHEN n_files = 0 THEN 'missing' WHEN n_lines = 0 THEN 'blank' ELSE 'ok' END AS coverage",
-        )
+        .select("run_id", "file_month", "n_files", "n_blank_files", "n_lines", coverage.alias("coverage"))
     )

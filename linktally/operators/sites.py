@@ -9,27 +9,34 @@ from linktally.functions.dois import publisher_prefix
 from linktally.functions.periods import PERIODS, enclosing_periods, mixed_period_label, period_start
 from linktally.functions.referrers import KINDS, is_web
 from linktally.functions.statuses import is_not_found
-from linktally.operators.counts import count_by, merged_sightings, sum_by
+from linktally.operators.counts import count_by, merged_sightings, sum_by, sum_if
 from linktally.operators.ranking import most_frequent
 from linktally.sinks.scratch import checkpointed
 
+_DRILLDOWN_LEVELS = ["domain_name", "domain", "full_domain"]
+
 
 def kind_shares(monthly_hosts: DataFrame) -> DataFrame:
     """For each month and every kind of referrer, even an absent one: its count and share."""
-    per_kind = ", ".join(f"'{kind}', sum(IF(kind = '{kind}', n, 0))" for kind in KINDS)
-    months = monthly_hosts.groupBy("period_start").agg(F.expr(f"map({per_kind}) AS counts"), F.expr("sum(n) AS total"))
-    kinds = months.selectExpr("period_start", "explode(counts) AS (kind, n)", "total")
-    return kinds.selectExpr("period_start", "kind", "n", "n / total AS share")
+    per_kind = (sum_if(F.col("kind") == kind).alias(kind) for kind in KINDS)
+    return (
+        monthly_hosts.groupBy("period_start")
+        .agg(F.sum("n").alias("total"), *per_kind)
+        .unpivot(["period_start", "total"], list(KINDS), "kind", "n")
+        .select("period_start", "kind", "n", (F.col("n") / F.col("total")).alias("share"))
+    )
 
 
 def unknown_endings(host_sightings: DataFrame) -> DataFrame:
     """The last labels of web hosts that match no suffix, with their use and their leading host."""
-    unknown = host_sightings.where(is_web()).where("etld = ''")
-    hosts = unknown.groupBy(F.expr("domain_name AS ending"), "full_domain").agg(*merged_sightings())
-    endings = hosts.groupBy("ending").agg(
-        *merged_sightings(), F.expr("count(*) AS n_hosts"), most_frequent("full_domain").alias("top_host")
+    return (
+        host_sightings.where(is_web() & (F.col("etld") == ""))
+        .groupBy(F.col("domain_name").alias("ending"), "full_domain")
+        .agg(*merged_sightings())
+        .groupBy("ending")
+        .agg(*merged_sightings(), F.count("*").alias("n_hosts"), most_frequent("full_domain").alias("top_host"))
+        .select("ending", "n", "n_hosts", "first_seen", "last_seen", "top_host")
     )
-    return endings.select("ending", "n", "n_hosts", "first_seen", "last_seen", "top_host")
 
 
 def drilldown(monthly_hosts: DataFrame) -> DataFrame:
@@ -37,18 +44,19 @@ def drilldown(monthly_hosts: DataFrame) -> DataFrame:
 
     Parents are joined rather than summed over a window, because one name may hold most of the hosts.
     """
-    path = ["event_year", "domain_name", "domain", "full_domain"]
-    nodes = checkpointed(sum_by(monthly_hosts.where(is_web()), F.expr("year(period_start) AS event_year"), *path[1:]))
+    year = F.year("period_start").alias("event_year")
+    nodes = checkpointed(sum_by(monthly_hosts.where(is_web()), year, *_DRILLDOWN_LEVELS))
     levels = []
     for depth in (3, 2, 1):
-        parents = sum_by(nodes, *path[:depth])
-        level = nodes.join(parents.withColumnRenamed("n", "parent_n"), path[:depth]).selectExpr(
+        parent_key = ["event_year", *_DRILLDOWN_LEVELS[: depth - 1]]
+        parents = sum_by(nodes, *parent_key)
+        level = nodes.join(parents.withColumnRenamed("n", "parent_n"), parent_key).select(
             "event_year",
-            f"{depth} AS depth",
-            *path[1 : depth + 1],
-            *(f"'' AS {name}" for name in path[depth + 1 :]),
+            F.lit(depth).alias("depth"),
+            *_DRILLDOWN_LEVELS[:depth],
+            *(F.lit("").alias(name) for name in _DRILLDOWN_LEVELS[depth:]),
             "n",
-            "n / parent_n AS share",
+            (F.col("n") / F.col("parent_n")).alias("share"),
         )
         levels.append(level)
         nodes = parents
@@ -70,22 +78,23 @@ def prefix_counts(referrals: DataFrame) -> DataFrame:
 
 
 def _with_doi_counts(per_doi: DataFrame, *keys: str) -> DataFrame:
-    return per_doi.groupBy(*keys).agg(F.expr("sum(n) AS n"), F.expr("count(*) AS n_dois"))
+    return per_doi.groupBy(*keys).agg(F.sum("n").alias("n"), F.count("*").alias("n_dois"))
 
 
 def broken_links(referrals: DataFrame) -> DataFrame:
     """The sites that send readers to DOIs that do not exist, with the DOI each gets wrong most often."""
+    # All of a site's working links share one row, under a null DOI.
     bad_doi = F.when(is_not_found(), F.col("doi")).alias("bad_doi")
-    outcomes = count_by(referrals.where(is_web()), "domain", bad_doi)
-    domains = (
-        outcomes.withColumn("n_bad", F.expr("IF(bad_doi IS NULL, 0, n)"))
+    return (
+        count_by(referrals.where(is_web()), "domain", bad_doi)
+        .withColumn("n_bad", F.when(F.isnull("bad_doi"), 0).otherwise(F.col("n")))
         .groupBy("domain")
         .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("sum(n_bad) AS n_not_found"),
-            F.expr("sum(n_bad) / sum(n) AS rate"),
-            F.expr("count(bad_doi) AS n_bad_dois"),
+            F.sum("n").alias("n"),
+            F.sum("n_bad").alias("n_not_found"),
+            (F.sum("n_bad") / F.sum("n")).alias("rate"),
+            F.count("bad_doi").alias("n_bad_dois"),
             most_frequent("bad_doi", "n_bad").alias("worst_doi"),
         )
+        .where(F.col("n_not_found") > 0)
     )
-    return domains.where("n_not_found > 0")

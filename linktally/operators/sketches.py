@@ -16,38 +16,41 @@ _QUANTILE_ACCURACY = 20_000
 # A frequent-items sketch with m slots is off by at most this many times N / m.
 _FREQUENT_ITEMS_ERROR = 3.5
 _SKETCHES_PER_MERGE = 256
+# No field of a log line can hold a line feed.
+_PAIR_SEPARATOR = "\n"
 
 
 def _distinct_sketch(name: str) -> Column:
     # The sketch would skip empty strings, so it is given their hashes.
-    return F.expr(f"hll_sketch_agg(xxhash64({name}), {_HLL_BITS}) AS sketch")
+    return F.hll_sketch_agg(F.xxhash64(name), _HLL_BITS).alias("sketch")
 
 
-def _estimate_sql(name: str) -> str:
-    return f"least(greatest(hll_sketch_estimate(sketch), 1), n) AS {name}"
+def _distinct_estimate() -> Column:
+    """The estimate of a row's sketch, kept between 1 and the row's exact count n."""
+    return F.least(F.greatest(F.hll_sketch_estimate("sketch"), F.lit(1)), "n")
 
 
 def distinct_dois(referrals: DataFrame) -> DataFrame:
     """Per domain and month: the exact count and an estimate of the distinct DOIs."""
-    sketches = referrals.groupBy("domain", period_start()).agg(F.expr("count(*) AS n"), _distinct_sketch("doi"))
-    return sketches.selectExpr("domain", "period_start", "n", _estimate_sql("est_dois"))
+    sketches = referrals.groupBy("domain", period_start()).agg(F.count("*").alias("n"), _distinct_sketch("doi"))
+    return sketches.select("domain", "period_start", "n", _distinct_estimate().alias("est_dois"))
 
 
 def audience_summaries(resolutions: DataFrame) -> DataFrame:
     """Per DOI and month: the exact count and a sketch of the clients, which holds no addresses."""
-    return resolutions.groupBy("doi", period_start()).agg(F.expr("count(*) AS n"), _distinct_sketch("client"))
+    return resolutions.groupBy("doi", period_start()).agg(F.count("*").alias("n"), _distinct_sketch("client"))
 
 
 def audiences(summaries: DataFrame) -> DataFrame:
     """Each DOI's estimated distinct clients per month, year and whole range, from `audience_summaries` alone."""
-    months = summaries.selectExpr("doi", "'month' AS period_unit", "period_start AS unit_start", "n", "sketch")
+    months = summaries.withColumnRenamed("period_start", "unit_start").withColumn("period_unit", F.lit("month"))
     longer = (
         summaries.select("doi", enclosing_periods(["year"], "period_start"), "n", "sketch")
         .groupBy("doi", "period_unit", "unit_start")
-        .agg(F.expr("sum(n) AS n"), F.expr("hll_union_agg(sketch) AS sketch"))
+        .agg(F.sum("n").alias("n"), F.hll_union_agg("sketch").alias("sketch"))
     )
     return months.unionByName(longer).select(
-        "doi", "period_unit", mixed_period_label(), "n", F.expr(_estimate_sql("est_clients"))
+        "doi", "period_unit", mixed_period_label(), "n", _distinct_estimate().alias("est_clients")
     )
 
 
@@ -57,33 +60,36 @@ def heavy_pairs(referrals: DataFrame, share: float = 0.001) -> DataFrame:
     The sketch is sized to be off by less than a quarter of the share, and pairs are reported from three
     quarters of it. The tasks' sketches are merged in two levels, so no task merges them all.
     """
-    slots = 2 ** math.ceil(math.log2(4 * _FREQUENT_ITEMS_ERROR / share))
-    pairs = referrals.selectExpr(
-        f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS merge_group", r"doi || '\n' || domain AS pair"
-    )
-    partial = pairs.groupBy("merge_group").agg(
-        F.expr(f"approx_top_k_accumulate(pair, {slots}) AS sketch"), F.expr("count(*) AS n")
-    )
-    # Grouping by a constant gives no row for no input; Spark fails when asked to merge zero sketches.
-    whole = partial.groupBy(F.lit(True)).agg(
-        F.expr(f"approx_top_k_combine(sketch, {slots}) AS sketch"), F.expr("sum(n) AS n_total")
-    )
-    leaders = whole.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS (pair, est_n)", "n_total")
-    return leaders.where(f"est_n >= {0.75 * share}D * n_total").selectExpr(
-        r"substring_index(pair, '\n', 1) AS doi", r"substring_index(pair, '\n', -1) AS domain", "est_n", "n_total"
+    slots = F.lit(2 ** math.ceil(math.log2(4 * _FREQUENT_ITEMS_ERROR / share)))
+    most_reported = F.lit(math.ceil(2 / share))
+    accumulated = F.call_function("approx_top_k_accumulate", F.concat_ws(_PAIR_SEPARATOR, "doi", "domain"), slots)
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), slots)
+    leaders = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported))
+    return (
+        referrals.withColumn("merge_group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("merge_group")
+        .agg(accumulated.alias("sketch"), F.count("*").alias("n"))
+        # Grouping by a constant gives no row for no input; Spark fails when asked to merge zero sketches.
+        .groupBy(F.lit(True))
+        .agg(combined.alias("sketch"), F.sum("n").alias("n_total"))
+        .select(leaders.alias("pair", "est_n"), "n_total")
+        .where(F.col("est_n") >= 0.75 * share * F.col("n_total"))
+        .select(
+            F.substring_index("pair", _PAIR_SEPARATOR, 1).alias("doi"),
+            F.substring_index("pair", _PAIR_SEPARATOR, -1).alias("domain"),
+            "est_n",
+            "n_total",
+        )
     )
 
 
 def popularity_quantiles(resolutions: DataFrame) -> DataFrame:
     """Per month: how many DOIs were resolved, and how often a typical, a popular and the top one was."""
-    months = (
+    quantiles = F.percentile_approx("n", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    named = (F.col("quantiles")[index].alias(name) for index, name in enumerate(_QUANTILES))
+    return (
         count_by(resolutions, period_start(), "doi")
         .groupBy("period_start")
-        .agg(
-            F.expr("count(*) AS n_dois"),
-            F.expr("max(n) AS n_max"),
-            F.percentile_approx("n", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
-        )
+        .agg(F.count("*").alias("n_dois"), F.max("n").alias("n_max"), quantiles.alias("quantiles"))
+        .select("period_start", "n_dois", "n_max", *named)
     )
-    named = (f"quantiles[{index}] AS {name}" for index, name in enumerate(_QUANTILES))
-    return months.selectExpr("period_start", "n_dois", "n_max", *named)

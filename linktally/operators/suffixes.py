@@ -5,9 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linktally.functions.referrers import IP_ADDRESS, MALFORMED, WEB, is_web
-from linktally.operators.counts import sightings
-from linktally.operators.parsing import with_hosts
+from linktally.functions import host_names
+from linktally.functions.host_names import labels, last_labels, without_final_dots
+from linktally.functions.referrers import is_web
+from linktally.operators.counts import sightings, sum_by
+from linktally.operators.lookups import BYTES_PER_ROW, MAX_BROADCAST_BYTES, join_lookup
+from linktally.operators.parsing import with_column_once, with_hosts
 
 SITE_COLUMNS = ("kind", "subdomain", "domain_name", "etld", "domain", "full_domain")
 HOST_KEY = ("full_domain", "domain", "domain_name")
@@ -15,30 +18,30 @@ HOST_KEY = ("full_domain", "domain", "domain_name")
 # Rule file syntax: the marks that open a comment and an exception, and the label that matches any label.
 _COMMENT, _EXCEPTION, _WILDCARD = "//", "!", "*"
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-_BYTES_PER_ROW = 48
 
-
-def _with_tails(rows: DataFrame, name: str, longest: str) -> DataFrame:
-    """One row per tail of the dotted `name`, from one label up to `longest` labels."""
-    lengths = rows.withColumn("tail_labels", F.expr(f"explode(sequence(1, {longest}))"))
-    return lengths.withColumn("tail", F.expr(f"substring_index({name}, '.', -tail_labels)"))
+def _with_tails(rows: DataFrame, name: str, longest: Column) -> DataFrame:
+    """One row per tail of the dotted `name`, from one label up to `longest` labels: tail and tail_labels."""
+    lengths = rows.withColumn("tail_labels", F.explode(F.sequence(F.lit(1), longest)))
+    return lengths.withColumn("tail", last_labels(name, F.col("tail_labels")))
 
 
 def parse_rules(rule_lines: DataFrame) -> DataFrame:
     """The rules among the raw lines of a suffix list: rule, n_labels and is_exception."""
-    rules = rule_lines.where(f"NOT startswith(raw_line, '{_COMMENT}')").selectExpr(
-        f"trim(TRAILING '.' FROM regexp_replace(raw_line, '^{_EXCEPTION}', '')) AS rule",
-        f"startswith(raw_line, '{_EXCEPTION}') AS is_exception",
+    line = F.col("raw_line")
+    rule = F.rtrim(F.regexp_replace(line, f"^{_EXCEPTION}", ""), F.lit("."))
+    return rule_lines.where(~line.startswith(_COMMENT) & (rule != "")).select(
+        rule.alias("rule"), F.size(labels(rule)).alias("n_labels"), line.startswith(_EXCEPTION).alias("is_exception")
     )
-    return rules.where("rule != ''").selectExpr("*", "size(split(rule, '[.]')) AS n_labels")
 
 
 def suffix_set(rules: DataFrame) -> DataFrame:
     """Every tail of every rule that is no exception: suffix, n_labels and whether it is a whole rule."""
-    tails = _with_tails(rules.where("NOT is_exception"), "rule", "n_labels")
-    suffixes = tails.groupBy("tail", "tail_labels").agg(F.expr("bool_or(tail_labels = n_labels)"))
-    return suffixes.toDF("suffix", "n_labels", "is_rule")
+    return (
+        _with_tails(rules.where(~F.col("is_exception")), "rule", F.col("n_labels"))
+        .groupBy("tail", "tail_labels")
+        .agg(F.bool_or(F.col("tail_labels") == F.col("n_labels")))
+        .toDF("suffix", "n_labels", "is_rule")
+    )
 
 
 @dataclass(frozen=True)
@@ -60,11 +63,10 @@ class SuffixList:
     ) -> "SuffixList":
         """Measure the list given as raw lines."""
         rules = parse_rules(rule_lines)
-        depth, tail_bytes = rules.selectExpr(
-            "coalesce(max(n_labels), 1)", f"coalesce(sum(n_labels * (octet_length(rule) + {_BYTES_PER_ROW}L)), 0)"
-        ).first()
-        is_small = tail_bytes <= max_broadcast_bytes
-        return cls(rules.coalesce(1) if is_small else rules, depth, is_small, clip_unknown)
+        tail_bytes = F.col("n_labels").cast("bigint") * (F.octet_length("rule") + BYTES_PER_ROW)
+        depth, size = rules.agg(F.max("n_labels"), F.sum(tail_bytes)).first()
+        is_small = (size or 0) <= max_broadcast_bytes
+        return cls(rules.coalesce(1) if is_small else rules, depth or 1, is_small, clip_unknown)
 
     def with_sites(self, resolutions: DataFrame) -> DataFrame:
         """Turn resolutions into referrals by adding host, ref_class and the `SITE_COLUMNS`."""
@@ -84,28 +86,24 @@ class SuffixList:
         Rows without a usable host carry their kind as the domain name. A domain always holds a dot,
         even where the suffix after it is empty.
         """
-        rest = f"left(host, length(host) - IF(etld = '', {int(self.clip_unknown)}, length(etld) + 1))"
-        kind = rf"""CASE WHEN host IS NULL THEN ref_class
-                        WHEN host = '' OR (ending < 'a' AND ending RLIKE r'^[0-9]+\z') THEN '{IP_ADDRESS}'
-                        WHEN host = etld OR labels = '' OR (rest != '' AND rest_labels = '') THEN '{MALFORMED}'
-                        ELSE '{WEB}' END"""
+        web = is_web()
+        parts = {
+            "subdomain": F.when(web, host_names.without_last_label("rest")).otherwise(""),
+            "domain_name": F.when(web, host_names.last_label("rest")).otherwise(F.col("kind")),
+            "etld": F.when(web, F.col("etld")).otherwise(""),
+        }
+        joined = {
+            "domain": F.concat_ws(".", "domain_name", "etld"),
+            "full_domain": F.concat_ws(".", F.nullif("subdomain", F.lit("")), "domain_name", "etld"),
+        }
         return (
             self._with_longest_suffix(hosts)
-            .selectExpr("*", f"{rest} AS rest", "substring_index(labels, '.', -1) AS ending")
-            .selectExpr("*", f"{_without_final_dots_sql('rest')} AS rest_labels")
-            .selectExpr("*", f"{kind} AS kind", "substring_index(rest_labels, '.', -1) AS name")
-            .selectExpr(
-                *hosts.columns,
-                "kind",
-                f"IF(kind = '{WEB}', left(rest_labels, length(rest_labels) - length(name) - 1), '') AS subdomain",
-                f"IF(kind = '{WEB}', name, kind) AS domain_name",
-                f"IF(kind = '{WEB}', etld, '') AS etld",
-            )
-            .selectExpr(
-                "*",
-                "concat_ws('.', domain_name, etld) AS domain",
-                "concat_ws('.', nullif(subdomain, ''), domain_name, etld) AS full_domain",
-            )
+            .withColumn("rest", host_names.before_suffix("host", "etld", self.clip_unknown))
+            .transform(with_column_once, "kind", F.coalesce(host_names.host_kind("host", "etld", "rest"), "ref_class"))
+            .withColumn("rest", without_final_dots("rest"))
+            .withColumns(parts)
+            .withColumns(joined)
+            .drop("rest", "etld_labels")
         )
 
     def strict_domains(self, sites: DataFrame) -> DataFrame:
@@ -114,45 +112,53 @@ class SuffixList:
         This is the public suffix algorithm, under which a rule's tails are no rules. It is defined
         only for web hosts without empty labels, and gives null for a host that is itself a suffix.
         """
-        hosts = sites.where(is_web()).where("NOT contains('.' || host || '.', '..')")
-        hosts = hosts.selectExpr("host", "domain", "size(split(host, '[.]')) AS host_labels")
-        stars = F.expr(f"transform(split(rule, '[.]'), label -> label = '{_WILDCARD}') AS stars")
-        shapes = self.rules.select(F.col("n_labels").alias("tail_labels"), stars).distinct()
-        starred_tail = f"zip_with(split(tail, '[.]'), stars, (label, star) -> IF(star, '{_WILDCARD}', label))"
-        suffix_labels = """coalesce(max(tail_labels) FILTER (WHERE is_exception) - 1,
-                                    max(tail_labels) FILTER (WHERE NOT is_exception), 1)"""
-        strict_domain = "IF(host_labels > suffix_labels, substring_index(host, '.', -suffix_labels - 1), NULL)"
+        has_empty_label = F.concat(F.lit("."), "host", F.lit(".")).contains("..")
+        hosts = sites.where(is_web() & ~has_empty_label).select("host", "domain")
+        longest_exception = F.max(F.when(F.col("is_exception"), F.col("tail_labels")))
+        longest_rule = F.max(F.when(~F.col("is_exception"), F.col("tail_labels")))
+        domain_labels = F.coalesce(longest_exception, longest_rule + 1, F.lit(2))
+        strict_domain = F.when(F.size(labels("host")) >= domain_labels, last_labels("host", domain_labels))
+        return self._with_matching_rules(hosts).groupBy("host", "domain").agg(strict_domain.alias("strict_domain"))
+
+    def _with_matching_rules(self, hosts: DataFrame) -> DataFrame:
+        """Each host's tails, with is_exception set where a rule matches the tail.
+
+        A tail is rewritten once for each placing of wildcards that the list uses, which turns matching
+        into a join on equal texts.
+        """
+        stars = F.transform(labels("rule"), lambda label: label == _WILDCARD)
+        placings = self.rules.select(F.col("n_labels").alias("tail_labels"), stars.alias("stars")).distinct()
+        starred = F.zip_with(labels("tail"), "stars", lambda label, star: F.when(star, _WILDCARD).otherwise(label))
         return (
-            _with_tails(hosts, "host", f"least(host_labels, {self.depth})")
-            .join(self._lookup(shapes), "tail_labels", "left")
-            .withColumn("rule", F.expr(f"array_join({starred_tail}, '.')"))
-            .join(self._lookup(self.rules.select("rule", "is_exception").distinct()), "rule", "left")
-            .groupBy("host", "domain", "host_labels")
-            .agg(F.expr(f"{suffix_labels} AS suffix_labels"))
-            .selectExpr("host", "domain", f"{strict_domain} AS strict_domain")
+            _with_tails(hosts, "host", F.least(F.size(labels("host")), F.lit(self.depth)))
+            .transform(self._look_up, placings, "tail_labels")
+            .withColumn("rule", F.array_join(starred, "."))
+            .transform(self._look_up, self.rules.select("rule", "is_exception").distinct(), "rule")
         )
 
-    def _lookup(self, derived_from_rules: DataFrame) -> DataFrame:
-        return F.broadcast(derived_from_rules) if self.is_small else derived_from_rules
-
     def _with_longest_suffix(self, hosts: DataFrame) -> DataFrame:
-        """Add labels, the host without final dots, and etld, their longest tail in the suffix set.
+        """Add etld, the host's longest tail in the suffix set, and etld_labels, its length.
 
         The set holds every tail of its members, so the length can be found by bisection: rules of up
         to seven labels take three joins, and no row is multiplied.
         """
-        suffixes = self._lookup(suffix_set(self.rules).select("suffix"))
-        rows = hosts.selectExpr("*", f"{_without_final_dots_sql('host')} AS labels", "'' AS etld", "0 AS etld_labels")
+        known = suffix_set(self.rules).drop("is_rule")
+        longer = {
+            "etld": F.when(F.isnotnull("n_labels"), F.col("suffix")).otherwise(F.col("etld")),
+            "etld_labels": F.coalesce("n_labels", "etld_labels"),
+        }
+        rows = hosts.withColumns({"trimmed": without_final_dots("host"), "etld": F.lit(""), "etld_labels": F.lit(0)})
         for power in reversed(range(self.depth.bit_length())):
-            tried = f"(etld_labels + {2**power})"
-            rows = rows.join(suffixes, F.expr(f"suffix = substring_index(labels, '.', -{tried})"), "left").selectExpr(
-                "* EXCEPT (suffix, etld, etld_labels)",
-                "coalesce(suffix, etld) AS etld",
-                f"IF(suffix IS NULL, etld_labels, {tried}) AS etld_labels",
-            )
-        return rows
-
-
-def _without_final_dots_sql(name: str) -> str:
-    # Trimming by a set of characters is slow, and few hosts need it.
-    return f"IF(endswith({name}, '.'), trim(TRAILING '.' FROM {name}), {name})"
+            tried = rows.withColumn("suffix", last_labels("trimmed", F.col("etld_labels") + 2**power))
+            rows = self._look_up(tried, known, "suffix").withColumns(longer).drop("suffix", "n_labels")
+        return rows.drop("trimmed")
+
+    def _look_up(self, rows: DataFrame, derived_from_rules: DataFrame, key: str) -> DataFrame:
+        return join_lookup(rows, derived_from_rules, [key], "left", self.is_small)
+
+
+def domain_moves(host_counts: DataFrame, old: SuffixList, new: SuffixList, *keys: str) -> DataFrame:
+    """Per `keys`, how many referrals have an old_domain under one list and another new_domain under the other."""
+    under_old = old.split(host_counts).select(*host_counts.columns, F.col("domain").alias("old_domain"))
+    moved = new.split(under_old).where(F.col("old_domain") != F.col("domain"))
+    return sum_by(moved, *keys, "old_domain", F.col("domain").alias("new_domain"))

@@ -4,78 +4,101 @@
 so a partition is never longer than the calendar.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linktally.functions.periods import months_from_to
 from linktally.functions.referrers import is_web
 from linktally.functions.statuses import is_not_found
 from linktally.months import MonthRange
-from linktally.operators.counts import sum_by
-from linktally.operators.ranking import TOP_LIMIT, places_of, top_per_group
+from linktally.operators.counts import sum_by, sum_if
+from linktally.operators.ranking import TOP_LIMIT, with_places
 from linktally.sinks.scratch import checkpointed
 
-_ALONG_DOMAIN = "(PARTITION BY domain ORDER BY period_start)"
+_TREND_DAYS = 7
 
 
 def rank_moves(monthly_hosts: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
     """Each month's leading sites, with the place each had the month before, however low."""
     counts = checkpointed(sum_by(monthly_hosts.where(is_web()), "period_start", "domain"))
-    leaders = top_per_group(counts, "period_start", "domain", limit)
-    month_before = leaders.selectExpr("add_months(period_start, -1) AS period_start", "domain")
-    previous = places_of(month_before, counts, "period_start", "domain").selectExpr(
-        "add_months(period_start, 1) AS period_start", "domain", "place AS previous_place"
+    places = with_places(counts, "period_start", "domain")
+    month_before = places.select(
+        F.add_months("period_start", 1).alias("period_start"), "domain", F.col("place").alias("previous_place")
     )
-    return leaders.join(previous, ["period_start", "domain"], "left").selectExpr(
-        "period_start",
-        "domain",
-        "n",
-        "bigint(place) AS place",
-        "previous_place",
-        "previous_place - place AS places_gained",
-        f"coalesce(previous_place > {limit}, true) AS is_entrant",
+    previous = F.col("previous_place")
+    return (
+        places.where(F.col("place") <= limit)
+        .join(month_before, ["period_start", "domain"], "left")
+        .withColumns({"places_gained": previous - F.col("place"), "is_entrant": previous.isNull() | (previous > limit)})
     )
 
 
 def monthly_series(monthly_hosts: DataFrame, months: MonthRange) -> DataFrame:
     """Each domain's counts from its first month to the end of the range, without gaps."""
-    active = sum_by(monthly_hosts, "domain", "period_start").withColumn("last_month", months.last_month())
-    stretches = active.selectExpr(
-        "domain",
-        "period_start AS active_month",
-        "n",
-        f"coalesce(add_months(lead(period_start) OVER {_ALONG_DOMAIN}, -1), last_month) AS quiet_until",
-    )
-    filled = stretches.selectExpr("*", "explode(sequence(active_month, quiet_until, INTERVAL 1 MONTH)) AS period_start")
-    return filled.selectExpr("domain", "period_start", "IF(period_start = active_month, n, 0) AS n").selectExpr(
-        "*",
-        f"n - lag(n) OVER {_ALONG_DOMAIN} AS n_change",
-        f"lag(n, 12) OVER {_ALONG_DOMAIN} AS n_year_before",
-        f"sum(n) OVER {_ALONG_DOMAIN} AS n_to_date",
+    along_domain = Window.partitionBy("domain").orderBy("period_start")
+    quiet_until = F.coalesce(F.add_months(F.lead("period_start").over(along_domain), -1), months.last_month())
+    n_or_zero = F.when(F.col("month") == F.col("period_start"), F.col("n")).otherwise(0)
+    comparisons = {
+        "n_change": F.col("n") - F.lag("n").over(along_domain),
+        "n_year_before": F.lag("n", 12).over(along_domain),
+        "n_to_date": F.sum("n").over(along_domain),
+    }
+    return (
+        sum_by(monthly_hosts, "domain", "period_start")
+        .withColumn("quiet_until", quiet_until)
+        .withColumn("month", months_from_to("period_start", "quiet_until"))
+        .select("domain", F.col("month").alias("period_start"), n_or_zero.alias("n"))
+        .withColumns(comparisons)
     )
 
 
 def turnover(monthly_hosts: DataFrame, months: MonthRange) -> DataFrame:
     """Per month, the number of sites that are active, new, kept, back again and lost."""
-    active = monthly_hosts.where(is_web()).select("domain", "period_start").distinct()
-    gaps = active.withColumn("gap", F.expr(f"months_between(period_start, lag(period_start) OVER {_ALONG_DOMAIN})"))
-    figures = gaps.groupBy("period_start").agg(
-        F.expr("count(*) AS n_active"),
-        F.expr("count_if(gap IS NULL) AS n_new"),
-        F.expr("count_if(gap = 1) AS n_kept"),
-        F.expr("count_if(gap > 1) AS n_back"),
+    previous_month = F.lag("period_start").over(Window.partitionBy("domain").orderBy("period_start"))
+    gap = F.col("gap")
+    figures = (
+        monthly_hosts.where(is_web())
+        .select("domain", "period_start")
+        .distinct()
+        .withColumn("gap", F.months_between("period_start", previous_month))
+        .groupBy("period_start")
+        .agg(
+            F.count("*").alias("n_active"),
+            F.count_if(gap.isNull()).alias("n_new"),
+            F.count_if(gap == 1).alias("n_kept"),
+            F.count_if(gap > 1).alias("n_back"),
+        )
+    )
+    one_row_per_month = Window.orderBy("period_start")
+    return (
+        months.every_month(monthly_hosts.sparkSession, "period_start")
+        .join(figures, "period_start", "left")
+        .fillna(0)
+        .withColumn("n_lost", F.lag("n_active", 1, 0).over(one_row_per_month) - F.col("n_kept"))
     )
-    calendar = months.every_month(monthly_hosts.sparkSession, "period_start").join(figures, "period_start", "left")
-    return calendar.fillna(0).withColumn("n_lost", F.expr("lag(n_active, 1, 0) OVER (ORDER BY period_start) - n_kept"))
 
 
 def not_found_rates(resolutions: DataFrame, months: MonthRange) -> DataFrame:
-    """For every day, the share of requests for DOIs that do not exist, alone and over the last seven days."""
-    n_not_found = F.count_if(is_not_found()).alias("n_not_found")
-    days = resolutions.groupBy("event_date").agg(F.expr("count(*) AS n"), n_not_found)
-    calendar = months.every_day(resolutions.sparkSession, "event_date").join(days, "event_date", "left")
-    week = "(ORDER BY event_date ROWS 6 PRECEDING)"
-    return calendar.fillna(0).selectExpr(
-        "*",
-        "try_divide(n_not_found, n) AS rate",
-        f"try_divide(sum(n_not_found) OVER {week}, sum(n) OVER {week}) AS rate_week",
+    """For every day, the share of requests for DOIs that do not exist, alone and over the last seven days.
+
+    Each day's counts are handed on to the six days after it, so one aggregation gives day and week.
+    """
+    same_day = F.col("days_ago") == 0
+    rates = (
+        resolutions.groupBy("event_date")
+        .agg(F.count("*").alias("n"), F.count_if(is_not_found()).alias("n_not_found"))
+        .withColumn("days_ago", F.explode(F.lit(list(range(_TREND_DAYS)))))
+        .withColumn("event_date", F.date_add("event_date", "days_ago"))
+        .groupBy("event_date")
+        .agg(
+            sum_if(same_day).alias("n"),
+            sum_if(same_day, "n_not_found").alias("n_not_found"),
+            (F.sum("n_not_found") / F.sum("n")).alias("rate_week"),
+        )
+    )
+    return (
+        months.every_day(resolutions.sparkSession, "event_date")
+        .join(rates, "event_date", "left")
+        .fillna(0, ["n", "n_not_found"])
+        .select("event_date", "n", "n_not_found", F.try_divide("n_not_found", "n").alias("rate"), "rate_week")
     )

@@ -3,21 +3,24 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linktally.jobs.line_tables import open_resolution_table, store_resolutions
+from linktally.jobs.table_reports import publish_from_table
 from linktally.months import MonthRange
 from linktally.operators.counts import count_by
 from linktally.operators.ranking import TOP_LIMIT, TOP_THRESHOLD
-from linktally.operators.suffixes import HOST_KEY, SITE_COLUMNS
 from linktally.plans import REPORTING_RANGE
 from linktally.reports import (
     LIST_TASK,
+    TASKS,
     PeriodCounts,
     RangeTotals,
     Report,
     TopDomains,
     needs_sites,
     reports_for,
-    summary_period,
+    summarize,
 )
 from linktally.session import map_concurrently
 from linktally.sinks.report_folders import ReportFolders
@@ -25,15 +28,13 @@ from linktally.sinks.scratch import checkpointed, new_folder
 from linktally.sources.archive import Archive
 
 
-def _compute(archive: Archive, report: Report, months: MonthRange) -> DataFrame:
-    if all(key in SITE_COLUMNS for key in report.keys):
-        return report.compute(archive.host_sightings(months, *summary_period([report])))
-    return report.compute_directly(archive.referrals(months) if needs_sites([report]) else archive.resolutions(months))
+def _summary(archive: Archive, reports: list[Report], months: MonthRange) -> DataFrame:
+    return summarize(archive.resolutions(months), reports, archive.suffixes() if needs_sites(reports) else None)
 
 
 def _publish(archive: Archive, report: Report, months: MonthRange, output_dir: str | None) -> DataFrame:
     folders = ReportFolders(archive.spark, output_dir or new_folder(archive.spark, "reports"))
-    folders.write(report, _compute(archive, report, months))
+    folders.write(report, report.compute(_summary(archive, [report], months)))
     return folders.read(report)
 
 
@@ -155,18 +156,35 @@ def domain_lists(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, output_dir: str | None = None
 ) -> DataFrame:
     """The three look-up lists: names, domains with their name, and hosts with their name."""
-    hosts = checkpointed(Archive(spark, archive_dir).host_sightings(months).select(*HOST_KEY))
+    reports = reports_for([LIST_TASK])
+    hosts = checkpointed(_summary(Archive(spark, archive_dir), reports, months))
     folders = ReportFolders(spark, output_dir or new_folder(spark, "reports"))
 
     def publish(report: Report) -> DataFrame:
         folders.write(report, report.compute(hosts))
-        entries = folders.read(report)
-        return entries.selectExpr(f"'{report.folder}' AS list_name", f"{report.keys[0]} AS entry", "domain_name")
+        entry = F.col(report.keys[0]).alias("entry")
+        return folders.read(report).select(F.lit(report.folder).alias("list_name"), entry, "domain_name")
 
-    return reduce(DataFrame.unionByName, map_concurrently(spark, publish, reports_for([LIST_TASK])))
+    return reduce(DataFrame.unionByName, map_concurrently(spark, publish, reports))
 
 
 def identical_record_counts(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
     """Counted identical records: the smallest table from which every report can be rebuilt."""
     referrals = Archive(spark, archive_dir).referrals(months)
     return count_by(referrals, "event_date", "doi", "subdomain", "domain_name", "etld", "status")
+
+
+def reports_from_resolution_table(
+    spark: SparkSession,
+    archive_dir: str,
+    months: MonthRange = REPORTING_RANGE,
+    period: str = "month",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store the table `resolutions`, publish all reports from that table alone, and return their lines."""
+    output_dir = output_dir or new_folder(spark, "reports")
+    table_path = f"{output_dir}/resolutions"
+    store_resolutions(Archive(spark, archive_dir).referrals(months), months, table_path)
+    reports, folders = reports_for(TASKS, period), ReportFolders(spark, output_dir)
+    publish_from_table(open_resolution_table(spark, table_path), months, reports, folders)
+    return folders.lines(reports)

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linktally.functions.periods import period_start
-from linktally.functions.referrers import is_web
 from linktally.models import forecast, rhythms, robots, spam
 from linktally.months import MonthRange
-from linktally.operators.counts import count_by
+from linktally.operators.counts import sum_by
 from linktally.operators.ranking import TOP_LIMIT, top_per_group
 from linktally.plans import REPORTING_RANGE
-from linktally.session import run_concurrently
-from linktally.sinks.scratch import checkpointed, materialized, new_folder, stored
+from linktally.sinks.scratch import checkpointed, new_folder, stored
 from linktally.sources.archive import Archive
 
 
@@ -26,13 +24,9 @@ def robot_classifier(
     output_dir = output_dir or new_folder(spark, "robot-model")
     behaviour = checkpointed(robots.client_behaviour(archive.resolutions(months)))
     labels = robots.latest_labels(archive.table("robot_labels"), test_from)
-    model = robots.train(behaviour, labels)
+    model = robots.train(behaviour, labels, f"{output_dir}/model")
     scores = checkpointed(robots.with_labels(robots.score(model, behaviour), labels))
-    run_concurrently(
-        spark,
-        lambda: model.save(f"{output_dir}/model"),
-        lambda: robots.quality(scores).write.parquet(f"{output_dir}/quality"),
-    )
+    robots.quality(scores).write.parquet(f"{output_dir}/quality")
     return scores
 
 
@@ -57,15 +51,14 @@ def domain_rhythm_clusters(
 
 def referrer_spam_detection(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
     """Every site's score for forged or machine-made referrals, with the signals behind it."""
-    return spam.spam_scores(Archive(spark, archive_dir).referrals(months))
+    return spam.spam_scores(spam.client_minutes(Archive(spark, archive_dir).referrals(months)))
 
 
 def top_sites_without_spam(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, limit: int = TOP_LIMIT
 ) -> DataFrame:
     """Each month's leading sites once those flagged as spam are kept out."""
-    referrals = Archive(spark, archive_dir).referrals(months)
-    referrals = materialized(referrals.select("client", "event_time", "event_date", "status_class", "kind", "domain"))
-    counts = count_by(referrals.where(is_web()), period_start(), "domain")
-    leaders = top_per_group(spam.without_spam(counts, spam.spam_scores(referrals)), "period_start", "domain", limit)
+    minutes = spam.client_minutes(Archive(spark, archive_dir).referrals(months))
+    counts = sum_by(minutes.dropna(subset="domain"), period_start(), "domain")
+    leaders = top_per_group(spam.without_spam(counts, spam.spam_scores(minutes)), "period_start", "domain", limit)
     return leaders.select("period_start", "place", "domain", "n")

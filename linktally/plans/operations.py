@@ -26,7 +26,8 @@ def run_requested_reports(spark: SparkSession, archive_dir: str, output_dir: str
 def log_month_coverage(spark: SparkSession, archive_dir: str) -> DataFrame:
     """For each valid request, which of the months it reads have no log files or only blank ones."""
     archive = Archive(spark, archive_dir)
-    return month_coverage(check_requests(archive.table("run_options")), archive.table("log_files"), archive.lines())
+    checked = check_requests(archive.table("run_options"))
+    return month_coverage(checked, archive.table("log_files"), archive.lines())
 
 
 def select_log_files(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
@@ -49,6 +50,12 @@ def month_spillover(spark: SparkSession, archive_dir: str) -> DataFrame:
     return log_quality.spillover(Archive(spark, archive_dir).lines())
 
 
+def month_completeness(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
+    """How much of each month had arrived by which day, which tells how long to wait before publishing."""
+    archive = Archive(spark, archive_dir)
+    return log_quality.completeness(archive.lines(), archive.table("log_files"), months)
+
+
 def overlapping_log_files(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The files that repeat each other's lines, such as backup copies, and would be counted twice."""
     return log_quality.overlapping_files(Archive(spark, archive_dir).lines())

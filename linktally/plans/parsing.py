@@ -1,6 +1,7 @@
 """Each stage of parsing on its own, and the tables that parsing fills."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linktally.jobs.line_tables import quarantine, store_resolutions
 from linktally.months import MonthRange
@@ -39,7 +40,7 @@ def suffix_set(spark: SparkSession, archive_dir: str, rule_file: str | None = No
 def split_hosts(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Every distinct referring host, split into subdomain, domain name and public suffix."""
     archive = Archive(spark, archive_dir)
-    return archive.suffixes().split(parsing.distinct_hosts(archive.lines())).drop("ref_class")
+    return archive.suffixes().split(parsing.distinct_hosts(archive.lines())).select("host", *suffixes.SITE_COLUMNS)
 
 
 def wildcard_suffix_changes(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def wildcard_suffix_changes(spark: SparkSession, archive_dir: str) -> DataFrame:
     archive = Archive(spark, archive_dir)
     suffix_list = archive.suffixes()
     sites = suffix_list.split(parsing.distinct_hosts(archive.lines()))
-    return suffix_list.strict_domains(sites).where("strict_domain IS DISTINCT FROM domain")
+    return suffix_list.strict_domains(sites).where(~F.equal_null("strict_domain", "domain"))
 
 
 def resolution_table(

@@ -1,10 +1,12 @@
 -- The lines of both deliveries with their fields, file month, status class and time.
 WITH zones(zone_name, hours) AS (
-    VALUES ('UTC', 0), ('GMT', 0), ('BST', 1), ('CET', 1), ('CEST', 2), ('EST', -5), ('EDT', -4), ('PST', -8), ('PDT', -7), ('Z', 0)
+    VALUES ('UTC', 0), ('GMT', 0), ('BST', 1), ('CET', 1), ('CEST', 2),
+           ('EST', -5), ('EDT', -4), ('PST', -8), ('PDT', -7), ('Z', 0)
 ), matched AS (
     SELECT *,
         regexp_extract(date_text,
-            '(?i)^(?:mon|tue|wed|thu|fri|sat|sun) ([a-z]{3}) (\d\d?) (\d\d?):(\d\d?):(\d\d?) ([+-]\d{4}|[a-z]{3,4}) (\d{4})',
+            '(?i)^(?:mon|tue|wed|thu|fri|sat|sun) ([a-z]{3}) (\d\d?) (\d\d?):(\d\d?):(\d\d?) '
+                || '([+-]\d{4}|[a-z]{3,4}) (\d{4})',
             ['mo', 'd', 'h', 'mi', 's', 'z', 'y']) AS worded,
         regexp_extract(date_text,
             '^(\d{4})-(\d\d?)-(\d\d?) (\d\d?):(\d\d?):(\d\d?)\.\d+(Z|[+-]\d{4}|(?i:UTC|GMT|BST|CES?T|[EP][SD]T))',

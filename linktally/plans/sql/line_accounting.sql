@@ -8,7 +8,8 @@ WITH fates AS (
         ELSE 5 END AS fate
     FROM log_lines
 )
-SELECT file_name, count(*) AS n_lines, count(*) FILTER (fate = 1) AS n_unselected, count(*) FILTER (fate = 2) AS n_no_match,
+SELECT file_name, count(*) AS n_lines,
+       count(*) FILTER (fate = 1) AS n_unselected, count(*) FILTER (fate = 2) AS n_no_match,
        count(*) FILTER (fate = 3) AS n_bad_date, count(*) FILTER (fate = 4) AS n_out_of_range,
        count(*) FILTER (fate = 5) AS n_resolutions
 FROM fates

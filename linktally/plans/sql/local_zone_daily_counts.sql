@@ -1,6 +1,7 @@
 -- Resolutions per New York day and status class.
 WITH dated AS (
-    SELECT *, if(date_form = 3, event_time, timezone('America/New_York', timezone('UTC', event_time)))::DATE AS local_date
+    SELECT *, if(date_form = 3, event_time,
+                 timezone('America/New_York', timezone('UTC', event_time)))::DATE AS local_date
     FROM log_lines
     WHERE file_month BETWEEN DATE '2012-09-01' AND DATE '2015-05-01'
 )

@@ -1,7 +1,8 @@
 -- The state of the log files in each month that a valid request reads.
 WITH needed AS (
     SELECT run_id,
-           unnest(generate_series(first_month - INTERVAL 1 MONTH, last_month + INTERVAL 1 MONTH, INTERVAL 1 MONTH))::DATE AS file_month
+           unnest(generate_series(first_month - INTERVAL 1 MONTH, last_month + INTERVAL 1 MONTH,
+                                  INTERVAL 1 MONTH))::DATE AS file_month
     FROM check_run_options
 ), listed AS (
     SELECT file_name, file_month, count(line_id) AS n

@@ -1,6 +1,7 @@
 -- The groups that chains of similar sites form.
 WITH RECURSIVE ties AS (
-    SELECT domain_a AS domain, domain_b AS other FROM similar_domains UNION SELECT domain_b, domain_a FROM similar_domains
+    SELECT domain_a AS domain, domain_b AS other FROM similar_domains
+    UNION SELECT domain_b, domain_a FROM similar_domains
 ), reached AS (
     SELECT domain, other FROM ties
     UNION

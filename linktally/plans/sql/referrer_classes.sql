@@ -3,7 +3,8 @@ WITH trimmed AS (
     SELECT referrer, lower(regexp_replace(referrer, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS text
     FROM (SELECT DISTINCT referrer FROM delivered_fields WHERE is_sound)
 ), halves AS (
-    SELECT *, regexp_extract(split_part(regexp_replace(text, '^url:', ''), '#', 1), '(?s)^([a-z]+):(.*)', ['scheme', 'rest']) AS url
+    SELECT *, regexp_extract(split_part(regexp_replace(text, '^url:', ''), '#', 1),
+                             '(?s)^([a-z]+):(.*)', ['scheme', 'rest']) AS url
     FROM trimmed
 ), authorities AS (
     SELECT *, string_split(regexp_extract(url.rest, '^//([^/?]*)', 1), '@') AS pieces FROM halves

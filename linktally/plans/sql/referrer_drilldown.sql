@@ -5,5 +5,6 @@ WITH nodes AS (
     FROM (SELECT *, unnest([1, 2, 3]) AS depth FROM web_referrals)
     GROUP BY ALL
 )
-SELECT *, n / sum(n) OVER (PARTITION BY event_year, depth, if(depth > 1, domain_name, ''), if(depth > 2, domain, '')) AS share
+SELECT *, n / sum(n) OVER (PARTITION BY event_year, depth,
+                                        if(depth > 1, domain_name, ''), if(depth > 2, domain, '')) AS share
 FROM nodes

@@ -1,6 +1,7 @@
 -- Each month's leading sites with their previous place.
 WITH placed AS (
-    SELECT period_start, domain, count(*) AS n, row_number() OVER (PARTITION BY period_start ORDER BY n DESC, domain) AS place
+    SELECT period_start, domain, count(*) AS n,
+           row_number() OVER (PARTITION BY period_start ORDER BY n DESC, domain) AS place
     FROM web_referrals
     GROUP BY period_start, domain
 )

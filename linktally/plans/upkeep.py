@@ -1,5 +1,7 @@
 """Keeping stored tables right as files arrive, are sent again, or the suffix list changes."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ from linktally.jobs.incremental_load import IncrementalCounts
 from linktally.jobs.resent_files import CorrectableCounts, compare_counts
 from linktally.jobs.suffix_restatement import restate
 from linktally.months import MonthRange
+from linktally.operators.counts import count_by
+from linktally.operators.parsing import with_hosts
+from linktally.operators.suffixes import domain_moves
 from linktally.plans import REPORTING_RANGE
 from linktally.sinks.scratch import checkpointed, new_folder
 from linktally.sources.archive import Archive
@@ -47,7 +52,7 @@ def upsert_domain_lookup(
     lookup = HostLookup(spark, output_dir or new_folder(spark, "hosts"))
     is_later = (F.col("event_date") >= F.lit(new_from).cast("date")).alias("is_later")
     seen = checkpointed(Archive(spark, archive_dir).host_sightings(months, is_later))
-    lookup.merge(seen.where("NOT is_later"), f"before {new_from}")
+    lookup.merge(seen.where(~F.col("is_later")), f"before {new_from}")
     lookup.merge(seen.where("is_later"), f"from {new_from}")
     return lookup.table.read()
 
@@ -59,3 +64,11 @@ def restate_for_new_suffixes(
     archive = Archive(spark, archive_dir)
     old, new = archive.suffixes(), archive.suffixes("suffix_rules_next")
     return restate(archive.resolutions(months), old, new, output_dir or new_folder(spark, "restated"))
+
+
+def clipped_domain_names(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
+    """The domains that older reports spelled without their last character, so that series can be continued."""
+    archive = Archive(spark, archive_dir)
+    suffixes = archive.suffixes()
+    hosts = count_by(with_hosts(archive.resolutions(months)), "host", "ref_class")
+    return domain_moves(hosts, replace(suffixes, clip_unknown=True), suffixes)

@@ -52,7 +52,8 @@ def counts_without_robots(
     per_minute: int = clients.ROBOT_REQUESTS_PER_MINUTE,
 ) -> DataFrame:
     """Monthly DOI counts with robot traffic set apart; the excluded client days go to the table `robot_days`."""
-    requests = Archive(spark, archive_dir).resolutions(months).select("client", "event_time", "event_date", "doi")
-    requests = materialized(requests)
+    resolutions = Archive(spark, archive_dir).resolutions(months)
+    requests = materialized(resolutions.select("client", "event_time", "event_date", "doi"))
     output_dir = output_dir or new_folder(spark, "robots")
-    return clients.split_off_robots(requests, stored(clients.robot_days(requests, per_minute), f"{output_dir}/robot_days"))
+    excluded_days = stored(clients.robot_days(requests, per_minute), f"{output_dir}/robot_days")
+    return clients.split_off_robots(requests, excluded_days)

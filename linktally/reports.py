@@ -1,7 +1,7 @@
 """The published reports: what each one counts, its folder's name and the shape of its JSON lines.
 
-Every report is computed from a *summary*: counts n per period_start and at least the report's keys.
-One summary therefore serves all the reports of a run, and the logs are parsed once.
+Every report is computed from a *summary*: rows with a count n, a period_start and at least the report's
+keys. One summary therefore serves all the reports of a run, and the logs are parsed once.
 """
 
 from abc import ABC, abstractmethod
@@ -19,7 +19,8 @@ from linktally.functions.json_lines import (
     json_strings,
     list_shape,
 )
-from linktally.functions.periods import check_period, period_label, period_start, start_of_label
+from linktally.functions.periods import PERIODS, check_period, period_label, period_start, start_of_label
+from linktally.functions.statuses import status_class
 from linktally.operators.counts import count_by, sum_by
 from linktally.operators.ranking import TOP_LIMIT, TOP_THRESHOLD, top_domain_lists
 from linktally.operators.suffixes import SITE_COLUMNS, SuffixList
@@ -70,10 +71,6 @@ class Report(ABC):
     def compute(self, summary: DataFrame) -> DataFrame:
         """The report's typed rows."""
 
-    def compute_directly(self, resolutions: DataFrame) -> DataFrame:
-        """The report's rows without the extra shuffle of a summary, for when it is the only one wanted."""
-        return self.compute(resolutions.select(*self.keys, *summary_period([self]), F.expr("1L AS n")))
-
     @abstractmethod
     def to_lines(self, rows: DataFrame) -> DataFrame:
         """The rows as a single column of JSON text."""
@@ -84,8 +81,13 @@ class Report(ABC):
 
 
 def _decode_members(lines: DataFrame, names: Sequence[str], kept: Sequence[str]) -> DataFrame:
-    members = lines.selectExpr("from_json(line, 'ARRAY<STRING>') AS members", *kept)
-    return members.selectExpr(*(f"get(members, {index}) AS {name}" for index, name in enumerate(names)), *kept)
+    """The members of each line's JSON array as text columns; a member that is no string stays JSON."""
+    members = lines.withColumn("members", F.from_json("line", "ARRAY<STRING>"))
+    return members.select(*(F.get("members", index).alias(name) for index, name in enumerate(names)), *kept)
+
+
+def _decoded_count(text: Column) -> Column:
+    return text.try_cast("bigint").alias("n")
 
 
 @dataclass(frozen=True)
@@ -108,16 +110,15 @@ class PeriodCounts(Report):
         return array_shape(*[STRING_SHAPE] * (len(self.keys) + 1), COUNT_SHAPE)
 
     def compute(self, summary: DataFrame) -> DataFrame:
-        counts = sum_by(summary, *self.keys, "period_start").withColumn("period", period_label(self.period))
-        return counts.select(*self.keys, "period", "period_start", "n")
+        counts = sum_by(summary, *self.keys, "period_start")
+        return counts.select(*self.keys, period_label(self.period), "period_start", "n")
 
     def to_lines(self, rows: DataFrame) -> DataFrame:
-        return rows.select(json_array(json_strings(*self.keys, "period"), F.expr("string(n)")))
+        return rows.select(json_array(json_strings(*self.keys, "period"), F.col("n").cast("string")))
 
     def from_lines(self, lines: DataFrame, *kept: str) -> DataFrame:
         rows = _decode_members(lines, [*self.keys, "period", "n"], kept)
-        rows = rows.withColumn("period_start", start_of_label(self.period))
-        return rows.selectExpr(*self.keys, "period", "period_start", "try_cast(n AS BIGINT) AS n", *kept)
+        return rows.select(*self.keys, "period", start_of_label(self.period), _decoded_count(F.col("n")), *kept)
 
 
 @dataclass(frozen=True)
@@ -144,10 +145,10 @@ class RangeTotals(Report):
         return sum_by(summary, *self.keys)
 
     def to_lines(self, rows: DataFrame) -> DataFrame:
-        return rows.select(json_array(json_strings(*self.keys), F.expr("string(n)")))
+        return rows.select(json_array(json_strings(*self.keys), F.col("n").cast("string")))
 
     def from_lines(self, lines: DataFrame, *kept: str) -> DataFrame:
-        return _decode_members(lines, [*self.keys, "n"], kept).withColumn("n", F.expr("try_cast(n AS BIGINT)"))
+        return _decode_members(lines, [*self.keys, "n"], kept).withColumn("n", _decoded_count(F.col("n")))
 
 
 @dataclass(frozen=True)
@@ -168,18 +169,19 @@ class TopDomains(Report):
 
     def compute(self, summary: DataFrame) -> DataFrame:
         lists = top_domain_lists(sum_by(summary, "domain", "period_start"), self.threshold, self.limit)
-        return lists.withColumn("period", period_label(self.period)).select("period", "period_start", "top_domains")
+        return lists.select(period_label(self.period), "period_start", "top_domains")
 
     def to_lines(self, rows: DataFrame) -> DataFrame:
         entries = F.transform("top_domains", lambda top: json_array(json_strings(top.domain), top.n.cast("string")))
         return rows.select(json_array(json_strings("period"), json_array(entries)))
 
     def from_lines(self, lines: DataFrame, *kept: str) -> DataFrame:
-        entry = "named_struct('domain', get(pair, 0), 'n', try_cast(get(pair, 1) AS BIGINT))"
-        entries = f"transform(from_json(pairs, 'ARRAY<ARRAY<STRING>>'), pair -> {entry}) AS top_domains"
+        entries = F.transform(
+            F.from_json("pairs", "ARRAY<ARRAY<STRING>>"),
+            lambda pair: F.struct(F.get(pair, 0).alias("domain"), _decoded_count(F.get(pair, 1))),
+        )
         rows = _decode_members(lines, ["period", "pairs"], kept)
-        rows = rows.withColumn("period_start", start_of_label(self.period))
-        return rows.selectExpr("period", "period_start", entries, *kept)
+        return rows.select("period", start_of_label(self.period), entries.alias("top_domains"), *kept)
 
 
 @dataclass(frozen=True)
@@ -211,9 +213,8 @@ class LookupList(Report):
         return rows.select(strings if len(self.keys) == 1 else json_array(strings))
 
     def from_lines(self, lines: DataFrame, *kept: str) -> DataFrame:
-        if len(self.keys) > 1:
-            return _decode_members(lines, self.keys, kept)
-        return lines.selectExpr(f"get(from_json('[' || line || ']', 'ARRAY<STRING>'), 0) AS {self.keys[0]}", *kept)
+        arrays = lines if len(self.keys) > 1 else lines.withColumn("line", json_array(F.col("line")))
+        return _decode_members(arrays, self.keys, kept)
 
 
 def reports_for(
@@ -233,28 +234,33 @@ def reports_for(
     return [report for report in every_report if report.task in chosen]
 
 
-def summary_keys(reports: Iterable[Report]) -> list[str]:
-    """The keys of the coarsest summary that serves all the reports."""
-    return list(dict.fromkeys(key for report in reports for key in report.keys))
-
-
 def needs_sites(reports: Iterable[Report]) -> bool:
     """Whether any of the reports looks at referrers, and so needs a suffix list."""
-    return any(key in SITE_COLUMNS for key in summary_keys(reports))
-
-
-def summary_period(reports: Iterable[Report]) -> list[Column]:
-    """The period_start column of that summary, or nothing if all the reports cover the whole range."""
-    periods = {report.period for report in reports if report.period}
-    if len(periods) > 1:
-        raise ValueError("reports that share a summary must have the same period")
-    return [period_start(period) for period in periods]
-
-
-def summarize(resolutions: DataFrame, keys: Sequence[str], suffixes: SuffixList | None, *extra: Column) -> DataFrame:
-    """A summary by the `extra` columns and the keys; `suffixes` is needed only if one of them names a site."""
-    plain_keys = [key for key in keys if key not in SITE_COLUMNS]
-    if len(plain_keys) == len(keys):
-        return count_by(resolutions, *keys, *extra)
-    unused = [name for name in (*SITE_COLUMNS, "host", "ref_class", "first_seen", "last_seen") if name not in keys]
-    return suffixes.host_sightings(resolutions, *plain_keys, *extra).drop(*unused)
+    return any(key in SITE_COLUMNS for report in reports for key in report.keys)
+
+
+def as_summary(resolutions: DataFrame, period: str | None) -> DataFrame:
+    """The resolutions as a summary in which each counts once."""
+    rows = resolutions.select("*", status_class(), F.lit(1).alias("n"))
+    return rows.select("*", period_start(period)) if period else rows
+
+
+def summarize(
+    resolutions: DataFrame, reports: Sequence[Report], suffixes: SuffixList | None, *more_keys: str
+) -> DataFrame:
+    """A narrow summary that serves all the reports, by the finest of their periods, and keeps `more_keys` apart.
+
+    Without DOIs it is counted, and tiny. With them it keeps one row per resolution: most DOIs are so
+    rare that counting would shuffle every row and save hardly any.
+    """
+    finest = max((report.period for report in reports if report.period), key=PERIODS.index, default=None)
+    rows = as_summary(resolutions, finest)
+    keys = [*dict.fromkeys(key for report in reports for key in report.keys), *more_keys]
+    if finest:
+        keys.append("period_start")
+
+    if "doi" in keys:
+        return (suffixes.with_sites(rows) if needs_sites(reports) else rows).select(*keys, "n")
+    if needs_sites(reports):
+        return suffixes.host_sightings(rows, *(key for key in keys if key not in SITE_COLUMNS)).select(*keys, "n")
+    return count_by(rows, *keys)

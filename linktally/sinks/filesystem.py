@@ -21,6 +21,7 @@ class Folder:
         self._gateway = spark.sparkContext._gateway
         self._hadoop_path = self._gateway.jvm.org.apache.hadoop.fs.Path
         self._fs = self._at("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._own_names: set[str] = set()
 
     def path(self, name: str) -> str:
         """The full path of an entry."""
@@ -37,6 +38,12 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The entries that a Hadoop glob such as `*/part-*` matches, in name order."""
+        depth = pattern.count("/") + 1
+        paths = (status.getPath().toString() for status in self._fs.globStatus(self._at(pattern)) or [])
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
     def modified_at(self, name: str) -> datetime:
         """When the entry was last written, in UTC."""
         return datetime.fromtimestamp(self._fs.getFileStatus(self._at(name)).getModificationTime() / 1000, UTC)
@@ -67,20 +74,34 @@ class Folder:
                 stream.write(json.dumps(value, sort_keys=True).encode())
             self.rename(draft, name)
 
+    def new_name(self, prefix: str) -> str:
+        """A name that no entry has or will get from anyone else."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._own_names.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove what was written under a `new_name` of this very object. Nothing else can be removed."""
+        if name not in self._own_names:
+            raise PermissionError(f"{self.path(name)} was not made by this run")
+        self._fs.delete(self._at(name), True)
+        self._own_names.remove(name)
+
     @contextmanager
     def draft(self) -> Iterator[str]:
         """A new hidden name to prepare something under; what is still there afterwards is removed."""
-        name = f"_draft-{uuid.uuid4().hex}"
+        name = self.new_name("_draft")
         try:
             yield name
         finally:
-            self._fs.delete(self._at(name), True)
+            self.discard(name)
 
     def join_files(self, draft: str, target: str) -> None:
         """Turn the part files in a draft folder, in the order of their numbers, into the file `target`.
 
         HDFS does this by relinking blocks. Elsewhere the bytes are streamed through a small buffer.
         """
+        # Part numbers are padded to five digits only, so a longer name comes later.
         first, *rest = [f"{draft}/{name}" for name in sorted(self.names(draft), key=len)]
         if rest:
             sources = self._gateway.new_array(self._hadoop_path, len(rest))

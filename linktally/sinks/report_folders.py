@@ -1,15 +1,19 @@
 """Result folders: one per report, as JSON lines or as Parquet."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linktally.reports import Report
 from linktally.sinks.filesystem import Folder
 
 FORMATS = ("json", "parquet")
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ReportFolders:
@@ -27,6 +31,13 @@ class ReportFolders:
         """Where the report's folder lies."""
         return f"{self.output_dir}/{report.folder}"
 
+    def refuse_existing(self, reports: Sequence[Report]) -> None:
+        """Raise `FileExistsError` if any of the reports has a folder already, before work is spent on the others."""
+        present = set(Folder(self.spark, self.output_dir).names())
+        taken = [report.folder for report in reports if report.folder in present]
+        if taken:
+            raise FileExistsError(f"{self.output_dir} already holds {', '.join(taken)}")
+
     def write(self, report: Report, rows: DataFrame, overwrite: bool = False) -> None:
         """Write the report's rows. An existing folder is an error unless `overwrite` is set.
 
@@ -38,12 +49,17 @@ class ReportFolders:
             rows.write.parquet(self.path(report))
         else:
             report.to_lines(rows).write.text(self.path(report))
+        logger.info("wrote %s", self.path(report))
 
     def read(self, report: Report) -> DataFrame:
         """The report's rows as they stand in its folder."""
         if self.file_format == "parquet":
             return self.spark.read.parquet(self.path(report))
-        return report.from_lines(self.lines([report]))
+        return report.from_lines(self.text(report))
+
+    def text(self, report: Report) -> DataFrame:
+        """The JSON lines of one report's folder, as line."""
+        return self.spark.read.text(self.path(report)).toDF("line")
 
     def lines(self, reports: Sequence[Report]) -> DataFrame:
         """The JSON lines of the reports' folders: folder and line."""
@@ -52,8 +68,10 @@ class ReportFolders:
 
 def read_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
     """The lines of the folders' data files, with the names of their folder and of its parent."""
-    return spark.read.text(folders).selectExpr(
-        "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1) AS parent",
-        "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1) AS folder",
-        "value AS line",
+    return spark.read.text(folders).select(
+        _folder_above(2).alias("parent"), _folder_above(1).alias("folder"), F.col("value").alias("line")
     )
+
+
+def _folder_above(levels: int) -> Column:
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -levels - 1), "/", 1)

@@ -1,12 +1,13 @@
 """A Parquet table that can be updated safely by a job that may stop at any moment.
 
 Adding to stored counts is only safe if the new counts and the record of what they include become
-visible together. So a change writes its rows to a new folder and then adds one small JSON file to
-`_commits`, which names the folders now in force for each month and holds the job's own progress
-notes. A stop before that file appears leaves the table as it was. There is one writer at a time.
+visible together, which overwriting Parquet partitions in place cannot promise. So a change writes its
+rows to a new folder and then adds one small JSON file to `_commits`, which names the folders now in
+force for each month and holds the job's own progress notes. A stop before that file appears leaves
+the table as it was. There is one writer at a time.
 """
 
-import uuid
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import nullcontext
 from typing import Any
@@ -18,41 +19,67 @@ from pyspark.sql.types import StructType
 from linktally.sinks.filesystem import Folder
 from linktally.sinks.scratch import cached
 
+# A reader's rows stay readable for at least this many further commits.
+KEPT_VERSIONS = 20
+
 _COMMITS = "_commits"
 _MONTH = "event_month"
 _UNDIVIDED = "all"
 
+logger = logging.getLogger(__name__)
+
 
 class SnapshotTable:
     """The table at `path`, laid out by the month of `date_column` if there is one. Months are named YYYYMM."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        date_column: str | None = None,
+        kept_versions: int = KEPT_VERSIONS,
+    ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._date_column = date_column
+        self._kept_versions = kept_versions
+        self._last_use_of_own_changes: dict[str, int] = {}
         self._version = max((int(name.removesuffix(".json")) for name in self._folder.names(_COMMITS)), default=0)
         commit = self._folder.read_json(_commit_name(self._version)) if self._version else {}
         self._folders: dict[str, list[str]] = commit.get("folders", {})
         self.notes: dict[str, Any] = commit.get("notes", {})
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the table's columns."""
+        return self._schema.names
+
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
         return not self._folders
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of the given months only if any are given. Later changes do not affect them."""
+        """The rows as they stand now, of the given months only if any are given."""
         months = self._folders if months is None else months
         paths = [self._folder.path(name) for month in months for name in self._folders.get(month, [])]
         if not paths:
             return self._spark.range(0).to(self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the same dates as these, of which there are no more than the calendar has."""
+        days = [day for (day,) in rows.select(self._date_column).distinct().collect()]
+        of_their_months = self.read({f"{day:%Y%m}" for day in days})
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        return of_their_months.where(f"{self._date_column} IN ({listed})") if days else of_their_months
+
     def month(self) -> Column:
         """The name of the month that a row falls in."""
         if self._date_column is None:
             return F.lit(_UNDIVIDED)
-        return F.expr(f"lpad(year({self._date_column}) * 100 + month({self._date_column}), 6, '0')")
+        return F.lpad(F.year(self._date_column) * 100 + F.month(self._date_column), 6, "0")
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """The months of the table that these rows fall in."""
@@ -74,8 +101,8 @@ class SnapshotTable:
 
     def replace(self, months: Iterable[str], rows: DataFrame, **notes: Any) -> None:
         """Drop the rows of `months` and add `rows`, in one step. Other months' files are not touched."""
-        change = f"change-{self._version + 1:010d}-{uuid.uuid4().hex}"
-        rows = rows.select(*self._schema.names).to(self._schema).withColumn(_MONTH, self.month())
+        change = self._folder.new_name(f"change-{self._version + 1:010d}")
+        rows = rows.select(*self.columns).to(self._schema).withColumn(_MONTH, self.month())
         if self._date_column is not None:
             # Gives files of even size: small months share a task, and a large one is split over many.
             rows = rows.hint("rebalance", _MONTH)
@@ -85,6 +112,7 @@ class SnapshotTable:
         folders = {month: list(names) for month, names in self._folders.items() if month not in dropped}
         for name in self._folder.names(change):
             folders.setdefault(name.removeprefix(f"{_MONTH}="), []).append(f"{change}/{name}")
+        self._last_use_of_own_changes[change] = self._version
         self._commit(folders, notes)
 
     def upsert(self, rows: DataFrame, combine: Mapping[str, Callable[[str], Column]], **notes: Any) -> None:
@@ -96,7 +124,7 @@ class SnapshotTable:
         if self.is_empty():
             self.append(rows, **notes)
             return
-        key = [name for name in self._schema.names if name not in combine]
+        key = [name for name in self.columns if name not in combine]
         values = [join(name).alias(name) for name, join in combine.items()]
         with nullcontext(rows) if self._date_column is None else cached(rows) as changes:
             months = self.months_of(changes)
@@ -109,15 +137,26 @@ class SnapshotTable:
             self.replace(months, self.read(months))
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses; they can go once older readers have finished."""
+        """Folders that the table no longer uses. Those of earlier runs are left for their owner to remove."""
         in_force = {name for names in self._folders.values() for name in names}
-        written = (f"{change}/{name}" for change in self._folder.names() for name in self._folder.names(change))
-        return [self._folder.path(name) for name in written if name not in in_force]
+        return [self._folder.path(name) for name in self._folder.matches(f"*/{_MONTH}=*") if name not in in_force]
 
     def _commit(self, folders: dict[str, list[str]], new_notes: dict[str, Any]) -> None:
         notes = self.notes | new_notes
         self._folder.create_json(_commit_name(self._version + 1), {"folders": folders, "notes": notes})
         self._version, self._folders, self.notes = self._version + 1, folders, notes
+        logger.info("committed %s", self._folder.path(_commit_name(self._version)))
+        self._discard_expired_changes()
+
+    def _discard_expired_changes(self) -> None:
+        """Remove what this writer wrote and has long replaced, or a stream would fill the disk with old versions."""
+        in_force = {name.partition("/")[0] for names in self._folders.values() for name in names}
+        for change, last_use in list(self._last_use_of_own_changes.items()):
+            if change in in_force:
+                self._last_use_of_own_changes[change] = self._version
+            elif self._version - last_use > self._kept_versions:
+                self._folder.discard(change)
+                del self._last_use_of_own_changes[change]
 
 
 def _commit_name(version: int) -> str:

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from linktally.months import MonthRange
 from linktally.operators import parsing
 from linktally.operators.suffixes import SuffixList
-from linktally.session import run_concurrently
 from linktally.sinks.filesystem import Folder
 
 LINE_SCHEMA = "line_id BIGINT, file_name STRING, raw_line STRING"
@@ -60,14 +59,8 @@ class Archive:
 
     def referrals(self, months: MonthRange) -> DataFrame:
         """The resolutions of a range with their referring sites."""
-        suffixes, resolutions = self._suffixes_and_resolutions(months)
-        return suffixes.with_sites(resolutions)
+        return self.suffixes().with_sites(self.resolutions(months))
 
     def host_sightings(self, months: MonthRange, *keys: Column | str) -> DataFrame:
         """The referrals of a range counted per host and `keys`, for work that looks at sites only."""
-        suffixes, resolutions = self._suffixes_and_resolutions(months)
-        return suffixes.host_sightings(resolutions, *keys)
-
-    def _suffixes_and_resolutions(self, months: MonthRange) -> tuple[SuffixList, DataFrame]:
-        suffixes, resolutions = run_concurrently(self.spark, self.suffixes, lambda: self.resolutions(months))
-        return suffixes, resolutions
+        return self.suffixes().host_sightings(self.resolutions(months), *keys)

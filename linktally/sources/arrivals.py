@@ -1,17 +1,19 @@
-"""Streams of the lines in files that arrive in a folder. A file must be complete when it appears."""
+"""Streams of the lines in files that arrive in a folder or below it. A file must be complete when it appears."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from linktally.sources.archive import LINE_SCHEMA
-from linktally.sources.text_files import LINE_COLUMNS
+from linktally.sources.text_files import as_log_lines
 
 # Spark would otherwise skip a late file whose modification time is a week older than the newest one's.
 _MAX_FILE_AGE = "36500d"
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
+    # Without the recursive look-up, one name with a bracket or a star makes Spark read its batch's other files twice.
+    reader = spark.readStream.options(maxFileAge=_MAX_FILE_AGE, recursiveFileLookup=True)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
@@ -22,4 +24,5 @@ def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int | None
 
 def arriving_log_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Plain-text log files. Their lines have not been numbered, so line_id is null."""
-    return _reader(spark, files_per_batch).text(folder).selectExpr("bigint(NULL) AS line_id", *LINE_COLUMNS)
+    lines = as_log_lines(_reader(spark, files_per_batch).text(folder))
+    return lines.select(F.lit(None).cast("bigint").alias("line_id"), "*")

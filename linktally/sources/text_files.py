@@ -2,16 +2,23 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linktally.functions.file_names import selection_glob
 from linktally.months import MonthRange
 
-# Spark reports file names percent-encoded.
-_NAME = "_metadata.file_name"
-FILE_NAME = f"IF(contains({_NAME}, '%'), url_decode(replace({_NAME}, '+', '%2B')), {_NAME}) AS file_name"
-LINE_COLUMNS = (FILE_NAME, "value AS raw_line")
+
+def _file_name() -> Column:
+    # Spark reports names percent-encoded, but leaves a plus, which decoding would turn into a space.
+    encoded = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name")
+
+
+def as_log_lines(text: DataFrame) -> DataFrame:
+    """The rows of Spark's text source as file_name and raw_line."""
+    return text.select(_file_name(), F.col("value").alias("raw_line"))
 
 
 def read_log_folder(spark: SparkSession, folder: str, months: MonthRange | None = None) -> DataFrame:
@@ -20,13 +27,13 @@ def read_log_folder(spark: SparkSession, folder: str, months: MonthRange | None
     With `months`, only the log files of that range and of one month either side are opened. A month
     without files simply has no lines.
     """
-    return spark.read.text(folder, pathGlobFilter=selection_glob(months) if months else None).selectExpr(*LINE_COLUMNS)
+    return as_log_lines(spark.read.text(folder, pathGlobFilter=selection_glob(months) if months else None))
 
 
 def read_log_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The lines of exactly these files as file_name and raw_line."""
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    return spark.read.text(literal_paths).selectExpr(*LINE_COLUMNS)
+    return as_log_lines(spark.read.text(literal_paths))
 
 
 def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
@@ -40,16 +47,13 @@ def read_numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     Lines are numbered within each input split and shifted by the sizes of the splits before it, so
     no task needs a whole file.
     """
-    lines = spark.read.text(paths).selectExpr(FILE_NAME, "_metadata.file_block_start AS split", "value")
-    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        lines.groupBy("file_name", "split")
-        .count()
-        .withColumn("lines_before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
-    )
+    split = F.col("_metadata.file_block_start").alias("split")
+    lines = spark.read.text(paths).select(_file_name(), split, F.col("value").alias("line"))
+    lines_before = F.sum("count").over(Window.partitionBy("file_name").orderBy("split")) - F.col("count")
+    offsets = lines.groupBy("file_name", "split").count().withColumn("lines_before", lines_before)
     return (
         lines.withColumn("read_order", F.monotonically_increasing_id())
         .withColumn("place", F.row_number().over(Window.partitionBy("file_name", "split").orderBy("read_order")))
         .join(offsets, ["file_name", "split"])
-        .selectExpr("file_name", "lines_before + place AS line_no", "value AS line")
+        .select("file_name", (F.col("lines_before") + F.col("place")).alias("line_no"), "line")
     )

@@ -23,6 +23,7 @@ class LogStream(ABC):
         self.spark = spark
         self.folder = folder
         self.months = months
+        self._tables: list[SnapshotTable] = []
 
     @abstractmethod
     def transform(self, lines: DataFrame) -> DataFrame:
@@ -49,7 +50,14 @@ class LogStream(ABC):
 
     def open_table(self, name: str, schema: str, date_column: str | None = None) -> SnapshotTable:
         """One of the job's tables."""
-        return SnapshotTable(self.spark, f"{self.folder}/{name}", schema, date_column)
+        table = SnapshotTable(self.spark, f"{self.folder}/{name}", schema, date_column)
+        self._tables.append(table)
+        return table
+
+    def compact(self) -> None:
+        """Join the many small files that batches have appended. The job must not be running."""
+        for table in self._tables:
+            table.compact()
 
 
 def lacks_batch(table: SnapshotTable, batch_id: int) -> bool:

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linktally.months import MonthRange
@@ -14,6 +14,9 @@ from linktally.streaming.base import LogStream, append_once, lacks_batch
 
 SETTLING_DAYS = 31
 
+_COUNT_SCHEMA = "event_date DATE, n BIGINT"
+_CORRECTION_SCHEMA = "line_id BIGINT, file_name STRING, event_date DATE, doi STRING"
+
 
 class DailyClose(LogStream):
     """Closes a day once it lies more than `settling_days` before the latest date seen.
@@ -23,15 +26,17 @@ class DailyClose(LogStream):
     point neither loses a line nor changes a published figure.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, months: MonthRange, settling_days: int = SETTLING_DAYS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, months: MonthRange, settling_days: int = SETTLING_DAYS
+    ) -> None:
         super().__init__(spark, folder, months)
         self.settling_days = settling_days
-        self.ledger = self.open_table("ledger", "event_date DATE, n BIGINT")
-        self.published = self.open_table("published", "event_date DATE, n BIGINT")
-        self.corrections = self.open_table("corrections", "line_id BIGINT, file_name STRING, event_date DATE, doi STRING")
+        self.ledger = self.open_table("ledger", _COUNT_SCHEMA)
+        self.published = self.open_table("published", _COUNT_SCHEMA)
+        self.corrections = self.open_table("corrections", _CORRECTION_SCHEMA)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return resolutions(lines, self.months).select("line_id", "file_name", "event_date", "doi")
+        return resolutions(lines, self.months).select(*self.corrections.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(self.ledger, batch_id):
@@ -49,7 +54,7 @@ class DailyClose(LogStream):
     def result(self) -> DataFrame:
         late = count_by(self.corrections.read(), "event_date").withColumnRenamed("n", "n_late")
         days = self.published.read().withColumnRenamed("n", "n_published").join(late, "event_date", "full")
-        return days.fillna(0).withColumn("n", F.expr("n_published + n_late"))
+        return days.fillna(0).withColumn("n", F.col("n_published") + F.col("n_late"))
 
     def _book(self, arrived: DataFrame, batch_id: int) -> None:
         earliest, latest = arrived.agg(F.min("event_date"), F.max("event_date")).first()
@@ -57,17 +62,21 @@ class DailyClose(LogStream):
             return
         first_open = _first_open_day(self.ledger)
         if earliest < first_open:
-            append_once(self.corrections, arrived.where(f"event_date < DATE '{first_open}'"), batch_id)
-        on_time = count_by(arrived.where(f"event_date >= DATE '{first_open}'"), "event_date")
+            append_once(self.corrections, arrived.where(_is_before(first_open)), batch_id)
+        on_time = count_by(arrived.where(~_is_before(first_open)), "event_date")
         first_open = max(first_open, latest - timedelta(self.settling_days))
         self.ledger.upsert(on_time, {"n": F.sum}, batch_id=batch_id, first_open_day=str(first_open))
 
     def _publish(self) -> None:
         start, end = _first_open_day(self.published), _first_open_day(self.ledger)
         if start < end:
-            closed = self.ledger.read().where(f"event_date >= DATE '{start}' AND event_date < DATE '{end}'")
+            closed = self.ledger.read().where(_is_before(end) & ~_is_before(start))
             self.published.append(closed, first_open_day=str(end))
 
 
+def _is_before(day: date) -> Column:
+    return F.col("event_date") < F.lit(day.isoformat()).cast("date")
+
+
 def _first_open_day(table: SnapshotTable) -> date:
     return date.fromisoformat(table.notes.get("first_open_day", str(date.min)))

@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from linktally.functions.log_fields import line_digest
 from linktally.functions.referrers import is_web
-from linktally.jobs.line_tables import REJECT_SCHEMA, open_resolution_table
+from linktally.jobs.line_tables import REJECT_SCHEMA, RESOLUTION_SCHEMA
 from linktally.months import MonthRange
-from linktally.operators.parsing import accepted, parse_selected, rejected, resolutions
+from linktally.operators.parsing import accepted, parse_selected, rejected, resolutions, with_hosts
 from linktally.operators.suffixes import HOST_KEY, SuffixList
 from linktally.sinks.scratch import cached
 from linktally.streaming.base import LogStream, append_once, lacks_batch
 
+_REQUEST_SCHEMA = (
+    "digest BINARY, event_time TIMESTAMP, event_date DATE, client STRING, doi STRING, status STRING, referrer STRING"
+)
+_HOST_SCHEMA = "full_domain STRING, domain STRING, domain_name STRING, line_id BIGINT"
+
 
 class ResolutionFeed(LogStream):
     """Appends each resolution to the typed table, and each unreadable line to a quarantine table."""
@@ -19,12 +24,12 @@ class ResolutionFeed(LogStream):
     def __init__(self, spark: SparkSession, folder: str, months: MonthRange, suffixes: SuffixList) -> None:
         super().__init__(spark, folder, months)
         self.suffixes = suffixes
-        self.resolutions = open_resolution_table(spark, f"{folder}/resolutions")
+        self.resolutions = self.open_table("resolutions", RESOLUTION_SCHEMA, "event_date")
         self.quarantine = self.open_table("quarantine", REJECT_SCHEMA)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        parsed = parse_selected(lines, self.months).drop("date_text", "date_form", "status_class")
-        return parsed.withColumn("raw_line", F.expr("IF(reason IS NULL, NULL, raw_line)"))
+        parsed = parse_selected(lines, self.months).drop("date_text", "date_form")
+        return parsed.withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as parsed:
@@ -38,28 +43,26 @@ class ResolutionFeed(LogStream):
 class DistinctRequests(LogStream):
     """Appends each request once, however often and however late its line is delivered again.
 
-    Equal lines have equal dates, so a batch is compared only with the stored requests of its own months.
+    Equal lines have equal dates, so a batch is compared only with the stored requests of its own days.
     """
 
-    _SCHEMA = "digest BINARY, event_time TIMESTAMP, event_date DATE, client STRING, doi STRING, status STRING, referrer STRING"
-
     def __init__(self, spark: SparkSession, folder: str, months: MonthRange) -> None:
         super().__init__(spark, folder, months)
-        self.requests = self.open_table("requests", self._SCHEMA, "event_date")
+        self.requests = self.open_table("requests", _REQUEST_SCHEMA, "event_date")
 
     def transform(self, lines: DataFrame) -> DataFrame:
         requests = resolutions(lines, self.months).withColumn("digest", line_digest())
-        return requests.select(*self.requests.read([]).columns)
+        return requests.select(*self.requests.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(self.requests, batch_id):
             with cached(batch.distinct()) as requests:
-                known = self.requests.read(self.requests.months_of(requests))
+                known = self.requests.read_days_of(requests)
                 self.requests.append(requests.join(known, "digest", "left_anti"), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         days = self.requests.read().groupBy("event_date")
-        return days.agg(F.expr("count(*) AS n_requests"), F.expr("count(DISTINCT doi) AS n_dois"))
+        return days.agg(F.count("*").alias("n_requests"), F.count_distinct("doi").alias("n_dois"))
 
 
 class NewHosts(LogStream):
@@ -68,14 +71,16 @@ class NewHosts(LogStream):
     def __init__(self, spark: SparkSession, folder: str, months: MonthRange, suffixes: SuffixList) -> None:
         super().__init__(spark, folder, months)
         self.suffixes = suffixes
-        self.hosts = self.open_table("hosts", "full_domain STRING, domain STRING, domain_name STRING, line_id BIGINT")
+        self.hosts = self.open_table("hosts", _HOST_SCHEMA)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return self.suffixes.with_sites(resolutions(lines, self.months)).where(is_web()).select(*HOST_KEY, "line_id")
+        return with_hosts(resolutions(lines, self.months)).select("host", "ref_class", "line_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Unlike a streaming dropDuplicates, this combines a busy host's rows before the shuffle.
-        seen = batch.groupBy(*HOST_KEY).agg(F.expr("min(line_id) AS line_id"))
+        first_line = F.min("line_id").alias("line_id")
+        sites = self.suffixes.split(batch.groupBy("host", "ref_class").agg(first_line))
+        seen = sites.where(is_web()).groupBy(*HOST_KEY).agg(first_line)
         append_once(self.hosts, seen.join(self.hosts.read(), list(HOST_KEY), "left_anti"), batch_id)
 
     def result(self) -> DataFrame:

@@ -1,12 +1,12 @@
 """Alerts on clients that hammer the resolver, over windows that slide by the minute."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linktally.functions.log_dates import time_slot
+from linktally.functions.log_dates import HOUR, MINUTE, time_slot, utc_date
 from linktally.functions.statuses import is_not_found
 from linktally.months import MonthRange
-from linktally.operators.counts import sum_by
+from linktally.operators.counts import sum_by, sums
 from linktally.operators.parsing import resolutions
 from linktally.sinks.scratch import cached
 from linktally.streaming.base import LogStream, append_once
@@ -24,6 +24,7 @@ class RobotAlerts(LogStream):
     Keeping every window open for late lines would multiply the state by the window's length. Instead,
     counts per client and minute are stored under each hour in which a window holding that minute
     starts. A batch recomputes windows only for those of its client hours that are busy enough to alert.
+    Minutes and hours are numbered from 1970.
     """
 
     def __init__(
@@ -36,37 +37,44 @@ class RobotAlerts(LogStream):
     ) -> None:
         super().__init__(spark, folder, months)
         self.threshold = threshold
-        self._first_window = f"(minute - {window_minutes - 1})"
+        self.window_minutes = window_minutes
         self.minutes = self.open_table("minutes", _MINUTE_SCHEMA, "day")
         self.alerts = self.open_table("alerts", _ALERT_SCHEMA, "day")
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        minute = time_slot("event_time", 60).alias("minute")
+        minute = time_slot("event_time", MINUTE).alias("minute")
         return resolutions(lines, self.months).select("client", minute, is_not_found().alias("missing"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        starting_hours = F.sequence(F.floor(self._earliest_start() / 60), F.floor(F.col("minute") / 60))
         counts = (
             batch.groupBy("client", "minute")
-            .agg(F.expr("count(*) AS n"), F.expr("count_if(missing) AS n_not_found"))
-            .withColumn("hour", F.expr(f"explode(sequence(floor({self._first_window} / 60), floor(minute / 60)))"))
-            .withColumn("day", F.expr("date_from_unix_date(int(floor(hour / 24)))"))
+            .agg(F.count("*").alias("n"), F.count_if("missing").alias("n_not_found"))
+            .withColumn("hour", F.explode(starting_hours))
+            .withColumn("day", utc_date(F.timestamp_seconds(F.col("hour") * HOUR)))
         )
         with cached(counts) as arrived:
             append_once(self.minutes, arrived, batch_id)
-            stored = self.minutes.read(self.minutes.months_of(arrived))
-            touched = stored.join(arrived, ["client", "hour"], "left_semi")
-            busy = sum_by(touched, "client", "hour").where(f"n > {self.threshold}")
-            alerts = self._alerts(stored.join(busy, ["client", "hour"], "left_semi"))
+            stored = self.minutes.read_days_of(arrived)
+            busy = sum_by(stored, "client", "hour").where(F.col("n") > self.threshold)
+            touched = arrived.join(busy, ["client", "hour"], "left_semi").select("client", "hour").distinct()
+            alerts = self._alerts(stored.join(touched, ["client", "hour"], "left_semi"))
+            # Counts only grow, so keeping the larger figures is harmless to repeat.
             self.alerts.upsert(alerts, {"n": F.max, "n_not_found": F.max})
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("day")
 
+    def _earliest_start(self) -> Column:
+        """The minute in which the first window that holds a row's minute starts."""
+        return F.col("minute") - self.window_minutes + 1
+
     def _alerts(self, minutes: DataFrame) -> DataFrame:
-        starts = f"sequence(greatest({self._first_window}, hour * 60), least(minute, hour * 60 + 59))"
+        hour_start = F.col("hour") * 60
+        starts = F.sequence(F.greatest(self._earliest_start(), hour_start), F.least("minute", hour_start + 59))
         return (
-            minutes.withColumn("start", F.expr(f"explode({starts})"))
-            .groupBy("client", "day", F.expr("timestamp_seconds(start * 60) AS window_start"))
-            .agg(F.expr("sum(n) AS n"), F.expr("sum(n_not_found) AS n_not_found"))
-            .where(f"n > {self.threshold}")
+            minutes.withColumn("start", F.explode(starts))
+            .groupBy("client", "day", F.timestamp_seconds(F.col("start") * MINUTE).alias("window_start"))
+            .agg(*sums("n", "n_not_found"))
+            .where(F.col("n") > self.threshold)
         )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linktally.functions.periods import period_start
+from linktally.functions.statuses import status_class
 from linktally.months import MonthRange
 from linktally.operators.counts import count_by
 from linktally.operators.parsing import resolutions
@@ -27,7 +28,7 @@ class DailyStatusCounts(LogStream):
         self.counts = self.open_table("counts", "event_date DATE, status_class STRING, n BIGINT")
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return count_by(resolutions(lines, self.months), "event_date", "status_class")
+        return count_by(resolutions(lines, self.months), "event_date", status_class())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.upsert(batch, {"n": F.max})
@@ -55,8 +56,9 @@ class MonthlyDoiDomainCounts(LogStream):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(self.counts, batch_id):
-            added = batch.groupBy("doi", "domain", "period_start")
-            added = added.agg(F.expr("count(*) AS n"), F.expr("max(event_time) AS last_seen"))
+            added = batch.groupBy("doi", "domain", "period_start").agg(
+                F.count("*").alias("n"), F.max("event_time").alias("last_seen")
+            )
             self.counts.upsert(added, {"n": F.sum, "last_seen": F.max}, batch_id=batch_id)
 
     def result(self) -> DataFrame:
@@ -89,14 +91,14 @@ class MonthlyTopDomains(LogStream):
 
     def transform(self, lines: DataFrame) -> DataFrame:
         counts = count_by(self.suffixes.with_sites(resolutions(lines, self.months)), period_start(), "domain")
-        return counts.where(f"n > {self.threshold}")
+        return counts.where(F.col("n") > self.threshold)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changed:
             months = self.lists.months_of(changed)
             if months:
                 contenders = self.lists.read(months).drop("place").unionByName(changed)
-                latest = contenders.groupBy("period_start", "domain").agg(F.expr("max(n) AS n"))
+                latest = contenders.groupBy("period_start", "domain").agg(F.max("n").alias("n"))
                 self.lists.replace(months, top_per_group(latest, "period_start", "domain", self.limit))
 
     def result(self) -> DataFrame:

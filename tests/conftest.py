@@ -13,12 +13,13 @@ from tests.support import RULES, rule_lines
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in an awkward time zone, so that any dependence on the session's zone shows."""
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.log.level": "OFF",

@@ -7,29 +7,106 @@ from pathlib import Path
 from tests.support import RULES, log_line, numbered, write_archive
 
 ODD_DOIS = [
-    '""', '" "', "10.1/a", "10.1/A", "doi:10.1%2Fa", '" 10.1/a "', "10.1/a.", '"10.1/a), "', '10.1/x"y', "10.1/b\\c",
-    '"10.1/t\tb"', "10.1/Ö", "10.1/ö", "10.1/😀", "10.1/～", "10.1.2/c", "10./d", "10.1", "12345", "[1,2]", "null",
+    '""',
+    '" "',
+    "10.1/a",
+    "10.1/A",
+    "doi:10.1%2Fa",
+    '" 10.1/a "',
+    "10.1/a.",
+    '"10.1/a), "',
+    '10.1/x"y',
+    "10.1/b\\c",
+    '"10.1/t\tb"',
+    "10.1/Ö",
+    "10.1/ö",
+    "10.1/😀",
+    "10.1/～",
+    "10.1.2/c",
+    "10./d",
+    "10.1",
+    "12345",
+    "[1,2]",
+    "null",
     "10.2/" + "long" * 400,
 ]
 ODD_REFERRERS = [
-    "", " \t", "-", "file:///x", "FILE:///x", "mailto:a@b.test", "http://10.0.0.1/", "http://[::1]:80/", "http://test/",
-    "http://./", "http://.test/", "http://test./", "http://a..test/", "http://a.test../", "http://localhost/",
-    "http://a.internal./", "HTTP://WWW.SITE.TEST", "http://www.site.test/", "http://site.co.xa/", "http://m.site.co.xa:8/",
-    "http://malformed/", "http://malformed.test/", "http://bücher.test/", "http://a.b.qz/", "http://www.qz/",
-    "http://x.port.xb/", "http://x.cloud.test/", "http://u:p@a_b.test/" + "x" * 40_000, "http://back\\slash.test/",
+    "",
+    " \t",
+    "-",
+    "file:///x",
+    "FILE:///x",
+    "mailto:a@b.test",
+    "http://10.0.0.1/",
+    "http://[::1]:80/",
+    "http://test/",
+    "http://./",
+    "http://.test/",
+    "http://test./",
+    "http://a..test/",
+    "http://a.test../",
+    "http://localhost/",
+    "http://a.internal./",
+    "HTTP://WWW.SITE.TEST",
+    "http://www.site.test/",
+    "http://site.co.xa/",
+    "http://m.site.co.xa:8/",
+    "http://malformed/",
+    "http://malformed.test/",
+    "http://bücher.test/",
+    "http://a.b.qz/",
+    "http://www.qz/",
+    "http://x.port.xb/",
+    "http://x.cloud.test/",
+    "http://u:p@a_b.test/" + "x" * 40_000,
+    "http://back\\slash.test/",
 ]
 ODD_STATUSES = ["200/OK", "200", "400/ERR", "400", "OK", "ok/cached", "", "/", "200 /OK"]
 ODD_FILES = [
-    "access_log_201209_n1", "access.log.201210.n1", "access-log-201212-n5", "access_log_201301_n1", "access log 201302 n+1",
-    "access_log_201412", "access_log_201501_n1", "access_log_201503_n1", "access_log_201504_n1", "access_log_201505_n1",
-    "access_log_201208_n1", "access_log_201506_n1", "access_log_201313_n1", "ACCESS_LOG_201301_n1", "notes.txt",
+    "access_log_201209_n1",
+    "access.log.201210.n1",
+    "access-log-201212-n5",
+    "access_log_201301_n1",
+    "access log 201302 n+1",
+    "access_log_201412",
+    "access_log_201501_n1",
+    "access_log_201503_n1",
+    "access_log_201504_n1",
+    "access_log_201505_n1",
+    "access_log_201208_n1",
+    "access_log_201506_n1",
+    "access_log_201313_n1",
+    "ACCESS_LOG_201301_n1",
+    "notes.txt",
 ]
 BROKEN_LINES = [
-    None, None, "", "# log reopened", log_line()[:50], log_line() + log_line(), log_line().replace(" ", "\t"),
-    log_line(when="2013-02-30 10:00:00"), log_line(when="", zone=""), "a b c d e f g h i",
+    None,
+    None,
+    "",
+    "# log reopened",
+    log_line()[:50],
+    log_line() + log_line(),
+    log_line().replace(" ", "\t"),
+    log_line(when="2013-02-30 10:00:00"),
+    log_line(when="", zone=""),
+    "a b c d e f g h i",
+]
+_DAYS = [
+    "2012-09-30",
+    "2012-10-01",
+    "2012-10-28",
+    "2012-12-31",
+    "2013-01-01",
+    "2013-03-10",
+    "2014-01-02",
+    "2014-12-31",
+    "2015-01-01",
+    "2015-03-28",
+    "2015-04-30",
+    "2015-05-01",
+    "1970-01-01",
+    "2037-06-01",
 ]
-_DAYS = ["2012-09-30", "2012-10-01", "2012-10-28", "2012-12-31", "2013-01-01", "2013-03-10", "2014-01-02", "2014-12-31",
-         "2015-01-01", "2015-03-28", "2015-04-30", "2015-05-01", "1970-01-01", "2037-06-01"]
 _ZONES = [".000Z", ".5-0400", ".123+0530", ".000PDT", ".000cest", ".0Zjunk"]
 
 _REQUESTS = [

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linktally import MonthRange
 from linktally.operators.parsing import resolutions
 from linktally.operators.suffixes import SuffixList
+from linktally.plans.sql import standalone
 from linktally.sinks.filesystem import Folder
 from linktally.sources.archive import LINE_SCHEMA, TABLE_SCHEMAS
 
@@ -146,6 +147,11 @@ def run_sql(archive_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def select(archive_dir: str, sql: str) -> list[tuple]:
+    """The rows of a SELECT that may read the library's SQL statements by name."""
+    return run_sql(archive_dir, standalone(sql)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, archive_dir: str, sql: str) -> None:
     expected = run_sql(archive_dir, sql)
     assert result.columns == expected.columns

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from linktally.cli import main
+from linktally.jobs.line_tables import open_resolution_table
 from linktally.sources.archive import Archive
 from tests.support import RULES, log_line, rows, write_text_files
 
@@ -14,7 +15,8 @@ MARCH = ["--start", "2013-03", "--end", "2013-03"]
 @pytest.fixture
 def inputs(spark, tmp_path):
     write_text_files(tmp_path, {"rules.txt": RULES})
-    logs = write_text_files(tmp_path / "logs", {"access_log_201303_n1": [log_line()] * 2, "access_log_201304[blank]": []})
+    files = {"access_log_201303_n1": [log_line()] * 2, "access_log_201304[blank]": []}
+    logs = write_text_files(tmp_path / "logs", files)
     return ["--input-dir", logs, "--suffix-file", str(tmp_path / "rules.txt")]
 
 
@@ -44,10 +46,38 @@ def test_ingesting_adds_only_new_files_and_queries_see_them(spark, inputs, tmp_p
 
 
 def test_following_a_folder(spark, inputs, tmp_path):
-    main(["follow", "new-hosts", *inputs, "--output-dir", str(tmp_path / "job"), *MARCH, "--export", str(tmp_path / "now")])
+    main(["follow", "new-hosts", *inputs, "--output-dir", f"{tmp_path}/job", *MARCH, "--export", f"{tmp_path}/now"])
     assert rows(spark.read.parquet(str(tmp_path / "now")), "full_domain") == [("www.site.test",)]
 
 
+def test_reports_are_republished_from_the_table_that_a_stream_fills(spark, inputs, tmp_path):
+    write_text_files(tmp_path / "logs", {"access_log_201303_n2": [log_line()]})
+    job = ["--output-dir", f"{tmp_path}/job", "--files-per-batch", "1", "--compact"]
+    main(["follow", "resolutions", *inputs, *MARCH, *job])
+    assert len(open_resolution_table(spark, f"{tmp_path}/job/resolutions").read().inputFiles()) == 1
+
+    main(["republish", "--table", f"{tmp_path}/job/resolutions", "--output-dir", f"{tmp_path}/out", *MARCH])
+    assert rows(spark.read.text(f"{tmp_path}/out/domain-month")) == [('["site.test","2013-3",3]',)]
+
+
+def test_open_days_are_published_only_on_request(spark, inputs, tmp_path):
+    follow = ["follow", "daily-close", *inputs, "--output-dir", f"{tmp_path}/job", *MARCH]
+    main([*follow, "--export", f"{tmp_path}/open"])
+    main([*follow, "--export", f"{tmp_path}/closed", "--close-all"])
+    assert rows(spark.read.parquet(f"{tmp_path}/open")) == []
+    assert rows(spark.read.parquet(f"{tmp_path}/closed")) == [(date(2013, 3, 5), 2, 0, 2)]
+
+
+def test_a_later_delivery_takes_the_place_of_the_one_before(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path / "archive"))
+    for name in ("access_log_201303_n1", "access_log_201304_n1"):
+        delivery = write_text_files(tmp_path / f"delivery of {name}", {name: [log_line()]})
+        main(["ingest", "--archive", archive.folder, "--resent-dir", delivery])
+    with pytest.raises(SystemExit):
+        main(["ingest", "--archive", archive.folder, "--resent-dir", f"{tmp_path}/misspelt"])
+    assert rows(archive.table("resent_log"), "file_name") == [("access_log_201304_n1",)]
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     assert "Referrals per registered domain over the whole range." in capsys.readouterr().out
@@ -59,6 +89,8 @@ def test_queries_are_listed_with_their_purpose(capsys):
         (["report", "--input-dir", "x", "--output-dir", "y", *MARCH, "--tasks", "status,robots"], "unknown tasks"),
         (["query", "month_spillover", "--archive", "x", "--output-dir", "y", *MARCH], "takes no months"),
         (["follow", "top-domains", "--input-dir", "x", "--output-dir", "y", *MARCH], "needs a suffix file"),
+        (["follow", "daily-status", "--input-dir", "x", "--output-dir", "y", *MARCH, "--close-all"], "no days"),
+        (["ingest", "--archive", "x"], "at least one"),
     ],
 )
 def test_unusable_options_end_with_a_message(capsys, arguments, message):

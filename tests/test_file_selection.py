@@ -10,7 +10,8 @@ from linktally.sources.text_files import read_log_folder
 from tests.support import rows, table, write_text_files
 
 JANUARY = MonthRange.parse("2013-01", "2013-01")
-SELECTED = ["access log 201301 a+b%", "access-log-201302-n5", "access.log.201212.n1", "access_log_201301", "accessölogö201301.bak"]
+SELECTED = ["access log 201301 a+b%", "access-log-201302-n5", "access.log.201212.n1", "access_log_201301"]
+SELECTED += ["accessölogö201301.bak"]
 OTHERS = ["access_log_201211_n1", "access_log_201303_n1", "access_log_201213", "access_log_201300", "ACCESS_LOG_201301"]
 OTHERS += ["old_access_log_201301", "accesslog201301", "notes.txt"]
 

@@ -12,9 +12,8 @@ from linktally.graph.influence import influence
 from linktally.graph.similarity import Likeness, mirror_groups, similar_pairs
 from linktally.operators.counts import count_by
 from linktally.plans.graph import doi_domain_influence
-from linktally.plans.sql import standalone
 from linktally.sinks.scratch import checkpointed
-from tests.support import rows, run_sql, table
+from tests.support import rows, select, table
 
 
 def links_of(spark, sets):
@@ -35,7 +34,9 @@ def random_sets(seed):
     return sets
 
 
-@pytest.mark.parametrize(("seed", "likeness"), [(1, Likeness()), (2, Likeness()), (3, Likeness(0.2, 1)), (4, Likeness(1, 2))])
+@pytest.mark.parametrize(
+    ("seed", "likeness"), [(1, Likeness()), (2, Likeness()), (3, Likeness(0.2, 1)), (4, Likeness(1, 2))]
+)
 def test_no_similar_pair_is_missed(spark, seed, likeness):
     sets = random_sets(seed)
     expected = [
@@ -49,7 +50,7 @@ def test_no_similar_pair_is_missed(spark, seed, likeness):
 
 
 def test_a_pair_exactly_at_both_limits_is_similar(spark):
-    sets = {"half": set("abc"), "whole": set("abcdef"), "too large": set("abcuvwx"), "two": set("ab"), "two again": set("ab")}
+    sets = {"half": "abc", "whole": "abcdef", "too large": "abcuvwx", "two": "ab", "two again": "ab"}
     assert rows(similar_pairs(links_of(spark, sets))) == [("half", "whole", 3, 6, 3, 0.5)]
 
 
@@ -67,8 +68,8 @@ def test_a_chain_of_mirrors_and_a_large_farm_each_form_one_group(spark):
 def test_components_of_long_paths_stars_and_repeated_edges(spark):
     nodes = random.Random(5).sample(range(1_000), 400)
     path, star, ring = nodes[:200], nodes[200:390], nodes[390:]
-    edges = [*itertools.pairwise(path), *((leaf, star[0]) for leaf in star), *itertools.permutations(ring, 2), (1001, 1001)]
-    found = rows(connected_components(table(spark, edges, "a BIGINT, b BIGINT")))
+    edges = [*itertools.pairwise(path), *((leaf, star[0]) for leaf in star), *itertools.permutations(ring, 2)]
+    found = rows(connected_components(table(spark, [*edges, (1001, 1001)], "a BIGINT, b BIGINT")))
     assert found == sorted((node, min(piece)) for piece in (path, star, ring) for node in piece)
 
 
@@ -88,16 +89,18 @@ def scores_by_plain_iteration(pairs):
 def assert_scores(result, pairs):
     expected = scores_by_plain_iteration(pairs)
     found = rows(result)
-    assert [(side, node, degree) for side, node, degree, _ in found] == sorted((*node, own[0]) for node, own in expected.items())
+    assert [row[:3] for row in found] == sorted((*node, own[0]) for node, own in expected.items())
     np.testing.assert_allclose([row[3] for row in found], [expected[row[:2]][1] for row in found], rtol=1e-8)
 
 
-def test_influence_with_hubs_a_path_and_small_separate_pieces(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [10**6, 0])
+def test_influence_with_hubs_a_path_and_small_separate_pieces(spark, max_broadcast_bytes):
     path = {f"path{index}": {f"p{index}", f"p{index + 1}"} for index in range(40)}
     sets = {**random_sets(6), **path, "same text": {"same text"}}
-    assert_scores(influence(links_of(spark, sets)), [(domain, doi) for domain, dois in sets.items() for doi in dois])
+    scores = influence(links_of(spark, sets), max_broadcast_bytes=max_broadcast_bytes)
+    assert_scores(scores, [(domain, doi) for domain, dois in sets.items() for doi in dois])
 
 
 def test_influence_on_the_sample(spark, sample_archive):
-    pairs = run_sql(sample_archive, standalone("SELECT DISTINCT domain, doi FROM web_referrals")).fetchall()
+    pairs = select(sample_archive, "SELECT DISTINCT domain, doi FROM web_referrals")
     assert_scores(doi_domain_influence(spark, sample_archive), pairs)

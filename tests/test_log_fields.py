@@ -41,9 +41,10 @@ def test_lines_of_another_shape_have_no_fields(spark):
 
 def test_damaged_lines_are_cut_as_the_format_defines(spark):
     chance = random.Random(1)
+    sound = ['c pp "d t" 1 1 5ms doi "2 k" "r"', 'cc p "" 1 22 5ms d 200 "r r"', "a b c d e f g h i"]
     lines = []
     for _ in range(20_000):
-        line = list(chance.choice(['c pp "d t" 1 1 5ms doi "2 k" "r"', 'cc p "" 1 22 5ms d 200 "r r"', "a b c d e f g h i"]))
+        line = list(chance.choice(sound))
         for _ in range(chance.randrange(4)):
             place = chance.randrange(len(line) + 1)
             line[place : place + chance.randrange(2)] = chance.choice(["", " ", " ", '"', "x", "\t", "😀"])

@@ -18,7 +18,8 @@ def test_many_sorted_ranges_become_one_file_in_byte_order(spark, tmp_path):
     parts = {f"part-{part}": shuffled[part::3] for part in range(3)}
     write_text_files(tmp_path / "report", {**parts, "_SUCCESS": ["marker"], ".note.crc": ["checksum"]})
 
-    with settings(spark, {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    twelve_ranges = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, twelve_ranges):
         (merged,) = merge_folders(spark, str(tmp_path), ["report"])
 
     assert Path(merged).read_text(encoding="utf-8").splitlines() == IN_BYTE_ORDER

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from linktally import MonthRange
@@ -14,7 +15,7 @@ from linktally.models import forecast, rhythms, robots, spam
 from linktally.plans import REPORTING_RANGE, models
 from linktally.plans.sql import standalone
 from linktally.sources.archive import Archive
-from tests.support import RULES, assert_matches_sql, log_line, numbered, referrals_of, rows, run_sql, write_archive
+from tests.support import RULES, assert_matches_sql, log_line, numbered, referrals_of, rows, select, write_archive
 
 
 def test_robots_are_recognised_among_held_out_clients(spark, sample_archive, tmp_path):
@@ -33,12 +34,13 @@ def test_robots_are_recognised_among_held_out_clients(spark, sample_archive, tmp
     assert dict(rows(rescored, "client", "score")) == pytest.approx(dict(rows(scores, "client", "score")))
 
 
-def test_held_out_labels_do_not_reach_the_model(spark, sample_archive):
+def test_held_out_labels_do_not_reach_the_model(spark, sample_archive, tmp_path):
     archive = Archive(spark, sample_archive)
     behaviour = robots.client_behaviour(archive.resolutions(REPORTING_RANGE))
     labels = robots.latest_labels(archive.table("robot_labels"), "2015-09-01")
     flipped = labels.withColumn("label", F.expr("label != (usage = 'test')"))
-    first, second = (robots.score(robots.train(behaviour, own), behaviour) for own in (labels, flipped))
+    first = robots.score(robots.train(behaviour, labels, f"{tmp_path}/first"), behaviour)
+    second = robots.score(robots.train(behaviour, flipped, f"{tmp_path}/second"), behaviour)
     assert dict(rows(first, "client", "score")) == pytest.approx(dict(rows(second, "client", "score")), abs=1e-9)
 
 
@@ -52,20 +54,27 @@ def test_the_latest_complete_verdict_is_the_label(spark, odd_archive):
     ]
 
 
+def test_clients_can_be_scored_in_a_session_that_has_observed_metrics(spark, odd_archive):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert models.robot_classifier(spark, odd_archive).count() == 5
+
+
 def test_the_forecast_beats_both_baselines(spark, sample_archive, tmp_path):
     found = rows(models.domain_traffic_forecast(spark, sample_archive, output_dir=str(tmp_path)))
     daily, history = defaultdict(int), defaultdict(int)
-    counts = run_sql(sample_archive, standalone("SELECT domain, event_date, count(*) FROM web_referrals GROUP BY ALL"))
-    for domain, day, n in counts.fetchall():
+    counts = select(sample_archive, "SELECT domain, event_date, count(*) FROM web_referrals GROUP BY ALL")
+    for domain, day, n in counts:
         daily[domain, day] = n
         history[domain] += n * (day < date(2015, 4, 1))
     april = [date(2015, 4, day) for day in range(1, 31)]
-    assert [row[:3] for row in found] == [(site, day, daily[site, day]) for site in sorted(history) if history[site] > 100 for day in april]
+    larger_sites = [site for site in sorted(history) if history[site] > 100]
+    assert [row[:3] for row in found] == [(site, day, daily[site, day]) for site in larger_sites for day in april]
 
+    same_weekday_in_march = {day: date(2015, 3, 25 + (day.day - 1) % 7) for day in april}
     errors = {
         "model": sum((actual - guess) ** 2 for _, _, actual, guess in found),
         "zero": sum(actual**2 for _, _, actual, _ in found),
-        "last_week": sum((actual - daily[site, date(2015, 3, 25 + (day.day - 1) % 7)]) ** 2 for site, day, actual, _ in found),
+        "last_week": sum((actual - daily[site, same_weekday_in_march[day]]) ** 2 for site, day, actual, _ in found),
     }
     assert errors["model"] < min(errors["zero"], errors["last_week"])
     assert dict(rows(spark.read.parquet(str(tmp_path / "errors")))) == pytest.approx(errors)
@@ -74,10 +83,12 @@ def test_the_forecast_beats_both_baselines(spark, sample_archive, tmp_path):
 def test_a_steady_weekly_rhythm_is_forecast_exactly_whatever_the_month_then_brings(suffixes):
     days = [datetime(2013, 1, 1) + timedelta(day) for day in range(90)]
     history = [log_line(day) for day in days for _ in range(1 if day.weekday() > 4 else 3)]
-    surprise = [log_line("2013-04-02 10:00:00")] * 500 + [log_line("2013-04-02 10:00:00", referrer="http://new.test/")] * 500
-    found = forecast.forecast_last_month(referrals_of(suffixes, history + surprise), MonthRange.parse("2013-01", "2013-04"))
+    surprise = [log_line("2013-04-02 10:00:00", referrer=f"http://{site}.test/") for site in ("site", "new")] * 500
+    referrals = referrals_of(suffixes, history + surprise)
+    found = forecast.forecast_last_month(referrals, MonthRange.parse("2013-01", "2013-04"))
     april = [date(2013, 4, day) for day in range(1, 31)]
-    assert rows(found, "domain", "event_date", "forecast") == [("site.test", day, 1 if day.weekday() > 4 else 3) for day in april]
+    expected = [("site.test", day, 1 if day.weekday() > 4 else 3) for day in april]
+    assert rows(found, "domain", "event_date", "forecast") == expected
 
 
 def best_split_cost(points, attempts=30):
@@ -94,8 +105,8 @@ def best_split_cost(points, attempts=30):
 
 def test_rhythm_clusters_are_tight(spark, sample_archive, tmp_path):
     hours = defaultdict(lambda: np.zeros(24))
-    counts = run_sql(sample_archive, standalone("SELECT domain, hour(event_time), count(*) FROM web_referrals GROUP BY ALL"))
-    for domain, hour, n in counts.fetchall():
+    counts = select(sample_archive, "SELECT domain, hour(event_time), count(*) FROM web_referrals GROUP BY ALL")
+    for domain, hour, n in counts:
         hours[domain][hour] = n
     sites = sorted(domain for domain, own in hours.items() if own.sum() >= 20)
     points = np.array([hours[domain] / hours[domain].sum() for domain in sites])
@@ -142,7 +153,7 @@ def planted_spam():
 
 
 def test_spam_is_flagged_for_its_own_reason_and_honest_sites_are_not(suffixes, planted_spam):
-    scores = spam.spam_scores(referrals_of(suffixes, planted_spam))
+    scores = spam.spam_scores(spam.client_minutes(referrals_of(suffixes, planted_spam)))
     assert scores.count() == scores.where("score BETWEEN 0 AND 1").count() == 15
     assert dict(rows(scores.where("flagged"), "domain", "reason")) == {
         "hammer.test": "burst_share",
@@ -152,6 +163,7 @@ def test_spam_is_flagged_for_its_own_reason_and_honest_sites_are_not(suffixes, p
 
 
 def test_spam_gives_up_its_places_in_the_top_lists(spark, planted_spam, tmp_path):
-    archive_dir = write_archive(tmp_path, access_log=numbered({"access_log_201303": planted_spam}), suffix_rules=enumerate(RULES))
+    lines = numbered({"access_log_201303": planted_spam})
+    archive_dir = write_archive(tmp_path, access_log=lines, suffix_rules=enumerate(RULES))
     leaders = models.top_sites_without_spam(spark, archive_dir, limit=2)
     assert rows(leaders, "place", "domain", "n") == [(1, "honest0.test", 130), (2, "honest1.test", 100)]

@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from linktally.operators.ranking import places_of, top_per_group
-from tests.support import rows, table
+from linktally.operators.ranking import top_per_group, with_places
+from tests.support import rows, settings, table
 
 CHANCE = random.Random(4)
 COUNTS = [
@@ -28,8 +28,9 @@ def test_top_rows_of_each_group(spark, limit):
     assert found == sorted((*key, place) for key, place in PLACES.items() if place <= limit)
 
 
-def test_places_of_chosen_rows_anywhere_in_their_group(spark):
-    chosen = random.Random(5).sample(sorted(PLACES), 60)
-    probes = table(spark, [*chosen, ("hot", "absent")], "period STRING, name STRING")
-    found = rows(places_of(probes, table(spark, COUNTS, SCHEMA), "period", "name"))
-    assert found == sorted((*key, PLACES[key]) for key in chosen)
+@pytest.mark.parametrize("ranges", ["1", "13"])
+def test_every_row_gets_its_place_however_the_sort_is_split(spark, ranges):
+    split = {"spark.sql.shuffle.partitions": ranges, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, split):
+        found = rows(with_places(table(spark, COUNTS, SCHEMA), "period", "name"), "period", "name", "place")
+    assert found == sorted((*key, place) for key, place in PLACES.items())

@@ -27,8 +27,8 @@ def test_referrers_that_are_no_url(spark):
 
 def test_hosts_of_urls(spark):
     hosts = {
-        "a.test": ["http://a.test/", "HTTP://A.Test", " url:https://a.test?q=1 ", "ftp://u:p@a.test:/x", "http://a.test#@b"]
-        + ["http://a.test:-1/a|b c", "http://a.test:80 ", " file://a.test/x", "http://a.test/@b"],
+        "a.test": ["http://a.test/", "HTTP://A.Test", " url:https://a.test?q=1 ", "ftp://u:p@a.test:/x"]
+        + ["http://a.test:-1/a|b c", "http://a.test:80 ", " file://a.test/x", "http://a.test/@b", "http://a.test#@b"],
         "a_b.bücher.test": ["http://A_b.BÜCHER.test/"],
         "a.test.": ["http://a.test.:80/"],
         "a b ": ["http://a b /", "http://a b #"],

@@ -14,7 +14,10 @@ from linktally.reports import PERIOD_TASKS
 from tests.support import RULES, file_states, log_line, rows, write_text_files
 
 LOGS = {
-    "access.log.201302.n1": [log_line("2013-02-28 23:00:00", zone=".0-0400", referrer=""), log_line("2013-02-10 10:00:00")],
+    "access.log.201302.n1": [
+        log_line("2013-02-28 23:00:00", zone=".0-0400", referrer=""),
+        log_line("2013-02-10 10:00:00"),
+    ],
     "access_log_201303_n1": [log_line(), log_line(), "", "cut off", log_line(when="2013-03-32 10:00:00")],
     "access_log_201303_blank": [],
     "access_log_201305_n1": [log_line(doi="10.1/too-late")],
@@ -44,7 +47,8 @@ MARCH_LINES = [
 def options(tmp_path):
     write_text_files(tmp_path, {"rules.txt": RULES})
     logs = write_text_files(tmp_path / "logs", LOGS)
-    return ReportOptions(logs, str(tmp_path / "out"), "2013-03", "2013-03", suffix_file=f"{tmp_path}/rules.txt", threshold=1)
+    out, rules = str(tmp_path / "out"), str(tmp_path / "rules.txt")
+    return ReportOptions(logs, out, "2013-03", "2013-03", suffix_file=rules, threshold=1)
 
 
 def run(spark, options, **changes):
@@ -112,8 +116,10 @@ def test_a_strict_run_names_the_bad_date_and_publishes_nothing(spark, options):
 
 
 def test_days_of_another_zone(spark, options):
-    job = run(spark, options, tasks=["status"], period="day", start="2013-02", zone="America/New_York", suffix_file=None)
-    assert rows(job.lines(), "line") == [('["200","2013-2-10",1]',), ('["200","2013-2-28",1]',), ('["200","2013-3-5",2]',)]
+    status_only = replace(options, tasks=["status"], suffix_file=None)
+    job = run(spark, status_only, period="day", start="2013-02", zone="America/New_York")
+    lines = [line for _, line in rows(job.lines())]
+    assert lines == ['["200","2013-2-10",1]', '["200","2013-2-28",1]', '["200","2013-3-5",2]']
 
 
 def test_totals_as_parquet(spark, options):
@@ -137,6 +143,7 @@ def test_a_stopped_run_resumes_without_redoing_or_keeping_the_wrong_things(spark
     with pytest.raises(KeyboardInterrupt):
         RunThatDies(spark, options, workers=1).resume()
     finished = file_states(f"{options.output_dir}/status-month")
+    write_text_files(Path(options.input_dir), {"access_log_201303_came_meanwhile": [log_line()]})
 
     with pytest.raises(ValueError, match="different end"):
         ReportRun(spark, replace(options, end="2013-04")).resume()
@@ -164,7 +171,8 @@ def test_resuming_does_not_adopt_the_folders_of_another_run(spark, options):
 
 def test_loading_sets_misshapen_lines_aside(spark, options, tmp_path):
     job = run(spark, options, tasks=PERIOD_TASKS)
-    bad_counts = ["", "{", '["x","2013-3"]', '["x","2013-3","1"]', '[7,"2013-3",1]', '["x","2013-13",1]', '["x","2013",1]']
+    bad_counts = ["", "{", '["x","2013-3"]', '["x","2013-3","1"]', '[7,"2013-3",1]']
+    bad_counts += ['["x","2013-13",1]', '["x","2013",1]']
     bad_lists = ['["2013-3",[["x"]]]', '["2013-3",7]', '["March",[]]']
     write_text_files(tmp_path / "out/doi-month", {"extra.txt": bad_counts})
     write_text_files(tmp_path / "out/topDomains-month", {"extra.txt": [*bad_lists, '[ "2013-4", [ ] ]']})

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from linktally.functions.json_lines import has_shape
-from linktally.reports import TASKS, LookupList, PeriodCounts, RangeTotals, TopDomains, reports_for
+from linktally.reports import TASKS, LookupList, PeriodCounts, RangeTotals, TopDomains, as_summary, reports_for
 from tests.support import rows
 
 ODD_KEYS = ["", " a ", "123", 'q"r', "b\\s", "t\tb", "[x]", "]", "null", "ö😀 /<"]
@@ -36,7 +36,8 @@ def lines(report, summary):
 )
 def test_lines_are_compact_json_and_read_back_exactly(spark, report, values):
     summary = summary_of(spark, [(key, DAY, 2**39) for key in ODD_KEYS * 2])
-    assert lines(report, summary) == sorted(json.dumps(value, ensure_ascii=False, separators=(",", ":")) for value in values)
+    expected = [json.dumps(value, ensure_ascii=False, separators=(",", ":")) for value in values]
+    assert lines(report, summary) == sorted(expected)
 
     written = report.to_lines(report.compute(summary)).toDF("line")
     assert written.where(~has_shape("line", report.shape)).isEmpty()
@@ -45,8 +46,8 @@ def test_lines_are_compact_json_and_read_back_exactly(spark, report, values):
 
 @pytest.mark.parametrize(("period", "label"), [("year", "2013"), ("month", "2013-1"), ("day", "2013-1-5")])
 def test_period_labels_are_not_padded(spark, period, label):
-    resolutions = spark.createDataFrame([("x", DAY)] * 2, "doi STRING, event_date DATE")
-    assert rows(PeriodCounts("doi", period).compute_directly(resolutions), "period", "n") == [(label, 2)]
+    resolutions = spark.createDataFrame([("x", "200", DAY)] * 2, "doi STRING, status STRING, event_date DATE")
+    assert rows(PeriodCounts("doi", period).compute(as_summary(resolutions, period)), "period", "n") == [(label, 2)]
 
 
 def test_top_lists_need_more_than_the_threshold_and_are_cut_inside_ties(spark):

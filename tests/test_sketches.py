@@ -6,12 +6,7 @@ import pytest
 
 from linktally.operators.sketches import audience_summaries, audiences, heavy_pairs, popularity_quantiles
 from linktally.plans import estimates
-from linktally.plans.sql import standalone
-from tests.support import rows, run_sql
-
-
-def exact(archive_dir, select):
-    return run_sql(archive_dir, standalone(select)).fetchall()
+from tests.support import rows, select
 
 
 def assert_close_counts(found, expected):
@@ -45,15 +40,15 @@ def archive_dir(request):
 
 
 def test_distinct_dois(spark, archive_dir):
-    expected = exact(archive_dir, "SELECT domain, period_start, count(*), count(DISTINCT doi) FROM referrals GROUP BY ALL")
-    assert_close_counts(rows(estimates.approx_distinct_dois(spark, archive_dir)), expected)
+    exact = "SELECT domain, period_start, count(*), count(DISTINCT doi) FROM referrals GROUP BY ALL"
+    assert_close_counts(rows(estimates.approx_distinct_dois(spark, archive_dir)), select(archive_dir, exact))
 
 
 def test_audiences(spark, archive_dir, tmp_path):
     found = rows(estimates.approx_audience_rollup(spark, archive_dir, output_dir=str(tmp_path)))
     for unit, label in {"month": "period", "year": "year(event_date)::TEXT", "all": "'all'"}.items():
-        select = f"SELECT doi, '{unit}', {label}, count(*), count(DISTINCT client) FROM referrals GROUP BY ALL"
-        assert_close_counts([row for row in found if row[1] == unit], exact(archive_dir, select))
+        exact = f"SELECT doi, '{unit}', {label}, count(*), count(DISTINCT client) FROM referrals GROUP BY ALL"
+        assert_close_counts([row for row in found if row[1] == unit], select(archive_dir, exact))
     assert spark.read.parquet(str(tmp_path / "summaries")).columns == ["doi", "period_start", "n", "sketch"]
 
 
@@ -63,24 +58,26 @@ def test_a_large_audience_takes_little_room_and_counts_returning_clients_once(sp
     )
     summaries = audience_summaries(requests)
     assert summaries.where("length(sketch) > 9000").isEmpty()
-    assert_close_counts(rows(audiences(summaries).where("period_unit = 'year'")), [("hot", "year", "2013", 600_000, 200_000)])
+    years = audiences(summaries).where("period_unit = 'year'")
+    assert_close_counts(rows(years), [("hot", "year", "2013", 600_000, 200_000)])
 
 
 def test_heavy_pairs(spark, archive_dir):
-    counts = {(doi, domain): n for doi, domain, n in exact(archive_dir, "SELECT * FROM doi_domain_totals")}
+    counts = {(doi, domain): n for doi, domain, n in select(archive_dir, "SELECT * FROM doi_domain_totals")}
     assert_heavy_pairs(rows(estimates.approx_heavy_pairs(spark, archive_dir)), counts)
 
 
 @pytest.mark.parametrize("partitions", [1, 300])
 def test_heavy_pairs_among_far_more_pairs_than_the_sketch_holds(spark, partitions):
-    doi = "CASE WHEN id < 400 THEN 'early' WHEN id < 599 THEN 'light' WHEN id % 999 = 0 THEN 'spread' ELSE string(id) END"
+    doi = """CASE WHEN id < 400 THEN 'early' WHEN id < 599 THEN 'light'
+                  WHEN id % 999 = 0 THEN 'spread' ELSE string(id) END"""
     requests = spark.range(400_000, numPartitions=partitions).selectExpr(f"{doi} AS doi", "'site.test' AS domain")
     counts = {(doi, domain): n for doi, domain, n in requests.groupBy("doi", "domain").count().collect()}
     assert_heavy_pairs(rows(heavy_pairs(requests)), counts)
 
 
 def test_popularity_quantiles(spark, archive_dir):
-    values = dict(exact(archive_dir, "SELECT period_start, list(n ORDER BY n) FROM doi_by_month GROUP BY ALL"))
+    values = dict(select(archive_dir, "SELECT period_start, list(n ORDER BY n) FROM doi_by_month GROUP BY ALL"))
     found = rows(estimates.approx_popularity_quantiles(spark, archive_dir))
     assert [row[0] for row in found] == sorted(values)
     for row in found:

@@ -15,6 +15,7 @@ from linktally.jobs.suffix_restatement import TotalsChanged, check_equal_totals,
 from linktally.operators.counts import sightings
 from linktally.operators.parsing import parse_lines, rejected, resolutions
 from linktally.operators.suffixes import HOST_KEY, SuffixList
+from linktally.sinks.filesystem import Folder
 from linktally.sinks.snapshot_table import SnapshotTable
 from tests.support import (
     YEAR_2013,
@@ -66,6 +67,31 @@ def test_a_writer_that_missed_a_change_cannot_commit(spark, tmp_path):
     assert rows(open_counts(spark, tmp_path).read()) == [(JANUARY, 1)]
 
 
+def test_a_writer_removes_only_its_own_expired_versions(spark, tmp_path):
+    open_counts(spark, tmp_path).append(counts(spark, (JANUARY, 1)))
+    of_the_earlier_run = file_states(tmp_path)
+    table = SnapshotTable(spark, str(tmp_path), COUNT_SCHEMA, "period_start", kept_versions=1)
+    table.append(counts(spark, (FEBRUARY, 9)))
+    for n in (2, 3, 4, 5):
+        previous = table.read()
+        table.replace(["201301"], counts(spark, (JANUARY, n)))
+
+    assert rows(table.read()) == [(JANUARY, 5), (FEBRUARY, 9)]
+    assert rows(previous) == [(JANUARY, 4), (FEBRUARY, 9)]
+    assert rows(spark.read.parquet(*table.superseded_folders()), "n") == [(1,), (4,)]
+    assert of_the_earlier_run.items() <= file_states(tmp_path).items()
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).discard("_commits")
+
+
+def test_reading_the_days_of_some_rows_opens_only_their_months(spark, tmp_path):
+    table = open_counts(spark, tmp_path)
+    table.append(counts(spark, (JANUARY, 1), (date(2013, 1, 2), 2), (FEBRUARY, 3)))
+    same_days = table.read_days_of(counts(spark, (JANUARY, 0), (MARCH, 0)))
+    assert (rows(same_days), same_days.inputFiles()) == ([(JANUARY, 1)], table.read(["201301"]).inputFiles())
+    assert rows(table.read_days_of(counts(spark))) == []
+
+
 def test_compacting_keeps_the_rows_in_fewer_files(spark, tmp_path):
     table = open_counts(spark, tmp_path)
     for n in (1, 2, 2):
@@ -76,7 +102,8 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, tmp_path):
 
 
 def test_storing_resolutions_again_replaces_exactly_the_months_of_the_range(suffixes, tmp_path):
-    store_resolutions(referrals_of(suffixes, [line_in(JANUARY), line_in(FEBRUARY), line_in(MARCH)]), YEAR_2013, str(tmp_path))
+    first_run = referrals_of(suffixes, [line_in(JANUARY), line_in(FEBRUARY), line_in(MARCH)])
+    store_resolutions(first_run, YEAR_2013, str(tmp_path))
     rerun = referrals_of(suffixes, [line_in(FEBRUARY, "other")])
     stored = store_resolutions(rerun, MonthRange.parse("2013-02", "2013-03"), str(tmp_path))
     assert rows(stored, "event_date", "domain") == [(JANUARY, "site.test"), (FEBRUARY, "other.test")]
@@ -169,8 +196,9 @@ def test_a_restatement_writes_the_new_counts_and_returns_the_moves(spark, suffix
 
     moves = restate(accepted, suffixes, newer, str(tmp_path / "restated"))
 
-    assert rows(moves, "old_domain", "new_domain") == [("blog.test", new) for new in ("a.blog.test", "b.blog.test", "malformed.")]
+    new_domains = ["a.blog.test", "b.blog.test", "malformed."]
+    assert rows(moves, "old_domain", "new_domain") == [("blog.test", domain) for domain in new_domains]
     restated = spark.read.parquet(str(tmp_path / "restated"))
-    assert rows(restated, "domain", "n") == [("a.blog.test", 1), ("b.blog.test", 1), ("malformed.", 1), ("site.test", 1)]
+    assert rows(restated, "domain", "n") == [(domain, 1) for domain in [*new_domains, "site.test"]]
     with pytest.raises(TotalsChanged, match="changed by -1"):
         check_equal_totals(counts(spark, (JANUARY, 5)), restated)

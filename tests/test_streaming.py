@@ -100,7 +100,8 @@ def test_daily_status_counts(rough_ride, odd_archive):
 
 
 def test_monthly_doi_domain_counts(rough_ride, odd_archive, odd_suffixes):
-    expected = "SELECT doi, domain, period_start, count(*) AS n, max(event_time) AS last_seen FROM referrals GROUP BY ALL"
+    expected = """SELECT doi, domain, period_start, count(*) AS n, max(event_time) AS last_seen
+                  FROM referrals GROUP BY ALL"""
     job = rough_ride(MonthlyDoiDomainCounts, suffixes=odd_suffixes)
     assert_matches_sql(job.result(), odd_archive, standalone(expected))
 
@@ -121,7 +122,8 @@ def test_repeated_lines_are_one_request(rough_ride, odd_archive):
 
 def test_every_host_is_announced_once(rough_ride, odd_archive, odd_suffixes):
     expected = "SELECT DISTINCT full_domain, domain, domain_name FROM web_referrals"
-    assert_matches_sql(rough_ride(NewHosts, suffixes=odd_suffixes).result().drop("line_id"), odd_archive, standalone(expected))
+    job = rough_ride(NewHosts, suffixes=odd_suffixes)
+    assert_matches_sql(job.result().drop("line_id"), odd_archive, standalone(expected))
 
 
 def test_a_host_is_announced_with_a_line_of_its_first_batch(spark, suffixes, tmp_path):
@@ -136,7 +138,8 @@ def test_alerts_cover_windows_across_hours_and_years(rough_ride, odd_archive):
     expected = """SELECT client, date_trunc('minute', event_time) - to_minutes(back) AS window_start, count(*) AS n,
                          count(*) FILTER (status_class = '400') AS n_not_found
                   FROM (SELECT *, unnest(range(5)) AS back FROM referrals) GROUP BY ALL HAVING n > 1"""
-    assert_matches_sql(rough_ride(RobotAlerts, stop_at_commit=2, threshold=1).result(), odd_archive, standalone(expected))
+    job = rough_ride(RobotAlerts, stop_at_commit=2, threshold=1)
+    assert_matches_sql(job.result(), odd_archive, standalone(expected))
 
 
 def test_published_and_late_counts_add_up_to_the_true_ones(rough_ride, odd_archive):
@@ -180,3 +183,10 @@ def test_text_files_count_however_old_they_are(spark, tmp_path):
     write_text_files(tmp_path / "logs", {"access_log_201303_n2": [log_line()]})
     os.utime(tmp_path / "logs/access_log_201303_n2", (1_400_000_000, 1_400_000_000))
     assert drain() == [(date(2013, 3, 5), "200", 2)]
+
+
+def test_files_count_once_beside_a_name_that_looks_like_a_glob(spark, tmp_path):
+    logs = write_text_files(tmp_path / "logs", {f"access_log_201303{end}": [log_line()] for end in ("", "[1]", "*")})
+    job = DailyStatusCounts(spark, str(tmp_path / "job"), REPORTING_RANGE)
+    job.drain(arriving_log_files(spark, logs))
+    assert rows(job.result()) == [(date(2013, 3, 5), "200", 3)]

@@ -1,12 +1,16 @@
 """Visits, robots and spikes at the edges of their definitions."""
 
+import random
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from linktally.operators import clients, doi_usage
 from tests.support import YEAR_2013, log_line, referrals_of, rows
 
 
-def test_a_visit_survives_a_pause_of_exactly_the_gap(suffixes):
+@pytest.mark.parametrize("max_sorted_requests", [0, 1, 100])
+def test_a_visit_survives_a_pause_of_exactly_the_gap(suffixes, max_sorted_requests):
     start = datetime(2013, 1, 31, 23, 29, 59)
 
     def after(seconds):
@@ -20,21 +24,44 @@ def test_a_visit_survives_a_pause_of_exactly_the_gap(suffixes):
         log_line(after(5401), "10.1/a", ""),
         log_line(after(4000), "10.1/a", client="240.0.0.2"),
     ]
-    assert rows(clients.visits(referrals_of(suffixes, lines))) == [
+    assert rows(clients.visits(referrals_of(suffixes, lines), max_sorted_requests=max_sorted_requests)) == [
         ("240.0.0.1", after(0), after(3600), 4, 2, "zebra.test"),
         ("240.0.0.1", after(5401), after(5401), 1, 1, "no-reffer."),
         ("240.0.0.2", after(4000), after(4000), 1, 1, "site.test"),
     ]
 
 
-def test_a_client_is_a_robot_only_above_the_limit_and_only_for_that_day(suffixes):
+def test_visits_of_busy_and_ordinary_clients_equal_a_plain_scan(suffixes):
+    chance, start = random.Random(11), datetime(2013, 3, 1)
+    requests = [
+        (
+            chance.choice(["busy", f"240.0.0.{chance.randrange(20)}"]),
+            start + timedelta(seconds=chance.choice([0, 600 * chance.randrange(900)]) + chance.randrange(2)),
+            f"10.1/{chance.randrange(6)}",
+            f"s{chance.randrange(9)}.test",
+        )
+        for _ in range(2_000)
+    ]
+    runs = []
+    for request in sorted(requests, key=lambda request: request[:2]):
+        if not runs or runs[-1][-1][0] != request[0] or request[1] - runs[-1][-1][1] > timedelta(seconds=1800):
+            runs.append([])
+        runs[-1].append(request)
+    expected = [(*run[0][:2], run[-1][1], len(run), len({doi for _, _, doi, _ in run}), run[0][3]) for run in runs]
+
+    lines = [log_line(when, doi, f"http://{site}/", client=client) for client, when, doi, site in requests]
+    assert rows(clients.visits(referrals_of(suffixes, lines), max_sorted_requests=500)) == expected
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [10**6, 0])
+def test_a_client_is_a_robot_only_above_the_limit_and_only_for_that_day(suffixes, max_broadcast_bytes):
     lines = [log_line("2013-03-05 10:00:59", client="robot")] * 21
     lines += [log_line("2013-03-05 23:59:59", client="robot"), log_line("2013-03-06 00:00:00", client="robot")]
     lines += [log_line("2013-03-05 10:00:59", client="reader"), log_line("2013-03-05 10:01:00", client="reader")] * 20
     resolutions = referrals_of(suffixes, lines)
     days = clients.robot_days(resolutions)
     assert rows(days) == [("robot", date(2013, 3, 5), 21)]
-    assert rows(clients.split_off_robots(resolutions, days), "n_human", "n_robot") == [(41, 22)]
+    assert rows(clients.split_off_robots(resolutions, days, max_broadcast_bytes), "n_human", "n_robot") == [(41, 22)]
 
 
 def test_a_spike_needs_twenty_requests_ten_times_the_mean_and_a_full_history(suffixes):
