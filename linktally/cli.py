@@ -125,6 +125,8 @@ def _follow(options: argparse.Namespace) -> None:
         raise ValueError(f"{options.job} needs a suffix file")
     if options.close_all and stream is not DailyClose:
         raise ValueError(f"{options.job} has no days to close")
+    if options.every and (options.close_all or options.compact or options.export):
+        raise ValueError("--close-all, --compact and --export need a job that stops; leave out --every")
     spark = build_session()
     suffixes = [SuffixList.of(read_rule_file(spark, options.suffix_file))] if needs_suffixes else []
     job = stream(spark, options.output_dir, months, *suffixes)
@@ -204,9 +206,9 @@ def _add_follow_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--input-format", choices=_ARRIVALS, default="text")
     parser.add_argument("--files-per-batch", type=int)
     parser.add_argument("--every", metavar="INTERVAL", help='keep running, as in "5 minutes"; default: catch up, stop')
-    parser.add_argument("--close-all", action="store_true", help="daily-close: publish the open days on stopping")
-    parser.add_argument("--compact", action="store_true", help="join the tables' small files on stopping")
-    parser.add_argument("--export", metavar="FOLDER", help="write the job's answer there as Parquet on stopping")
+    parser.add_argument("--close-all", action="store_true", help="daily-close: publish the open days afterwards")
+    parser.add_argument("--compact", action="store_true", help="join the tables' small files afterwards")
+    parser.add_argument("--export", metavar="FOLDER", help="write the job's answer there as Parquet afterwards")
 
 
 def _add_range(parser: argparse.ArgumentParser, required: bool) -> None:

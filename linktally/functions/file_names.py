@@ -17,6 +17,8 @@ _GLOB_START = "access?log?"
 
 # Longer ranges select most of an archive, so there is little for the scan to skip.
 _MAX_PUSHED_MONTHS = 14
+# Looking a name's month up in a list is the fastest test, but an open-ended range is too long to list.
+_MAX_LISTED_MONTHS = 240
 
 
 def _starts_like_a_log(name: Column) -> Column:
@@ -41,7 +43,11 @@ def file_month(file_name: str = "file_name") -> Column:
 def is_selected(*ranges: MonthRange, file_name: str = "file_name") -> Column:
     """Whether a run over any of the ranges reads the file: its own months and one either side."""
     name = F.col(file_name)
-    stamps = sorted({stamp for months in ranges for stamp in months.with_margin().stamps()})
+    ranges_read = [months.with_margin() for months in ranges]
+    stamps = sorted({stamp for months in ranges_read for stamp in months.stamps()})
+    if len(stamps) > _MAX_LISTED_MONTHS:
+        month = file_month(file_name)
+        return month.isNotNull() & reduce(or_, (months.contains(month) for months in ranges_read))
     selected = _starts_like_a_log(name) & _stamp(name).isin(stamps)
     if len(stamps) > _MAX_PUSHED_MONTHS:
         return selected

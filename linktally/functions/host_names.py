@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linktally.functions.referrers import IP_ADDRESS, MALFORMED, WEB
+from linktally.functions.referrers import IP_ADDRESS, MALFORMED, WEB, is_web
 from linktally.functions.reuse import built_once
 
 
@@ -17,17 +17,6 @@ def last_labels(name: str, count: Column) -> Column:
     return F.call_function("substring_index", F.col(name), F.lit("."), -count)
 
 
-def last_label(name: str) -> Column:
-    """The text after a name's last dot."""
-    return F.substring_index(name, ".", -1)
-
-
-@built_once
-def without_last_label(name: str) -> Column:
-    """The text before a name's last dot; empty if it has none."""
-    return F.left(name, F.length(name) - F.length(last_label(name)) - 1)
-
-
 @built_once
 def without_final_dots(name: str) -> Column:
     """The name without the empty labels at its end."""
@@ -46,13 +35,29 @@ def before_suffix(host: str, etld: str, clip_unknown: bool) -> Column:
 @built_once
 def host_kind(host: str, etld: str, rest: str) -> Column:
     """Whether a host with this suffix, and this rest `before_suffix`, is a named site, an address or malformed."""
-    name = F.col(host)
-    ending = F.substring_index(without_final_dots(host), ".", -1)
+    name, ending = F.col(host), _last_label(host)
     # Digits sort before letters, which spares nearly all hosts the pattern.
     is_address = (name == "") | ((ending < "a") & ending.rlike(r"^[0-9]+\z"))
     has_no_name = (name == F.col(etld)) | _is_only_dots(host) | _is_only_dots(rest)
     return F.when(is_address, IP_ADDRESS).when(has_no_name, MALFORMED).when(name.isNotNull(), WEB)
 
 
+@built_once
+def domain_name(kind: str, rest: str) -> Column:
+    """The last label `before_suffix` for a named site; for any other referrer, its kind."""
+    return F.when(is_web(kind), _last_label(rest)).otherwise(F.col(kind))
+
+
+@built_once
+def subdomain(kind: str, rest: str) -> Column:
+    """The labels before a named site's `domain_name`; empty if there are none."""
+    trimmed = without_final_dots(rest)
+    return F.when(is_web(kind), F.left(trimmed, F.length(trimmed) - F.length(_last_label(rest)) - 1)).otherwise("")
+
+
+def _last_label(name: str) -> Column:
+    return F.substring_index(without_final_dots(name), ".", -1)
+
+
 def _is_only_dots(name: str) -> Column:
     return F.col(name).startswith(".") & (without_final_dots(name) == "")

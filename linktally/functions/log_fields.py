@@ -14,16 +14,11 @@ from linktally.functions.reuse import built_once
 
 # The log format: nine fields joined by single spaces, each bare or in double quotes.
 _FIELD_COUNT = 9
+_FIELD = r'[^"]{1,2}|[^"][^ ]*[^"]|"[^"]*"'
 _QUOTE = '"'
-_BARE_FIELD = r'[^"]{1,2}|[^"][^ ]*[^"]'
-_QUOTED_TEXT = r'[^"]*'
 _KEPT_FIELDS = {1: "client", 3: "date_text", 7: "doi", 8: "status", 9: "referrer"}
 FIELD_NAMES = tuple(_KEPT_FIELDS.values())
 
-_SKIPPED = f'(?:{_BARE_FIELD}|"{_QUOTED_TEXT}")'
-_CAPTURED = f'(?:({_BARE_FIELD})|"({_QUOTED_TEXT})")'
-_ANY_SHAPE = " ".join(_CAPTURED if place in _KEPT_FIELDS else _SKIPPED for place in range(1, _FIELD_COUNT + 1))
-
 
 def quote_pieces(raw_line: str) -> Column:
     """The line split at its quotes, so that every second piece is a quoted text."""
@@ -56,10 +51,11 @@ def kept_fields(raw_line: str, its_pieces: str, its_outline: str) -> Column:
 
 
 def _cut_by_pattern(raw_line: str) -> Column:
-    """The line is matched once for all fields: they are rewritten with line feeds, which no line can hold."""
-    bare_or_quoted = "".join(f"\n${2 * index + 1}${2 * index + 2}" for index in range(len(FIELD_NAMES)))
-    rewritten = F.regexp_replace(raw_line, rf"^{_ANY_SHAPE}\z", bare_or_quoted)
-    return F.slice(F.split(rewritten, "\n"), 2, len(FIELD_NAMES))
+    """The line is matched once for all fields: they are put between line feeds, which no line can hold."""
+    any_shape = " ".join([f"({_FIELD})"] * _FIELD_COUNT)
+    between_line_feeds = "".join(f"\n${place}" for place in _KEPT_FIELDS) + "\n"
+    rewritten = F.regexp_replace(raw_line, rf"^{any_shape}\z", between_line_feeds)
+    return F.slice(F.split(rewritten, f"{_QUOTE}?\n{_QUOTE}?"), 2, len(FIELD_NAMES))
 
 
 def line_digest(raw_line: str = "raw_line") -> Column:

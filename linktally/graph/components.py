@@ -7,6 +7,7 @@ collapses in a number of steps that grows only with the logarithm of its length.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linktally.operators.joins import HotKeys
 from linktally.sinks.scratch import checkpointed
 
 
@@ -15,28 +16,33 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     downward = pairs.select(F.greatest(*pairs.columns).alias("child"), F.least(*pairs.columns).alias("parent"))
     edges = checkpointed(downward.where(F.col("child") != F.col("parent")))
     while not _is_settled(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        hot_nodes = HotKeys.of(_ends(edges), "node")
+        edges = checkpointed(_small_star(_large_star(edges, hot_nodes), hot_nodes))
     return edges.select(F.explode(F.array("child", "parent")).alias("node"), F.col("parent").alias("root")).distinct()
 
 
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.unpivot([], ["child", "parent"], "role", "node")
+
+
 def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("child").agg(F.min("parent").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hot_nodes: HotKeys) -> DataFrame:
     """Hang each node's children on its lowest parent."""
-    lifted = edges.join(_lowest_parents(edges).toDF("parent", "lowest"), "parent", "left")
+    lifted = hot_nodes.join(edges, _lowest_parents(edges).toDF("parent", "lowest"), ["parent"], "left")
     return lifted.select("child", F.coalesce("lowest", "parent").alias("parent"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot_nodes: HotKeys) -> DataFrame:
     """Hang each node and its other parents on its lowest parent."""
     rehung = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent"))
-    return edges.join(_lowest_parents(edges), "child").select(rehung, "lowest").toDF("child", "parent").distinct()
+    merged = hot_nodes.join(edges, _lowest_parents(edges), ["child"])
+    return merged.select(rehung.alias("child"), F.col("lowest").alias("parent")).distinct()
 
 
 def _is_settled(edges: DataFrame) -> bool:
     """Whether every node that has a parent has no other edge."""
-    ends = edges.unpivot([], ["child", "parent"], "role", "node")
     is_unsettled = F.bool_or(F.col("role") == "child") & (F.count("*") > 1)
-    return ends.groupBy("node").agg(is_unsettled.alias("is_unsettled")).where("is_unsettled").isEmpty()
+    return _ends(edges).groupBy("node").agg(is_unsettled.alias("is_unsettled")).where("is_unsettled").isEmpty()

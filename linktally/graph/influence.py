@@ -9,12 +9,13 @@ between 0 and damping squared, so Chebyshev step sizes need under a third of the
 import logging
 import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linktally.operators.counts import sum_if
-from linktally.operators.lookups import BYTES_PER_ROW, MAX_BROADCAST_BYTES
+from linktally.operators.joins import BYTES_PER_ROW, MAX_BROADCAST_BYTES, HotKeys, join_skewed
 from linktally.session import map_concurrently
 from linktally.sinks.scratch import cached, checkpointed
 
@@ -41,18 +42,21 @@ def influence(
         links.sparkSession, lambda side: _numbered_nodes(links, side), ["domain", "doi"]
     )
     domain_floor, doi_floor = (1 - damping) / max(n_domains, 1), (1 - damping) / max(n_dois, 1)
-    walks = _walks(links.join(domains, "domain").join(dois, "doi"), damping, domain_floor, doi_floor)
+    large_sites = HotKeys.of(links, "domain")
+    edges = large_sites.join(join_skewed(links, dois, ["doi"]), domains, ["domain"])
+    walks = _walks(edges, damping, domain_floor, doi_floor)
     if n_domains * BYTES_PER_ROW <= max_broadcast_bytes:
         with cached(walks.repartition("hub").sortWithinPartitions("hub")) as by_hub:
             # Spark relies on the layout of a cached table only once the table is filled.
             by_hub.count()
             solution = _solve(by_hub, _hub_totals_in_place, damping, tolerance)
     else:
-        solution = _solve(walks, _hub_totals_by_shuffle, damping, tolerance)
+        by_shuffle = partial(_hub_totals_by_shuffle, HotKeys.of(walks, "domain_id"), HotKeys.of(walks, "hub"))
+        solution = _solve(walks, by_shuffle, damping, tolerance)
 
     scores = domains.join(solution, "domain_id")
     doi_score = doi_floor + damping * F.sum(F.col("score") / F.col("domain_degree"))
-    of_dois = links.join(scores, "domain").groupBy(F.lit("doi"), "doi").agg(F.count("*"), doi_score)
+    of_dois = large_sites.join(links, scores, ["domain"]).groupBy(F.lit("doi"), "doi").agg(F.count("*"), doi_score)
     of_domains = scores.select(F.lit("domain"), "domain", "domain_degree", "score")
     return of_domains.union(of_dois).toDF("side", "node", "degree", "score")
 
@@ -94,11 +98,11 @@ def _hub_totals_in_place(walks: DataFrame, scores: DataFrame) -> DataFrame:
     return walks.join(F.broadcast(scores), "domain_id").withColumn("total", total)
 
 
-def _hub_totals_by_shuffle(walks: DataFrame, scores: DataFrame) -> DataFrame:
-    """For any number of domains. Adaptive execution splits the joins at a large domain or hub."""
+def _hub_totals_by_shuffle(hot_domains: HotKeys, hot_hubs: HotKeys, walks: DataFrame, scores: DataFrame) -> DataFrame:
+    """For any number of domains."""
     total = F.sum(F.col("score") * F.col("outward")).alias("total")
-    hubs = checkpointed(walks.join(checkpointed(scores), "domain_id").groupBy("hub").agg(total))
-    return walks.join(hubs, "hub")
+    hubs = hot_domains.join(walks, scores, ["domain_id"]).groupBy("hub").agg(total)
+    return hot_hubs.join(walks, hubs, ["hub"])
 
 
 def _solve(

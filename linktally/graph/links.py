@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linktally.functions.referrers import is_web
 from linktally.operators.counts import count_by, sum_by
-from linktally.sinks.scratch import checkpointed
+from linktally.sinks.scratch import materialized
 
 
 @dataclass(frozen=True)
@@ -20,5 +20,5 @@ class ReferralGraph:
     @classmethod
     def of(cls, referrals: DataFrame) -> "ReferralGraph":
         """Build the graph in one pass, for repeated reading."""
-        counts = checkpointed(count_by(referrals, "domain", F.when(is_web(), F.col("doi")).alias("doi")))
+        counts = materialized(count_by(referrals, "domain", F.when(is_web(), F.col("doi")).alias("doi")))
         return cls(counts.where(F.isnotnull("doi")).drop("n"), sum_by(counts, "domain"))

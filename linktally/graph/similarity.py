@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from linktally.graph.components import connected_components
 from linktally.operators.counts import count_by
+from linktally.operators.joins import HotKeys, join_skewed
 from linktally.sinks.scratch import checkpointed
 
 # Equally popular DOIs are spread over this many tiers of the order.
-_TIERS_PER_POPULARITY = 16
+_TIERS_PER_POPULARITY = 512
+# From this many identical sites on, their pairs are written by many tasks.
+_MIN_FARM_SIZE = 500
 # Bounds are loosened by this factor, so that floating-point error cannot exclude a pair.
 _SLACK = 1 - 1e-9
 
@@ -56,12 +59,13 @@ def similar_pairs(links: DataFrame, likeness: Likeness = MIRROR_LIKENESS) -> Dat
     sites = _with_twins(links, likeness)
     copied_sets = sites.where(F.col("domain") != F.col("twin")).select("twin", "size").distinct()
     identical = copied_sets.select("twin", "twin", "size", "size", "size").toDF(*_PAIR, "n_shared")
+    set_pairs = _similar_sets(links, sites, likeness).unionByName(identical)
+
+    holders, farms = sites.select("twin", "domain"), HotKeys.of(sites, "twin", min_rows=_MIN_FARM_SIZE)
     small_comes_first = F.col("small_site") < F.col("large_site")
     return (
-        _similar_sets(links, sites, likeness)
-        .unionByName(identical)
-        .join(sites.select("twin", "domain").toDF("small", "small_site"), "small")
-        .join(sites.select("twin", "domain").toDF("large", "large_site"), "large")
+        farms.join(holders.toDF("small", "small_site"), set_pairs, ["small"])
+        .transform(farms.join, holders.toDF("large", "large_site"), ["large"])
         .where((F.col("small") != F.col("large")) | small_comes_first)
         .select(
             F.least("small_site", "large_site").alias("domain_a"),
@@ -81,9 +85,9 @@ def mirror_groups(links: DataFrame, totals: DataFrame, likeness: Likeness = MIRR
     """
     sites = _with_twins(links, likeness)
     ties = _similar_sets(links, sites, likeness).select("small", "large").union(sites.select("domain", "twin"))
-    members = connected_components(ties).toDF("domain", "group_domain").join(totals, "domain")
+    members = checkpointed(connected_components(ties).toDF("domain", "group_domain").join(totals, "domain"))
     groups = members.groupBy("group_domain").agg(F.count("*").alias("group_size"), F.sum("n").alias("group_n"))
-    return members.join(groups, "group_domain").select("domain", "group_domain", "group_size", "n", "group_n")
+    return join_skewed(members, groups, ["group_domain"]).select("domain", "group_domain", "group_size", "n", "group_n")
 
 
 def _similarity() -> Column:
@@ -96,22 +100,23 @@ def _with_twins(links: DataFrame, likeness: Likeness) -> DataFrame:
     A set is recognised by its size and a 128-bit digest that is built up without gathering its DOIs.
     """
     digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "doi")) for seed in (0, 1)))
-    sets = (
+    sets = checkpointed(
         links.groupBy("domain")
         .agg(F.count("*").alias("size"), digest.alias("digest"))
         .where(F.col("size") >= likeness.min_shared)
     )
     twins = sets.groupBy("size", "digest").agg(F.min("domain").alias("twin"))
-    return checkpointed(sets.join(twins, ["size", "digest"]).select("domain", "size", "twin"))
+    return checkpointed(join_skewed(sets, twins, ["size", "digest"]).select("domain", "size", "twin"))
 
 
 def _similar_sets(links: DataFrame, sites: DataFrame, likeness: Likeness) -> DataFrame:
     """The similar pairs among the distinct sets, with n_shared, their exact overlap."""
-    dois = _shared_dois(links, sites)
+    large_sites = HotKeys.of(links, "domain")
+    distinct_sets = sites.where(F.col("domain") == F.col("twin")).select("domain", "size")
+    dois = checkpointed(large_sites.join(_shared_links(links), distinct_sets, ["domain"]))
     members = dois.select("domain", "doi")
     return (
-        _candidates(_with_positions(dois), likeness)
-        .join(members.toDF("small", "doi"), "small")
+        large_sites.join(members.toDF("small", "doi"), _candidates(_with_positions(dois), likeness), ["small"])
         .join(members.toDF("large", "doi"), ["large", "doi"], "left_semi")
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("n_shared"))
@@ -119,12 +124,11 @@ def _similar_sets(links: DataFrame, sites: DataFrame, likeness: Likeness) -> Dat
     )
 
 
-def _shared_dois(links: DataFrame, sites: DataFrame) -> DataFrame:
-    """The DOIs of each distinct set that some other site has too, with their tier in the order from rare to popular."""
+def _shared_links(links: DataFrame) -> DataFrame:
+    """The links to DOIs that several sites refer, with the DOI's tier in the order from rare to popular."""
     tier = F.col("n") * _TIERS_PER_POPULARITY + F.pmod(F.xxhash64("doi"), F.lit(_TIERS_PER_POPULARITY))
     tiers = count_by(links, "doi").where(F.col("n") > 1).select("doi", tier.alias("tier"))
-    distinct_sets = sites.where(F.col("domain") == F.col("twin")).select("domain", "size")
-    return checkpointed(links.join(distinct_sets, "domain").join(tiers, "doi"))
+    return join_skewed(links, tiers, ["doi"])
 
 
 def _with_positions(dois: DataFrame) -> DataFrame:

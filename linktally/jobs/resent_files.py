@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from linktally.functions.periods import period_start
 from linktally.months import MonthRange
 from linktally.operators.counts import sum_by
+from linktally.operators.joins import MAX_BROADCAST_BYTES, join_lookup, size_in_bytes
 from linktally.operators.parsing import resolutions
 from linktally.operators.suffixes import SuffixList
 from linktally.sinks.scratch import checkpointed
 from linktally.sinks.snapshot_table import SnapshotTable
 
 _SCHEMA = "file_name STRING, domain STRING, period_start DATE, n BIGINT"
+_KEY = ("file_name", "domain", "period_start")
 
 
 class CorrectableCounts:
@@ -36,17 +38,19 @@ class CorrectableCounts:
         Only months in which some contribution differs are rewritten, so a repeated delivery writes nothing.
         """
         hosts = self._suffixes.host_sightings(resolutions(lines, self._months), "file_name", period_start())
-        delivered = sum_by(hosts, "file_name", "domain", "period_start")
+        delivered = sum_by(hosts, *_KEY)
         if self.table.is_empty():
             self.table.append(delivered)
-            return
-        delivered = checkpointed(delivered)
-        files = lines.select("file_name").distinct()
-        withdrawn = self.table.read().join(files, "file_name", "left_semi").withColumn("n", -F.col("n"))
-        changes = sum_by(delivered.unionByName(withdrawn), "file_name", "domain", "period_start")
+        else:
+            self._replace_files(checkpointed(lines.select("file_name").distinct()), checkpointed(delivered))
+
+    def _replace_files(self, files: DataFrame, delivered: DataFrame) -> None:
+        is_small = size_in_bytes(files) <= MAX_BROADCAST_BYTES
+        withdrawn = join_lookup(self.table.read(), files, ["file_name"], "left_semi", is_small)
+        changes = sum_by(delivered.unionByName(withdrawn.withColumn("n", -F.col("n"))), *_KEY)
         months = self.table.months_of(changes.where(F.col("n") != 0))
         if months:
-            others = self.table.read(months).join(files, "file_name", "left_anti")
+            others = join_lookup(self.table.read(months), files, ["file_name"], "left_anti", is_small)
             self.table.replace(months, others.unionByName(delivered.where(self.table.month().isin(months))))
 
 

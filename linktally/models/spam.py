@@ -22,6 +22,7 @@ from linktally.functions.log_dates import MINUTE, time_slot
 from linktally.functions.referrers import is_web
 from linktally.functions.statuses import is_not_found
 from linktally.operators.counts import sum_if, sums
+from linktally.operators.joins import join_skewed
 from linktally.sinks.scratch import materialized
 
 BURST_PER_MINUTE = 10
@@ -75,8 +76,7 @@ def _signals(minutes: DataFrame) -> DataFrame:
         .where(F.col("is_burst") | F.col("is_rotation"))
     )
     days = (
-        minutes.where(F.isnotnull("domain"))
-        .join(odd_minutes, ["client", "minute"], "left")
+        join_skewed(minutes.where(F.isnotnull("domain")), odd_minutes, ["client", "minute"], "left")
         .groupBy("domain", "client", "event_date")
         .agg(
             *sums("n", "not_found"),

@@ -69,9 +69,9 @@ class MonthRange:
         """The date on which the range's last month begins."""
         return _first_day(self.last)
 
-    def contains(self, date_column: str) -> Column:
-        """Whether the named date lies in the range."""
-        return F.col(date_column).between(self.first_day(), F.last_day(self.last_month()))
+    def contains(self, day: Column | str) -> Column:
+        """Whether the date lies in the range."""
+        return F.to_date(day).between(self.first_day(), F.last_day(self.last_month()))
 
     def every_month(self, spark: SparkSession, name: str) -> DataFrame:
         """One row per month, holding its first day."""

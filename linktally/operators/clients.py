@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linktally.functions.log_dates import MINUTE, time_slot
 from linktally.functions.periods import period_start
 from linktally.operators.counts import count_by
-from linktally.operators.lookups import MAX_BROADCAST_BYTES, join_lookup, size_in_bytes
+from linktally.operators.joins import MAX_BROADCAST_BYTES, join_lookup, size_in_bytes
 from linktally.sinks.scratch import checkpointed, materialized
 
 VISIT_GAP_SECONDS = 1800

@@ -10,6 +10,7 @@ from linktally.functions.periods import PERIODS, enclosing_periods, mixed_period
 from linktally.functions.referrers import KINDS, is_web
 from linktally.functions.statuses import is_not_found
 from linktally.operators.counts import count_by, merged_sightings, sum_by, sum_if
+from linktally.operators.joins import join_skewed
 from linktally.operators.ranking import most_frequent
 from linktally.sinks.scratch import checkpointed
 
@@ -50,7 +51,7 @@ def drilldown(monthly_hosts: DataFrame) -> DataFrame:
     for depth in (3, 2, 1):
         parent_key = ["event_year", *_DRILLDOWN_LEVELS[: depth - 1]]
         parents = sum_by(nodes, *parent_key)
-        level = nodes.join(parents.withColumnRenamed("n", "parent_n"), parent_key).select(
+        level = join_skewed(nodes, parents.withColumnRenamed("n", "parent_n"), parent_key).select(
             "event_year",
             F.lit(depth).alias("depth"),
             *_DRILLDOWN_LEVELS[:depth],

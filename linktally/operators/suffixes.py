@@ -1,6 +1,7 @@
 """Splitting hosts into subdomain, domain name and public suffix."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from linktally.functions import host_names
 from linktally.functions.host_names import labels, last_labels, without_final_dots
 from linktally.functions.referrers import is_web
 from linktally.operators.counts import sightings, sum_by
-from linktally.operators.lookups import BYTES_PER_ROW, MAX_BROADCAST_BYTES, join_lookup
+from linktally.operators.joins import BYTES_PER_ROW, MAX_BROADCAST_BYTES, join_lookup
 from linktally.operators.parsing import with_column_once, with_hosts
 
 SITE_COLUMNS = ("kind", "subdomain", "domain_name", "etld", "domain", "full_domain")
@@ -86,11 +87,10 @@ class SuffixList:
         Rows without a usable host carry their kind as the domain name. A domain always holds a dot,
         even where the suffix after it is empty.
         """
-        web = is_web()
         parts = {
-            "subdomain": F.when(web, host_names.without_last_label("rest")).otherwise(""),
-            "domain_name": F.when(web, host_names.last_label("rest")).otherwise(F.col("kind")),
-            "etld": F.when(web, F.col("etld")).otherwise(""),
+            "subdomain": host_names.subdomain("kind", "rest"),
+            "domain_name": host_names.domain_name("kind", "rest"),
+            "etld": F.when(is_web(), F.col("etld")).otherwise(""),
         }
         joined = {
             "domain": F.concat_ws(".", "domain_name", "etld"),
@@ -100,7 +100,6 @@ class SuffixList:
             self._with_longest_suffix(hosts)
             .withColumn("rest", host_names.before_suffix("host", "etld", self.clip_unknown))
             .transform(with_column_once, "kind", F.coalesce(host_names.host_kind("host", "etld", "rest"), "ref_class"))
-            .withColumn("rest", without_final_dots("rest"))
             .withColumns(parts)
             .withColumns(joined)
             .drop("rest", "etld_labels")
@@ -142,7 +141,6 @@ class SuffixList:
         The set holds every tail of its members, so the length can be found by bisection: rules of up
         to seven labels take three joins, and no row is multiplied.
         """
-        known = suffix_set(self.rules).drop("is_rule")
         longer = {
             "etld": F.when(F.isnotnull("n_labels"), F.col("suffix")).otherwise(F.col("etld")),
             "etld_labels": F.coalesce("n_labels", "etld_labels"),
@@ -150,9 +148,13 @@ class SuffixList:
         rows = hosts.withColumns({"trimmed": without_final_dots("host"), "etld": F.lit(""), "etld_labels": F.lit(0)})
         for power in reversed(range(self.depth.bit_length())):
             tried = rows.withColumn("suffix", last_labels("trimmed", F.col("etld_labels") + 2**power))
-            rows = self._look_up(tried, known, "suffix").withColumns(longer).drop("suffix", "n_labels")
+            rows = self._look_up(tried, self._suffixes, "suffix").withColumns(longer).drop("suffix", "n_labels")
         return rows.drop("trimmed")
 
+    @cached_property
+    def _suffixes(self) -> DataFrame:
+        return suffix_set(self.rules).drop("is_rule")
+
     def _look_up(self, rows: DataFrame, derived_from_rules: DataFrame, key: str) -> DataFrame:
         return join_lookup(rows, derived_from_rules, [key], "left", self.is_small)
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -12,27 +12,32 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
-_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.app.name": "linktally",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Parsing costs far more than reading, so even small inputs are worth splitting over all cores.
     "spark.sql.files.openCostInBytes": "256k",
     # Hot keys are split even where the join's partitioning could have served the next stage.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Return a session tuned for log parsing; `settings` win over the defaults.
+    """Return a session tuned for log parsing; `settings`, and SQL settings given to spark-submit, win.
 
     No result depends on these defaults: every job also runs on a session of the caller's own.
     """
-    conf = SparkConf().setAll(list((_DEFAULTS | (settings or {})).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    for name, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def map_concurrently(
@@ -50,8 +55,3 @@ def map_concurrently(
     with ThreadPoolExecutor(workers) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
-
-
-def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run different Spark actions at the same time."""
-    return map_concurrently(spark, lambda action: action(), actions)

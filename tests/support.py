@@ -1,10 +1,12 @@
 """Building small inputs and comparing results. All addresses, DOIs and sites are made up for the tests."""
 
 import itertools
+import random
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 from typing import Any
 from unittest import mock
@@ -39,6 +41,18 @@ def log_line(
     return f'{client} HTTP:HDL "{when}{zone}" 1 1 5ms {doi} "{status}" "{referrer}"'
 
 
+def damaged(texts: Sequence[str], pieces: Sequence[str], count: int, seed: int) -> list[str]:
+    """Made-up corruptions: copies of the texts with up to three pieces put in, or in place of a character."""
+    chance, copies = random.Random(seed), []
+    for _ in range(count):
+        characters = list(chance.choice(texts))
+        for _ in range(chance.randrange(4)):
+            place = chance.randrange(len(characters) + 1)
+            characters[place : place + chance.randrange(2)] = chance.choice(pieces)
+        copies.append("".join(characters))
+    return copies
+
+
 def _arrow_table(rows: Iterable[Sequence[Any]], schema: str) -> pa.Table:
     fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
@@ -104,6 +118,14 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def plan(result: DataFrame, mode: str = "simple") -> str:
+    """What `explain` prints, with nothing cut short."""
+    unabridged = settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"})
+    with unabridged, redirect_stdout(StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
 class PowerCut(Exception):
     """A stop that a test brings about."""
 

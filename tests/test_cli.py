@@ -10,6 +10,7 @@ from linktally.sources.archive import Archive
 from tests.support import RULES, log_line, rows, write_text_files
 
 MARCH = ["--start", "2013-03", "--end", "2013-03"]
+ANY_FOLDERS = ["--input-dir", "x", "--output-dir", "y"]
 
 
 @pytest.fixture
@@ -86,10 +87,11 @@ def test_queries_are_listed_with_their_purpose(capsys):
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
-        (["report", "--input-dir", "x", "--output-dir", "y", *MARCH, "--tasks", "status,robots"], "unknown tasks"),
+        (["report", *ANY_FOLDERS, *MARCH, "--tasks", "status,robots"], "unknown tasks"),
         (["query", "month_spillover", "--archive", "x", "--output-dir", "y", *MARCH], "takes no months"),
-        (["follow", "top-domains", "--input-dir", "x", "--output-dir", "y", *MARCH], "needs a suffix file"),
-        (["follow", "daily-status", "--input-dir", "x", "--output-dir", "y", *MARCH, "--close-all"], "no days"),
+        (["follow", "top-domains", *ANY_FOLDERS, *MARCH], "needs a suffix file"),
+        (["follow", "daily-status", *ANY_FOLDERS, *MARCH, "--close-all"], "no days"),
+        (["follow", "daily-close", *ANY_FOLDERS, *MARCH, "--every", "1 hour", "--compact"], "a job that stops"),
         (["ingest", "--archive", "x"], "at least one"),
     ],
 )

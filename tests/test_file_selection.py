@@ -36,3 +36,9 @@ def test_a_folder_is_read_by_the_same_rule(spark, tmp_path):
     folder = write_text_files(tmp_path, {name: [name] for name in SELECTED + OTHERS})
     assert rows(read_log_folder(spark, folder, JANUARY)) == [(name, name) for name in SELECTED]
     assert read_log_folder(spark, folder, MonthRange.parse("1999-01", "1999-01")).isEmpty()
+
+
+def test_an_open_ended_range_selects_every_later_log_name(spark):
+    listing = table(spark, [(name,) for name in SELECTED + OTHERS], "file_name STRING")
+    selection = dict(rows(file_selection(listing, MonthRange.parse("2013-01", "9999-12")), "file_name", "selected"))
+    assert selection == {name: name in (*SELECTED, "access_log_201303_n1") for name in SELECTED + OTHERS}

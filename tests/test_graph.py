@@ -1,11 +1,13 @@
 """The graph analyses against brute force."""
 
 import itertools
+import math
 import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from linktally.graph.components import connected_components
 from linktally.graph.influence import influence
@@ -54,6 +56,18 @@ def test_a_pair_exactly_at_both_limits_is_similar(spark):
     assert rows(similar_pairs(links_of(spark, sets))) == [("half", "whole", 3, 6, 3, 0.5)]
 
 
+def test_a_farm_of_identical_sites_gives_each_of_its_pairs_once(spark):
+    farm = {f"farm{index}": "abc" for index in range(600)}
+    pairs = similar_pairs(links_of(spark, {**farm, "near": "abcd"})).groupBy("similarity")
+    found = rows(pairs.agg(F.count("*"), F.count_distinct("domain_a", "domain_b")))
+    assert found == [(0.75, 600, 600), (1, math.comb(600, 2), math.comb(600, 2))]
+
+
+def test_a_huge_site_and_its_mirror_are_found(spark):
+    sets = {"huge": map(str, range(30_000)), "mirror": map(str, range(5_000, 30_000)), "small": "123"}
+    assert rows(similar_pairs(links_of(spark, sets)).drop("similarity")) == [("huge", "mirror", 30_000, 25_000, 25_000)]
+
+
 def test_a_chain_of_mirrors_and_a_large_farm_each_form_one_group(spark):
     chain = {f"chain{index}": set(map(str, range(index, index + 4))) for index in range(9)}
     farm = {f"farm{index}": set("xyz") for index in range(30_000)}
@@ -96,7 +110,7 @@ def assert_scores(result, pairs):
 @pytest.mark.parametrize("max_broadcast_bytes", [10**6, 0])
 def test_influence_with_hubs_a_path_and_small_separate_pieces(spark, max_broadcast_bytes):
     path = {f"path{index}": {f"p{index}", f"p{index + 1}"} for index in range(40)}
-    sets = {**random_sets(6), **path, "same text": {"same text"}}
+    sets = {**random_sets(6), **path, "same text": {"same text"}, "huge": set(map(str, range(25_000)))}
     scores = influence(links_of(spark, sets), max_broadcast_bytes=max_broadcast_bytes)
     assert_scores(scores, [(domain, doi) for domain, dois in sets.items() for doi in dois])
 

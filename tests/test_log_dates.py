@@ -1,11 +1,14 @@
 """Reading the three date forms."""
 
 import random
+import re
 from datetime import UTC, date, datetime, timedelta, timezone
 
 from linktally.functions.log_dates import ZONE_HOURS
 from linktally.operators.parsing import with_event_time
-from tests.support import rows, table
+from tests.support import damaged, rows, table
+
+UNREADABLE = (None, None, None)
 
 
 def read(spark, texts, zone="UTC"):
@@ -13,6 +16,26 @@ def read(spark, texts, zone="UTC"):
     return [row[1:] for row in rows(timed, "line_id", "date_form", "event_time", "event_date")]
 
 
+def read_by_definition(text):
+    zone = rf"(?P<zone>[+-]\d{{4}}|(?i:{'|'.join(ZONE_HOURS)}))"
+    clock = r"\d{1,2}:\d{1,2}:\d{1,2}"
+    worded = re.match(rf"(\w{{3}} \w{{3}} \d{{1,2}} {clock}) {zone} (\d{{4}})", text, re.ASCII)
+    numeric = re.match(rf"(\d{{4}}-\d{{1,2}}-\d{{1,2}} {clock})\.\d+(?:Z|{zone})", text, re.ASCII)
+    if not (worded or numeric):
+        return UNREADABLE
+    name = (worded or numeric)["zone"]
+    offset = f"{ZONE_HOURS[name.upper()]:+03}00" if name and name.isalpha() else name or "Z"
+    try:
+        if worded:
+            form, local = 1, datetime.strptime(f"{worded[1]} {worded[3]} {offset}", "%a %b %d %H:%M:%S %Y %z")
+        else:
+            form, local = 2 if name else 3, datetime.strptime(f"{numeric[1]} {offset}", "%Y-%m-%d %H:%M:%S %z")
+    except ValueError:
+        return UNREADABLE
+    instant = local.astimezone(UTC).replace(tzinfo=None)
+    return form, instant, instant.date()
+
+
 def test_readable_dates(spark):
     cases = {
         "Tue Oct 02 12:34:56 EDT 2012": (1, "2012-10-02 16:34:56"),
@@ -56,7 +79,7 @@ def test_unreadable_dates_are_null_and_never_roll_over(spark):
         "Sun Apr 31 04:03:22 UTC 2015",
         "14/Mar/2014:01:26:36 +0000",
     ]
-    assert read(spark, texts) == [(None, None, None)] * len(texts)
+    assert read(spark, texts) == [UNREADABLE] * len(texts)
 
 
 def test_random_instants_survive_a_round_trip_through_every_form_and_zone(spark):
@@ -71,6 +94,15 @@ def test_random_instants_survive_a_round_trip_through_every_form_and_zone(spark)
     assert read(spark, texts) == expected
 
 
+def test_damaged_dates_are_read_as_the_forms_define(spark):
+    sound = ["Tue Oct 02 12:34:56 EDT 2012", "sun feb 9 1:2:3 +0530 2014", "2013-09-20 21:26:54.252-0400"]
+    sound += ["2014-03-04 04:45:49.375Z", "2012-2-29 3:3:2.0cest"]
+    texts = damaged(sound, ["", *"01239 :.-+ZTzx\t٣"], 30_000, seed=12)
+    expected = [read_by_definition(text) for text in texts]
+    assert 5_000 < expected.count(UNREADABLE) < 25_000
+    assert read(spark, texts) == expected
+
+
 def test_local_dates_follow_summer_time_except_in_the_third_form(spark):
     texts = ["2013-01-15 04:30:00.0+0000", "2013-07-15 04:30:00.0+0000", "2013-01-15 04:30:00.0Z"]
     dates = [local_date for _, _, local_date in read(spark, texts, "America/New_York")]

@@ -1,10 +1,9 @@
 """Cutting lines into fields. The broken lines are made up for the tests."""
 
-import random
 import re
 
 from linktally.operators.parsing import with_fields
-from tests.support import log_line, rows, table
+from tests.support import damaged, log_line, rows, table
 
 FIELDS = ("client", "date_text", "doi", "status", "referrer")
 NO_FIELDS = (None,) * 5
@@ -40,15 +39,8 @@ def test_lines_of_another_shape_have_no_fields(spark):
 
 
 def test_damaged_lines_are_cut_as_the_format_defines(spark):
-    chance = random.Random(1)
     sound = ['c pp "d t" 1 1 5ms doi "2 k" "r"', 'cc p "" 1 22 5ms d 200 "r r"', "a b c d e f g h i"]
-    lines = []
-    for _ in range(20_000):
-        line = list(chance.choice(sound))
-        for _ in range(chance.randrange(4)):
-            place = chance.randrange(len(line) + 1)
-            line[place : place + chance.randrange(2)] = chance.choice(["", " ", " ", '"', "x", "\t", "😀"])
-        lines.append("".join(line))
+    lines = damaged([*sound, '"" "p" dt 1 1 5 "" "" ""'], ["", " ", " ", '"', "x", "\t", "😀"], 30_000, seed=1)
     expected = [cut_by_definition(line) for line in lines]
     assert 2_000 < expected.count(NO_FIELDS) < 18_000
     assert cut(spark, lines) == expected

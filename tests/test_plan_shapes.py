@@ -1,32 +1,20 @@
 """The properties of the physical plans that decide whether a job holds up on a large cluster."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
-from pyspark.sql import functions as F
 
 from linktally import MonthRange
 from linktally.jobs.line_tables import open_resolution_table, store_resolutions
-from linktally.operators.lookups import BYTES_PER_ROW, join_lookup, size_in_bytes
 from linktally.plans import REPORTING_RANGE
 from linktally.reports import TASKS, PeriodCounts, TopDomains, as_summary, reports_for, summarize
-from linktally.sinks.scratch import CHECKPOINT_SETTING, materialized
 from linktally.sources.archive import Archive
-from tests.support import rows, settings, table
+from tests.support import plan, settings
 
 # HotSpot never compiles a method with more bytes of code than this.
 HUGE_METHOD_BYTES = 8_000
 
 
-def plan(result, mode="simple"):
-    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-        with redirect_stdout(StringIO()) as text:
-            result.explain(mode)
-    return text.getvalue()
-
-
 def shuffles(result):
     return len(re.findall(r"\bExchange ", plan(result)))
 
@@ -77,22 +65,3 @@ def test_a_report_from_the_stored_table_reads_only_its_columns(spark, archive, t
     stored = open_resolution_table(spark, str(tmp_path)).read()
     counts = PeriodCounts("domain", "day").compute(as_summary(stored, "day"))
     assert "ReadSchema: struct<event_date:date,domain:string>" in plan(counts)
-
-
-def test_a_large_lookup_is_not_broadcast_and_a_hot_key_is_spread_over_tasks(spark):
-    hot = spark.range(6_400, numPartitions=64).select(F.least("id", F.lit(1)).alias("key"))
-    joined = join_lookup(hot, table(spark, [(1, "found")], "key BIGINT, value STRING"), ["key"], "left", False)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert "Broadcast" not in plan(joined)
-        assert max(rows(joined.groupBy(F.spark_partition_id()).count(), "count")) < (6_400 / 4,)
-    assert rows(joined.groupBy("value").count()) == [(None, 1), ("found", 6_399)]
-
-
-def test_a_lookup_is_measured_with_its_texts(spark):
-    lookup = table(spark, [(1, "ö" * 500), (2, None)], "key BIGINT, value STRING")
-    assert (size_in_bytes(lookup), size_in_bytes(lookup.limit(0))) == (1_000 + 2 * BYTES_PER_ROW, 0)
-
-
-def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
-    files = materialized(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get(CHECKPOINT_SETTING) in path for path in files)

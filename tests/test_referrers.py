@@ -1,12 +1,16 @@
 """Classifying referrers and finding their hosts. The user names and passwords are made up for the tests."""
 
+import ipaddress
 import itertools
 import random
+import re
 
 from py4j.protocol import Py4JJavaError
 
 from linktally.operators.parsing import with_hosts
-from tests.support import rows, table
+from tests.support import damaged, rows, table
+
+BLANKS = "".join(map(chr, range(0x21)))
 
 
 def classify(spark, referrers):
@@ -14,6 +18,36 @@ def classify(spark, referrers):
     return {referrer: (ref_class, host) for referrer, ref_class, host in rows(found, "referrer", "ref_class", "host")}
 
 
+def classify_by_definition(referrer):
+    if not referrer.strip(BLANKS):
+        return "no-reffer", None
+    if referrer.startswith("file:"):
+        return "local-file", None
+    host = host_by_definition(referrer.strip(BLANKS).lower().removeprefix("url:").partition("#")[0])
+    return ("malformed", None) if host is None else ("url", host)
+
+
+def host_by_definition(url):
+    scheme, colon, rest = url.partition(":")
+    if (scheme == "mailto" and rest.strip(BLANKS)) or (scheme == "jar" and "!/" in rest):
+        return ""
+    if not colon or scheme not in ("http", "https", "ftp", "file", "jrt"):
+        return None
+    authority = re.split("[/?]", rest[2:])[0]
+    if not rest.startswith("//") or rest.startswith("////") or authority.count("@") > 1:
+        return ""
+    match = re.fullmatch(r"(\[(.*)\]|(?!\[)[^:]*)(:(-1|[0-9]{0,9}))?", authority.rpartition("@")[2])
+    return match[1] if match and (match[2] is None or is_ipv6(match[2])) else None
+
+
+def is_ipv6(text):
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return False
+    return True
+
+
 def test_referrers_that_are_no_url(spark):
     classes = {
         "no-reffer": ["", " \t "],
@@ -41,6 +75,13 @@ def test_hosts_of_urls(spark):
     assert classify(spark, expected) == expected
 
 
+def test_damaged_referrers_are_classified_as_the_rules_define(spark):
+    sound = ["http://a.test/", "https://u:p@A.test:80/x?y#z", "url:ftp://b", "mailto:a", "jar:a!/", "file:/x", " "]
+    sound += ["http://[2001:db8::1]:8/", "jrt://m:-1"]
+    referrers = set(damaged(sound, ["", "//", *"/:@#?[]. \t1Ö😀\x85"], 40_000, seed=13))
+    assert classify(spark, referrers) == {referrer: classify_by_definition(referrer) for referrer in referrers}
+
+
 def test_very_long_hosts_do_not_exhaust_the_stack(spark):
     host = "a b." * 50_000 + "test"
     assert classify(spark, [f"http://{host}"]) == {f"http://{host}": ("url", host)}

@@ -6,7 +6,7 @@ import pytest
 
 from linktally.operators.suffixes import SITE_COLUMNS, SuffixList
 from linktally.plans.parsing import suffix_set
-from tests.support import RULES, rows, rule_lines, table
+from tests.support import RULES, damaged, rows, rule_lines, table
 
 
 def sites(suffix_list, hosts):
@@ -18,6 +18,24 @@ def split(suffix_list, hosts):
     return {row[0]: row[1:] for row in rows(sites(suffix_list, hosts), "host", "subdomain", "domain_name", "etld")}
 
 
+def split_by_definition(host, known):
+    if set(host) == {"."}:
+        return "", "malformed", ""
+    labels = host.rstrip(".").split(".")
+    if not labels[-1].strip("0123456789"):
+        return "", "ip-address", ""
+    etld = max(known.intersection(tails(labels)), key=len, default="")
+    rest = host[: -len(etld) - 1] if etld else host
+    if host == etld or set(rest) == {"."}:
+        return "", "malformed", ""
+    subdomain, _, name = rest.rstrip(".").rpartition(".")
+    return subdomain, name, etld
+
+
+def tails(labels):
+    return [".".join(labels[start:]) for start in range(len(labels))]
+
+
 def test_suffix_set_from_a_text_file_holds_every_tail(spark, tmp_path):
     path = tmp_path / "rules.txt"
     path.write_text("// note\n\n!www.qz\n*.qz\na.skól.xb\nxb.\nxb\n...\n QY\n", encoding="utf-8")
@@ -51,6 +69,15 @@ def test_hosts_split_at_their_longest_suffix(suffixes):
     assert split(suffixes, expected) == expected
 
 
+def test_damaged_hosts_are_split_as_the_rules_define(spark):
+    rules = ["test", "co.xa", "a.skól.xb", ".xa", "a..xb", "1"]
+    known = {tail for rule in rules for tail in tails(rule.split("."))}
+    sound = ["www.a.test", "b.co.xa", "x.a.skól.xb", "c.a..xb", "xa", "1.2", "a", ""]
+    hosts = set(damaged(sound, ["", ".", ".", "..", "1", "٣", "😀", " "], 20_000, seed=14))
+    found = split(SuffixList.of(rule_lines(spark, rules)), hosts)
+    assert found == {host: split_by_definition(host, known) for host in hosts}
+
+
 def test_domains_always_hold_a_dot(suffixes):
     assert rows(sites(suffixes, ["1.2.3.4", "a.internal", "www.site.test"]), *SITE_COLUMNS) == [
         ("ip-address", "", "ip-address", "", "ip-address.", "ip-address."),
@@ -72,9 +99,6 @@ def test_longest_suffix_equals_a_plain_search_at_any_depth(spark, depth, max_bro
     def name(longest):
         return [chance.choice("ab") for _ in range(chance.randint(1, longest))]
 
-    def tails(labels):
-        return [".".join(labels[start:]) for start in range(len(labels))]
-
     rules = [name(depth) for _ in range(depth * 3)]
     known = {tail for rule in rules for tail in tails(rule)}
     hosts = [["site", *labels] for labels in rules + [name(depth + 2) for _ in range(300)]]
