@@ -56,6 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _report(options: argparse.Namespace) -> None:
     """Turn a folder of log files into report folders."""
     settings = ReportOptions(**{field.name: getattr(options, field.name) for field in fields(ReportOptions)})
+    if options.merge and options.file_format != "json":
+        raise ValueError("only JSON lines can be merged")
     job = ReportRun(build_session(), settings)
     if options.resume:
         job.resume()

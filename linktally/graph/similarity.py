@@ -21,8 +21,8 @@ from linktally.sinks.scratch import checkpointed
 
 # Equally popular DOIs are spread over this many tiers of the order.
 _TIERS_PER_POPULARITY = 512
-# From this many identical sites on, their pairs are written by many tasks.
-_MIN_FARM_SIZE = 500
+# From this many sites under one join key on, their pairs are spread over many tasks.
+_MIN_CROWD = 500
 # Bounds are loosened by this factor, so that floating-point error cannot exclude a pair.
 _SLACK = 1 - 1e-9
 
@@ -61,7 +61,7 @@ def similar_pairs(links: DataFrame, likeness: Likeness = MIRROR_LIKENESS) -> Dat
     identical = copied_sets.select("twin", "twin", "size", "size", "size").toDF(*_PAIR, "n_shared")
     set_pairs = _similar_sets(links, sites, likeness).unionByName(identical)
 
-    holders, farms = sites.select("twin", "domain"), HotKeys.of(sites, "twin", min_rows=_MIN_FARM_SIZE)
+    holders, farms = sites.select("twin", "domain"), HotKeys.of(sites, "twin", min_rows=_MIN_CROWD)
     small_comes_first = F.col("small_site") < F.col("large_site")
     return (
         farms.join(holders.toDF("small", "small_site"), set_pairs, ["small"])
@@ -145,13 +145,14 @@ def _with_positions(dois: DataFrame) -> DataFrame:
 
 def _candidates(dois: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs of sets of comparable size that share a DOI at their rare ends and could still overlap enough."""
+    smallest_partner, own_band = likeness.smallest_partner("size"), F.floor(F.log2("size"))
+    rare_ends = checkpointed(dois.where(F.col("from_here") >= smallest_partner))
 
     def rare_end(role: str, least_overlap: Column, size_band: Column) -> DataFrame:
         figures = (F.col(name).alias(f"{role}_{name}") for name in ("size", "from_here", "after"))
-        early = dois.where(F.col("from_here") >= least_overlap)
+        early = rare_ends.where(F.col("from_here") >= least_overlap)
         return early.select("doi", size_band.alias("size_band"), F.col("domain").alias(role), *figures)
 
-    smallest_partner, own_band = likeness.smallest_partner("size"), F.floor(F.log2("size"))
     as_small = rare_end("small", likeness.needed_overlap("size", "size"), own_band)
     as_large = rare_end("large", smallest_partner, F.explode(F.sequence(F.floor(F.log2(smallest_partner)), own_band)))
 
@@ -160,7 +161,8 @@ def _candidates(dois: DataFrame, likeness: Likeness) -> DataFrame:
     needed = likeness.needed_overlap("small_size", "large_size")
     reachable = F.count("*") + F.min(F.least("small_after", "large_after"))
     return (
-        as_small.join(as_large, ["doi", "size_band"])
+        HotKeys.of(as_large, "doi", "size_band", min_rows=_MIN_CROWD)
+        .join(as_large, as_small, ["doi", "size_band"])
         .where(is_in_order & (F.least("small_from_here", "large_from_here") >= needed))
         .groupBy(*_PAIR)
         .agg(reachable.alias("reachable"))

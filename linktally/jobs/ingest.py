@@ -1,5 +1,6 @@
 """Filling an archive from plain-text files, so that the named queries can run on it."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linktally.sinks.filesystem import Folder
@@ -17,7 +18,7 @@ def ingest_logs(archive: Archive, log_dir: str) -> list[str]:
     if not new_files:
         return []
     unread = sorted(set(new_files) - _file_names(archive, "access_log"))
-    _append_lines(archive, "access_log", [logs.path(name) for name in unread])
+    _append_lines(archive, "access_log", read_log_files(archive.spark, [logs.path(name) for name in unread]))
     arrivals = [(name, logs.modified_at(name).replace(tzinfo=None)) for name in new_files]
     listing = archive.spark.createDataFrame(arrivals, TABLE_SCHEMAS["log_files"])
     listing.write.parquet(archive.path("log_files"), "append")
@@ -27,12 +28,15 @@ def ingest_logs(archive: Archive, log_dir: str) -> list[str]:
 def ingest_resent_logs(archive: Archive, log_dir: str) -> list[str]:
     """Store a folder of files that were sent again as resent_log, and return their names.
 
-    An earlier delivery is moved aside, so merge it into the stored counts first.
+    An earlier delivery is moved aside, so merge it into the stored counts first. Every file gets
+    one more, unreadable line, so that even an empty one replaces its earlier version.
     """
     logs = _existing_folder(archive, log_dir)
     names = logs.names()
+    lines = read_log_files(archive.spark, [logs.path(name) for name in names])
+    markers = archive.spark.createDataFrame([(name, None) for name in names], lines.schema)
     Folder(archive.spark, archive.folder).set_aside("resent_log.parquet")
-    _append_lines(archive, "resent_log", [logs.path(name) for name in names])
+    _append_lines(archive, "resent_log", lines.union(markers))
     return names
 
 
@@ -49,11 +53,11 @@ def _existing_folder(archive: Archive, path: str) -> Folder:
     return folder
 
 
-def _append_lines(archive: Archive, table: str, paths: list[str]) -> None:
-    """Append the files' lines under ids that the table has not used."""
+def _append_lines(archive: Archive, table: str, lines: DataFrame) -> None:
+    """Append the lines under ids that the table has not used."""
     last_id = archive.table(table).agg(F.max("line_id")).first()[0] if archive.has_table(table) else None
     line_id = (F.monotonically_increasing_id() + (last_id or 0) + 1).alias("line_id")
-    read_log_files(archive.spark, paths).select(line_id, "*").write.parquet(archive.path(table), "append")
+    lines.select(line_id, "*").write.parquet(archive.path(table), "append")
 
 
 def _file_names(archive: Archive, table: str) -> set[str]:

@@ -14,7 +14,8 @@ from linktally.operators.ranking import TOP_LIMIT, TOP_THRESHOLD
 from linktally.operators.suffixes import SuffixList
 from linktally.reports import COUNT_KEYS, TASKS, RangeTotals, Report, needs_sites, reports_for, summarize
 from linktally.session import CONCURRENT_ACTIONS, map_concurrently
-from linktally.sinks.merged_files import merge_folders
+from linktally.sinks.filesystem import Folder
+from linktally.sinks.merged_files import merge_folders, merged_name
 from linktally.sinks.report_folders import ReportFolders
 from linktally.sinks.scratch import materialized_for_a_while
 from linktally.sources.text_files import read_log_folder, read_rule_file
@@ -137,11 +138,17 @@ class ReportRun:
         self.folders.write(report, report.compute(summary), overwrite)
 
     def merge(self) -> list[str]:
-        """Publish each written report as one sorted file, except those per DOI, which are too large."""
+        """Publish each written report as one sorted file, except those per DOI, which are too large.
+
+        Files that a stopped attempt has already merged are kept. Returns the paths of all.
+        """
         if self.options.file_format != "json":
             raise ValueError("only JSON lines can be merged")
         folders = [report.folder for report in self.options.reports if "doi" not in report.keys]
-        return merge_folders(self.spark, self.options.output_dir, folders)
+        output = Folder(self.spark, self.options.output_dir)
+        unmerged = [folder for folder in folders if not output.exists(merged_name(folder))]
+        merge_folders(self.spark, self.options.output_dir, unmerged)
+        return [output.path(merged_name(folder)) for folder in folders]
 
     def lines(self) -> DataFrame:
         """Everything the run wrote, read back as folder and line."""

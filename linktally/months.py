@@ -40,6 +40,9 @@ class MonthRange:
         if self.first > self.last:
             raise ValueError("the start month lies after the end month")
 
+    def __str__(self) -> str:
+        return " to ".join(f"{number // 12:04d}-{number % 12 + 1:02d}" for number in (self.first, self.last))
+
     @classmethod
     def parse(cls, start: str, end: str) -> "MonthRange":
         """Read a range from two months written as 2013-01."""

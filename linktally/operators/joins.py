@@ -19,7 +19,8 @@ BYTES_PER_ROW = 48
 MIN_HOT_ROWS = 20_000
 # A key that is not among this many largest holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
-_HOT_KEY_SALTS = 512
+# A key that is just hot gets the fewest salts, and a larger one more in proportion.
+_MIN_SALTS, _MAX_SALTS = 32, 4_096
 _LOOKUP_SALTS = 64
 
 
@@ -43,21 +44,24 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, i
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's largest keys. They decide only where rows are joined, never which."""
+    """A table's largest keys and their numbers of salts. They decide only where rows are joined, never which."""
 
-    hashes: tuple[int, ...]
+    salts_by_hash: dict[int, int]
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str, min_rows: int = MIN_HOT_ROWS) -> "HotKeys":
         """Find the keys with at least `min_rows` rows. This runs a job, so the table should be a stored one."""
         large = count_by(rows, F.xxhash64(*keys).alias("hash")).where(F.col("n") >= min_rows)
-        return cls(tuple(key.hash for key in large.orderBy(F.desc("n")).take(_MAX_HOT_KEYS)))
+        largest = large.orderBy(F.desc("n")).take(_MAX_HOT_KEYS)
+        return cls({key.hash: min(_MIN_SALTS * key.n // min_rows, _MAX_SALTS) for key in largest})
 
     def join(self, rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
         """Join with each hot key's rows spread over many tasks; only its partners in `other` are copied."""
-        if not self.hashes:
+        if not self.salts_by_hash:
             return rows.join(other, keys, how)
-        n_salts = F.when(F.xxhash64(*keys).isin(*self.hashes), _HOT_KEY_SALTS).otherwise(1)
+        key_hash, hashes = F.xxhash64(*keys), list(self.salts_by_hash)
+        salts = F.map_from_arrays(F.lit(hashes), F.lit(list(self.salts_by_hash.values())))
+        n_salts = F.when(key_hash.isin(hashes), salts[key_hash]).otherwise(1)
         return _salted_join(rows, other, keys, how, F.xxhash64(*rows.columns), n_salts)
 
 

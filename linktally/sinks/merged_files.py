@@ -8,6 +8,11 @@ from linktally.session import map_concurrently
 from linktally.sinks.filesystem import Folder
 
 
+def merged_name(folder: str) -> str:
+    """The name of a result folder's merged file."""
+    return f"{folder}.txt"
+
+
 def merge_folders(spark: SparkSession, output_dir: str, folders: Sequence[str]) -> list[str]:
     """Write `<folder>.txt` beside each folder, with its lines in byte order, and return the paths.
 
@@ -15,14 +20,14 @@ def merge_folders(spark: SparkSession, output_dir: str, folders: Sequence[str])
     to end. A merged file appears whole or not at all, and an existing one is never replaced.
     """
     output = Folder(spark, output_dir)
-    taken = [output.path(f"{folder}.txt") for folder in folders if output.exists(f"{folder}.txt")]
+    taken = [output.path(merged_name(folder)) for folder in folders if output.exists(merged_name(folder))]
     if taken:
         raise FileExistsError(f"merged files exist already: {', '.join(taken)}")
 
     def merge(folder: str) -> str:
         with output.draft() as ranges:
             spark.read.text(output.path(folder)).orderBy("value").write.text(output.path(ranges), compression="none")
-            output.join_files(ranges, f"{folder}.txt")
-        return output.path(f"{folder}.txt")
+            output.join_files(ranges, merged_name(folder))
+        return output.path(merged_name(folder))
 
     return map_concurrently(spark, merge, folders)

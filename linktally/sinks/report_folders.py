@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linktally.reports import Report
 from linktally.sinks.filesystem import Folder
+from linktally.sinks.merged_files import merged_name
 
 FORMATS = ("json", "parquet")
 
@@ -32,19 +33,21 @@ class ReportFolders:
         return f"{self.output_dir}/{report.folder}"
 
     def refuse_existing(self, reports: Sequence[Report]) -> None:
-        """Raise `FileExistsError` if any of the reports has a folder already, before work is spent on the others."""
+        """Raise `FileExistsError` if any of the reports has a folder or a merged file already."""
         present = set(Folder(self.spark, self.output_dir).names())
-        taken = [report.folder for report in reports if report.folder in present]
+        taken = [name for report in reports for name in _published_names(report) if name in present]
         if taken:
             raise FileExistsError(f"{self.output_dir} already holds {', '.join(taken)}")
 
     def write(self, report: Report, rows: DataFrame, overwrite: bool = False) -> None:
         """Write the report's rows. An existing folder is an error unless `overwrite` is set.
 
-        An overwritten folder is moved aside, so a run that then fails has destroyed nothing.
+        An overwritten folder is moved aside with its merged file, so a run that then fails has destroyed nothing.
         """
         if overwrite:
-            Folder(self.spark, self.output_dir).set_aside(report.folder)
+            output = Folder(self.spark, self.output_dir)
+            for name in _published_names(report):
+                output.set_aside(name)
         if self.file_format == "parquet":
             rows.write.parquet(self.path(report))
         else:
@@ -73,5 +76,9 @@ def read_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
     )
 
 
+def _published_names(report: Report) -> tuple[str, str]:
+    return report.folder, merged_name(report.folder)
+
+
 def _folder_above(levels: int) -> Column:
     return F.substring_index(F.substring_index("_metadata.file_path", "/", -levels - 1), "/", 1)

@@ -70,10 +70,10 @@ class SnapshotTable:
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows with the same dates as these, of which there are no more than the calendar has."""
-        days = [day for (day,) in rows.select(self._date_column).distinct().collect()]
-        of_their_months = self.read({f"{day:%Y%m}" for day in days})
-        listed = ", ".join(f"DATE '{day}'" for day in days)
-        return of_their_months.where(f"{self._date_column} IN ({listed})") if days else of_their_months
+        month_by_day = dict(rows.select(F.col(self._date_column).cast("string"), self.month()).distinct().collect())
+        of_their_months = self.read(set(month_by_day.values()))
+        days = ", ".join(f"DATE '{day}'" for day in month_by_day)
+        return of_their_months.where(f"{self._date_column} IN ({days})") if days else of_their_months
 
     def month(self) -> Column:
         """The name of the month that a row falls in."""
@@ -87,6 +87,11 @@ class SnapshotTable:
             return [_UNDIVIDED]
         return [month for (month,) in rows.select(self.month()).distinct().collect()]
 
+    def pin(self, name: str, value: Any) -> None:
+        """Note, with the next change, a setting that the rows depend on; refuse it if they were built with another."""
+        if self.notes.setdefault(name, value) != value:
+            raise ValueError(f"{self._folder.path('')} was built with {name} {self.notes[name]}, not {value}")
+
     def note(self, **notes: Any) -> None:
         """Record progress without changing any rows."""
         self._commit(self._folders, notes)

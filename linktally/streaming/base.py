@@ -51,6 +51,7 @@ class LogStream(ABC):
     def open_table(self, name: str, schema: str, date_column: str | None = None) -> SnapshotTable:
         """One of the job's tables."""
         table = SnapshotTable(self.spark, f"{self.folder}/{name}", schema, date_column)
+        table.pin("months", str(self.months))
         self._tables.append(table)
         return table
 
@@ -62,7 +63,10 @@ class LogStream(ABC):
 
 def lacks_batch(table: SnapshotTable, batch_id: int) -> bool:
     """Whether the batch has yet to take effect in the table."""
-    return table.notes.get("batch_id", -1) < batch_id
+    latest = table.notes.get("batch_id", -1)
+    if batch_id < latest:
+        raise RuntimeError(f"batch {batch_id} follows batch {latest}: the stream's saved progress has been lost")
+    return batch_id > latest
 
 
 def append_once(table: SnapshotTable, rows: DataFrame, batch_id: int) -> None:

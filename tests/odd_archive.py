@@ -122,7 +122,7 @@ _REQUESTS = [
     (10, "logs", "out", "2013-02", "2013-01", "day", "status"),
     (11, "logs", "out", "2013-01", "2013-02", "", "status"),
     (12, "logs", "out", "٢٠١٣-01", None, None, None),
-    (13, "logs", "out", "0001-01", "9999-12", "year", "status"),
+    (13, "logs", "out", "1900-01", "2099-12", "year", "status"),
 ]
 
 

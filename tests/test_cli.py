@@ -71,8 +71,8 @@ def test_open_days_are_published_only_on_request(spark, inputs, tmp_path):
 
 def test_a_later_delivery_takes_the_place_of_the_one_before(spark, tmp_path):
     archive = Archive(spark, str(tmp_path / "archive"))
-    for name in ("access_log_201303_n1", "access_log_201304_n1"):
-        delivery = write_text_files(tmp_path / f"delivery of {name}", {name: [log_line()]})
+    for name, lines in {"access_log_201303_n1": [log_line()], "access_log_201304_n1": []}.items():
+        delivery = write_text_files(tmp_path / f"delivery of {name}", {name: lines})
         main(["ingest", "--archive", archive.folder, "--resent-dir", delivery])
     with pytest.raises(SystemExit):
         main(["ingest", "--archive", archive.folder, "--resent-dir", f"{tmp_path}/misspelt"])
@@ -88,6 +88,7 @@ def test_queries_are_listed_with_their_purpose(capsys):
     ("arguments", "message"),
     [
         (["report", *ANY_FOLDERS, *MARCH, "--tasks", "status,robots"], "unknown tasks"),
+        (["report", *ANY_FOLDERS, *MARCH, "--tasks", "status", "--format", "parquet", "--merge"], "only JSON"),
         (["query", "month_spillover", "--archive", "x", "--output-dir", "y", *MARCH], "takes no months"),
         (["follow", "top-domains", *ANY_FOLDERS, *MARCH], "needs a suffix file"),
         (["follow", "daily-status", *ANY_FOLDERS, *MARCH, "--close-all"], "no days"),

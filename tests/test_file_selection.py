@@ -6,8 +6,9 @@ import pytest
 
 from linktally import MonthRange
 from linktally.operators.log_quality import file_selection
+from linktally.plans.operations import log_month_coverage, run_requested_reports
 from linktally.sources.text_files import read_log_folder
-from tests.support import rows, table, write_text_files
+from tests.support import log_line, numbered, rows, table, write_archive, write_text_files
 
 JANUARY = MonthRange.parse("2013-01", "2013-01")
 SELECTED = ["access log 201301 a+b%", "access-log-201302-n5", "access.log.201212.n1", "access_log_201301"]
@@ -42,3 +43,11 @@ def test_an_open_ended_range_selects_every_later_log_name(spark):
     listing = table(spark, [(name,) for name in SELECTED + OTHERS], "file_name STRING")
     selection = dict(rows(file_selection(listing, MonthRange.parse("2013-01", "9999-12")), "file_name", "selected"))
     assert selection == {name: name in (*SELECTED, "access_log_201303_n1") for name in SELECTED + OTHERS}
+
+
+def test_a_request_may_span_the_whole_calendar(spark, tmp_path):
+    request = (1, "logs", "out", "0001-01", "9999-12", "year", "status")
+    archive = write_archive(tmp_path, run_options=[request], access_log=numbered({"access_log_201303": [log_line()]}))
+    assert rows(run_requested_reports(spark, archive)) == [(1, "status-year", '["200","2013",1]')]
+    ends = log_month_coverage(spark, archive).selectExpr("string(min(file_month))", "string(max(file_month))")
+    assert rows(ends) == [("0000-12-01", "+10000-01-01")]

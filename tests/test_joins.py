@@ -50,7 +50,7 @@ def test_only_a_lookup_measured_as_small_is_broadcast(skewed, lookup):
 
 
 def test_only_large_keys_are_hot(skewed):
-    assert (len(HotKeys.of(skewed, "key").hashes), HotKeys.of(skewed, "id").hashes) == (1, ())
+    assert [len(HotKeys.of(skewed, key).salts_by_hash) for key in ("key", "id")] == [1, 0]
 
 
 def test_a_lookup_is_measured_with_its_texts(spark):

@@ -106,6 +106,19 @@ def test_an_existing_folder_stops_the_whole_run_unless_it_may_be_overwritten(spa
     assert sorted(file_states(replaced).values()) == sorted(before.values())
 
 
+def test_a_merged_file_is_made_once_and_never_outlives_its_folder(spark, options):
+    job = run(spark, options, tasks=["status"], start="2013-02")
+    (merged,) = job.merge()
+    before = file_states(options.output_dir)
+    assert (job.merge(), file_states(options.output_dir)) == ([merged], before)
+
+    shorter = ReportRun(spark, replace(options, tasks=["status"]))
+    shorter.run(overwrite=True)
+    assert not Path(merged).exists()
+    shorter.merge()
+    assert Path(merged).read_text() == '["200","2013-3",3]\n'
+
+
 def test_a_strict_run_names_the_bad_date_and_publishes_nothing(spark, options):
     with pytest.raises(PySparkException, match='"2013-03-32 10:00:00.000Z" in access_log_201303_n1'):
         run(spark, options, strict=True)

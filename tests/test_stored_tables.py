@@ -141,6 +141,9 @@ def test_each_file_is_counted_once_despite_repeats_and_stops(spark, suffixes, tm
     assert file_states(tmp_path) == written
     assert rows(job().table.read().drop("doi", "domain")) == [(JANUARY, 3, 1, 2), (FEBRUARY, 1, 2, 2)]
 
+    with pytest.raises(ValueError, match="months 2013-01 to 2013-12, not 2012-01 to 2013-12"):
+        IncrementalCounts(spark, str(tmp_path), MonthRange.parse("2012-01", "2013-12"), suffixes)
+
 
 def test_resent_files_replace_their_earlier_versions(spark, suffixes, tmp_path):
     stored = CorrectableCounts(spark, str(tmp_path), YEAR_2013, suffixes)

@@ -172,6 +172,15 @@ def test_a_day_closes_after_31_days_and_its_figure_never_changes(spark, tmp_path
     ]
 
 
+def test_a_job_that_lost_its_progress_stops_instead_of_skipping_batches(spark, tmp_path):
+    feed = Feed(spark, tmp_path, DailyClose)
+    feed.deliver(log_line())
+    job = feed.deliver(log_line())
+    job.folder = str(tmp_path / "without progress")
+    with pytest.raises(Exception, match="progress has been lost"):
+        feed.drain(job)
+
+
 def test_text_files_count_however_old_they_are(spark, tmp_path):
     def drain():
         job = DailyStatusCounts(spark, str(tmp_path / "job"), REPORTING_RANGE)
