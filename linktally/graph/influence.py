@@ -24,6 +24,7 @@ TOLERANCE = 1e-8
 
 _STEPS_PER_CYCLE = 7
 _MAX_CYCLES = 200
+_EDGES_PER_TASK = 2_000_000
 
 logger = logging.getLogger(__name__)
 
@@ -46,7 +47,8 @@ def influence(
     edges = large_sites.join(join_skewed(links, dois, ["doi"]), domains, ["domain"])
     walks = _walks(edges, damping, domain_floor, doi_floor)
     if n_domains * BYTES_PER_ROW <= max_broadcast_bytes:
-        with cached(walks.repartition("hub").sortWithinPartitions("hub")) as by_hub:
+        tasks = max(links.sparkSession.sparkContext.defaultParallelism, walks.count() // _EDGES_PER_TASK)
+        with cached(walks.repartition(tasks, "hub").sortWithinPartitions("hub")) as by_hub:
             # Spark relies on the layout of a cached table only once the table is filled.
             by_hub.count()
             solution = _solve(by_hub, _hub_totals_in_place, damping, tolerance)

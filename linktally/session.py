@@ -1,7 +1,8 @@
 """Session defaults, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,18 +29,31 @@ _SQL_DEFAULTS = {
 }
 
 
-def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Return a session tuned for log parsing; `settings`, and SQL settings given to spark-submit, win.
+def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
+    """Return a session tuned for log parsing; `overrides`, and SQL settings given to spark-submit, win.
 
     No result depends on these defaults: every job also runs on a session of the caller's own.
     """
-    spark = SparkSession.builder.config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    spark = SparkSession.builder.config(map=_STARTUP_SETTINGS | (overrides or {})).getOrCreate()
     for name, value in _SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def map_concurrently(
     spark: SparkSession,
     action: Callable[[Item], Result],

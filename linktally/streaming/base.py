@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linktally.months import MonthRange
+from linktally.session import settings
 from linktally.sinks.snapshot_table import SnapshotTable
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 class LogStream(ABC):
     """A job that keeps its progress and its tables under `folder`; on the same folder it carries on.
@@ -37,12 +40,17 @@ class LogStream(ABC):
     def result(self) -> DataFrame:
         """The job's answer so far, from its stored tables."""
 
+    def partitions(self) -> int:
+        """The number of shuffle partitions. For a job with state in Spark, the first start fixes it for good."""
+        return int(self.spark.conf.get(_PARTITIONS_SETTING))
+
     def start(self, lines: DataFrame, **trigger: Any) -> StreamingQuery:
         """Follow a stream of lines; `trigger` is as for `DataStreamWriter.trigger`."""
         writer = self.transform(lines).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.folder}/progress")
+        with settings(self.spark, {_PARTITIONS_SETTING: str(self.partitions())}):
+            return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def drain(self, lines: DataFrame) -> None:
         """Process everything that has arrived, then stop."""

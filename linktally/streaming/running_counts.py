@@ -27,6 +27,10 @@ class DailyStatusCounts(LogStream):
         super().__init__(spark, folder, months)
         self.counts = self.open_table("counts", "event_date DATE, status_class STRING, n BIGINT")
 
+    def partitions(self) -> int:
+        """Every partition commits a state file in every batch, and this state has only a few rows per day."""
+        return 4
+
     def transform(self, lines: DataFrame) -> DataFrame:
         return count_by(resolutions(lines, self.months), "event_date", status_class())
 
@@ -89,6 +93,10 @@ class MonthlyTopDomains(LogStream):
         self.limit = limit
         self.lists = self.open_table("lists", "period_start DATE, place INT, domain STRING, n BIGINT", "period_start")
 
+    def partitions(self) -> int:
+        """One per core: the state holds counts, so it needs far fewer than a shuffle of lines does."""
+        return self.spark.sparkContext.defaultParallelism
+
     def transform(self, lines: DataFrame) -> DataFrame:
         counts = count_by(self.suffixes.with_sites(resolutions(lines, self.months)), period_start(), "domain")
         return counts.where(F.col("n") > self.threshold)

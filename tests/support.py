@@ -21,6 +21,7 @@ from linktally import MonthRange
 from linktally.operators.parsing import resolutions
 from linktally.operators.suffixes import SuffixList
 from linktally.plans.sql import standalone
+from linktally.session import settings
 from linktally.sinks.filesystem import Folder
 from linktally.sources.archive import LINE_SCHEMA, TABLE_SCHEMAS
 
@@ -105,19 +106,6 @@ def file_states(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def plan(result: DataFrame, mode: str = "simple") -> str:
     """What `explain` prints, with nothing cut short."""
     unabridged = settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"})

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from linktally.operators.joins import BYTES_PER_ROW, HotKeys, join_lookup, join_skewed, size_in_bytes
-from tests.support import plan, rows, settings, table
+from linktally.session import settings
+from tests.support import plan, rows, table
 
 N_ROWS = 90_000
 FIXED_TASKS = {

@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from linktally.session import settings
 from linktally.sinks.merged_files import merge_folders
 from linktally.sources.text_files import read_numbered_lines
-from tests.support import rows, settings, write_text_files
+from tests.support import rows, write_text_files
 
 LINES = [f'["{mark}{index}",{index}]' for index in range(2_000) for mark in ("", "Z", "～", "😀")]
 IN_BYTE_ORDER = sorted(LINES, key=str.encode)

@@ -8,8 +8,9 @@ from linktally import MonthRange
 from linktally.jobs.line_tables import open_resolution_table, store_resolutions
 from linktally.plans import REPORTING_RANGE
 from linktally.reports import TASKS, PeriodCounts, TopDomains, as_summary, reports_for, summarize
+from linktally.session import settings
 from linktally.sources.archive import Archive
-from tests.support import plan, settings
+from tests.support import plan
 
 # HotSpot never compiles a method with more bytes of code than this.
 HUGE_METHOD_BYTES = 8_000

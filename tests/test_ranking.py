@@ -5,7 +5,8 @@ import random
 import pytest
 
 from linktally.operators.ranking import top_per_group, with_places
-from tests.support import rows, settings, table
+from linktally.session import settings
+from tests.support import rows, table
 
 CHANCE = random.Random(4)
 COUNTS = [

@@ -8,6 +8,7 @@ import pytest
 
 from linktally.plans import REPORTING_RANGE
 from linktally.plans.sql import standalone, statement
+from linktally.session import settings
 from linktally.sources.archive import LINE_SCHEMA, Archive
 from linktally.sources.arrivals import arriving_lines, arriving_log_files
 from linktally.streaming.daily_close import DailyClose
@@ -99,6 +100,13 @@ def test_daily_status_counts(rough_ride, odd_archive):
     assert_matches_sql(rough_ride(DailyStatusCounts).result(), odd_archive, standalone(expected))
 
 
+def test_a_small_state_takes_few_partitions_whatever_the_session_uses(spark, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        Feed(spark, tmp_path, DailyStatusCounts).deliver(log_line())
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(list(tmp_path.glob("job/progress/state/0/[0-9]*"))) == 4
+
+
 def test_monthly_doi_domain_counts(rough_ride, odd_archive, odd_suffixes):
     expected = """SELECT doi, domain, period_start, count(*) AS n, max(event_time) AS last_seen
                   FROM referrals GROUP BY ALL"""
