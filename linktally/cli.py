@@ -99,7 +99,10 @@ def _ingest(options: argparse.Namespace) -> None:
 
 
 def _list_queries(options: argparse.Namespace) -> None:
-    """List the named queries."""
+    """List the named queries, or describe one."""
+    if options.name:
+        print(inspect.getdoc(named_queries()[options.name]))
+        return
     for name, query in named_queries().items():
         print(f"{name:31}{inspect.getdoc(query).splitlines()[0]}")
 
@@ -160,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_output_options(command("republish", _republish, "--table", "--output-dir"))
     _add_tasks(command("load-reports", _load_reports, "--input-dir", "--output-dir"), PERIOD_TASKS)
     _add_ingest_options(command("ingest", _ingest, "--archive"))
-    command("queries", _list_queries)
+    command("queries", _list_queries).add_argument("name", nargs="?", choices=named_queries(), metavar="NAME")
     _add_query_options(command("query", _query, "--archive", "--output-dir"))
     _add_follow_options(command("follow", _follow, "--input-dir", "--output-dir"))
     return parser

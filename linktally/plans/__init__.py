@@ -3,6 +3,10 @@
 Further arguments have defaults. A query that writes something does so under `output_dir`, or else
 under a new folder in the session's checkpoint folder. The package `sql` states the exact queries a
 second time, in SQL.
+
+In every result, n counts resolutions, repeated lines included, and period_start is the first day of a
+month unless another period was asked for. A *site* is a domain with referrals from the web; where a
+query speaks of domains, stand-ins such as "no-reffer." are among them.
 """
 
 from linktally.months import MonthRange

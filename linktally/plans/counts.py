@@ -45,7 +45,10 @@ def status_by_month(
     period: str = "month",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Resolutions per status class and period; class 400 asked for a DOI that does not exist."""
+    """Resolutions per status class and period; class 400 asked for a DOI that does not exist.
+
+    Writes the folder `status-<period>`. Columns: status_class, period (its label), period_start and n.
+    """
     return _publish(Archive(spark, archive_dir), PeriodCounts("status", period), months, output_dir)
 
 
@@ -56,7 +59,10 @@ def full_domain_by_month(
     period: str = "month",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Referrals per host, such as www.example.org, and period."""
+    """Referrals per host, such as www.example.org, and period.
+
+    Writes the folder `fullDomain-<period>`. Columns: full_domain, period (its label), period_start and n.
+    """
     return _publish(Archive(spark, archive_dir), PeriodCounts("fullDomain", period), months, output_dir)
 
 
@@ -67,7 +73,10 @@ def domain_by_month(
     period: str = "month",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Referrals per registered domain, such as example.org, and period."""
+    """Referrals per registered domain, such as example.org, and period.
+
+    Writes the folder `domain-<period>`. Columns: domain, period (its label), period_start and n.
+    """
     return _publish(Archive(spark, archive_dir), PeriodCounts("domain", period), months, output_dir)
 
 
@@ -78,7 +87,10 @@ def domain_name_by_month(
     period: str = "month",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Referrals per bare name, which joins a site's country variants, and period."""
+    """Referrals per bare name, which joins a site's country variants, and period.
+
+    Writes the folder `domainName-<period>`. Columns: domain_name, period (its label), period_start and n.
+    """
     return _publish(Archive(spark, archive_dir), PeriodCounts("domainName", period), months, output_dir)
 
 
@@ -89,7 +101,10 @@ def doi_by_month(
     period: str = "month",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Resolutions per DOI, as logged, and period."""
+    """Resolutions per DOI, as logged, and period.
+
+    Writes the folder `doi-<period>`. Columns: doi, period (its label), period_start and n.
+    """
     return _publish(Archive(spark, archive_dir), PeriodCounts("doi", period), months, output_dir)
 
 
@@ -100,7 +115,10 @@ def doi_domain_by_month(
     period: str = "month",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Referrals per DOI, registered domain and period."""
+    """Referrals per DOI, registered domain and period.
+
+    Writes the folder `doiDomain-<period>`. Columns: doi, domain, period (its label), period_start and n.
+    """
     return _publish(Archive(spark, archive_dir), PeriodCounts("doiDomain", period), months, output_dir)
 
 
@@ -113,49 +131,72 @@ def top_domains_by_month(
     threshold: int = TOP_THRESHOLD,
     limit: int = TOP_LIMIT,
 ) -> DataFrame:
-    """Each period's list of leading domains, among those with more referrals than the threshold."""
+    """Each period's list of leading domains, among those with more referrals than the threshold.
+
+    Writes the folder `topDomains-<period>`. Columns: period, period_start and top_domains, at most `limit`
+    entries of domain and n, largest first. The list is empty if no domain passes.
+    """
     return _publish(Archive(spark, archive_dir), TopDomains(period, threshold, limit), months, output_dir)
 
 
 def full_domain_totals(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, output_dir: str | None = None
 ) -> DataFrame:
-    """Referrals per host over the whole range."""
+    """Referrals per host over the whole range.
+
+    Writes the folder `fullDomainCount`. Columns: full_domain and n.
+    """
     return _publish(Archive(spark, archive_dir), RangeTotals("fullDomain"), months, output_dir)
 
 
 def domain_totals(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, output_dir: str | None = None
 ) -> DataFrame:
-    """Referrals per registered domain over the whole range."""
+    """Referrals per registered domain over the whole range.
+
+    Writes the folder `domainCount`. Columns: domain and n.
+    """
     return _publish(Archive(spark, archive_dir), RangeTotals("domain"), months, output_dir)
 
 
 def domain_name_totals(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, output_dir: str | None = None
 ) -> DataFrame:
-    """Referrals per bare name over the whole range."""
+    """Referrals per bare name over the whole range.
+
+    Writes the folder `domainNameCount`. Columns: domain_name and n.
+    """
     return _publish(Archive(spark, archive_dir), RangeTotals("domainName"), months, output_dir)
 
 
 def doi_totals(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, output_dir: str | None = None
 ) -> DataFrame:
-    """Resolutions per DOI over the whole range."""
+    """Resolutions per DOI over the whole range.
+
+    Writes the folder `doiCount`. Columns: doi and n.
+    """
     return _publish(Archive(spark, archive_dir), RangeTotals("doi"), months, output_dir)
 
 
 def doi_domain_totals(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, output_dir: str | None = None
 ) -> DataFrame:
-    """Referrals per DOI and registered domain over the whole range."""
+    """Referrals per DOI and registered domain over the whole range.
+
+    Writes the folder `doiDomainCount`. Columns: doi, domain and n.
+    """
     return _publish(Archive(spark, archive_dir), RangeTotals("doiDomain"), months, output_dir)
 
 
 def domain_lists(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, output_dir: str | None = None
 ) -> DataFrame:
-    """The three look-up lists: names, domains with their name, and hosts with their name."""
+    """The three look-up lists: names, domains with their name, and hosts with their name.
+
+    Writes the folders `domainList`, `domainNameList` and `fullDomainList`. Columns: list_name, entry and
+    domain_name.
+    """
     reports = reports_for([LIST_TASK])
     hosts = checkpointed(_summary(Archive(spark, archive_dir), reports, months))
     folders = ReportFolders(spark, output_dir or new_folder(spark, "reports"))
@@ -169,7 +210,10 @@ def domain_lists(
 
 
 def identical_record_counts(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """Counted identical records: the smallest table from which every report can be rebuilt."""
+    """Counted identical records: the smallest table from which every report can be rebuilt.
+
+    Columns: event_date, doi, subdomain, domain_name, etld, status (whole, as logged) and n.
+    """
     referrals = Archive(spark, archive_dir).referrals(months)
     return count_by(referrals, "event_date", "doi", "subdomain", "domain_name", "etld", "status")
 
@@ -181,7 +225,10 @@ def reports_from_resolution_table(
     period: str = "month",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the table `resolutions`, publish all reports from that table alone, and return their lines."""
+    """Store the table `resolutions`, publish all reports from that table alone, and return their lines.
+
+    Columns: folder and line, the JSON text.
+    """
     output_dir = output_dir or new_folder(spark, "reports")
     table_path = f"{output_dir}/resolutions"
     store_resolutions(Archive(spark, archive_dir).referrals(months), months, table_path)

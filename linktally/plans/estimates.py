@@ -10,26 +10,40 @@ from linktally.sources.archive import Archive
 
 
 def approx_distinct_dois(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """About how many different DOIs each domain refers to per month."""
+    """About how many different DOIs each domain refers to per month.
+
+    Columns: domain, period_start, the exact count n, and est_dois, which is usually within 3%.
+    """
     return sketches.distinct_dois(Archive(spark, archive_dir).referrals(months))
 
 
 def approx_audience_rollup(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, output_dir: str | None = None
 ) -> DataFrame:
-    """About how many clients each DOI has per month, year and range, from the stored table `summaries`."""
+    """About how many clients each DOI has per month, year and range, from the stored table `summaries`.
+
+    Columns: doi, period_unit (month, year or all), period, the exact count n, and est_clients, which is usually
+    within 3%. The summaries hold no client addresses.
+    """
     summaries = sketches.audience_summaries(Archive(spark, archive_dir).resolutions(months))
     output_dir = output_dir or new_folder(spark, "audiences")
     return sketches.audiences(stored(summaries, f"{output_dir}/summaries"))
 
 
 def approx_heavy_pairs(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """The pairs of DOI and domain that hold about a thousandth of all referrals or more."""
+    """The pairs of DOI and domain that hold about a thousandth of all referrals or more.
+
+    No pair above a thousandth is missed, and none below half of that is listed. Columns: doi, domain, est_n,
+    and n_total, the exact number of all referrals.
+    """
     return sketches.heavy_pairs(Archive(spark, archive_dir).referrals(months))
 
 
 def approx_popularity_quantiles(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE
 ) -> DataFrame:
-    """About how many resolutions a typical, a popular and a very popular DOI gets per month."""
+    """About how many resolutions a typical, a popular and a very popular DOI gets per month.
+
+    Columns: period_start, the exact n_dois and n_max, and the estimated quantiles p50, p90, p99 and p999.
+    """
     return sketches.popularity_quantiles(Archive(spark, archive_dir).resolutions(months))

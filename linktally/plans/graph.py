@@ -11,16 +11,27 @@ from linktally.sources.archive import Archive
 
 
 def similar_domains(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """The pairs of sites that link to largely the same DOIs, such as mirrors and scrapers."""
+    """The pairs of sites that link to largely the same DOIs, such as mirrors and scrapers.
+
+    Every pair with at least three common DOIs that make up half of their union or more. Columns: domain_a,
+    domain_b, their DOIs n_a and n_b, n_shared and similarity.
+    """
     return similar_pairs(ReferralGraph.of(Archive(spark, archive_dir).referrals(months)).links)
 
 
 def mirror_domain_groups(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """Sites that mirror each other's links, joined into groups that can be counted as one source."""
+    """Sites that mirror each other's links, joined into groups that can be counted as one source.
+
+    A group is whatever chains of `similar_domains` connect. Columns: domain, group_domain (its first member),
+    group_size, the domain's referrals n, and group_n.
+    """
     graph = ReferralGraph.of(Archive(spark, archive_dir).referrals(months))
     return mirror_groups(graph.links, graph.totals)
 
 
 def doi_domain_influence(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """The standing of every DOI and site in the referral graph, which repeated clicks cannot inflate."""
+    """The standing of every DOI and site in the referral graph, which repeated clicks cannot inflate.
+
+    Columns: side (domain or doi), node, degree, and score, a PageRank that adds up to 1 on each side.
+    """
     return influence(ReferralGraph.of(Archive(spark, archive_dir).referrals(months)).links)

@@ -19,7 +19,11 @@ def robot_classifier(
     output_dir: str | None = None,
     test_from: str = "2015-09-01",
 ) -> DataFrame:
-    """Every client's chance of being a robot; the `model` and its held-out `quality` are saved."""
+    """Every client's chance of being a robot; the `model` and its held-out `quality` are saved.
+
+    It learns from the verdicts in robot_labels before `test_from`. Columns: client, n, label, usage (train,
+    test or unlabelled), score and flagged.
+    """
     archive = Archive(spark, archive_dir)
     output_dir = output_dir or new_folder(spark, "robot-model")
     behaviour = checkpointed(robots.client_behaviour(archive.resolutions(months)))
@@ -33,7 +37,10 @@ def robot_classifier(
 def domain_traffic_forecast(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, output_dir: str | None = None
 ) -> DataFrame:
-    """Each larger site's forecast and actual referrals per day of the last month; `errors` compares methods."""
+    """Each larger site's forecast and actual referrals per day of the last month; `errors` compares methods.
+
+    Only the earlier months are learned from. Columns: domain, event_date, actual and forecast.
+    """
     forecasts = checkpointed(forecast.forecast_last_month(Archive(spark, archive_dir).referrals(months), months))
     output_dir = output_dir or new_folder(spark, "forecast")
     forecast.forecast_errors(forecasts).write.parquet(f"{output_dir}/errors")
@@ -43,21 +50,32 @@ def domain_traffic_forecast(
 def domain_rhythm_clusters(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, output_dir: str | None = None
 ) -> DataFrame:
-    """Sites grouped by the hours at which their readers come; `clusters` holds each group's mean profile."""
+    """Sites grouped by the hours at which their readers come; `clusters` holds each group's mean profile.
+
+    For sites with at least 20 referrals. Columns: domain, n, peak_hour (UTC), cluster (0 to 3), and distance
+    from the cluster's mean profile.
+    """
     clustered = rhythms.with_clusters(rhythms.hourly_profiles(Archive(spark, archive_dir).referrals(months)))
     output_dir = output_dir or new_folder(spark, "rhythms")
     return rhythms.with_distances(clustered, stored(rhythms.cluster_means(clustered), f"{output_dir}/clusters"))
 
 
 def referrer_spam_detection(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """Every site's score for forged or machine-made referrals, with the signals behind it."""
+    """Every site's score for forged or machine-made referrals, with the signals behind it.
+
+    Columns: domain, n, n_clients, the signals that `linktally.models.spam` explains, score, flagged, and
+    reason, the strongest signal of a flagged site.
+    """
     return spam.spam_scores(spam.client_minutes(Archive(spark, archive_dir).referrals(months)))
 
 
 def top_sites_without_spam(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, limit: int = TOP_LIMIT
 ) -> DataFrame:
-    """Each month's leading sites once those flagged as spam are kept out."""
+    """Each month's leading sites once those flagged as spam are kept out.
+
+    Columns: period_start, place, domain and n.
+    """
     minutes = spam.client_minutes(Archive(spark, archive_dir).referrals(months))
     counts = sum_by(minutes.dropna(subset="domain"), period_start(), "domain")
     leaders = top_per_group(spam.without_spam(counts, spam.spam_scores(minutes)), "period_start", "domain", limit)

@@ -12,62 +12,104 @@ from linktally.sources.archive import Archive
 
 
 def check_run_options(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Every requested run with its first problem, or else its settled options."""
+    """Every requested run with its first problem, or else its settled options.
+
+    Columns: run_id, problem (the option at fault, or range), first_month, last_month, period_unit, run_tasks
+    and ignored_tasks. With a problem, those after it are null.
+    """
     return check_requests(Archive(spark, archive_dir).table("run_options"))
 
 
 def run_requested_reports(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run every valid request with its own range, period and tasks, and return the lines written."""
+    """Run every valid request with its own range, period and tasks, and return the lines written.
+
+    Each request gets the folder `run-<run_id>`; refused ones are listed in the table `refused`. Columns:
+    run_id, folder and line.
+    """
     archive = Archive(spark, archive_dir)
     output_dir = output_dir or new_folder(spark, "requested-runs")
     return run_requests(archive.table("run_options"), archive.lines(), archive.suffixes(), output_dir)
 
 
 def log_month_coverage(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """For each valid request, which of the months it reads have no log files or only blank ones."""
+    """For each valid request, which of the months it reads have no log files or only blank ones.
+
+    Columns: run_id, file_month, n_files, n_blank_files, n_lines and coverage (missing, blank or ok).
+    """
     archive = Archive(spark, archive_dir)
     checked = check_requests(archive.table("run_options"))
     return month_coverage(checked, archive.table("log_files"), archive.lines())
 
 
 def select_log_files(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """Which files of the log folder a run over the range reads."""
+    """Which files of the log folder a run over the range reads.
+
+    Columns: file_name, file_month (null unless it is a log name), selected, and margin, which marks the files
+    read only as neighbours of the range.
+    """
     return log_quality.file_selection(Archive(spark, archive_dir).table("log_files"), months)
 
 
 def line_accounting(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """What becomes of the lines of each file: skipped, rejected, out of range or counted."""
+    """What becomes of the lines of each file: skipped, rejected, out of range or counted.
+
+    Columns: file_name, n_lines, and its parts n_unselected, n_no_match, n_bad_date, n_out_of_range and
+    n_resolutions.
+    """
     return log_quality.account_for_lines(Archive(spark, archive_dir).lines(), months)
 
 
 def strict_date_gate(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """Which single-month runs the report job's strict option would stop, and on which line."""
+    """Which single-month runs the report job's strict option would stop, and on which line.
+
+    A run also reads its neighbours' files, so one bad line stops up to three. Columns: run_month, n_bad_dates,
+    first_bad_line_id, first_bad_date_text and passes.
+    """
     return log_quality.strict_run_outcomes(Archive(spark, archive_dir).lines(), months)
 
 
 def month_spillover(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """How many lines lie in another month's file, and whether one month's margin reaches them."""
+    """How many lines lie in another month's file, and whether one month's margin reaches them.
+
+    Columns: file_month, event_month, months_late (negative if early), n, and missed, which is true where a run
+    for the event month alone would not open the file.
+    """
     return log_quality.spillover(Archive(spark, archive_dir).lines())
 
 
 def month_completeness(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """How much of each month had arrived by which day, which tells how long to wait before publishing."""
+    """How much of each month had arrived by which day, which tells how long to wait before publishing.
+
+    Columns: period_start, arrived_on, days_after the month's last day, n, and share_arrived up to that day.
+    """
     archive = Archive(spark, archive_dir)
     return log_quality.completeness(archive.lines(), archive.table("log_files"), months)
 
 
 def overlapping_log_files(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The files that repeat each other's lines, such as backup copies, and would be counted twice."""
+    """The files that repeat each other's lines, such as backup copies, and would be counted twice.
+
+    One row per pair with a common line: file_a, file_b, their distinct sound lines n_a and n_b, n_shared, and
+    containment, the shared part of the smaller file.
+    """
     return log_quality.overlapping_files(Archive(spark, archive_dir).lines())
 
 
 def counts_without_repeats(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """Monthly domain counts with lines that were logged or delivered more than once counted once."""
+    """Monthly domain counts with lines that were logged or delivered more than once counted once.
+
+    Lines are the same request if their text is equal. Columns: domain, period_start, n, n_requests and
+    n_repeats.
+    """
     return log_quality.repeat_counts(Archive(spark, archive_dir).referrals(months))
 
 
 def local_zone_daily_counts(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, zone: str = "America/New_York"
 ) -> DataFrame:
-    """Resolutions per status class and calendar day of a time zone other than UTC."""
+    """Resolutions per status class and calendar day of a time zone other than UTC.
+
+    The range applies to local dates. Columns: local_date, status_class, n, and n_shifted, those with another
+    date in UTC.
+    """
     return log_quality.local_day_counts(Archive(spark, archive_dir).lines(), months, zone)

@@ -14,37 +14,59 @@ from linktally.sources.text_files import read_rule_file
 
 
 def split_log_fields(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The five useful fields of every line that has nine."""
+    """The five useful fields of every line that has nine.
+
+    Columns: line_id, client, date_text, doi, status and referrer. Fields lose their quotes and nothing else.
+    Lines of every file and date are included.
+    """
     fields = parsing.sound_lines(Archive(spark, archive_dir).lines())
     return fields.select("line_id", "client", "date_text", "doi", "status", "referrer")
 
 
 def parse_log_dates(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The form, UTC time and UTC date of every sound line; null where its date is unreadable."""
+    """The form, UTC time and UTC date of every sound line; null where its date is unreadable.
+
+    Columns: line_id, date_form (see `linktally.functions.log_dates`), event_time and event_date.
+    """
     timed = parsing.with_event_time(parsing.sound_lines(Archive(spark, archive_dir).lines()))
     return timed.select("line_id", "date_form", "event_time", "event_date")
 
 
 def referrer_hosts(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Every distinct referrer with its class, its host and its number of lines."""
+    """Every distinct referrer with its class, its host and its number of lines.
+
+    Columns: referrer, ref_class (url, no-reffer, local-file or malformed), host and n. Only a url has a host,
+    which may be empty, as for mailto.
+    """
     referrers = count_by(parsing.sound_lines(Archive(spark, archive_dir).lines()), "referrer")
     return parsing.with_hosts(referrers).select("referrer", "ref_class", "host", "n")
 
 
 def suffix_set(spark: SparkSession, archive_dir: str, rule_file: str | None = None) -> DataFrame:
-    """The suffixes that hosts are matched against, from the archive's rules or from a text file."""
+    """The suffixes that hosts are matched against, from the archive's rules or from a text file.
+
+    The rule a.b.c gives the suffixes c, b.c and a.b.c. Columns: suffix, n_labels and is_rule, which is false
+    for a mere tail.
+    """
     rule_lines = read_rule_file(spark, rule_file) if rule_file else Archive(spark, archive_dir).table("suffix_rules")
     return suffixes.suffix_set(suffixes.parse_rules(rule_lines))
 
 
 def split_hosts(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Every distinct referring host, split into subdomain, domain name and public suffix."""
+    """Every distinct referring host, split into subdomain, domain name and public suffix.
+
+    Columns: host, kind (web, ip-address or malformed), subdomain, domain_name, etld, and the domain and
+    full_domain that reports count under.
+    """
     archive = Archive(spark, archive_dir)
     return archive.suffixes().split(parsing.distinct_hosts(archive.lines())).select("host", *suffixes.SITE_COLUMNS)
 
 
 def wildcard_suffix_changes(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The hosts that would get another domain if wildcard and exception rules were honoured."""
+    """The hosts that would get another domain if wildcard and exception rules were honoured.
+
+    Columns: host, its domain today, and strict_domain, which is null if the host would itself be a suffix.
+    """
     archive = Archive(spark, archive_dir)
     suffix_list = archive.suffixes()
     sites = suffix_list.split(parsing.distinct_hosts(archive.lines()))
@@ -54,7 +76,11 @@ def wildcard_suffix_changes(spark: SparkSession, archive_dir: str) -> DataFrame:
 def resolution_table(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the range's resolutions as a typed table by month, and read the table back."""
+    """Store the range's resolutions as a typed table by month, and read the table back.
+
+    One row per resolution: line_id, event_time, event_date, client, doi, status, and the referrer's columns as
+    in `split_hosts`. Running it again on the same `output_dir` replaces only the months of the range.
+    """
     referrals = Archive(spark, archive_dir).referrals(months)
     return store_resolutions(referrals, months, output_dir or new_folder(spark, "resolutions"))
 
@@ -62,6 +88,10 @@ def resolution_table(
 def quarantine_bad_lines(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, output_dir: str | None = None
 ) -> DataFrame:
-    """Set the unreadable lines of the range's files aside in a table by reason, and read it back."""
+    """Set the unreadable lines of the range's files aside in a table by reason, and read it back.
+
+    Columns: line_id, file_name, reason (no_match without nine fields, else bad_date) and raw_line. Running it
+    again on the same `output_dir` adds only lines that are not there yet.
+    """
     rejects = parsing.rejected(parsing.parse_selected(Archive(spark, archive_dir).lines(), months))
     return quarantine(rejects, output_dir or new_folder(spark, "quarantine"))

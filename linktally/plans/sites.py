@@ -10,47 +10,79 @@ from linktally.sources.archive import Archive
 
 
 def referrer_class_share(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """Per month, the share of traffic with a web referrer, none, a local file, an address or a malformed one."""
+    """Per month, the share of traffic with a web referrer, none, a local file, an address or a malformed one.
+
+    Five rows per month with any traffic: period_start, kind, n and share.
+    """
     return sites.kind_shares(Archive(spark, archive_dir).host_sightings(months, period_start()))
 
 
 def referrer_drilldown(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """Per year, from each site's name down to its domains and hosts, with each one's share of its parent."""
+    """Per year, from each site's name down to its domains and hosts, with each one's share of its parent.
+
+    Web referrals only. Columns: event_year, depth (1 to 3), domain_name, domain, full_domain, n and share.
+    Names below a row's depth are empty.
+    """
     return sites.drilldown(Archive(spark, archive_dir).host_sightings(months, period_start()))
 
 
 def unknown_suffix_report(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """The host endings that the suffix list does not know, which show when it needs updating."""
+    """The host endings that the suffix list does not know, which show when it needs updating.
+
+    Columns: ending, n, n_hosts, first_seen, last_seen, and top_host, the one with most referrals.
+    """
     return sites.unknown_endings(Archive(spark, archive_dir).host_sightings(months))
 
 
 def domain_counts_all_periods(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """Every domain's referrals and distinct DOIs per day, month, year and whole range."""
+    """Every domain's referrals and distinct DOIs per day, month, year and whole range.
+
+    Columns: domain, period_unit (day, month, year or all), period, n and n_dois. Unlike n, n_dois does not add
+    up across periods.
+    """
     return sites.counts_for_all_periods(Archive(spark, archive_dir).referrals(months))
 
 
 def doi_prefix_domain_by_month(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE
 ) -> DataFrame:
-    """For each publisher, known by its DOI prefix, the domains that send it traffic each month."""
+    """For each publisher, known by its DOI prefix, the domains that send it traffic each month.
+
+    Columns: prefix (such as 10.5555, else the word invalid), domain, period_start, n and n_dois.
+    """
     return sites.prefix_counts(Archive(spark, archive_dir).referrals(months))
 
 
 def broken_link_sources(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """The sites whose links lead to DOIs that do not exist, so that they can be told."""
+    """The sites whose links lead to DOIs that do not exist, so that they can be told.
+
+    Columns: domain, n, n_not_found, rate, n_bad_dois, and worst_doi, the one it gets wrong most often.
+    """
     return sites.broken_links(Archive(spark, archive_dir).referrals(months))
 
 
 def top_domain_rank_moves(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """How each month's hundred leading sites moved since the month before."""
+    """How each month's hundred leading sites moved since the month before.
+
+    Web referrals only. Columns: period_start, domain, n, place, previous_place (null if it had no referrals),
+    places_gained, and is_entrant, which marks a site that was not among the leaders.
+    """
     return trends.rank_moves(Archive(spark, archive_dir).host_sightings(months, period_start()))
 
 
 def domain_monthly_series(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """A gap-free monthly series per domain for charts, with change, last year's value and running total."""
+    """A gap-free monthly series per domain for charts, with change, last year's value and running total.
+
+    A series runs from the domain's first month to the end of the range. Columns: domain, period_start, n,
+    n_change, n_year_before and n_to_date.
+    """
     return trends.monthly_series(Archive(spark, archive_dir).host_sightings(months, period_start()), months)
 
 
 def domain_turnover(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """Per month, how many referring sites are new, kept, back again or lost."""
+    """Per month, how many referring sites are new, kept, back again or lost.
+
+    One row for every month of the range: period_start, n_active, its parts n_new, n_kept and n_back, and n_lost
+    since the month before.
+    """
     return trends.turnover(Archive(spark, archive_dir).host_sightings(months, period_start()), months)

@@ -21,7 +21,11 @@ from linktally.sources.archive import Archive
 def incremental_count_load(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the listed files that are not loaded yet to the DOI-by-domain monthly counts, and return those."""
+    """Add the listed files that are not loaded yet to the DOI-by-domain monthly counts, and return those.
+
+    Files are loaded by year of arrival, each exactly once. Columns: doi, domain, period_start, n, and
+    first_round and last_round, the years of the first and the last load that added to the row.
+    """
     archive = Archive(spark, archive_dir)
     counts = IncrementalCounts(spark, output_dir or new_folder(spark, "counts"), months, archive.suffixes())
     counts.catch_up(archive.lines(), archive.table("log_files"))
@@ -31,7 +35,11 @@ def incremental_count_load(
 def merge_resent_files(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, output_dir: str | None = None
 ) -> DataFrame:
-    """Correct the stored monthly domain counts by the later delivery, and show them before and after."""
+    """Correct the stored monthly domain counts by the later delivery, and show them before and after.
+
+    A file in resent_log wholly replaces the one of its name. Columns: domain, period_start, n_before, n_after
+    and action (insert, update, delete or keep).
+    """
     archive = Archive(spark, archive_dir)
     stored = CorrectableCounts(spark, output_dir or new_folder(spark, "counts"), months, archive.suffixes())
     if stored.table.is_empty():
@@ -48,7 +56,11 @@ def upsert_domain_lookup(
     output_dir: str | None = None,
     new_from: str = "2015-01-01",
 ) -> DataFrame:
-    """Build the host look-up from the referrals before the date `new_from`, then merge the later ones into it."""
+    """Build the host look-up from the referrals before the date `new_from`, then merge the later ones into it.
+
+    Columns: full_domain, domain, domain_name, first_seen, last_seen, n, and the action of the latest merge
+    (insert, update or keep).
+    """
     lookup = HostLookup(spark, output_dir or new_folder(spark, "hosts"))
     is_later = (F.col("event_date") >= F.lit(new_from).cast("date")).alias("is_later")
     seen = checkpointed(Archive(spark, archive_dir).host_sightings(months, is_later))
@@ -60,14 +72,20 @@ def upsert_domain_lookup(
 def restate_for_new_suffixes(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the monthly domain counts under the next suffix list, and return the referrals that move."""
+    """Write the monthly domain counts under the next suffix list, and return the referrals that move.
+
+    Fails if any month's total changes. Columns: period_start, old_domain, new_domain and n.
+    """
     archive = Archive(spark, archive_dir)
     old, new = archive.suffixes(), archive.suffixes("suffix_rules_next")
     return restate(archive.resolutions(months), old, new, output_dir or new_folder(spark, "restated"))
 
 
 def clipped_domain_names(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """The domains that older reports spelled without their last character, so that series can be continued."""
+    """The domains that older reports spelled without their last character, so that series can be continued.
+
+    Columns: old_domain, new_domain and n.
+    """
     archive = Archive(spark, archive_dir)
     suffixes = archive.suffixes()
     hosts = count_by(with_hosts(archive.resolutions(months)), "host", "ref_class")

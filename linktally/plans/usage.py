@@ -10,37 +10,64 @@ from linktally.sources.archive import Archive
 
 
 def top_dois_by_month(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """Each month's hundred most resolved DOIs."""
+    """Each month's hundred most resolved DOIs.
+
+    Columns: period_start, place, doi, n, n_clients, and share of all the month's resolutions.
+    """
     return doi_usage.top_dois(Archive(spark, archive_dir).resolutions(months))
 
 
 def doi_referral_profile(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """One look-up record per DOI: total use, first and last use, reach and leading referrers."""
+    """One look-up record per DOI: total use, first and last use, reach and leading referrers.
+
+    Columns: doi, n, first_seen, last_seen, n_web (referred by a site), n_domains, and top_domains, the three
+    leading sites with their counts.
+    """
     return doi_usage.referral_profiles(Archive(spark, archive_dir).referrals(months))
 
 
 def doi_traffic_spikes(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """The days on which a DOI suddenly drew attention, and the domain behind it."""
+    """The days on which a DOI suddenly drew attention, and the domain behind it.
+
+    A spike has at least 20 requests and ten times the daily mean of the 28 days before. Columns: doi,
+    event_date, n, n_before in those days, top_domain and its count n_top.
+    """
     return doi_usage.traffic_spikes(Archive(spark, archive_dir).referrals(months), months)
 
 
 def doi_spelling_variants(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """The DOIs whose counts are split over several spellings, with their joined count."""
+    """The DOIs whose counts are split over several spellings, with their joined count.
+
+    Spellings may differ in case, outer spaces, a leading "doi:" and encoded slashes. Columns: normal_doi,
+    n_spellings, n, top_spelling and its count n_top.
+    """
     return doi_usage.spelling_variants(Archive(spark, archive_dir).resolutions(months))
 
 
 def never_resolved_dois(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """The requested DOIs that were never found, with the working DOI that was probably meant."""
+    """The requested DOIs that were never found, with the working DOI that was probably meant.
+
+    Columns: doi, n, n_clients, first_seen, last_seen, and likely_doi, which is null unless dropping trailing
+    punctuation gives a DOI that was found.
+    """
     return doi_usage.never_resolved(Archive(spark, archive_dir).resolutions(months))
 
 
 def not_found_rate_by_day(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """The daily share of requests for DOIs that do not exist, with a seven-day trend."""
+    """The daily share of requests for DOIs that do not exist, with a seven-day trend.
+
+    One row for every day of the range: event_date, n, n_not_found, rate and rate_week. A rate of no requests is
+    null.
+    """
     return trends.not_found_rates(Archive(spark, archive_dir).resolutions(months), months)
 
 
 def client_visits(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """Each client's visits, credited to the domain that began them."""
+    """Each client's visits, credited to the domain that began them.
+
+    A pause of over half an hour ends a visit. Columns: client, started_at, ended_at, n, n_dois and
+    entry_domain.
+    """
     return clients.visits(Archive(spark, archive_dir).referrals(months))
 
 
@@ -51,7 +78,11 @@ def counts_without_robots(
     output_dir: str | None = None,
     per_minute: int = clients.ROBOT_REQUESTS_PER_MINUTE,
 ) -> DataFrame:
-    """Monthly DOI counts with robot traffic set apart; the excluded client days go to the table `robot_days`."""
+    """Monthly DOI counts with robot traffic set apart; the excluded client days go to the table `robot_days`.
+
+    A client counts as a robot for the whole UTC day on which it exceeds `per_minute`. Columns: doi,
+    period_start, n_human and n_robot.
+    """
     resolutions = Archive(spark, archive_dir).resolutions(months)
     requests = materialized(resolutions.select("client", "event_time", "event_date", "doi"))
     output_dir = output_dir or new_folder(spark, "robots")

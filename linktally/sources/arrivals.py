@@ -9,12 +9,16 @@ from linktally.sources.text_files import as_log_lines
 
 # Spark would otherwise skip a late file whose modification time is a week older than the newest one's.
 _MAX_FILE_AGE = "36500d"
+# Unless the caller limits a batch's files, a long backlog is worked off in batches of this size.
+_MAX_BATCH_BYTES = 256 * 1024**3
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # Without the recursive look-up, one name with a bracket or a star makes Spark read its batch's other files twice.
     reader = spark.readStream.options(maxFileAge=_MAX_FILE_AGE, recursiveFileLookup=True)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
 
 
 def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

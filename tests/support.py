@@ -166,4 +166,4 @@ def assert_matches_sql(result: DataFrame, archive_dir: str, sql: str) -> None:
     expected = run_sql(archive_dir, sql)
     assert result.columns == expected.columns
     found, wanted = Counter(rows(result)), Counter(map(_comparable, expected.fetchall()))
-    assert found == wanted, f"unexpected {list(found - wanted)[:5]}, missing {list(wanted - found)[:5]}"
+    assert found == wanted, f"{archive_dir}: unexpected {list(found - wanted)[:5]}, missing {list(wanted - found)[:5]}"

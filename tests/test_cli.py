@@ -82,6 +82,8 @@ def test_a_later_delivery_takes_the_place_of_the_one_before(spark, tmp_path):
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     assert "Referrals per registered domain over the whole range." in capsys.readouterr().out
+    main(["queries", "domain_totals"])
+    assert "Columns: domain and n." in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(

@@ -4,6 +4,7 @@ import pytest
 
 from linktally.plans.catalog import named_queries
 from linktally.plans.sql import has_statement, statement
+from linktally.session import map_concurrently
 from tests.support import assert_matches_sql, write_archive
 
 QUERIES = named_queries()
@@ -15,11 +16,12 @@ def empty_archive(tmp_path_factory):
     return write_archive(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("archive", ["sample_archive", "odd_archive", "empty_archive"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_equals_its_statement(spark, request, name, archive):
-    archive_dir = request.getfixturevalue(archive)
-    assert_matches_sql(QUERIES[name](spark, archive_dir), archive_dir, statement(name))
+def test_query_equals_its_statement(spark, sample_archive, odd_archive, empty_archive, name):
+    def compare(archive_dir):
+        assert_matches_sql(QUERIES[name](spark, archive_dir), archive_dir, statement(name))
+
+    map_concurrently(spark, compare, [sample_archive, odd_archive, empty_archive])
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])

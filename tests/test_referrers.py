@@ -5,7 +5,7 @@ import itertools
 import random
 import re
 
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JJavaError, get_return_value
 
 from linktally.operators.parsing import with_hosts
 from tests.support import damaged, rows, table
@@ -87,7 +87,9 @@ def test_very_long_hosts_do_not_exhaust_the_stack(spark):
     assert classify(spark, [f"http://{host}"]) == {f"http://{host}": ("url", host)}
 
 
-def test_hosts_equal_those_of_the_java_url_class(spark):
+def test_hosts_equal_those_of_the_java_url_class(spark, monkeypatch):
+    # PySpark inspects every Java exception at length, and hundreds are expected here.
+    monkeypatch.setattr("py4j.java_gateway.get_return_value", get_return_value)
     url_class = spark.sparkContext._jvm.java.net.URL
 
     def java_host(referrer):
