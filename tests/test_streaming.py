@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -180,6 +181,17 @@ def test_a_day_closes_after_31_days_and_its_figure_never_changes(spark, tmp_path
     ]
 
 
+@pytest.mark.parametrize("job_class", [partial(MonthlyTopDomains, threshold=0), MonthlyDoiDomainCounts])
+def test_a_batch_that_is_computed_again_after_losing_its_cache_counts_once(
+    spark, suffixes, tmp_path, monkeypatch, job_class
+):
+    monkeypatch.setattr(type(suffixes.rules), "persist", lambda batch: batch)
+    feed = Feed(spark, tmp_path, job_class, suffixes=suffixes)
+    feed.deliver(log_line())
+    feed.deliver(log_line(), log_line())
+    assert rows(feed.deliver(log_line()).result(), "domain", "n") == [("site.test", 4)]
+
+
 def test_a_job_that_lost_its_progress_stops_instead_of_skipping_batches(spark, tmp_path):
     feed = Feed(spark, tmp_path, DailyClose)
     feed.deliver(log_line())
