@@ -68,10 +68,14 @@ class Folder:
             return json.loads(bytes(stream.readAllBytes()))
 
     def create_json(self, name: str, value: Any) -> None:
-        """Write a small JSON file that appears whole or not at all. It must not exist yet."""
+        """Write a value as a small JSON file, as `create_file` does."""
+        self.create_file(name, json.dumps(value, sort_keys=True).encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Write a small file that appears whole or not at all. It must not exist yet."""
         with self.draft() as draft:
             with closing(self._fs.create(self._at(draft))) as stream:
-                stream.write(json.dumps(value, sort_keys=True).encode())
+                stream.write(content)
             self.rename(draft, name)
 
     def new_name(self, prefix: str) -> str:
