@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from linktally.llm.arrays import portions
 from linktally.sinks.filesystem import Folder
-from linktally.sinks.scratch import new_folder
+from linktally.sinks.scratch import shared_folder
 
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
 TextSlices = Iterator[tuple[pa.RecordBatch, list[str]]]
@@ -101,7 +101,8 @@ def _supply_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder, name = Folder(spark, new_folder(spark, "code")), f"{_PACKAGE.name}.zip"
+    folder = Folder(spark, shared_folder(spark))
+    name = f"{folder.new_name(_PACKAGE.name)}.zip"
     folder.create_file(name, content.getvalue())
     spark.sparkContext.addPyFile(folder.path(name))
     _supplied_contexts.add(spark.sparkContext)
