@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linktally.operators.counts import count_by
+from linktally.sinks.scratch import checkpointed
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -23,11 +24,18 @@ _MAX_HOT_KEYS = 1_000
 _MIN_SALTS, _MAX_SALTS = 32, 4_096
 _LOOKUP_SALTS = 64
 
+ROWS_PER_SALT = 250
+
+
+def row_bytes(lookup: DataFrame) -> Column:
+    """The room that a row of the table takes in a join."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind in ("string", "binary"))
+    return sum(texts, F.lit(BYTES_PER_ROW))
+
 
 def size_in_bytes(lookup: DataFrame) -> int:
     """The room that the table takes in a join. This runs a job, so the table should be a stored one."""
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string")
-    (size,) = lookup.agg(F.sum(sum(texts, F.lit(BYTES_PER_ROW)))).first()
+    (size,) = lookup.agg(F.sum(row_bytes(lookup))).first()
     return size or 0
 
 
@@ -70,6 +78,21 @@ def join_skewed(rows: DataFrame, other: DataFrame, keys: list[str], how: str = "
     return HotKeys.of(rows, *keys).join(rows, other, keys, how)
 
 
+def join_crowded(rows: DataFrame, other: DataFrame, keys: list[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. `rows` should be a stored table.
+
+    Such a key costs the product of its sides, so even one with a tiny share of the rows can hold a job up. Every key
+    therefore gets a salt for each `rows_per_salt` of its rows, however many keys that concerns.
+    """
+    n_salts = F.ceil(F.col("n") / rows_per_salt).cast("int").alias("n_salts")
+    crowds = checkpointed(count_by(rows, *keys).where(F.col("n") > rows_per_salt).select(*keys, n_salts))
+    crowd_bytes = size_in_bytes(crowds)
+    if not crowd_bytes:
+        return rows.join(other, keys)
+    sides = (join_lookup(side, crowds, keys, "left", crowd_bytes <= MAX_BROADCAST_BYTES) for side in (rows, other))
+    return _salted_join(*sides, keys, "inner", F.xxhash64(*rows.columns), F.coalesce("n_salts", F.lit(1))).drop("n_salts")
+
+
 def _salted_join(
     rows: DataFrame, other: DataFrame, keys: list[str], how: str, spread_by: Column, n_salts: Column
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from linktally.operators.joins import BYTES_PER_ROW, HotKeys, join_lookup, join_skewed, size_in_bytes
+from linktally.operators.joins import BYTES_PER_ROW, HotKeys, join_crowded, join_lookup, join_skewed, size_in_bytes
 from linktally.session import settings
 from tests.support import plan, rows, table
 
@@ -45,6 +45,15 @@ def test_no_task_gets_the_whole_hot_key(spark, skewed, lookup, join):
     assert largest < N_ROWS / 3 / 5
 
 
+def test_every_crowded_key_is_spread_over_tasks_however_many_there_are(spark):
+    crowds = spark.range(1_500 * 60).select((F.col("id") % 1_500).alias("key"), "id")
+    with settings(spark, FIXED_TASKS):
+        joined = join_crowded(crowds, spark.range(-5, 1_500).toDF("key"), ["key"], rows_per_salt=5)
+        per_key = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
+        found = rows(per_key.agg(F.count("*"), F.count_distinct("task") > 2))
+    assert found == [(key, 60, True) for key in range(1_500)]
+
+
 def test_only_a_lookup_measured_as_small_is_broadcast(skewed, lookup):
     assert "Broadcast" in plan(join_lookup(skewed, lookup, ["key"], "left", is_small=True))
     assert "Broadcast" not in plan(join_lookup(skewed, lookup, ["key"], "left", is_small=False))
