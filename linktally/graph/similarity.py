@@ -3,10 +3,11 @@
 Three reductions keep it from pairing the many sites that share a popular DOI; none loses a pair.
 
 * Sites with identical sets are searched as one.
-* DOIs are ordered from rare to popular. Two similar sets must share a DOI early in that order, so
-  only the rare end of each set is joined (Bayardo, Ma and Srikant 2007).
-* A candidate is verified only if the DOIs that follow could still make up the overlap it needs
-  (Xiao, Wang, Lin and Yu 2008).
+* DOIs are ordered from rare to popular. Two similar sets must share several DOIs early in that order,
+  so only the rare end of each set is joined (Bayardo, Ma and Srikant 2007).
+* Sets are joined on pairs of DOIs, which far fewer share by chance than single ones. DOIs are hashed
+  into g groups; of the first g + 1 common DOIs, two lie in one group, so only pairs within a group
+  are needed, about as many as the set has DOIs (Wang, Xiao, Qin, Wang, Zhang and Ishikawa 2016).
 """
 
 from dataclasses import dataclass
@@ -16,13 +17,11 @@ from pyspark.sql import functions as F
 
 from linktally.graph.components import connected_components
 from linktally.operators.counts import count_by
-from linktally.operators.joins import HotKeys, join_skewed
+from linktally.operators.joins import HotKeys, join_crowded, join_skewed
 from linktally.sinks.scratch import checkpointed
 
 # Equally popular DOIs are spread over this many tiers of the order.
 _TIERS_PER_POPULARITY = 512
-# From this many sites under one join key on, their pairs are spread over many tasks.
-_MIN_CROWD = 500
 # Bounds are loosened by this factor, so that floating-point error cannot exclude a pair.
 _SLACK = 1 - 1e-9
 
@@ -61,11 +60,11 @@ def similar_pairs(links: DataFrame, likeness: Likeness = MIRROR_LIKENESS) -> Dat
     identical = copied_sets.select("twin", "twin", "size", "size", "size").toDF(*_PAIR, "n_shared")
     set_pairs = _similar_sets(links, sites, likeness).unionByName(identical)
 
-    holders, farms = sites.select("twin", "domain"), HotKeys.of(sites, "twin", min_rows=_MIN_CROWD)
+    holders = sites.select("twin", "domain")
+    with_small_sites = join_crowded(holders.toDF("small", "small_site"), set_pairs, ["small"])
     small_comes_first = F.col("small_site") < F.col("large_site")
     return (
-        farms.join(holders.toDF("small", "small_site"), set_pairs, ["small"])
-        .transform(farms.join, holders.toDF("large", "large_site"), ["large"])
+        join_crowded(holders.toDF("large", "large_site"), with_small_sites, ["large"])
         .where((F.col("small") != F.col("large")) | small_comes_first)
         .select(
             F.least("small_site", "large_site").alias("domain_a"),
@@ -132,39 +131,52 @@ def _shared_links(links: DataFrame) -> DataFrame:
 
 
 def _with_positions(dois: DataFrame) -> DataFrame:
-    """Add from_here, the number of the set's DOIs in this tier and later ones, and after, that in later ones.
+    """Add from_here, the number of the set's DOIs in this tier and later ones.
 
     Sets are ordered by tiers rather than DOI by DOI, so no task sorts a large site's whole set.
     """
     from_here = F.sum("n").over(Window.partitionBy("domain").orderBy(F.desc("tier")))
-    positions = count_by(dois, "domain", "tier").select(
-        "domain", "tier", from_here.alias("from_here"), (from_here - F.col("n")).alias("after")
-    )
+    positions = count_by(dois, "domain", "tier").select("domain", "tier", from_here.alias("from_here"))
     return dois.join(positions, ["domain", "tier"])
 
 
-def _candidates(dois: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of sets of comparable size that share a DOI at their rare ends and could still overlap enough."""
-    smallest_partner, own_band = likeness.smallest_partner("size"), F.floor(F.log2("size"))
-    rare_ends = checkpointed(dois.where(F.col("from_here") >= smallest_partner))
+def _signatures(dois: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each set's hashed pairs of DOIs, for every size_band in which a smaller partner could lie.
+
+    A signature's reach is the largest overlap for which it could be among the first common DOIs. In a band where one
+    common DOI may be enough, there are no groups and each DOI is its own signature.
+    """
+    smallest_partner = likeness.smallest_partner("size")
+    bands = F.explode(F.sequence(_size_band(smallest_partner), _size_band("size")))
+    n_groups, reach = F.col("n_groups"), F.col("from_here") + F.col("n_groups")
+    groups = (
+        dois.withColumns({"size_band": bands, "hash": F.xxhash64("doi", F.lit("signature"))})
+        .withColumn("least_size", F.pow(2, "size_band"))
+        .withColumn("n_groups", F.floor(F.ceil(likeness.needed_overlap("least_size", "least_size")) / 2))
+        .where(reach >= smallest_partner)
+        .groupBy("domain", "size", "size_band", "n_groups", F.coalesce(F.pmod("hash", F.nullifzero(n_groups)), "hash"))
+        .agg(F.sort_array(F.collect_list(F.struct("hash", reach.alias("reach")))).alias("members"))
+    )
+    partners = F.slice("members", F.col("index") + F.when(n_groups > 0, 2).otherwise(1), F.size("members"))
+    pairs = groups.select("*", F.posexplode("members").alias("index", "one")).withColumn("other", F.explode(partners))
+    signature = F.xxhash64("size_band", "one.hash", "other.hash").alias("signature")
+    return pairs.select("domain", "size", "size_band", signature, F.least("one.reach", "other.reach").alias("reach"))
+
 
-    def rare_end(role: str, least_overlap: Column, size_band: Column) -> DataFrame:
-        figures = (F.col(name).alias(f"{role}_{name}") for name in ("size", "from_here", "after"))
-        early = rare_ends.where(F.col("from_here") >= least_overlap)
-        return early.select("doi", size_band.alias("size_band"), F.col("domain").alias(role), *figures)
+def _size_band(size: Column | str) -> Column:
+    return F.floor(F.log2(size))
 
-    as_small = rare_end("small", likeness.needed_overlap("size", "size"), own_band)
-    as_large = rare_end("large", smallest_partner, F.explode(F.sequence(F.floor(F.log2(smallest_partner)), own_band)))
 
+def _candidates(dois: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs of sets of comparable size that share a signature early enough to overlap as they must."""
+    signatures = checkpointed(_signatures(dois, likeness))
+    is_own_band = F.col("size_band") == _size_band("size")
+    of_smaller = signatures.where(is_own_band & (F.col("reach") >= likeness.needed_overlap("size", "size")))
+    as_small, as_large = (
+        rows.select("signature", "domain", "size", "reach").toDF("signature", role, f"{role}_size", f"{role}_reach")
+        for role, rows in (("small", of_smaller), ("large", signatures))
+    )
     growth = F.col("large_size") - F.col("small_size")
     is_in_order = (growth > 0) | ((growth == 0) & (F.col("small") < F.col("large")))
-    needed = likeness.needed_overlap("small_size", "large_size")
-    reachable = F.count("*") + F.min(F.least("small_after", "large_after"))
-    return (
-        HotKeys.of(as_large, "doi", "size_band", min_rows=_MIN_CROWD)
-        .join(as_large, as_small, ["doi", "size_band"])
-        .where(is_in_order & (F.least("small_from_here", "large_from_here") >= needed))
-        .groupBy(*_PAIR)
-        .agg(reachable.alias("reachable"))
-        .where(F.col("reachable") >= needed)
-    )
+    can_overlap = F.least("small_size", "small_reach", "large_reach") >= likeness.needed_overlap(*_PAIR[2:])
+    return join_crowded(as_large, as_small, ["signature"]).where(is_in_order & can_overlap).select(*_PAIR).distinct()
