@@ -7,11 +7,8 @@ from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 class Folder:
     """A folder on any file system that Hadoop can reach. Names are relative to it."""
@@ -38,16 +35,21 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def matches(self, pattern: str) -> list[str]:
+    def matches(self, pattern: str, only_files: bool = False) -> list[str]:
         """The entries that a Hadoop glob such as `*/part-*` matches, in name order."""
         depth = pattern.count("/") + 1
-        paths = (status.getPath().toString() for status in self._fs.globStatus(self._at(pattern)) or [])
+        statuses = self._fs.globStatus(self._at(pattern)) or []
+        paths = (status.getPath().toString() for status in statuses if not only_files or status.isFile())
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def modified_at(self, name: str) -> datetime:
         """When the entry was last written, in UTC."""
         return datetime.fromtimestamp(self._fs.getFileStatus(self._at(name)).getModificationTime() / 1000, UTC)
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def rename(self, source: str, target: str) -> None:
         """Give an entry a name that is not in use yet."""
         destination = self._at(target)
@@ -85,11 +87,12 @@ class Folder:
         return name
 
     def discard(self, name: str) -> None:
-        """Remove what was written under a `new_name` of this very object. Nothing else can be removed."""
-        if name not in self._own_names:
+        """Remove what was written at or below a `new_name` of this very object. Nothing else can be removed."""
+        top, *below = name.split("/")
+        if top not in self._own_names or ".." in below:
             raise PermissionError(f"{self.path(name)} was not made by this run")
         self._fs.delete(self._at(name), True)
-        self._own_names.remove(name)
+        self._own_names.discard(name)
 
     @contextmanager
     def draft(self) -> Iterator[str]:
@@ -100,29 +103,25 @@ class Folder:
         finally:
             self.discard(name)
 
+    def can_join_files(self) -> bool:
+        """Whether the file system itself joins files end to end, as HDFS does by relinking their blocks."""
+        return self._fs.hasPathCapability(self._at(""), "fs.capability.paths.concat")
+
     def join_files(self, draft: str, target: str) -> None:
         """Turn the part files in a draft folder, in the order of their numbers, into the file `target`.
 
-        HDFS does this by relinking blocks. Elsewhere the bytes are streamed through a small buffer.
+        No bytes are copied here, so more than one part needs a file system that `can_join_files`.
         """
         # Part numbers are padded to five digits only, so a longer name comes later.
-        first, *rest = [f"{draft}/{name}" for name in sorted(self.names(draft), key=len)]
-        if rest:
-            sources = self._gateway.new_array(self._hadoop_path, len(rest))
-            sources[:] = [self._at(part) for part in rest]
-            try:
-                self._fs.concat(self._at(first), sources)
-            except UnsupportedOperationException:
-                first = self._copy_into(f"{draft}/joined", [first, *rest])
-        self.rename(first, target)
-
-    def _copy_into(self, target: str, parts: list[str]) -> str:
-        copy_bytes = self._gateway.jvm.org.apache.hadoop.io.IOUtils.copyBytes
-        with closing(self._fs.create(self._at(target))) as output:
-            for part in parts:
-                with closing(self._fs.open(self._at(part))) as source:
-                    copy_bytes(source, output, _COPY_BUFFER_BYTES)
-        return target
+        names = [f"{draft}/{name}" for name in sorted(self.names(draft), key=len)]
+        parts = [name for name in names if self.size(name)]
+        joined = parts[0] if len(parts) == 1 else f"{draft}/joined"
+        self._fs.createNewFile(self._at(joined))
+        if len(parts) > 1:
+            sources = self._gateway.new_array(self._hadoop_path, len(parts))
+            sources[:] = [self._at(part) for part in parts]
+            self._fs.concat(self._at(joined), sources)
+        self.rename(joined, target)
 
     def _at(self, name: str) -> Any:
         return self._hadoop_path(self.path(name))

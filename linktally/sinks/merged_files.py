@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linktally.session import map_concurrently
 from linktally.sinks.filesystem import Folder
@@ -16,8 +17,8 @@ def merged_name(folder: str) -> str:
 def merge_folders(spark: SparkSession, output_dir: str, folders: Sequence[str]) -> list[str]:
     """Write `<folder>.txt` beside each folder, with its lines in byte order, and return the paths.
 
-    The sort is distributed: each task writes one range of lines, and the ranges are then joined end
-    to end. A merged file appears whole or not at all, and an existing one is never replaced.
+    The sort is distributed over ranges of lines. The file system joins the ranges if it can; otherwise one executor
+    writes them out in turn. A merged file appears whole or not at all, and an existing one is never replaced.
     """
     output = Folder(spark, output_dir)
     taken = [output.path(merged_name(folder)) for folder in folders if output.exists(merged_name(folder))]
@@ -25,9 +26,17 @@ def merge_folders(spark: SparkSession, output_dir: str, folders: Sequence[str])
         raise FileExistsError(f"merged files exist already: {', '.join(taken)}")
 
     def merge(folder: str) -> str:
+        ordered = spark.read.text(output.path(folder)).orderBy("value")
         with output.draft() as ranges:
-            spark.read.text(output.path(folder)).orderBy("value").write.text(output.path(ranges), compression="none")
+            lines = ordered if output.can_join_files() else _in_one_task(ordered)
+            lines.write.option("maxRecordsPerFile", 0).text(output.path(ranges), compression="none")
             output.join_files(ranges, merged_name(folder))
         return output.path(merged_name(folder))
 
     return map_concurrently(spark, merge, folders)
+
+
+def _in_one_task(ordered: DataFrame) -> DataFrame:
+    """Spark may hand a task its partitions in any order, so the sorted lines are numbered to keep theirs."""
+    numbered = ordered.withColumn("place", F.monotonically_increasing_id())
+    return numbered.repartition(1).sortWithinPartitions("place").drop("place")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from linktally.session import settings
+from linktally.sinks.filesystem import Folder
 from linktally.sinks.merged_files import merge_folders
 from linktally.sources.text_files import read_numbered_lines
 from tests.support import rows, write_text_files
@@ -14,7 +15,20 @@ LINES = [f'["{mark}{index}",{index}]' for index in range(2_000) for mark in ("",
 IN_BYTE_ORDER = sorted(LINES, key=str.encode)
 
 
-def test_many_sorted_ranges_become_one_file_in_byte_order(spark, tmp_path):
+@pytest.fixture(params=[False, True])
+def joins_files(spark, request):
+    """Hadoop's local file system can join files once it keeps no checksums."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    unchecked = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    for name, value in unchecked.items() if request.param else ():
+        hadoop.set(name, value)
+    yield request.param
+    for name in unchecked:
+        hadoop.unset(name)
+
+
+def test_many_sorted_ranges_become_one_file_in_byte_order(spark, tmp_path, joins_files):
+    assert Folder(spark, str(tmp_path)).can_join_files() == joins_files
     shuffled = random.Random(6).sample(LINES, len(LINES))
     parts = {f"part-{part}": shuffled[part::3] for part in range(3)}
     write_text_files(tmp_path / "report", {**parts, "_SUCCESS": ["marker"], ".note.crc": ["checksum"]})
