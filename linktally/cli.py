@@ -20,6 +20,7 @@ from linktally.plans.catalog import named_queries
 from linktally.reports import PERIOD_TASKS, TASKS, reports_for
 from linktally.session import build_session
 from linktally.sinks.report_folders import FORMATS, ReportFolders
+from linktally.sinks.snapshot_table import superseded_folders
 from linktally.sources.archive import Archive
 from linktally.sources.arrivals import arriving_lines, arriving_log_files
 from linktally.sources.text_files import read_rule_file
@@ -148,6 +149,12 @@ def _follow(options: argparse.Namespace) -> None:
         job.result().write.parquet(options.export)
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    """List the folders that a stored table no longer uses, one per line, so that you can remove them."""
+    for folder in superseded_folders(build_session(), options.table):
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("linktally", description="Referral analytics for a DOI resolver's access logs.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -166,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     command("queries", _list_queries).add_argument("name", nargs="?", choices=named_queries(), metavar="NAME")
     _add_query_options(command("query", _query, "--archive", "--output-dir"))
     _add_follow_options(command("follow", _follow, "--input-dir", "--output-dir"))
+    command("superseded", _superseded, "--table")
     return parser
 
 

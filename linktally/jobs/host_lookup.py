@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linktally.operators.counts import merged_sightings
-from linktally.operators.suffixes import HOST_KEY
+from linktally.operators.suffixes import HOST_KEY, SuffixList
 from linktally.sinks.snapshot_table import SnapshotTable
 
 _SCHEMA = (
@@ -15,8 +15,9 @@ _SCHEMA = (
 class HostLookup:
     """The table at `path`: per host its first and last sighting, its count and what the latest merge did to it."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, suffixes: SuffixList) -> None:
         self.table = SnapshotTable(spark, path, _SCHEMA)
+        self.table.pin(**suffixes.identity)
 
     def merge(self, seen: DataFrame, run_name: str) -> None:
         """Add a run's host sightings, unless a run of that name is merged already. Nothing is deleted."""

@@ -13,7 +13,7 @@ from linktally.operators.suffixes import SuffixList
 from linktally.sinks.snapshot_table import SnapshotTable
 
 _SCHEMA = "doi STRING, domain STRING, period_start DATE, n BIGINT, first_round INT, last_round INT"
-_COMBINE = {"n": F.sum, "first_round": F.min, "last_round": F.max}
+_COMBINE = {"n": "sum", "first_round": "min", "last_round": "max"}
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ class IncrementalCounts:
 
     def __init__(self, spark: SparkSession, path: str, months: MonthRange, suffixes: SuffixList) -> None:
         self.table = SnapshotTable(spark, path, _SCHEMA, "period_start")
-        self.table.pin("months", str(months))
+        self.table.pin(months=str(months), **suffixes.identity)
         self._months = months
         self._suffixes = suffixes
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linktally.months import MonthRange
+from linktally.operators.suffixes import SuffixList
 from linktally.sinks.filesystem import Folder
 from linktally.sinks.snapshot_table import SnapshotTable
 
@@ -19,13 +20,15 @@ def open_resolution_table(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, RESOLUTION_SCHEMA, "event_date")
 
 
-def store_resolutions(referrals: DataFrame, months: MonthRange, path: str) -> DataFrame:
+def store_resolutions(resolutions: DataFrame, suffixes: SuffixList, months: MonthRange, path: str) -> DataFrame:
     """Replace the table's rows for `months` by that range's referrals, and return the whole table.
 
     Other months stay as they are. A month of the range that has no referrals any more is emptied.
+    A table that was built with another suffix list is refused.
     """
-    table = open_resolution_table(referrals.sparkSession, path)
-    table.replace(months.stamps(), referrals)
+    table = open_resolution_table(resolutions.sparkSession, path)
+    table.pin(**suffixes.identity)
+    table.replace(months.stamps(), suffixes.with_sites(resolutions))
     return table.read()
 
 

@@ -25,7 +25,7 @@ class CorrectableCounts:
 
     def __init__(self, spark: SparkSession, path: str, months: MonthRange, suffixes: SuffixList) -> None:
         self.table = SnapshotTable(spark, path, _SCHEMA, "period_start")
-        self.table.pin("months", str(months))
+        self.table.pin(months=str(months), **suffixes.identity)
         self._months = months
         self._suffixes = suffixes
 

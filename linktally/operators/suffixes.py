@@ -69,6 +69,12 @@ class SuffixList:
         is_small = (size or 0) <= max_broadcast_bytes
         return cls(rules.coalesce(1) if is_small else rules, depth or 1, is_small, clip_unknown)
 
+    @cached_property
+    def identity(self) -> dict[str, object]:
+        """What decides a host's domain, for stored tables to pin. Comments, order and repeats do not change it."""
+        (digest,) = self.rules.distinct().agg(F.hex(F.bit_xor(F.xxhash64("rule", "is_exception")))).first()
+        return {"suffix_list": digest, "clip_unknown": self.clip_unknown}
+
     def with_sites(self, resolutions: DataFrame) -> DataFrame:
         """Turn resolutions into referrals by adding host, ref_class and the `SITE_COLUMNS`."""
         return self.split(with_hosts(resolutions))

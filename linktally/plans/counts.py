@@ -231,7 +231,8 @@ def reports_from_resolution_table(
     """
     output_dir = output_dir or new_folder(spark, "reports")
     table_path = f"{output_dir}/resolutions"
-    store_resolutions(Archive(spark, archive_dir).referrals(months), months, table_path)
+    archive = Archive(spark, archive_dir)
+    store_resolutions(archive.resolutions(months), archive.suffixes(), months, table_path)
     reports, folders = reports_for(TASKS, period), ReportFolders(spark, output_dir)
     publish_from_table(open_resolution_table(spark, table_path), months, reports, folders)
     return folders.lines(reports)

@@ -81,8 +81,8 @@ def resolution_table(
     One row per resolution: line_id, event_time, event_date, client, doi, status, and the referrer's columns as
     in `split_hosts`. Running it again on the same `output_dir` replaces only the months of the range.
     """
-    referrals = Archive(spark, archive_dir).referrals(months)
-    return store_resolutions(referrals, months, output_dir or new_folder(spark, "resolutions"))
+    archive, path = Archive(spark, archive_dir), output_dir or new_folder(spark, "resolutions")
+    return store_resolutions(archive.resolutions(months), archive.suffixes(), months, path)
 
 
 def quarantine_bad_lines(

@@ -61,9 +61,11 @@ def upsert_domain_lookup(
     Columns: full_domain, domain, domain_name, first_seen, last_seen, n, and the action of the latest merge
     (insert, update or keep).
     """
-    lookup = HostLookup(spark, output_dir or new_folder(spark, "hosts"))
+    archive = Archive(spark, archive_dir)
+    suffixes = archive.suffixes()
+    lookup = HostLookup(spark, output_dir or new_folder(spark, "hosts"), suffixes)
     is_later = (F.col("event_date") >= F.lit(new_from).cast("date")).alias("is_later")
-    seen = checkpointed(Archive(spark, archive_dir).host_sightings(months, is_later))
+    seen = checkpointed(suffixes.host_sightings(archive.resolutions(months), is_later))
     lookup.merge(seen.where(~F.col("is_later")), f"before {new_from}")
     lookup.merge(seen.where("is_later"), f"from {new_from}")
     return lookup.table.read()

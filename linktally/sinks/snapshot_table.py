@@ -5,22 +5,29 @@ visible together, which overwriting Parquet partitions in place cannot promise.
 rows to a new folder and then adds one small JSON file to `_commits`, which names the folders now in
 force for each month and holds the job's own progress notes. A stop before that file appears leaves
 the table as it was. There is one writer at a time.
+
+An append or upsert writes only its own rows. Folders of like size are merged as they pile up, so a row is
+rewritten, and a month has folders, only in proportion to the logarithm of the month's size.
 """
 
 import logging
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
-from contextlib import nullcontext
+from functools import cache, reduce
+from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linktally.operators.joins import MAX_BROADCAST_BYTES, row_bytes
 from linktally.sinks.filesystem import Folder
-from linktally.sinks.scratch import cached
 
 # A reader's rows stay readable for at least this many further commits.
 KEPT_VERSIONS = 20
+# The fewest folders that are worth merging.
+MERGED_AT_ONCE = 8
 
 _COMMITS = "_commits"
 _MONTH = "event_month"
@@ -45,10 +52,11 @@ class SnapshotTable:
         self._schema = StructType.fromDDL(schema)
         self._date_column = date_column
         self._kept_versions = kept_versions
-        self._last_use_of_own_changes: dict[str, int] = {}
-        self._version = max((int(name.removesuffix(".json")) for name in self._folder.names(_COMMITS)), default=0)
-        commit = self._folder.read_json(_commit_name(self._version)) if self._version else {}
+        self._size_of = cache(self._folder.size)
+        self._last_use_of_own_folders: dict[str, int] = {}
+        self._version, commit = _latest_commit(self._folder)
         self._folders: dict[str, list[str]] = commit.get("folders", {})
+        self._combine: dict[str, str] = commit.get("combine", {})
         self.notes: dict[str, Any] = commit.get("notes", {})
 
     @property
@@ -62,18 +70,26 @@ class SnapshotTable:
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The rows as they stand now, of the given months only if any are given."""
-        months = self._folders if months is None else months
-        paths = [self._folder.path(name) for month in months for name in self._folders.get(month, [])]
-        if not paths:
-            return self._spark.range(0).to(self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with the same dates as these, of which there are no more than the calendar has."""
-        month_by_day = dict(rows.select(F.col(self._date_column).cast("string"), self.month()).distinct().collect())
-        of_their_months = self.read(set(month_by_day.values()))
-        days = ", ".join(f"DATE '{day}'" for day in month_by_day)
-        return of_their_months.where(f"{self._date_column} IN ({days})") if days else of_their_months
+        return self._read(self._folders if months is None else months, lambda rows: rows)
+
+    def read_around(self, rows: DataFrame, keys: list[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+        """The stored rows with the dates and keys of these rows, and perhaps others of the same dates.
+
+        Late lines touch many days thinly. The keys of the thinnest days, as many as may be broadcast, narrow the
+        stored rows before any shuffle. Only the days of which `rows` holds much itself are returned whole.
+        """
+        day, size = F.col(self._date_column).cast("string").alias("day"), F.sum(row_bytes(rows.select(*keys)))
+        one_row_per_day = rows.groupBy(day, self.month().alias("month")).agg(size.alias("bytes")).collect()
+        days = sorted(one_row_per_day, key=lambda row: row.bytes)
+        n_thin = sum(total <= max_broadcast_bytes for total in accumulate(row.bytes for row in days))
+        is_thin, is_thick = self._is_on(days[:n_thin]), self._is_on(days[n_thin:])
+        thin_keys = F.broadcast(rows.where(is_thin).select(*keys))
+
+        def narrowed(stored: DataFrame) -> DataFrame:
+            return stored.where(is_thin).join(thin_keys, keys, "left_semi").select(*self.columns)
+
+        thin = self._read({row.month for row in days[:n_thin]}, narrowed)
+        return thin.union(self._read({row.month for row in days[n_thin:]}, lambda stored: stored.where(is_thick)))
 
     def month(self) -> Column:
         """The name of the month that a row falls in."""
@@ -83,14 +99,13 @@ class SnapshotTable:
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """The months of the table that these rows fall in."""
-        if self._date_column is None:
-            return [_UNDIVIDED]
         return [month for (month,) in rows.select(self.month()).distinct().collect()]
 
-    def pin(self, name: str, value: Any) -> None:
-        """Note, with the next change, a setting that the rows depend on; refuse it if they were built with another."""
-        if self.notes.setdefault(name, value) != value:
-            raise ValueError(f"{self._folder.path('')} was built with {name} {self.notes[name]}, not {value}")
+    def pin(self, **settings: Any) -> None:
+        """Note, with the next change, settings that the rows depend on; refuse any that they were not built with."""
+        for name, value in settings.items():
+            if self.notes.setdefault(name, value) != value:
+                raise ValueError(f"{self._folder.path('')} was built with {name} {self.notes[name]}, not {value}")
 
     def note(self, **notes: Any) -> None:
         """Record progress without changing any rows."""
@@ -98,7 +113,17 @@ class SnapshotTable:
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows."""
-        self.replace([], rows, **notes)
+        self._swap([], rows, notes)
+        self._merge([name for names in self._folders.values() for name in self._due_for_merging(names)])
+
+    def upsert(self, rows: DataFrame, combine: Mapping[str, str], **notes: Any) -> None:
+        """Merge rows with distinct keys in. They are stored as they are; reading gives one row per key.
+
+        `combine` names the aggregate that joins a stored and a new value of a column: sum, min or max.
+        All other columns form the key.
+        """
+        self._combine = dict(combine)
+        self.append(rows, **notes)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Replace all rows."""
@@ -106,63 +131,102 @@ class SnapshotTable:
 
     def replace(self, months: Iterable[str], rows: DataFrame, **notes: Any) -> None:
         """Drop the rows of `months` and add `rows`, in one step. Other months' files are not touched."""
-        change = self._folder.new_name(f"change-{self._version + 1:010d}")
+        self._swap([name for month in months for name in self._folders.get(month, [])], rows, notes)
+
+    def compact(self) -> None:
+        """Rewrite each month that is spread over several folders."""
+        self._merge([name for names in self._folders.values() if len(names) > 1 for name in names])
+
+    def _read(self, months: Iterable[str], narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Only a month in several folders can hold a key twice, so the others need no shuffle."""
+        whole, scattered = [], []
+        for names in (self._folders.get(month, []) for month in months):
+            (scattered if self._combine and len(names) > 1 else whole).extend(names)
+        parts = [narrowed(self._scan(whole))] if whole else []
+        if scattered:
+            parts.append(self._folded(narrowed(self._scan(scattered))))
+        return reduce(DataFrame.union, parts) if parts else self._spark.range(0).to(self._schema).limit(0)
+
+    def _scan(self, names: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*map(self._folder.path, names))
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        if not self._combine:
+            return rows
+        key = [name for name in self.columns if name not in self._combine]
+        values = (F.call_function(aggregate, name).alias(name) for name, aggregate in self._combine.items())
+        return rows.groupBy(*key).agg(*values).select(*self.columns)
+
+    def _is_on(self, days: list[Row]) -> Column:
+        listed = ", ".join(f"DATE '{row.day}'" for row in days)
+        return F.expr(f"{self._date_column} IN ({listed})") if days else F.lit(False)
+
+    def _due_for_merging(self, names: list[str]) -> list[str]:
+        """A month's folders from the oldest one on that the later ones together rival, if they are enough."""
+        for first in range(len(names) - MERGED_AT_ONCE + 1):
+            if self._size_of(names[first]) <= sum(map(self._size_of, names[first + 1 :])):
+                return names[first:]
+        return []
+
+    def _merge(self, names: list[str]) -> None:
+        if names:
+            self._swap(names, self._folded(self._scan(names)), {})
+
+    def _swap(self, old_folders: list[str], rows: DataFrame, notes: dict[str, Any]) -> None:
+        change = self._folder.new_name(_change_prefix(self._version + 1))
         rows = rows.select(*self.columns).to(self._schema).withColumn(_MONTH, self.month())
         if self._date_column is not None:
-            # Gives files of even size: small months share a task, and a large one is split over many.
-            rows = rows.hint("rebalance", _MONTH)
+            # Small months share a task and a large one is split over many. Sorted days let a reader skip the others.
+            rows = rows.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, self._date_column)
         rows.write.partitionBy(_MONTH).parquet(self._folder.path(change))
 
-        dropped = set(months)
-        folders = {month: list(names) for month, names in self._folders.items() if month not in dropped}
+        dropped = set(old_folders)
+        folders = {month: [name for name in names if name not in dropped] for month, names in self._folders.items()}
         for name in self._folder.names(change):
             folders.setdefault(name.removeprefix(f"{_MONTH}="), []).append(f"{change}/{name}")
-        self._last_use_of_own_changes[change] = self._version
-        self._commit(folders, notes)
-
-    def upsert(self, rows: DataFrame, combine: Mapping[str, Callable[[str], Column]], **notes: Any) -> None:
-        """Merge rows with distinct keys in, rewriting only the months they touch.
-
-        `combine` names the aggregate that joins a stored and a new value of a column, such as `F.sum`;
-        all other columns form the key.
-        """
-        if self.is_empty():
-            self.append(rows, **notes)
-            return
-        key = [name for name in self.columns if name not in combine]
-        values = [join(name).alias(name) for name, join in combine.items()]
-        with nullcontext(rows) if self._date_column is None else cached(rows) as changes:
-            months = self.months_of(changes)
-            self.replace(months, self.read(months).unionByName(changes).groupBy(*key).agg(*values), **notes)
-
-    def compact(self) -> None:
-        """Rewrite each month that appends have spread over several folders."""
-        months = [month for month, names in self._folders.items() if len(names) > 1]
-        if months:
-            self.replace(months, self.read(months))
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses. Those of earlier runs are left for their owner to remove."""
-        in_force = {name for names in self._folders.values() for name in names}
-        return [self._folder.path(name) for name in self._folder.matches(f"*/{_MONTH}=*") if name not in in_force]
+            self._last_use_of_own_folders[f"{change}/{name}"] = self._version
+        self._commit({month: names for month, names in folders.items() if names}, notes)
 
     def _commit(self, folders: dict[str, list[str]], new_notes: dict[str, Any]) -> None:
-        notes = self.notes | new_notes
-        self._folder.create_json(_commit_name(self._version + 1), {"folders": folders, "notes": notes})
+        notes, name = self.notes | new_notes, _commit_name(self._version + 1)
+        self._folder.create_json(name, {"folders": folders, "combine": self._combine, "notes": notes})
         self._version, self._folders, self.notes = self._version + 1, folders, notes
-        logger.info("committed %s", self._folder.path(_commit_name(self._version)))
-        self._discard_expired_changes()
+        logger.info("committed %s", self._folder.path(name))
+        self._discard_expired_folders()
 
-    def _discard_expired_changes(self) -> None:
+    def _discard_expired_folders(self) -> None:
         """Remove what this writer wrote and has long replaced, or a stream would fill the disk with old versions."""
-        in_force = {name.partition("/")[0] for names in self._folders.values() for name in names}
-        for change, last_use in list(self._last_use_of_own_changes.items()):
-            if change in in_force:
-                self._last_use_of_own_changes[change] = self._version
+        in_force = {name for names in self._folders.values() for name in names}
+        for name, last_use in list(self._last_use_of_own_folders.items()):
+            if name in in_force:
+                self._last_use_of_own_folders[name] = self._version
             elif self._version - last_use > self._kept_versions:
-                self._folder.discard(change)
-                del self._last_use_of_own_changes[change]
+                change = name.partition("/")[0]
+                self._folder.discard(name if len(self._folder.names(change)) > 1 else change)
+                del self._last_use_of_own_folders[name]
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that the table at `path` no longer uses, for its owner to remove. None is still being written."""
+    folder = Folder(spark, path)
+    version, commit = _latest_commit(folder)
+    in_force = {name for names in commit.get("folders", {}).values() for name in names}
+    written = (name for name in folder.matches(f"change-*/{_MONTH}=*") if name < _change_prefix(version + 1))
+    return [folder.path(name) for name in written if name not in in_force]
+
+
+def _latest_commit(folder: Folder) -> tuple[int, dict[str, Any]]:
+    """Commits are numbered without gaps, so the last is found by bisection, without listing them."""
+    beyond = 1
+    while folder.exists(_commit_name(beyond)):
+        beyond *= 2
+    version = bisect_left(range(1, beyond), True, key=lambda number: not folder.exists(_commit_name(number)))
+    return version, folder.read_json(_commit_name(version)) if version else {}
 
 
 def _commit_name(version: int) -> str:
     return f"{_COMMITS}/{version:010d}.json"
+
+
+def _change_prefix(version: int) -> str:
+    return f"change-{version:010d}"

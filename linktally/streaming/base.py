@@ -18,14 +18,16 @@ class LogStream(ABC):
 
     After a stop, Spark hands over the unfinished batch again. `store` must therefore either be
     harmless to repeat, or record the batch's number with its change and ask `lacks_batch` first.
+    The tables refuse a later start with other `months` or other `pinned` settings.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, months: MonthRange) -> None:
+    def __init__(self, spark: SparkSession, folder: str, months: MonthRange, **pinned: Any) -> None:
         self.spark = spark
         self.folder = folder
         self.months = months
+        self._pinned = pinned
         self._tables: list[SnapshotTable] = []
 
     @abstractmethod
@@ -59,12 +61,12 @@ class LogStream(ABC):
     def open_table(self, name: str, schema: str, date_column: str | None = None) -> SnapshotTable:
         """One of the job's tables."""
         table = SnapshotTable(self.spark, f"{self.folder}/{name}", schema, date_column)
-        table.pin("months", str(self.months))
+        table.pin(months=str(self.months), **self._pinned)
         self._tables.append(table)
         return table
 
     def compact(self) -> None:
-        """Join the many small files that batches have appended. The job must not be running."""
+        """Leave each month in one folder; a running job only keeps them few. The job must not be running."""
         for table in self._tables:
             table.compact()
 

@@ -29,7 +29,7 @@ class DailyClose(LogStream):
     def __init__(
         self, spark: SparkSession, folder: str, months: MonthRange, settling_days: int = SETTLING_DAYS
     ) -> None:
-        super().__init__(spark, folder, months)
+        super().__init__(spark, folder, months, settling_days=settling_days)
         self.settling_days = settling_days
         self.ledger = self.open_table("ledger", _COUNT_SCHEMA)
         self.published = self.open_table("published", _COUNT_SCHEMA)
@@ -65,7 +65,7 @@ class DailyClose(LogStream):
             append_once(self.corrections, arrived.where(_is_before(first_open)), batch_id)
         on_time = count_by(arrived.where(~_is_before(first_open)), "event_date")
         first_open = max(first_open, latest - timedelta(self.settling_days))
-        self.ledger.upsert(on_time, {"n": F.sum}, batch_id=batch_id, first_open_day=str(first_open))
+        self.ledger.upsert(on_time, {"n": "sum"}, batch_id=batch_id, first_open_day=str(first_open))
 
     def _publish(self) -> None:
         start, end = _first_open_day(self.published), _first_open_day(self.ledger)

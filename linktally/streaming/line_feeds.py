@@ -22,7 +22,7 @@ class ResolutionFeed(LogStream):
     """Appends each resolution to the typed table, and each unreadable line to a quarantine table."""
 
     def __init__(self, spark: SparkSession, folder: str, months: MonthRange, suffixes: SuffixList) -> None:
-        super().__init__(spark, folder, months)
+        super().__init__(spark, folder, months, **suffixes.identity)
         self.suffixes = suffixes
         self.resolutions = self.open_table("resolutions", RESOLUTION_SCHEMA, "event_date")
         self.quarantine = self.open_table("quarantine", REJECT_SCHEMA)
@@ -43,7 +43,8 @@ class ResolutionFeed(LogStream):
 class DistinctRequests(LogStream):
     """Appends each request once, however often and however late its line is delivered again.
 
-    Equal lines have equal dates, so a batch is compared only with the stored requests of its own days.
+    Equal lines have equal dates, so a batch is compared only with the stored requests of its own days,
+    and on days that it touches thinly only with those of its own digests.
     """
 
     def __init__(self, spark: SparkSession, folder: str, months: MonthRange) -> None:
@@ -57,7 +58,7 @@ class DistinctRequests(LogStream):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(self.requests, batch_id):
             with cached(batch.distinct()) as requests:
-                known = self.requests.read_days_of(requests)
+                known = self.requests.read_around(requests, ["digest"])
                 self.requests.append(requests.join(known, "digest", "left_anti"), batch_id=batch_id)
 
     def result(self) -> DataFrame:
@@ -69,7 +70,7 @@ class NewHosts(LogStream):
     """Announces each web host once, with the id of a line from the batch that first holds it."""
 
     def __init__(self, spark: SparkSession, folder: str, months: MonthRange, suffixes: SuffixList) -> None:
-        super().__init__(spark, folder, months)
+        super().__init__(spark, folder, months, **suffixes.identity)
         self.suffixes = suffixes
         self.hosts = self.open_table("hosts", _HOST_SCHEMA)
 

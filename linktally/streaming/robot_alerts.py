@@ -14,6 +14,7 @@ from linktally.streaming.base import LogStream, append_once
 WINDOW_MINUTES = 5
 ALERT_THRESHOLD = 30
 
+_CLIENT_HOUR = ["client", "hour"]
 _MINUTE_SCHEMA = "client STRING, day DATE, hour BIGINT, minute BIGINT, n BIGINT, n_not_found BIGINT"
 _ALERT_SCHEMA = "client STRING, day DATE, window_start TIMESTAMP, n BIGINT, n_not_found BIGINT"
 
@@ -35,7 +36,7 @@ class RobotAlerts(LogStream):
         window_minutes: int = WINDOW_MINUTES,
         threshold: int = ALERT_THRESHOLD,
     ) -> None:
-        super().__init__(spark, folder, months)
+        super().__init__(spark, folder, months, window_minutes=window_minutes, threshold=threshold)
         self.threshold = threshold
         self.window_minutes = window_minutes
         self.minutes = self.open_table("minutes", _MINUTE_SCHEMA, "day")
@@ -55,12 +56,12 @@ class RobotAlerts(LogStream):
         )
         with cached(counts) as arrived:
             append_once(self.minutes, arrived, batch_id)
-            stored = self.minutes.read_days_of(arrived)
-            busy = sum_by(stored, "client", "hour").where(F.col("n") > self.threshold)
-            touched = arrived.join(busy, ["client", "hour"], "left_semi").select("client", "hour").distinct()
-            alerts = self._alerts(stored.join(touched, ["client", "hour"], "left_semi"))
-            # Counts only grow, so keeping the larger figures is harmless to repeat.
-            self.alerts.upsert(alerts, {"n": F.max, "n_not_found": F.max})
+            with cached(self.minutes.read_around(arrived, _CLIENT_HOUR)) as stored:
+                busy = sum_by(stored, *_CLIENT_HOUR).where(F.col("n") > self.threshold)
+                touched = busy.join(arrived, _CLIENT_HOUR, "left_semi")
+                alerts = self._alerts(stored.join(touched, _CLIENT_HOUR, "left_semi"))
+                # Counts only grow, so keeping the larger figures is harmless to repeat.
+                self.alerts.upsert(alerts, {"n": "max", "n_not_found": "max"})
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("day")

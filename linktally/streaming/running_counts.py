@@ -35,7 +35,7 @@ class DailyStatusCounts(LogStream):
         return count_by(resolutions(lines, self.months), "event_date", status_class())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.upsert(batch, {"n": F.max})
+        self.counts.upsert(batch, {"n": "max"})
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -50,7 +50,7 @@ class MonthlyDoiDomainCounts(LogStream):
     _SCHEMA = "doi STRING, domain STRING, period_start DATE, n BIGINT, last_seen TIMESTAMP"
 
     def __init__(self, spark: SparkSession, folder: str, months: MonthRange, suffixes: SuffixList) -> None:
-        super().__init__(spark, folder, months)
+        super().__init__(spark, folder, months, **suffixes.identity)
         self.suffixes = suffixes
         self.counts = self.open_table("counts", self._SCHEMA, "period_start")
 
@@ -63,7 +63,7 @@ class MonthlyDoiDomainCounts(LogStream):
             added = batch.groupBy("doi", "domain", "period_start").agg(
                 F.count("*").alias("n"), F.max("event_time").alias("last_seen")
             )
-            self.counts.upsert(added, {"n": F.sum, "last_seen": F.max}, batch_id=batch_id)
+            self.counts.upsert(added, {"n": "sum", "last_seen": "max"}, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -72,12 +72,10 @@ class MonthlyDoiDomainCounts(LogStream):
 class MonthlyTopDomains(LogStream):
     """Each month's leading domains above a threshold.
 
-    Spark's state holds every domain's running count. Counts only grow, so a month's new list is drawn
-    from its old list and the domains that changed; no other domain can have entered it.
+    Every domain's running count is kept in a table, so nothing grows in memory. Counts only grow, so a
+    month's new list is drawn from its old list and the batch's domains; no other can have entered it.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -87,27 +85,27 @@ class MonthlyTopDomains(LogStream):
         threshold: int = TOP_THRESHOLD,
         limit: int = TOP_LIMIT,
     ) -> None:
-        super().__init__(spark, folder, months)
+        super().__init__(spark, folder, months, threshold=threshold, limit=limit, **suffixes.identity)
         self.suffixes = suffixes
         self.threshold = threshold
         self.limit = limit
+        self.counts = self.open_table("counts", "period_start DATE, domain STRING, n BIGINT", "period_start")
         self.lists = self.open_table("lists", "period_start DATE, place INT, domain STRING, n BIGINT", "period_start")
 
-    def partitions(self) -> int:
-        """One per core: the state holds counts, so it needs far fewer than a shuffle of lines does."""
-        return self.spark.sparkContext.defaultParallelism
-
     def transform(self, lines: DataFrame) -> DataFrame:
-        counts = count_by(self.suffixes.with_sites(resolutions(lines, self.months)), period_start(), "domain")
-        return counts.where(F.col("n") > self.threshold)
+        return self.suffixes.with_sites(resolutions(lines, self.months)).select(period_start(), "domain")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changed:
-            months = self.lists.months_of(changed)
-            if months:
-                contenders = self.lists.read(months).drop("place").unionByName(changed)
-                latest = contenders.groupBy("period_start", "domain").agg(F.max("n").alias("n"))
-                self.lists.replace(months, top_per_group(latest, "period_start", "domain", self.limit))
+        if not lacks_batch(self.lists, batch_id):
+            return
+        with cached(count_by(batch, *batch.columns)) as added:
+            if lacks_batch(self.counts, batch_id):
+                self.counts.upsert(added, {"n": "sum"}, batch_id=batch_id)
+            months = self.lists.months_of(added)
+            changed = self.counts.read_around(added, batch.columns).where(F.col("n") > self.threshold)
+            contenders = self.lists.read(months).drop("place").unionByName(changed)
+            latest = contenders.groupBy("period_start", "domain").agg(F.max("n").alias("n"))
+            self.lists.replace(months, top_per_group(latest, "period_start", "domain", self.limit), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.lists.read()

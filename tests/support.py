@@ -77,9 +77,12 @@ def rule_lines(spark: SparkSession, rules: Iterable[str]) -> DataFrame:
     return table(spark, [(rule,) for rule in rules], "raw_line STRING")
 
 
+def resolutions_of(spark: SparkSession, lines: list[str]) -> DataFrame:
+    return resolutions(lines_of(spark, {"access_log_201303_n1": lines}), YEAR_2013)
+
+
 def referrals_of(suffixes: SuffixList, lines: list[str]) -> DataFrame:
-    spark = suffixes.rules.sparkSession
-    return suffixes.with_sites(resolutions(lines_of(spark, {"access_log_201303_n1": lines}), YEAR_2013))
+    return suffixes.with_sites(resolutions_of(suffixes.rules.sparkSession, lines))
 
 
 def write_parquet(path: Path, rows: Iterable[Sequence[Any]], schema: str) -> None:

@@ -62,7 +62,7 @@ def test_a_short_range_lets_the_scan_skip_other_months(archive):
 
 
 def test_a_report_from_the_stored_table_reads_only_its_columns(spark, archive, tmp_path):
-    store_resolutions(archive.referrals(REPORTING_RANGE), REPORTING_RANGE, str(tmp_path))
+    store_resolutions(archive.resolutions(REPORTING_RANGE), archive.suffixes(), REPORTING_RANGE, str(tmp_path))
     stored = open_resolution_table(spark, str(tmp_path)).read()
     counts = PeriodCounts("domain", "day").compute(as_summary(stored, "day"))
     assert "ReadSchema: struct<event_date:date,domain:string>" in plan(counts)

@@ -1,10 +1,9 @@
 """Tables that are updated in place: reruns, repeats and stops at the worst moment."""
 
+from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from linktally import MonthRange
 from linktally.jobs.host_lookup import HostLookup
@@ -16,7 +15,7 @@ from linktally.operators.counts import sightings
 from linktally.operators.parsing import parse_lines, rejected, resolutions
 from linktally.operators.suffixes import HOST_KEY, SuffixList
 from linktally.sinks.filesystem import Folder
-from linktally.sinks.snapshot_table import SnapshotTable
+from linktally.sinks.snapshot_table import MERGED_AT_ONCE, SnapshotTable, superseded_folders
 from tests.support import (
     YEAR_2013,
     file_states,
@@ -24,6 +23,7 @@ from tests.support import (
     log_line,
     power_cut_before_commit,
     referrals_of,
+    resolutions_of,
     rows,
     rule_lines,
 )
@@ -44,19 +44,51 @@ def counts(spark, *records):
     return spark.createDataFrame(list(records), COUNT_SCHEMA)
 
 
-def test_an_upsert_rewrites_only_its_months_and_leaves_earlier_readers_alone(spark, tmp_path):
+def test_an_upsert_changes_no_file_and_reads_as_one_row_per_key(spark, tmp_path):
     table = open_counts(spark, tmp_path)
     assert rows(table.read()) == []
     table.append(counts(spark, (JANUARY, 1), (FEBRUARY, 2)), step=1)
-    earlier, january_files = table.read(), table.read(["201301"]).inputFiles()
+    earlier, earlier_files = table.read(), file_states(tmp_path)
 
-    table.upsert(counts(spark, (FEBRUARY, 5), (MARCH, 3)), {"n": F.sum}, step=2)
+    table.upsert(counts(spark, (FEBRUARY, 5), (MARCH, 3)), {"n": "sum"}, step=2)
 
     reopened = open_counts(spark, tmp_path)
     assert (rows(reopened.read()), reopened.notes) == ([(JANUARY, 1), (FEBRUARY, 7), (MARCH, 3)], {"step": 2})
-    assert reopened.read(["201301"]).inputFiles() == january_files
+    assert earlier_files.items() <= file_states(tmp_path).items()
     assert rows(earlier) == [(JANUARY, 1), (FEBRUARY, 2)]
-    assert [Path(folder).name for folder in reopened.superseded_folders()] == ["event_month=201302"]
+    assert superseded_folders(spark, str(tmp_path)) == []
+
+
+def test_one_late_line_writes_one_row(spark, suffixes, tmp_path):
+    early, late = "access_log_201301_n1", "access_log_201302_n1"
+    lines = lines_of(spark, {early: [line_in(JANUARY, f"s{n}") for n in range(500)], late: [line_in(JANUARY, "s7")]})
+    job = IncrementalCounts(spark, str(tmp_path), YEAR_2013, suffixes)
+    job.load(lines, [early], 1)
+    before = set(tmp_path.rglob("*.parquet"))
+    job.load(lines, [late], 2)
+    (added,) = set(tmp_path.rglob("*.parquet")) - before
+    assert rows(spark.read.parquet(str(added)), "domain", "n") == [("s7.test", 1)]
+    assert rows(job.table.read().groupBy("n", "first_round", "last_round").count()) == [(1, 1, 1, 499), (2, 1, 2, 1)]
+
+
+def test_small_changes_are_merged_with_each_other_but_not_with_a_large_base(spark, tmp_path):
+    def keys(count):
+        return spark.range(count, numPartitions=1).selectExpr(f"DATE '{JANUARY}' day", "md5(string(id)) key", "1 n")
+
+    table = SnapshotTable(spark, str(tmp_path), "day DATE, key STRING, n BIGINT", "day")
+    table.upsert(keys(5_000), {"n": "sum"})
+    base = table.read().inputFiles()
+    for _ in range(MERGED_AT_ONCE):
+        table.upsert(keys(1), {"n": "sum"})
+    (merged,) = set(table.read().inputFiles()) - set(base)
+    assert rows(spark.read.parquet(merged), "n") == [(MERGED_AT_ONCE,)]
+    assert rows(table.read().groupBy("n").count()) == [(1, 4_999), (MERGED_AT_ONCE + 1, 1)]
+
+
+def test_the_latest_of_any_number_of_commits_is_found(spark, tmp_path):
+    for step in range(1, 19):
+        open_counts(spark, tmp_path).note(step=step)
+        assert open_counts(spark, tmp_path).notes == {"step": step}
 
 
 def test_a_writer_that_missed_a_change_cannot_commit(spark, tmp_path):
@@ -78,18 +110,22 @@ def test_a_writer_removes_only_its_own_expired_versions(spark, tmp_path):
 
     assert rows(table.read()) == [(JANUARY, 5), (FEBRUARY, 9)]
     assert rows(previous) == [(JANUARY, 4), (FEBRUARY, 9)]
-    assert rows(spark.read.parquet(*table.superseded_folders()), "n") == [(1,), (4,)]
+    assert rows(spark.read.parquet(*superseded_folders(spark, str(tmp_path))), "n") == [(1,), (4,)]
     assert of_the_earlier_run.items() <= file_states(tmp_path).items()
     with pytest.raises(PermissionError):
         Folder(spark, str(tmp_path)).discard("_commits")
 
 
-def test_reading_the_days_of_some_rows_opens_only_their_months(spark, tmp_path):
+def test_reading_around_some_rows_opens_their_months_and_narrows_their_thin_days(spark, tmp_path):
     table = open_counts(spark, tmp_path)
-    table.append(counts(spark, (JANUARY, 1), (date(2013, 1, 2), 2), (FEBRUARY, 3)))
-    same_days = table.read_days_of(counts(spark, (JANUARY, 0), (MARCH, 0)))
-    assert (rows(same_days), same_days.inputFiles()) == ([(JANUARY, 1)], table.read(["201301"]).inputFiles())
-    assert rows(table.read_days_of(counts(spark))) == []
+    table.append(counts(spark, *((day, n) for day in (JANUARY, date(2013, 1, 2), FEBRUARY) for n in (1, 2))))
+    around = table.read_around(counts(spark, (JANUARY, 1), (MARCH, 0)), ["n"])
+    assert (rows(around), around.inputFiles()) == ([(JANUARY, 1)], table.read(["201301"]).inputFiles())
+    assert rows(table.read_around(counts(spark), ["n"])) == []
+
+    mostly_february = counts(spark, (JANUARY, 1), *[(FEBRUARY, 1)] * 10)
+    around = table.read_around(mostly_february, ["n"], max_broadcast_bytes=100)
+    assert rows(around) == [(JANUARY, 1), (FEBRUARY, 1), (FEBRUARY, 2)]
 
 
 def test_compacting_keeps_the_rows_in_fewer_files(spark, tmp_path):
@@ -101,12 +137,25 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, tmp_path):
     assert len(table.read().inputFiles()) == 1
 
 
-def test_storing_resolutions_again_replaces_exactly_the_months_of_the_range(suffixes, tmp_path):
-    first_run = referrals_of(suffixes, [line_in(JANUARY), line_in(FEBRUARY), line_in(MARCH)])
-    store_resolutions(first_run, YEAR_2013, str(tmp_path))
-    rerun = referrals_of(suffixes, [line_in(FEBRUARY, "other")])
-    stored = store_resolutions(rerun, MonthRange.parse("2013-02", "2013-03"), str(tmp_path))
+def test_storing_resolutions_again_replaces_exactly_the_months_of_the_range(spark, suffixes, tmp_path):
+    first_run = resolutions_of(spark, [line_in(JANUARY), line_in(FEBRUARY), line_in(MARCH)])
+    store_resolutions(first_run, suffixes, YEAR_2013, str(tmp_path))
+    rerun = resolutions_of(spark, [line_in(FEBRUARY, "other")])
+    stored = store_resolutions(rerun, suffixes, MonthRange.parse("2013-02", "2013-03"), str(tmp_path))
     assert rows(stored, "event_date", "domain") == [(JANUARY, "site.test"), (FEBRUARY, "other.test")]
+    with pytest.raises(ValueError, match="built with clip_unknown False"):
+        store_resolutions(rerun, replace(suffixes, clip_unknown=True), YEAR_2013, str(tmp_path))
+
+
+@pytest.mark.parametrize("job", [IncrementalCounts, CorrectableCounts])
+def test_stored_counts_refuse_other_suffix_rules_but_not_the_same_in_another_order(spark, tmp_path, job):
+    def open_with(*rules):
+        return job(spark, str(tmp_path), YEAR_2013, SuffixList.of(rule_lines(spark, rules)))
+
+    open_with("test", "co.xa").table.note()
+    open_with("// newer", "co.xa", "test", "test")
+    with pytest.raises(ValueError, match="built with suffix_list"):
+        open_with("test", "co.xa", "site.test")
 
 
 def test_quarantine_holds_each_rejected_line_once(spark, tmp_path):
@@ -178,7 +227,7 @@ def test_resent_files_replace_their_earlier_versions(spark, suffixes, tmp_path):
 
 def test_merging_the_same_run_into_the_lookup_twice_changes_nothing(spark, suffixes, tmp_path):
     def merge(name, *lines):
-        lookup = HostLookup(spark, str(tmp_path))
+        lookup = HostLookup(spark, str(tmp_path), suffixes)
         lookup.merge(sightings(referrals_of(suffixes, list(lines)), *HOST_KEY), name)
         return rows(lookup.table.read().drop("full_domain", "domain"))
 

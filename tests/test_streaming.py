@@ -7,9 +7,12 @@ from functools import partial
 
 import pytest
 
+from linktally.operators.suffixes import SuffixList
 from linktally.plans import REPORTING_RANGE
 from linktally.plans.sql import standalone, statement
 from linktally.session import settings
+from linktally.sinks import snapshot_table
+from linktally.sinks.snapshot_table import SnapshotTable
 from linktally.sources.archive import LINE_SCHEMA, Archive
 from linktally.sources.arrivals import arriving_lines, arriving_log_files
 from linktally.streaming.daily_close import DailyClose
@@ -20,8 +23,10 @@ from tests.support import (
     assert_matches_sql,
     log_line,
     numbered,
+    plan,
     power_cut_before_commit,
     rows,
+    rule_lines,
     run_sql,
     write_parquet,
     write_text_files,
@@ -119,7 +124,7 @@ def test_monthly_top_domains(rough_ride, odd_archive, odd_suffixes):
     expected = """SELECT period_start, row_number() OVER (PARTITION BY period_start ORDER BY n DESC, domain) AS place,
                          domain, n
                   FROM domain_by_month WHERE n > 3 QUALIFY place <= 4"""
-    job = rough_ride(MonthlyTopDomains, suffixes=odd_suffixes, threshold=3, limit=4)
+    job = rough_ride(MonthlyTopDomains, stop_at_commit=2, suffixes=odd_suffixes, threshold=3, limit=4)
     assert_matches_sql(job.result(), odd_archive, standalone(expected))
 
 
@@ -192,6 +197,49 @@ def test_a_batch_that_is_computed_again_after_losing_its_cache_counts_once(
     assert rows(feed.deliver(log_line()).result(), "domain", "n") == [("site.test", 4)]
 
 
+def test_a_running_stream_keeps_its_folders_few(spark, suffixes, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshot_table, "MERGED_AT_ONCE", 3)
+    feed = Feed(spark, tmp_path, MonthlyDoiDomainCounts, suffixes=suffixes)
+    for line_id in range(6):
+        feed.put([(line_id, "access_log_201303", log_line())])
+    counts = feed.drain().result()
+    assert (rows(counts, "n"), len(counts.inputFiles())) == ([(6,)], 2)
+
+
+@pytest.mark.parametrize(("job_class", "stored_rows"), [(DistinctRequests, 1), (RobotAlerts, 2)])
+def test_a_small_late_batch_shuffles_only_the_stored_rows_of_its_own_keys(
+    spark, tmp_path, monkeypatch, job_class, stored_rows
+):
+    lines = [log_line("2013-03-05 10:30:00", client=f"240.0.0.{client}") for client in range(200)]
+    feed, read_around, read = Feed(spark, tmp_path, job_class), SnapshotTable.read_around, []
+    feed.deliver(*lines)
+
+    def watched(*arguments):
+        stored = read_around(*arguments)
+        above_the_scan = plan(stored).partition("FileScan")[0]
+        read.append((stored.count(), "Exchange" in above_the_scan))
+        return stored
+
+    monkeypatch.setattr(SnapshotTable, "read_around", watched)
+    feed.deliver(lines[7])
+    assert read == [(stored_rows, False)]
+
+
+def test_a_stream_refuses_to_carry_on_under_other_settings(spark, suffixes, tmp_path):
+    top_domains = partial(MonthlyTopDomains, spark, f"{tmp_path}/top", REPORTING_RANGE, suffixes=suffixes)
+    alerts = partial(RobotAlerts, spark, f"{tmp_path}/alerts", REPORTING_RANGE)
+    top_domains().counts.note()
+    alerts().minutes.note()
+    for job, change, name in [
+        (top_domains, {"suffixes": SuffixList.of(rule_lines(spark, ["site.test"]))}, "suffix_list"),
+        (top_domains, {"threshold": 5}, "threshold"),
+        (top_domains, {"limit": 5}, "limit"),
+        (alerts, {"window_minutes": 9}, "window_minutes"),
+    ]:
+        with pytest.raises(ValueError, match=f"built with {name}"):
+            job(**change)
+
+
 def test_a_job_that_lost_its_progress_stops_instead_of_skipping_batches(spark, tmp_path):
     feed = Feed(spark, tmp_path, DailyClose)
     feed.deliver(log_line())
