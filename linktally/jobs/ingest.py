@@ -5,23 +5,34 @@ from pyspark.sql import functions as F
 
 from linktally.sinks.filesystem import Folder
 from linktally.sources.archive import TABLE_SCHEMAS, Archive
-from linktally.sources.text_files import read_log_files, read_numbered_lines
+from linktally.sources.text_files import read_logs, read_numbered_lines
+
+_INCOMING, _COMPLETE = "_incoming", "complete"
 
 
 def ingest_logs(archive: Archive, log_dir: str) -> list[str]:
-    """Add the folder's new files to access_log and log_files, and return their names.
+    """Add the folder's new logs to access_log and log_files, and return their names.
 
-    A file's lines are written before it is listed. If a stop comes in between, the next call only lists it.
+    Both tables' new files are first written to `_incoming` and marked complete, and only then moved in, the listing
+    last. So a log is listed only once all its lines are there. After a stop, the next call finishes the moves of a
+    complete delivery and ignores an incomplete one.
     """
-    logs = _existing_folder(archive, log_dir)
-    new_files = sorted(set(logs.names()) - _file_names(archive, "log_files"))
+    logs, tables = _existing_folder(archive, log_dir), Folder(archive.spark, archive.folder)
+    for marker in tables.matches(f"{_INCOMING}-*/{_COMPLETE}"):
+        _move_in(tables, marker.removesuffix(f"/{_COMPLETE}"))
+    new_files = sorted(set(logs.names()) - _listed_names(archive))
     if not new_files:
         return []
-    unread = sorted(set(new_files) - _file_names(archive, "access_log"))
-    _append_lines(archive, "access_log", read_log_files(archive.spark, [logs.path(name) for name in unread]))
+
+    delivery = tables.new_name(_INCOMING)
+    lines = _numbered(read_logs(archive.spark, log_dir, new_files), _last_line_id(archive))
+    lines.write.parquet(tables.path(f"{delivery}/access_log.parquet"))
     arrivals = [(name, logs.modified_at(name).replace(tzinfo=None)) for name in new_files]
     listing = archive.spark.createDataFrame(arrivals, TABLE_SCHEMAS["log_files"])
-    listing.write.parquet(archive.path("log_files"), "append")
+    listing.write.parquet(tables.path(f"{delivery}/log_files.parquet"))
+    tables.create_json(f"{delivery}/{_COMPLETE}", True)
+    _move_in(tables, delivery)
+    tables.discard(delivery)
     return new_files
 
 
@@ -33,10 +44,10 @@ def ingest_resent_logs(archive: Archive, log_dir: str) -> list[str]:
     """
     logs = _existing_folder(archive, log_dir)
     names = logs.names()
-    lines = read_log_files(archive.spark, [logs.path(name) for name in names])
+    lines = read_logs(archive.spark, log_dir, names)
     markers = archive.spark.createDataFrame([(name, None) for name in names], lines.schema)
     Folder(archive.spark, archive.folder).set_aside("resent_log.parquet")
-    _append_lines(archive, "resent_log", lines.union(markers))
+    _numbered(lines.union(markers), 0).write.parquet(archive.path("resent_log"))
     return names
 
 
@@ -53,15 +64,20 @@ def _existing_folder(archive: Archive, path: str) -> Folder:
     return folder
 
 
-def _append_lines(archive: Archive, table: str, lines: DataFrame) -> None:
-    """Append the lines under ids that the table has not used."""
-    last_id = archive.table(table).agg(F.max("line_id")).first()[0] if archive.has_table(table) else None
-    line_id = (F.monotonically_increasing_id() + (last_id or 0) + 1).alias("line_id")
-    lines.select(line_id, "*").write.parquet(archive.path(table), "append")
+def _move_in(tables: Folder, delivery: str) -> None:
+    for table in ("access_log.parquet", "log_files.parquet"):
+        for name in tables.names(f"{delivery}/{table}"):
+            tables.rename(f"{delivery}/{table}/{name}", f"{table}/{name}")
+
+
+def _numbered(lines: DataFrame, last_id: int) -> DataFrame:
+    return lines.select((F.monotonically_increasing_id() + last_id + 1).alias("line_id"), "*")
+
+
+def _last_line_id(archive: Archive) -> int:
+    return archive.optional_table("access_log").agg(F.max("line_id")).first()[0] or 0
 
 
-def _file_names(archive: Archive, table: str) -> set[str]:
+def _listed_names(archive: Archive) -> set[str]:
     """No more names than the log folder's listing, which Spark holds in memory anyway to plan a scan."""
-    if not archive.has_table(table):
-        return set()
-    return {name for (name,) in archive.table(table).select("file_name").distinct().collect()}
+    return {name for (name,) in archive.optional_table("log_files").select("file_name").collect()}

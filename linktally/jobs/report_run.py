@@ -1,15 +1,20 @@
 """The main job: from a folder of log files to a folder of reports."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linktally.functions.log_dates import UTC, check_zone
+from linktally.jobs.run_audit import AUDIT_KEYS, RunAudit, counted, with_outcomes
 from linktally.jobs.run_progress import RunProgress
 from linktally.months import MonthRange
-from linktally.operators.parsing import accepted, parse_lines
+from linktally.operators.counts import sum_by
+from linktally.operators.parsing import parse_lines
 from linktally.operators.ranking import TOP_LIMIT, TOP_THRESHOLD
 from linktally.operators.suffixes import SuffixList
 from linktally.reports import COUNT_KEYS, TASKS, RangeTotals, Report, needs_sites, reports_for, summarize
@@ -20,6 +25,9 @@ from linktally.sinks.report_folders import ReportFolders
 from linktally.sinks.scratch import materialized_for_a_while
 from linktally.sources.text_files import read_log_folder, read_rule_file
 
+# Reports that are written one after another, and what to do once they are complete.
+_Step = tuple[list[Report], Callable[[], None] | None]
+
 logger = logging.getLogger(__name__)
 
 
@@ -87,13 +95,17 @@ class ReportOptions:
 
 
 class ReportRun:
-    """One run of the report job. The logs are parsed once; `workers` tasks are then written at a time."""
+    """One run of the report job. The logs are parsed once; `workers` tasks are then written at a time.
+
+    Every run warns of the lines that it rejected and the months that had none, and stores a `RunAudit` record.
+    """
 
     def __init__(self, spark: SparkSession, options: ReportOptions, workers: int = CONCURRENT_ACTIONS) -> None:
         self.spark = spark
         self.options = options
         self.workers = workers
         self.folders = ReportFolders(spark, options.output_dir, options.file_format)
+        self.audit = RunAudit(spark, options.output_dir)
 
     def run(self, overwrite: bool = False) -> None:
         """Write all reports. Existing result folders stop the run at its start unless `overwrite` is set."""
@@ -103,7 +115,7 @@ class ReportRun:
         if not reports:
             return
         with materialized_for_a_while(self._summary()) as summary:
-            map_concurrently(self.spark, lambda report: self.publish(report, summary, overwrite), reports, self.workers)
+            self._write(summary, [([report], None) for report in reports], overwrite)
 
     def resume(self) -> None:
         """Start a restartable run, or continue it, writing only the tasks that are not recorded as finished.
@@ -123,15 +135,11 @@ class ReportRun:
         tasks = list(dict.fromkeys(report.task for report in pending))
         attempt = progress.begin_attempt(self.options.identity())
         logger.info("attempt %d has these tasks left: %s", attempt, ", ".join(tasks))
-        summary = progress.summary(self._summary)
-
-        def complete(task: str) -> None:
-            for report in pending:
-                if report.task == task:
-                    self.publish(report, summary, overwrite=True)
-            progress.finish_task(task, attempt)
-
-        map_concurrently(self.spark, complete, tasks, self.workers)
+        steps = [
+            ([report for report in pending if report.task == task], partial(progress.finish_task, task, attempt))
+            for task in tasks
+        ]
+        self._write(progress.summary(self._summary), steps, overwrite=True)
 
     def publish(self, report: Report, summary: DataFrame, overwrite: bool) -> None:
         """Compute one report from the summary and write its folder."""
@@ -160,4 +168,21 @@ class ReportRun:
         suffixes = None
         if needs_sites(options.reports):
             suffixes = SuffixList.of(read_rule_file(self.spark, options.suffix_file), options.clip_unknown)
-        return summarize(accepted(parsed, options.months, options.strict), options.reports, suffixes)
+        return summarize(with_outcomes(parsed, options.months, options.strict), options.reports, suffixes, *AUDIT_KEYS)
+
+    def _write(self, summary: DataFrame, steps: list[_Step], overwrite: bool) -> None:
+        """Write the record and each step's reports.
+
+        A summary with DOIs has a row per line. It is counted once without them, for all that need none.
+        """
+        without_dois = sum_by(summary, *summary.drop("doi", "n").columns)
+        with materialized_for_a_while(without_dois) if "doi" in summary.columns else nullcontext(summary) as counts:
+
+            def take(reports: list[Report], afterwards: Callable[[], None] | None) -> None:
+                for report in reports:
+                    self.publish(report, counted(summary if "doi" in report.keys else counts), overwrite)
+                if afterwards:
+                    afterwards()
+
+            actions = [partial(self.audit.write, counts, self.options.months), *(partial(take, *step) for step in steps)]
+            map_concurrently(self.spark, call, actions, self.workers)

@@ -81,13 +81,18 @@ def parse_selected(lines: DataFrame, months: MonthRange, zone: str = UTC) -> Dat
     return parse_lines(lines.where(is_selected(months)), zone)
 
 
-def accepted(parsed: DataFrame, months: MonthRange, strict: bool = False) -> DataFrame:
-    """The resolutions among parsed lines. With `strict`, an unreadable date fails the action."""
-    keep = months.contains("event_date")
-    if strict:
-        complaint = F.format_string('unreadable date "%s" in %s', "date_text", "file_name")
-        keep = F.when(F.col("reason") == BAD_DATE, F.raise_error(complaint)).otherwise(keep)
-    return parsed.where(keep)
+def is_resolution(months: MonthRange, strict: bool = False) -> Column:
+    """Whether a parsed line counts. With `strict`, an unreadable date fails the action."""
+    in_range = months.contains("event_date")
+    if not strict:
+        return in_range
+    complaint = F.format_string('unreadable date "%s" in %s', "date_text", "file_name")
+    return F.when(F.col("reason") == BAD_DATE, F.raise_error(complaint)).otherwise(in_range)
+
+
+def accepted(parsed: DataFrame, months: MonthRange) -> DataFrame:
+    """The resolutions among parsed lines."""
+    return parsed.where(is_resolution(months))
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

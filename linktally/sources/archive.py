@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from linktally.months import MonthRange
 from linktally.operators import parsing
@@ -23,6 +24,7 @@ TABLE_SCHEMAS = {
         "period_unit STRING, tasks STRING"
     ),
     "robot_labels": "client STRING, is_robot BOOLEAN, reviewed_at TIMESTAMP_NTZ",
+    "referrer_labels": "domain STRING, traffic_month STRING, is_spam BOOLEAN, reviewed_at TIMESTAMP_NTZ",
 }
 
 
@@ -45,6 +47,12 @@ class Archive:
         """The named table."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
+    def optional_table(self, name: str) -> DataFrame:
+        """The named table, or no rows if the archive lacks it."""
+        if self.has_table(name):
+            return self.table(name)
+        return self.spark.range(0).to(StructType.fromDDL(TABLE_SCHEMAS[name]))
+
     def lines(self) -> DataFrame:
         """The raw lines of all files."""
         return self.table("access_log")

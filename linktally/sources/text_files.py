@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 
 from linktally.functions.file_names import selection_glob
 from linktally.months import MonthRange
+from linktally.sinks.filesystem import Folder
 
 
-def _file_name() -> Column:
+def _decoded(name: Column) -> Column:
     # Spark reports names percent-encoded, but leaves a plus, which decoding would turn into a space.
-    encoded = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")
+
+
+def _file_name() -> Column:
+    return _decoded(F.col("_metadata.file_name"))
+
+
+def _literal(path: str) -> str:
+    """The glob that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def as_log_lines(text: DataFrame) -> DataFrame:
@@ -21,19 +30,34 @@ def as_log_lines(text: DataFrame) -> DataFrame:
     return text.select(_file_name(), F.col("value").alias("raw_line"))
 
 
-def read_log_folder(spark: SparkSession, folder: str, months: MonthRange | None = None) -> DataFrame:
-    """The lines of a folder as file_name and raw_line.
+def read_log_folder(spark: SparkSession, folder: str, months: MonthRange) -> DataFrame:
+    """The lines of the logs of a range, and of one month either side, as file_name and raw_line.
 
-    With `months`, only the log files of that range and of one month either side are opened. A month
-    without files simply has no lines.
+    A log is a file, or a subfolder with the files directly inside it. A month without logs simply has no lines.
     """
-    return as_log_lines(spark.read.text(folder, pathGlobFilter=selection_glob(months) if months else None))
+    plain = as_log_lines(spark.read.text(folder, pathGlobFilter=selection_glob(months)))
+    return _with_subfolders(plain, folder, _files_in_subfolders(spark, folder, selection_glob(months)))
+
+
+def read_logs(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """The lines of exactly these logs of a folder, whatever their names, as file_name and raw_line."""
+    wanted = set(names)
+    files = [_literal(f"{folder}/{name}") for name in Folder(spark, folder).matches("*", only_files=True) if name in wanted]
+    inside = [name for name in _files_in_subfolders(spark, folder, "*") if name.partition("/")[0] in wanted]
+    return _with_subfolders(as_log_lines(spark.read.text(files)), folder, inside)
+
+
+def _files_in_subfolders(spark: SparkSession, folder: str, subfolder_glob: str) -> list[str]:
+    return Folder(spark, folder).matches(f"{subfolder_glob}/[!._]*", only_files=True)
 
 
-def read_log_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The lines of exactly these files as file_name and raw_line."""
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    return as_log_lines(spark.read.text(literal_paths))
+def _with_subfolders(lines: DataFrame, folder: str, files_inside: list[str]) -> DataFrame:
+    """Add the lines of files in subfolders, under the subfolders' names."""
+    if not files_inside:
+        return lines
+    text = lines.sparkSession.read.text([_literal(f"{folder}/{name}") for name in files_inside])
+    subfolder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return lines.union(text.select(_decoded(subfolder), "value"))
 
 
 def read_rule_file(spark: SparkSession, path: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """The commands, each from text files to its output."""
 
+import itertools
 from datetime import date
 
 import pytest
 
 from linktally.cli import main
+from linktally.jobs.ingest import ingest_logs
 from linktally.jobs.line_tables import open_resolution_table
+from linktally.sinks.filesystem import Folder
 from linktally.sources.archive import Archive
-from tests.support import RULES, log_line, rows, write_text_files
+from tests.support import RULES, PowerCut, log_line, rows, write_text_files
 
 MARCH = ["--start", "2013-03", "--end", "2013-03"]
 ANY_FOLDERS = ["--input-dir", "x", "--output-dir", "y"]
@@ -46,16 +49,38 @@ def test_ingesting_adds_only_new_files_and_queries_see_them(spark, inputs, tmp_p
     assert (tmp_path / "out/kept/domainCount/_SUCCESS").exists()
 
 
+@pytest.mark.parametrize("last_step", [1, 3, 5])
+def test_an_ingestion_that_stops_at_any_step_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, last_step):
+    logs = write_text_files(tmp_path / "logs", {"one": ["a", "b"], "two": ["c"]})
+    write_text_files(tmp_path / "logs/three", {"part": ["d"]})
+    archive, rename, steps = Archive(spark, str(tmp_path / "archive")), Folder.rename, itertools.count(1)
+
+    def rename_or_stop(folder, source, target):
+        if next(steps) == last_step:
+            raise PowerCut
+        rename(folder, source, target)
+
+    monkeypatch.setattr(Folder, "rename", rename_or_stop)
+    with pytest.raises(PowerCut):
+        ingest_logs(archive, logs)
+    assert archive.optional_table("log_files").isEmpty()
+    ingest_logs(archive, logs)
+    assert rows(archive.lines(), "file_name", "raw_line") == [("one", "a"), ("one", "b"), ("three", "d"), ("two", "c")]
+    assert archive.table("log_files").count() == 3
+
+
 def test_following_a_folder(spark, inputs, tmp_path):
     main(["follow", "new-hosts", *inputs, "--output-dir", f"{tmp_path}/job", *MARCH, "--export", f"{tmp_path}/now"])
     assert rows(spark.read.parquet(str(tmp_path / "now")), "full_domain") == [("www.site.test",)]
 
 
-def test_reports_are_republished_from_the_table_that_a_stream_fills(spark, inputs, tmp_path):
+def test_reports_are_republished_from_the_table_that_a_stream_fills(spark, inputs, tmp_path, capsys):
     write_text_files(tmp_path / "logs", {"access_log_201303_n2": [log_line()]})
     job = ["--output-dir", f"{tmp_path}/job", "--files-per-batch", "1", "--compact"]
     main(["follow", "resolutions", *inputs, *MARCH, *job])
     assert len(open_resolution_table(spark, f"{tmp_path}/job/resolutions").read().inputFiles()) == 1
+    main(["superseded", "--table", f"{tmp_path}/job/resolutions"])
+    assert spark.read.parquet(*capsys.readouterr().out.splitlines()).count() == 3
 
     main(["republish", "--table", f"{tmp_path}/job/resolutions", "--output-dir", f"{tmp_path}/out", *MARCH])
     assert rows(spark.read.text(f"{tmp_path}/out/domain-month")) == [('["site.test","2013-3",3]',)]

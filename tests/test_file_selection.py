@@ -51,3 +51,13 @@ def test_a_request_may_span_the_whole_calendar(spark, tmp_path):
     assert rows(run_requested_reports(spark, archive)) == [(1, "status-year", '["200","2013",1]')]
     ends = log_month_coverage(spark, archive).selectExpr("string(min(file_month))", "string(max(file_month))")
     assert rows(ends) == [("0000-12-01", "+10000-01-01")]
+
+
+def test_a_folder_with_a_log_name_is_one_log(spark, tmp_path):
+    name = "access_log_201301 [a+b%]"
+    write_text_files(tmp_path, {"access_log_201302": ["plain"]})
+    write_text_files(tmp_path / name, {"a.txt": ["a"], "access_log_201301*": ["b"], ".x": ["no"], "_x": ["no"]})
+    for ignored in (f"{name}/deeper", "access_log_201306", "backup"):
+        write_text_files(tmp_path / ignored, {"access_log_201301": ["no"]})
+    found = rows(read_log_folder(spark, str(tmp_path), JANUARY))
+    assert found == [(name, "a"), (name, "b"), ("access_log_201302", "plain")]

@@ -62,6 +62,25 @@ def test_all_tasks_for_one_month_never_open_other_months_files(spark, options):
     assert rows(run(spark, options).lines()) == MARCH_LINES
 
 
+@pytest.mark.parametrize("changes", [{}, {"tasks": ["status"], "period": "year"}, {"tasks": ["domainList"]}])
+def test_a_run_records_and_warns_of_what_it_lost(spark, options, caplog, changes):
+    assert rows(run(spark, options, **changes).audit.latest()) == [
+        (date(2013, 2, 1), 2, 0, 0, 1, 1, False, 0),
+        (date(2013, 3, 1), 5, 2, 1, 0, 2, False, 3),
+        (date(2013, 4, 1), 0, 0, 0, 0, 0, True, 0),
+    ]
+    assert [record.message for record in caplog.records if record.levelname == "WARNING"] == [
+        "rejected 2 lines without nine fields and 1 with an unreadable date",
+        "there are no log lines for 2013-04",
+    ]
+
+
+def test_logs_that_are_folders_give_the_same_reports(spark, options, tmp_path):
+    for name, lines in LOGS.items():
+        write_text_files(tmp_path / "folders" / name, {"a.txt": lines[::2], "b.txt": lines[1::2]})
+    assert rows(run(spark, options, input_dir=f"{tmp_path}/folders").lines()) == MARCH_LINES
+
+
 def test_compressed_log_files_are_read(spark, options):
     Path(options.input_dir, "access_log_201304_n1.gz").write_bytes(gzip.compress(log_line().encode()))
     assert rows(run(spark, options, tasks=["status"]).lines(), "line") == [('["200","2013-3",4]',)]
@@ -94,7 +113,7 @@ def test_unusable_options_are_refused_before_any_reading(options, change):
 
 def test_an_existing_folder_stops_the_whole_run_unless_it_may_be_overwritten(spark, options):
     run(spark, options, tasks=["doi"], start="2013-02")
-    before = file_states(options.output_dir)
+    before, of_the_report = file_states(options.output_dir), file_states(f"{options.output_dir}/doi-month")
     with pytest.raises(FileExistsError, match="doi-month"):
         run(spark, options)
     assert file_states(options.output_dir) == before
@@ -103,7 +122,7 @@ def test_an_existing_folder_stops_the_whole_run_unless_it_may_be_overwritten(spa
     job.run(overwrite=True)
     assert rows(job.lines()) == MARCH_LINES
     (replaced,) = Path(options.output_dir, "_replaced").iterdir()
-    assert sorted(file_states(replaced).values()) == sorted(before.values())
+    assert sorted(file_states(replaced).values()) == sorted(of_the_report.values())
 
 
 def test_a_merged_file_is_made_once_and_never_outlives_its_folder(spark, options):
