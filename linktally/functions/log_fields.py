@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from linktally.functions.reuse import built_once
 
-# The log format: nine fields joined by single spaces, each bare or in double quotes.
+# The log format: nine fields joined by single spaces, each bare or in double quotes: [^"]{1,2}|[^"][^ ]*[^"]|"[^"]*"
+# This form of that pattern ends a field at the same places, in the same order, but tries each only once.
 _FIELD_COUNT = 9
-_FIELD = r'[^"]{1,2}|[^"][^ ]*[^"]|"[^"]*"'
+_FIELD = r'[^"]{1,2}|[^"][^ ](?: |[^ ]++(?: |(?<!")))|"[^"]*+"'
+_LINE = "^" + " ".join([f"({_FIELD})"] * _FIELD_COUNT) + r"\z"
 _QUOTE = '"'
 _KEPT_FIELDS = {1: "client", 3: "date_text", 7: "doi", 8: "status", 9: "referrer"}
 FIELD_NAMES = tuple(_KEPT_FIELDS.values())
@@ -51,13 +53,27 @@ def kept_fields(raw_line: str, its_pieces: str, its_outline: str) -> Column:
 
 
 def _cut_by_pattern(raw_line: str) -> Column:
-    """The line is matched once for all fields: they are put between line feeds, which no line can hold."""
-    any_shape = " ".join([f"({_FIELD})"] * _FIELD_COUNT)
+    """The line is matched once for all fields: they are put between line feeds, which no line can hold.
+
+    A bare field may hold spaces, so a run of them can be cut in thousands of ways, and a line without nine fields
+    would be read again for each. Such lines are told by their `_skeleton` first.
+    """
     between_line_feeds = "".join(f"\n${place}" for place in _KEPT_FIELDS) + "\n"
-    rewritten = F.regexp_replace(raw_line, rf"^{any_shape}\z", between_line_feeds)
+    can_match = ~F.col(raw_line).contains("  ") | _skeleton(raw_line).rlike(_LINE)
+    rewritten = F.when(can_match, F.regexp_replace(raw_line, _LINE, between_line_feeds))
     return F.slice(F.split(rewritten, f"{_QUOTE}?\n{_QUOTE}?"), 2, len(FIELD_NAMES))
 
 
+def _skeleton(raw_line: str) -> Column:
+    """A text with short fields that has nine exactly if the line has.
+
+    Inside a word it only matters whether there is a quote. A stretch without quotes that has more spaces than
+    nine bare fields can hold must lie in a quoted field, so the rest of it does not matter.
+    """
+    short_words = F.regexp_replace(raw_line, r'(?<=[^ ])(?:(")[^ ]+|([^ "])[^ "]+)(?=[^ ])', "$1$2")
+    return F.regexp_replace(short_words, rf'((?: [^ "]*+){{{3 * _FIELD_COUNT}}})[^"]*+', "$1")
+
+
 def line_digest(raw_line: str = "raw_line") -> Column:
     """A line's SHA-256, named digest, so that comparing lines never shuffles their text."""
     return F.unhex(F.sha2(raw_line, 256)).alias("digest")

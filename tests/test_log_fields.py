@@ -1,6 +1,8 @@
 """Cutting lines into fields. The broken lines are made up for the tests."""
 
+import random
 import re
+import time
 
 from linktally.operators.parsing import with_fields
 from tests.support import damaged, log_line, rows, table
@@ -50,3 +52,21 @@ def test_very_long_fields_are_kept_whole(spark):
     long_text = "x y" * 200_000
     lines = [log_line(referrer=long_text), log_line(doi='"a b"', referrer=long_text)]
     assert [fields[4] for fields in cut(spark, lines)] == [long_text, long_text]
+
+
+def test_lines_full_of_spaces_and_quotes_are_cut_as_the_format_defines(spark):
+    chance = random.Random(2)
+    words = ["", "", "", "a", "ab", "abcde", 'a"b', 'ab"cd"ef', '"', '""', '"abcd', 'abcd"', '"abcd"', f'"{" x" * 30}"']
+    lines = [" ".join(chance.choices(words, range(len(words), 0, -1), k=chance.randint(9, 14))) for _ in range(50_000)]
+    expected = [cut_by_definition(line) for line in lines]
+    assert len(lines) - expected.count(NO_FIELDS) > 3_000
+    assert cut(spark, lines) == expected
+
+
+def test_a_long_broken_line_behind_a_run_of_spaces_is_rejected_quickly(spark):
+    endings = ["x" * 30_000 + '"', 'x"' * 15_000, '"' + "x y" * 10_000]
+    cut(spark, endings)
+    started = time.monotonic()
+    assert cut(spark, [" " * 22 + ending for ending in endings] * 50) == [NO_FIELDS] * 150
+    # Reading one such line again for every way to cut its spaces takes seconds.
+    assert time.monotonic() - started < 10
