@@ -21,8 +21,16 @@ from linktally.functions.reuse import built_once
 UTC = "UTC"
 MINUTE, HOUR, DAY = 60, 3_600, 86_400
 
-# Zone names that servers write, with their fixed offsets from UTC in hours.
-ZONE_HOURS = {"UTC": 0, "GMT": 0, "BST": 1, "CET": 1, "CEST": 2, "EST": -5, "EDT": -4, "PST": -8, "PDT": -7}
+# Zone names that servers write, with their fixed offsets from UTC in hours, region by region.
+# Names that are in use for several zones, such as CST and IST, are unreadable rather than guessed.
+ZONE_HOURS = {
+    **{"UTC": 0, "GMT": 0},
+    **{"EST": -5, "EDT": -4, "MST": -7, "MDT": -6, "PST": -8, "PDT": -7, "AKST": -9, "AKDT": -8, "HST": -10},
+    **{"WET": 0, "WEST": 1, "BST": 1, "CET": 1, "CEST": 2, "EET": 2, "EEST": 3},
+    **{"WAT": 1, "SAST": 2, "EAT": 3},
+    **{"PKT": 5, "HKT": 8, "SGT": 8, "JST": 9, "KST": 9},
+    **{"AWST": 8, "ACST": 9.5, "ACDT": 10.5, "AEST": 10, "AEDT": 11, "NZST": 12, "NZDT": 13},
+}
 _MONTH_NAMES = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 _WEEKDAY_NAMES = ["MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN"]
 
@@ -72,7 +80,8 @@ def _offset_seconds(zone: Column) -> Column:
     signed_hhmm = zone.try_cast("int")
     minutes = signed_hhmm % 100
     numeric = (signed_hhmm - minutes) * (HOUR // 100) + minutes * MINUTE
-    named = F.map_from_arrays(F.lit(list(ZONE_HOURS)), F.lit(list(ZONE_HOURS.values())))[F.upper(zone)] * HOUR
+    seconds = [round(hours * HOUR) for hours in ZONE_HOURS.values()]
+    named = F.map_from_arrays(F.lit(list(ZONE_HOURS)), F.lit(seconds))[F.upper(zone)]
     return F.when(zone == "Z", 0).when(_is_numeric(zone), numeric).otherwise(named)
 
 

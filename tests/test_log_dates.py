@@ -24,7 +24,8 @@ def read_by_definition(text):
     if not (worded or numeric):
         return UNREADABLE
     name = (worded or numeric)["zone"]
-    offset = f"{ZONE_HOURS[name.upper()]:+03}00" if name and name.isalpha() else name or "Z"
+    hours = ZONE_HOURS.get((name or "").upper())
+    offset = name or "Z" if hours is None else f"{int(hours):+03}{int(hours % 1 * 60):02}"
     try:
         if worded:
             form, local = 1, datetime.strptime(f"{worded[1]} {worded[3]} {offset}", "%a %b %d %H:%M:%S %Y %z")
@@ -47,6 +48,9 @@ def test_readable_dates(spark):
         "1970-01-01 00:30:00.000+0100": (2, "1969-12-31 23:30:00"),
         "2013-05-14 23:33:32.999999999999Zjunk": (3, "2013-05-14 23:33:32"),
         "2012-2-29 3:3:2.0Z": (3, "2012-02-29 03:03:02"),
+        "Mon Dec 31 20:00:00 MDT 2012": (1, "2013-01-01 02:00:00"),
+        "Tue Jan 01 08:00:00 jst 2013": (1, "2012-12-31 23:00:00"),
+        "2013-07-01 09:00:00.0ACST": (2, "2013-06-30 23:30:00"),
         "2013-09-29 03:00:00.0Z": (3, "2013-09-29 03:00:00"),
     }
     times = [(form, datetime.fromisoformat(text)) for form, text in cases.values()]
@@ -75,6 +79,8 @@ def test_unreadable_dates_are_null_and_never_roll_over(spark):
         "Son May 24 04:03:22 UTC 2015",
         "ſun May 24 04:03:22 UTC 2015",
         "Sun May 24 04:03:22 UTC 0000",
+        "Sun May 24 04:03:22 QQT 2015",
+        "Sun May 24 04:03:22 IST 2015",
         "Sun May",
         "Sun Apr 31 04:03:22 UTC 2015",
         "14/Mar/2014:01:26:36 +0000",
