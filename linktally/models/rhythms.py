@@ -1,5 +1,7 @@
 """Grouping sites by the hours at which their readers come."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -16,6 +18,9 @@ CLUSTERS = 4
 
 _HOURS = 24
 _RESTARTS = 4
+_MAX_STEPS = 100
+
+logger = logging.getLogger(__name__)
 
 
 def hourly_profiles(referrals: DataFrame, min_referrals: int = MIN_REFERRALS) -> DataFrame:
@@ -43,13 +48,16 @@ def with_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
         return points.drop("features").withColumn("cluster", place.cast("int") - 1)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, predictionCol="cluster").fit(points)
+        k_means = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=_MAX_STEPS, predictionCol="cluster")
+        return k_means.fit(points)
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:
         in_use = sum(size > 0 for size in model.summary.clusterSizes)
         return clusters - in_use, model.summary.trainingCost
 
     best = min(map_concurrently(profiles.sparkSession, fit, range(_RESTARTS)), key=shortfall)
+    if best.summary.numIter >= _MAX_STEPS:
+        logger.warning("the clusters were still moving after %d steps", _MAX_STEPS)
     return best.transform(points).drop("features")
 
 

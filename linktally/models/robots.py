@@ -1,33 +1,18 @@
 """Telling robots from people by how they behave, learned from clients that staff have judged."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linktally.functions.log_dates import MINUTE, time_slot
 from linktally.functions.statuses import is_not_found
+from linktally.models import classifier, pacing
 from linktally.operators.counts import sum_if, sums
-from linktally.sinks.scratch import checkpointed
-
-TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
-FLAG_SCORE = 0.5
-
-# A day's requests count as evenly spaced if their mean time is this close to midway, as a share of their span.
-_CLOCKWORK_TOLERANCE = 0.02
-_SCORE_STEPS = 10_000
 
 
 def latest_labels(verdicts: DataFrame, test_from: str) -> DataFrame:
-    """Per judged client: its latest label, with robot winning a tie, and its usage.
-
-    Clients last judged on or after the date `test_from` are held out for testing.
-    """
-    latest = verdicts.dropna().groupBy("client").agg(F.max(F.struct("reviewed_at", "is_robot")).alias("verdict"))
-    usage = F.when(F.col("verdict.reviewed_at") < F.lit(test_from).cast("timestamp_ntz"), TRAIN).otherwise(TEST)
-    return latest.select("client", F.col("verdict.is_robot").alias("label"), usage.alias("usage"))
+    """Per judged client: its latest label, with robot winning a tie, and its usage."""
+    return classifier.latest_labels(verdicts, ["client"], "is_robot", test_from)
 
 
 def client_behaviour(resolutions: DataFrame) -> DataFrame:
@@ -40,25 +25,18 @@ def client_behaviour(resolutions: DataFrame) -> DataFrame:
 
 
 def _client_days(resolutions: DataFrame) -> DataFrame:
-    second = F.unix_seconds("event_time")
     minutes = resolutions.groupBy("client", "event_date", time_slot("event_time", MINUTE)).agg(
         F.count("*").alias("n"),
         F.count_if(F.trim("referrer") == "").alias("no_referrer"),
         F.count_if(is_not_found()).alias("not_found"),
-        F.min(second).alias("earliest"),
-        F.max(second).alias("latest"),
-        F.sum(second.cast("double")).alias("seconds"),
+        *pacing.moments(),
     )
-    span = F.max("latest") - F.min("earliest")
-    # Requests at fixed intervals have their mean time exactly midway between the first and the last.
-    off_centre = F.abs(F.sum("seconds") / F.sum("n") - F.min("earliest") - span / 2)
-    is_clockwork = (F.sum("n") > 2) & (off_centre < _CLOCKWORK_TOLERANCE * (span + 1))
     return minutes.groupBy("client", "event_date").agg(
         *sums("n", "no_referrer", "not_found"),
         F.count("*").alias("minutes"),
         F.max("n").alias("peak"),
-        span.alias("span"),
-        is_clockwork.alias("is_clockwork"),
+        pacing.span().alias("span"),
+        pacing.is_clockwork().alias("is_clockwork"),
     )
 
 
@@ -78,55 +56,11 @@ def _features_of_days() -> dict[str, Column]:
 
 
 def train(behaviour: DataFrame, labels: DataFrame, model_path: str) -> PipelineModel:
-    """Fit a logistic regression on the training clients and save it, for `PipelineModel.load` to read later.
-
-    Three featureless examples, one of them a robot, act as a weak prior. They keep the model defined
-    when the labels are few, all alike or missing.
-    """
+    """Fit and save a model of the training clients; see `classifier.train`."""
     features = behaviour.drop("client", "n").columns
-    judged = behaviour.join(labels.where(F.col("usage") == TRAIN), "client").select(*features, "label")
-    prior = behaviour.sparkSession.range(3, numPartitions=1).select(
-        *(F.lit(0.0).alias(name) for name in features), (F.col("id") == 0).alias("label")
-    )
-    examples = checkpointed(judged.unionByName(prior).withColumn("target", F.col("label").cast("double")))
-    stages = [
-        VectorAssembler(inputCols=features, outputCol="features"),
-        LogisticRegression(labelCol="target", family="binomial", regParam=0.01, tol=1e-5),
-    ]
-    Pipeline(stages=stages).fit(examples).save(model_path)
-    # A model fresh from fitting refers to its session, which Spark cannot always send to the executors.
-    return PipelineModel.load(model_path)
+    return classifier.train(behaviour.join(labels, "client"), features, model_path)
 
 
 def score(model: PipelineModel, behaviour: DataFrame) -> DataFrame:
     """Per client: n, its chance of being a robot, and whether that is enough to flag it."""
-    scored = model.transform(behaviour).select("client", "n", vector_to_array("probability")[1].alias("score"))
-    return scored.withColumn("flagged", F.col("score") >= FLAG_SCORE)
-
-
-def with_labels(scores: DataFrame, labels: DataFrame) -> DataFrame:
-    """The scores beside each client's label and usage."""
-    labelled = scores.join(labels, "client", "left").fillna(UNLABELLED, "usage")
-    return labelled.select("client", "n", "label", "usage", "score", "flagged")
-
-
-def quality(labelled_scores: DataFrame) -> DataFrame:
-    """One row about the held-out clients: their numbers, area under the ROC curve, precision and recall.
-
-    The curve is drawn over a histogram of the scores, whose length is fixed.
-    """
-    robots, people, flagged = F.col("robots"), F.col("people"), F.col("flagged")
-    histogram = (
-        labelled_scores.where(F.col("usage") == TEST)
-        .groupBy(F.floor(F.col("score") * _SCORE_STEPS).alias("step"), flagged)
-        .agg(F.count_if("label").alias("robots"), F.count_if(~F.col("label")).alias("people"))
-        .withColumn("people_below", F.sum(people).over(Window.orderBy("step")) - people / 2)
-    )
-    caught = sum_if(flagged, "robots")
-    return histogram.agg(
-        F.zeroifnull(F.sum(robots)).alias("n_robots"),
-        F.zeroifnull(F.sum(people)).alias("n_people"),
-        F.try_divide(F.sum(robots * F.col("people_below")), F.sum(robots).cast("double") * F.sum(people)).alias("auc"),
-        F.try_divide(caught, caught + sum_if(flagged, "people")).alias("precision"),
-        F.try_divide(caught, F.sum(robots)).alias("recall"),
-    )
+    return classifier.with_scores(model, behaviour).select("client", "n", "score", "flagged")

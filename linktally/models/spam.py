@@ -1,16 +1,17 @@
-"""Scoring sites for referrals that were forged or made by machines.
+"""Scoring each site's referrals of each month for being forged or made by machines.
 
-Real referrals come from many readers, a few at a time. Each signal is a share, from 0 to 1, of a
-site's referrals that departs from this:
+Real referrals come from many readers, a few at a time and at no fixed pace. Each signal is a share, from 0
+to 1, of the month's referrals that departs from this:
 
 * burst_share: made in minutes in which the client was faster than a reader can be;
 * rotation_share: made in minutes in which the client claimed to come from many different sites;
 * bulk_share: made on days on which one client came from this site over and over;
-* concentration: the chance that two of its referrals have the same client;
+* clockwork_share: made on days on which one client came from it at even intervals;
+* concentration: the chance that two of them have the same client;
 * not_found_share: asking for DOIs that do not exist, as guessed ones do.
 
-No labels exist for this, so the score combines the signals as independent hints with fixed weights,
-and is held down for sites with too few referrals to tell.
+Referrals of the first three kinds are *suspect*. Months are judged one by one, so one forged month of a
+large site stands out, and no site is blamed in other months for what a client did in one.
 """
 
 import math
@@ -19,78 +20,116 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linktally.functions.log_dates import MINUTE, time_slot
+from linktally.functions.periods import period_start, start_of_label
 from linktally.functions.referrers import is_web
 from linktally.functions.statuses import is_not_found
+from linktally.models import classifier, pacing
 from linktally.operators.counts import sum_if, sums
 from linktally.operators.joins import join_skewed
-from linktally.sinks.scratch import materialized
+from linktally.sinks.scratch import materialized_for_a_while, stored
 
 BURST_PER_MINUTE = 10
 ROTATED_SITES_PER_MINUTE = 5
 BULK_PER_DAY = 25
-FLAG_SCORE = 0.5
-
-# How far each signal, if it covered all of a site's referrals, would prove spam alone.
-_WEIGHTS = {"burst_share": 0.9, "rotation_share": 0.9, "bulk_share": 0.7, "concentration": 0.4, "not_found_share": 0.3}
+# With fewer training reviews of either verdict than this, fixed weights do better than learned ones.
+LEAST_REVIEWS = 10
+
+SITE_MONTH = ("domain", "period_start")
+
+# How far each signal, if it covered all of a month's referrals, would prove spam alone.
+_WEIGHTS = {
+    "burst_share": 0.9,
+    "rotation_share": 0.9,
+    "bulk_share": 0.7,
+    "clockwork_share": 0.5,
+    "concentration": 0.4,
+    "not_found_share": 0.3,
+}
 # The number of referrals at which the evidence counts half.
 _HALF_EVIDENCE = 10
 
 
-def client_minutes(referrals: DataFrame) -> DataFrame:
-    """The stored counts n and not_found per client, event_date, minute and domain.
+def site_months(referrals: DataFrame, path: str) -> DataFrame:
+    """Store per site and month: n, n_suspect, n_clients, n_readers (clients not wholly suspect), the signals and pace.
 
-    Requests without a site still show how fast their client is, so they stay, under a null domain.
+    pace is the mean logarithm of the seconds between a client's referrals of one day.
     """
+    # Requests without a site still show how fast their client is, so they stay, under a null domain.
     site = F.when(is_web(), F.col("domain")).alias("domain")
     cells = referrals.groupBy("client", "event_date", time_slot("event_time", MINUTE).alias("minute"), site)
-    return materialized(cells.agg(F.count("*").alias("n"), F.count_if(is_not_found()).alias("not_found")))
+    figures = F.count("*").alias("n"), F.count_if(is_not_found()).alias("not_found"), *pacing.moments()
+    with materialized_for_a_while(cells.agg(*figures)) as minutes:
+        return stored(_signals(_client_days(minutes)), path)
+
+
+def latest_labels(reviews: DataFrame, test_from: str) -> DataFrame:
+    """Per reviewed site and month: its latest label, with spam winning a tie, and its usage."""
+    dated = reviews.select("*", start_of_label("month", "traffic_month"))
+    return classifier.latest_labels(dated, SITE_MONTH, "is_spam", test_from)
 
 
-def spam_scores(minutes: DataFrame) -> DataFrame:
-    """Per site in `client_minutes`: n, n_clients, the signals, a score from 0 to 1, a flag and its main reason."""
+def spam_scores(labelled: DataFrame, model_path: str) -> DataFrame:
+    """Add to labelled `site_months` a score from 0 to 1, flagged, and as reason a flagged month's strongest signal.
+
+    With enough training reviews the score is learned, and its model saved. Otherwise the signals are combined
+    as independent hints with fixed weights, held down where there are too few referrals to tell.
+    """
     hints = {name: weight * F.col(name) for name, weight in _WEIGHTS.items()}
-    doubt = math.prod(1 - hint for hint in hints.values())
-    evidence = F.col("n") / (F.col("n") + _HALF_EVIDENCE)
+    if min(classifier.training_counts(labelled)) >= LEAST_REVIEWS:
+        examples = labelled.withColumns({"volume": F.ln("n"), "per_client": F.ln(F.col("n") / F.col("n_clients"))})
+        model = classifier.train(examples, [*_WEIGHTS, "pace", "volume", "per_client"], model_path)
+        scored = classifier.with_scores(model, examples).drop("volume", "per_client")
+    else:
+        doubt, evidence = math.prod(1 - hint for hint in hints.values()), F.col("n") / (F.col("n") + _HALF_EVIDENCE)
+        scored = classifier.with_flags(labelled.withColumn("score", (1 - doubt) * evidence))
     strongest = F.greatest(*(F.struct(hint.alias("hint"), F.lit(name).alias("signal")) for name, hint in hints.items()))
-    return (
-        _signals(minutes)
-        .withColumn("score", (1 - doubt) * evidence)
-        .withColumn("flagged", F.col("score") >= FLAG_SCORE)
-        .withColumn("reason", F.when(F.col("flagged"), strongest["signal"]))
-    )
+    return scored.withColumn("reason", F.when(F.col("flagged"), strongest["signal"]))
+
 
+def honest_counts(scores: DataFrame) -> DataFrame:
+    """Per site and month, n without the suspect referrals; in a flagged month, each reader counts only once.
 
-def without_spam(rows: DataFrame, scores: DataFrame) -> DataFrame:
-    """The rows whose domain is not flagged."""
-    return rows.join(scores.where("flagged"), "domain", "left_anti")
+    A client can thus neither lift a site into the top lists nor get one with ordinary readers struck off them.
+    """
+    n = F.when(F.col("flagged"), F.col("n_readers")).otherwise(F.col("n") - F.col("n_suspect"))
+    return scores.select(*SITE_MONTH, n.alias("n")).where(F.col("n") > 0)
 
 
-def _signals(minutes: DataFrame) -> DataFrame:
-    n = F.sum("n")
+def _client_days(minutes: DataFrame) -> DataFrame:
+    n, is_burst, is_rotation = F.sum("n"), F.col("is_burst"), F.col("is_rotation")
     odd_minutes = (
         minutes.groupBy("client", "minute")
         .agg(
             (n > BURST_PER_MINUTE).alias("is_burst"),
             (F.count("domain") >= ROTATED_SITES_PER_MINUTE).alias("is_rotation"),
         )
-        .where(F.col("is_burst") | F.col("is_rotation"))
+        .where(is_burst | is_rotation)
     )
-    days = (
+    return (
         join_skewed(minutes.where(F.isnotnull("domain")), odd_minutes, ["client", "minute"], "left")
         .groupBy("domain", "client", "event_date")
         .agg(
             *sums("n", "not_found"),
-            sum_if(F.col("is_burst")).alias("burst"),
-            sum_if(F.col("is_rotation")).alias("rotation"),
+            sum_if(is_burst).alias("burst"),
+            sum_if(is_rotation).alias("rotation"),
             F.when(n > BULK_PER_DAY, n).otherwise(0).alias("bulk"),
+            F.when(n > BULK_PER_DAY, n).otherwise(sum_if(is_burst | is_rotation)).alias("suspect"),
+            F.when(pacing.is_clockwork(), n).otherwise(0).alias("clockwork"),
+            (n * pacing.log_pause()).alias("pace"),
         )
     )
-    parts = ("burst", "rotation", "bulk", "not_found")
-    clients = days.groupBy("domain", "client").agg(*sums("n", *parts))
+
+
+def _signals(client_days: DataFrame) -> DataFrame:
+    n, parts = F.sum("n"), ("burst", "rotation", "bulk", "clockwork", "not_found")
+    clients = client_days.groupBy("domain", period_start(), "client").agg(*sums("n", "suspect", "pace", *parts))
     pairs_of_one_client = F.sum(F.col("n") * (F.col("n") - 1.0))
-    return clients.groupBy("domain").agg(
+    return clients.groupBy(*SITE_MONTH).agg(
         n.alias("n"),
+        F.sum("suspect").alias("n_suspect"),
         F.count("*").alias("n_clients"),
+        F.count_if(F.col("suspect") < F.col("n")).alias("n_readers"),
         *((F.sum(name) / n).alias(f"{name}_share") for name in parts),
         (pairs_of_one_client / F.greatest(n * (n - 1.0), F.lit(1))).alias("concentration"),
+        (F.sum("pace") / n).alias("pace"),
     )

@@ -2,22 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linktally.functions.periods import period_start
-from linktally.models import forecast, rhythms, robots, spam
+from linktally.models import classifier, forecast, rhythms, robots, spam
 from linktally.months import MonthRange
-from linktally.operators.counts import sum_by
 from linktally.operators.ranking import TOP_LIMIT, top_per_group
 from linktally.plans import REPORTING_RANGE
 from linktally.sinks.scratch import checkpointed, new_folder, stored
 from linktally.sources.archive import Archive
 
+# Staff reviews from this date on are held out for testing.
+_TEST_FROM = "2015-09-01"
+
 
 def robot_classifier(
     spark: SparkSession,
     archive_dir: str,
     months: MonthRange = REPORTING_RANGE,
     output_dir: str | None = None,
-    test_from: str = "2015-09-01",
+    test_from: str = _TEST_FROM,
 ) -> DataFrame:
     """Every client's chance of being a robot; the `model` and its held-out `quality` are saved.
 
@@ -29,9 +30,9 @@ def robot_classifier(
     behaviour = checkpointed(robots.client_behaviour(archive.resolutions(months)))
     labels = robots.latest_labels(archive.table("robot_labels"), test_from)
     model = robots.train(behaviour, labels, f"{output_dir}/model")
-    scores = checkpointed(robots.with_labels(robots.score(model, behaviour), labels))
-    robots.quality(scores).write.parquet(f"{output_dir}/quality")
-    return scores
+    scores = checkpointed(classifier.with_labels(robots.score(model, behaviour), labels))
+    classifier.quality(scores).write.parquet(f"{output_dir}/quality")
+    return scores.select("client", "n", "label", "usage", "score", "flagged")
 
 
 def domain_traffic_forecast(
@@ -60,23 +61,39 @@ def domain_rhythm_clusters(
     return rhythms.with_distances(clustered, stored(rhythms.cluster_means(clustered), f"{output_dir}/clusters"))
 
 
-def referrer_spam_detection(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
-    """Every site's score for forged or machine-made referrals, with the signals behind it.
+def referrer_spam_detection(
+    spark: SparkSession,
+    archive_dir: str,
+    months: MonthRange = REPORTING_RANGE,
+    output_dir: str | None = None,
+    test_from: str = _TEST_FROM,
+) -> DataFrame:
+    """Every site's score for forged or machine-made referrals, month by month; the held-out `quality` is saved.
 
-    Columns: domain, n, n_clients, the signals that `linktally.models.spam` explains, score, flagged, and
-    reason, the strongest signal of a flagged site.
+    It learns from the verdicts in referrer_labels before `test_from`, if there are enough. Columns: domain,
+    period_start, the counts and signals that `linktally.models.spam` explains, label, usage, score, flagged, and
+    reason, the strongest signal of a flagged month.
     """
-    return spam.spam_scores(spam.client_minutes(Archive(spark, archive_dir).referrals(months)))
+    output_dir = output_dir or new_folder(spark, "spam-model")
+    scores = checkpointed(_spam_scores(Archive(spark, archive_dir), months, output_dir, test_from))
+    classifier.quality(scores).write.parquet(f"{output_dir}/quality")
+    return scores
 
 
 def top_sites_without_spam(
     spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE, limit: int = TOP_LIMIT
 ) -> DataFrame:
-    """Each month's leading sites once those flagged as spam are kept out.
+    """Each month's leading sites once suspect referrals are taken off.
 
-    Columns: period_start, place, domain and n.
+    In a month that is flagged as spam, each of a site's other readers counts once. Columns: period_start, place,
+    domain and n.
     """
-    minutes = spam.client_minutes(Archive(spark, archive_dir).referrals(months))
-    counts = sum_by(minutes.dropna(subset="domain"), period_start(), "domain")
-    leaders = top_per_group(spam.without_spam(counts, spam.spam_scores(minutes)), "period_start", "domain", limit)
+    scores = _spam_scores(Archive(spark, archive_dir), months, new_folder(spark, "spam-model"), _TEST_FROM)
+    leaders = top_per_group(spam.honest_counts(scores), "period_start", "domain", limit)
     return leaders.select("period_start", "place", "domain", "n")
+
+
+def _spam_scores(archive: Archive, months: MonthRange, output_dir: str, test_from: str) -> DataFrame:
+    signals = spam.site_months(archive.referrals(months), f"{output_dir}/signals")
+    labels = spam.latest_labels(archive.optional_table("referrer_labels"), test_from)
+    return spam.spam_scores(classifier.with_labels(signals, labels), f"{output_dir}/model")

@@ -11,11 +11,11 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from linktally import MonthRange
-from linktally.models import forecast, rhythms, robots, spam
+from linktally.models import classifier, forecast, rhythms, robots
 from linktally.plans import REPORTING_RANGE, models
 from linktally.plans.sql import standalone
-from linktally.sources.archive import Archive
-from tests.support import RULES, assert_matches_sql, log_line, numbered, referrals_of, rows, select, write_archive
+from linktally.sources.archive import TABLE_SCHEMAS, Archive
+from tests.support import RULES, assert_matches_sql, log_line, numbered, referrals_of, rows, select, write_parquet
 
 
 def test_robots_are_recognised_among_held_out_clients(spark, sample_archive, tmp_path):
@@ -27,7 +27,7 @@ def test_robots_are_recognised_among_held_out_clients(spark, sample_archive, tmp
     is_robot, score = map(np.array, zip(*rows(scores.where("usage = 'test'"), "label", "score")))
     auc = (np.sign(score[is_robot, None] - score[~is_robot]).mean() + 1) / 2
     assert auc > 0.85
-    assert spark.read.parquet(str(tmp_path / "quality")).first().auc == pytest.approx(auc, abs=1e-3)
+    assert spark.read.parquet(str(tmp_path / "quality")).first().auc == pytest.approx(auc, abs=1e-6)
 
     behaviour = robots.client_behaviour(Archive(spark, sample_archive).resolutions(REPORTING_RANGE))
     rescored = robots.score(PipelineModel.load(str(tmp_path / "model")), behaviour)
@@ -54,6 +54,20 @@ def test_the_latest_complete_verdict_is_the_label(spark, odd_archive):
     ]
 
 
+@pytest.mark.parametrize(("labels", "score"), [([], 1 / 3), ([True] * 5, 0.75), ([False], 0.25)])
+def test_labels_that_teach_nothing_give_everyone_the_same_score(spark, tmp_path, labels, score):
+    examples = [*((float(place), label, "train") for place, label in enumerate(labels)), (9.0, True, "test")]
+    labelled = spark.createDataFrame(examples, "volume DOUBLE, label BOOLEAN, usage STRING")
+    scored = classifier.with_scores(classifier.train(labelled, ["volume"], str(tmp_path / "model")), labelled)
+    assert rows(scored, "score") == [(pytest.approx(score),)] * len(examples)
+
+
+def test_the_area_under_the_curve_is_exact_for_ties_and_for_tiny_differences(spark):
+    scores = [(True, 0.9), (True, 0.5 + 1e-12), (False, 0.5), (True, 0.2), (False, 0.2), (False, 0.1)]
+    held_out = spark.createDataFrame(scores, "label BOOLEAN, score DOUBLE").withColumn("usage", F.lit("test"))
+    assert rows(classifier.quality(held_out)) == [pytest.approx((3, 3, 7.5 / 9, 2 / 3, 2 / 3))]
+
+
 def test_clients_can_be_scored_in_a_session_that_has_observed_metrics(spark, odd_archive):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     assert models.robot_classifier(spark, odd_archive).count() == 5
@@ -132,8 +146,8 @@ def test_each_of_a_few_distinct_rhythms_gets_its_own_cluster(suffixes, rhythm_co
 
 
 @pytest.fixture(scope="module")
-def planted_spam():
-    """Honest sites and three kinds of spam, all made up for the tests."""
+def planted_spam(tmp_path_factory):
+    """An archive without reviews, of honest sites and several kinds of spam, all made up for the tests."""
     chance, start = random.Random(10), datetime(2013, 3, 1)
 
     def visit(site, client, seconds):
@@ -149,21 +163,45 @@ def planted_spam():
     lines += [visit("hammer", f"240.3.0.{index // 20}", index % 20) for index in range(160)]
     lines += [visit(f"ring{index % 6}", f"240.4.0.{index // 6}", index % 6) for index in range(360)]
     lines += [visit("drip", "240.5.0.1", 300 * index) for index in range(200)]
-    return lines
 
+    april, may = 31 * 86_400, 61 * 86_400
+    lines += [visit("large", f"240.6.{index % 999}.1", may + 20_000 * index) for index in range(3_000)]
+    lines += [visit("large", f"240.7.0.{index // 20}", april + index % 20) for index in range(200)]
+    lines += [visit("small", f"240.8.0.{index}", month + 9_000 * index) for index in range(3) for month in (april, may)]
+    lines += [visit("small", "240.8.1.1", april + second) for second in range(40)]
+
+    folder = tmp_path_factory.mktemp("spam")
+    for name, records in {"access_log": numbered({"access_log_201303": lines}), "suffix_rules": enumerate(RULES)}.items():
+        write_parquet(folder / f"{name}.parquet", records, TABLE_SCHEMAS[name])
+    return str(folder)
+
+
+def test_only_the_forged_months_are_flagged_each_for_its_own_reason(spark, planted_spam):
+    scores = models.referrer_spam_detection(spark, planted_spam)
+    assert scores.where("NOT coalesce(score BETWEEN 0 AND 1, false)").isEmpty()
+    assert rows(scores.where("flagged").select(F.month("period_start"), "domain", "reason")) == [
+        (3, "drip.test", "bulk_share"),
+        (3, "hammer.test", "burst_share"),
+        *((3, f"ring{index}.test", "rotation_share") for index in range(6)),
+        (4, "large.test", "burst_share"),
+        (4, "small.test", "burst_share"),
+    ]
 
-def test_spam_is_flagged_for_its_own_reason_and_honest_sites_are_not(suffixes, planted_spam):
-    scores = spam.spam_scores(spam.client_minutes(referrals_of(suffixes, planted_spam)))
-    assert scores.count() == scores.where("score BETWEEN 0 AND 1").count() == 15
-    assert dict(rows(scores.where("flagged"), "domain", "reason")) == {
-        "hammer.test": "burst_share",
-        "drip.test": "bulk_share",
-        **{f"ring{index}.test": "rotation_share" for index in range(6)},
-    }
+
+def test_spam_loses_its_places_but_a_site_keeps_its_readers_after_one_clients_burst(spark, planted_spam):
+    leaders = models.top_sites_without_spam(spark, planted_spam, MonthRange.parse("2013-03", "2013-05"), limit=2)
+    assert rows(leaders.select(F.month("period_start"), "place", "domain", "n")) == [
+        (3, 1, "honest0.test", 100),
+        (3, 2, "honest1.test", 100),
+        (4, 1, "small.test", 3),
+        (5, 1, "large.test", 134),
+        (5, 2, "small.test", 3),
+    ]
 
 
-def test_spam_gives_up_its_places_in_the_top_lists(spark, planted_spam, tmp_path):
-    lines = numbered({"access_log_201303": planted_spam})
-    archive_dir = write_archive(tmp_path, access_log=lines, suffix_rules=enumerate(RULES))
-    leaders = models.top_sites_without_spam(spark, archive_dir, limit=2)
-    assert rows(leaders, "place", "domain", "n") == [(1, "honest0.test", 130), (2, "honest1.test", 100)]
+def test_spam_scores_agree_with_held_out_reviews(spark, sample_archive, tmp_path):
+    scores = models.referrer_spam_detection(spark, sample_archive, output_dir=str(tmp_path))
+    expected = "SELECT domain, period_start, count(*) AS n FROM web_referrals GROUP BY ALL"
+    assert_matches_sql(scores.select("domain", "period_start", "n"), sample_archive, standalone(expected))
+    assert spark.read.parquet(str(tmp_path / "quality")).first().auc > 0.8
+    assert PipelineModel.load(str(tmp_path / "model")).stages
