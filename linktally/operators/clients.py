@@ -1,10 +1,13 @@
 """What single clients do: their visits, and the days on which they behave like robots."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linktally.functions.log_dates import MINUTE, time_slot
 from linktally.functions.periods import period_start
+from linktally.functions.statuses import is_not_found
 from linktally.operators.counts import count_by
 from linktally.operators.joins import MAX_BROADCAST_BYTES, join_lookup, size_in_bytes
 from linktally.sinks.scratch import checkpointed, materialized
@@ -26,21 +29,42 @@ def visits(
     `max_sorted_requests`, such as proxies and crawlers, take a longer way that splits them by time.
     """
     requests = materialized(referrals.select("client", "event_time", "line_id", "doi", "domain"))
+    parts = _in_visits(requests, gap_seconds, max_sorted_requests, "domain")
+    return reduce(DataFrame.unionByName, map(_per_visit, parts))
+
+
+def dois_read_in_visits(resolutions: DataFrame, max_sorted_requests: int = MAX_SORTED_REQUESTS) -> DataFrame:
+    """The visit and doi of every request that is no robot's and asks for a DOI that exists.
+
+    The other requests still hold a visit together.
+    """
+    doi = F.when(~is_not_found(), F.col("doi")).alias("doi")
+    requests = materialized(resolutions.select("client", "event_time", "event_date", "line_id", doi))
+    robots = checkpointed(robot_days(requests).select("client", "event_date"))
+    is_small = size_in_bytes(robots) <= MAX_BROADCAST_BYTES
+    parts = _in_visits(requests, VISIT_GAP_SECONDS, max_sorted_requests)
+    placed = reduce(DataFrame.union, (part.select("client", "event_date", "visit", "doi") for part in parts))
+    of_readers = join_lookup(placed.dropna(subset="doi"), robots, robots.columns, "left_anti", is_small)
+    return of_readers.select(F.struct("client", "visit.started_at").alias("visit"), "doi")
+
+
+def _in_visits(requests: DataFrame, gap_seconds: int, max_sorted_requests: int, *noted: str) -> list[DataFrame]:
+    """Stored requests `_with_visit`: those of ordinary clients and, if there are any, those of busy ones."""
+
+    def by_sorting(rows: DataFrame) -> DataFrame:
+        return _with_visit(rows.withColumn("last_time", F.col("event_time")), gap_seconds, *noted)
+
     busy = checkpointed(count_by(requests, "client").where(F.col("n") > max_sorted_requests).select("client"))
     busy_bytes = size_in_bytes(busy)
     if not busy_bytes:
-        return _visits_by_sorting(requests, gap_seconds)
+        return [by_sorting(requests)]
     is_small = busy_bytes <= MAX_BROADCAST_BYTES
     of_ordinary = join_lookup(requests, busy, ["client"], "left_anti", is_small)
     of_busy = join_lookup(requests, busy, ["client"], "left_semi", is_small)
-    return _visits_by_sorting(of_ordinary, gap_seconds).unionByName(_visits_by_slots(of_busy, gap_seconds))
-
-
-def _visits_by_sorting(requests: DataFrame, gap_seconds: int) -> DataFrame:
-    return _per_visit(_with_visit(requests.withColumn("last_time", F.col("event_time")), gap_seconds))
+    return [by_sorting(of_ordinary), _by_slots(of_busy, gap_seconds, *noted)]
 
 
-def _visits_by_slots(requests: DataFrame, gap_seconds: int) -> DataFrame:
+def _by_slots(requests: DataFrame, gap_seconds: int, *noted: str) -> DataFrame:
     """No visit can end inside a time slot as long as the gap, so only slots, which the calendar bounds, are sorted.
 
     The visits are joined back under a salt, in case one burst holds most of a client's requests.
@@ -48,28 +72,28 @@ def _visits_by_slots(requests: DataFrame, gap_seconds: int) -> DataFrame:
     salt = F.pmod(F.xxhash64("line_id", "doi"), F.lit(_SALTS))
     slotted = requests.withColumns({"slot": time_slot("event_time", gap_seconds), "salt": salt})
     slots = slotted.groupBy("client", "slot").agg(
-        F.min(F.struct("event_time", "line_id", "domain")).alias("first"),
+        F.min(F.struct("event_time", "line_id", *noted)).alias("first"),
         F.max("event_time").alias("last_time"),
         F.collect_set("salt").alias("salts"),
     )
-    assigned = _with_visit(slots.select("*", "first.*"), gap_seconds).select(
+    assigned = _with_visit(slots.select("*", "first.*"), gap_seconds, *noted).select(
         "client", "slot", F.explode("salts").alias("salt"), "visit", "last_time"
     )
-    return _per_visit(slotted.join(assigned, ["client", "slot", "salt"]))
+    return slotted.join(assigned, ["client", "slot", "salt"])
 
 
-def _with_visit(spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """Add the visit of spans that last from event_time to last_time: when it began, and from which domain."""
+def _with_visit(spans: DataFrame, gap_seconds: int, *noted: str) -> DataFrame:
+    """Add the visit of spans from event_time to last_time: when it began, and the `noted` columns of its first."""
     in_order = Window.partitionBy("client").orderBy("event_time", "line_id")
     pause = F.unix_seconds("event_time") - F.unix_seconds(F.lag("last_time").over(in_order))
-    opening = F.struct(F.col("event_time").alias("started_at"), F.col("domain").alias("entry_domain"))
+    opening = F.struct(F.col("event_time").alias("started_at"), *noted)
     openings = spans.withColumn("opening", F.when(pause.isNull() | (pause > gap_seconds), opening))
     return openings.withColumn("visit", F.last("opening", ignorenulls=True).over(in_order))
 
 
 def _per_visit(requests: DataFrame) -> DataFrame:
     return (
-        requests.groupBy("client", "visit.started_at", "visit.entry_domain")
+        requests.groupBy("client", "visit.started_at", F.col("visit.domain").alias("entry_domain"))
         .agg(F.max("last_time").alias("ended_at"), F.count("*").alias("n"), F.count_distinct("doi").alias("n_dois"))
         .select("client", "started_at", "ended_at", "n", "n_dois", "entry_domain")
     )

@@ -1,11 +1,13 @@
-"""Analyses of the graph that links sites to the DOIs they refer."""
+"""Analyses of the graphs that link sites, and visits, to DOIs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linktally.graph.influence import influence
 from linktally.graph.links import ReferralGraph
+from linktally.graph.related import nearest_dois
 from linktally.graph.similarity import mirror_groups, similar_pairs
 from linktally.months import MonthRange
+from linktally.operators.clients import dois_read_in_visits
 from linktally.plans import REPORTING_RANGE
 from linktally.sources.archive import Archive
 
@@ -35,3 +37,12 @@ def doi_domain_influence(spark: SparkSession, archive_dir: str, months: MonthRan
     Columns: side (domain or doi), node, degree, and score, a PageRank that adds up to 1 on each side.
     """
     return influence(ReferralGraph.of(Archive(spark, archive_dir).referrals(months)).links)
+
+
+def related_dois(spark: SparkSession, archive_dir: str, months: MonthRange = REPORTING_RANGE) -> DataFrame:
+    """For each DOI, the ten others that readers most typically resolve in the same visit, as further reading.
+
+    Robots' requests and DOIs that were not found are left out. Two DOIs must share two visits. Columns: doi, place,
+    related_doi, n_shared, and similarity, the share of the visits with either DOI that have both.
+    """
+    return nearest_dois(dois_read_in_visits(Archive(spark, archive_dir).resolutions(months)))

@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linktally.graph import similarity
 from linktally.graph.components import connected_components
 from linktally.graph.influence import influence
+from linktally.graph.related import nearest_dois
 from linktally.graph.similarity import Likeness, mirror_groups, similar_pairs
 from linktally.operators.counts import count_by
 from linktally.plans.graph import doi_domain_influence
@@ -51,6 +53,25 @@ def test_no_similar_pair_is_missed(spark, seed, likeness):
     assert rows(similar_pairs(links_of(spark, sets), likeness).drop("similarity")) == expected
 
 
+def test_sites_that_draw_on_one_small_pool_give_few_candidates(spark, monkeypatch):
+    chance, candidates, counted = random.Random(7), similarity._candidates, []
+    sets = {f"{site:05}.test": sorted(map(str, chance.sample(range(1_000), 4))) for site in range(20_000)}
+    holders = defaultdict(list)
+    for site, dois in sets.items():
+        for three in itertools.combinations(dois, 3):
+            holders[three].append(site)
+
+    def counted_candidates(*arguments):
+        counted.append(checkpointed(candidates(*arguments)))
+        return counted[0]
+
+    monkeypatch.setattr(similarity, "_candidates", counted_candidates)
+    found = rows(similar_pairs(links_of(spark, sets)), "domain_a", "domain_b")
+    assert found == sorted({pair for sites in holders.values() for pair in itertools.combinations(sites, 2)})
+    # A million pairs of these sites share one of their two rarest DOIs.
+    assert counted[0].count() < 10_000
+
+
 def test_a_pair_exactly_at_both_limits_is_similar(spark):
     sets = {"half": "abc", "whole": "abcdef", "too large": "abcuvwx", "two": "ab", "two again": "ab"}
     assert rows(similar_pairs(links_of(spark, sets))) == [("half", "whole", 3, 6, 3, 0.5)]
@@ -87,6 +108,28 @@ def test_components_of_long_paths_stars_and_repeated_edges(spark):
     assert found == sorted((node, min(piece)) for piece in (path, star, ring) for node in piece)
 
 
+@pytest.mark.parametrize("max_paired_dois", [6, 1_000])
+def test_related_dois_equal_those_of_all_pairs_whichever_visits_count_as_long(spark, max_paired_dois):
+    chance, visits_of = random.Random(8), defaultdict(set)
+    records = [(visit, str(int(chance.paretovariate(0.3)) % 150)) for visit in range(300) for _ in range(visit % 7)]
+    records += [(-visit, str(doi)) for visit in (1, 2, 3) for doi in chance.sample(range(150), 100)]
+    for visit, doi in records:
+        visits_of[doi].add(visit)
+    expected = []
+    for doi, own in sorted(visits_of.items()):
+        shared = {other: own & theirs for other, theirs in visits_of.items() if other != doi and len(own & theirs) > 1}
+        ranked = sorted((-len(both) / len(own | visits_of[other]), other) for other, both in shared.items())
+        expected += [(doi, place, other, len(shared[other])) for place, (_, other) in enumerate(ranked[:10], 1)]
+    found = nearest_dois(table(spark, records, "visit BIGINT, doi STRING"), max_paired_dois=max_paired_dois)
+    assert rows(found.drop("similarity")) == expected
+
+
+def test_two_crawls_of_the_same_dois_are_not_paired_out(spark):
+    crawls = spark.range(100_000).selectExpr("id % 2 AS visit", "lpad(id DIV 2, 5, '0') AS doi")
+    found = nearest_dois(crawls).groupBy("n_shared", "similarity").agg(F.count("*"), F.max("related_doi"))
+    assert rows(found) == [(2, 1, 500_000, "00010")]
+
+
 def scores_by_plain_iteration(pairs):
     index = defaultdict(lambda: len(index))
     domains, dois = np.array([(index["domain", domain], index["doi", doi]) for domain, doi in pairs]).T
