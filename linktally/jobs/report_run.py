@@ -184,5 +184,6 @@ class ReportRun:
                 if afterwards:
                     afterwards()
 
-            actions = [partial(self.audit.write, counts, self.options.months), *(partial(take, *step) for step in steps)]
+            record = partial(self.audit.write, counts, self.options.months)
+            actions = [record, *(partial(take, *step) for step in steps)]
             map_concurrently(self.spark, call, actions, self.workers)

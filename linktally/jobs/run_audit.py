@@ -29,7 +29,7 @@ logger = logging.getLogger(__name__)
 
 
 def with_outcomes(parsed: DataFrame, months: MonthRange, strict: bool) -> DataFrame:
-    """Add the `AUDIT_KEYS` to parsed lines. Those that are no resolutions stay to be counted, but lose their content."""
+    """Add the `AUDIT_KEYS` to parsed lines. Those that are no resolutions stay to be counted, without their content."""
     outcome = F.when(is_resolution(months, strict), _COUNTED).otherwise(F.coalesce("reason", F.lit(_OUT_OF_RANGE)))
     content = ("event_date", "doi", "status", "referrer")
     return (

@@ -12,7 +12,8 @@ _USUAL_PAUSE = 300
 def moments() -> list[Column]:
     """The aggregates over resolutions that, with their count n, the other functions here aggregate further."""
     second = F.unix_seconds("event_time")
-    return [F.min(second).alias("earliest"), F.max(second).alias("latest"), F.sum(second.cast("double")).alias("seconds")]
+    total = F.sum(second.cast("double"))
+    return [F.min(second).alias("earliest"), F.max(second).alias("latest"), total.alias("seconds")]
 
 
 def span() -> Column:

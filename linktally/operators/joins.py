@@ -90,7 +90,8 @@ def join_crowded(rows: DataFrame, other: DataFrame, keys: list[str], rows_per_sa
     if not crowd_bytes:
         return rows.join(other, keys)
     sides = (join_lookup(side, crowds, keys, "left", crowd_bytes <= MAX_BROADCAST_BYTES) for side in (rows, other))
-    return _salted_join(*sides, keys, "inner", F.xxhash64(*rows.columns), F.coalesce("n_salts", F.lit(1))).drop("n_salts")
+    joined = _salted_join(*sides, keys, "inner", F.xxhash64(*rows.columns), F.coalesce("n_salts", F.lit(1)))
+    return joined.drop("n_salts")
 
 
 def _salted_join(

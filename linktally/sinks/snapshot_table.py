@@ -72,7 +72,9 @@ class SnapshotTable:
         """The rows as they stand now, of the given months only if any are given."""
         return self._read(self._folders if months is None else months, lambda rows: rows)
 
-    def read_around(self, rows: DataFrame, keys: list[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    def read_around(
+        self, rows: DataFrame, keys: list[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ) -> DataFrame:
         """The stored rows with the dates and keys of these rows, and perhaps others of the same dates.
 
         Late lines touch many days thinly. The keys of the thinnest days, as many as may be broadcast, narrow the

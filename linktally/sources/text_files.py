@@ -42,7 +42,8 @@ def read_log_folder(spark: SparkSession, folder: str, months: MonthRange) -> Dat
 def read_logs(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     """The lines of exactly these logs of a folder, whatever their names, as file_name and raw_line."""
     wanted = set(names)
-    files = [_literal(f"{folder}/{name}") for name in Folder(spark, folder).matches("*", only_files=True) if name in wanted]
+    present = Folder(spark, folder).matches("*", only_files=True)
+    files = [_literal(f"{folder}/{name}") for name in present if name in wanted]
     inside = [name for name in _files_in_subfolders(spark, folder, "*") if name.partition("/")[0] in wanted]
     return _with_subfolders(as_log_lines(spark.read.text(files)), folder, inside)
 

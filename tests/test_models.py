@@ -171,7 +171,8 @@ def planted_spam(tmp_path_factory):
     lines += [visit("small", "240.8.1.1", april + second) for second in range(40)]
 
     folder = tmp_path_factory.mktemp("spam")
-    for name, records in {"access_log": numbered({"access_log_201303": lines}), "suffix_rules": enumerate(RULES)}.items():
+    tables = {"access_log": numbered({"access_log_201303": lines}), "suffix_rules": enumerate(RULES)}
+    for name, records in tables.items():
         write_parquet(folder / f"{name}.parquet", records, TABLE_SCHEMAS[name])
     return str(folder)
 

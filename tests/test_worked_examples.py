@@ -170,7 +170,7 @@ def test_the_weekly_rate_forgets_a_day_after_seven(spark, archive_of):
 
 
 def test_records_are_identical_whatever_their_client_hour_and_path(spark, archive_of):
-    lines = [log_line(NEW_YEAR), log_line("2013-01-01 23:59:59", client="240.9.9.9", referrer="https://www.site.test/x")]
+    lines = [log_line(NEW_YEAR), log_line("2013-01-01 23:59:59", client="240.9.9.9", referrer="ftp://www.site.test/x")]
     lines += [log_line(NEW_YEAR, status="200/ok"), log_line(NEW_YEAR, "10.1/A"), log_line(NEW_YEARS_EVE, referrer="")]
     assert rows(counts.identical_record_counts(spark, archive_of(lines), WINTER)) == [
         (date(2012, 12, 31), "10.1/a", "", "no-reffer", "", "200/OK", 1),
