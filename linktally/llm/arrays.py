@@ -58,7 +58,7 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def count_within(
     owners: np.ndarray, hashes: np.ndarray, times: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Where each hash first occurs under each owner, in order, and how often there; an entry may count several `times`."""
+    """Where each hash first occurs under each owner, in order, and how often; an entry may count several `times`."""
     codes, _ = pd.factorize(hashes + owners.astype(np.uint64))
     firsts, _ = runs(np.maximum.accumulate(codes))
     return firsts, np.bincount(codes, times).astype(np.int64, copy=False)

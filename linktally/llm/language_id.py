@@ -49,11 +49,13 @@ class LanguageModel:
         which is broadcast; rarer words are scored by their n-grams.
         """
         labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
-        languages = [row.lang for row in count_by(labelled, "lang").orderBy(F.desc("n"), "lang").take(MAX_LANGUAGES + 1)]
+        commonest_first = count_by(labelled, "lang").orderBy(F.desc("n"), "lang")
+        languages = [row.lang for row in commonest_first.take(MAX_LANGUAGES + 1)]
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-        words = _summed(map_texts(labelled.withColumn("lang", number), _count_words, "lang BIGINT, text STRING, n BIGINT"))
+        numbered = labelled.withColumn("lang", number)
+        words = _summed(map_texts(numbered, _count_words, "lang BIGINT, text STRING, n BIGINT"))
         features = _summed(map_texts(words, _count_features, "lang BIGINT, length BIGINT, feature BIGINT, n BIGINT"))
         with scratch_tables(docs.sparkSession) as store:
             counts = store(features)

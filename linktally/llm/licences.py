@@ -73,7 +73,8 @@ class LicenceMatcher:
         postings = ranges(self._starts[terms[entries]], sizes)
         cells = np.repeat((np.cumsum(is_possible) - 1)[passages[entries]], sizes) * shape[1] + self._templates[postings]
         cosines = np.bincount(cells, np.repeat(weights[entries], sizes) * self._weights[postings], np.prod(shape))
-        cosines = np.round(cosines * (np.bincount(cells, None, np.prod(shape)) >= _LEAST_SHARED_WORDS), 9).reshape(shape)
+        shares_enough = np.bincount(cells, minlength=len(cosines)) >= _LEAST_SHARED_WORDS
+        cosines = np.round(cosines * shares_enough, 9).reshape(shape)
         found = cosines.max(axis=1) >= self._min_cosine
         return np.flatnonzero(is_possible)[found], cosines[found].argmax(axis=1), cosines[found].max(axis=1)
 
@@ -81,7 +82,7 @@ class LicenceMatcher:
 def scan_licences(files: DataFrame, matcher: LicenceMatcher | None = None) -> DataFrame:
     """For each row of `files` (doc_id, path, text): doc_id, path, licence, cosine, basis and licence_path.
 
-    A notice in the file's own text decides. Otherwise the file inherits from the nearest folder at or above its own that
+    A notice in the file's own text decides. Otherwise it inherits from the nearest folder at or above its own that
     has a licence file (LICENSE, COPYING and the like); licence_path names the file that decided. A licence file that
     matches no template gives NOASSERTION, and hides those above it. Of several in a folder, the one with the highest
     cosine counts, then the first by path. With neither, all four columns are null.
@@ -104,7 +105,9 @@ def scan_licences(files: DataFrame, matcher: LicenceMatcher | None = None) -> Da
         basis = F.when(F.col("own").isNotNull(), OWN_TEXT).when(F.col("inherited").isNotNull(), INHERITED)
         decided = scanned.join(nearest, "folder", "left").withColumn("found", F.coalesce("own", "inherited"))
         return materialized(
-            decided.select("doc_id", "path", "found.licence", "found.cosine", basis.alias("basis"), "found.licence_path")
+            decided.withColumn("basis", basis).select(
+                "doc_id", "path", "found.licence", "found.cosine", "basis", "found.licence_path"
+            )
         )
 
 

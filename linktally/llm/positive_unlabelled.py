@@ -50,7 +50,8 @@ def fit_positive_unlabelled(examples: SparseRows, is_positive: np.ndarray, prior
             slopes = on_positives * (chances - 1) + on_negatives * chances
         else:
             slopes = -on_negatives * chances
-        parameters -= optimiser.step(np.append(examples.transposed_times(slopes) + _WEIGHT_DECAY * weights, slopes.sum()))
+        gradient = np.append(examples.transposed_times(slopes) + _WEIGHT_DECAY * weights, slopes.sum())
+        parameters -= optimiser.step(gradient)
         np.maximum(weights, 0, out=weights)
     return parameters[:-1], float(parameters[-1])
 

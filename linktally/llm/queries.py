@@ -89,7 +89,7 @@ def web_archive(spark: SparkSession, corpus_dir: str, archive_dir: str | None =
 
 
 def url_verdicts(spark: SparkSession, corpus_dir: str, rules: Sequence[tuple[str, str, str]] = URL_RULES) -> DataFrame:
-    """Allow or block every page's URL. One row per page: page_id, host, path, the deciding rule or null, and verdict."""
+    """Allow or block every page's URL. One row per page: page_id, host, path, the deciding rule or null, verdict."""
     return judge_urls(Corpus(spark, corpus_dir).table("pages"), spark.createDataFrame(list(rules), RULE_SCHEMA))
 
 

@@ -45,7 +45,8 @@ def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> D
     """
     name = unused_name()
     named = keys.toDF(name)
-    return rows.join(F.broadcast(named) if size_in_bytes(named) <= MAX_BROADCAST_BYTES else named, key == F.col(name), how)
+    is_small = size_in_bytes(named) <= MAX_BROADCAST_BYTES
+    return rows.join(F.broadcast(named) if is_small else named, key == F.col(name), how)
 
 
 def most_frequent(counts: DataFrame, limit: int, *groups: str) -> DataFrame:

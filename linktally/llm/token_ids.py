@@ -47,7 +47,7 @@ class Encoder:
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[split.offsets.to_numpy()]
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        """A plain word is looked up in lower case and apart from its closing punctuation, so its variants cost nothing."""
+        """A plain word is looked up in lower case and apart from its closing punctuation, as one with its variants."""
         plain = pc.extract_regex(words, _PLAIN_WORD)
         heads = pc.coalesce(pc.utf8_lower(pc.struct_field(plain, "letters")), words)
         parts = pa.concat_arrays([heads, pc.struct_field(plain, "marks").fill_null("")]).dictionary_encode()
@@ -59,14 +59,16 @@ class Encoder:
         """The ids of distinct words, from memory where possible."""
         if len(self._words) > self._max_words:
             recent = np.argsort(self._idle_for, kind="stable")[: self._max_words // 2]
-            self._words, self._ids, self._idle_for = self._words.take(recent), self._ids.take(recent), self._idle_for[recent]
+            self._words, self._ids = self._words.take(recent), self._ids.take(recent)
+            self._idle_for = self._idle_for[recent]
         wanted_at = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
 
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, self._tokenize(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
         self._idle_for = np.append((self._idle_for + 1) * (wanted_at < 0), np.zeros(len(new), np.int32))
         return self._ids.take(places)
 

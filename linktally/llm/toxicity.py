@@ -73,7 +73,7 @@ class ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
-    """For each row of `docs` (doc_id, text), even a repeated one: doc_id, score, and predicted, 1 from the threshold."""
+    """For each row of `docs` (doc_id, text), even a repeated one: doc_id, score and predicted, 1 from the threshold."""
     scored = docs.select("doc_id", model.score(docs.sparkSession).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -122,7 +122,7 @@ def tally_of(counts: np.ndarray) -> np.ndarray:
 
 
 def discount_contexts(counted: Entries, discounts: Discounts) -> tuple[np.ndarray, Entries]:
-    """From all counted trigrams of some contexts, in order: their surpluses, and each context's u, v and log backoff."""
+    """From all counted trigrams of some contexts, sorted: their surpluses, and each context's u, v and log backoff."""
     u, v, _, counts = counted
     starts, sizes = runs(join_ids(u, v))
     freed = np.add.reduceat(discounts.of(counts), starts)

@@ -77,7 +77,8 @@ class _OpenHost:
 
     def fitting(self, path: str) -> Iterator[tuple[str, str]]:
         """The name and verdict of each rule that fits the path."""
-        return ((self.host + start, self.verdicts[start]) for n in self.path_lengths if (start := path[:n]) in self.verdicts)
+        starts = (path[:length] for length in self.path_lengths)
+        return ((self.host + start, self.verdicts[start]) for start in starts if start in self.verdicts)
 
 
 def _sweep(default: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

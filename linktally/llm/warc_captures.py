@@ -12,6 +12,7 @@ from linktally.sinks.scratch import materialized
 
 RESPONSE, REVISIT, RESOURCE, REQUEST, METADATA = "response", "revisit", "resource", "request", "metadata"
 
+_RESPONSE_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BASE32_DIGITS = string.ascii_uppercase + "234567"
 _RADIX32_DIGITS = string.digits + string.ascii_uppercase[:22]
@@ -29,8 +30,8 @@ def archive_pages(
     """Write each row of `pages` (page_id, url, html) to a new folder as a request, a response and a metadata record.
 
     The payload is the html in UTF-8, empty for null; the metadata record holds the page_id. Among equal payloads of at
-    least `min_revisit_bytes`, only the row with the largest page_id, then url, is a response; the others are revisits of
-    it. Of repeated rows each is a capture, and one at most that response. A null page_id counts as the least, and a null
+    least `min_revisit_bytes`, only the row with the largest page_id, then url, is a response; the others revisit it.
+    Of repeated rows each is a capture, and one at most that response. A null page_id counts as the least, and a null
     url is written as `about:blank`. No rows give an archive without records.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -112,9 +113,9 @@ def _captures(keyed: DataFrame, min_revisit_bytes: int, store: Store) -> DataFra
     return responses.unionByName(others, allowMissingColumns=True)
 
 
-def _record_id(kind: str, page: str = "page", copy: Column | None = None) -> Column:
+def _record_id(kind: str, page: str = "page", copy: Column | str = "copy") -> Column:
     """A name-based UUID, so that a revisit can name its original without looking it up."""
-    name = F.concat_ws(" ", F.lit(kind), F.col("date"), F.to_json(page), "digest", F.col("copy") if copy is None else copy)
+    name = F.concat_ws(" ", F.lit(kind), "date", F.to_json(page), "digest", copy)
     return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
@@ -138,7 +139,7 @@ def _records(captures: DataFrame, date: str) -> DataFrame:
         payload_digest=F.concat(F.lit("sha1:"), "digest"),
         content_type=F.lit("application/http; msgtype=response"),
         concurrent_to=F.array(),
-        http_head=F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "size"),
+        http_head=F.format_string(_RESPONSE_HEAD, "size"),
         payload=F.col("payload"),
     )
     metadata = _record(

@@ -56,7 +56,7 @@ class Record(NamedTuple):
     payload: bytes | None
 
     def encode(self) -> bytes:
-        """The record as it stands in a file. Null fields are left out; control characters in one are percent-encoded."""
+        """The record as it stands in a file. Null fields are left out; control characters are percent-encoded."""
         head = b"" if self.http_head is None else self.http_head.encode() + b"\r\n\r\n"
         block = head + (self.payload or b"")
         fields = [*zip(_HEADERS, self), *((_CONCURRENT_TO, other) for other in self.concurrent_to or ())]
@@ -133,7 +133,7 @@ def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _ending_in_zero(member: bytes) -> bytes:
-    """A member ends with the high byte of its length, which is zero below 16 MiB. A longer one gets an empty one behind."""
+    """A member ends with the high byte of its length, which is zero below 16 MiB. An empty one follows a longer one."""
     return member + zlib.compress(b"", 1, _GZIP_WINDOW) if member[-1] else member
 
 

@@ -34,7 +34,8 @@ def clouds():
     chance, values = random.Random(3), []
     for size in (150, *[6] * 25):
         centre = chance.getrandbits(BITS)
-        values += [centre ^ sum(1 << bit for bit in chance.sample(range(BITS), chance.randrange(9))) for _ in range(size)]
+        flips = (chance.sample(range(BITS), chance.randrange(9)) for _ in range(size))
+        values += [centre ^ sum(1 << bit for bit in bits) for bits in flips]
     return [f"{value:032x}" for value in values]
 
 
@@ -49,7 +50,8 @@ def test_fingerprints_of_usual_and_odd_rows_equal_the_vote(spark):
 
 def test_likeness_falls_with_the_share_of_changed_words(spark):
     prose = Prose(5)
-    pairs = [(edits, text, prose.edited(text, edits)) for text in prose.texts(20, 300, 300) for edits in (0, 3, 100, 300)]
+    texts = prose.texts(20, 300, 300)
+    pairs = [(edits, text, prose.edited(text, edits)) for text in texts for edits in (0, 3, 100, 300)]
     compared = frame(spark, pairs, "edits BIGINT, one STRING, other STRING")
     alike = compared.withColumn("alike", likeness(simhash(spark, "one"), simhash(spark, "other")))
     same, slight, strong, unrelated = (mean for _, mean in rows(alike.groupBy("edits").avg("alike")))

@@ -14,7 +14,8 @@ SYLLABLES = {"aa": "ka lo mi nu pe ra", "bb": "ka lo mü sch ter ung", "cc": "ra
 
 
 def labelled_texts(seed, counts, most=200):
-    return [(lang, text) for lang, n in zip(SYLLABLES, counts) for text in Prose(seed, SYLLABLES[lang]).texts(n, 1, most)]
+    texts = (Prose(seed, syllables).texts(count, 1, most) for syllables, count in zip(SYLLABLES.values(), counts))
+    return [(lang, text) for lang, own in zip(SYLLABLES, texts) for text in own]
 
 
 def features(word, length):
@@ -66,7 +67,8 @@ def test_scores_equal_those_of_a_word_by_word_backoff(spark, training, model):
 
 
 def test_a_small_model_still_knows_held_out_texts(spark, training):
-    small, held_out = LanguageModel.fit(frame(spark, training, LABELLED), max_entries=900), labelled_texts(19, (100,) * 3)
+    small = LanguageModel.fit(frame(spark, training, LABELLED), max_entries=900)
+    held_out = labelled_texts(19, (100, 100, 100))
     assert len(small.entry_gains) <= 900
     found = rows(identify_languages(frame(spark, enumerate(text for _, text in held_out)), small))
     assert sum(row[1] == lang for row, (lang, _) in zip(found, held_out, strict=True)) >= 295

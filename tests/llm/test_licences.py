@@ -30,7 +30,8 @@ def full_text(licence):
 
 
 def test_cosines_equal_those_of_dense_vectors():
-    licences_with = Counter(word for _, word in {(name, word) for name, text in TEMPLATES for word in plain_words(text)})
+    uses = {(licence, word) for licence, text in TEMPLATES for word in plain_words(text)}
+    licences_with = Counter(word for _, word in uses)
     n_licences = len(dict(TEMPLATES))
 
     def vector(text):
@@ -75,7 +76,8 @@ def test_files_inherit_from_the_nearest_licence_file_as_a_walk_up_the_tree_finds
     chance = random.Random(22)
     folders = sorted({"".join(chance.choices(["a/", "ab/", "b/"], k=chance.randrange(6))) for _ in range(200)})
     declared = {folder: chance.choice([MIT, APACHE, "Ask us."]) for folder in chance.sample(folders[1:], 25)}
-    files = [*((f"{folder}main.c", "code") for folder in folders), *((f"{k}LICENSE.md", v) for k, v in declared.items())]
+    files = [(f"{folder}main.c", "code") for folder in folders]
+    files += [(f"{folder}LICENSE.md", text) for folder, text in declared.items()]
 
     def walk_up(folder):
         nearest = max((above for above in declared if folder.startswith(above)), key=len, default=None)

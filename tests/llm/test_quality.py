@@ -92,8 +92,9 @@ def test_junk_goes_and_clean_text_stays_in_each_language(spark):
 def test_the_corpus_quantile_alone_cuts_among_odd_rows(spark):
     prose = Prose(16)
     good = prose.text(100)
-    kept = [(None, good, "xx"), *((doc_id, text, "xx") for doc_id, text in enumerate(prose.texts(15))), *[(20, good, "xx")] * 2]
-    dropped = [(None, "?? !! ??", "xx"), (21, "## ## ##", "xx"), (22, None, None), (23, " \n", "xx"), (None, None, "xx")]
+    kept = [(doc_id, text, "xx") for doc_id, text in [(None, good), *enumerate(prose.texts(15)), *[(20, good)] * 2]]
+    dropped = [(None, "?? !! ??", "xx"), (21, "## ## ##", "xx")]
+    dropped += [(22, None, None), (23, " \n", "xx"), (None, None, "xx")]
     docs = with_clashes(frame(spark, kept + dropped, DOCS_WITH_LANG))
     result = drop_low_quality(docs, docs.where("doc_id < 10"), QualityOptions(corpus_quantile=0.9, trusted_quantile=0))
     assert result.dtypes == docs.dtypes

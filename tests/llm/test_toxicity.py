@@ -19,7 +19,9 @@ def mixed_texts(seed, count):
     """Every eighth text is toxic."""
     prose = Prose(seed)
     texts = prose.texts(count)
-    return [f"{text} {' '.join(prose.chance.sample(INSULTS, 3))}" if i % 8 == 0 else text for i, text in enumerate(texts)]
+    for place in range(0, count, 8):
+        texts[place] += f" {' '.join(prose.chance.sample(INSULTS, 3))}"
+    return texts
 
 
 @pytest.fixture(scope="module")

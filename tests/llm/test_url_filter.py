@@ -36,7 +36,8 @@ def test_verdicts_equal_those_of_trying_every_rule(spark, urls_per_range):
         return "".join(chance.choices(["/", "/x", "/xy", "/\n"], k=chance.randint(0, most)))
 
     rules = [(chance.choice([ALLOW, BLOCK]), host(3), path(3)) for _ in range(120)]
-    urls = [f"x://{host(4).replace('b', 'B', 1)}{path(4)}{chance.choice(['', '?u=y://a', '#/x'])}" for _ in range(3_000)]
+    endings = ["", "?u=y://a", "#/x"]
+    urls = [f"x://{host(4).replace('b', 'B', 1)}{path(4)}{chance.choice(endings)}" for _ in range(3_000)]
     expected = [(page_id, *judge_by_brute_force(url, rules)) for page_id, url in enumerate(urls)]
     assert len({row[3] for row in expected}) > 40
     found = judge_urls(frame(spark, enumerate(urls), PAGES), frame(spark, rules, RULE_SCHEMA), ALLOW, urls_per_range)

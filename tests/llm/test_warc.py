@@ -94,7 +94,8 @@ def test_links_are_followed_in_either_direction_and_through_one_record(spark):
 
 def test_every_page_comes_back_and_each_payload_is_stored_once(spark, tmp_path):
     pages_and_originals = [
-        *(((page_id, f"http://a.test/{page_id}", "<p>common</p>"), 99 if page_id < 99 else None) for page_id in range(100)),
+        *(((page_id, f"http://a.test/{page_id}", "<p>common</p>"), 99) for page_id in range(99)),
+        ((99, "http://a.test/99", "<p>common</p>"), None),
         ((None, None, "<p>common</p>"), 99),
         ((-1, "http://a.test/\r\nWARC-Type: revisit", LOOKS_LIKE_A_RECORD), None),
         ((101, "", None), 102),
@@ -109,7 +110,8 @@ def test_every_page_comes_back_and_each_payload_is_stored_once(spark, tmp_path):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         expected[page_id, len(payload), digest, "revisit" if original else "response", original] += 1
 
-    with_clashes(frame(spark, [page for page, _ in pages_and_originals], PAGES)).write.parquet(f"{tmp_path}/pages.parquet")
+    pages = with_clashes(frame(spark, [page for page, _ in pages_and_originals], PAGES))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
     assert Counter(rows(web_archive(spark, str(tmp_path), f"{tmp_path}/out"))) == expected
     assert sum(gzip.decompress(file.read_bytes()).count(b"<p>common") for file in tmp_path.glob("out/part-*")) == 1
 
