@@ -18,6 +18,7 @@ from linktally.llm.shards import gathered
 from linktally.llm.tables import about, scratch_tables, text_digest
 from linktally.llm.tasks import Columns, TextSlices, list_column, map_texts, per_text
 from linktally.llm.words import Words
+from linktally.operators.counts import sums
 
 TOXIC_FROM = 0.7
 
@@ -57,10 +58,9 @@ class ToxicityModel:
         others = _sample(unlabelled, options.max_unlabelled).withColumn("is_positive", F.lit(False))
         with scratch_tables(confirmed.sparkSession) as store:
             examples = store(positives.union(others))
-            sizes = dict(examples.groupBy("is_positive").count().collect())
-            if len(sizes) < 2:
+            if examples.select("is_positive").distinct().count() < 2:
                 return cls(KeyIndex(np.zeros(0, np.uint64)), np.zeros(0), float(np.log(prior / (1 - prior))))
-            cues = _telling_cues(examples, sizes[True] / sum(sizes.values()), options.max_cues)
+            cues = _telling_cues(store(_cue_counts(examples)), options.max_cues)
             return cls(cues, *fit_positive_unlabelled(*_collect_densities(examples, cues), prior))
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
@@ -112,31 +112,42 @@ def _densities(texts: list[str], cues: KeyIndex) -> SparseRows:
     return SparseRows(owners[known], columns[known], values, (len(texts), len(cues)))
 
 
-def _count_cues(slices: TextSlices) -> Iterator[Columns]:
-    def in_texts() -> Iterator[Columns]:
+def _cue_counts(examples: DataFrame) -> DataFrame:
+    """Per cue: its sightings, those in_positives, and the positive_texts that have it."""
+
+    def sightings(slices: TextSlices) -> Iterator[Columns]:
         for rows, texts in slices:
             owners, cues, _ = _cue_sightings(Words(texts))
-            firsts, _ = count_within(owners, cues)
-            yield cues[firsts], rows["is_positive"].to_numpy(zero_copy_only=False)[owners[firsts]]
+            is_positive = rows["is_positive"].to_numpy(zero_copy_only=False)[owners]
+            is_first = np.zeros(len(cues), bool)
+            is_first[count_within(owners, cues)[0]] = True
+            yield cues, is_positive, is_positive & is_first
+
+    def count(slices: TextSlices) -> Iterator[Columns]:
+        for cues, *subsets in gathered(sightings(slices)):
+            distinct, counts = np.unique(cues, return_counts=True)
+            places = (np.searchsorted(distinct, np.sort(cues[subset])) for subset in subsets)
+            yield distinct, counts, *(np.bincount(part, minlength=len(distinct)) for part in places)
+
+    schema = "cue BIGINT, sightings BIGINT, in_positives BIGINT, positive_texts BIGINT"
+    return map_texts(examples, count, schema).groupBy("cue").agg(*sums("sightings", "in_positives", "positive_texts"))
 
-    for cues, is_positive in gathered(in_texts()):
-        distinct, counts = np.unique(cues, return_counts=True)
-        in_positives = np.bincount(np.searchsorted(distinct, np.sort(cues[is_positive])), minlength=len(distinct))
-        yield distinct, in_positives, counts
 
+def _telling_cues(counts: DataFrame, limit: int) -> KeyIndex:
+    """The cues of several positive texts that most clearly favour the positives, by a likelihood-ratio test.
 
-def _telling_cues(examples: DataFrame, positive_share: float, limit: int) -> KeyIndex:
-    """The cues that most clearly favour the positives, by a likelihood-ratio test on the numbers of texts."""
-    partial_counts = map_texts(examples, _count_cues, "cue BIGINT, positives BIGINT, texts BIGINT")
-    counts = partial_counts.groupBy("cue").agg(F.sum("positives").alias("positives"), F.sum("texts").alias("texts"))
-    positives, texts = F.col("positives"), F.col("texts")
+    A stem is sighted once for each of its forms in a text, so it can stand out while each form is still rare.
+    """
+    sightings, in_positives = F.col("sightings"), F.col("in_positives")
+    (positive_share,) = counts.agg(F.zeroifnull(F.sum(in_positives) / F.sum(sightings))).first()
 
     def term(seen: Column, share: float) -> Column:
-        return F.when(seen > 0, 2 * seen * F.log(seen / (texts * share))).otherwise(0)
+        return F.when(seen > 0, 2 * seen * F.log(F.try_divide(seen, sightings * share))).otherwise(0)
 
-    evidence = term(positives, positive_share) + term(texts - positives, 1 - positive_share)
-    telling = counts.where((positives > texts * positive_share) & (evidence >= _LEAST_EVIDENCE))
-    return KeyIndex(np.array([row.cue for row in telling.orderBy(evidence.desc(), "cue").take(limit)], np.int64))
+    evidence = term(in_positives, positive_share) + term(sightings - in_positives, 1 - positive_share)
+    favouring = counts.where((F.col("positive_texts") > 1) & (in_positives > sightings * positive_share))
+    telling = favouring.where(evidence >= _LEAST_EVIDENCE).orderBy(evidence.desc(), "cue")
+    return KeyIndex(np.array([row.cue for row in telling.take(limit)], np.int64))
 
 
 def _collect_densities(examples: DataFrame, cues: KeyIndex) -> tuple[SparseRows, np.ndarray]:
