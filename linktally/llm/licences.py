@@ -1,7 +1,7 @@
 """The licence of each file in a tree: from a notice in its own text, or from the nearest licence file above it."""
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -111,17 +111,17 @@ def scan_licences(files: DataFrame, matcher: LicenceMatcher | None = None) -> Da
         )
 
 
-def _passage_starts(words: Words) -> Iterator[np.ndarray]:
+def _passage_starts(words: Words) -> list[np.ndarray]:
     """Which words open a line; a paragraph, which any line without words ends; a block, between empty lines; a text."""
     opens_text = np.diff(words.owners, prepend=-1) > 0
     line_feeds = np.flatnonzero(words.code_points == ord("\n"))
     gaps = np.diff(line_feeds)
     empty_lines = line_feeds[1:][(gaps == 1) | (gaps == 2) & (words.code_points[line_feeds[1:] - 1] == ord("\r"))]
     lines_before = np.diff(np.searchsorted(line_feeds, words.starts), prepend=0)
-    yield lines_before > 0
-    yield opens_text | (lines_before > 1)
-    yield opens_text | (np.diff(np.searchsorted(empty_lines, words.starts), prepend=0) > 0)
-    yield opens_text
+    opens_block = np.diff(np.searchsorted(empty_lines, words.starts), prepend=0) > 0
+    divisions = (lines_before > 0, opens_text | (lines_before > 1), opens_text | opens_block, opens_text)
+    # Each division refines the next, so two with equally many passages are the same.
+    return list({is_first.sum(): is_first for is_first in divisions}.values())
 
 
 def _folder() -> Column:
