@@ -1,7 +1,7 @@
 """Toxicity scores, learned from confirmed toxic texts and unlabelled ones. No text has to be confirmed as harmless.
 
 The cues are words and their first letters, which gather the forms of a word. Spark picks the cues that confirmed texts
-have clearly more often than texts at large; a small model over those is then fitted on the driver.
+have clearly more often than texts at large; a small model over those is then fitted with numpy.
 """
 
 from collections.abc import Iterator
