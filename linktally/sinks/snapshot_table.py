@@ -184,7 +184,10 @@ class SnapshotTable:
 
         dropped = set(old_folders)
         folders = {month: [name for name in names if name not in dropped] for month, names in self._folders.items()}
-        for name in self._folder.names(change):
+        written = self._folder.names(change)
+        if not written:
+            self._folder.discard(change)
+        for name in written:
             folders.setdefault(name.removeprefix(f"{_MONTH}="), []).append(f"{change}/{name}")
             self._last_use_of_own_folders[f"{change}/{name}"] = self._version
         self._commit({month: names for month, names in folders.items() if names}, notes)
