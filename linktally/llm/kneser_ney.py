@@ -82,7 +82,7 @@ class KneserNey:
         return cls(vocabulary, broadcast(word_model), blocks, shards.count, options)
 
     def perplexities(self, docs: DataFrame, keep: Store = materialized) -> DataFrame:
-        """For each `key` (a BIGINT, not null) whose `text` has words: key and perplexity. Texts of one key are pooled."""
+        """For each `key` (a BIGINT, not null) whose `text` has words: key and perplexity. A key's texts are pooled."""
         texts = docs.select("key", "text")
         with scratch_tables(docs.sparkSession) as store:
             loads = self._loads(texts)
@@ -202,7 +202,8 @@ def _model_blocks(by_context: DataFrame, shards: Shards) -> DataFrame:
         ending_here = pack(u[order], v[order], w[order], surplus[order])
         yield [shard, shard], [ending_here, pack(*contexts)], [_TRIGRAMS, _CONTEXTS]
 
-    unused = by_context.sparkSession.range(shards.count).toDF("shard").join(by_context, "shard", "anti")
+    every_shard = by_context.sparkSession.range(shards.count).select(F.col("id").cast("int").alias("shard"))
+    unused = every_shard.join(by_context, "shard", "anti")
     no_counts = F.lit(pack(no_ids, no_ids, no_ids, no_ids.astype(np.int64)))
     counts = by_context.select("shard", "block").union(unused.withColumn("block", no_counts))
     surpluses = shards.deliver(map_batches(by_context.select("block"), send_surpluses, BLOCK_SCHEMA))

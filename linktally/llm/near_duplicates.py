@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 
 from linktally.llm.arrays import KeyIndex, count_within, offsets_of, slot
 from linktally.llm.linking import Linker
-from linktally.llm.shards import BLOCK_SCHEMA, Shards, concatenated, reduce_shards, unpack
+from linktally.llm.shards import BLOCK_SCHEMA, Shards, concatenated, in_turn, reduce_shards, unpack
 from linktally.llm.tables import scratch_tables, text_digest, unused_name
 from linktally.llm.tasks import Columns, TextSlices, list_column, map_cogroups, map_groups, map_texts, text_slices
 from linktally.llm.weighted_minhash import JaccardTest, band_keys, weighted_samples
 from linktally.llm.words import Words
-from linktally.sinks.scratch import materialized
 
 _VECTOR_SCHEMA = "item BINARY, buckets ARRAY<BIGINT>, total BIGINT, shingles ARRAY<BIGINT>, weights ARRAY<INT>"
 _REMEMBERED_TEXTS = 100_000
@@ -99,11 +98,11 @@ class _Weighing:
 
     def vectors(self, texts: DataFrame, frequencies: DataFrame) -> DataFrame:
         """The texts that can have a link at all, because enough of their weight is in shingles of other texts."""
-        return map_cogroups(self._chunks(texts), frequencies, "shard", self._weigh_chunk, _VECTOR_SCHEMA)
+        return map_cogroups(self._chunks(texts), in_turn(frequencies), "shard", self._weigh_chunk, _VECTOR_SCHEMA)
 
     def _chunks(self, texts: DataFrame) -> DataFrame:
         thinned = map_texts(texts.select("item", "text"), _without_recent_copies, "item BINARY, text STRING")
-        return thinned.withColumn("shard", F.pmod(F.xxhash64("item"), F.lit(self.shards.count)))
+        return in_turn(thinned.withColumn("shard", F.pmod(F.hash("item"), F.lit(self.shards.count))))
 
     def _term_counts(self, chunk: pa.Table) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
         """Slice by slice: the distinct texts, and each one's distinct shingles as text number, hash and count."""

@@ -19,7 +19,7 @@ from linktally.llm.tasks import Columns, map_batches
 
 Entries = Sequence[np.ndarray]
 
-BLOCK_SCHEMA = "shard BIGINT, block BINARY"
+BLOCK_SCHEMA = "shard INT, block BINARY"
 
 # How many entries a task holds at a time, before dealing them out or as the content of a shard.
 ENTRIES_AT_ONCE = 1 << 20
@@ -60,6 +60,11 @@ class Shards:
         return strides
 
 
+def in_turn(rows: DataFrame) -> DataFrame:
+    """Hand the shards, which are equally large, to the shuffle's tasks in turn. Hashing would give some several."""
+    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
+
+
 def reduce_shards(
     blocks: DataFrame,
     function: Callable[[int, Iterator[Entries]], Iterable[Columns]],
@@ -73,7 +78,7 @@ def reduce_shards(
         for shard, group in itertools.groupby(rows, key=lambda row: row[0]):
             yield from function(shard, (unpack(block) for _, block in group))
 
-    return map_batches(blocks.repartition("shard").sortWithinPartitions("shard", *order), reduce, schema)
+    return map_batches(in_turn(blocks).sortWithinPartitions("shard", *order), reduce, schema)
 
 
 def concatenated(parts: Iterable[Entries]) -> Entries:
