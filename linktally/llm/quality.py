@@ -2,15 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linktally.llm.kneser_ney import KneserNey, KneserNeyOptions
 from linktally.llm.tables import filter_by_keys, scratch_tables
-from linktally.operators.counts import count_by
 from linktally.sinks.scratch import materialized
 
-# Quantiles are exact on a grid with this many steps per unit of log perplexity, which bounds their histograms.
+# Quantiles are exact on a grid with this many steps per unit of log perplexity, which bounds what a task counts.
 GRID_STEPS = 1_000
 
 
@@ -76,7 +75,5 @@ def _step() -> Column:
 
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """For each lang, the lowest step of the grid that has that share of its perplexities at or below it."""
-    histogram = count_by(scored.where(F.col("perplexity").isNotNull()), "lang", _step().alias("step"))
-    language = Window.partitionBy("lang")
-    shares = histogram.withColumn("share", F.sum("n").over(language.orderBy("step")) / F.sum("n").over(language))
-    return shares.where(F.col("share") >= quantile).groupBy("lang").agg(F.min("step").alias("step"))
+    step = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY step)").alias("step")
+    return scored.select("lang", _step().alias("step")).groupBy("lang").agg(step)
