@@ -18,12 +18,12 @@ class QualityOptions:
     """A language's threshold is the higher of two quantiles of perplexity: of all its documents, and of trusted ones.
 
     The first limits what a language can lose. The second keeps a clean corpus from losing that much all the same. It
-    is taken from one in `reference_one_in` trusted texts, which the model is not trained on.
+    is taken from one in `held_back_one_in` trusted texts, which the model is not trained on.
     """
 
     corpus_quantile: float = 0.8
     trusted_quantile: float = 0.995
-    reference_one_in: int = 4
+    held_back_one_in: int = 4
     model: KneserNeyOptions = KneserNeyOptions()
 
 
@@ -47,16 +47,16 @@ def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame, options: QualityOp
 
 def _judge(docs: DataFrame, trusted_ids: DataFrame, options: QualityOptions) -> DataFrame:
     keyed = docs.select("doc_id", "lang", _key().alias("key"), "text")
-    is_reference = F.pmod(F.xxhash64("text"), F.lit(options.reference_one_in)) == 0
+    is_held_back = F.pmod(F.xxhash64("text"), F.lit(options.held_back_one_in)) == 0
     with scratch_tables(docs.sparkSession) as store:
         trusted = store(trusted_ids.select("doc_id").distinct())
-        training = filter_by_keys(keyed.where(~is_reference), F.col("doc_id"), trusted, "semi")
+        training = filter_by_keys(keyed.where(~is_held_back), F.col("doc_id"), trusted, "semi")
         perplexities = KneserNey.fit(training, options.model, store).perplexities(keyed, store)
-        described = keyed.select("doc_id", "lang", "key", is_reference.alias("is_reference"))
+        described = keyed.select("doc_id", "lang", "key", is_held_back.alias("is_held_back"))
         scored = store(described.join(perplexities, "key", "left"))
 
-        reference = filter_by_keys(scored.where("is_reference"), F.col("doc_id"), trusted, "semi")
-        both = _quantiles(scored, options.corpus_quantile).union(_quantiles(reference, options.trusted_quantile))
+        held_back = filter_by_keys(scored.where("is_held_back"), F.col("doc_id"), trusted, "semi")
+        both = _quantiles(scored, options.corpus_quantile).union(_quantiles(held_back, options.trusted_quantile))
         thresholds = store(both.groupBy(F.col("lang").alias("language")).agg(F.max("step").alias("highest")))
         judged = scored.join(thresholds, F.col("lang").eqNullSafe(F.col("language")), "left")
         threshold, keep = F.exp(F.col("highest") / GRID_STEPS), F.coalesce(_step() <= F.col("highest"), F.lit(False))
