@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the shared folder
-and read back, so the loss of an executor never repeats an earlier stage.
+and read back, so the loss of an executor never repeats an earlier stage. All stages read whole texts of any length,
+accept nulls in every column and give no rows for no rows. All but the last pass every column on unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,33 @@ from linktally.sinks.scratch import shared_folder, stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the corpus's confirmed toxic ones rejects."""
+    """Drop the documents that a model learned from the corpus's confirmed toxic ones rejects.
+
+    Each row is judged by its text alone, so repeated rows share a verdict. Null and empty texts stay.
+    """
     return drop_toxic(docs, Corpus(spark, sf_dir).toxicity_model(docs))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose perplexity under a model of the trusted ones is too high for their language."""
+    """Drop the documents whose perplexity under a model of the trusted ones is too high for their language.
+
+    Null and blank texts go. Ties with the threshold stay, and repeated rows share a verdict.
+    """
     return drop_low_quality(docs, Corpus(spark, sf_dir).trusted_ids())
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one row of each group of repeated rows, exact and near copies: one with the least doc_id, null last."""
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the corpus's benchmark."""
+    """Drop the documents that contain an item of the corpus's benchmark, repeats too. Null and empty ones stay."""
     return drop_contaminated(docs, Corpus(spark, sf_dir).table("benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 2,048 tokens."""
+    """Give each piece of each text its place in a sequence of 2,048 tokens. A null or empty text is one token."""
     return packing_plan(docs)
 
 
