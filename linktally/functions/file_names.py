@@ -21,7 +21,8 @@ _MAX_PUSHED_MONTHS = 14
 _MAX_LISTED_MONTHS = 240
 
 
-def _starts_like_a_log(name: Column) -> Column:
+def starts_like_a_log(name: Column) -> Column:
+    """Whether the name begins as log names do, whatever follows."""
     return name.startswith("access") & (name.substr(_GLOB_START.index("log") + 1, 3) == "log")
 
 
@@ -35,7 +36,7 @@ def file_month(file_name: str = "file_name") -> Column:
     """The first day of the month in a log name, named file_month; null for any other name."""
     name = F.col(file_name)
     stamp = name_stamp(name)
-    is_log_name = _starts_like_a_log(name) & stamp.rlike("[0-9]{4}(0[1-9]|1[0-2])")
+    is_log_name = starts_like_a_log(name) & stamp.rlike("[0-9]{4}(0[1-9]|1[0-2])")
     year, month = stamp.substr(1, 4).try_cast("int"), stamp.substr(5, 2).try_cast("int")
     return F.when(is_log_name, F.make_date(year, month, F.lit(1))).alias("file_month")
 
@@ -49,7 +50,7 @@ def is_selected(*ranges: MonthRange, file_name: str = "file_name") -> Column:
     if len(stamps) > _MAX_LISTED_MONTHS:
         month = file_month(file_name)
         return month.isNotNull() & reduce(or_, (months.contains(month) for months in ranges_read))
-    selected = _starts_like_a_log(name) & name_stamp(name).isin(stamps)
+    selected = starts_like_a_log(name) & name_stamp(name).isin(stamps)
     if len(stamps) > _MAX_PUSHED_MONTHS:
         return selected
     # Implied by the condition above, but in a form that lets Parquet skip whole row groups.

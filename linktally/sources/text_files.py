@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linktally.functions.file_names import selection_glob
+from linktally.functions.file_names import selection_glob, starts_like_a_log
 from linktally.months import MonthRange
 from linktally.sinks.filesystem import Folder
 
@@ -20,22 +20,32 @@ def _file_name() -> Column:
     return _decoded(F.col("_metadata.file_name"))
 
 
+def _folder_name() -> Column:
+    return _decoded(F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))
+
+
 def _literal(path: str) -> str:
     """The glob that matches only this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def as_log_lines(text: DataFrame) -> DataFrame:
-    """The rows of Spark's text source as file_name and raw_line."""
+def _as_lines(text: DataFrame) -> DataFrame:
     return text.select(_file_name(), F.col("value").alias("raw_line"))
 
 
+def as_log_lines(text: DataFrame) -> DataFrame:
+    """The rows of Spark's text source as file_name and raw_line. A file without a log name takes its folder's."""
+    is_part_of_a_log = ~starts_like_a_log(_file_name()) & starts_like_a_log(_folder_name())
+    name = F.when(is_part_of_a_log, _folder_name()).otherwise(_file_name())
+    return text.select(name.alias("file_name"), F.col("value").alias("raw_line"))
+
+
 def read_log_folder(spark: SparkSession, folder: str, months: MonthRange) -> DataFrame:
     """The lines of the logs of a range, and of one month either side, as file_name and raw_line.
 
     A log is a file, or a subfolder with the files directly inside it. A month without logs simply has no lines.
     """
-    plain = as_log_lines(spark.read.text(folder, pathGlobFilter=selection_glob(months)))
+    plain = _as_lines(spark.read.text(folder, pathGlobFilter=selection_glob(months)))
     return _with_subfolders(plain, folder, _files_in_subfolders(spark, folder, selection_glob(months)))
 
 
@@ -45,7 +55,7 @@ def read_logs(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     present = Folder(spark, folder).matches("*", only_files=True)
     files = [_literal(f"{folder}/{name}") for name in present if name in wanted]
     inside = [name for name in _files_in_subfolders(spark, folder, "*") if name.partition("/")[0] in wanted]
-    return _with_subfolders(as_log_lines(spark.read.text(files)), folder, inside)
+    return _with_subfolders(_as_lines(spark.read.text(files)), folder, inside)
 
 
 def _files_in_subfolders(spark: SparkSession, folder: str, subfolder_glob: str) -> list[str]:
@@ -57,8 +67,7 @@ def _with_subfolders(lines: DataFrame, folder: str, files_inside: list[str]) ->
     if not files_inside:
         return lines
     text = lines.sparkSession.read.text([_literal(f"{folder}/{name}") for name in files_inside])
-    subfolder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return lines.union(text.select(_decoded(subfolder), "value"))
+    return lines.union(text.select(_folder_name(), "value"))
 
 
 def read_rule_file(spark: SparkSession, path: str) -> DataFrame:

@@ -249,7 +249,7 @@ def test_a_job_that_lost_its_progress_stops_instead_of_skipping_batches(spark, t
         feed.drain(job)
 
 
-def test_text_files_count_however_old_they_are(spark, tmp_path):
+def test_text_files_count_however_old_they_are_and_inside_log_folders(spark, tmp_path):
     def drain():
         job = DailyStatusCounts(spark, str(tmp_path / "job"), REPORTING_RANGE)
         job.drain(arriving_log_files(spark, str(tmp_path / "logs")))
@@ -260,6 +260,8 @@ def test_text_files_count_however_old_they_are(spark, tmp_path):
     write_text_files(tmp_path / "logs", {"access_log_201303_n2": [log_line()]})
     os.utime(tmp_path / "logs/access_log_201303_n2", (1_400_000_000, 1_400_000_000))
     assert drain() == [(date(2013, 3, 5), "200", 2)]
+    write_text_files(tmp_path / "logs/access_log_201303_n3", {"a.txt": [log_line()]})
+    assert drain() == [(date(2013, 3, 5), "200", 3)]
 
 
 def test_files_count_once_beside_a_name_that_looks_like_a_glob(spark, tmp_path):
