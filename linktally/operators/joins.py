@@ -57,11 +57,11 @@ class HotKeys:
     salts_by_hash: dict[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str, min_rows: int = MIN_HOT_ROWS) -> "HotKeys":
-        """Find the keys with at least `min_rows` rows. This runs a job, so the table should be a stored one."""
-        large = count_by(rows, F.xxhash64(*keys).alias("hash")).where(F.col("n") >= min_rows)
+    def of(cls, rows: DataFrame, *keys: str) -> "HotKeys":
+        """Find the keys with `MIN_HOT_ROWS` or more. This runs a job, so the table should be a stored one."""
+        large = count_by(rows, F.xxhash64(*keys).alias("hash")).where(F.col("n") >= MIN_HOT_ROWS)
         largest = large.orderBy(F.desc("n")).take(_MAX_HOT_KEYS)
-        return cls({key.hash: min(_MIN_SALTS * key.n // min_rows, _MAX_SALTS) for key in largest})
+        return cls({key.hash: min(_MIN_SALTS * key.n // MIN_HOT_ROWS, _MAX_SALTS) for key in largest})
 
     def join(self, rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
         """Join with each hot key's rows spread over many tasks; only its partners in `other` are copied."""
