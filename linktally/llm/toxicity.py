@@ -60,7 +60,7 @@ class ToxicityModel:
             examples = store(positives.union(others))
             if examples.select("is_positive").distinct().count() < 2:
                 return cls(KeyIndex(np.zeros(0, np.uint64)), np.zeros(0), float(np.log(prior / (1 - prior))))
-            cues = _telling_cues(store(_cue_counts(examples)), options.max_cues)
+            cues = _telling_cues(store(_cue_counts(examples)), prior, options.max_cues)
             return cls(cues, *fit_positive_unlabelled(*_collect_densities(examples, cues), prior))
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
@@ -107,9 +107,10 @@ def _densities(texts: list[str], cues: KeyIndex) -> SparseRows:
     owners, seen, counts = _cue_sightings(words)
     columns = cues.find(seen)
     known = np.flatnonzero(columns >= 0)
-    known = known[np.argsort(owners[known], kind="stable")]
-    values = (1 + np.log(counts[known])) * 300 / (words.counts[owners[known]] + 100)
-    return SparseRows(owners[known], columns[known], values, (len(texts), len(cues)))
+    cells, places = np.unique(owners[known] * len(cues) + columns[known], return_inverse=True)
+    rows, columns = np.divmod(cells, len(cues))
+    values = np.bincount(places, 1 + np.log(counts[known])) * 300 / (words.counts[rows] + 100)
+    return SparseRows(rows, columns, values, (len(texts), len(cues)))
 
 
 def _cue_counts(examples: DataFrame) -> DataFrame:
@@ -133,10 +134,12 @@ def _cue_counts(examples: DataFrame) -> DataFrame:
     return map_texts(examples, count, schema).groupBy("cue").agg(*sums("sightings", "in_positives", "positive_texts"))
 
 
-def _telling_cues(counts: DataFrame, limit: int) -> KeyIndex:
+def _telling_cues(counts: DataFrame, prior: float, limit: int) -> KeyIndex:
     """The cues of several positive texts that most clearly favour the positives, by a likelihood-ratio test.
 
     A stem is sighted once for each of its forms in a text, so it can stand out while each form is still rare.
+    In a large sample even a common word's slight excess is significant. A cue of toxic texts alone is 1 / prior times
+    as frequent in the positives, so the root of that is asked for as well.
     """
     sightings, in_positives = F.col("sightings"), F.col("in_positives")
     (positive_share,) = counts.agg(F.zeroifnull(F.sum(in_positives) / F.sum(sightings))).first()
@@ -145,7 +148,8 @@ def _telling_cues(counts: DataFrame, limit: int) -> KeyIndex:
         return F.when(seen > 0, 2 * seen * F.log(F.try_divide(seen, sightings * share))).otherwise(0)
 
     evidence = term(in_positives, positive_share) + term(sightings - in_positives, 1 - positive_share)
-    favouring = counts.where((F.col("positive_texts") > 1) & (in_positives > sightings * positive_share))
+    is_marked = in_positives * (1 - positive_share) * prior**0.5 > (sightings - in_positives) * positive_share
+    favouring = counts.where((F.col("positive_texts") > 1) & is_marked)
     telling = favouring.where(evidence >= _LEAST_EVIDENCE).orderBy(evidence.desc(), "cue")
     return KeyIndex(np.array([row.cue for row in telling.take(limit)], np.int64))
 
