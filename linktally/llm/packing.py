@@ -16,7 +16,7 @@ from linktally.llm.arrays import owners_of, portions, ranges
 from linktally.llm.bin_slack import pack_lengths
 from linktally.llm.tables import scratch_tables
 from linktally.llm.tasks import Columns, map_batches, map_groups
-from linktally.llm.token_ids import ID_TYPE, encoder_for
+from linktally.llm.token_ids import ID_TYPE, TokenizerFile
 from linktally.sinks.scratch import materialized
 
 SEQUENCE_TOKENS = 2048
@@ -43,9 +43,9 @@ def cut_pieces(
     numbers. A null or empty text is one piece of just `end_id`. Repeated rows each give their pieces, and a null doc_id
     stays null. The tokenizer's file is read here and sent to the executors.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    tokenizer = docs.sparkSession.sparkContext.broadcast(TokenizerFile(Path(tokenizer_file).read_text("utf-8")))
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
-    return map_batches(docs.select("doc_id", text), partial(_cut, definition, capacity, end_id), _PIECE_SCHEMA)
+    return map_batches(docs.select("doc_id", text), partial(_cut, tokenizer, capacity, end_id), _PIECE_SCHEMA)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, per_shard: int = PIECES_PER_SHARD) -> DataFrame:
@@ -74,8 +74,8 @@ def sequences(packed: DataFrame) -> DataFrame:
     return grouped.select("sequence_id", ids.alias("ids"), doc_ids, offsets)
 
 
-def _cut(definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    encoder = encoder_for(definition.value)
+def _cut(tokenizer: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    encoder = tokenizer.value.encoder
     for batch in batches:
         for portion in portions(pc.binary_length(batch["text"]).to_numpy(), _ENCODED_AT_ONCE):
             ids, offsets = encoder.encode(batch["text"][portion])

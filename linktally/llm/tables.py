@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function that writes rows to the shared folder and reads them back; the tables go when the block ends."""
     with settings(spark, _STEP_SETTINGS), ExitStack() as tables:
         yield lambda rows: tables.enter_context(materialized_for_a_while(rows))
+    pa.default_memory_pool().release_unused()
 
 
 def unused_name() -> str:

@@ -49,7 +49,13 @@ def map_batches(
 ) -> DataFrame:
     """Pass each partition's batches through a function."""
     arrow_schema = _prepare(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: _as_batches(function(batches), arrow_schema), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _as_batches(function(batches), arrow_schema)
+        # Workers outlive their tasks, and what Arrow's pool keeps is of no use to the next task's numpy.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_texts(rows: DataFrame, function: Callable[[TextSlices], Iterable[Columns]], schema: str) -> DataFrame:

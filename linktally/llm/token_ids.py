@@ -1,7 +1,8 @@
 """Token ids of texts, from a file of the `tokenizers` library, as little-endian unsigned 32-bit numbers."""
 
 import itertools
-from functools import cache
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +81,13 @@ class Encoder:
         return pa.LargeListArray.from_arrays(offsets_of([len(row) for row in ids]), values)
 
 
-@cache
-def encoder_for(definition: str) -> Encoder:
-    """The process's one encoder for a tokenizer, given as the content of its JSON file."""
-    return Encoder(Tokenizer.from_str(definition))
+@dataclass
+class TokenizerFile:
+    """The content of a tokenizer's JSON file. Broadcast, it gives each worker one encoder for as long as it is used."""
+
+    content: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        """This process's encoder."""
+        return Encoder(Tokenizer.from_str(self.content))
