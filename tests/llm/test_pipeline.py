@@ -5,6 +5,8 @@ from tests.llm.support import Prose, frame, with_clashes
 from tests.support import rows
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING"
+LABELS = "doc_id BIGINT, quality INT, toxic INT"
+BENCHMARK = "item_id BIGINT, text STRING"
 
 
 def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path, monkeypatch):
@@ -21,8 +23,8 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path
     labels = [*((doc_id, 1, 0) for doc_id in range(300)), *((doc_id, None, 1) for doc_id in range(1_000, 1_045))]
     documents = with_clashes(frame(spark, [(*row, "xx", None) for row in texts], DOCUMENTS))
     documents.write.parquet(f"{tmp_path}/documents.parquet")
-    frame(spark, labels, "doc_id BIGINT, quality INT, toxic INT").write.parquet(f"{tmp_path}/labels.parquet")
-    frame(spark, enumerate(items), "item_id BIGINT, text STRING").write.parquet(f"{tmp_path}/benchmark.parquet")
+    frame(spark, labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    frame(spark, enumerate(items), BENCHMARK).write.parquet(f"{tmp_path}/benchmark.parquet")
 
     inputs = []
 
@@ -41,3 +43,9 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path
         assert set(before) & ids[name] and not set(after) & ids[name]
         assert len(set(before) - set(after) - ids[name]) <= (8 if name == "quality" else 0)
     assert [doc_id for (doc_id,) in rows(packed.where("piece = 0"), "doc_id")] == sorted(set(inputs[-1]))
+
+
+def test_empty_tables_pass_through_every_stage(spark, tmp_path):
+    for name, schema in {"documents": DOCUMENTS, "labels": LABELS, "benchmark": BENCHMARK}.items():
+        frame(spark, [], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
