@@ -2,11 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linktally.functions.dois import publisher_prefix
-from linktally.functions.periods import PERIODS, enclosing_periods, mixed_period_label, period_start
+from linktally.functions.periods import PERIODS, WHOLE_RANGE, enclosing_periods, mixed_period_label, period_start
 from linktally.functions.referrers import KINDS, is_web
 from linktally.functions.statuses import is_not_found
 from linktally.operators.counts import count_by, merged_sightings, sum_by, sum_if
@@ -65,21 +65,32 @@ def drilldown(monthly_hosts: DataFrame) -> DataFrame:
 
 
 def counts_for_all_periods(referrals: DataFrame) -> DataFrame:
-    """Each domain's referrals and distinct DOIs per day, month, year and whole range."""
-    periods = referrals.select("domain", "doi", enclosing_periods(PERIODS, "event_date"))
-    per_doi = count_by(periods, "domain", "period_unit", "unit_start", "doi")
-    counts = _with_doi_counts(per_doi, "domain", "period_unit", "unit_start")
-    return counts.select("domain", "period_unit", mixed_period_label(), "n", "n_dois")
+    """Each domain's referrals and distinct DOIs per day, month, year and whole range.
+
+    A DOI is counted on the first day on which the domain refers it in a period. Such counts add up, so the periods
+    are formed from one row per domain and day. The window has no more rows than the range has days.
+    """
+    day_before = F.lag("event_date").over(Window.partitionBy("domain", "doi").orderBy("event_date"))
+    is_repeat = {period: F.col("day_before") >= period_start(period) for period in PERIODS}
+    is_repeat[WHOLE_RANGE] = F.isnotnull("day_before")
+    new_dois = ((F.count("*") - F.count_if(repeats)).alias(f"new_{unit}") for unit, repeats in is_repeat.items())
+    new_in_unit = F.coalesce(*(F.when(F.col("period_unit") == unit, F.col(f"new_{unit}")) for unit in is_repeat))
+    return (
+        count_by(referrals, "domain", "doi", "event_date")
+        .withColumn("day_before", day_before)
+        .groupBy("domain", "event_date")
+        .agg(F.sum("n").alias("n"), *new_dois)
+        .select("*", enclosing_periods(PERIODS, "event_date"))
+        .groupBy("domain", "period_unit", "unit_start")
+        .agg(F.sum("n").alias("n"), F.sum(new_in_unit).alias("n_dois"))
+        .select("domain", "period_unit", mixed_period_label(), "n", "n_dois")
+    )
 
 
 def prefix_counts(referrals: DataFrame) -> DataFrame:
     """Referrals and distinct DOIs per publisher prefix, domain and month."""
     per_doi = count_by(referrals, "doi", "domain", period_start()).withColumn("prefix", publisher_prefix())
-    return _with_doi_counts(per_doi, "prefix", "domain", "period_start")
-
-
-def _with_doi_counts(per_doi: DataFrame, *keys: str) -> DataFrame:
-    return per_doi.groupBy(*keys).agg(F.sum("n").alias("n"), F.count("*").alias("n_dois"))
+    return per_doi.groupBy("prefix", "domain", "period_start").agg(F.sum("n").alias("n"), F.count("*").alias("n_dois"))
 
 
 def broken_links(referrals: DataFrame) -> DataFrame:
