@@ -8,9 +8,10 @@ from linktally.functions.periods import period_start
 from linktally.functions.referrers import is_web
 from linktally.functions.statuses import is_found, is_not_found
 from linktally.months import MonthRange
-from linktally.operators.counts import count_by, merged_sightings, sightings, sum_by, sum_if
+from linktally.operators.counts import count_by, merged_sightings, sightings, sum_if
+from linktally.operators.joins import MAX_BROADCAST_BYTES, join_lookup, size_in_bytes
 from linktally.operators.ranking import TOP_LIMIT, most_frequent, ranked_domains, top_per_group
-from linktally.sinks.scratch import checkpointed
+from linktally.sinks.scratch import checkpointed, materialized_for_a_while
 
 
 def spelling_variants(resolutions: DataFrame) -> DataFrame:
@@ -51,15 +52,21 @@ def never_resolved(resolutions: DataFrame) -> DataFrame:
 
 
 def top_dois(resolutions: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
-    """Each month's most resolved DOIs, with their distinct clients and their share of the month."""
-    figures = F.count("*").alias("n"), F.count_distinct("client").alias("n_clients")
-    counts = checkpointed(resolutions.groupBy(period_start(), "doi").agg(*figures))
-    one_row_per_month = F.broadcast(sum_by(counts, "period_start").withColumnRenamed("n", "total"))
-    return (
-        top_per_group(counts, "period_start", "doi", limit)
-        .join(one_row_per_month, "period_start")
-        .select("period_start", "place", "doi", "n", "n_clients", (F.col("n") / F.col("total")).alias("share"))
-    )
+    """Each month's most resolved DOIs, with their distinct clients and their share of the month.
+
+    The DOIs are ranked first, so that clients are told apart only for those that are listed.
+    """
+    keys = ["period_start", "doi"]
+    with materialized_for_a_while(resolutions.select(period_start(), "doi", "client")) as requests:
+        leaders = checkpointed(top_per_group(count_by(requests, *keys), "period_start", "doi", limit))
+        of_leaders = join_lookup(requests, leaders, keys, "inner", size_in_bytes(leaders) <= MAX_BROADCAST_BYTES)
+        one_row_per_month = F.broadcast(count_by(requests, "period_start").withColumnRenamed("n", "total"))
+        return checkpointed(
+            of_leaders.groupBy(*leaders.columns)
+            .agg(F.count_distinct("client").alias("n_clients"))
+            .join(one_row_per_month, "period_start")
+            .select("period_start", "place", "doi", "n", "n_clients", (F.col("n") / F.col("total")).alias("share"))
+        )
 
 
 def referral_profiles(referrals: DataFrame, limit: int = 3) -> DataFrame:
