@@ -2,10 +2,11 @@
 
 Listing the pairs of each bucket would take time and disk quadratic in a group of near copies. Instead, buckets are
 cut into tiles of bounded size, a task compares the items of a tile until it knows their classes, and only a spanning
-forest leaves it. There are two passes:
+forest leaves it. Items with a known reach first leave the buckets in which it rules out all links. Then two passes:
 
 1. Every item is compared within one tile of its largest bucket. A few guides, copied to all tiles of a large
-   bucket, tie those together. That settles a group of near copies at a cost linear in its size.
+   bucket, tie those together; one is the item of furthest reach, the likeliest original. That settles a group of near
+   copies at a cost linear in its size, even if they are near only to their original.
 2. In every bucket that still holds several classes, the strays outside its largest class meet all its items.
    So no link that could join two classes is missed.
 """
@@ -41,7 +42,9 @@ class Linker:
         """The `rows` with their class_id, class_size and is_first.
 
         Both are stored tables. Each row has a doc_id and names its `item`. `items` has each item at most once, with
-        its array of `buckets` and whatever the link test reads; one that is left out has no links.
+        its array of `buckets` and whatever the link test reads; one that is left out has no links. Items may also
+        have the whole numbers `bulk` and `reach`, if none is linked to one whose bulk exceeds its own reach.
+
         class_id is the least doc_id of the class, and class_size the number of its rows. is_first marks the rows with
         that doc_id, and among several items with it the least.
         """
@@ -54,19 +57,19 @@ class Linker:
 
     def _roots(self, items: DataFrame, store: Store) -> DataFrame:
         """Every item that has a link, and as root the least item of its class."""
-        members, contents = items.select("item", F.explode("buckets").alias("bucket")), items.drop("buckets")
-        sizes = store(count_by(members, "bucket").where("n > 1"))
-        sharing = store(members.join(sizes, "bucket"))
+        members_of = _members_in_reach if "reach" in items.columns else _members
+        sharing, contents = store(members_of(items, store)), items.drop("buckets", "bulk", "reach")
         roots = store(_components(self._links(self._home_tiles(sharing), contents, store)))
 
-        labelled = store(_with_roots(sharing, roots))
+        labelled = store(_with_roots(sharing.select("item", "bucket"), roots))
         divided = labelled.join(store(_divided_buckets(labelled)), "bucket")
         further_links = self._links(self._stray_tiles(divided), contents, store)
         return roots if further_links.isEmpty() else store(_components(roots.union(further_links)))
 
     def _home_tiles(self, sharing: DataFrame) -> DataFrame:
         homes = sharing.groupBy("item").agg(F.max(F.struct("n", "bucket")).alias("home")).select("item", "home.*")
-        is_guide = (F.col("n") > self.tile_size) & (F.pmod(F.xxhash64("item", "bucket"), "n") < _GUIDES_PER_BUCKET)
+        is_drawn = F.pmod(F.xxhash64("item", "bucket"), "n") < _GUIDES_PER_BUCKET
+        is_guide = (F.col("n") > self.tile_size) & (F.col("is_hub") | is_drawn)
         guides = sharing.where(is_guide).select("item", "bucket", F.explode(self._all_parts("n")))
         parts = homes.select("item", "bucket", self._own_part("n").alias("part")).union(guides)
         return parts.select("item", F.col("item").alias("root"), F.xxhash64("bucket", "part").alias("tile"))
@@ -105,6 +108,23 @@ class Linker:
         yield before[before != after], after[before != after]
 
 
+def _members(items: DataFrame, store: Store) -> DataFrame:
+    """Each item and bucket that it shares with others, the bucket's size n, and is_hub, which none is."""
+    members = items.select("item", F.explode("buckets").alias("bucket"))
+    return members.join(store(count_by(members, "bucket").where("n > 1")), "bucket").withColumn("is_hub", F.lit(False))
+
+
+def _members_in_reach(items: DataFrame, store: Store) -> DataFrame:
+    """Like `_members`, but only where the item could have a link. A bucket's hub is its item of furthest reach."""
+    members = items.select("item", "bulk", "reach", F.explode("buckets").alias("bucket"))
+    # The fraction changes no comparison with a bulk, and keeps items of equal reach from all being hubs.
+    reach = F.col("reach") + F.pmod(F.xxhash64("item"), F.lit(1 << 32)) / (1 << 32)
+    extremes = F.min("bulk").alias("least_bulk"), F.max(reach).alias("most_reach")
+    buckets = store(members.groupBy("bucket").agg(F.count("*").alias("n"), *extremes).where("n > 1"))
+    in_reach = members.join(buckets, "bucket").where("reach >= least_bulk AND bulk <= most_reach")
+    return in_reach.select("item", "bucket", "n", (reach == F.col("most_reach")).alias("is_hub"))
+
+
 def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.distinct()).toDF("item", "root")
 
@@ -114,14 +134,15 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _divided_buckets(labelled: DataFrame) -> DataFrame:
-    """The buckets with several classes: their largest class and number of strays. Of equal buckets, one is enough."""
-    classes = labelled.groupBy("bucket", "n", "root").agg(
+    """The buckets with several classes: their size n, largest class and strays. Of equal buckets, one is enough."""
+    classes = labelled.groupBy("bucket", "root").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("item")).alias("digest")
     )
-    buckets = classes.groupBy("bucket", "n").agg(
+    buckets = classes.groupBy("bucket").agg(
+        F.sum("size").alias("n"),
         F.max(F.struct("size", "root"))["root"].alias("largest"),
-        (F.col("n") - F.max("size")).alias("strays"),
+        (F.sum("size") - F.max("size")).alias("strays"),
         F.bit_xor("digest").alias("digest"),
     )
     distinct = buckets.where("strays > 0").groupBy("digest", "n", "largest", "strays")
-    return distinct.agg(F.min("bucket").alias("bucket")).select("bucket", "largest", "strays")
+    return distinct.agg(F.min("bucket").alias("bucket")).drop("digest")

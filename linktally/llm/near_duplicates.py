@@ -21,10 +21,12 @@ from linktally.llm.linking import Linker
 from linktally.llm.shards import BLOCK_SCHEMA, Shards, concatenated, in_turn, reduce_shards, unpack
 from linktally.llm.tables import scratch_tables, text_digest, unused_name
 from linktally.llm.tasks import Columns, TextSlices, list_column, map_cogroups, map_groups, map_texts, text_slices
-from linktally.llm.weighted_minhash import JaccardTest, band_keys, weighted_samples
+from linktally.llm.weighted_minhash import JaccardTest, band_keys, heaviest_partners, weighted_samples
 from linktally.llm.words import Words
 
-_VECTOR_SCHEMA = "item BINARY, buckets ARRAY<BIGINT>, total BIGINT, shingles ARRAY<BIGINT>, weights ARRAY<INT>"
+_VECTOR_SCHEMA = (
+    "item BINARY, buckets ARRAY<BIGINT>, total BIGINT, reach BIGINT, shingles ARRAY<BIGINT>, weights ARRAY<INT>"
+)
 _REMEMBERED_TEXTS = 100_000
 
 # Weights are whole multiples of one part in this many, so that their sums are exact.
@@ -79,7 +81,7 @@ def _classify(docs: DataFrame, options: MinHashOptions) -> DataFrame:
         n_texts, n_bytes = rows.select("item", "size").distinct().agg(F.count("*"), F.sum("size")).first()
         weighing = _Weighing(options, n_texts, Shards.holding(n_bytes or 0, options.chunk_bytes))
         frequencies = store(weighing.shared_frequencies(texts))
-        vectors = store(weighing.vectors(texts, frequencies))
+        vectors = store(weighing.vectors(texts, frequencies)).withColumn("bulk", F.col("total"))
         return Linker(partial(JaccardTest, options.threshold), options.tile_size).classes(rows.drop("size"), vectors)
 
 
@@ -133,8 +135,8 @@ class _Weighing:
         for items, owners, shingles, counts in self._term_counts(chunk):
             places = index.find(shingles)
             weights = np.rint(WEIGHT_UNITS * (1 + np.log(counts)) * rarity[places]).astype(np.int32)
-            totals = np.bincount(owners, weights, len(items))
-            can_link = np.bincount(owners, weights * (places >= 0), len(items)) / np.maximum(totals, 1)
+            totals, shared = (np.bincount(owners, part, len(items)) for part in (weights, weights * (places >= 0)))
+            can_link = shared / np.maximum(totals, 1)
             chosen = np.flatnonzero(can_link >= self.options.threshold)
             listed = (places >= 0) & (can_link >= self.options.threshold)[owners]
             offsets = offsets_of(np.bincount(owners[listed], minlength=len(items))[chosen])
@@ -143,6 +145,7 @@ class _Weighing:
                 items.take(chosen),
                 [self._buckets(shingles[span], weights[span]) for span in spans],
                 totals[chosen].astype(np.int64),
+                heaviest_partners(totals[chosen], shared[chosen], self.options.threshold),
                 list_column(shingles[listed], offsets),
                 list_column(weights[listed], offsets),
             )

@@ -37,6 +37,11 @@ def band_keys(samples: np.ndarray, n_bands: int) -> np.ndarray:
     return mix(samples ^ places).reshape(n_bands, -1).sum(axis=1)
 
 
+def heaviest_partners(totals: np.ndarray, shared: np.ndarray, threshold: float) -> np.ndarray:
+    """For sets that have only `shared` of their weight in common with any other: the most that a similar one weighs."""
+    return (np.ceil(shared * (1 + threshold) / threshold) - totals).astype(np.int64)
+
+
 class JaccardTest:
     """Whether rows of a table have a weighted Jaccard similarity of at least `threshold`, computed exactly.
 
