@@ -1,7 +1,7 @@
 """Training a sharded Kneser-Ney trigram model with Spark, and joining texts to it for their perplexity.
 
-`linktally.llm.trigrams` explains the model and its shards. Only arrays as long as the bounded vocabulary are
-broadcast; pairs and trigrams stay in tables, none of them pruned.
+`linktally.llm.trigrams` explains the model and its shards. Words, pairs and trigrams stay in tables, none of them
+pruned. The commonest words are also broadcast, which only saves look-ups.
 """
 
 import itertools
@@ -12,52 +12,48 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linktally.llm import trigrams
-from linktally.llm.arrays import KeyIndex, merge_sums, mix, offsets_of, portions, runs, slot
+from linktally.llm.arrays import KeyIndex, merge_sums, mix, offsets_of, portions, slot, sum_by_key
 from linktally.llm.shards import BLOCK_SCHEMA, Entries, Shards, concatenated, gathered, pack, reduce_shards, unpack
 from linktally.llm.tables import Store, about, most_frequent, scratch_tables
 from linktally.llm.tasks import Columns, TextSlices, map_batches, map_texts
-from linktally.llm.trigrams import Discounts, ModelShard, WordModel, join_ids, shard_of_pair, split_ids, text_trigrams
+from linktally.llm.trigrams import RARE, Discounts, ModelShard, Smoothing, WordModel, shard_of_pair, text_lookups
 from linktally.llm.words import AS_WRITTEN, Words
 from linktally.sinks.scratch import materialized
 
 _TALLY = ("ones", "twos", "threes", "fours")
 _WORD_COUNTS = ("continuations", "total", "followers", *_TALLY)
-_TRIGRAMS, _CONTEXTS, _LOOKUPS = range(3)
+_TRIGRAMS, _CONTEXTS, _RARE_WORDS, _LOOKUPS = range(4)
+_OWN_SHARD = -1
 
-# Logarithms are added as whole numbers of these parts, so that the sum does not depend on the order.
-_LOG_UNITS = 1 << 16
 # The share of the texts from which the load on each shard is foreseen. It decides only where work is done.
 _LOAD_SAMPLE = 1 / 16
 
 
 @dataclass(frozen=True)
 class KneserNeyOptions:
-    """`max_words` bounds the vocabulary; rarer words share the probability of one unknown word.
+    """No option changes a result.
 
-    The other options change no result. A shard is made from about `shard_words` words of training text, and is copied
-    once for every `lookups_per_task` words scored by it. Scoring goes through the shards in `waves`: each reads the
-    texts again, but only one wave's look-ups are on disk at a time.
+    Up to `broadcast_words` of the commonest words get short ids and need no look-up of their own. A shard is made from
+    about `shard_words` words of training text, and is copied once for every `lookups_per_task` words scored by it.
+    Scoring goes through the shards in `waves`: each reads the texts again, but only one wave's look-ups are on disk at
+    a time.
     """
 
-    max_words: int = 1 << 20
+    broadcast_words: int = 1 << 20
     shard_words: int = 1 << 19
     lookups_per_task: int = 1 << 23
     waves: int = 4
 
-    def __post_init__(self) -> None:
-        if self.max_words + trigrams.FIRST_WORD > 1 << trigrams.ID_BITS:
-            raise ValueError(f"word ids have {trigrams.ID_BITS} bits, too few for {self.max_words} words")
-
 
 @dataclass(frozen=True)
 class KneserNey:
     """A fitted model. Its words are whatever stands between white space, with case and punctuation."""
 
-    vocabulary: Broadcast
+    common_words: Broadcast
     word_model: Broadcast
     blocks: DataFrame
     n_shards: int
@@ -72,14 +68,21 @@ class KneserNey:
         with scratch_tables(docs.sparkSession) as store:
             partial_counts = map_texts(texts, _count_words, "word BIGINT, n BIGINT")
             word_counts = store(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
-            n_kinds, n_words = word_counts.agg(F.count("*"), F.sum("n")).first()
-            known = most_frequent(word_counts, options.max_words).toArrow()
-            known = known.sort_by([("n", "descending"), ("word", "ascending")])
-            vocabulary = broadcast(KeyIndex(known["word"].to_numpy()))
+            (n_words,) = word_counts.agg(F.sum("n")).first()
+            common = most_frequent(word_counts, options.broadcast_words).toArrow()
+            common = common.sort_by([("n", "descending"), ("word", "ascending")])
+            common_words = broadcast(KeyIndex(common["word"].to_numpy()))
             shards = Shards.holding(n_words or 0, options.shard_words)
-            blocks = keep(_model_blocks(store(_counts_by_context(texts, vocabulary, shards)), shards))
-        word_model = _word_model(blocks, len(known) + trigrams.FIRST_WORD, n_kinds - len(known) + 1)
-        return cls(vocabulary, broadcast(word_model), blocks, shards.count, options)
+            blocks = keep(_model_blocks(store(_counts_by_context(texts, common_words, shards)), shards))
+        trigram_blocks = blocks.where(F.col("part") == _TRIGRAMS).select("shard", "block")
+        with scratch_tables(docs.sparkSession) as store:
+            counts = store(_counts_by_word(trigram_blocks))
+            smoothing = _smoothing(counts)
+            freed = _freed(smoothing.pair_discounts, F.col("ones"), F.col("twos"), F.col("followers"))
+            words = counts.select("word", "continuations", "total", freed.alias("freed"))
+            word_model = _word_model(words.where("word >= 0"), len(common) + trigrams.FIRST_WORD, smoothing)
+            rare_blocks = keep(_rare_word_blocks(words.where("word < 0"), trigram_blocks, shards))
+        return cls(common_words, broadcast(word_model), blocks.union(rare_blocks), shards.count, options)
 
     def perplexities(self, docs: DataFrame, keep: Store = materialized) -> DataFrame:
         """For each `key` (a BIGINT, not null) whose `text` has words: key and perplexity. A key's texts are pooled."""
@@ -89,12 +92,12 @@ class KneserNey:
             first_copies = offsets_of(-(-loads // self.options.lookups_per_task))
             waves = portions(loads, -(-loads.sum() // self.options.waves))
             sums = [store(self._wave(texts, wave, first_copies, int(loads[wave].sum()))) for wave in waves]
-            mean = F.sum("log_probability") / F.sum("predictions") / _LOG_UNITS
+            mean = F.sum("log_probability") / F.sum("predictions") / trigrams.LOG_UNITS
             return keep(reduce(DataFrame.union, sums).groupBy("key").agg(F.exp(-mean).alias("perplexity")))
 
     def _loads(self, texts: DataFrame) -> np.ndarray:
         """About how many look-ups each shard will get, and at least one."""
-        count = partial(_count_lookups, self.vocabulary, self.n_shards)
+        count = partial(_count_lookups, self.common_words, self.n_shards)
         seen = map_texts(about(texts, _LOAD_SAMPLE, "key"), count, "shard BIGINT, n BIGINT").groupBy("shard").sum("n")
         shards, counts = (column.to_numpy() for column in seen.toArrow().columns)
         return (np.bincount(shards, counts, self.n_shards) / _LOAD_SAMPLE).astype(np.int64) + 1
@@ -103,7 +106,7 @@ class KneserNey:
         """What a range of shards adds to each key's log probability and number of predictions."""
         copies = first_copies[shards.start : shards.stop + 1] - first_copies[shards.start]
         by_key = Shards.holding(load, self.options.lookups_per_task)
-        wave = _Wave(self.vocabulary, self.word_model, self.n_shards, shards, copies, by_key)
+        wave = _Wave(self.common_words, self.word_model, self.n_shards, shards, copies, by_key)
         own_blocks = self.blocks.where(F.col("shard").between(shards.start, shards.stop - 1))
         model = map_batches(own_blocks, wave.copy_blocks, f"{BLOCK_SCHEMA}, part INT")
         lookups = wave.copies.deliver(map_texts(texts, wave.send_lookups, BLOCK_SCHEMA))
@@ -116,7 +119,7 @@ class KneserNey:
 class _Wave:
     """The join of all texts to a range of shards. The range's shard i has the copies from `first_copies[i]` on."""
 
-    vocabulary: Broadcast
+    common_words: Broadcast
     word_model: Broadcast
     n_shards: int
     shards: slice
@@ -135,19 +138,22 @@ class _Wave:
 
     def send_lookups(self, slices: TextSlices) -> Iterator[Columns]:
         n_copies = np.diff(self.first_copies)
-        for places, keys, *ids in gathered(itertools.starmap(self._lookups, slices)):
+        for entries in gathered(itertools.starmap(self._lookups, slices)):
+            # Short ids compress far better with no hashes among them.
+            order = np.argsort(reduce(np.bitwise_or, entries[2:]) >= RARE, kind="stable")
+            for column in entries:
+                column[:] = column[order]
+            places, keys, *ids = entries
             yield self.copies.deal(self.first_copies[places] + slot(mix(keys), n_copies[places]), keys, *ids)
 
     def answer(self, _: int, blocks: Iterator[Entries]) -> Iterator[Columns]:
-        shard = ModelShard(self.word_model.value, next(blocks), next(blocks))
+        shard = ModelShard(self.word_model.value, next(blocks), next(blocks), next(blocks))
         for keys, u, v, w in gathered(blocks, 1 << 18):
-            starts, _ = runs(keys)
-            logs = np.add.reduceat(np.rint(shard.log_terms(u, v, w) * _LOG_UNITS).astype(np.int64), starts)
-            predictions = np.add.reduceat(trigrams.predicts(v, w), starts, dtype=np.int64)
-            yield self.by_key.deal(slot(mix(keys[starts]), self.by_key.count), keys[starts], logs, predictions)
+            keys, sums = sum_by_key(keys, np.column_stack([shard.log_terms(u, v, w), trigrams.predicts(v, w)]))
+            yield self.by_key.deal(slot(mix(keys), self.by_key.count), keys, *sums.T)
 
     def _lookups(self, rows: pa.RecordBatch, texts: list[str]) -> Entries:
-        owners, u, v, w = text_trigrams(texts, self.vocabulary.value)
+        owners, u, v, w = text_lookups(texts, self.common_words.value)
         shards = shard_of_pair(v, w, self.n_shards)
         ours = np.flatnonzero((shards >= self.shards.start) & (shards < self.shards.stop))
         return shards[ours] - self.shards.start, rows["key"].to_numpy()[owners[ours]], u[ours], v[ours], w[ours]
@@ -158,8 +164,8 @@ def _add_answers(_: int, blocks: Iterator[Entries]) -> Iterator[Columns]:
     yield keys, *sums.T
 
 
-def _count_lookups(vocabulary: Broadcast, n_shards: int, slices: TextSlices) -> Iterator[Columns]:
-    for v, w in gathered(text_trigrams(texts, vocabulary.value)[2:] for _, texts in slices):
+def _count_lookups(common_words: Broadcast, n_shards: int, slices: TextSlices) -> Iterator[Columns]:
+    for v, w in gathered(text_lookups(texts, common_words.value)[2:] for _, texts in slices):
         yield np.unique(shard_of_pair(v, w, n_shards), return_counts=True)
 
 
@@ -168,18 +174,20 @@ def _count_words(slices: TextSlices) -> Iterator[Columns]:
         yield np.unique(words, return_counts=True)
 
 
-def _counts_by_context(texts: DataFrame, vocabulary: Broadcast, shards: Shards) -> DataFrame:
+def _counts_by_context(texts: DataFrame, common_words: Broadcast, shards: Shards) -> DataFrame:
     """One row per shard: a block of the sorted u, v, w and count of trigrams that start with its pairs, and a tally."""
 
     def count(slices: TextSlices) -> Iterator[Columns]:
-        for u, v, w in gathered(text_trigrams(part, vocabulary.value)[1:] for _, part in slices):
-            keys, counts = np.unique(join_ids(u, v, w)[trigrams.predicts(v, w)], return_counts=True)
-            ids = split_ids(keys)
-            yield shards.deal(shard_of_pair(*ids[:2], shards.count), *ids, counts)
+        for u, v, w in gathered(trigrams.text_trigrams(part, common_words.value)[1:] for _, part in slices):
+            real = trigrams.predicts(v, w)
+            counted = trigrams.sum_trigrams(u[real], v[real], w[real], np.ones(real.sum(), np.int8))
+            yield shards.deal(shard_of_pair(*counted[:2], shards.count), *counted)
 
     def merge(shard: int, blocks: Iterator[Entries]) -> Iterator[Columns]:
-        keys, counts = merge_sums((join_ids(*ids), counts) for *ids, counts in blocks)
-        yield [shard], [pack(*split_ids(keys), counts)], *trigrams.tally_of(counts)[:, None]
+        counted = trigrams.sum_trigrams(*next(blocks))
+        for more in gathered(blocks):
+            counted = trigrams.sum_trigrams(*concatenated([counted, more]))
+        yield [shard], [pack(*counted)], *trigrams.tally_of(counted[3])[:, None]
 
     schema = f"{BLOCK_SCHEMA}, {_as_integers(_TALLY)}"
     return reduce_shards(shards.deliver(map_texts(texts, count, BLOCK_SCHEMA)), merge, schema)
@@ -188,7 +196,7 @@ def _counts_by_context(texts: DataFrame, vocabulary: Broadcast, shards: Shards)
 def _model_blocks(by_context: DataFrame, shards: Shards) -> DataFrame:
     """Two rows for every shard, even an empty one: the trigrams that end in its pairs, and those pairs' backoffs."""
     discounts = Discounts.estimate(by_context.groupBy().sum(*_TALLY).first())
-    no_ids = np.zeros(0, np.uint32)
+    no_ids = np.zeros(0, np.uint64)
 
     def send_surpluses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for counted in _unpacked(batches):
@@ -198,12 +206,11 @@ def _model_blocks(by_context: DataFrame, shards: Shards) -> DataFrame:
     def assemble(shard: int, blocks: Iterator[Entries]) -> Iterator[Columns]:
         _, contexts = trigrams.discount_contexts(next(blocks), discounts)
         u, v, w, surplus = concatenated([[no_ids] * 3 + [no_ids.astype(np.float32)], *blocks])
-        order = np.argsort(join_ids(v, w, u))
+        order = np.lexsort((u, w, v))
         ending_here = pack(u[order], v[order], w[order], surplus[order])
         yield [shard, shard], [ending_here, pack(*contexts)], [_TRIGRAMS, _CONTEXTS]
 
-    every_shard = by_context.sparkSession.range(shards.count).select(F.col("id").cast("int").alias("shard"))
-    unused = every_shard.join(by_context, "shard", "anti")
+    unused = _every_shard(by_context.sparkSession, shards).join(by_context, "shard", "anti")
     no_counts = F.lit(pack(no_ids, no_ids, no_ids, no_ids.astype(np.int64)))
     counts = by_context.select("shard", "block").union(unused.withColumn("block", no_counts))
     surpluses = shards.deliver(map_batches(by_context.select("block"), send_surpluses, BLOCK_SCHEMA))
@@ -211,30 +218,72 @@ def _model_blocks(by_context: DataFrame, shards: Shards) -> DataFrame:
     return reduce_shards(both, assemble, f"{BLOCK_SCHEMA}, part INT", order=["turn"])
 
 
-def _word_model(blocks: DataFrame, n_ids: int, unknown_kinds: int) -> WordModel:
-    trigram_blocks = blocks.where(F.col("part") == _TRIGRAMS).select("block")
+def _every_shard(spark: SparkSession, shards: Shards) -> DataFrame:
+    return spark.range(shards.count).select(F.col("id").cast("int").alias("shard"))
+
+
+def _counts_by_word(trigram_blocks: DataFrame) -> DataFrame:
     partial_counts = map_batches(trigram_blocks, _count_pairs_per_word, _as_integers(("word", *_WORD_COUNTS)))
-    with scratch_tables(blocks.sparkSession) as store:
-        counts = store(partial_counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in _WORD_COUNTS)))
-        discounts = Discounts.estimate(counts.groupBy().sum(*_TALLY).first())
-        ones, twos = F.col("ones"), F.col("twos")
-        freed = sum(n * amount for n, amount in zip((ones, twos, F.col("followers") - ones - twos), discounts.amounts))
-        table = counts.select("word", "continuations", "total", freed).toArrow()
-    ids, *columns = (column.to_numpy() for column in table.columns)
-    continuations, totals, freed_counts = (np.bincount(ids, column, n_ids) for column in columns)
-    unigram = trigrams.unigram_probabilities(continuations.astype(np.int64))
-    # After a word that never was a context, the unigram probability has all the weight.
-    return WordModel(unigram, np.where(totals, totals, 1), np.where(totals, freed_counts, 1), discounts, unknown_kinds)
+    return partial_counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in _WORD_COUNTS))
+
+
+def _smoothing(counts: DataFrame) -> Smoothing:
+    word_tally = (F.count_if(F.col("continuations") == count) for count in (1, 2, 3, 4))
+    sums = counts.agg(F.count("*"), F.sum("continuations"), F.array(*word_tally), F.array(*map(F.sum, _TALLY)))
+    n_kinds, n_pairs, of_words, of_pairs = sums.first()
+    discounts = Discounts.estimate(of_words)
+    # One share is for the unseen word. Without training text, there are only that and the boundary.
+    even_share = _freed(discounts, *of_words[:2], n_kinds) / (n_kinds + 1) if n_kinds else 1 / 2
+    return Smoothing(Discounts.estimate(of_pairs), discounts, even_share, n_pairs or 1)
+
+
+def _freed(discounts: Discounts, ones: Column | int, twos: Column | int, kinds: Column | int) -> Column | float:
+    """What discounting takes off so many kinds of n-grams, of which some have the counts one and two."""
+    return sum(n * amount for n, amount in zip((ones, twos, kinds - ones - twos), discounts.amounts))
+
+
+def _word_model(common: DataFrame, n_ids: int, smoothing: Smoothing) -> WordModel:
+    ids, *columns = (column.to_numpy() for column in common.toArrow().columns)
+    continuations, totals, freed = (np.bincount(ids, column, n_ids) for column in columns)
+    return WordModel(smoothing, smoothing.word_values(continuations.astype(np.int64), totals, freed))
+
+
+def _rare_word_blocks(rare: DataFrame, trigram_blocks: DataFrame, shards: Shards) -> DataFrame:
+    """One row for every shard: the counts of the rare words that are in its pairs or are looked up there alone."""
+
+    def list_needs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            ids = np.concatenate(unpack(row["block"])[1:3])
+            needed = np.unique(ids[ids >= RARE])
+            yield needed, np.full(len(needed), row["shard"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for ids, *counts, places in gathered([column.to_numpy() for column in batch.columns] for batch in batches):
+            ids = ids.view(np.uint64)
+            own = shard_of_pair(np.full_like(ids, trigrams.ALONE), ids, shards.count)
+            yield shards.deal(np.where(places == _OWN_SHARD, own, places), ids, *counts)
+
+    def assemble(shard: int, blocks: Iterator[Entries]) -> Iterator[Columns]:
+        entries = concatenated(blocks)
+        _, firsts = np.unique(entries[0], return_index=True)
+        yield [shard], [pack(*(column[firsts] for column in entries))], [_RARE_WORDS]
+
+    needs = map_batches(trigram_blocks, list_needs, "word BIGINT, shard BIGINT")
+    addressed = rare.hint("merge").join(needs, "word").union(rare.withColumn("shard", F.lit(_OWN_SHARD)))
+    no_words = F.lit(pack(*(np.zeros(0, kind) for kind in (np.uint64, np.int64, np.int64, np.float64))))
+    sent = shards.deliver(map_batches(addressed, send, BLOCK_SCHEMA))
+    both = sent.union(_every_shard(rare.sparkSession, shards).withColumn("block", no_words))
+    return reduce_shards(both, assemble, f"{BLOCK_SCHEMA}, part INT")
 
 
 def _count_pairs_per_word(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """A shard's share of `_WORD_COUNTS`. A pair's count is the number of different words that precede it."""
     for _, v, w, _ in _unpacked(batches):
-        starts, counts = runs(join_ids(v, w))
+        starts, counts = trigrams.ngram_runs(v, w)
         words, places = np.unique(np.concatenate([v[starts], w[starts]]), return_inverse=True)
         firsts, seconds = np.split(places, 2)
         as_context = (np.repeat(firsts, counts), firsts, *(firsts[counts == count] for count in (1, 2, 3, 4)))
-        yield words.astype(np.int64), *(np.bincount(seen, minlength=len(words)) for seen in (seconds, *as_context))
+        yield words, *(np.bincount(seen, minlength=len(words)) for seen in (seconds, *as_context))
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:

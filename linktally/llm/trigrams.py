@@ -1,13 +1,16 @@
 """The arithmetic of an interpolated modified Kneser-Ney trigram model (Chen and Goodman 1998), shard by shard.
 
-Words are numbered by a vocabulary, and `u`, `v`, `w` are the ids of three consecutive ones. The model is
+`u`, `v`, `w` are the ids of three consecutive words: a common word's rank, or any other word's hash. The model is
 
     p(w | u, v) = backoff(u, v) * (surplus(u, v, w) + p(w | v))
 
 where the backoff is the share of the context's count that discounting frees, and the surplus the trigram's discounted
 count over that freed amount; unseen, they are 1 and 0. A text's logarithms are added up anyway, so each backoff can be
-charged one word early, at the word that ends its context. Then all that a word needs lies in the shard of the pair
-(v, w), and even the commonest word is spread over all shards.
+charged one word early, at the word that ends its context.
+
+After an unseen pair, p(w | v) is backoff(v) * p(w). So each word is charged its own probability and backoff, and the
+shard of the pair (v, w) adds what a seen pair gains over that; even the commonest word is spread over all shards.
+Every shard knows the charges of the common words. A rare word's is looked up apart, as the pair (ALONE, w).
 """
 
 from collections.abc import Sequence
@@ -15,14 +18,18 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from linktally.llm.arrays import KeyIndex, mix, offsets_of, owners_of, ranges, runs, slot
-from linktally.llm.shards import Entries
+from linktally.llm.arrays import KeyIndex, mix, offsets_of, owners_of, ranges, slot
+from linktally.llm.shards import Entries, concatenated
 from linktally.llm.words import AS_WRITTEN, Words
 
-ID_BITS = 21
-BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
+BOUNDARY, ALONE, FIRST_WORD = 0, 1, 2
+# This bit tells a hash from a rank, and makes the id negative as a BIGINT.
+RARE = np.uint64(1 << 63)
+# Logarithms are added as whole numbers of these parts, so that the sum does not depend on the order.
+LOG_UNITS = 1 << 16
 
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+_HASH_SEED = 0x2545F4914F6CDD1D
 
 
 @dataclass(frozen=True)
@@ -46,40 +53,66 @@ class Discounts:
 
 
 @dataclass(frozen=True)
-class WordModel:
-    """The part of the model that is indexed by one word id: its probability, and its counts as a context."""
+class Smoothing:
+    """What turns counts of words and pairs into probabilities. Every word, even an unseen one, gets `even_share`."""
 
-    unigram: np.ndarray
-    context_total: np.ndarray
-    context_freed: np.ndarray
     pair_discounts: Discounts
-    # The unknown word stands for all training words beyond the vocabulary, and for one unseen word.
-    unknown_kinds: int
+    word_discounts: Discounts
+    even_share: float
+    n_pairs: int
+
+    def word_values(self, continuations: np.ndarray, totals: np.ndarray, freed: np.ndarray) -> np.ndarray:
+        """Three rows: the words' probabilities, and their backoffs and total counts as contexts."""
+        unigram = (continuations - self.word_discounts.of(continuations) + self.even_share) / self.n_pairs
+        # After a word that never was a context, the unigram probability has all the weight.
+        return np.stack([unigram, np.where(totals, freed, 1) / np.maximum(totals, 1), np.maximum(totals, 1)])
+
+
+@dataclass(frozen=True)
+class WordModel:
+    """What all shards share: the smoothing, and the `word_values` of the common words by id."""
+
+    smoothing: Smoothing
+    common: np.ndarray
 
 
 class ModelShard:
-    """The trigrams that end in a shard's pairs, and the backoffs of those pairs."""
+    """The trigrams that end in a shard's pairs, the backoffs of those pairs, and the counts of their rare words."""
 
-    def __init__(self, words: WordModel, trigrams: Entries, contexts: Entries) -> None:
+    def __init__(self, words: WordModel, trigrams: Entries, contexts: Entries, rare_words: Entries) -> None:
         u, v, w, surplus = trigrams
         *context, log_backoff = contexts
-        pairs, continuations = np.unique(mix(join_ids(v, w)), return_counts=True)
-        self._words = words
-        self._trigrams, self._surplus = KeyIndex(mix(join_ids(u, v, w))), np.append(surplus, 0)
-        self._pairs, self._continuations = KeyIndex(pairs), np.append(continuations, 0)
-        self._contexts, self._log_backoff = KeyIndex(mix(join_ids(*context))), np.append(log_backoff, 0)
+        rare_ids, *rare_counts = rare_words
+        self._common, self._rare_ids = words.common, KeyIndex(rare_ids)
+        self._rare = words.smoothing.word_values(*(np.append(column, 0) for column in rare_counts))
+
+        starts, counts = ngram_runs(v, w)
+        (_, backoff, total), (unigram, _, _) = self._word_values(v[starts]), self._word_values(w[starts])
+        if_unseen = backoff * unigram
+        if_seen = (counts - words.smoothing.pair_discounts.of(counts)) / total + if_unseen
+        self._pairs, self._trigrams = KeyIndex(ngram_keys(v[starts], w[starts])), KeyIndex(ngram_keys(u, v, w))
+        self._pair_gain = np.append(np.log(if_seen / if_unseen), 0)
+        self._trigram_gain = np.append(np.log1p(surplus / np.repeat(if_seen, counts)), 0)
+        self._contexts, self._log_backoff = KeyIndex(ngram_keys(*context)), np.append(log_backoff, 0)
 
     def log_terms(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
-        """What each of these `text_trigrams` adds to the logarithm of its text's probability."""
-        words, pairs = self._words, mix(join_ids(v, w))
-        counts = self._continuations[self._pairs.find(pairs)]
-        interpolated = counts - words.pair_discounts.of(counts) + words.context_freed[v] * words.unigram[w]
-        surplus = self._surplus[self._trigrams.find(mix(join_ids(u, v, w)))]
-        own = np.log(surplus + interpolated / words.context_total[v]) - np.log(words.unknown_kinds) * (w == UNKNOWN)
-        return own * predicts(v, w) + self._log_backoff[self._contexts.find(pairs)]
-
-
-def text_trigrams(texts: Sequence[str], vocabulary: KeyIndex) -> Entries:
+        """What each of these `text_lookups` adds to the logarithm of its text's probability, in `LOG_UNITS`."""
+        pairs = ngram_keys(v, w)
+        gains = self._pair_gain[self._pairs.find(pairs)] + self._trigram_gain[self._trigrams.find(ngram_keys(u, v, w))]
+        terms = np.rint((gains + self._log_backoff[self._contexts.find(pairs)]) * LOG_UNITS)
+        is_charged = (v == ALONE) | predicts(v, w) & (w < RARE)
+        unigram, backoff, _ = self._word_values(w[is_charged])
+        terms[is_charged] += np.rint(np.log(unigram * backoff) * LOG_UNITS)
+        return terms.astype(np.int64)
+
+    def _word_values(self, ids: np.ndarray) -> np.ndarray:
+        is_rare = ids >= RARE
+        values = self._common.take(np.where(is_rare, 0, ids).view(np.int64), axis=1)
+        values[:, is_rare] = self._rare[:, self._rare_ids.find(ids[is_rare])]
+        return values
+
+
+def text_trigrams(texts: Sequence[str], common_words: KeyIndex) -> Entries:
     """The text number, u, v and w for each word and for the end of each text that has words.
 
     Each such text opens with three boundaries, which predict nothing but are charged the first backoff.
@@ -87,33 +120,54 @@ def text_trigrams(texts: Sequence[str], vocabulary: KeyIndex) -> Entries:
     words = Words(texts, AS_WRITTEN)
     sizes = np.where(words.counts > 0, words.counts + 2, 0)
     starts = offsets_of(sizes + 2)
-    padded = np.full(starts[-1], BOUNDARY, np.uint32)
-    padded[ranges(starts[:-1] + 3, words.counts)] = vocabulary.find(words.hashes) + FIRST_WORD
+    ranks = common_words.find(words.hashes)
+    ids = np.where(ranks < 0, words.hashes | RARE, (ranks + FIRST_WORD).astype(np.uint64))
+    padded = np.full(starts[-1], BOUNDARY, np.uint64)
+    padded[ranges(starts[:-1] + 3, words.counts)] = ids
     places = ranges(starts[:-1], sizes)
     return owners_of(sizes), padded[places], padded[places + 1], padded[places + 2]
 
 
+def text_lookups(texts: Sequence[str], common_words: KeyIndex) -> Entries:
+    """The `text_trigrams`, and one more entry for each rare word on its own."""
+    owners, u, v, w = text_trigrams(texts, common_words)
+    rare = np.flatnonzero(w >= RARE)
+    alone = owners[rare], *(np.full(len(rare), mark, np.uint64) for mark in (BOUNDARY, ALONE)), w[rare]
+    return concatenated([(owners, u, v, w), alone])
+
+
 def predicts(v: np.ndarray, w: np.ndarray) -> np.ndarray:
-    """Whether a trigram predicts a word or a text's end."""
-    return (v != BOUNDARY) | (w != BOUNDARY)
+    """Whether an entry is a trigram that predicts a word or a text's end."""
+    return (v != ALONE) & ((v != BOUNDARY) | (w != BOUNDARY))
 
 
-def join_ids(*ids: np.ndarray) -> np.ndarray:
-    """Up to three word ids as one number, which sorts as they do."""
-    key = np.zeros(len(ids[0]), np.uint64)
+def ngram_keys(*ids: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each n-gram."""
+    keys = np.full(len(ids[0]), _HASH_SEED, np.uint64)
     for column in ids:
-        key = key << ID_BITS | column
-    return key
+        keys = mix(keys + column)
+    return keys
 
 
-def split_ids(keys: np.ndarray) -> Entries:
-    """The three ids that `join_ids` was given."""
-    return [(keys >> ID_BITS * place & (1 << ID_BITS) - 1).astype(np.uint32) for place in (2, 1, 0)]
+def ngram_runs(*ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of the runs of equal n-grams."""
+    is_start = np.ones(len(ids[0]), bool)
+    is_start[1:] = np.any([column[1:] != column[:-1] for column in ids], axis=0)
+    starts = np.flatnonzero(is_start)
+    return starts, np.diff(starts, append=len(is_start))
+
+
+def sum_trigrams(u: np.ndarray, v: np.ndarray, w: np.ndarray, counts: np.ndarray) -> Entries:
+    """The distinct trigrams, sorted, and the sum of each one's counts."""
+    order = np.lexsort((w, v, u))
+    u, v, w = u[order], v[order], w[order]
+    starts, _ = ngram_runs(u, v, w)
+    return u[starts], v[starts], w[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
 
 
 def shard_of_pair(first: np.ndarray, second: np.ndarray, n_shards: int) -> np.ndarray:
     """The shard of each pair of word ids."""
-    return slot(mix(join_ids(first, second)), n_shards)
+    return slot(ngram_keys(first, second), n_shards)
 
 
 def tally_of(counts: np.ndarray) -> np.ndarray:
@@ -124,16 +178,8 @@ def tally_of(counts: np.ndarray) -> np.ndarray:
 def discount_contexts(counted: Entries, discounts: Discounts) -> tuple[np.ndarray, Entries]:
     """From all counted trigrams of some contexts, sorted: their surpluses, and each context's u, v and log backoff."""
     u, v, _, counts = counted
-    starts, sizes = runs(join_ids(u, v))
+    starts, sizes = ngram_runs(u, v)
     freed = np.add.reduceat(discounts.of(counts), starts)
     surplus = (counts - discounts.of(counts)) / np.repeat(freed, sizes)
     log_backoff = np.log(freed / np.add.reduceat(counts, starts))
     return surplus.astype(np.float32), (u[starts], v[starts], log_backoff.astype(np.float32))
-
-
-def unigram_probabilities(continuations: np.ndarray) -> np.ndarray:
-    """From the number of different words that precede each word, interpolated with the uniform distribution."""
-    if not continuations.any():
-        return np.full(len(continuations), 1 / len(continuations))
-    freed = Discounts.estimate(tally_of(continuations)).of(continuations)
-    return (continuations - freed + freed.mean()) / continuations.sum()

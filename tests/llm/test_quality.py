@@ -18,10 +18,8 @@ EDGE, UNKNOWN = "<edge>", "<unknown>"
 class PlainKneserNey:
     """Interpolated modified Kneser-Ney for trigrams, with dictionaries and recursion."""
 
-    def __init__(self, texts, least_count):
-        words = Counter(word for text in texts for word in text.split())
-        self.vocabulary = {word for word, count in words.items() if count >= least_count} | {EDGE, UNKNOWN}
-        self.unknown_kinds = len(words.keys() - self.vocabulary) + 1
+    def __init__(self, texts):
+        self.vocabulary = {word for text in texts for word in text.split()} | {EDGE, UNKNOWN}
         self.followers, self.discounts = defaultdict(dict), {}
         counts = Counter(trigram for text in texts for trigram in self.trigrams(text))
         for order in (3, 2, 1):
@@ -47,30 +45,37 @@ class PlainKneserNey:
 
     def perplexity(self, text):
         counts = Counter(self.trigrams(text))
-        shares = {ngram: self.unknown_kinds if ngram[-1] == UNKNOWN else 1 for ngram in counts}
-        total = sum(n * math.log(self.probability(ngram) / shares[ngram]) for ngram, n in counts.items())
+        total = sum(n * math.log(self.probability(ngram)) for ngram, n in counts.items())
         return math.exp(-total / counts.total())
 
 
-@pytest.mark.parametrize("least_count", [1, 2])
-def test_perplexities_equal_the_textbook_ones_across_shards_copies_and_waves(spark, least_count):
+@pytest.mark.parametrize(("broadcast_words", "waves"), [(1_000, 1), (100, 2), (0, 2)])
+def test_perplexities_equal_the_textbook_ones_across_shards_copies_and_waves(spark, broadcast_words, waves):
     prose = Prose(13, "ka lo mi nu")
     training = [*prose.texts(150, 1, 120), "Ka, lo!", "ka"]
-    plain = PlainKneserNey(training, least_count)
+    plain = PlainKneserNey(training)
     assert sum(plain.probability(("ka", "lo", word)) for word in plain.vocabulary) == pytest.approx(1)
 
-    options = KneserNeyOptions(len(plain.vocabulary) - 2, shard_words=1_500, lookups_per_task=2_000, waves=least_count)
+    options = KneserNeyOptions(broadcast_words, shard_words=1_500, lookups_per_task=2_000, waves=waves)
     model = KneserNey.fit(frame(spark, enumerate([*training, None, " "])), options)
     scored = [*prose.texts(100, 1, 120), *training[-5:], "never seen", "ka lo never " * 100_000]
     found = model.perplexities(frame(spark, enumerate([*scored, "", None]), "key BIGINT, text STRING"))
     assert dict(rows(found)) == pytest.approx(dict(enumerate(map(plain.perplexity, scored))), rel=1e-4)
 
 
+def test_words_seen_once_keep_their_own_counts_without_being_broadcast(spark):
+    training, scored = [*["ka lo ka"] * 5, "ka mi nu pe"], ["ka mi nu pe", "ka pe nu mi", "ka ra si to"]
+    model = KneserNey.fit(frame(spark, enumerate(training)), KneserNeyOptions(2))
+    found = dict(rows(model.perplexities(frame(spark, enumerate(scored), "key BIGINT, text STRING"))))
+    assert found[0] < min(found[1], found[2])
+    assert found == pytest.approx(dict(enumerate(map(PlainKneserNey(training).perplexity, scored))), rel=1e-4)
+
+
 def test_a_shard_that_training_left_empty_still_answers(spark):
     training, scored = ["ka ka"] * 20, "ka lo ka ka"
     model = KneserNey.fit(frame(spark, enumerate(training)), KneserNeyOptions(shard_words=2, waves=1))
     found = model.perplexities(frame(spark, [(1, scored)], "key BIGINT, text STRING")).first()
-    assert found.perplexity == pytest.approx(PlainKneserNey(training, 1).perplexity(scored), rel=1e-4)
+    assert found.perplexity == pytest.approx(PlainKneserNey(training).perplexity(scored), rel=1e-4)
 
 
 def test_junk_goes_and_clean_text_stays_in_each_language(spark):
