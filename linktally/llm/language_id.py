@@ -2,19 +2,21 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linktally.llm.arrays import KeyIndex, count_within, owners_of, ranges, runs
+from linktally.llm.arrays import KeyIndex, count_within, offsets_of, owners_of, ranges, runs
 from linktally.llm.shards import gathered
-from linktally.llm.tables import most_frequent, scratch_tables
-from linktally.llm.tasks import Columns, TextSlices, map_texts, per_text
+from linktally.llm.tables import Store, most_frequent, scratch_tables
+from linktally.llm.tasks import Columns, TextSlices, list_column, map_texts, per_text
 from linktally.llm.words import LETTERS, Words
 from linktally.operators.counts import count_by
+from linktally.sinks.scratch import materialized
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
@@ -25,28 +27,65 @@ UNSEEN_PENALTY = 10
 
 _WHOLE_WORD = 0
 _LETTER = regex.compile(r"\p{L}")
+# Gains are added as whole numbers of these parts, so that the sum does not depend on the order.
+_GAIN_UNITS = 1 << 22
+_READING_SCHEMA = "has_letters BOOLEAN, n_words BIGINT, gains ARRAY<BIGINT>, text ARRAY<STRING>, times ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """For each known word and n-gram, its languages and how far its log frequency there exceeds an unseen one's.
+class CommonWords:
+    """Some words of a model, each with its gains in all its languages.
 
-    Feature i has the `sizes[i]` entries of `entry_languages` and `entry_gains` from `starts[i]` on.
+    Word i has the `sizes[i]` entries of `entry_languages` and `entry_gains` from `starts[i]` on.
     """
 
-    languages: list[str]
-    features: KeyIndex
+    n_languages: int
+    words: KeyIndex
     starts: np.ndarray
     sizes: np.ndarray
     entry_languages: np.ndarray
     entry_gains: np.ndarray
 
+    @classmethod
+    def of(cls, entries: pa.Table, n_languages: int) -> "CommonWords":
+        """From the columns feature, lang and gain."""
+        words, numbers, gains = (column.to_numpy() for column in entries.sort_by("feature").columns)
+        starts, sizes, numbers, gains = (column.astype(np.int32) for column in (*runs(words), numbers, gains))
+        return cls(n_languages, KeyIndex(words[starts]), starts, sizes, numbers, gains)
+
+    def read(self, texts: list[str]) -> Columns:
+        """`_READING_SCHEMA` for each text: the gains of its common words by language, and its other words, counted."""
+        words = Words(texts, LETTERS)
+        found = self.words.find(words.hashes)
+        known, others = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
+        sizes, cell_offsets = self.sizes[found[known]], np.arange(len(texts) + 1) * self.n_languages
+        entries = ranges(self.starts[found[known]], sizes)
+        cells = np.repeat(cell_offsets[words.owners[known]], sizes) + self.entry_languages[entries]
+        gains = np.bincount(cells, self.entry_gains[entries], cell_offsets[-1]).astype(np.int64)
+
+        firsts, times = count_within(words.owners[others], words.hashes[others])
+        offsets = offsets_of(np.bincount(words.owners[others[firsts]], minlength=len(texts)))
+        spellings = list_column(pa.array(_spellings(words, others[firsts]), pa.string()), offsets)
+        has_letters = [_LETTER.search(text) is not None for text in texts]
+        return has_letters, words.counts, list_column(gains, cell_offsets), spellings, list_column(times, offsets)
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """For each known word and n-gram, its languages and how far its log frequency there exceeds an unseen one's.
+
+    `entries` is a stored table of them all: length, feature, lang, gain, and is_first on one row of each feature.
+    """
+
+    languages: list[str]
+    entries: DataFrame
+    common: CommonWords
+
     @classmethod
     def fit(cls, docs: DataFrame, max_entries: int = 2_400_000) -> "LanguageModel":
-        """Count the whole `text` of every row with a `lang`, and keep the commonest `max_entries` features.
+        """Count the whole `text` of every row with a `lang`, and keep every word and n-gram.
 
-        They are shared evenly among the languages and among words and the lengths of n-grams. That bounds the model,
-        which is broadcast; rarer words are scored by their n-grams.
+        Up to `max_entries` entries of the commonest words are also broadcast. That saves joins and changes no result.
         """
         labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
         commonest_first = count_by(labelled, "lang").orderBy(F.desc("n"), "lang")
@@ -59,52 +98,10 @@ class LanguageModel:
         features = _summed(map_texts(words, _count_features, "lang BIGINT, length BIGINT, feature BIGINT, n BIGINT"))
         with scratch_tables(docs.sparkSession) as store:
             counts = store(features)
-            totals = counts.groupBy("lang", "length").agg(F.sum("n").alias("total"))
-            limit = max_entries // (max(len(languages), 1) * (len(NGRAM_LENGTHS) + 1))
-            kept = most_frequent(counts, limit, "lang", "length").join(F.broadcast(totals), ["lang", "length"])
-            entries = kept.select("feature", "lang", "length", F.log(F.col("n") / F.col("total"))).toArrow()
-        return cls._from_entries(languages, entries.sort_by([("feature", "ascending"), ("lang", "ascending")]))
-
-    @classmethod
-    def _from_entries(cls, languages: list[str], entries: pa.Table) -> "LanguageModel":
-        features, numbers, lengths, log_frequencies = (column.to_numpy() for column in entries.columns)
-        rarest = np.zeros(max(NGRAM_LENGTHS) + 1)
-        np.minimum.at(rarest, lengths, log_frequencies)
-        gains = (log_frequencies - rarest[lengths] + np.log(UNSEEN_PENALTY)).astype(np.float32)
-        starts, sizes = (column.astype(np.int32) for column in runs(features))
-        return cls(languages, KeyIndex(features[starts]), starts, sizes, numbers.astype(np.int16), gains)
-
-    def identify(self, texts: list[str]) -> Columns:
-        """Each text's language and score."""
-        if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        words = Words(texts, LETTERS)
-        # Words are far from independent evidence, so confidence grows only with the root of their number.
-        evidence = self._total_gains(words) / np.sqrt(np.maximum(words.counts, 1))[:, None]
-        scores = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letters = np.array([_LETTER.search(text) is not None for text in texts])
-        best = np.array(self.languages, object)[evidence.argmax(axis=1)]
-        return np.where(has_letters, best, UNDETERMINED), scores * has_letters
-
-    def _total_gains(self, words: Words) -> np.ndarray:
-        """Texts by languages. An unknown word has the mean gain of its longest n-grams that are known."""
-        found = self.features.find(words.hashes)
-        known, unknown = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
-        totals = self._gains(words, known, found[known], np.ones(len(known)))
-        for length in NGRAM_LENGTHS:
-            owners, ngrams = _ngrams(words, unknown, length)
-            found = self.features.find(ngrams)
-            owners, found = owners[found >= 0], found[found >= 0]
-            n_known = np.bincount(owners, minlength=len(unknown))
-            totals = totals + self._gains(words, unknown[owners], found, 1 / n_known[owners])
-            unknown = unknown[n_known == 0]
-        return totals
-
-    def _gains(self, words: Words, word_numbers: np.ndarray, features: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        sizes, shape = self.sizes[features], (len(words.counts), len(self.languages))
-        entries = ranges(self.starts[features], sizes)
-        cells = np.repeat(words.owners[word_numbers] * shape[1], sizes) + self.entry_languages[entries]
-        return np.bincount(cells, self.entry_gains[entries] * np.repeat(shares, sizes), np.prod(shape)).reshape(shape)
+            entries = materialized(_entries(counts))
+            common = most_frequent(entries.where(F.col("length") == _WHOLE_WORD), max_entries)
+            common_words = CommonWords.of(common.select("feature", "lang", "gain").toArrow(), len(languages))
+        return cls(languages, entries.drop("n"), common_words)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -113,10 +110,63 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text or one without letters is `und` with score 0, as are all if the model learned no language. A tie, as
     for a text in an unknown script, goes to the language with most training rows, then to the first by name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "lang_pred STRING, score DOUBLE"
-    verdict = per_text(docs.sparkSession, lambda texts: shared.value.identify(texts), schema, "text")
-    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    if not model.languages:
+        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(model.common)
+    reading = per_text(spark, lambda texts: shared.value.read(texts), _READING_SCHEMA, "text").alias("reading")
+    with scratch_tables(spark) as store:
+        row = F.monotonically_increasing_id().alias("row")
+        read = store(docs.select("doc_id", reading).select("doc_id", "reading.*", row))
+        others = read.select("row", F.inline(F.arrays_zip("text", "times"))).withColumn("word", F.xxhash64("text"))
+        gains = _word_gains(others.select("word", "text").distinct(), model.entries, store)
+        joined = others.join(gains.hint("merge"), "word")
+        sums = _summed(joined.select("row", "lang", (F.col("gain") * F.col("times")).alias("n")))
+        more = sums.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("more"))
+        totals = F.transform("gains", lambda gain, lang: gain + F.zeroifnull(F.try_element_at("more", lang)))
+        return materialized(_verdicts(read.join(more, "row", "left").withColumn("gains", totals), model.languages))
+
+
+def _entries(counts: DataFrame) -> DataFrame:
+    """A model's `entries`, and as n each feature's count in all languages together."""
+    totals = counts.groupBy("lang", "length").agg(F.sum("n").alias("total"), (F.min("n") / F.sum("n")).alias("rarest"))
+    scales = totals.withColumn("rarest", F.min("rarest").over(Window.partitionBy("length")))
+    gain = F.log(F.col("n") / F.col("total") / F.col("rarest") * UNSEEN_PENALTY)
+    same_feature = Window.partitionBy("length", "feature")
+    return counts.join(F.broadcast(scales), ["lang", "length"]).select(
+        "length",
+        "feature",
+        "lang",
+        F.rint(gain * _GAIN_UNITS).cast("bigint").alias("gain"),
+        (F.col("lang") == F.min("lang").over(same_feature)).alias("is_first"),
+        F.sum("n").over(same_feature).alias("n"),
+    )
+
+
+def _word_gains(words: DataFrame, entries: DataFrame, store: Store) -> DataFrame:
+    """Word, lang and gain for `words` (word, text). An unknown word has the mean gain of its longest known n-grams."""
+    settled, times = [], F.col("times")
+    sums = F.sum(times * F.col("gain")).alias("gain"), F.sum(F.when(F.col("is_first"), times)).alias("n_known")
+    mean = F.rint(F.col("gain") / F.sum("n_known").over(Window.partitionBy("word"))).cast("bigint").alias("gain")
+    for length in (_WHOLE_WORD, *NGRAM_LENGTHS):
+        words = store(words)
+        features = map_texts(words, partial(_list_features, length), "word BIGINT, feature BIGINT, times BIGINT")
+        known = features.join(entries.where(F.col("length") == length).hint("merge"), "feature")
+        settled.append(store(known.groupBy("word", "lang").agg(*sums).select("word", "lang", mean)))
+        words = words.join(settled[-1].hint("merge"), "word", "anti")
+    return reduce(DataFrame.union, settled)
+
+
+def _verdicts(read: DataFrame, languages: list[str]) -> DataFrame:
+    # Words are far from independent evidence, so confidence grows only with the root of their number.
+    scale, top, has_letters = F.sqrt(F.greatest("n_words", F.lit(1))) * _GAIN_UNITS, F.col("top"), F.col("has_letters")
+    odds = F.aggregate("gains", F.lit(0.0), lambda total, gain: total + F.exp((gain - top) / scale))
+    best = F.element_at(F.lit(languages), F.array_position("gains", top).cast("int"))
+    return read.withColumn("top", F.array_max("gains")).select(
+        "doc_id",
+        F.when(has_letters, best).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(has_letters, 1 / odds).otherwise(0.0).alias("score"),
+    )
 
 
 def _summed(partial_counts: DataFrame) -> DataFrame:
@@ -132,13 +182,25 @@ def _ngrams(words: Words, chosen: np.ndarray, length: int) -> tuple[np.ndarray,
     return owners_of(sizes), ~words.hash_spans(starts, starts + length)
 
 
+def _list_features(length: int, slices: TextSlices) -> Iterator[Columns]:
+    for rows, texts in slices:
+        words = Words(texts, LETTERS)
+        every_word = np.arange(len(words))
+        owners, features = (every_word, words.hashes) if length == _WHOLE_WORD else _ngrams(words, every_word, length)
+        firsts, times = count_within(owners, features)
+        yield rows["word"].to_numpy()[words.owners[owners[firsts]]], features[firsts], times
+
+
+def _spellings(words: Words, chosen: np.ndarray) -> list[str]:
+    return [words.text[start:end] for start, end in zip(words.starts[chosen].tolist(), words.ends[chosen].tolist())]
+
+
 def _count_words(slices: TextSlices) -> Iterator[Columns]:
     for rows, texts in slices:
         words = Words(texts, LETTERS)
         languages = rows["lang"].to_numpy()[words.owners]
         firsts, counts = count_within(languages, words.hashes)
-        spans = zip(words.starts[firsts].tolist(), words.ends[firsts].tolist())
-        yield languages[firsts], [words.text[start:end] for start, end in spans], counts
+        yield languages[firsts], _spellings(words, firsts), counts
 
 
 def _count_features(slices: TextSlices) -> Iterator[Columns]:

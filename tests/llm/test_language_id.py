@@ -66,10 +66,17 @@ def test_scores_equal_those_of_a_word_by_word_backoff(spark, training, model):
     assert rows(identify_languages(frame(spark, enumerate(texts)), model)) == expected
 
 
+def test_words_and_ngrams_that_are_not_broadcast_count_all_the_same(spark, training):
+    texts = [*(text for _, text in labelled_texts(18, (50, 50, 50), most=4)), "xschterx xschterx", "xüx", "q"]
+    identify, small = plain_identifier(training), LanguageModel.fit(frame(spark, training, LABELLED), max_entries=90)
+    expected = [(doc_id, *identify(text)) for doc_id, text in enumerate(texts)]
+    assert rows(identify_languages(frame(spark, enumerate(texts)), small)) == expected
+
+
 def test_a_small_model_still_knows_held_out_texts(spark, training):
     small = LanguageModel.fit(frame(spark, training, LABELLED), max_entries=900)
     held_out = labelled_texts(19, (100, 100, 100))
-    assert len(small.entry_gains) <= 900
+    assert len(small.common.entry_gains) <= 900
     found = rows(identify_languages(frame(spark, enumerate(text for _, text in held_out)), small))
     assert sum(row[1] == lang for row, (lang, _) in zip(found, held_out, strict=True)) >= 295
 
