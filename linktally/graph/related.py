@@ -3,21 +3,25 @@
 The pairs of an ordinary visit are simply listed. Those of a very long one, such as a proxy's, never are. Instead,
 DOIs that lie in the same long visits are one *kind*, and kinds are paired. Among the DOIs that share equally many long
 visits with a DOI, the least visited are the most similar to it, so only the first few of each kind can be listed.
+
+Pairs outnumber everything else, and most occur only once. So they are counted as numbers, and only those that share
+enough visits get their DOIs' names back.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linktally.operators.counts import count_by
-from linktally.operators.joins import HotKeys, join_crowded, join_skewed
+from linktally.operators.joins import MAX_BROADCAST_BYTES, join_crowded, join_lookup, join_skewed, size_in_bytes
 from linktally.operators.ranking import top_per_group
-from linktally.sinks.scratch import checkpointed
+from linktally.sinks.scratch import materialized
 
 RELATED_LIMIT = 10
 MIN_SHARED_VISITS = 2
 MAX_PAIRED_DOIS = 100
 
 _PAIR = ("doi", "n_visits", "related_doi", "related_visits")
+_NUMBERED_PAIR = ("id", "kind", "related_id", "related_kind")
 
 
 def nearest_dois(
@@ -30,52 +34,69 @@ def nearest_dois(
 
     A visit with more than `max_paired_dois` counts as long, which changes no result.
     """
-    sets = checkpointed(visit_dois.select("visit", "doi").distinct())
+    sets = materialized(visit_dois.select("visit", "doi").distinct())
     totals = count_by(sets, "doi").where(F.col("n") >= min_shared).withColumnRenamed("n", "n_visits")
-    members = checkpointed(join_skewed(sets, totals, ["doi"]))
-    long_visits = checkpointed(count_by(members, "visit").where(F.col("n") > max_paired_dois).select("visit"))
+    dois = materialized(totals.withColumn("id", F.monotonically_increasing_id()))
+    long_visits = materialized(count_by(sets, "visit").where(F.col("n") > max_paired_dois).select("visit"))
+    is_small = size_in_bytes(long_visits) <= MAX_BROADCAST_BYTES
+    of_short, of_long = (join_lookup(sets, long_visits, ["visit"], how, is_small) for how in ("left_anti", "left_semi"))
+
     if long_visits.isEmpty():
-        pairs = _listed_pairs(members)
+        members = join_skewed(sets, dois, ["doi"]).withColumn("kind", F.lit(None).cast("bigint"))
+        pairs = _named(_listed_pairs(members), dois, min_shared)
     else:
-        hot = HotKeys.of(members, "visit")
-        of_short, of_long = (hot.join(members, long_visits, ["visit"], how) for how in ("left_anti", "left_semi"))
-        pairs = _with_long_visits(_listed_pairs(of_short), checkpointed(of_long), limit, min_shared)
+        kinds, kind_pairs = _kinds(materialized(of_long), dois)
+        members = join_skewed(of_short, dois.join(kinds.drop("n_visits"), "doi", "left"), ["doi"])
+        listed = _named(_with_long_visits(_listed_pairs(members), kind_pairs, min_shared), dois, min_shared)
+        both = listed.union(_pairs_of_long_visits(kinds, kind_pairs, limit, min_shared))
+        pairs = both.groupBy(*_PAIR).agg(F.max("n_shared").alias("n_shared"))
 
     similarity = F.col("n_shared") / (F.col("n_visits") + F.col("related_visits") - F.col("n_shared"))
-    related = pairs.where(F.col("n_shared") >= min_shared).withColumn("n", similarity)
-    nearest = top_per_group(related, "doi", "related_doi", limit)
+    nearest = top_per_group(pairs.withColumn("n", similarity), "doi", "related_doi", limit)
     return nearest.select("doi", "place", "related_doi", "n_shared", F.col("n").alias("similarity"))
 
 
 def _listed_pairs(members: DataFrame) -> DataFrame:
-    """Each pair of DOIs in these short visits, both ways round, with n_shared."""
-    visits = members.groupBy("visit").agg(F.sort_array(F.collect_list(F.struct("doi", "n_visits"))).alias("dois"))
+    """Each `_NUMBERED_PAIR` in these short visits, one way round, with its count n."""
+    visits = members.groupBy("visit").agg(F.sort_array(F.collect_list(F.struct("id", "kind"))).alias("dois"))
     firsts = visits.select("dois", F.posexplode("dois").alias("index", "one"))
     pairs = firsts.select("one", F.explode(F.slice("dois", F.col("index") + 2, F.size("dois"))).alias("other"))
-    counts = count_by(pairs.select("one.*", "other.*").toDF(*_PAIR), *_PAIR)
+    return count_by(pairs.select("one.*", "other.*").toDF(*_NUMBERED_PAIR), *_NUMBERED_PAIR)
+
+
+def _named(pairs: DataFrame, dois: DataFrame, min_shared: int) -> DataFrame:
+    """The counted pairs that share enough visits, both ways round, as `_PAIR` and n_shared."""
+    pairs = pairs.where(F.col("n") >= min_shared).select("id", "related_id", "n")
+    for key, names in (("id", _PAIR[:2]), ("related_id", _PAIR[2:])):
+        pairs = join_skewed(materialized(pairs), dois.toDF(*names, key), [key]).drop(key)
     turned = (F.col(source).alias(name) for source, name in zip(_PAIR[2:] + _PAIR[:2], _PAIR))
-    return counts.select(F.inline(F.array(F.struct(*_PAIR), F.struct(*turned))), F.col("n").alias("n_shared"))
+    return pairs.select(F.inline(F.array(F.struct(*_PAIR), F.struct(*turned))), F.col("n").alias("n_shared"))
 
 
-def _with_long_visits(short_pairs: DataFrame, members: DataFrame, limit: int, min_shared: int) -> DataFrame:
-    """The short pairs with their long visits added, and those pairs of only long visits that can get a place."""
+def _kinds(of_long: DataFrame, dois: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each doi of these long visits with n_visits and its kind, and each kind and related_kind that share n_long."""
     digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "visit")) for seed in (0, 1)))
-    kinds = checkpointed(members.groupBy("doi", "n_visits").agg(digest.alias("kind")))
-    kind_visits = checkpointed(join_skewed(members, kinds, ["doi"]).select("visit", "kind").distinct())
+    digests = materialized(of_long.groupBy("doi").agg(digest.alias("digest")).join(dois, "doi"))
+    numbers = digests.groupBy("digest").agg(F.min("id").alias("kind"))
+    kinds = materialized(join_skewed(digests, numbers, ["digest"]).select("doi", "n_visits", "kind"))
+    kind_visits = materialized(join_skewed(of_long, kinds, ["doi"]).select("visit", "kind").distinct())
     meetings = join_crowded(kind_visits, kind_visits.toDF("visit", "related_kind"), ["visit"])
-    kind_pairs = checkpointed(count_by(meetings, "kind", "related_kind").withColumnRenamed("n", "n_long"))
+    return kinds, materialized(count_by(meetings, "kind", "related_kind").withColumnRenamed("n", "n_long"))
 
-    completed = short_pairs
-    for doi, kind in (("doi", "kind"), ("related_doi", "related_kind")):
-        completed = join_skewed(checkpointed(completed), kinds.drop("n_visits").toDF(doi, kind), [doi], "left")
-    completed = join_skewed(checkpointed(completed), kind_pairs, ["kind", "related_kind"], "left")
 
+def _with_long_visits(pairs: DataFrame, kind_pairs: DataFrame, min_shared: int) -> DataFrame:
+    """The listed pairs that can reach `min_shared`, with their long visits added to n."""
+    may_gain = F.isnotnull("kind") & F.isnotnull("related_kind")
+    hopeful = materialized(pairs.where((F.col("n") >= min_shared) | may_gain))
+    completed = join_skewed(hopeful, kind_pairs, ["kind", "related_kind"], "left")
+    return completed.withColumn("n", F.col("n") + F.zeroifnull("n_long"))
+
+
+def _pairs_of_long_visits(kinds: DataFrame, kind_pairs: DataFrame, limit: int, min_shared: int) -> DataFrame:
+    """Each `_PAIR` that can get a place by its long visits alone, with their number."""
     # One more than the limit, since a DOI may find itself among the first.
     rarest_first = kinds.toDF("related_doi", "related_visits", "related_kind").withColumn("n", -F.col("related_visits"))
     leaders = top_per_group(rarest_first, "related_kind", "related_doi", limit + 1)
     offers = join_skewed(kind_pairs.where(F.col("n_long") >= min_shared), leaders, ["related_kind"])
     best = top_per_group(offers.withColumn("tier", F.struct("kind", "n_long")), "tier", "related_doi", limit + 1)
-    only_long = join_skewed(kinds, best, ["kind"]).where(F.col("doi") != F.col("related_doi"))
-
-    both = completed.select(*_PAIR, (F.col("n_shared") + F.zeroifnull("n_long")).alias("n"))
-    return both.union(only_long.select(*_PAIR, "n_long")).groupBy(*_PAIR).agg(F.max("n").alias("n_shared"))
+    return join_skewed(kinds, best, ["kind"]).where(F.col("doi") != F.col("related_doi")).select(*_PAIR, "n_long")

@@ -16,8 +16,8 @@ from linktally.graph.related import nearest_dois
 from linktally.graph.similarity import Likeness, mirror_groups, similar_pairs
 from linktally.operators.counts import count_by
 from linktally.plans.graph import doi_domain_influence
-from linktally.sinks.scratch import checkpointed
-from tests.support import rows, select, table
+from linktally.sinks.scratch import checkpointed, shared_folder
+from tests.support import file_states, rows, select, table
 
 
 def links_of(spark, sets):
@@ -130,6 +130,16 @@ def test_two_crawls_of_the_same_dois_are_not_paired_out(spark):
     assert rows(found) == [(2, 1, 500_000, "00010")]
 
 
+def test_long_visits_do_not_make_unrelated_pairs_fill_the_disk(spark):
+    grid = [(visit, f"10.1/{i}.{j}") for i in range(40) for j in range(40) for visit in (i, 40 + j)]
+    crawls = [(visit, f"10.2/{doi}") for visit in (-1, -2) for doi in range(101)]
+    before = file_states(shared_folder(spark))
+    found = nearest_dois(table(spark, grid + crawls, "visit BIGINT, doi STRING"))
+    assert rows(found.groupBy("n_shared", "similarity").count()) == [(2, 1, 1_010)]
+    stored_bytes = sum(path.stat().st_size for path in file_states(shared_folder(spark)).keys() - before)
+    assert stored_bytes < 4 * 80 * math.comb(40, 2)
+
+
 def scores_by_plain_iteration(pairs):
     index = defaultdict(lambda: len(index))
     domains, dois = np.array([(index["domain", domain], index["doi", doi]) for domain, doi in pairs]).T
