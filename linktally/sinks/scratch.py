@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linktally.sinks.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# For Parquet tables that grow with the logs.
+DENSE_CODEC = "zstd"
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from linktally.operators.joins import MAX_BROADCAST_BYTES, row_bytes
 from linktally.sinks.filesystem import Folder
+from linktally.sinks.scratch import DENSE_CODEC
 
 # A reader's rows stay readable for at least this many further commits.
 KEPT_VERSIONS = 20
@@ -113,9 +114,9 @@ class SnapshotTable:
         """Record progress without changing any rows."""
         self._commit(self._folders, notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows."""
-        self._swap([], rows, notes)
+    def append(self, rows: DataFrame, *, in_date_ranges: bool = False, **notes: Any) -> None:
+        """Add rows. Those that are partitioned `in_date_ranges` already are written without another shuffle."""
+        self._swap([], rows, notes, in_date_ranges)
         self._merge([name for names in self._folders.values() for name in self._due_for_merging(names)])
 
     def upsert(self, rows: DataFrame, combine: Mapping[str, str], **notes: Any) -> None:
@@ -174,13 +175,16 @@ class SnapshotTable:
         if names:
             self._swap(names, self._folded(self._scan(names)), {})
 
-    def _swap(self, old_folders: list[str], rows: DataFrame, notes: dict[str, Any]) -> None:
+    def _swap(
+        self, old_folders: list[str], rows: DataFrame, notes: dict[str, Any], in_date_ranges: bool = False
+    ) -> None:
         change = self._folder.new_name(_change_prefix(self._version + 1))
         rows = rows.select(*self.columns).to(self._schema).withColumn(_MONTH, self.month())
         if self._date_column is not None:
             # Small months share a task and a large one is split over many. Sorted days let a reader skip the others.
-            rows = rows.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, self._date_column)
-        rows.write.partitionBy(_MONTH).parquet(self._folder.path(change))
+            rows = rows if in_date_ranges else rows.hint("rebalance", _MONTH)
+            rows = rows.sortWithinPartitions(_MONTH, self._date_column)
+        rows.write.partitionBy(_MONTH).parquet(self._folder.path(change), compression=DENSE_CODEC)
 
         dropped = set(old_folders)
         folders = {month: [name for name in names if name not in dropped] for month, names in self._folders.items()}

@@ -1,12 +1,13 @@
 """Streams that append rows: every resolution, every distinct request, every new host."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linktally.functions.log_fields import line_digest
 from linktally.functions.referrers import is_web
 from linktally.jobs.line_tables import REJECT_SCHEMA, RESOLUTION_SCHEMA
 from linktally.months import MonthRange
+from linktally.operators.joins import HotKeys
 from linktally.operators.parsing import accepted, parse_selected, rejected, resolutions, with_hosts
 from linktally.operators.suffixes import HOST_KEY, SuffixList
 from linktally.sinks.scratch import cached
@@ -57,15 +58,31 @@ class DistinctRequests(LogStream):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(self.requests, batch_id):
-            with cached(batch.distinct()) as requests:
+            with cached(batch) as requests:
                 known = self.requests.read_around(requests, ["digest"])
-                self.requests.append(requests.join(known, "digest", "left_anti"), batch_id=batch_id)
+                self.requests.append(_new_requests(requests, known), in_date_ranges=True, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         days = self.requests.read().groupBy("event_date")
         return days.agg(F.count("*").alias("n_requests"), F.count_distinct("doi").alias("n_dois"))
 
 
+def _new_requests(requests: DataFrame, known: DataFrame) -> DataFrame:
+    """The cached requests that are not known, once each and in ranges of time.
+
+    One shuffle brings a line's copies and its stored twin together, and lays the rows out for writing.
+    Only lines with very many copies are thinned before, so that no task gets all those.
+    """
+    key = ["event_time", "digest"]
+    if floods := list(HotKeys.of(requests, "digest").salts_by_hash):
+        is_flood = F.xxhash64("digest").isin(floods)
+        requests = requests.where(~is_flood).union(requests.where(is_flood).distinct())
+    twins = known.select(*key, F.lit(False).alias("is_new"))
+    both = requests.withColumn("is_new", F.lit(True)).unionByName(twins, allowMissingColumns=True)
+    turn = F.row_number().over(Window.partitionBy(*key).orderBy("is_new"))
+    return both.repartitionByRange(*key).withColumn("turn", turn).where("turn = 1 AND is_new")
+
+
 class NewHosts(LogStream):
     """Announces each web host once, with the id of a line from the batch that first holds it."""
 

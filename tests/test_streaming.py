@@ -2,11 +2,14 @@
 
 import os
 import random
+import re
 from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from linktally.operators import joins
 from linktally.operators.suffixes import SuffixList
 from linktally.plans import REPORTING_RANGE
 from linktally.plans.sql import standalone, statement
@@ -134,6 +137,27 @@ def test_repeated_lines_are_one_request(rough_ride, odd_archive):
     assert_matches_sql(rough_ride(DistinctRequests).result(), odd_archive, standalone(expected))
 
 
+def test_requests_are_shuffled_once_on_their_way_into_the_table(spark, tmp_path, monkeypatch):
+    feed, write, shuffles = Feed(spark, tmp_path, DistinctRequests), DataFrameWriter.parquet, []
+    feed.deliver(log_line(doi="10.1/a"))
+
+    def watched(writer, *arguments, **options):
+        shuffles.append(len(re.findall(r"\bExchange ", plan(writer._df))))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    job = feed.deliver(*(log_line(doi=f"10.1/{name}") for name in "abbc"))
+    assert (rows(job.result()), shuffles) == ([(date(2013, 3, 5), 3, 3)], [1])
+
+
+def test_a_flood_of_one_line_is_one_request(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 5)
+    feed = Feed(spark, tmp_path, DistinctRequests)
+    for names in ("aaaaab", "aaaaabcccccdd"):
+        job = feed.deliver(*(log_line(doi=f"10.1/{name}") for name in names))
+    assert rows(job.result()) == [(date(2013, 3, 5), 4, 4)]
+
+
 def test_every_host_is_announced_once(rough_ride, odd_archive, odd_suffixes):
     expected = "SELECT DISTINCT full_domain, domain, domain_name FROM web_referrals"
     job = rough_ride(NewHosts, suffixes=odd_suffixes)
