@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linktally.sinks.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# For Parquet tables that grow with the logs.
+# For Parquet tables that grow with the input.
 DENSE_CODEC = "zstd"
 
 
@@ -53,7 +53,7 @@ def materialized_for_a_while(rows: DataFrame) -> Iterator[DataFrame]:
 
 def stored(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a new Parquet table and read them back."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=DENSE_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

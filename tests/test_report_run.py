@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -223,3 +224,14 @@ def test_loading_refuses_reports_that_disagree(spark, options, tmp_path, line):
     with pytest.raises(ReportsDisagree):
         load_reports(job.folders, job.options.reports, str(tmp_path / "loaded"))
     assert not (tmp_path / "loaded/counts").exists()
+
+
+def codecs(folder):
+    files = (pq.read_metadata(path) for path in folder.rglob("part-*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+def test_the_loaded_table_is_stored_densely(spark, options, tmp_path):
+    job = run(spark, options, tasks=["doi"])
+    assert rows(load_reports(job.folders, job.options.reports, str(tmp_path / "loaded")), "n") == [(3,)]
+    assert codecs(tmp_path / "loaded/counts") == {"ZSTD"}
