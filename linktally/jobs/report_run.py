@@ -168,7 +168,10 @@ class ReportRun:
         suffixes = None
         if needs_sites(options.reports):
             suffixes = SuffixList.of(read_rule_file(self.spark, options.suffix_file), options.clip_unknown)
-        return summarize(with_outcomes(parsed, options.months, options.strict), options.reports, suffixes, *AUDIT_KEYS)
+        lines = with_outcomes(parsed, options.months, options.strict)
+        summary = summarize(lines, options.reports, suffixes, *AUDIT_KEYS)
+        # Neighbouring DOIs compress far better, in the stored summary and in the shuffles that read it.
+        return summary.sortWithinPartitions("doi") if "doi" in summary.columns else summary
 
     def _write(self, summary: DataFrame, steps: list[_Step], overwrite: bool) -> None:
         """Write the record and each step's reports.

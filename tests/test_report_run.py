@@ -235,3 +235,15 @@ def test_the_loaded_table_is_stored_densely(spark, options, tmp_path):
     job = run(spark, options, tasks=["doi"])
     assert rows(load_reports(job.folders, job.options.reports, str(tmp_path / "loaded")), "n") == [(3,)]
     assert codecs(tmp_path / "loaded/counts") == {"ZSTD"}
+
+
+def test_the_summary_keeps_like_dois_together(spark, options, tmp_path):
+    dois, stored_order = [f"10.1/{number * 7 % 10}" for number in range(30)], []
+
+    class WatchedRun(ReportRun):
+        def publish(self, report, summary, overwrite):
+            stored_order.extend(row.doi for row in summary.collect())
+
+    logs = write_text_files(tmp_path / "mixed", {"access_log_201303_n1": [log_line(doi=doi) for doi in dois]})
+    WatchedRun(spark, replace(options, input_dir=logs, tasks=["doi"])).run()
+    assert stored_order == sorted(dois)
