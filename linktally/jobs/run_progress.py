@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from linktally.sinks.filesystem import Folder
+from linktally.sinks.scratch import DENSE_CODEC
 
 
 class RunProgress:
@@ -35,7 +36,7 @@ class RunProgress:
         """The run's stored summary; `parse_logs` is called only if no attempt has stored a whole one yet."""
         if not self._folder.exists("parsed"):
             name = self._folder.new_name("summary")
-            parse_logs().write.parquet(self._folder.path(name))
+            parse_logs().write.parquet(self._folder.path(name), compression=DENSE_CODEC)
             self._folder.create_json("parsed", name)
         return self._spark.read.parquet(self._folder.path(self._folder.read_json("parsed")))
 

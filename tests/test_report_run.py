@@ -247,3 +247,8 @@ def test_the_summary_keeps_like_dois_together(spark, options, tmp_path):
     logs = write_text_files(tmp_path / "mixed", {"access_log_201303_n1": [log_line(doi=doi) for doi in dois]})
     WatchedRun(spark, replace(options, input_dir=logs, tasks=["doi"])).run()
     assert stored_order == sorted(dois)
+
+
+def test_a_restartable_run_stores_its_summary_densely(spark, options, tmp_path):
+    ReportRun(spark, replace(options, tasks=["doi"])).resume()
+    assert codecs(tmp_path / "out/_progress") == {"ZSTD"}
