@@ -5,6 +5,7 @@ The matrix of passages by terms is only ever multiplied, in tasks. Only matrices
 the options fix, are collected and broadcast.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -16,22 +17,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linktally.llm.arrays import offsets_of, owners_of, ranges, runs, slot
-from linktally.llm.tables import about, scratch_tables
-from linktally.llm.tasks import Columns, TextSlices, map_groups, map_texts
+from linktally.llm.shards import pack, unpack
+from linktally.llm.tables import scratch_tables
+from linktally.llm.tasks import Columns, TextSlices, map_batches, map_texts
 from linktally.llm.words import Words
 
 BLOCK_WORDS = 16
 PASSAGE_WORDS = 2 * BLOCK_WORDS
 
 _OVERSAMPLING = 8
-_PASSAGES_PER_TASK = 50_000
+# So many blocks' vectors stay in the processor's cache.
+_BLOCKS_AT_ONCE = 64
+_TASKS_PER_CORE = 2
 _PRODUCT_STRIPES = 32
 _ROUNDING_NOISE = 1e-5
 
 
 @dataclass(frozen=True)
 class LatentOptions:
-    """Term weights come from all passages; the SVD is fitted on a sample of about `fit_passages` of them."""
+    """Term weights and the SVD come from all passages.
+
+    The fit takes a task for every `fit_passages`, but few per core, since each task hands in a whole matrix.
+    """
 
     n_terms: int = 1 << 15
     rank: int = 128
@@ -39,18 +46,17 @@ class LatentOptions:
     fit_passages: int = 200_000
 
 
-class Passages:
-    """The overlapping passages of some texts. Every word is in one, and a text without words has none.
+class TermPassages:
+    """The overlapping passages of texts with `counts` words each. Every word is in one; a text without words has none.
 
     Passage i starts at word `starts[i]` of text `owners[i]`. Short ones are filled up with the term `n_terms`.
     """
 
-    def __init__(self, texts: Sequence[str], n_terms: int) -> None:
-        self.words = words = Words(texts)
-        n_blocks = np.where(words.counts > 0, np.maximum(-(-words.counts // BLOCK_WORDS), 2), 0)
+    def __init__(self, word_terms: np.ndarray, counts: np.ndarray, n_terms: int) -> None:
+        n_blocks = np.where(counts > 0, np.maximum(-(-counts // BLOCK_WORDS), 2), 0)
         first_blocks, n_passages = offsets_of(n_blocks), np.maximum(n_blocks - 1, 0)
-        terms = np.full(first_blocks[-1] * BLOCK_WORDS, n_terms, np.int32)
-        terms[ranges(first_blocks[:-1] * BLOCK_WORDS, words.counts)] = slot(words.hashes, n_terms)
+        terms = np.full(first_blocks[-1] * BLOCK_WORDS, n_terms, np.min_scalar_type(n_terms))
+        terms[ranges(first_blocks[:-1] * BLOCK_WORDS, counts)] = word_terms
         self._blocks = terms.reshape(-1, BLOCK_WORDS)
         self._first_halves = ranges(first_blocks[:-1], n_passages)
         self.owners = owners_of(n_passages)
@@ -62,7 +68,8 @@ class Passages:
     @cached_property
     def term_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The passage, term and count of each distinct term of each passage."""
-        terms = np.sort(np.hstack([self._blocks[self._first_halves], self._blocks[self._first_halves + 1]]))
+        halves = self._blocks[self._first_halves], self._blocks[self._first_halves + 1]
+        terms = np.sort(np.hstack(halves, dtype=np.int32))
         is_new = np.ones(terms.shape, bool)
         is_new[:, 1:] = terms[:, 1:] != terms[:, :-1]
         places = np.flatnonzero(is_new)
@@ -76,8 +83,9 @@ class Passages:
     def times(self, term_vectors: np.ndarray) -> np.ndarray:
         """For each passage, the sum of its words' rows of `term_vectors`."""
         sums = np.zeros((len(self._blocks), term_vectors.shape[1]), np.float32)
-        for terms in self._blocks.T:
-            sums += term_vectors.take(terms, axis=0)
+        for first in range(0, len(sums), _BLOCKS_AT_ONCE):
+            some = slice(first, first + _BLOCKS_AT_ONCE)
+            term_vectors.take(self._blocks[some].T, axis=0).sum(axis=0, out=sums[some])
         return sums[self._first_halves] + sums[self._first_halves + 1]
 
     def add_to_terms(self, passage_vectors: np.ndarray, term_sums: np.ndarray) -> None:
@@ -85,10 +93,23 @@ class Passages:
         by_block = np.zeros((len(self._blocks), passage_vectors.shape[1]), np.float32)
         by_block[self._first_halves] += passage_vectors
         by_block[self._first_halves + 1] += passage_vectors
-        order = np.argsort(self._blocks, axis=None)
-        terms = self._blocks.ravel()[order]
-        starts, _ = runs(terms)
-        term_sums[terms[starts]] += np.add.reduceat(by_block.T.take(order // BLOCK_WORDS, axis=1), starts, axis=1).T
+        order = np.argsort(self._blocks, axis=None, kind="stable")
+        terms, blocks = self._blocks.ravel()[order], order // BLOCK_WORDS
+        starts, sizes = runs(terms)
+        # The rows of equally frequent terms form a box, which is added up in one step.
+        for size in np.unique(sizes).tolist():
+            alike, step = starts[sizes == size], -(-_BLOCKS_AT_ONCE * BLOCK_WORDS // (size + 2))
+            for first in range(0, len(alike), step):
+                places = alike[first : first + step] + np.arange(size)[:, None]
+                term_sums[terms[places[0]]] += by_block.take(blocks[places], axis=0).sum(axis=0)
+
+
+class Passages(TermPassages):
+    """The passages of some texts, with their `words`."""
+
+    def __init__(self, texts: Sequence[str], n_terms: int) -> None:
+        self.words = Words(texts)
+        super().__init__(slot(self.words.hashes, n_terms), self.words.counts, n_terms)
 
 
 @dataclass(frozen=True)
@@ -100,45 +121,59 @@ class LatentSpace:
 
     @classmethod
     def fit(cls, corpus: DataFrame, queries: DataFrame, options: LatentOptions = LatentOptions()) -> "LatentSpace":
-        """Fit on the column `text` of both tables.
+        """Fit on every passage in the column `text` of both tables, repeats included.
 
-        The queries together weigh as much as the corpus sample. Otherwise the few dimensions would go to the commonest
+        The queries together weigh as much as the corpus. Otherwise the few dimensions would go to the commonest
         terms, and the rare ones that tell one query from another would be lost.
         """
-        corpus, queries = corpus.select("text"), queries.select("text")
-        with scratch_tables(corpus.sparkSession) as store:
+        spark = corpus.sparkSession
+        with scratch_tables(spark) as store:
+            corpus, queries = (store(_as_terms(texts, options.n_terms)) for texts in (corpus, queries))
             frequencies, n_passages = _passage_frequencies(corpus, options.n_terms)
             _, n_queries = _passage_frequencies(queries, options.n_terms)
             # No weight falls below 1, so that an item is found even if its words are all over the corpus.
             idf = np.append(1 + np.log((n_passages + 1) / (frequencies + 1)), 0).astype(np.float32)
-            n_sampled = max(min(n_passages, options.fit_passages), 1)
-            sample = about(corpus, options.fit_passages / max(n_passages, 1), "text").distinct()
-            weighted = sample.withColumn("weight", F.lit(1 / n_sampled)).union(
+            weighted = corpus.withColumn("weight", F.lit(1 / max(n_passages, 1))).union(
                 queries.withColumn("weight", F.lit(1 / max(n_queries, 1)))
             )
-            rows = store(weighted).coalesce(-(-(n_sampled + n_queries) // _PASSAGES_PER_TASK))
+            most_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+            rows = weighted.coalesce(min((n_passages + n_queries) // options.fit_passages + 1, most_tasks))
             return cls(idf, idf[:, None] * _right_singular_vectors(rows, idf, options))
 
     def passages(self, texts: Sequence[str]) -> Passages:
         """The passages of the texts."""
         return Passages(texts, len(self.idf) - 1)
 
-    def project(self, passages: Passages) -> np.ndarray:
+    def project(self, passages: TermPassages) -> np.ndarray:
         """The latent coordinates of the passages' TF-IDF vectors of length 1."""
         return passages.times(self.term_vectors) * passages.inverse_norms(self.idf)
 
 
-def _passage_frequencies(texts: DataFrame, n_terms: int) -> tuple[np.ndarray, int]:
+def _as_terms(texts: DataFrame, n_terms: int) -> DataFrame:
+    """A row for each slice of texts, with its words' terms and its texts' counts of words. Texts are cut only once."""
+
+    def cut(slices: TextSlices) -> Iterator[Columns]:
+        for words in (Words(part) for _, part in slices):
+            yield [pack(slot(words.hashes, n_terms).astype(np.min_scalar_type(n_terms)))], [pack(words.counts)]
+
+    return map_texts(texts.select("text"), cut, "terms BINARY, counts BINARY")
+
+
+def _stored_passages(batches: Iterator[pa.RecordBatch], n_terms: int) -> Iterator[tuple[dict, TermPassages]]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        yield row, TermPassages(*unpack(row["terms"]), *unpack(row["counts"]), n_terms)
+
+
+def _passage_frequencies(rows: DataFrame, n_terms: int) -> tuple[np.ndarray, int]:
     """In how many passages each term occurs, and how many passages there are."""
 
-    def count(slices: TextSlices) -> Iterator[Columns]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(n_terms + 1, np.int64)
-        for _, part in slices:
-            passages = Passages(part, n_terms)
+        for _, passages in _stored_passages(batches, n_terms):
             counts += np.append(np.bincount(passages.term_counts[1], minlength=n_terms)[:n_terms], len(passages))
         yield np.flatnonzero(counts), counts[counts > 0]
 
-    table = map_texts(texts, count, "term BIGINT, n BIGINT").groupBy("term").sum("n").toArrow()
+    table = map_batches(rows, count, "term BIGINT, n BIGINT").groupBy("term").sum("n").toArrow()
     counts = np.bincount(*(column.to_numpy() for column in table.columns), n_terms + 1)
     return counts[:-1], int(counts[-1])
 
@@ -165,7 +200,8 @@ def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.nda
     """The transposed matrix times the matrix times the basis. The tasks' shares are added in stripes, on executors."""
     shared = rows.sparkSession.sparkContext.broadcast(LatentSpace(idf, idf[:, None] * basis))
     schema = "stripe INT, cells BINARY"
-    stripes = map_groups(map_texts(rows, partial(_partial_product, shared), schema), "stripe", _add_stripe, schema)
+    shares = map_batches(rows, partial(_partial_product, shared), schema)
+    stripes = map_batches(shares.repartition("stripe"), _add_stripes, schema)
     product = np.zeros_like(basis)
     for number, cells in stripes.collect():
         np.array_split(product, _PRODUCT_STRIPES)[number].flat = np.frombuffer(cells, np.float32)
@@ -173,17 +209,19 @@ def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.nda
     return product
 
 
-def _partial_product(shared: Broadcast, slices: TextSlices) -> Iterator[Columns]:
+def _partial_product(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     space: LatentSpace = shared.value
     sums = np.zeros_like(space.term_vectors)
-    for rows, texts in slices:
-        passages = space.passages(texts)
-        weights = rows["weight"].to_numpy().astype(np.float32)[passages.owners, None]
-        passages.add_to_terms(space.project(passages) * passages.inverse_norms(space.idf) * weights, sums)
+    for row, passages in _stored_passages(batches, len(space.idf) - 1):
+        weights = passages.inverse_norms(space.idf) ** 2 * row["weight"]
+        passages.add_to_terms(passages.times(space.term_vectors) * weights, sums)
     for number, stripe in enumerate(np.array_split(space.idf[:, None] * sums, _PRODUCT_STRIPES)):
         yield [number], [stripe.tobytes()]
 
 
-def _add_stripe(shares: pa.Table) -> Iterator[Columns]:
-    total = sum(np.frombuffer(cells.as_py(), np.float32).astype(np.float64) for cells in shares["cells"])
-    yield [shares["stripe"][0].as_py()], [total.astype(np.float32).tobytes()]
+def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    totals = defaultdict(float)
+    for share in (row for batch in batches for row in batch.to_pylist()):
+        totals[share["stripe"]] += np.frombuffer(share["cells"], np.float32).astype(np.float64)
+    for number, total in totals.items():
+        yield [number], [total.astype(np.float32).tobytes()]

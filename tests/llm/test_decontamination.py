@@ -48,6 +48,16 @@ def test_the_space_holds_nearly_as_much_as_the_exact_singular_vectors(spark):
     assert ((matrix @ basis) ** 2).sum() > 0.98 * (np.linalg.svdvals(matrix)[:20] ** 2).sum()
 
 
+def test_the_space_is_fitted_on_all_passages_however_few_a_task_takes(spark):
+    prose = Prose(27)
+    corpus, queries = (frame(spark, enumerate(texts)) for texts in (prose.texts(100), prose.texts(10, 10, 50)))
+    in_parts, at_once = (
+        LatentSpace.fit(corpus, queries, LatentOptions(n_terms=512, rank=8, fit_passages=size)).term_vectors
+        for size in (50, 10**6)
+    )
+    np.testing.assert_allclose(in_parts @ in_parts.T, at_once @ at_once.T, atol=1e-2)
+
+
 def test_copies_and_paraphrases_are_recalled_and_clean_documents_left_alone(spark):
     prose = Prose(24)
     items, texts = prose.texts(300, 12, 90), prose.texts(600, 20, 300)
