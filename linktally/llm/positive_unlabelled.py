@@ -1,9 +1,13 @@
 """Logistic regression from positive and unlabelled examples, by the non-negative risk of Kiryo and others (2017)."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+# The sum of `Examples.risk_terms` over all examples.
+RiskTerms = Callable[[np.ndarray, float], np.ndarray]
+
 _STEPS = 300
 _LEARNING_RATE = 0.1
 _WEIGHT_DECAY = 1e-5
@@ -32,26 +36,44 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
+@dataclass(frozen=True)
+class Examples:
+    """Some or all of the examples. `shares` is the part of its whole class that each row stands for."""
+
+    matrix: SparseRows
+    is_positive: np.ndarray
+    shares: np.ndarray
+
+    def risk_terms(self, parameters: np.ndarray, prior: float) -> np.ndarray:
+        """What these rows add to the loss on negatives, to its gradient and to the gradient of that on positives."""
+        on_positives = prior * self.is_positive * self.shares
+        on_negatives = ~self.is_positive * self.shares - on_positives
+        margins = self.matrix.times(parameters[:-1]) + parameters[-1]
+        chances = sigmoid(margins)
+        slopes = on_negatives * chances, on_positives * (chances - 1)
+        gradients = (np.append(self.matrix.transposed_times(part), part.sum()) for part in slopes)
+        return np.concatenate([[on_negatives @ np.logaddexp(0, margins)], *gradients])
+
+
 def fit_positive_unlabelled(examples: SparseRows, is_positive: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
+    """`minimise_risk` for examples in one matrix, of which each counts once."""
+    shares = 1 / np.where(is_positive, is_positive.sum(), (~is_positive).sum())
+    return minimise_risk(Examples(examples, is_positive, shares).risk_terms, examples.shape[1], prior)
+
+
+def minimise_risk(risk_terms: RiskTerms, n_weights: int, prior: float) -> tuple[np.ndarray, float]:
     """Weights of at least zero, and a bias. `prior` is the share of positives hidden among the unlabelled examples.
 
     The loss on negatives is estimated as that on the unlabelled examples minus `prior` times that on the positives.
     When the estimate falls below zero the model is overfitting, and the step is spent on raising it again.
     """
-    on_positives = prior * is_positive / is_positive.sum()
-    on_negatives = ~is_positive / (~is_positive).sum() - on_positives
-    parameters = np.append(np.zeros(examples.shape[1]), np.log(prior / (1 - prior)))
+    parameters = np.append(np.zeros(n_weights), np.log(prior / (1 - prior)))
     optimiser = _Adam(len(parameters))
     for _ in range(_STEPS):
-        weights = parameters[:-1]
-        margins = examples.times(weights) + parameters[-1]
-        chances = sigmoid(margins)
-        if on_negatives @ np.logaddexp(0, margins) >= 0:
-            slopes = on_positives * (chances - 1) + on_negatives * chances
-        else:
-            slopes = -on_negatives * chances
-        gradient = np.append(examples.transposed_times(slopes) + _WEIGHT_DECAY * weights, slopes.sum())
-        parameters -= optimiser.step(gradient)
+        weights, terms = parameters[:-1], risk_terms(parameters, prior)
+        of_negatives, of_positives = np.split(terms[1:], 2)
+        gradient = of_positives + of_negatives if terms[0] >= 0 else -of_negatives
+        parameters -= optimiser.step(gradient + np.append(_WEIGHT_DECAY * weights, 0))
         np.maximum(weights, 0, out=weights)
     return parameters[:-1], float(parameters[-1])
 

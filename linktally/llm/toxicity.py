@@ -1,35 +1,44 @@
 """Toxicity scores, learned from confirmed toxic texts and unlabelled ones. No text has to be confirmed as harmless.
 
 The cues are words and their first letters, which gather the forms of a word. Spark picks the cues that confirmed texts
-have clearly more often than texts at large; a small model over those is then fitted with numpy.
+have clearly more often than texts at large; a small model over those is then fitted on all texts.
 """
 
+import pickle
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linktally.llm.arrays import KeyIndex, count_within, owners_of
-from linktally.llm.positive_unlabelled import SparseRows, fit_positive_unlabelled, sigmoid
+from linktally.llm.positive_unlabelled import Examples, RiskTerms, SparseRows, minimise_risk, sigmoid
 from linktally.llm.shards import gathered
-from linktally.llm.tables import about, scratch_tables, text_digest
-from linktally.llm.tasks import Columns, TextSlices, list_column, map_texts, per_text
+from linktally.llm.tables import scratch_tables, text_digest
+from linktally.llm.tasks import Columns, TextSlices, list_column, map_batches, map_texts, per_text
 from linktally.llm.words import Words
-from linktally.operators.counts import sums
+from linktally.operators.counts import count_by, sums
 
 TOXIC_FROM = 0.7
 
 _STEM_LENGTHS = range(3, 8)
 # The G statistic that a cue needs; chance gives as much about once in 2,000 tries.
 _LEAST_EVIDENCE = 12.0
+_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
 class ToxicityOptions:
-    """Bounds on what is learned from: samples of about so many distinct texts, and so many cues."""
+    """The model has at most `max_cues` cues, and is learned from all texts.
+
+    Up to `max_positives` and `max_unlabelled` different rows of cue densities are collected, which saves a job for each
+    step of the fit. With more, the rows stay on the executors. The model is the same but for rounding.
+    """
 
     max_positives: int = 10_000
     max_unlabelled: int = 40_000
@@ -54,14 +63,16 @@ class ToxicityModel:
         """
         if not 0 < prior < 1:
             raise ValueError(f"the prior must lie between 0 and 1, not at {prior}")
-        positives = _sample(confirmed, options.max_positives).withColumn("is_positive", F.lit(True))
-        others = _sample(unlabelled, options.max_unlabelled).withColumn("is_positive", F.lit(False))
+        positives = _distinct_texts(confirmed).withColumn("is_positive", F.lit(True))
+        others = _distinct_texts(unlabelled).withColumn("is_positive", F.lit(False))
         with scratch_tables(confirmed.sparkSession) as store:
             examples = store(positives.union(others))
-            if examples.select("is_positive").distinct().count() < 2:
+            n_texts = dict(count_by(examples, "is_positive").collect())
+            if len(n_texts) < 2:
                 return cls(KeyIndex(np.zeros(0, np.uint64)), np.zeros(0), float(np.log(prior / (1 - prior))))
             cues = _telling_cues(store(_cue_counts(examples)), prior, options.max_cues)
-            return cls(cues, *fit_positive_unlabelled(*_collect_densities(examples, cues), prior))
+            with _summed_risk(store(_density_rows(examples, cues, n_texts)), len(cues), options) as risk_terms:
+                return cls(cues, *minimise_risk(risk_terms, len(cues), prior))
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The chance that the whole text is toxic. A null or empty text, like any without cues, gets the lowest."""
@@ -83,9 +94,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_F
     return docs.where(model.score(docs.sparkSession) < threshold)
 
 
-def _sample(rows: DataFrame, size: int) -> DataFrame:
-    texts = about(rows.select("text"), size / max(rows.count(), 1), "text")
-    return texts.groupBy(text_digest()).agg(F.first("text").alias("text")).select("text")
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    return rows.select("text").groupBy(text_digest()).agg(F.first("text").alias("text")).select("text")
 
 
 def _cue_sightings(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,19 +164,45 @@ def _telling_cues(counts: DataFrame, prior: float, limit: int) -> KeyIndex:
     return KeyIndex(np.array([row.cue for row in telling.take(limit)], np.int64))
 
 
-def _collect_densities(examples: DataFrame, cues: KeyIndex) -> tuple[SparseRows, np.ndarray]:
-    """The sampled examples as a matrix, in an order that does not depend on the partitioning, and their classes."""
+def _density_rows(examples: DataFrame, cues: KeyIndex, n_texts: dict[bool, int]) -> DataFrame:
+    """Each class's different rows of densities, as columns and values, and the share of its texts that has each."""
 
     def vectors(slices: TextSlices) -> Iterator[Columns]:
         for rows, texts in slices:
             matrix = _densities(texts, cues)
             offsets = np.searchsorted(matrix.rows, np.arange(len(texts) + 1))
             columns, values = matrix.columns.astype(np.int32), matrix.values.astype(np.float32)
-            yield rows["is_positive"], rows["place"], list_column(columns, offsets), list_column(values, offsets)
-
-    schema = "is_positive BOOLEAN, place BIGINT, columns ARRAY<INT>, values ARRAY<FLOAT>"
-    table = map_texts(examples.withColumn("place", F.xxhash64("text")), vectors, schema).toArrow()
-    table = table.sort_by([("is_positive", "ascending"), ("place", "ascending")])
-    rows = owners_of(pc.list_value_length(table["columns"]).to_numpy())
-    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    return SparseRows(rows, columns.astype(np.int64), values, (len(table), len(cues))), table["is_positive"].to_numpy()
+            yield rows["is_positive"], list_column(columns, offsets), list_column(values, offsets)
+
+    densities = map_texts(examples, vectors, "is_positive BOOLEAN, columns ARRAY<INT>, values ARRAY<FLOAT>")
+    share = F.count("*") / F.when(F.col("is_positive"), n_texts[True]).otherwise(n_texts[False])
+    return densities.groupBy(*densities.columns).agg(share.alias("share"))
+
+
+def _as_examples(densities: pa.Table | pa.RecordBatch, n_cues: int) -> Examples:
+    rows = owners_of(pc.list_value_length(densities["columns"]).to_numpy())
+    columns, values = (pc.list_flatten(densities[name]).to_numpy() for name in ("columns", "values"))
+    matrix = SparseRows(rows, columns.astype(np.int64), values, (len(densities), n_cues))
+    return Examples(matrix, *(densities[name].to_numpy(zero_copy_only=False) for name in ("is_positive", "share")))
+
+
+@contextmanager
+def _summed_risk(densities: DataFrame, n_cues: int, options: ToxicityOptions) -> Iterator[RiskTerms]:
+    """The risk terms of all stored `_density_rows`, for the length of a block."""
+    n_rows = dict(count_by(densities, "is_positive").collect())
+    if n_rows[True] <= options.max_positives and n_rows[False] <= options.max_unlabelled:
+        # This order does not depend on the partitioning.
+        table = densities.withColumn("place", F.xxhash64(*densities.columns)).toArrow().sort_by("place")
+        yield _as_examples(table, n_cues).risk_terms
+        return
+
+    def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (([pickle.dumps(_as_examples(batch, n_cues))],) for batch in batches)
+
+    n_tasks = -(-sum(n_rows.values()) // _ROWS_PER_TASK)
+    serialised = map_batches(densities.repartition(n_tasks), serialise, "part BINARY")
+    parts = serialised.rdd.map(lambda row: pickle.loads(row.part)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield lambda parameters, prior: parts.map(lambda part: part.risk_terms(parameters, prior)).treeReduce(np.add)
+    finally:
+        parts.unpersist()

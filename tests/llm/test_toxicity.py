@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
+from linktally.llm import positive_unlabelled, toxicity
 from linktally.llm.positive_unlabelled import SparseRows, fit_positive_unlabelled, sigmoid
 from linktally.llm.queries import toxicity_scores
 from linktally.llm.toxicity import ToxicityModel, ToxicityOptions, drop_toxic, score_toxicity
@@ -62,6 +63,18 @@ def test_odd_rows_are_judged_each_on_its_whole_text(spark, model):
     assert rows(score_toxicity(frame(spark, []), model)) == []
 
 
+def test_all_texts_are_learned_from_however_few_may_be_collected(spark, monkeypatch):
+    monkeypatch.setattr(positive_unlabelled, "_STEPS", 10)
+    monkeypatch.setattr(toxicity, "_ROWS_PER_TASK", 50, raising=False)
+    docs = frame(spark, enumerate(mixed_texts(13, 800)))
+    spread, collected = (
+        ToxicityModel.fit(docs.where("doc_id % 16 = 0"), docs, 1 / 8, options)
+        for options in (ToxicityOptions(max_positives=10, max_unlabelled=40), ToxicityOptions())
+    )
+    assert spread.cues.keys.tolist() == collected.cues.keys.tolist() != []
+    assert [*spread.weights, spread.bias] == pytest.approx([*collected.weights, collected.bias])
+
+
 def test_without_confirmed_texts_every_score_is_the_prior(spark):
     docs = frame(spark, [(1, "ka"), (2, None)])
     assert rows(score_toxicity(docs, ToxicityModel.fit(frame(spark, []), docs, 0.25))) == [(1, 0.25, 0), (2, 0.25, 0)]
