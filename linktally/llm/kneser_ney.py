@@ -138,12 +138,7 @@ class _Wave:
 
     def send_lookups(self, slices: TextSlices) -> Iterator[Columns]:
         n_copies = np.diff(self.first_copies)
-        for entries in gathered(itertools.starmap(self._lookups, slices)):
-            # Short ids compress far better with no hashes among them.
-            order = np.argsort(reduce(np.bitwise_or, entries[2:]) >= RARE, kind="stable")
-            for column in entries:
-                column[:] = column[order]
-            places, keys, *ids = entries
+        for places, keys, *ids in gathered(itertools.starmap(self._lookups, slices)):
             yield self.copies.deal(self.first_copies[places] + slot(mix(keys), n_copies[places]), keys, *ids)
 
     def answer(self, _: int, blocks: Iterator[Entries]) -> Iterator[Columns]:
@@ -153,10 +148,12 @@ class _Wave:
             yield self.by_key.deal(slot(mix(keys), self.by_key.count), keys, *sums.T)
 
     def _lookups(self, rows: pa.RecordBatch, texts: list[str]) -> Entries:
-        owners, u, v, w = text_lookups(texts, self.common_words.value)
+        owners, u, v, w = text_lookups(texts, self.common_words.value, self._is_ours)
+        return shard_of_pair(v, w, self.n_shards) - self.shards.start, rows["key"].to_numpy()[owners], u, v, w
+
+    def _is_ours(self, v: np.ndarray, w: np.ndarray) -> np.ndarray:
         shards = shard_of_pair(v, w, self.n_shards)
-        ours = np.flatnonzero((shards >= self.shards.start) & (shards < self.shards.stop))
-        return shards[ours] - self.shards.start, rows["key"].to_numpy()[owners[ours]], u[ours], v[ours], w[ours]
+        return (shards >= self.shards.start) & (shards < self.shards.stop)
 
 
 def _add_answers(_: int, blocks: Iterator[Entries]) -> Iterator[Columns]:
@@ -206,7 +203,7 @@ def _model_blocks(by_context: DataFrame, shards: Shards) -> DataFrame:
     def assemble(shard: int, blocks: Iterator[Entries]) -> Iterator[Columns]:
         _, contexts = trigrams.discount_contexts(next(blocks), discounts)
         u, v, w, surplus = concatenated([[no_ids] * 3 + [no_ids.astype(np.float32)], *blocks])
-        order = np.lexsort((u, w, v))
+        order = trigrams.ngram_order(v, w, u)
         ending_here = pack(u[order], v[order], w[order], surplus[order])
         yield [shard, shard], [ending_here, pack(*contexts)], [_TRIGRAMS, _CONTEXTS]
 

@@ -4,6 +4,7 @@ As a Spark row, an entry of two numbers costs several times its size and a sort.
 one shard into one binary value, and Spark shuffles those.
 """
 
+import io
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -100,23 +101,51 @@ def gathered(parts: Iterable[Entries], limit: int = ENTRIES_AT_ONCE) -> Iterator
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Equally long columns as bytes. Each byte place is compressed on its own, so small numbers take little room."""
-    stream = _compressor().compressobj(sum(column.nbytes for column in columns))
-    parts = ["".join(column.dtype.char for column in columns).encode(), b":"]
-    for column in columns:
-        for plane in np.ascontiguousarray(column).view(np.uint8).reshape(len(column), column.itemsize).T:
-            parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    """Equally long columns as bytes. Each byte place is compressed on its own, so small numbers take little room.
+
+    The small values of a 64-bit column are set apart from the others, or a few hashes would spoil all its places.
+    """
+    planes = [plane for column in columns for part in _parts(column) if len(part) for plane in _planes(part)]
+    stream = _compressor().compressobj(sum(map(len, planes)))
+    parts = [f"{''.join(column.dtype.char for column in columns)}:{len(columns[0])}:".encode()]
+    for plane in planes:
+        parts += stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
 
 
 def unpack(block: bytes) -> Entries:
     """The columns that `pack` was given."""
-    codes, _, compressed = block.partition(b":")
-    types = [np.dtype(code) for code in codes.decode()]
-    ends = np.cumsum([kind.itemsize for kind in types])
-    content = np.frombuffer(_decompressor().decompress(compressed), np.uint8)
-    planes = np.split(content.reshape(ends[-1], len(content) // ends[-1]), ends[:-1])
-    return [np.stack(column, axis=1).view(kind).ravel() for column, kind in zip(planes, types)]
+    codes, digits, compressed = block.split(b":", 2)
+    content, length = io.BytesIO(_decompressor().decompress(compressed)), int(digits)
+
+    def part(kind: type, size: int) -> np.ndarray:
+        values = np.empty(size, kind)
+        for plane in _planes(values):
+            plane[:] = np.frombuffer(content.read(size), np.uint8)
+        return values
+
+    def column(kind: np.dtype) -> np.ndarray:
+        if kind.itemsize < 8:
+            return part(kind.type, length)
+        is_small = np.unpackbits(part(np.uint8, -(-length // 8)), count=length).view(bool)
+        values, small, large = np.empty(length, np.uint64), np.flatnonzero(is_small), np.flatnonzero(~is_small)
+        values[small], values[large] = part(np.uint32, len(small)), part(np.uint64, len(large))
+        return values.view(kind)
+
+    return [column(np.dtype(code)) for code in codes.decode()]
+
+
+def _parts(column: np.ndarray) -> Entries:
+    """A narrow column as it is; of a 64-bit one, which values fit in 32 bits, those values, and the others."""
+    if column.itemsize < 8:
+        return [np.ascontiguousarray(column)]
+    bits = column.view(np.uint64)
+    is_small = bits < 1 << 32
+    return np.packbits(is_small), bits[is_small].astype(np.uint32), bits[~is_small]
+
+
+def _planes(values: np.ndarray) -> np.ndarray:
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T
 
 
 def _deal(stride: int, shards: np.ndarray, columns: Entries) -> Columns:

@@ -13,7 +13,7 @@ shard of the pair (v, w) adds what a seen pair gains over that; even the commone
 Every shard knows the charges of the common words. A rare word's is looked up apart, as the pair (ALONE, w).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,8 @@ from linktally.llm.arrays import KeyIndex, mix, offsets_of, owners_of, ranges, s
 from linktally.llm.shards import Entries, concatenated
 from linktally.llm.words import AS_WRITTEN, Words
 
+PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 BOUNDARY, ALONE, FIRST_WORD = 0, 1, 2
 # This bit tells a hash from a rank, and makes the id negative as a BIGINT.
 RARE = np.uint64(1 << 63)
@@ -117,23 +119,34 @@ def text_trigrams(texts: Sequence[str], common_words: KeyIndex) -> Entries:
 
     Each such text opens with three boundaries, which predict nothing but are charged the first backoff.
     """
+    windows = _windows(texts, common_words)
+    inside = windows[0] >= 0
+    return [column[inside] for column in windows]
+
+
+def text_lookups(texts: Sequence[str], common_words: KeyIndex, is_wanted: PairTest | None = None) -> Entries:
+    """The `text_trigrams`, and one more entry for each rare word on its own; `is_wanted` picks some by v and w."""
+    owners, _, v, w = windows = _windows(texts, common_words)
+    inside, rare = owners >= 0, np.flatnonzero(w >= RARE)
+    if is_wanted:
+        inside &= is_wanted(v, w)
+        rare = rare[is_wanted(np.full(len(rare), ALONE, np.uint64), w[rare])]
+    places = np.flatnonzero(inside)
+    alone = owners[rare], *(np.full(len(rare), mark, np.uint64) for mark in (BOUNDARY, ALONE)), w[rare]
+    return concatenated([[column[places] for column in windows], alone])
+
+
+def _windows(texts: Sequence[str], common_words: KeyIndex) -> Entries:
+    """The `text_trigrams` as views of one row of ids. The windows that straddle two texts have the text number -1."""
     words = Words(texts, AS_WRITTEN)
-    sizes = np.where(words.counts > 0, words.counts + 2, 0)
-    starts = offsets_of(sizes + 2)
+    sizes = np.where(words.counts > 0, words.counts + 2, 0) + 2
+    starts, owners = offsets_of(sizes), owners_of(sizes)
+    owners[starts[1:] - 1] = owners[starts[1:] - 2] = -1
     ranks = common_words.find(words.hashes)
     ids = np.where(ranks < 0, words.hashes | RARE, (ranks + FIRST_WORD).astype(np.uint64))
-    padded = np.full(starts[-1], BOUNDARY, np.uint64)
+    padded = np.full(starts[-1] + 2, BOUNDARY, np.uint64)
     padded[ranges(starts[:-1] + 3, words.counts)] = ids
-    places = ranges(starts[:-1], sizes)
-    return owners_of(sizes), padded[places], padded[places + 1], padded[places + 2]
-
-
-def text_lookups(texts: Sequence[str], common_words: KeyIndex) -> Entries:
-    """The `text_trigrams`, and one more entry for each rare word on its own."""
-    owners, u, v, w = text_trigrams(texts, common_words)
-    rare = np.flatnonzero(w >= RARE)
-    alone = owners[rare], *(np.full(len(rare), mark, np.uint64) for mark in (BOUNDARY, ALONE)), w[rare]
-    return concatenated([(owners, u, v, w), alone])
+    return owners, padded[:-2], padded[1:-1], padded[2:]
 
 
 def predicts(v: np.ndarray, w: np.ndarray) -> np.ndarray:
@@ -149,6 +162,22 @@ def ngram_keys(*ids: np.ndarray) -> np.ndarray:
     return keys
 
 
+def ngram_order(*ids: np.ndarray) -> np.ndarray:
+    """The order of n-grams by their first id, then their second, and so on. Each is sorted as a single number."""
+    keys, n_keys = np.zeros(len(ids[0]), np.uint64), 1
+    for column in ids:
+        rare, digits = np.flatnonzero(column >= RARE), column.copy()
+        hashes, ranks = np.unique(column[rare], return_inverse=True)
+        digits[rare] = 0
+        n_common = int(digits.max(initial=0)) + 1
+        digits[rare], base = n_common + ranks, n_common + len(hashes)
+        if n_keys * base >> 64:
+            distinct, places = np.unique(keys, return_inverse=True)
+            keys, n_keys = places.astype(np.uint64), len(distinct)
+        keys, n_keys = keys * base + digits, n_keys * base
+    return np.argsort(keys)
+
+
 def ngram_runs(*ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and sizes of the runs of equal n-grams."""
     is_start = np.ones(len(ids[0]), bool)
@@ -159,7 +188,7 @@ def ngram_runs(*ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def sum_trigrams(u: np.ndarray, v: np.ndarray, w: np.ndarray, counts: np.ndarray) -> Entries:
     """The distinct trigrams, sorted, and the sum of each one's counts."""
-    order = np.lexsort((w, v, u))
+    order = ngram_order(u, v, w)
     u, v, w = u[order], v[order], w[order]
     starts, _ = ngram_runs(u, v, w)
     return u[starts], v[starts], w[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)

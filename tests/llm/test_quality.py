@@ -3,11 +3,13 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from linktally.llm.kneser_ney import KneserNey, KneserNeyOptions
 from linktally.llm.quality import QualityOptions, drop_low_quality, judge_quality
+from linktally.llm.trigrams import RARE, ngram_order
 from tests.llm.support import Prose, frame, with_clashes
 from tests.support import rows
 
@@ -71,6 +73,14 @@ def test_words_seen_once_keep_their_own_counts_without_being_broadcast(spark):
     assert found == pytest.approx(dict(enumerate(map(PlainKneserNey(training).perplexity, scored))), rel=1e-4)
 
 
+@pytest.mark.parametrize("largest_rank", [50, 2**40])
+def test_trigrams_sort_as_one_number_like_column_by_column(largest_rank):
+    chance = np.random.default_rng(3)
+    ranks, hashes = (chance.integers(top, size=20, dtype=np.uint64) for top in (largest_rank, 2**64))
+    ids = chance.choice(np.concatenate([ranks, hashes | RARE]), (3, 5_000))
+    np.testing.assert_array_equal(ids[:, ngram_order(*ids)], ids[:, np.lexsort(ids[::-1])])
+
+
 def test_a_shard_that_training_left_empty_still_answers(spark):
     training, scored = ["ka ka"] * 20, "ka lo ka ka"
     model = KneserNey.fit(frame(spark, enumerate(training)), KneserNeyOptions(shard_words=2, waves=1))

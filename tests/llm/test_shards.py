@@ -25,6 +25,14 @@ def test_packed_columns_come_back_unchanged(size):
         np.testing.assert_array_equal(found, given, strict=True)
 
 
+def test_hashes_among_small_ids_take_little_more_room_than_apart():
+    chance = np.random.default_rng(2)
+    small, hashes = (chance.integers(top, size=size, dtype=np.uint64) for top, size in ((256, 90_000), (2**64, 10_000)))
+    mixed = chance.permutation(np.concatenate([small, hashes]))
+    np.testing.assert_array_equal(*unpack(pack(mixed)), mixed, strict=True)
+    assert len(pack(mixed)) < 1.1 * (len(pack(small)) + len(pack(hashes)))
+
+
 def test_sums_are_right_across_several_merges():
     keys, sums = merge_sums((np.arange(700_000) % 5, np.ones(700_000, np.int8)) for _ in range(5))
     assert (keys.tolist(), sums.tolist()) == ([0, 1, 2, 3, 4], [700_000] * 5)
