@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from functools import partial
 from operator import call
@@ -13,7 +12,6 @@ from linktally.functions.log_dates import UTC, check_zone
 from linktally.jobs.run_audit import AUDIT_KEYS, RunAudit, counted, with_outcomes
 from linktally.jobs.run_progress import RunProgress
 from linktally.months import MonthRange
-from linktally.operators.counts import sum_by
 from linktally.operators.parsing import parse_lines
 from linktally.operators.ranking import TOP_LIMIT, TOP_THRESHOLD
 from linktally.operators.suffixes import SuffixList
@@ -174,19 +172,13 @@ class ReportRun:
         return summary.sortWithinPartitions("doi") if "doi" in summary.columns else summary
 
     def _write(self, summary: DataFrame, steps: list[_Step], overwrite: bool) -> None:
-        """Write the record and each step's reports.
+        """Write the record and each step's reports. Each reads and shuffles only its own columns of the summary."""
 
-        A summary with DOIs has a row per line. It is counted once without them, for all that need none.
-        """
-        without_dois = sum_by(summary, *summary.drop("doi", "n").columns)
-        with materialized_for_a_while(without_dois) if "doi" in summary.columns else nullcontext(summary) as counts:
-
-            def take(reports: list[Report], afterwards: Callable[[], None] | None) -> None:
-                for report in reports:
-                    self.publish(report, counted(summary if "doi" in report.keys else counts), overwrite)
-                if afterwards:
-                    afterwards()
-
-            record = partial(self.audit.write, counts, self.options.months)
-            actions = [record, *(partial(take, *step) for step in steps)]
-            map_concurrently(self.spark, call, actions, self.workers)
+        def take(reports: list[Report], afterwards: Callable[[], None] | None) -> None:
+            for report in reports:
+                self.publish(report, counted(summary), overwrite)
+            if afterwards:
+                afterwards()
+
+        record = partial(self.audit.write, summary, self.options.months)
+        map_concurrently(self.spark, call, [record, *(partial(take, *step) for step in steps)], self.workers)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from linktally.jobs.report_loading import ReportsDisagree, folder_inventory, load_reports
 from linktally.jobs.report_run import ReportOptions, ReportRun
@@ -252,3 +253,16 @@ def test_the_summary_keeps_like_dois_together(spark, options, tmp_path):
 def test_a_restartable_run_stores_its_summary_densely(spark, options, tmp_path):
     ReportRun(spark, replace(options, tasks=["doi"])).resume()
     assert codecs(tmp_path / "out/_progress") == {"ZSTD"}
+
+
+def test_a_yearly_run_stores_no_table_but_its_summary(spark, options, monkeypatch):
+    write, stored_columns = DataFrameWriter.parquet, []
+
+    def watched(writer, *arguments, **settings):
+        stored_columns.append(writer._df.columns)
+        write(writer, *arguments, **settings)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    yearly = [(folder.replace("-month", "-year"), line.replace("2013-3", "2013")) for folder, line in MARCH_LINES]
+    assert rows(run(spark, options, period="year").lines()) == yearly
+    assert ["doi" in columns for columns in stored_columns] == [True]
