@@ -12,6 +12,7 @@ from linktally.functions.log_dates import UTC, check_zone
 from linktally.jobs.run_audit import AUDIT_KEYS, RunAudit, counted, with_outcomes
 from linktally.jobs.run_progress import RunProgress
 from linktally.months import MonthRange
+from linktally.operators.long_tails import aggregate_per_key
 from linktally.operators.parsing import parse_lines
 from linktally.operators.ranking import TOP_LIMIT, TOP_THRESHOLD
 from linktally.operators.suffixes import SuffixList
@@ -141,7 +142,9 @@ class ReportRun:
 
     def publish(self, report: Report, summary: DataFrame, overwrite: bool) -> None:
         """Compute one report from the summary and write its folder."""
-        self.folders.write(report, report.compute(summary), overwrite)
+        rows = aggregate_per_key(summary, "doi", report.compute) if "doi" in report.keys else report.compute(summary)
+        # Lines in order take far less room in any table or archive that they go on to.
+        self.folders.write(report, rows.sortWithinPartitions(*rows.columns), overwrite)
 
     def merge(self) -> list[str]:
         """Publish each written report as one sorted file, except those per DOI, which are too large.

@@ -266,3 +266,12 @@ def test_a_yearly_run_stores_no_table_but_its_summary(spark, options, monkeypatc
     yearly = [(folder.replace("-month", "-year"), line.replace("2013-3", "2013")) for folder, line in MARCH_LINES]
     assert rows(run(spark, options, period="year").lines()) == yearly
     assert ["doi" in columns for columns in stored_columns] == [True]
+
+
+def test_each_file_of_a_daily_report_is_in_the_order_of_its_keys(spark, options, tmp_path):
+    lines = [log_line(f"2013-03-0{day} 10:00:00", doi=f"10.1/{name}") for day in (3, 1, 2) for name in "cab"]
+    logs = write_text_files(tmp_path / "mixed", {"access_log_201303_n1": lines})
+    run(spark, options, input_dir=logs, tasks=["doi"], period="day")
+    files = [path.read_text().splitlines() for path in (tmp_path / "out/doi-day").glob("part-*")]
+    assert sorted(sum(files, [])) == [f'["10.1/{name}","2013-3-{day}",1]' for name in "abc" for day in (1, 2, 3)]
+    assert files == [sorted(file) for file in files]
