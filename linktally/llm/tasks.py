@@ -4,9 +4,12 @@ The functions handed to these helpers yield tuples of columns (lists, numpy or A
 result's schema. Unsigned 64-bit hashes become BIGINT bit for bit.
 """
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from pathlib import Path
 from weakref import WeakSet
 
@@ -29,6 +32,8 @@ TextSlices = Iterator[tuple[pa.RecordBatch, list[str]]]
 # Texts are worked on in slices of about this size, so that the arrays made from them stay in the processor's cache.
 _SLICE_BYTES = 1 << 18
 _BYTES_PER_ROW = 64
+# A smaller group leaves too little unused memory behind to be worth releasing.
+_LARGE_GROUP_BYTES = 1 << 20
 
 _PACKAGE = Path(__file__).parent.parent
 _supplied_contexts: WeakSet[SparkContext] = WeakSet()
@@ -52,8 +57,7 @@ def map_batches(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _as_batches(function(batches), arrow_schema)
-        # Workers outlive their tasks, and what Arrow's pool keeps is of no use to the next task's numpy.
-        pa.default_memory_pool().release_unused()
+        _release_unused_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -66,7 +70,7 @@ def map_texts(rows: DataFrame, function: Callable[[TextSlices], Iterable[Columns
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
     """Pass the rows of each key through a function at once. The caller must have bounded the groups."""
     arrow_schema = _prepare(rows.sparkSession, schema)
-    return rows.groupBy(key).applyInArrow(lambda group: _as_table(function(group), arrow_schema), schema)
+    return rows.groupBy(key).applyInArrow(lambda group: _apply(function, arrow_schema, group), schema)
 
 
 def map_cogroups(
@@ -75,7 +79,7 @@ def map_cogroups(
     """Like `map_groups`, for a function of two tables' rows with the same key."""
     arrow_schema = _prepare(left.sparkSession, schema)
     both = left.groupBy(key).cogroup(right.groupBy(key))
-    return both.applyInArrow(lambda ours, theirs: _as_table(function(ours, theirs), arrow_schema), schema)
+    return both.applyInArrow(lambda ours, theirs: _apply(function, arrow_schema, ours, theirs), schema)
 
 
 def per_text(spark: SparkSession, function: Callable[[list[str]], Columns], schema: str, text: Column | str) -> Column:
@@ -94,6 +98,28 @@ def list_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), _signed(values))
 
 
+def _apply(function: Callable[..., Iterable[Columns]], schema: pa.Schema, *groups: pa.Table) -> pa.Table:
+    result = _as_table(function(*groups), schema)
+    if sum(group.get_total_buffer_size() for group in groups) >= _LARGE_GROUP_BYTES:
+        _release_unused_memory()
+    return result
+
+
+def _release_unused_memory() -> None:
+    """Workers outlive their tasks, and would each hold on to the most that any step ever needed.
+
+    Arrow's pool keeps freed memory, and so does the GNU C library, which numpy and the tokenizer draw on.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := _heap_trimmer():
+        trim(ctypes.c_size_t(0))
+
+
+@cache
+def _heap_trimmer() -> Callable[[ctypes.c_size_t], int] | None:
+    return getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
+
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     _supply_package(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
