@@ -275,3 +275,17 @@ def test_each_file_of_a_daily_report_is_in_the_order_of_its_keys(spark, options,
     files = [path.read_text().splitlines() for path in (tmp_path / "out/doi-day").glob("part-*")]
     assert sorted(sum(files, [])) == [f'["10.1/{name}","2013-3-{day}",1]' for name in "abc" for day in (1, 2, 3)]
     assert files == [sorted(file) for file in files]
+
+
+def test_the_record_is_counted_straight_from_the_parsed_lines(spark, options, monkeypatch):
+    job, sizes = ReportRun(spark, replace(options, tasks=["doi"])), []
+    write = job.audit.write
+
+    def watched(summary, months):
+        sizes.append(summary.count())
+        write(summary, months)
+
+    monkeypatch.setattr(job.audit, "write", watched)
+    job.run()
+    assert sizes == [7]
+    assert rows(job.audit.latest(), "n_lines", "n_reported") == [(0, 0), (2, 0), (5, 3)]
