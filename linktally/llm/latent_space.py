@@ -6,7 +6,7 @@ the options fix, are collected and broadcast.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -16,8 +16,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linktally.llm.arrays import offsets_of, owners_of, ranges, runs, slot
-from linktally.llm.shards import pack, unpack
+from linktally.llm.arrays import offsets_of, owners_of, ranges, slot
+from linktally.llm.row_sums import BAND_COLUMNS, EqualGroups, UnequalGroups, as_bands, as_matrix
+from linktally.llm.shards import Entries, gathered, pack, unpack
 from linktally.llm.tables import scratch_tables
 from linktally.llm.tasks import Columns, TextSlices, map_batches, map_texts
 from linktally.llm.words import Words
@@ -26,8 +27,8 @@ BLOCK_WORDS = 16
 PASSAGE_WORDS = 2 * BLOCK_WORDS
 
 _OVERSAMPLING = 8
-# So many blocks' vectors stay in the processor's cache.
-_BLOCKS_AT_ONCE = 64
+# A band of so many blocks' vectors stays in the processor's cache.
+_BLOCKS_AT_ONCE = 1 << 14
 _TASKS_PER_CORE = 2
 _PRODUCT_STRIPES = 32
 _ROUNDING_NOISE = 1e-5
@@ -47,23 +48,13 @@ class LatentOptions:
 
 
 class TermPassages:
-    """The overlapping passages of texts with `counts` words each. Every word is in one; a text without words has none.
+    """Overlapping passages of terms. Each block that `opens` one forms it with the block after it."""
 
-    Passage i starts at word `starts[i]` of text `owners[i]`. Short ones are filled up with the term `n_terms`.
-    """
-
-    def __init__(self, word_terms: np.ndarray, counts: np.ndarray, n_terms: int) -> None:
-        n_blocks = np.where(counts > 0, np.maximum(-(-counts // BLOCK_WORDS), 2), 0)
-        first_blocks, n_passages = offsets_of(n_blocks), np.maximum(n_blocks - 1, 0)
-        terms = np.full(first_blocks[-1] * BLOCK_WORDS, n_terms, np.min_scalar_type(n_terms))
-        terms[ranges(first_blocks[:-1] * BLOCK_WORDS, counts)] = word_terms
-        self._blocks = terms.reshape(-1, BLOCK_WORDS)
-        self._first_halves = ranges(first_blocks[:-1], n_passages)
-        self.owners = owners_of(n_passages)
-        self.starts = (self._first_halves - first_blocks[self.owners]) * BLOCK_WORDS
+    def __init__(self, blocks: np.ndarray, opens: np.ndarray) -> None:
+        self._blocks, self._first_halves = blocks, np.flatnonzero(opens)
 
     def __len__(self) -> int:
-        return len(self.owners)
+        return len(self._first_halves)
 
     @cached_property
     def term_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,40 +67,49 @@ class TermPassages:
         return places // PASSAGE_WORDS, terms.ravel()[places], np.diff(places, append=terms.size)
 
     def inverse_norms(self, idf: np.ndarray) -> np.ndarray:
-        """The factors that give the passages' TF-IDF vectors length 1, as a column."""
-        passages, terms, counts = self.term_counts
-        return (np.bincount(passages, (idf.take(terms) * counts) ** 2, len(self)) ** -0.5).astype(np.float32)[:, None]
+        """The factors that give the passages' TF-IDF vectors length 1, as a column.
+
+        A word that has k equals before it raises the square of its term's count by 2k + 1.
+        """
+        terms = np.ascontiguousarray(self._blocks.T)
+        in_own_block, in_block_before = np.zeros((2, *terms.shape), np.uint8)
+        for place, earlier in enumerate(terms):
+            in_own_block[place + 1 :] += (terms[place + 1 :] == earlier).view(np.uint8)
+            in_block_before[:, 1:] += (terms[:, 1:] == earlier[:-1]).view(np.uint8)
+        squares = (idf**2).take(terms, mode="clip")
+        alone, added = (np.einsum("ij,ij->j", squares, n) for n in (2 * in_own_block + 1, 2 * in_block_before))
+        return 1 / np.sqrt(alone[self._first_halves] + (alone + added)[self._first_halves + 1])[:, None]
 
     def times(self, term_vectors: np.ndarray) -> np.ndarray:
         """For each passage, the sum of its words' rows of `term_vectors`."""
-        sums = np.zeros((len(self._blocks), term_vectors.shape[1]), np.float32)
-        for first in range(0, len(sums), _BLOCKS_AT_ONCE):
-            some = slice(first, first + _BLOCKS_AT_ONCE)
-            term_vectors.take(self._blocks[some].T, axis=0).sum(axis=0, out=sums[some])
-        return sums[self._first_halves] + sums[self._first_halves + 1]
-
-    def add_to_terms(self, passage_vectors: np.ndarray, term_sums: np.ndarray) -> None:
-        """The transpose of `times`: add each passage's vector to the rows of its words."""
-        by_block = np.zeros((len(self._blocks), passage_vectors.shape[1]), np.float32)
-        by_block[self._first_halves] += passage_vectors
-        by_block[self._first_halves + 1] += passage_vectors
-        order = np.argsort(self._blocks, axis=None, kind="stable")
-        terms, blocks = self._blocks.ravel()[order], order // BLOCK_WORDS
-        starts, sizes = runs(terms)
-        # The rows of equally frequent terms form a box, which is added up in one step.
-        for size in np.unique(sizes).tolist():
-            alike, step = starts[sizes == size], -(-_BLOCKS_AT_ONCE * BLOCK_WORDS // (size + 2))
-            for first in range(0, len(alike), step):
-                places = alike[first : first + step] + np.arange(size)[:, None]
-                term_sums[terms[places[0]]] += by_block.take(blocks[places], axis=0).sum(axis=0)
+        by_block = EqualGroups(self._blocks, term_vectors.shape[1]).sums(term_vectors)
+        sums = by_block.take(self._first_halves, axis=0)
+        sums += by_block.take(self._first_halves + 1, axis=0)
+        return sums
+
+    def add_gram_product(self, term_bands: np.ndarray, weights: np.ndarray, sum_bands: np.ndarray) -> None:
+        """Add each passage's weighted row of `times` to the sums of its words. Both matrices are in bands."""
+        terms, words = self._blocks.ravel(), EqualGroups(self._blocks)
+        n_sightings = np.bincount(terms, minlength=term_bands.shape[1])
+        sightings = UnequalGroups(np.argsort(terms, kind="stable") // BLOCK_WORDS, n_sightings)
+        # Row i stands for the passage that ends with block i, and stays 0 where there is none.
+        factors, by_passage = np.zeros((2, len(self._blocks) + 1, BAND_COLUMNS), np.float32)
+        factors[self._first_halves + 1] = weights
+        for band, sums in zip(term_bands, sum_bands):
+            by_block = words.sums(band)
+            np.add(by_block[:-1], by_block[1:], out=by_passage[1:-1])
+            by_passage *= factors
+            sums += sightings.sums(np.add(by_passage[:-1], by_passage[1:], out=by_block))
 
 
 class Passages(TermPassages):
-    """The passages of some texts, with their `words`."""
+    """The passages of some texts, with their `words`. Passage i starts at word `starts[i]` of text `owners[i]`."""
 
     def __init__(self, texts: Sequence[str], n_terms: int) -> None:
         self.words = Words(texts)
-        super().__init__(slot(self.words.hashes, n_terms), self.words.counts, n_terms)
+        super().__init__(*_as_blocks(slot(self.words.hashes, n_terms), self.words.counts, n_terms))
+        n_passages = np.maximum(_count_blocks(self.words.counts) - 1, 0)
+        self.owners, self.starts = owners_of(n_passages), ranges(np.zeros_like(n_passages), n_passages) * BLOCK_WORDS
 
 
 @dataclass(frozen=True)
@@ -146,7 +146,31 @@ class LatentSpace:
 
     def project(self, passages: TermPassages) -> np.ndarray:
         """The latent coordinates of the passages' TF-IDF vectors of length 1."""
-        return passages.times(self.term_vectors) * passages.inverse_norms(self.idf)
+        vectors = passages.times(self.term_vectors)
+        vectors *= passages.inverse_norms(self.idf)
+        return vectors
+
+
+# Batches of passages, each with a column of their weights.
+_WeightedPassages = Iterator[tuple[TermPassages, np.ndarray]]
+_Product = Callable[[LatentSpace, _WeightedPassages], np.ndarray]
+
+
+def _count_blocks(n_words: np.ndarray) -> np.ndarray:
+    return np.where(n_words > 0, np.maximum(-(-n_words // BLOCK_WORDS), 2), 0)
+
+
+def _as_blocks(word_terms: np.ndarray, counts: np.ndarray, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks of texts with `counts` words each, filled up with the term `n_terms`, and which open a passage.
+
+    Every word is in a passage; a text without words has none.
+    """
+    first_blocks = offsets_of(_count_blocks(counts))
+    terms = np.full(first_blocks[-1] * BLOCK_WORDS, n_terms, np.min_scalar_type(n_terms))
+    terms[ranges(first_blocks[:-1] * BLOCK_WORDS, counts)] = word_terms
+    opens = np.ones(first_blocks[-1], bool)
+    opens[first_blocks[1:][counts > 0] - 1] = False
+    return terms.reshape(-1, BLOCK_WORDS), opens
 
 
 def _as_terms(texts: DataFrame, n_terms: int) -> DataFrame:
@@ -159,9 +183,16 @@ def _as_terms(texts: DataFrame, n_terms: int) -> DataFrame:
     return map_texts(texts.select("text"), cut, "terms BINARY, counts BINARY")
 
 
-def _stored_passages(batches: Iterator[pa.RecordBatch], n_terms: int) -> Iterator[tuple[dict, TermPassages]]:
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        yield row, TermPassages(*unpack(row["terms"]), *unpack(row["counts"]), n_terms)
+def _stored_passages(batches: Iterator[pa.RecordBatch], n_terms: int) -> _WeightedPassages:
+    """The passages in rows of `_as_terms`. Each has the `weight` of its row, or 1."""
+
+    def weighted_blocks(row: dict) -> Entries:
+        blocks, opens = _as_blocks(*unpack(row["terms"]), *unpack(row["counts"]), n_terms)
+        return blocks, opens, np.full(len(blocks), row.get("weight", 1), np.float32)
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for blocks, opens, weights in gathered(map(weighted_blocks, rows), _BLOCKS_AT_ONCE):
+        yield TermPassages(blocks, opens), weights[opens, None]
 
 
 def _passage_frequencies(rows: DataFrame, n_terms: int) -> tuple[np.ndarray, int]:
@@ -169,7 +200,7 @@ def _passage_frequencies(rows: DataFrame, n_terms: int) -> tuple[np.ndarray, int
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(n_terms + 1, np.int64)
-        for _, passages in _stored_passages(batches, n_terms):
+        for passages, _ in _stored_passages(batches, n_terms):
             counts += np.append(np.bincount(passages.term_counts[1], minlength=n_terms)[:n_terms], len(passages))
         yield np.flatnonzero(counts), counts[counts > 0]
 
@@ -180,11 +211,11 @@ def _passage_frequencies(rows: DataFrame, n_terms: int) -> tuple[np.ndarray, int
 
 def _right_singular_vectors(rows: DataFrame, idf: np.ndarray, options: LatentOptions) -> np.ndarray:
     """Find the range of the matrix from a random start, then decompose the matrix within that range."""
-    product = np.random.default_rng(0).standard_normal((len(idf), options.rank + _OVERSAMPLING), np.float32)
-    for _ in range(options.power_iterations + 1):
-        basis = _orthonormal(product)
-        product = _gram_product(rows, idf, basis)
-    _, rotation = np.linalg.eigh(basis.T @ product)
+    width = options.rank + _OVERSAMPLING
+    basis = _orthonormal(np.random.default_rng(0).standard_normal((len(idf), width), np.float32))
+    for _ in range(options.power_iterations):
+        basis = _orthonormal(_summed(_gram_product, rows, LatentSpace(idf, idf[:, None] * basis), len(idf)))
+    _, rotation = np.linalg.eigh(_summed(_projected_gram, rows, LatentSpace(idf, idf[:, None] * basis), width))
     return basis @ rotation[:, ::-1][:, : options.rank]
 
 
@@ -196,26 +227,43 @@ def _orthonormal(columns: np.ndarray) -> np.ndarray:
     return columns @ (directions / lengths).astype(np.float32)
 
 
-def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """The transposed matrix times the matrix times the basis. The tasks' shares are added in stripes, on executors."""
-    shared = rows.sparkSession.sparkContext.broadcast(LatentSpace(idf, idf[:, None] * basis))
-    schema = "stripe INT, cells BINARY"
-    shares = map_batches(rows, partial(_partial_product, shared), schema)
+def _gram_product(space: LatentSpace, batches: _WeightedPassages) -> np.ndarray:
+    """The transposed matrix times the matrix times the space's basis."""
+    bands = as_bands(space.term_vectors)
+    sums = np.zeros_like(bands)
+    for passages, weights in batches:
+        passages.add_gram_product(bands, passages.inverse_norms(space.idf) ** 2 * weights, sums)
+    del bands
+    sums *= space.idf[:, None]
+    return as_matrix(sums, space.term_vectors.shape[1])
+
+
+def _projected_gram(space: LatentSpace, batches: _WeightedPassages) -> np.ndarray:
+    """The transposed basis times the `_gram_product`. This small square needs only the passages' coordinates."""
+    square = np.zeros((space.term_vectors.shape[1],) * 2)
+    for passages, weights in batches:
+        coordinates = space.project(passages)
+        coordinates *= np.sqrt(weights)
+        square += coordinates.T @ coordinates
+    return square.astype(np.float32)
+
+
+def _summed(product: _Product, rows: DataFrame, space: LatentSpace, height: int) -> np.ndarray:
+    """A product of `height` rows over all passages. The tasks' shares are added in stripes, on executors."""
+    shared, schema = rows.sparkSession.sparkContext.broadcast(space), "stripe INT, cells BINARY"
+    shares = map_batches(rows, partial(_partial_product, product, shared), schema)
     stripes = map_batches(shares.repartition("stripe"), _add_stripes, schema)
-    product = np.zeros_like(basis)
+    total = np.zeros((height, space.term_vectors.shape[1]), np.float32)
     for number, cells in stripes.collect():
-        np.array_split(product, _PRODUCT_STRIPES)[number].flat = np.frombuffer(cells, np.float32)
+        np.array_split(total, _PRODUCT_STRIPES)[number].flat = np.frombuffer(cells, np.float32)
     shared.destroy()
-    return product
+    return total
 
 
-def _partial_product(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _partial_product(product: _Product, shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     space: LatentSpace = shared.value
-    sums = np.zeros_like(space.term_vectors)
-    for row, passages in _stored_passages(batches, len(space.idf) - 1):
-        weights = passages.inverse_norms(space.idf) ** 2 * row["weight"]
-        passages.add_to_terms(passages.times(space.term_vectors) * weights, sums)
-    for number, stripe in enumerate(np.array_split(space.idf[:, None] * sums, _PRODUCT_STRIPES)):
+    share = product(space, _stored_passages(batches, len(space.idf) - 1))
+    for number, stripe in enumerate(np.array_split(share, _PRODUCT_STRIPES)):
         yield [number], [stripe.tobytes()]
 
 
