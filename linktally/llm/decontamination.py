@@ -3,12 +3,16 @@
 Every passage of every document is compared with the items' passages by cosine in a latent semantic space. Around
 each candidate, the longest common subsequence of words and the presence of the item's answer decide. An item
 shorter than a passage is diluted there by its neighbours, so its candidates also come from an exact index of words.
+
+The search reads the terms that the space was fitted on. Equal words have equal terms, so it misses no match. But
+different words may share a term, so the texts that it finds are searched once more, by their words.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +20,33 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linktally.llm.arrays import KeyIndex, offsets_of, owners_of, portions, ranges, runs, slot
-from linktally.llm.latent_space import PASSAGE_WORDS, LatentOptions, LatentSpace, Passages
+from linktally.llm.arrays import offsets_of, owners_of, portions, ranges
+from linktally.llm.latent_space import (
+    PASSAGE_WORDS,
+    LatentOptions,
+    LatentSpace,
+    TextPassages,
+    as_terms,
+    stored_passages,
+)
 from linktally.llm.tables import filter_by_keys, scratch_tables
-from linktally.llm.tasks import Columns, TextSlices, map_texts
+from linktally.llm.tasks import Columns, TextSlices, map_batches, map_texts
 from linktally.llm.words import Words
 from linktally.operators.joins import size_in_bytes
 from linktally.sinks.scratch import materialized
 
 _MATCH_SCHEMA = "doc_id BIGINT, text_hash BIGINT, item_id BIGINT, overlap DOUBLE"
 _QUERIES_AT_ONCE = 1_024
+_PASSAGES_AT_ONCE = 2_048
 # A span's words are noted in this many hashed slots. A collision only costs a needless comparison.
 _WORD_SLOTS = 2_048
 _SCREENED_AT_ONCE = 1 << 21
+# Before that, the words of each stretch of text are noted as bits, once for all the spans that touch it.
+_STRETCH_WORDS = 32
+_SIGNATURE_BITS = 1_024
+
+# Turns the hashes of an item's words into what a text's words are given as: their terms, or the hashes themselves.
+_Coding = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -77,7 +95,7 @@ def drop_contaminated(
 
 
 class Item:
-    """A benchmark item's words and those of its answer, as hashes."""
+    """A benchmark item's words and those of its answer, as hashes or as terms."""
 
     def __init__(self, words: list[int], answer: list[int]) -> None:
         self.words, self.answer = words, answer
@@ -101,12 +119,12 @@ class Item:
 class _Anchors:
     """Phrases of which every match of an item has one: its answer, and more of its rarest words than a match may lack.
 
-    A phrase is indexed by its rarest word. Rarity decides only how many places are looked at.
+    A phrase is indexed by its rarest word's term. Rarity decides only how many places are looked at.
     """
 
-    def __init__(self, items: dict[int, Item], idf: np.ndarray, min_overlap: float) -> None:
+    def __init__(self, items: dict[int, Item], space: LatentSpace, min_overlap: float) -> None:
         def rarest_first(words: list[int]) -> list[int]:
-            return np.argsort(-idf[slot(np.array(words, np.uint64), len(idf) - 1)], kind="stable").tolist()
+            return np.argsort(-space.idf[space.terms(np.array(words, np.uint64))], kind="stable").tolist()
 
         anchors = []
         for number, item in items.items():
@@ -118,26 +136,26 @@ class _Anchors:
             for place in rarest_first(item.words)[: may_lack + 1]:
                 anchors.append((item.words[place], [item.words[place]], number, place, 0))
         keys, phrases, *columns = zip(*sorted(anchors))
-        keys = np.array(keys, np.uint64)
+        # Hashes in order have their terms in order.
+        terms = space.terms(np.array(keys, np.uint64))
         self._numbers, self._item_places, self._key_places = map(np.array, columns)
-        self._starts, self._sizes = runs(keys)
-        self._keys = KeyIndex(keys[self._starts])
         self._words = np.array([word for phrase in phrases for word in phrase], np.uint64)
         self._lengths = np.array([len(phrase) for phrase in phrases])
-        self._offsets, self._costs = offsets_of(self._lengths), np.add.reduceat(self._lengths, self._starts)
+        self._sizes = np.bincount(terms, minlength=len(space.idf))
+        self._starts, self._offsets = offsets_of(self._sizes), offsets_of(self._lengths)
+        self._costs = np.diff(self._offsets[self._starts])
 
-    def candidates(self, words: Words) -> Iterator[Columns]:
+    def candidates(self, passages: TextPassages, words: np.ndarray, coded: _Coding) -> Iterator[Columns]:
         """Wherever a phrase stands: the text number, the item number, and the word at which the item would start."""
-        found = self._keys.find(words.hashes)
-        hits = np.flatnonzero(found >= 0)
-        for portion in portions(self._costs[found[hits]], _SCREENED_AT_ONCE):
-            keys = found[hits[portion]]
+        hits = np.flatnonzero((self._sizes > 0).take(passages.terms))
+        for portion in portions(self._costs[passages.terms[hits]], _SCREENED_AT_ONCE):
+            keys = passages.terms[hits[portion]]
             anchors, places = ranges(self._starts[keys], self._sizes[keys]), np.repeat(hits[portion], self._sizes[keys])
             starts, lengths = places - self._key_places[anchors], self._lengths[anchors]
-            seen = words.hashes.take(ranges(starts, lengths), mode="clip")
-            stands = np.bincount(owners_of(lengths), seen != self._words[ranges(self._offsets[anchors], lengths)]) == 0
-            anchors = anchors[stands]
-            yield words.owners[places[stands]], self._numbers[anchors], starts[stands] - self._item_places[anchors]
+            wanted = coded(self._words[ranges(self._offsets[anchors], lengths)])
+            stands = np.bincount(owners_of(lengths), words.take(ranges(starts, lengths), mode="clip") != wanted) == 0
+            anchors, texts = anchors[stands], np.searchsorted(passages.offsets, places[stands], "right") - 1
+            yield texts, self._numbers[anchors], starts[stands] - self._item_places[anchors]
 
 
 class _ItemSearch:
@@ -155,60 +173,107 @@ class _ItemSearch:
         vectors = space.project(passages)[searched]
         self._queries = vectors / np.maximum((vectors**2).sum(axis=1, keepdims=True), np.finfo(np.float32).tiny)
 
+        items = [self._item(number, space.terms) for number in range(len(self._ids))]
+        answer_terms = np.array([term for item in items for term in item.answer], np.int64)
+        self._answer_signatures = _signatures(answer_terms, np.array([len(item.answer) for item in items], np.int64))
+        self._item_signatures = _signatures(space.terms(self._words), self._lengths)
+
         is_short = (self._lengths >= max(options.min_words, 1)) & (self._lengths < PASSAGE_WORDS)
-        short = {number: self._item(number) for number in np.flatnonzero(is_short).tolist()}
-        self._anchors = _Anchors(short, space.idf, options.min_overlap) if short else None
+        short = {number: self._item(number, np.asarray) for number in np.flatnonzero(is_short).tolist()}
+        self._anchors = _Anchors(short, space, options.min_overlap) if short else None
+
+    def suspects(self, passages: TextPassages) -> list[int]:
+        """The numbers of the texts in which an item is found if words with the same term count as equal."""
+        found, coded = set(), self._space.terms
+        for text, number, span in self._spans(passages, passages.terms, coded):
+            if text not in found and self._confirmed_overlap(self._item(number, coded), span.tolist()):
+                found.add(text)
+        return sorted(found)
 
     def matches(self, texts: list[str]) -> list[tuple[int, int | None, float]]:
         """The text number, item_id and overlap of each item that is found in a text."""
         passages, best = self._space.passages(texts), defaultdict(float)
-        for text, number, start, size in self._spans(passages):
+        for text, number, span in self._spans(passages, passages.words.hashes, np.asarray):
             if best[text, number] < 1:
-                span = passages.words.hashes[start : start + size].tolist()
-                best[text, number] = max(best[text, number], self._confirmed_overlap(number, span))
+                overlap = self._confirmed_overlap(self._item(number, np.asarray), span.tolist())
+                best[text, number] = max(best[text, number], overlap)
         return [(text, self._ids[number], overlap) for (text, number), overlap in best.items() if overlap]
 
-    def _item(self, number: int) -> Item:
-        words = self._words[self._offsets[number] : self._offsets[number + 1]].tolist()
-        return Item(words, self._answers[number].tolist() or words[-self._options.closing_words :])
+    def _item(self, number: int, coded: _Coding) -> Item:
+        words = coded(self._words[self._offsets[number] : self._offsets[number + 1]]).tolist()
+        return Item(words, coded(self._answers[number]).tolist() or words[-self._options.closing_words :])
 
-    def _candidates(self, passages: Passages) -> Iterator[Columns]:
+    def _candidates(self, passages: TextPassages, words: np.ndarray, coded: _Coding) -> Iterator[Columns]:
         """Text numbers, item numbers, and the words at which the items would start."""
-        vectors, words = self._space.project(passages), passages.words
-        for first in range(0, len(self._queries), _QUERIES_AT_ONCE):
-            cosines = vectors @ self._queries[first : first + _QUERIES_AT_ONCE].T
-            ours, theirs = np.divmod(np.flatnonzero(cosines >= self._options.min_cosine), cosines.shape[1])
-            texts, numbers = passages.owners[ours], self._owners[first + theirs]
-            yield texts, numbers, words.offsets[texts] + passages.starts[ours] - self._starts[first + theirs]
+        vectors = self._space.project(passages)
+        tops, lefts = range(0, len(vectors), _PASSAGES_AT_ONCE), range(0, len(self._queries), _QUERIES_AT_ONCE)
+        for top, left in product(tops, lefts):
+            cosines = vectors[top : top + _PASSAGES_AT_ONCE] @ self._queries[left : left + _QUERIES_AT_ONCE].T
+            rows, columns = np.divmod(np.flatnonzero(cosines >= self._options.min_cosine), cosines.shape[1])
+            texts, numbers = passages.owners[top + rows], self._owners[left + columns]
+            yield texts, numbers, passages.offsets[texts] + passages.starts[top + rows] - self._starts[left + columns]
         if self._anchors:
-            yield from self._anchors.candidates(words)
-
-    def _spans(self, passages: Passages) -> Iterator[list[int]]:
-        """For each candidate that could pass: text number, item number, and the start and size of the words around."""
-        words = passages.words
-        for texts, numbers, aligned in self._candidates(passages):
-            slack, limits = PASSAGE_WORDS + self._lengths[numbers] // 2, words.offsets[[texts, texts + 1]]
+            yield from self._anchors.candidates(passages, words, coded)
+
+    def _spans(
+        self, passages: TextPassages, words: np.ndarray, coded: _Coding
+    ) -> Iterator[tuple[int, int, np.ndarray]]:
+        """For each candidate that could pass: text number, item number, and the words around."""
+        terms = passages.terms
+        stretches = _signatures(terms, np.diff(np.arange(0, len(terms), _STRETCH_WORDS), append=len(terms)))
+        for texts, numbers, aligned in self._candidates(passages, words, coded):
+            slack, limits = PASSAGE_WORDS + self._lengths[numbers] // 2, passages.offsets[[texts, texts + 1]]
             starts, ends = np.clip([aligned - slack, aligned + self._lengths[numbers] + slack], *limits)
-            spans = np.column_stack([texts, numbers, starts, ends - starts])
-            for portion in portions(ends - starts + _WORD_SLOTS, _SCREENED_AT_ONCE):
-                yield from spans[portion][self._has_enough_words(words, *spans[portion, 1:].T)].tolist()
-
-    def _has_enough_words(self, words: Words, numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+            candidates = np.column_stack([texts, numbers, starts, ends - starts])[ends > starts]
+            for portion in portions(candidates[:, 3] + _WORD_SLOTS, _SCREENED_AT_ONCE):
+                spans = candidates[portion][self._has_enough_bits(stretches, *candidates[portion, 1:].T)]
+                for text, number, start, size in spans[self._has_enough_words(terms, *spans[:, 1:].T)].tolist():
+                    yield text, number, words[start : start + size]
+
+    def _has_enough_bits(
+        self, stretches: np.ndarray, numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """For each bit of an item or an answer that a span's stretches lack, the span lacks one of its words."""
+        options, lengths, firsts = self._options, self._lengths[numbers], starts // _STRETCH_WORDS
+        counts = (starts + sizes - 1) // _STRETCH_WORDS + 1 - firsts
+        absent = ~np.bitwise_or.reduceat(stretches.take(ranges(firsts, counts), axis=0), offsets_of(counts)[:-1])
+        shares = (lengths - np.bitwise_count(self._item_signatures[numbers] & absent).sum(axis=1, dtype=int)) / lengths
+        may_answer = ~(self._answer_signatures[numbers] & absent).any(axis=1)
+        return (shares >= options.min_overlap) | may_answer & (shares >= options.min_overlap_with_answer)
+
+    def _has_enough_words(
+        self, terms: np.ndarray, numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
         """A common subsequence has no more of an item's words than occur in the span in any order."""
-        occurs, lengths = np.zeros((len(starts), _WORD_SLOTS), bool), self._lengths[numbers]
-        occurs[owners_of(sizes), slot(words.hashes[ranges(starts, sizes)], _WORD_SLOTS)] = True
-        spans, item_words = owners_of(lengths), self._words[ranges(self._offsets[numbers], lengths)]
-        shares = np.bincount(spans, occurs[spans, slot(item_words, _WORD_SLOTS)]) / lengths
+        occurs, lengths = _slots_taken(terms[ranges(starts, sizes)], sizes, _WORD_SLOTS), self._lengths[numbers]
+        spans, item_terms = owners_of(lengths), self._space.terms(self._words[ranges(self._offsets[numbers], lengths)])
+        shares = np.bincount(spans, occurs[spans, _slots_of(item_terms, _WORD_SLOTS)]) / lengths
         return shares >= min(self._options.min_overlap, self._options.min_overlap_with_answer)
 
-    def _confirmed_overlap(self, number: int, span: list[int]) -> float:
+    def _confirmed_overlap(self, item: Item, span: list[int]) -> float:
         """The item's overlap with the span if it suffices, else 0."""
-        options, item = self._options, self._item(number)
-        overlap = item.overlap(span)
+        options, overlap = self._options, item.overlap(span)
         is_answered = overlap >= options.min_overlap_with_answer and item.is_answered_in(span)
         return overlap if overlap >= options.min_overlap or is_answered else 0.0
 
 
+def _slots_of(terms: np.ndarray, n_slots: int) -> np.ndarray:
+    """Spread terms over a number of slots that is a power of two."""
+    return terms & np.int32(n_slots - 1)
+
+
+def _slots_taken(terms: np.ndarray, sizes: np.ndarray, n_slots: int) -> np.ndarray:
+    """For each run of terms of these sizes, a row that tells which slots they take."""
+    taken = np.zeros((len(sizes), n_slots), bool)
+    taken.ravel()[np.repeat(np.arange(0, taken.size, n_slots), sizes) + _slots_of(terms, n_slots)] = True
+    return taken
+
+
+def _signatures(terms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """`_slots_taken` with a bit for each slot."""
+    return np.packbits(_slots_taken(terms, sizes, _SIGNATURE_BITS)).view(np.uint64).reshape(-1, _SIGNATURE_BITS // 64)
+
+
 def _key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
@@ -221,17 +286,25 @@ def _matches(docs: DataFrame, benchmark: DataFrame, options: DecontaminationOpti
     readable = (F.make_valid_utf8(F.coalesce(column, F.lit(""))).alias(name) for name, column in wording.items())
     with scratch_tables(spark) as store:
         items = store(benchmark.select("item_id", *readable).distinct())
-        space = LatentSpace.fit(texts, items, options.space)
+        terms = store(as_terms(texts, options.space.n_terms))
+        space = LatentSpace.fit(terms, items, options.space)
         n_blocks, found = size_in_bytes(items) // options.block_bytes + 1, []
         for number in range(n_blocks):
             block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == number).toArrow()
             search = spark.sparkContext.broadcast(_ItemSearch(block, space, options))
-            found.append(store(map_texts(texts, partial(_search, search), _MATCH_SCHEMA)))
+            hashes = store(map_batches(terms, partial(_search_terms, search, options.space.n_terms), "hash BIGINT"))
+            suspects = filter_by_keys(texts, F.col("text_hash"), hashes, "semi")
+            found.append(store(map_texts(suspects, partial(_search, search), _MATCH_SCHEMA)))
             search.destroy()
         key = F.struct("doc_id", "text_hash").alias("key")
         return materialized(reduce(DataFrame.union, found).select(key, "item_id", "overlap"))
 
 
+def _search_terms(search: Broadcast, n_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for passages, text_hashes, _ in stored_passages(batches, n_terms):
+        yield [text_hashes[search.value.suspects(passages)]]
+
+
 def _search(search: Broadcast, slices: TextSlices) -> Iterator[Columns]:
     for rows, texts in slices:
         if matches := search.value.matches(texts):

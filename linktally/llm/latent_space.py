@@ -32,6 +32,7 @@ _BLOCKS_AT_ONCE = 1 << 14
 _TASKS_PER_CORE = 2
 _PRODUCT_STRIPES = 32
 _ROUNDING_NOISE = 1e-5
+_TERM_COLUMNS = ["terms", "counts", "text_hashes"]
 
 
 @dataclass(frozen=True)
@@ -59,12 +60,14 @@ class TermPassages:
     @cached_property
     def term_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The passage, term and count of each distinct term of each passage."""
-        halves = self._blocks[self._first_halves], self._blocks[self._first_halves + 1]
-        terms = np.sort(np.hstack(halves, dtype=np.int32))
-        is_new = np.ones(terms.shape, bool)
-        is_new[:, 1:] = terms[:, 1:] != terms[:, :-1]
+        terms, is_new = self._sorted_terms()
         places = np.flatnonzero(is_new)
-        return places // PASSAGE_WORDS, terms.ravel()[places], np.diff(places, append=terms.size)
+        return places // PASSAGE_WORDS, terms[places], np.diff(places, append=terms.size)
+
+    def frequencies(self, n_terms: int) -> np.ndarray:
+        """In how many of the passages each term occurs."""
+        terms, is_new = self._sorted_terms()
+        return np.bincount(terms[is_new], minlength=n_terms)[:n_terms]
 
     def inverse_norms(self, idf: np.ndarray) -> np.ndarray:
         """The factors that give the passages' TF-IDF vectors length 1, as a column.
@@ -101,15 +104,35 @@ class TermPassages:
             by_passage *= factors
             sums += sightings.sums(np.add(by_passage[:-1], by_passage[1:], out=by_block))
 
+    def _sorted_terms(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each passage's terms in order, end to end, and which of them is the first of its equals there."""
+        terms = self._blocks.take(self._first_halves[:, None] + [0, 1], axis=0).astype(np.int32).ravel()
+        terms.reshape(-1, PASSAGE_WORDS).sort()
+        is_new = np.empty(len(terms), bool)
+        np.not_equal(terms[1:], terms[:-1], out=is_new[1:])
+        is_new[::PASSAGE_WORDS] = True
+        return terms, is_new
+
+
+class TextPassages(TermPassages):
+    """The passages of texts with `counts` words each. Passage i starts at word `starts[i]` of text `owners[i]`.
+
+    The words' `terms` stand end to end, those of text i from `offsets[i]` on.
+    """
+
+    def __init__(self, terms: np.ndarray, counts: np.ndarray, n_terms: int) -> None:
+        super().__init__(*_as_blocks(terms, counts, n_terms))
+        self.terms, self.offsets = terms, offsets_of(counts)
+        n_passages = np.maximum(_count_blocks(counts) - 1, 0)
+        self.owners, self.starts = owners_of(n_passages), ranges(np.zeros_like(n_passages), n_passages) * BLOCK_WORDS
+
 
-class Passages(TermPassages):
-    """The passages of some texts, with their `words`. Passage i starts at word `starts[i]` of text `owners[i]`."""
+class Passages(TextPassages):
+    """The passages of some texts, with their `words`."""
 
     def __init__(self, texts: Sequence[str], n_terms: int) -> None:
         self.words = Words(texts)
-        super().__init__(*_as_blocks(slot(self.words.hashes, n_terms), self.words.counts, n_terms))
-        n_passages = np.maximum(_count_blocks(self.words.counts) - 1, 0)
-        self.owners, self.starts = owners_of(n_passages), ranges(np.zeros_like(n_passages), n_passages) * BLOCK_WORDS
+        super().__init__(_terms_of(self.words.hashes, n_terms), self.words.counts, n_terms)
 
 
 @dataclass(frozen=True)
@@ -125,10 +148,15 @@ class LatentSpace:
 
         The queries together weigh as much as the corpus. Otherwise the few dimensions would go to the commonest
         terms, and the rare ones that tell one query from another would be lost.
+
+        In place of either table, its stored rows of `as_terms` may be given, with the options' number of terms.
         """
         spark = corpus.sparkSession
         with scratch_tables(spark) as store:
-            corpus, queries = (store(_as_terms(texts, options.n_terms)) for texts in (corpus, queries))
+            corpus, queries = (
+                rows if rows.columns == _TERM_COLUMNS else store(as_terms(rows, options.n_terms))
+                for rows in (corpus, queries)
+            )
             frequencies, n_passages = _passage_frequencies(corpus, options.n_terms)
             _, n_queries = _passage_frequencies(queries, options.n_terms)
             # No weight falls below 1, so that an item is found even if its words are all over the corpus.
@@ -140,6 +168,10 @@ class LatentSpace:
             rows = weighted.coalesce(min((n_passages + n_queries) // options.fit_passages + 1, most_tasks))
             return cls(idf, idf[:, None] * _right_singular_vectors(rows, idf, options))
 
+    def terms(self, words: np.ndarray) -> np.ndarray:
+        """The terms of words that are given as hashes."""
+        return _terms_of(words, len(self.idf) - 1)
+
     def passages(self, texts: Sequence[str]) -> Passages:
         """The passages of the texts."""
         return Passages(texts, len(self.idf) - 1)
@@ -156,6 +188,43 @@ _WeightedPassages = Iterator[tuple[TermPassages, np.ndarray]]
 _Product = Callable[[LatentSpace, _WeightedPassages], np.ndarray]
 
 
+def as_terms(texts: DataFrame, n_terms: int) -> DataFrame:
+    """A row for each slice of texts: its words' terms, and its texts' counts of words and xxhash64.
+
+    Reading these rows back costs far less than cutting the texts into words again.
+    """
+
+    def cut(slices: TextSlices) -> Iterator[Columns]:
+        for rows, part in slices:
+            words, text_hashes = Words(part), rows["text_hash"].to_numpy()
+            yield [pack(_terms_of(words.hashes, n_terms))], [pack(words.counts)], [text_hashes.tobytes()]
+
+    hashed = texts.select("text", F.xxhash64("text").alias("text_hash"))
+    return map_texts(hashed, cut, ", ".join(f"{name} BINARY" for name in _TERM_COLUMNS))
+
+
+def stored_passages(
+    batches: Iterator[pa.RecordBatch], n_terms: int
+) -> Iterator[tuple[TextPassages, np.ndarray, np.ndarray]]:
+    """The passages in rows of `as_terms`, with their texts' hashes and weights: the `weight` of their row, or 1.
+
+    Texts without words are left out.
+    """
+
+    def unpacked(row: dict) -> Entries:
+        (terms,), (counts,) = unpack(row["terms"]), unpack(row["counts"])
+        block_weights = np.full(_count_blocks(counts).sum(), row.get("weight", 1), np.float32)
+        return block_weights, terms, counts[counts > 0], np.frombuffer(row["text_hashes"], np.int64)[counts > 0]
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for block_weights, terms, counts, text_hashes in gathered(map(unpacked, rows), _BLOCKS_AT_ONCE):
+        yield TextPassages(terms, counts, n_terms), text_hashes, block_weights[offsets_of(_count_blocks(counts))[:-1]]
+
+
+def _terms_of(words: np.ndarray, n_terms: int) -> np.ndarray:
+    return slot(words, n_terms).astype(np.min_scalar_type(n_terms))
+
+
 def _count_blocks(n_words: np.ndarray) -> np.ndarray:
     return np.where(n_words > 0, np.maximum(-(-n_words // BLOCK_WORDS), 2), 0)
 
@@ -166,42 +235,19 @@ def _as_blocks(word_terms: np.ndarray, counts: np.ndarray, n_terms: int) -> tupl
     Every word is in a passage; a text without words has none.
     """
     first_blocks = offsets_of(_count_blocks(counts))
-    terms = np.full(first_blocks[-1] * BLOCK_WORDS, n_terms, np.min_scalar_type(n_terms))
-    terms[ranges(first_blocks[:-1] * BLOCK_WORDS, counts)] = word_terms
+    terms = np.insert(word_terms, np.repeat(np.cumsum(counts), np.diff(first_blocks) * BLOCK_WORDS - counts), n_terms)
     opens = np.ones(first_blocks[-1], bool)
     opens[first_blocks[1:][counts > 0] - 1] = False
     return terms.reshape(-1, BLOCK_WORDS), opens
 
 
-def _as_terms(texts: DataFrame, n_terms: int) -> DataFrame:
-    """A row for each slice of texts, with its words' terms and its texts' counts of words. Texts are cut only once."""
-
-    def cut(slices: TextSlices) -> Iterator[Columns]:
-        for words in (Words(part) for _, part in slices):
-            yield [pack(slot(words.hashes, n_terms).astype(np.min_scalar_type(n_terms)))], [pack(words.counts)]
-
-    return map_texts(texts.select("text"), cut, "terms BINARY, counts BINARY")
-
-
-def _stored_passages(batches: Iterator[pa.RecordBatch], n_terms: int) -> _WeightedPassages:
-    """The passages in rows of `_as_terms`. Each has the `weight` of its row, or 1."""
-
-    def weighted_blocks(row: dict) -> Entries:
-        blocks, opens = _as_blocks(*unpack(row["terms"]), *unpack(row["counts"]), n_terms)
-        return blocks, opens, np.full(len(blocks), row.get("weight", 1), np.float32)
-
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for blocks, opens, weights in gathered(map(weighted_blocks, rows), _BLOCKS_AT_ONCE):
-        yield TermPassages(blocks, opens), weights[opens, None]
-
-
 def _passage_frequencies(rows: DataFrame, n_terms: int) -> tuple[np.ndarray, int]:
     """In how many passages each term occurs, and how many passages there are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(n_terms + 1, np.int64)
-        for passages, _ in _stored_passages(batches, n_terms):
-            counts += np.append(np.bincount(passages.term_counts[1], minlength=n_terms)[:n_terms], len(passages))
+        for passages, _, _ in stored_passages(batches, n_terms):
+            counts += np.append(passages.frequencies(n_terms), len(passages))
         yield np.flatnonzero(counts), counts[counts > 0]
 
     table = map_batches(rows, count, "term BIGINT, n BIGINT").groupBy("term").sum("n").toArrow()
@@ -262,7 +308,8 @@ def _summed(product: _Product, rows: DataFrame, space: LatentSpace, height: int)
 
 def _partial_product(product: _Product, shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     space: LatentSpace = shared.value
-    share = product(space, _stored_passages(batches, len(space.idf) - 1))
+    stored = stored_passages(batches, len(space.idf) - 1)
+    share = product(space, ((passages, weights[passages.owners, None]) for passages, _, weights in stored))
     for number, stripe in enumerate(np.array_split(share, _PRODUCT_STRIPES)):
         yield [number], [stripe.tobytes()]
 

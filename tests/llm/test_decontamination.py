@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linktally.llm import decontamination
 from linktally.llm.decontamination import DecontaminationOptions, Item, drop_contaminated, find_contamination
 from linktally.llm.latent_space import LatentOptions, LatentSpace
 from tests.llm.support import Prose, frame, with_clashes
@@ -111,6 +112,23 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     ]
 
 
+@pytest.mark.parametrize(("n_terms", "read_again"), [(4_096, [7]), (1, list(range(20)))])
+def test_only_texts_whose_terms_match_are_read_again_and_their_words_decide(spark, monkeypatch, n_terms, read_again):
+    prose, map_texts, seen = Prose(30), decontamination.map_texts, []
+    item, texts = prose.text(20), prose.texts(20, 40, 200)
+    texts[7] = f"{texts[7]} {item}"
+
+    def watched(docs, function, schema):
+        seen.extend(doc_id for (doc_id,) in rows(docs, "doc_id"))
+        return map_texts(docs, function, schema)
+
+    monkeypatch.setattr(decontamination, "map_texts", watched)
+    docs, benchmark = frame(spark, [(-2, None), (-1, "?"), *enumerate(texts)]), frame(spark, [(5, item)], BENCHMARK)
+    options = DecontaminationOptions(space=LatentOptions(n_terms=n_terms, rank=16, power_iterations=1))
+    assert rows(find_contamination(docs.coalesce(1), benchmark, options).where("contaminated")) == [(7, True, (5,), 1)]
+    assert seen == read_again
+
+
 def test_only_contaminated_rows_go_among_odd_rows(spark):
     prose = Prose(25)
     item, clean = prose.text(20), prose.text(50)
