@@ -17,9 +17,12 @@ def aggregate_per_key(rows: DataFrame, key: str, aggregate: Callable[[DataFrame]
     Combining rows before the shuffle pays only for the frequent values. Each of the others goes to one task with all
     its rows, where it compresses well, instead of being spelled out to a different task for each of its groups. Such
     a value has at most a thousandth of the rows, and the tasks grow in number with the rows.
+
+    A task takes a range of values, so rows that are stored in order stay beside their neighbours. Dealing by hash
+    would part them further, and compress them worse, the more tasks there are.
     """
     found = rows.freqItems([key], _FREQUENT_SHARE).toDF("values").select(F.explode("values").alias(key))
     frequent = F.broadcast(checkpointed(found))
     n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // _ROWS_PER_TASK))
-    rare = rows.join(frequent, key, "anti").repartition(n_tasks, key)
+    rare = rows.join(frequent, key, "anti").repartitionByRange(n_tasks, key)
     return aggregate(rare).union(aggregate(rows.join(frequent, key, "semi")))

@@ -22,3 +22,17 @@ def test_rare_values_stay_together_and_a_frequent_one_is_spread(spark):
     assert shares == [0, 10_000]
     n_tasks = Counter(doi for doi, _ in {(row.doi, row.task) for row in counts})
     assert sum(n == 1 for n in n_tasks.values()) >= 4_000
+
+
+def test_neighbouring_rare_values_go_to_the_same_task_and_no_task_gets_all(spark):
+    table = spark.range(40_000).select(F.format_string("10.1/%05d", "id").alias("doi"))
+    parts = []
+
+    def per_doi(part):
+        parts.append(part.withColumn("task", F.spark_partition_id()).collect())
+        return count_by(part, "doi")
+
+    assert aggregate_per_key(table, "doi", per_doi).where("n = 1").count() == 40_000
+    tasks = [task for _, task in sorted(parts[0])]
+    assert tasks == sorted(tasks)
+    assert max(Counter(tasks).values()) < 2 * len(tasks) / spark.sparkContext.defaultParallelism
