related_dois: size visits where they are formed

Symptom: The stored DOIs of all visits were read five times and shuffled again only to learn counts that an earlier step had at hand.
Evidence: On 4.0 million log lines the query read 33,797,331 rows and shuffled 781 MB in 78 stages; 15.7 million of those rows were the five scans.
Fix: Reuse those counts. An ordinary client's visits are made distinct and sized in the task that finds them, so only possibly long visits are counted again and visits of one DOI skip the pairing. Popular DOIs get their salts from the stored totals. Busy clients stay spread over many tasks.
Effect: at 1 GB of input CPU 1637 -> 1532 s, shuffle 8.66 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 3.45 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 504 -> 437 MB; at 6 GB of input CPU 7732 -> 6292 s, shuffle 54.52 -> 36.63 GB, spill 0.00 -> 0.00 GB, read 31.25 -> 20.88 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1681 -> 1517 s, shuffle 8.66 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 3.45 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 504 -> 437 MB.

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linktally.operators.counts import count_by
-from linktally.operators.joins import MAX_BROADCAST_BYTES, join_crowded, join_lookup, join_skewed, size_in_bytes
+from linktally.operators.joins import (
+    MAX_BROADCAST_BYTES,
+    HotKeys,
+    join_crowded,
+    join_lookup,
+    join_skewed,
+    size_in_bytes,
+)
 from linktally.operators.ranking import top_per_group
 from linktally.sinks.scratch import materialized
 
@@ -32,21 +39,28 @@ def nearest_dois(
 ) -> DataFrame:
     """From rows of visit and doi: each doi's most similar related_doi by place, with n_shared visits and similarity.
 
-    A visit with more than `max_paired_dois` counts as long, which changes no result.
+    A visit with more than `max_paired_dois` counts as long, which changes no result. Rows that are distinct may
+    bring their visit's n_dois, or null where that is unknown, which saves counting them here.
     """
-    sets = materialized(visit_dois.select("visit", "doi").distinct())
+    if "n_dois" not in visit_dois.columns:
+        visit_dois = visit_dois.select("visit", "doi").distinct().withColumn("n_dois", F.lit(None).cast("bigint"))
+    sets = materialized(visit_dois.select("visit", "doi", "n_dois"))
     totals = count_by(sets, "doi").where(F.col("n") >= min_shared).withColumnRenamed("n", "n_visits")
     dois = materialized(totals.withColumn("id", F.monotonically_increasing_id()))
-    long_visits = materialized(count_by(sets, "visit").where(F.col("n") > max_paired_dois).select("visit"))
-    is_small = size_in_bytes(long_visits) <= MAX_BROADCAST_BYTES
-    of_short, of_long = (join_lookup(sets, long_visits, ["visit"], how, is_small) for how in ("left_anti", "left_semi"))
+    popular = HotKeys.of_counts(dois.withColumnRenamed("n_visits", "n"), "doi")
+    pairable, maybe_long = _possibly_larger(sets, 1), materialized(_possibly_larger(sets, max_paired_dois))
+    long_visits = materialized(count_by(maybe_long, "visit").where(F.col("n") > max_paired_dois).select("visit"))
+    long_bytes = size_in_bytes(long_visits)
 
-    if long_visits.isEmpty():
-        members = join_skewed(sets, dois, ["doi"]).withColumn("kind", F.lit(None).cast("bigint"))
+    if not long_bytes:
+        members = popular.join(pairable, dois, ["doi"]).withColumn("kind", F.lit(None).cast("bigint"))
         pairs = _named(_listed_pairs(members), dois, min_shared)
     else:
+        is_small = long_bytes <= MAX_BROADCAST_BYTES
+        of_short = join_lookup(pairable, long_visits, ["visit"], "left_anti", is_small)
+        of_long = join_lookup(maybe_long, long_visits, ["visit"], "left_semi", is_small)
         kinds, kind_pairs = _kinds(materialized(of_long), dois)
-        members = join_skewed(of_short, dois.join(kinds.drop("n_visits"), "doi", "left"), ["doi"])
+        members = popular.join(of_short, dois.join(kinds.drop("n_visits"), "doi", "left"), ["doi"])
         listed = _named(_with_long_visits(_listed_pairs(members), kind_pairs, min_shared), dois, min_shared)
         both = listed.union(_pairs_of_long_visits(kinds, kind_pairs, limit, min_shared))
         pairs = both.groupBy(*_PAIR).agg(F.max("n_shared").alias("n_shared"))
@@ -56,6 +70,11 @@ def nearest_dois(
     return nearest.select("doi", "place", "related_doi", "n_shared", F.col("n").alias("similarity"))
 
 
+def _possibly_larger(sets: DataFrame, n_dois: int) -> DataFrame:
+    """The visit and doi of the visits that have, or may have, more than so many DOIs."""
+    return sets.where((F.col("n_dois") > n_dois) | F.col("n_dois").isNull()).select("visit", "doi")
+
+
 def _listed_pairs(members: DataFrame) -> DataFrame:
     """Each `_NUMBERED_PAIR` in these short visits, one way round, with its count n."""
     visits = members.groupBy("visit").agg(F.sort_array(F.collect_list(F.struct("id", "kind"))).alias("dois"))

@@ -34,18 +34,33 @@ def visits(
 
 
 def dois_read_in_visits(resolutions: DataFrame, max_sorted_requests: int = MAX_SORTED_REQUESTS) -> DataFrame:
-    """The visit and doi of every request that is no robot's and asks for a DOI that exists.
+    """Each visit and doi, once, among the requests that are no robot's and ask for a DOI that exists.
 
-    The other requests still hold a visit together.
+    The other requests still hold a visit together. An ordinary client's visits lie in one task anyway, so they come
+    with their n_dois. A busy client's stay spread over many, and their n_dois is null.
     """
     doi = F.when(~is_not_found(), F.col("doi")).alias("doi")
     requests = materialized(resolutions.select("client", "event_time", "event_date", "line_id", doi))
     robots = checkpointed(robot_days(requests).select("client", "event_date"))
     is_small = size_in_bytes(robots) <= MAX_BROADCAST_BYTES
-    parts = _in_visits(requests, VISIT_GAP_SECONDS, max_sorted_requests)
-    placed = reduce(DataFrame.union, (part.select("client", "event_date", "visit", "doi") for part in parts))
-    of_readers = join_lookup(placed.dropna(subset="doi"), robots, robots.columns, "left_anti", is_small)
-    return of_readers.select(F.struct("client", "visit.started_at").alias("visit"), "doi")
+
+    def of_readers(part: DataFrame) -> DataFrame:
+        kept = join_lookup(part.dropna(subset="doi"), robots, robots.columns, "left_anti", is_small)
+        return kept.select("client", "visit.started_at", "doi")
+
+    of_ordinary, *of_busy = map(of_readers, _in_visits(requests, VISIT_GAP_SECONDS, max_sorted_requests))
+    visit = F.struct("client", "started_at").alias("visit")
+    counted = _counted_sets(of_ordinary).select(visit, "doi", "n_dois")
+    uncounted = (part.select(visit, "doi").distinct().withColumn("n_dois", F.lit(None)) for part in of_busy)
+    return reduce(DataFrame.union, uncounted, counted)
+
+
+def _counted_sets(requests: DataFrame) -> DataFrame:
+    """Each visit's DOIs once, with their number n_dois. One sort serves both steps."""
+    in_visit = Window.partitionBy("client", "started_at")
+    is_first = ~F.col("doi").eqNullSafe(F.lag("doi").over(in_visit.orderBy("doi")))
+    firsts = requests.withColumn("is_first", is_first).where("is_first").drop("is_first")
+    return firsts.withColumn("n_dois", F.count("*").over(in_visit))
 
 
 def _in_visits(requests: DataFrame, gap_seconds: int, max_sorted_requests: int, *noted: str) -> list[DataFrame]:

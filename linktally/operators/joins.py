@@ -63,6 +63,13 @@ class HotKeys:
         largest = large.orderBy(F.desc("n")).take(_MAX_HOT_KEYS)
         return cls({key.hash: min(_MIN_SALTS * key.n // MIN_HOT_ROWS, _MAX_SALTS) for key in largest})
 
+    @classmethod
+    def of_counts(cls, counts: DataFrame, *keys: str) -> "HotKeys":
+        """Like `of`, from the stored count n of each key, so that the rows need not be read and counted again."""
+        large = counts.where(F.col("n") >= MIN_HOT_ROWS).select(F.xxhash64(*keys).alias("hash"), "n")
+        largest = large.orderBy(F.desc("n")).take(_MAX_HOT_KEYS)
+        return cls({key.hash: min(_MIN_SALTS * key.n // MIN_HOT_ROWS, _MAX_SALTS) for key in largest})
+
     def join(self, rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
         """Join with each hot key's rows spread over many tasks; only its partners in `other` are copied."""
         if not self.salts_by_hash:

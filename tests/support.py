@@ -15,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from linktally import MonthRange
 from linktally.operators.parsing import resolutions
@@ -117,6 +117,19 @@ def plan(result: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+@contextmanager
+def plans_of_writes() -> Iterator[dict[str, str]]:
+    """Note the plan of each Parquet table that is written within the block, by path and in order."""
+    write, plans = DataFrameWriter.parquet, {}
+
+    def note_and_write(writer: DataFrameWriter, path: str, **options: Any) -> None:
+        plans[path] = plan(writer._df)
+        write(writer, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
 class PowerCut(Exception):
     """A stop that a test brings about."""
 

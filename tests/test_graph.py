@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -14,10 +15,12 @@ from linktally.graph.components import connected_components
 from linktally.graph.influence import influence
 from linktally.graph.related import nearest_dois
 from linktally.graph.similarity import Likeness, mirror_groups, similar_pairs
+from linktally.operators import joins
+from linktally.operators.clients import dois_read_in_visits
 from linktally.operators.counts import count_by
 from linktally.plans.graph import doi_domain_influence
 from linktally.sinks.scratch import checkpointed, shared_folder
-from tests.support import file_states, rows, select, table
+from tests.support import file_states, plan, plans_of_writes, rows, select, table
 
 
 def links_of(spark, sets):
@@ -140,6 +143,64 @@ def test_long_visits_do_not_make_unrelated_pairs_fill_the_disk(spark):
     assert stored_bytes < 4 * 80 * math.comb(40, 2)
 
 
+def odd_requests(spark):
+    """Requests made up for the tests, with repeats, a missing client, missing and empty DOIs, and all one line_id."""
+    visits = [
+        ("reader", 0, ["a", "b", "a", "b", None]),
+        ("reader", 9_000, ["a", "a"]),
+        ("reader", 18_000, [None]),
+        (None, 0, ["a", "b", ""]),
+        ("proxy", 0, ["a", "b", "c", ""] * 4),
+        ("proxy", 9_000, ["c"]),
+        ("robot", 0, ["a", "c"] * 11),
+    ]
+    records = [(client, second, doi, "200/OK") for client, second, dois in visits for doi in dois]
+    requests = table(spark, records, "client STRING, second BIGINT, doi STRING, status STRING")
+    return requests.selectExpr(
+        "*", "timestamp_seconds(second) AS event_time", "DATE '1970-01-01' AS event_date", "7L AS line_id"
+    )
+
+
+@pytest.mark.parametrize(("max_sorted_requests", "max_paired_dois"), [(100, 3), (10, 3), (0, 100)])
+def test_related_dois_of_odd_requests_whichever_clients_count_as_busy(spark, max_sorted_requests, max_paired_dois):
+    found = nearest_dois(dois_read_in_visits(odd_requests(spark), max_sorted_requests), max_paired_dois=max_paired_dois)
+    assert rows(found.withColumn("similarity", F.round("similarity", 2))) == [
+        ("", 1, "b", 2, 0.67),
+        ("", 2, "a", 2, 0.5),
+        ("a", 1, "b", 3, 0.75),
+        ("a", 2, "", 2, 0.5),
+        ("b", 1, "a", 3, 0.75),
+        ("b", 2, "", 2, 0.67),
+    ]
+
+
+def test_no_requests_give_no_related_dois(spark):
+    assert rows(nearest_dois(dois_read_in_visits(odd_requests(spark).where("second < 0")))) == []
+
+
+def test_visit_sets_take_one_shuffle_and_are_read_whole_only_once(spark):
+    visit_dois = dois_read_in_visits(odd_requests(spark))
+    with plans_of_writes() as plans:
+        nearest_dois(visit_dois, max_paired_dois=3)
+    sets_path, sets_plan = next(iter(plans.items()))
+    assert len(re.findall(r"\bExchange ", sets_plan)) == 1
+    filters = re.findall(rf"{re.escape(sets_path)}.*PushedFilters: \[(.*?)\]", "".join(plans.values()))
+    assert sum("n_dois" not in pushed for pushed in filters) == 1
+
+
+def test_busy_robots_are_dropped_before_they_are_joined_to_their_visits(spark):
+    steps = plan(dois_read_in_visits(odd_requests(spark), max_sorted_requests=10))
+    assert "LeftAnti" in steps.partition("Inner")[2]
+
+
+def test_popular_dois_are_salted_on_their_way_into_pairs(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 4)
+    with plans_of_writes() as plans:
+        found = nearest_dois(dois_read_in_visits(odd_requests(spark)))
+    assert re.search(r"Join \[doi#\d+, salt#\d+\]", "".join(plans.values()))
+    assert rows(found.where("doi = 'a'"), "related_doi", "n_shared") == [("", 2), ("b", 3)]
+
+
 def scores_by_plain_iteration(pairs):
     index = defaultdict(lambda: len(index))
     domains, dois = np.array([(index["domain", domain], index["doi", doi]) for domain, doi in pairs]).T
