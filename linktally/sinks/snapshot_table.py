@@ -74,25 +74,22 @@ class SnapshotTable:
         return self._read(self._folders if months is None else months, lambda rows: rows)
 
     def read_around(
-        self, rows: DataFrame, keys: list[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+        self,
+        rows: DataFrame,
+        keys: list[str],
+        unsaved: DataFrame | None = None,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ) -> DataFrame:
         """The stored rows with the dates and keys of these rows, and perhaps others of the same dates.
 
         Late lines touch many days thinly. The keys of the thinnest days, as many as may be broadcast, narrow the
         stored rows before any shuffle. Only the days of which `rows` holds much itself are returned whole.
-        """
-        day, size = F.col(self._date_column).cast("string").alias("day"), F.sum(row_bytes(rows.select(*keys)))
-        one_row_per_day = rows.groupBy(day, self.month().alias("month")).agg(size.alias("bytes")).collect()
-        days = sorted(one_row_per_day, key=lambda row: row.bytes)
-        n_thin = sum(total <= max_broadcast_bytes for total in accumulate(row.bytes for row in days))
-        is_thin, is_thick = self._is_on(days[:n_thin]), self._is_on(days[n_thin:])
-        thin_keys = F.broadcast(rows.where(is_thin).select(*keys))
-
-        def narrowed(stored: DataFrame) -> DataFrame:
-            return stored.where(is_thin).join(thin_keys, keys, "left_semi").select(*self.columns)
 
-        thin = self._read({row.month for row in days[:n_thin]}, narrowed)
-        return thin.union(self._read({row.month for row in days[n_thin:]}, lambda stored: stored.where(is_thick)))
+        `unsaved` rows, which are about to be appended, are returned too, so that they need not be read back. Any
+        further columns of theirs are null in the stored rows.
+        """
+        stored = self.read() if self.is_empty() else self._read_days_of(rows, keys, max_broadcast_bytes)
+        return stored if unsaved is None else stored.unionByName(unsaved, allowMissingColumns=True)
 
     def month(self) -> Column:
         """The name of the month that a row falls in."""
@@ -150,6 +147,21 @@ class SnapshotTable:
             parts.append(self._folded(narrowed(self._scan(scattered))))
         return reduce(DataFrame.union, parts) if parts else self._spark.range(0).to(self._schema).limit(0)
 
+    def _read_days_of(self, rows: DataFrame, keys: list[str], max_broadcast_bytes: int) -> DataFrame:
+        day, size = F.col(self._date_column).cast("string").alias("day"), F.sum(row_bytes(rows.select(*keys)))
+        one_row_per_day = rows.groupBy(day, self.month().alias("month")).agg(size.alias("bytes")).collect()
+        days = sorted(one_row_per_day, key=lambda row: row.bytes)
+        n_thin = sum(total <= max_broadcast_bytes for total in accumulate(row.bytes for row in days))
+        thin_days = [row for row in days[:n_thin] if row.month in self._folders]
+        is_thin, is_thick = self._is_on(thin_days), self._is_on(days[n_thin:])
+        thin_keys = F.broadcast(rows.where(is_thin).select(*keys))
+
+        def narrowed(stored: DataFrame) -> DataFrame:
+            return stored.where(is_thin).join(thin_keys, keys, "left_semi").select(*self.columns)
+
+        thin = self._read({row.month for row in thin_days}, narrowed)
+        return thin.union(self._read({row.month for row in days[n_thin:]}, lambda stored: stored.where(is_thick)))
+
     def _scan(self, names: list[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*map(self._folder.path, names))
 

@@ -9,7 +9,7 @@ from linktally.months import MonthRange
 from linktally.operators.counts import sum_by, sums
 from linktally.operators.parsing import resolutions
 from linktally.sinks.scratch import cached
-from linktally.streaming.base import LogStream, append_once
+from linktally.streaming.base import LogStream, append_once, lacks_batch
 
 WINDOW_MINUTES = 5
 ALERT_THRESHOLD = 30
@@ -55,27 +55,38 @@ class RobotAlerts(LogStream):
             .withColumn("day", utc_date(F.timestamp_seconds(F.col("hour") * HOUR)))
         )
         with cached(counts) as arrived:
+            around = self._minutes_around(arrived, batch_id)
             append_once(self.minutes, arrived, batch_id)
-            with cached(self.minutes.read_around(arrived, _CLIENT_HOUR)) as stored:
-                busy = sum_by(stored, *_CLIENT_HOUR).where(F.col("n") > self.threshold)
-                touched = busy.join(arrived, _CLIENT_HOUR, "left_semi")
-                alerts = self._alerts(stored.join(touched, _CLIENT_HOUR, "left_semi"))
+            # One shuffle serves the sum and the join. A client's hour has at most a row per minute and batch.
+            with cached(around.repartition(*_CLIENT_HOUR)) as minutes:
+                busy = sum_by(minutes, *_CLIENT_HOUR).where(F.col("n") > self.threshold)
+                alerts = self._alerts(minutes.join(busy, _CLIENT_HOUR, "left_semi"))
                 # Counts only grow, so keeping the larger figures is harmless to repeat.
                 self.alerts.upsert(alerts, {"n": "max", "n_not_found": "max"})
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("day")
 
+    def _minutes_around(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """A batch's counts, marked is_new, and the stored ones of its client hours.
+
+        A replayed batch may be among the stored counts already. Then all of them pass for new.
+        """
+        if lacks_batch(self.minutes, batch_id):
+            return self.minutes.read_around(arrived, _CLIENT_HOUR, arrived.withColumn("is_new", F.lit(True)))
+        return self.minutes.read_around(arrived, _CLIENT_HOUR).withColumn("is_new", F.lit(True))
+
     def _earliest_start(self) -> Column:
         """The minute in which the first window that holds a row's minute starts."""
         return F.col("minute") - self.window_minutes + 1
 
     def _alerts(self, minutes: DataFrame) -> DataFrame:
+        """The windows above the threshold that hold a new count."""
         hour_start = F.col("hour") * 60
         starts = F.sequence(F.greatest(self._earliest_start(), hour_start), F.least("minute", hour_start + 59))
         return (
             minutes.withColumn("start", F.explode(starts))
             .groupBy("client", "day", F.timestamp_seconds(F.col("start") * MINUTE).alias("window_start"))
-            .agg(*sums("n", "n_not_found"))
-            .where(F.col("n") > self.threshold)
+            .agg(*sums("n", "n_not_found"), F.bool_or("is_new").alias("has_grown"))
+            .where(F.col("has_grown") & (F.col("n") > self.threshold))
         )

@@ -3,7 +3,7 @@
 import os
 import random
 import re
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 import pytest
@@ -27,10 +27,12 @@ from tests.support import (
     log_line,
     numbered,
     plan,
+    plans_of_writes,
     power_cut_before_commit,
     rows,
     rule_lines,
     run_sql,
+    table,
     write_parquet,
     write_text_files,
 )
@@ -180,6 +182,30 @@ def test_alerts_cover_windows_across_hours_and_years(rough_ride, odd_archive):
     assert_matches_sql(job.result(), odd_archive, standalone(expected))
 
 
+def test_alerts_do_not_read_back_the_counts_that_their_batch_stores(spark, tmp_path, monkeypatch):
+    feed, scan, opened = Feed(spark, tmp_path, RobotAlerts, threshold=1), SnapshotTable._scan, []
+
+    def watched(stored, folders):
+        opened.extend(folders)
+        return scan(stored, folders)
+
+    monkeypatch.setattr(SnapshotTable, "_scan", watched)
+    feed.deliver(log_line())
+    assert opened == []
+    job = feed.deliver(log_line())
+    assert len(opened) == 1
+    assert rows(job.result(), "n") == [(2,)] * 5
+
+
+def test_alerts_ignore_missing_clients_and_replayed_or_empty_batches(spark, tmp_path):
+    job = RobotAlerts(spark, str(tmp_path), REPORTING_RANGE, window_minutes=2, threshold=2)
+    first = [(None, 60, False)] * 3 + [("", 60, None)] * 2
+    second = [(None, 60, False), ("", 59, True), ("", None, True)]
+    for batch_id, records in [(0, first), (1, second), (1, second), (2, [])]:
+        job.store(table(spark, records, "client STRING, minute BIGINT, missing BOOLEAN"), batch_id)
+    assert rows(job.result()) == [("", datetime(1970, 1, 1, 0, 59), 3, 1)]
+
+
 def test_published_and_late_counts_add_up_to_the_true_ones(rough_ride, odd_archive):
     job = rough_ride(DailyClose, stop_at_commit=2)
     job.close_all()
