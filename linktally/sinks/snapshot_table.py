@@ -148,6 +148,7 @@ class SnapshotTable:
         return reduce(DataFrame.union, parts) if parts else self._spark.range(0).to(self._schema).limit(0)
 
     def _read_days_of(self, rows: DataFrame, keys: list[str], max_broadcast_bytes: int) -> DataFrame:
+        """A file holds many days, so a month with both thin and thick ones is scanned once for both."""
         day, size = F.col(self._date_column).cast("string").alias("day"), F.sum(row_bytes(rows.select(*keys)))
         one_row_per_day = rows.groupBy(day, self.month().alias("month")).agg(size.alias("bytes")).collect()
         days = sorted(one_row_per_day, key=lambda row: row.bytes)
@@ -157,10 +158,11 @@ class SnapshotTable:
         thin_keys = F.broadcast(rows.where(is_thin).select(*keys))
 
         def narrowed(stored: DataFrame) -> DataFrame:
-            return stored.where(is_thin).join(thin_keys, keys, "left_semi").select(*self.columns)
+            return stored.where(is_thick | is_thin).where(is_thick | F.struct(*keys).isin(thin_keys))
 
-        thin = self._read({row.month for row in thin_days}, narrowed)
-        return thin.union(self._read({row.month for row in days[n_thin:]}, lambda stored: stored.where(is_thick)))
+        narrowed_months = {row.month for row in thin_days}
+        others = self._read({row.month for row in days} - narrowed_months, lambda stored: stored.where(is_thick))
+        return self._read(narrowed_months, narrowed).union(others)
 
     def _scan(self, names: list[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*map(self._folder.path, names))

@@ -59,8 +59,10 @@ class DistinctRequests(LogStream):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(self.requests, batch_id):
             with cached(batch) as requests:
-                known = self.requests.read_around(requests, ["digest"])
-                self.requests.append(_new_requests(requests, known), in_date_ranges=True, batch_id=batch_id)
+                around = self.requests.read_around(requests, ["digest"])
+                # Finding the ranges takes a pass of its own, which would scan and narrow the stored requests again.
+                with cached(around.select("event_time", "digest")) as known:
+                    self.requests.append(_new_requests(requests, known), in_date_ranges=True, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         days = self.requests.read().groupBy("event_date")

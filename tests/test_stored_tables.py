@@ -14,6 +14,7 @@ from linktally.jobs.suffix_restatement import TotalsChanged, check_equal_totals,
 from linktally.operators.counts import sightings
 from linktally.operators.parsing import parse_lines, rejected, resolutions
 from linktally.operators.suffixes import HOST_KEY, SuffixList
+from linktally.session import settings
 from linktally.sinks.filesystem import Folder
 from linktally.sinks.snapshot_table import MERGED_AT_ONCE, SnapshotTable, superseded_folders
 from tests.support import (
@@ -21,6 +22,7 @@ from tests.support import (
     file_states,
     lines_of,
     log_line,
+    plan,
     power_cut_before_commit,
     referrals_of,
     resolutions_of,
@@ -128,6 +130,17 @@ def test_reading_around_some_rows_opens_their_months_and_narrows_their_thin_days
     assert rows(around) == [(JANUARY, 1), (FEBRUARY, 1), (FEBRUARY, 2)]
 
 
+def test_a_month_with_thin_and_thick_days_is_scanned_once(spark, tmp_path):
+    thin, thick, untouched = (date(2013, 1, day) for day in (1, 3, 2))
+    table = open_counts(spark, tmp_path)
+    table.append(counts(spark, *((day, n) for day in (thin, thick, untouched) for n in (None, 1, 2))))
+    batch = counts(spark, (thin, 1), (thin, 1), (thin, None), *[(thick, 2)] * 10)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        around = table.read_around(batch, ["n"], max_broadcast_bytes=200)
+        assert (plan(around).count("FileScan"), plan(around).count("BroadcastHashJoin")) == (1, 1)
+    assert rows(around) == [(thin, 1), (thick, None), (thick, 1), (thick, 2)]
+
+
 def test_compacting_keeps_the_rows_in_fewer_files(spark, tmp_path):
     table = open_counts(spark, tmp_path)
     for n in (1, 2, 2):

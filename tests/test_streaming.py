@@ -8,6 +8,7 @@ from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from linktally.operators import joins
 from linktally.operators.suffixes import SuffixList
@@ -152,6 +153,27 @@ def test_requests_are_shuffled_once_on_their_way_into_the_table(spark, tmp_path,
     assert (rows(job.result()), shuffles) == ([(date(2013, 3, 5), 3, 3)], [1])
 
 
+def test_a_batch_reads_each_stored_request_once(spark, tmp_path, monkeypatch):
+    feed, scan, n_read = Feed(spark, tmp_path, DistinctRequests), SnapshotTable._scan, spark.sparkContext.accumulator(0)
+    feed.deliver(log_line(doi="10.1/a"), log_line(doi="10.1/b"))
+
+    @F.udf("boolean")
+    def counted(_):
+        n_read.add(1)
+        return True
+
+    monkeypatch.setattr(SnapshotTable, "_scan", lambda *arguments: scan(*arguments).where(counted("doi")))
+    feed.deliver(log_line(doi="10.1/b"), log_line(doi="10.1/c"))
+    assert n_read.value == 2
+
+
+def test_requests_are_told_apart_by_their_lines_whatever_their_ids(spark, tmp_path):
+    feed = Feed(spark, tmp_path, DistinctRequests)
+    for lines in ([None, ""], [log_line(), None, log_line()], [], [log_line(), log_line(referrer=""), ""]):
+        feed.put([(7, "access_log_201303", line) for line in lines])
+    assert rows(feed.drain().result()) == [(date(2013, 3, 5), 2, 1)]
+
+
 def test_a_flood_of_one_line_is_one_request(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 5)
     feed = Feed(spark, tmp_path, DistinctRequests)
